@@ -14,8 +14,16 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def constant_array(values: Iterable[float | date | str], element_type: str) -> Column:
+def computed_once(value: Column) -> Column:
+    """Add a costly value as a column that later filters read, where Spark would copy its expression into each."""
+    return F.explode(F.array(value))
+
+
+def constant_array(values: Iterable[float | date | str | None], element_type: str) -> Column:
     """An array literal, handed to the JVM in one call instead of one per element."""
-    escaped = (str(value).replace("\\", "\\\\").replace("'", "\\'") for value in values)
-    elements = ", ".join(f"'{text}'" for text in escaped)
-    return F.expr(f"cast(array({elements}) as array<{element_type}>)")
+    return F.expr(f"cast(array({', '.join(map(_sql_text, values))}) as array<{element_type}>)")
+
+
+def _sql_text(value: object) -> str:
+    escaped = str(value).replace("\\", "\\\\").replace("'", "\\'")
+    return "null" if value is None else f"'{escaped}'"

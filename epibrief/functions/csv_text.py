@@ -13,6 +13,7 @@ from epibrief.functions import ColumnOrName
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _RECORD = rf'((?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n))*+)\r?\n'
 _FIELD = rf"({_QUOTED}|[^,]*+),"
+_PLAIN_NUMBERS = {"bigint": r"^[+-]?\d++\z", "double": r"^[+-]?(?:\d++\.?\d*+|\.\d++)\z"}
 
 
 def without_byte_order_mark(text: ColumnOrName) -> Column:
@@ -27,31 +28,9 @@ def csv_records(document: ColumnOrName, keep_empty_lines: bool = False) -> Colum
 
 
 def csv_fields(record: ColumnOrName) -> Column:
-    """The record's fields, still in their quotes; read them with `cell`."""
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1)
-
-
-def csv_header(record: ColumnOrName) -> Column:
-    """The text of all the record's fields."""
-    return F.transform(csv_fields(record), _unquote)
-
-
-def cell(fields: ColumnOrName, index: Column | int) -> Column:
-    """The text of the field at a zero-based index; null if there is none."""
-    return _unquote(F.get(fields, index))
-
-
-def numbered_records(records: Column, first_number: int = 1) -> Column:
-    """An array of (record_no, record, fields), to be turned into rows with `inline`.
-
-    Splitting the fields before that step stops Spark from copying the split into every later filter.
-    """
-
-    def describe(record: Column, index: Column) -> Column:
-        number = index + first_number
-        return F.struct(number.alias("record_no"), record.alias("record"), csv_fields(record).alias("fields"))
-
-    return F.transform(records, describe)
+    """The text of the record's fields. Most records have no quotes, and need no pattern."""
+    in_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1)
+    return F.when(F.contains(record, F.lit('"')), F.transform(in_quotes, _unquote)).otherwise(F.split(record, ","))
 
 
 def after_header(records: ColumnOrName) -> Column:
@@ -59,10 +38,16 @@ def after_header(records: ColumnOrName) -> Column:
     return F.slice(records, 2, F.array_size(records))
 
 
-def plain_number(text: Column, data_type: str) -> Column:
-    """A 'bigint' or 'double' written with nothing but a sign, digits and, for a double, a point."""
-    pattern = {"bigint": r"^[+-]?\d+\z", "double": r"^[+-]?(?:\d+\.?\d*|\.\d+)\z"}[data_type]
-    return F.when(text.rlike(pattern), text.try_cast(data_type))
+def missing_as_null(text: Column) -> Column:
+    """Null for the two ways in which CSV files write a missing value: nothing, and 'NA'."""
+    return F.when(~text.isin("", "NA"), text)
+
+
+def plain_value(text: Column, data_type: str) -> Column:
+    """The text as a 'string', 'bigint' or 'double'. A number is null if it has any mark but a sign or a point."""
+    if data_type == "string":
+        return text
+    return F.when(text.rlike(_PLAIN_NUMBERS[data_type]), text.try_cast(data_type))
 
 
 def sheet_count(text: Column) -> Column:

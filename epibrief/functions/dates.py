@@ -1,5 +1,7 @@
 """Dates and times read from hand-typed text, and the Sunday-to-Saturday reporting week."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,7 +10,6 @@ from epibrief.functions import ColumnOrName, as_column
 _LEADING_DAY = r"^(?!0000)\d\d\d\d(?:-\d\d-|/\d\d/)\d\d"
 _DAY_LENGTH = len("yyyy-MM-dd")
 _CLOCK = r"\d\d:\d\d:\d\d"
-_VALID_CLOCK = r"^(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 
 
 def parse_day(text: ColumnOrName) -> Column:
@@ -17,11 +18,26 @@ def parse_day(text: ColumnOrName) -> Column:
     return F.when(F.rlike(text, F.lit(_LEADING_DAY)), iso.try_cast("date"))
 
 
+def may_start_with_day(text: ColumnOrName, first: date, last: date) -> Column:
+    """A quick test that every text passes whose `parse_day` lies from `first` to `last`.
+
+    It compares plain text, so a scan can apply it to file statistics, and most rows are never parsed.
+    """
+    text, bounds = as_column(text), (first.isoformat(), (last + timedelta(days=1)).isoformat())
+
+    def in_bounds(separator: str) -> Column:
+        low, high = (bound.replace("-", separator) for bound in bounds)
+        return (text >= low) & (text < high)
+
+    return in_bounds("-") | in_bounds("/")
+
+
 def parse_second_of_day(text: ColumnOrName) -> Column:
     """Seconds since midnight of the first HH:mm:ss after the date; null if it is absent or impossible."""
     clock = F.regexp_extract(F.substr(text, F.lit(_DAY_LENGTH + 1)), _CLOCK, 0)
-    hours, minutes, seconds = (F.substring(clock, start, 2).try_cast("int") for start in (1, 4, 7))
-    return F.when(clock.rlike(_VALID_CLOCK), hours * 3600 + minutes * 60 + seconds)
+    digits = F.replace(clock, F.lit(":"), F.lit("")).try_cast("int")
+    hours, minutes, seconds = (digits / 10_000).cast("int"), (digits / 100).cast("int") % 100, digits % 100
+    return F.when((hours < 24) & (minutes < 60) & (seconds < 60), hours * 3600 + minutes * 60 + seconds)
 
 
 def combine_day_and_time(day: ColumnOrName, second_of_day: ColumnOrName) -> Column:

@@ -14,23 +14,21 @@ def follow_chains(links: DataFrame, source: str, target: str) -> DataFrame:
     chain is within reach of the next pass; so once a pass closes none, only loops are left.
     """
     paths = links.select(source, target, F.lit(1).cast("bigint").alias("hops"), F.lit(False).alias("ended"))
-    open_before, still_open = None, links.count()
-    while still_open not in (0, open_before):
+    open_before = None
+    while True:
         paths = checkpoint(_double_links(paths, source, target))
-        open_before, still_open = still_open, paths.where(~F.col("ended")).count()
+        still_open = paths.where(~F.col("ended")).count()
+        if still_open in (0, open_before):
+            break
+        open_before = still_open
     return paths.select(source, *(F.when(F.col("ended"), F.col(name)).alias(name) for name in (target, "hops")))
 
 
 def _double_links(paths: DataFrame, source: str, target: str) -> DataFrame:
     onward = paths.select(F.col(source).alias(target), F.struct(target, "hops", "ended").alias("onward"))
-    extended = (
-        paths.where(~F.col("ended"))
-        .join(onward, target, "left")
-        .select(
-            source,
-            F.coalesce(f"onward.{target}", target).alias(target),
-            (F.col("hops") + F.coalesce("onward.hops", F.lit(0))).alias("hops"),
-            F.coalesce("onward.ended", F.lit(True)).alias("ended"),
-        )
+    return paths.join(onward, target, "left").select(
+        source,
+        F.coalesce(f"onward.{target}", target).alias(target),
+        (F.col("hops") + F.coalesce("onward.hops", F.lit(0))).alias("hops"),
+        F.coalesce("onward.ended", F.lit(True)).alias("ended"),
     )
-    return paths.where("ended").unionByName(extended).hint("rebalance")

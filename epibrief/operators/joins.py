@@ -53,3 +53,11 @@ def side_by_side(frames: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     stacked = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
     values = (F.first(name, ignorenulls=True).alias(name) for name in stacked.columns if name not in keys)
     return stacked.groupBy(*keys).agg(*values)
+
+
+def look_up(rows: DataFrame, lookups: Sequence[DataFrame], key: str) -> DataFrame:
+    """Left-join several tables that each have at most one row per key.
+
+    They are combined first. Spark splits a hot key in a single join, but not in a chain of joins on that key.
+    """
+    return rows.join(side_by_side(lookups, [key]), key, "left")

@@ -7,13 +7,14 @@ blocks are checkpointed, so that summaries and rows agree even if executors are
 All orders are ascending with nulls last. Rows that tie come in no particular order.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epibrief.functions import ColumnOrName, constant_array
+from epibrief.functions.numbers import count_rows
 from epibrief.sources.workspace import checkpoint
 
 _ORIGIN = "_origin"
@@ -26,10 +27,8 @@ _ROW_MASK = (1 << 33) - 1
 def number_rows(df: DataFrame, order_by: Sequence[ColumnOrName], name: str = "position") -> DataFrame:
     """Number all rows from 1. The result is saved in that order, so writing it needs no further sort."""
     blocks = _sorted_blocks(df, order_by)
-    sizes = dict(blocks.groupBy(_BLOCK).count().collect())
-    starts = accumulate((sizes.get(block, 0) for block in range(max(sizes, default=0))), initial=1)
-    number = F.get(constant_array(starts, "bigint"), F.col(_BLOCK)) + F.col(_ROW)
-    return blocks.withColumn(name, number).drop(_BLOCK, _ROW)
+    sizes = (summary.get("size", 0) for summary in _block_summaries(blocks, count_rows().alias("size")))
+    return blocks.withColumn(name, _of_block(accumulate(sizes, initial=1), "bigint") + F.col(_ROW)).drop(_BLOCK, _ROW)
 
 
 def running_sums(
@@ -58,21 +57,17 @@ def running_sums(
 def fill_down(df: DataFrame, order_by: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Give each null in the columns the nearest earlier value in the whole table, if there is one."""
     blocks = _sorted_blocks(df, order_by)
-
-    def last_known(name: str) -> Column:
-        return F.max_by(name, F.when(F.isnotnull(name), F.col(_ROW))).alias(name)
-
-    # One row per block, so both this window and the broadcast are bounded by the number of partitions.
-    earlier_blocks = Window.orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        blocks.groupBy(_BLOCK)
-        .agg(*map(last_known, columns))
-        .select(_BLOCK, *(F.last(name, True).over(earlier_blocks).alias(f"_carried_{name}") for name in columns))
+    summaries = _block_summaries(
+        blocks, *(F.max_by(name, F.when(F.isnotnull(name), F.col(_ROW))).alias(name) for name in columns)
     )
-
     so_far = Window.partitionBy(_BLOCK).orderBy(_ROW).rowsBetween(Window.unboundedPreceding, 0)
-    filled = {name: F.coalesce(F.last(name, True).over(so_far), f"_carried_{name}") for name in columns}
-    return blocks.join(F.broadcast(carried), _BLOCK).withColumns(filled).select(df.columns)
+
+    def filled(name: str) -> Column:
+        last_values = [None, *(summary.get(name) for summary in summaries)]
+        inherited = accumulate(last_values, lambda earlier, value: earlier if value is None else value)
+        return F.coalesce(F.last(name, ignorenulls=True).over(so_far), _of_block(inherited, dict(df.dtypes)[name]))
+
+    return blocks.withColumns({name: filled(name) for name in columns}).drop(_BLOCK, _ROW)
 
 
 def _sorted_blocks(df: DataFrame, order_by: Sequence[ColumnOrName]) -> DataFrame:
@@ -80,3 +75,13 @@ def _sorted_blocks(df: DataFrame, order_by: Sequence[ColumnOrName]) -> DataFrame
     ordered = df.withColumn(_ORIGIN, F.spark_partition_id()).orderBy(*map(F.asc_nulls_last, order_by), _ORIGIN)
     places = {_BLOCK: F.spark_partition_id(), _ROW: F.monotonically_increasing_id().bitwiseAND(_ROW_MASK)}
     return checkpoint(ordered.drop(_ORIGIN).withColumns(places))
+
+
+def _block_summaries(blocks: DataFrame, *aggregates: Column) -> list[dict]:
+    """The aggregates of each block, in order. There are no more blocks than shuffle partitions."""
+    found = {row[_BLOCK]: row.asDict() for row in blocks.groupBy(_BLOCK).agg(*aggregates).collect()}
+    return [found.get(block, {}) for block in range(max(found, default=-1) + 1)]
+
+
+def _of_block(values: Iterable, data_type: str) -> Column:
+    return F.get(constant_array(values, data_type), F.col(_BLOCK))

@@ -65,8 +65,8 @@ def missing_cells(df: DataFrame, day: str = "report_date", entity: str = "entity
     """
     null_day = F.array_repeat(F.lit(None).cast("date"), F.max(F.isnull(day).cast("int")))
     days = F.concat(F.collect_set(day), null_day)
-    all_days = overall(df.select(day).distinct(), days)
     own_days = df.groupBy(entity).agg(days.alias("days"))
+    all_days = overall(own_days.select(F.explode("days").alias(day)).distinct(), days)
     return own_days.select(entity, F.explode(F.array_except(all_days, "days")).alias(day))
 
 

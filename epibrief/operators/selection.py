@@ -18,20 +18,9 @@ def last_day(df: DataFrame, day: str = "report_date") -> Column:
     return overall(df, F.max(day))
 
 
-def with_overall(df: DataFrame, name: str, aggregate: Column, per_date: Sequence[str] = ()) -> DataFrame:
-    """Add a table-wide aggregate to every row, taken separately for each value of the `per_date` columns.
-
-    Unlike a window, this moves no rows. The columns must hold dates, which bounds the broadcast.
-    """
-    if not per_date:
-        return df.withColumn(name, overall(df, aggregate))
-    return df.join(F.broadcast(df.groupBy(*per_date).agg(aggregate.alias(name))), list(per_date))
-
-
-def closed_weeks(df: DataFrame, per_date: Sequence[str] = (), day: str = "report_date") -> DataFrame:
-    """Drop the week that holds the table's last day, even if complete, since reports are still arriving."""
-    dated = with_overall(df, "open_week", week_start(F.max(day)), per_date)
-    return dated.where(F.col(day) < F.col("open_week")).drop("open_week")
+def closed_weeks(df: DataFrame, last: Column, day: str = "report_date") -> DataFrame:
+    """Drop the week that holds the feed's `last` day, even if complete, since its reports are still arriving."""
+    return df.where(F.col(day) < week_start(last))
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -40,11 +29,18 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str])
     Null is lowest, but some row of each key must have a value, and rows that tie must be copies. As an
     aggregate, this reduces a hot key to one row per task before the shuffle, and skips unused columns.
     """
-    order = F.col(order_by[0]) if len(order_by) == 1 else F.struct(*order_by)
+    order = _sort_key(order_by)
     values = (F.max_by(name, order).alias(name) for name in df.columns if name not in keys)
     return df.groupBy(*keys).agg(*values).select(df.columns)
 
 
+def newer_than(df: DataFrame, known: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """Keep the rows whose `order_by` is greater than that of every `known` row with the same key."""
+    rivals = known.select(*keys, _sort_key(order_by)).toDF(*(f"_known_{name}" for name in (*keys, "order")))
+    same_key = [F.col(name) == F.col(f"_known_{name}") for name in keys]
+    return df.join(rivals, [*same_key, F.col("_known_order") >= _sort_key(order_by)], "left_anti")
+
+
 def last_n_per_group(df: DataFrame, group_by: Sequence[str], order_by: str, n: int) -> DataFrame:
     """Keep each group's n rows with the greatest `order_by`. Every task cuts to n before the shuffle."""
     newest_first = Window.partitionBy(*group_by).orderBy(F.desc(order_by))
@@ -57,3 +53,8 @@ def last_n_rows(df: DataFrame, order_by: Sequence[str], n: int, number: str) ->
     last = df.orderBy(*map(F.desc, order_by)).limit(n)
     ascending = last.agg(F.sort_array(F.collect_list(F.struct(*order_by, *rest))).alias("rows"))
     return ascending.select(F.posexplode("rows")).select((F.col("pos") + 1).alias(number), "col.*")
+
+
+def _sort_key(order_by: Sequence[str]) -> Column:
+    """A single column is left bare, which allows hash aggregation and filter pushdown."""
+    return F.col(order_by[0]) if len(order_by) == 1 else F.struct(*order_by)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epibrief.functions.display import format_count
+from epibrief.operators.joins import look_up
 from epibrief.operators.reshape import with_headers
 from epibrief.plans.brief import DisplayTable
 from epibrief.plans.cases.rates import last_day_cases
@@ -31,11 +32,9 @@ def build_care_home_table(
     all shown, since nothing says which of them is right.
     """
     figures = ("population", "total_deaths", "care_deaths")
+    snapshot = last_day_cases(cases).where(F.col("entity") != settings.cohort.case_name)
     matched = (
-        last_day_cases(cases)
-        .where(F.col("entity") != settings.cohort.case_name)
-        .join(entities.withColumnRenamed("code", "province"), "entity", "left")
-        .join(population, "entity", "left")
+        look_up(snapshot, [entities.withColumnRenamed("code", "province"), population], "entity")
         .join(care_deaths, F.coalesce("province", "entity") == F.col("code"), "left")
         .select("entity", "province", "sort_rank", "row_id", *figures)
     )

@@ -4,26 +4,17 @@ One row mixes four points in time, each the latest that its source can vouch for
 before the last lab day, the run date's reporting window, and the last closed lab week.
 """
 
-from collections.abc import Sequence
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from epibrief.functions import constant_array
-from epibrief.functions.dates import week_start
 from epibrief.functions.display import format_count, format_decimal, format_percent, relabel
 from epibrief.functions.numbers import round_even
-from epibrief.operators.joins import side_by_side
+from epibrief.operators.joins import look_up
 from epibrief.operators.reshape import with_headers
 from epibrief.plans.brief import DisplayTable
-from epibrief.plans.cases.rates import last_day_cases, with_case_rate
-from epibrief.plans.entities.dimension import in_display_order, with_sort_rank
-from epibrief.plans.lab.cumulative import cumulative_indicators
-from epibrief.plans.lab.seven_day import window_summaries
-from epibrief.plans.lab.submissions import clean_submissions
-from epibrief.plans.lab.tallies import as_tallies, tally_sums
-from epibrief.plans.lab.weekly import latest_weeks, positivity_header, weekly_summary
+from epibrief.plans.cases.rates import last_day_cases, per_100k
+from epibrief.plans.entities.dimension import in_display_order
+from epibrief.plans.lab.figures import current_lab_figures
+from epibrief.plans.lab.weekly import positivity_header
 from epibrief.settings import DEFAULTS, Settings
 from epibrief.sources.feeds import DAILY_CASES, ENTITIES, LAB_REPORTS, POPULATION
 from epibrief.sources.store import store_csv
@@ -63,43 +54,14 @@ HEADERS = {
     "tests_per_1000": "Average number of tests performed per day for last 7 days per thousand",
 }
 
-_KEYS = ["run_date", "entity"]
-
-
-def lab_figures(
-    submissions: DataFrame, population: DataFrame, run_dates: Sequence[date], settings: Settings = DEFAULTS
-) -> DataFrame:
-    """The cumulative, seven-day and weekly testing figures, in one row per run date and entity.
-
-    A run date sees the submissions whose `known_from` is not after it.
-    """
-    tallies = _tallies_by_run_date(submissions, run_dates, settings)
-    cumulative = cumulative_indicators(tallies, population, settings, per_date=["run_date"]).select(
-        *_KEYS,
-        "cum_tests",
-        F.col("positivity").alias("cum_positivity"),
-        F.col("tests_per_1000").alias("cum_tests_per_1000"),
-    )
-    window = window_summaries(tallies, population, run_dates, settings).select(
-        *_KEYS, "negatives_per_positive", "tests_per_day", "tests_per_1000"
-    )
-    week = latest_weeks(weekly_summary(tallies, settings, per_date=["run_date"]), per_date=["run_date"])
-    return side_by_side([cumulative, window, week.withColumnRenamed("positivity", "week_positivity")], _KEYS)
-
-
-def current_lab_figures(reports: DataFrame, population: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The testing figures per entity for the run date, from the whole lab feed."""
-    submissions = clean_submissions(reports, settings).withColumn("known_from", F.lit(settings.run_date))
-    return lab_figures(submissions, population, [settings.run_date], settings).drop("run_date")
-
 
 def build_situation_table(
     cases: DataFrame, reports: DataFrame, population: DataFrame, entities: DataFrame, settings: Settings = DEFAULTS
 ) -> DisplayTable:
     """The main table from the raw feeds: formatted, in display order, with the total last."""
     testing = checkpoint(current_lab_figures(reports, population, settings))
-    figures = with_case_rate(last_day_cases(cases), population).join(testing, "entity", "left").select(*FIGURE_TYPES)
-    ordered = in_display_order(with_sort_rank(figures, entities), settings, then_by=["row_id"])
+    figures = _snapshot_with(cases, population, testing, entities).select(*FIGURE_TYPES, "sort_rank")
+    ordered = in_display_order(figures, settings, then_by=["row_id"])
 
     counts = ("total_cases", "new_cases", "active_cases", "total_deaths", "cum_tests")
     headers = {**HEADERS, "week_positivity": positivity_header(testing)}
@@ -117,43 +79,16 @@ def build_situation_table(
     return DisplayTable(rows, with_headers(rows, headers))
 
 
-def _tallies_by_run_date(submissions: DataFrame, run_dates: Sequence[date], settings: Settings) -> DataFrame:
-    """Read the feed once into a few tallies per entity, and repeat each for the run dates that know it.
-
-    Single days matter only from the first reporting window on, and for the two last days of the feed. These
-    are normally the later ones; only a feed that stopped before the window has to be read again.
-    """
-
-    def tallies(daily_from: date) -> DataFrame:
-        condensed = checkpoint(_condense(submissions, daily_from, settings))
-        repeated = condensed.withColumn("run_date", F.explode(constant_array(run_dates, "date")))
-        return repeated.where("known_from <= run_date")
-
-    window_start = min(run_dates) - timedelta(days=max(settings.window_ages))
-    usual = tallies(window_start)
-    last_days = usual.groupBy("run_date").agg(F.max("report_date")).collect()
-    earliest_cut_off = min((last_day - timedelta(days=1) for _, last_day in last_days), default=window_start)
-    return usual if earliest_cut_off >= window_start else tallies(earliest_cut_off)
-
-
-def _condense(submissions: DataFrame, daily_from: date, settings: Settings) -> DataFrame:
-    """Merge the days that no summary tells apart: before `daily_from` by week, before all history into one."""
-    day = F.col("report_date")
-    period = F.when(day >= daily_from, day).when(day >= settings.history_start, week_start(day))
-    return (
-        as_tallies(submissions)
-        .groupBy("entity", "known_from", period.alias("period"))
-        .agg(F.max(day).alias("report_date"), *tally_sums())
-        .drop("period")
-    )
+def _snapshot_with(cases: DataFrame, *lookups: DataFrame) -> DataFrame:
+    """The last day's case rows with their rate. Lookups are by exact name, and neither add nor lose a row."""
+    return look_up(last_day_cases(cases), lookups, "entity").withColumn("new_cases_per_100k", per_100k("new_cases"))
 
 
 def situation_figures(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give the figures of the brief's main table as typed numbers."""
     population = POPULATION.read(spark, input_dir)
     testing = current_lab_figures(LAB_REPORTS.read(spark, input_dir), population, settings)
-    snapshot = with_case_rate(last_day_cases(DAILY_CASES.read(spark, input_dir)), population)
-    return snapshot.join(testing, "entity", "left").select(*FIGURE_TYPES)
+    return _snapshot_with(DAILY_CASES.read(spark, input_dir), population, testing).select(*FIGURE_TYPES)
 
 
 def situation_table(

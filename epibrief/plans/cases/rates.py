@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from epibrief.functions.dates import week_start
 from epibrief.functions.numbers import ratio, round_even
 from epibrief.operators.panel import days_around
-from epibrief.operators.selection import last_day, overall
+from epibrief.operators.selection import closed_weeks, last_day
 from epibrief.plans.cases.feed import case_days, dated_cases
 from epibrief.settings import DEFAULTS, Settings
 from epibrief.sources.feeds import DAILY_CASES, POPULATION
@@ -22,9 +22,8 @@ def per_100k(count: str) -> Column:
 def last_day_cases(cases: DataFrame) -> DataFrame:
     """The rows of the feed's last day. A lagging entity is absent, and one entered twice appears twice."""
     dated = dated_cases(cases)
-    # Comparing the stored timestamp, not its date, lets the scan skip older row groups.
-    last_midnight = overall(dated, F.max("report_date").cast("timestamp_ntz"))
-    return dated.where(F.col("dated_at") >= last_midnight)
+    # Few rows are left. Gathering them shows Spark how few, and spares a later sort a second scan of the feed.
+    return dated.where(F.col("report_date") == last_day(dated)).hint("rebalance")
 
 
 def with_case_rate(cases: DataFrame, population: DataFrame) -> DataFrame:
@@ -66,8 +65,7 @@ def weekly_hotspots(spark: SparkSession, input_dir: str, settings: Settings = DE
     inhabited = POPULATION.read(spark, input_dir).where("population > 0")
     ranking = Window.partitionBy("week_start").orderBy(F.desc("cases_per_100k"), "entity")
     return (
-        case_days(cases)
-        .where(F.col("report_date") < week_start(last_day(dated_cases(cases))))
+        closed_weeks(case_days(cases), last_day(dated_cases(cases)))
         .where((F.col("entity") != settings.total_name) & F.isnotnull("new_cases"))
         .groupBy("entity", week_start("report_date").alias("week_start"))
         .agg(F.sum("new_cases").alias("cases"))

@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epibrief.functions import computed_once
 from epibrief.functions.csv_text import (
     after_header,
-    cell,
-    csv_header,
+    csv_fields,
     csv_records,
-    numbered_records,
-    plain_number,
+    missing_as_null,
+    plain_value,
     without_byte_order_mark,
 )
 from epibrief.functions.names import clean_name_array
@@ -18,8 +18,6 @@ from epibrief.sources.feeds import LAB_CSV_HEADERS, LAB_FILES, LAB_REPORTS
 from epibrief.sources.store import store
 from epibrief.sources.workspace import cached, output_folder
 
-_NULL_TEXTS = ("", "NA")
-
 
 def screen_uploads(files: DataFrame) -> DataFrame:
     """One typed row per data record, and one row without a `record_no` for a file that yields none.
@@ -33,13 +31,15 @@ def screen_uploads(files: DataFrame) -> DataFrame:
         .otherwise("bad_header")
     )
     is_loaded = F.col("status") == "loaded"
+    texts = {f"{name}_text": missing_as_null(F.get("fields", index)) for index, name in enumerate(LAB_CSV_HEADERS)}
     records = (
         files.withColumn("records", _records_of_upload())
         .withColumn("status", status)
         .select("file_id", "status", "records", F.when(~is_loaded, F.col("body")).alias("rejected_body"))
-        .select("*", F.inline_outer(numbered_records(F.when(is_loaded, after_header("records")))))
-        .withColumns({f"{name}_text": _field_text(index) for index, name in enumerate(LAB_CSV_HEADERS)})
-        .withColumns({name: _typed(name) for name in LAB_CSV_HEADERS})
+        .select("*", F.posexplode_outer(F.when(is_loaded, after_header("records"))).alias("index", "record"))
+        .withColumns({"record_no": F.col("index") + 1, "fields": computed_once(csv_fields("record"))})
+        .withColumns(texts)
+        .withColumns({name: plain_value(F.col(f"{name}_text"), LAB_REPORTS.types[name]) for name in LAB_CSV_HEADERS})
     )
     raw_text = F.when(F.isnotnull("reason"), F.coalesce("record", "rejected_body"))
     return records.withColumn("reason", F.when(~is_loaded, F.col("status")).otherwise(_record_fault())).select(
@@ -71,7 +71,7 @@ def header_usage(files: DataFrame) -> DataFrame:
     layouts = (
         files.groupBy(F.get(_records_of_upload(), 0).alias("header"))
         .agg(count_rows().alias("files"))
-        .withColumn("raw_header", F.coalesce(csv_header("header"), F.array()))
+        .withColumn("raw_header", F.coalesce(csv_fields("header"), F.array()))
         .withColumn("clean_name", clean_name_array("raw_header"))
     )
     return (
@@ -91,17 +91,7 @@ def _is_declared_header(record: Column) -> Column:
     def letters(headers: Column) -> Column:
         return F.transform(headers, lambda header: F.regexp_replace(F.lower(header), r"\P{L}", ""))
 
-    return letters(csv_header(record)) == letters(F.lit(list(LAB_CSV_HEADERS.values())))
-
-
-def _field_text(index: int) -> Column:
-    text = cell("fields", index)
-    return F.when(~text.isin(*_NULL_TEXTS), text)
-
-
-def _typed(name: str) -> Column:
-    text, data_type = F.col(f"{name}_text"), LAB_REPORTS.types[name]
-    return text if data_type == "string" else plain_number(text, data_type)
+    return letters(csv_fields(record)) == letters(F.lit(list(LAB_CSV_HEADERS.values())))
 
 
 def _record_fault() -> Column:

@@ -22,8 +22,13 @@ CARE_CELLS = CellRange.parse("B3:M17")
 
 
 def case_sheet_records(exports: DataFrame) -> DataFrame:
-    """Every record of the case tabs, typed. One without an entity or a date has a `reason`, all others null."""
-    texts = scan_sheet(exports.where(F.col("tab_name") == CASE_TAB), CASE_SHEET_HEADERS, ["export_id", "exported_at"])
+    """Every record of the exported case tabs, as `typed_case_records`."""
+    tabs = exports.where(F.col("tab_name") == CASE_TAB)
+    return typed_case_records(scan_sheet(tabs, CASE_SHEET_HEADERS, ["export_id", "exported_at"]))
+
+
+def typed_case_records(texts: DataFrame) -> DataFrame:
+    """Type the cells of case records. One without an entity or a date gets a `reason`, all others null."""
     typed = texts.withColumns(
         {
             "date_text": F.col("report_date"),

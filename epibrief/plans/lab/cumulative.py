@@ -2,42 +2,48 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epibrief.functions.numbers import known_sum, ratio, round_whole
-from epibrief.operators.selection import with_overall
+from epibrief.functions.numbers import known_sum, known_sums, ratio, round_whole
+from epibrief.operators.selection import overall
+from epibrief.operators.totals import with_total_rows
 from epibrief.plans.lab.submissions import clean_submissions
 from epibrief.plans.lab.tallies import as_tallies
 from epibrief.settings import DEFAULTS, Settings
 from epibrief.sources.feeds import LAB_REPORTS, POPULATION
 
 
+def cut_off_day() -> Column:
+    """Aggregate: the day before the last `report_date`, or null if nobody reported on that day."""
+    day = F.date_sub(F.max("report_date"), 1)
+    return F.when(F.array_contains(F.collect_set("report_date"), day), day)
+
+
 def cumulative_indicators(
-    tallies: DataFrame, population: DataFrame, settings: Settings = DEFAULTS, per_date: Sequence[str] = ()
+    tallies: DataFrame, cut_off: Column, population: DataFrame, settings: Settings = DEFAULTS, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Totals, positivity and tests per thousand people for every area, the cohort and the nation.
+    """Totals up to the cut-off, positivity and tests per thousand people for every area, the cohort and the nation.
 
-    There are no rows if nobody reported on the day before the last. One day's totals are a plain sum, so the
-    daily panel is not built. With `per_date` columns, each of their values gets a result of its own.
+    A null cut-off gives no rows. One day's totals are a plain sum, so the daily panel is not built. Each value
+    of the `by` columns gets a result of its own.
     """
-    day_before_last = F.date_sub(F.max("report_date"), 1)
-    cut_off = F.when(F.array_contains(F.collect_set("report_date"), day_before_last), day_before_last)
     is_counted = F.col("report_date") <= F.col("cut_off")
     areas = (
-        with_overall(tallies, "cut_off", cut_off, per_date)
+        tallies.withColumn("cut_off", cut_off)
         .where("cut_off is not null")
-        .groupBy(*per_date, "cut_off", "entity")
+        .groupBy(*by, "cut_off", "entity")
         .agg(
             known_sum(F.when(is_counted, F.col("counted_tests"))).alias("cum_tests"),
             known_sum(F.when(is_counted, F.col("counted_positives"))).alias("cum_positives"),
         )
     )
+    rows = with_total_rows(areas, [*by, "cut_off"], known_sums("cum_tests", "cum_positives"), settings.total_name)
     return (
-        areas.unionByName(_cohort_and_total(areas, [*per_date, "cut_off"], settings))
+        _with_cohort(rows, settings)
         .join(population, "entity", "left")
         .select(
-            *per_date,
+            *by,
             "entity",
             F.col("cut_off").alias("report_date"),
             "cum_tests",
@@ -48,23 +54,20 @@ def cumulative_indicators(
     )
 
 
-def _cohort_and_total(areas: DataFrame, keys: Sequence[str], settings: Settings) -> DataFrame:
-    cohort = settings.cohort
-    is_total = F.col("entity") == settings.total_name
-    return (
-        areas.groupBy(*keys)
-        .agg(F.sum("cum_tests").alias("cum_tests"), F.sum("cum_positives").alias("cum_positives"))
-        .withColumn("entity", F.explode(F.lit([cohort.lab_name, settings.total_name])))
-        .withColumns(
-            {
-                "cum_tests": F.when(is_total, F.col("cum_tests")).otherwise(0) + cohort.tests,
-                "cum_positives": F.when(is_total, F.col("cum_positives")).otherwise(0) + cohort.positives,
-            }
-        )
-    )
+def _with_cohort(rows: DataFrame, settings: Settings) -> DataFrame:
+    """Put a cohort row beside each total row, and count the cohort in the total."""
+    cohort, entity = settings.cohort, F.col("entity")
+    is_total = entity == settings.total_name
+    names = F.when(is_total, F.array(entity, F.lit(cohort.lab_name))).otherwise(F.array(entity))
+    totals = {
+        name: F.when(entity == cohort.lab_name, own).when(is_total, F.col(name) + own).otherwise(F.col(name))
+        for name, own in (("cum_tests", cohort.tests), ("cum_positives", cohort.positives))
+    }
+    return rows.withColumn("entity", F.explode(names)).withColumns(totals)
 
 
 def cumulative_testing_indicators(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give cumulative tests, positivity and tests per thousand people up to the feed's last full day."""
     tallies = as_tallies(clean_submissions(LAB_REPORTS.read(spark, input_dir), settings))
-    return cumulative_indicators(tallies, POPULATION.read(spark, input_dir), settings)
+    cut_off = overall(tallies.select("report_date").distinct(), cut_off_day())
+    return cumulative_indicators(tallies, cut_off, POPULATION.read(spark, input_dir), settings)

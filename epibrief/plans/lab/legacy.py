@@ -10,35 +10,34 @@ from pyspark.sql import functions as F
 
 from epibrief.operators.joins import salted_left_join
 from epibrief.operators.ordering import fill_down
-from epibrief.operators.panel import densify, observed_days, timeline, to_date
+from epibrief.operators.panel import observed_days, timeline, to_date
 from epibrief.plans.lab.submissions import clamp_corrections
 from epibrief.settings import DEFAULTS, Settings
 from epibrief.sources.workspace import checkpoint
 
 _COUNTS = ("tests", "positives")
-_TOTALS = ("cum_tests", "cum_positives")
 
 
 def frozen_totals(clamped: DataFrame) -> DataFrame:
     """The legacy running totals of every entity on every reported day."""
-    sums = checkpoint(_sums_before_first_unknown(clamped))
-    days = observed_days(sums)
-
+    days = observed_days(checkpoint(clamped.select("report_date").distinct()))
     # An entity has missed no day for as long as its n-th day is the calendar's n-th day.
-    is_unbroken = F.row_number().over(timeline()) == F.array_position(days, F.col("report_date"))
-    own = sums.withColumn("is_unbroken", is_unbroken).select(
-        "entity",
-        "report_date",
-        *(F.sum(F.when(F.col("is_unbroken"), F.col(name))).over(to_date()).alias(f"cum_{name}") for name in _COUNTS),
+    is_unbroken = F.col("report_date") == F.try_element_at(days, F.col("day_no"))
+    totals = F.struct("day_no", *(F.sum(name).over(to_date()).alias(name) for name in _COUNTS))
+    entities = (
+        _sums_before_first_unknown(clamped)
+        .withColumn("day_no", F.row_number().over(timeline()))
+        .withColumn("totals", totals)
+        .groupBy("entity")
+        .agg(F.sort_array(F.collect_list(F.when(is_unbroken, F.col("totals")))).alias("unbroken"))
+        .withColumns({name: F.try_element_at("unbroken", F.lit(-1))[name] for name in _COUNTS})
     )
-
-    # Counts are not negative, so an entity's greatest total is its last.
-    last_totals = own.groupBy("entity").agg(*(F.max(name).alias(f"last_{name}") for name in _TOTALS))
-    spilled = fill_down(last_totals, ["entity"], [f"last_{name}" for name in _TOTALS])
+    # Past its unbroken days an entity shows its last totals or, lacking these, the last ones before it.
+    shown = (F.coalesce(F.get("unbroken", "index")[name], name).alias(f"cum_{name}") for name in _COUNTS)
     return (
-        densify(own, days, carry=_TOTALS)
-        .join(spilled, "entity")
-        .select("entity", "report_date", *(F.coalesce(name, f"last_{name}").alias(name) for name in _TOTALS))
+        fill_down(entities.hint("rebalance"), ["entity"], _COUNTS)
+        .select("*", F.posexplode(days).alias("index", "report_date"))
+        .select("entity", "report_date", *shown)
     )
 
 

@@ -5,13 +5,15 @@ day would otherwise pull it forward to days that the others haven't reported yet
 """
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epibrief.functions import constant_array
+from epibrief.functions.dates import may_start_with_day
 from epibrief.functions.numbers import ratio, round_even, sum_of_rounded
+from epibrief.operators.totals import with_total_rows
 from epibrief.plans.lab.submissions import clean_submissions
 from epibrief.plans.lab.tallies import as_tallies, net_sums
 from epibrief.settings import DEFAULTS, Settings
@@ -34,6 +36,13 @@ def in_window(run_date: Column, settings: Settings = DEFAULTS) -> Column:
     return F.datediff(run_date, "report_date").isin(*settings.window_ages)
 
 
+def near_windows(reports: DataFrame, run_dates: Sequence[date], settings: Settings = DEFAULTS) -> DataFrame:
+    """Skip, before any parsing, raw rows that lie before or after the windows of all these run dates."""
+    first = min(run_dates) - timedelta(days=max(settings.window_ages))
+    last = max(run_dates) - timedelta(days=min(settings.window_ages))
+    return reports.where(may_start_with_day("reported_at", first, last))
+
+
 def window_summaries(
     tallies: DataFrame, population: DataFrame, run_dates: Sequence[date], settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -49,45 +58,39 @@ def window_summaries(
         .agg(*net_sums())
         .withColumn("tests_per_day", round_even(ratio("tests", "submissions"), _DIGITS))
     )
-    ratios = {
-        "positivity": ratio("positives", "tests"),
-        "negatives_per_positive": ratio(F.col("tests") - F.col("positives"), "positives"),
-        "tests_per_day": F.col("tests_per_day"),
-        "tests_per_1000": ratio("tests_per_day", "population", per=1000),
-    }
-    is_total = F.col("entity") == settings.total_name
-    return (
-        areas.unionByName(_national_rows(areas, run_dates, settings))
-        .join(population, "entity", "left")
-        .select(
-            "run_date",
-            "entity",
-            "population",
-            F.col("submissions").alias("days_reported"),
-            "tests",
-            "positives",
-            *(F.when(is_total, value).otherwise(round_even(value, _DIGITS)).alias(name) for name, value in ratios.items()),
-        )
+    sums = [*net_sums(), sum_of_rounded("tests_per_day", _DIGITS).alias("tests_per_day")]
+    rows = with_total_rows(_with_zero_rows(areas, run_dates, settings), ["run_date"], sums, settings.total_name)
+
+    def published(value: Column) -> Column:
+        return F.when(F.col("entity") == settings.total_name, value).otherwise(round_even(value, _DIGITS))
+
+    return rows.join(population, "entity", "left").select(
+        "run_date",
+        "entity",
+        "population",
+        F.col("submissions").alias("days_reported"),
+        "tests",
+        "positives",
+        published(ratio("positives", "tests")).alias("positivity"),
+        published(ratio(F.col("tests") - F.col("positives"), "positives")).alias("negatives_per_positive"),
+        "tests_per_day",
+        published(ratio("tests_per_day", "population", per=1000)).alias("tests_per_1000"),
     )
 
 
-def _national_rows(areas: DataFrame, run_dates: Sequence[date], settings: Settings) -> DataFrame:
-    """One row per run date; a row of zeros is summed in so that an empty window has one too."""
-    figures = ("submissions", "tests", "positives", "tests_per_day")
+def _with_zero_rows(areas: DataFrame, run_dates: Sequence[date], settings: Settings) -> DataFrame:
+    """Start each run date's total from a row of zeros, so that an empty window has a total too."""
     zeros = areas.sparkSession.range(1, numPartitions=1).select(
-        F.explode(constant_array(run_dates, "date")).alias("run_date"), *(F.lit(0).alias(name) for name in figures)
-    )
-    return (
-        areas.select("run_date", *figures)
-        .unionByName(zeros)
-        .groupBy("run_date")
-        .agg(*net_sums(), sum_of_rounded("tests_per_day", _DIGITS).alias("tests_per_day"))
-        .withColumn("entity", F.lit(settings.total_name))
+        F.explode(constant_array(run_dates, "date")).alias("run_date"),
+        F.lit(settings.total_name).alias("entity"),
+        *(F.lit(0).alias(name) for name in ("submissions", "tests", "positives", "tests_per_day")),
     )
+    return areas.unionByName(zeros)
 
 
 def seven_day_testing_summary(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give test volume, positivity and testing per head in the run date's window, by area and nationally."""
-    tallies = as_tallies(clean_submissions(LAB_REPORTS.read(spark, input_dir), settings))
-    tallies = tallies.withColumn("run_date", F.lit(settings.run_date))
-    return window_summaries(tallies, POPULATION.read(spark, input_dir), [settings.run_date], settings).drop("run_date")
+    run_dates = [settings.run_date]
+    reports = near_windows(LAB_REPORTS.read(spark, input_dir), run_dates, settings)
+    tallies = as_tallies(clean_submissions(reports, settings)).withColumn("run_date", F.lit(settings.run_date))
+    return window_summaries(tallies, POPULATION.read(spark, input_dir), run_dates, settings).drop("run_date")

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epibrief.functions import computed_once
 from epibrief.functions.dates import parse_day
 from epibrief.functions.numbers import clamp_negative, finite, ratio, round_even, round_whole
 from epibrief.settings import DEFAULTS, Settings
@@ -20,9 +21,8 @@ def percent_positive() -> Column:
 
 def dated_reports(reports: DataFrame) -> DataFrame:
     """The rows that name an entity and a valid day, with that day as `report_date`. Figures stay raw."""
-    return reports.withColumn("report_date", parse_day("reported_at")).where(
-        "entity is not null and report_date is not null"
-    )
+    dated = reports.withColumn("report_date", computed_once(parse_day("reported_at")))
+    return dated.where("entity is not null and report_date is not null")
 
 
 def impute_results(reports: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from epibrief.functions.numbers import count_rows, ratio, relative_change, round
 from epibrief.operators.panel import timeline
 from epibrief.operators.reshape import with_headers
 from epibrief.operators.selection import closed_weeks, last_day
+from epibrief.operators.totals import with_total_rows
 from epibrief.plans.lab.submissions import clean_submissions, dated_reports
 from epibrief.plans.lab.tallies import as_tallies, net_sums
 from epibrief.settings import DEFAULTS, Settings
@@ -21,35 +22,32 @@ from epibrief.sources.workspace import checkpoint, output_folder
 _FIGURES = ("tests", "positives", "negatives", "positivity", "tests_per_day")
 
 
-def entity_weeks(tallies: DataFrame, per_date: Sequence[str] = ()) -> DataFrame:
+def entity_weeks(tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each entity's figures per week, for a table or a stream. `days_reported` counts submissions."""
     return (
-        tallies.groupBy(*per_date, "entity", week_start("report_date").alias("week_start"))
+        tallies.groupBy(*by, "entity", week_start("report_date").alias("week_start"))
         .agg(*net_sums())
         .withColumnRenamed("submissions", "days_reported")
-        .withColumns(
-            {
-                "positivity": round_even(ratio("positives", "tests"), 4),
-                "tests_per_day": round_whole(ratio("tests", "days_reported")),
-            }
-        )
+        .withColumn("positivity", _rounded_positivity())
+        .withColumn("tests_per_day", round_whole(ratio("tests", "days_reported")))
     )
 
 
-def weekly_summary(tallies: DataFrame, settings: Settings = DEFAULTS, per_date: Sequence[str] = ()) -> DataFrame:
-    """The closed weeks since the start of history, per entity and for the nation.
+def weekly_summary(closed: DataFrame, settings: Settings = DEFAULTS, by: Sequence[str] = ()) -> DataFrame:
+    """Summarise the tallies of closed weeks since the start of history, per entity and for the nation.
 
-    The national row adds up the areas' rounded daily averages, and leaves its positivity unrounded. With
-    `per_date` columns, each of their values gets a summary of its own.
+    The national row adds up the areas' rounded daily averages, and leaves its positivity unrounded. Each value
+    of the `by` columns gets a summary of its own.
     """
-    areas = entity_weeks(closed_weeks(tallies, per_date).where(F.col("report_date") >= settings.history_start), per_date)
-    nation = (
-        areas.groupBy(*per_date, "week_start")
-        .agg(*strict_sums("days_reported", "tests", "positives", "tests_per_day"))
-        .withColumns({"entity": F.lit(settings.total_name), "positivity": ratio("positives", "tests")})
-    )
-    return areas.unionByName(nation).withColumns(
-        {"week_label": week_label("week_start"), "negatives": F.col("tests") - F.col("positives")}
+    areas = entity_weeks(closed.where(F.col("report_date") >= settings.history_start), by)
+    sums = strict_sums("days_reported", "tests", "positives", "tests_per_day")
+    is_total = F.col("entity") == settings.total_name
+    return with_total_rows(areas, [*by, "week_start"], sums, settings.total_name).withColumns(
+        {
+            "week_label": week_label("week_start"),
+            "negatives": F.col("tests") - F.col("positives"),
+            "positivity": F.when(is_total, ratio("positives", "tests")).otherwise(_rounded_positivity()),
+        }
     )
 
 
@@ -71,11 +69,11 @@ def weekly_history(summary: DataFrame, settings: Settings = DEFAULTS) -> DataFra
     )
 
 
-def latest_weeks(summary: DataFrame, per_date: Sequence[str] = ()) -> DataFrame:
+def latest_weeks(summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each entity's last usable week, however old: its `week_no`, `week_start` and `positivity`."""
     return (
         usable_weeks(summary)
-        .groupBy(*per_date, "entity")
+        .groupBy(*by, "entity")
         .agg(
             count_rows().alias("week_no"),
             F.max("week_start").alias("week_start"),
@@ -132,10 +130,15 @@ def current_periods(history: DataFrame) -> DataFrame:
     )
 
 
+def _rounded_positivity() -> Column:
+    return round_even(ratio("positives", "tests"), 4)
+
+
 def weekly_testing_summary(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Summarise testing by closed Sunday week, for each area and the nation."""
     tallies = as_tallies(clean_submissions(LAB_REPORTS.read(spark, input_dir), settings))
-    return weekly_summary(tallies, settings).select("entity", "week_start", "week_label", "days_reported", *_FIGURES)
+    summary = weekly_summary(closed_weeks(tallies, last_day(tallies)), settings)
+    return summary.select("entity", "week_start", "week_label", "days_reported", *_FIGURES)
 
 
 def weekly_testing_history(
@@ -175,10 +178,12 @@ def latest_week_positivity(
 
 def bucket_weeks(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Tag each submission of the closed weeks with its week, and flag those of the last seven days left."""
-    closed = closed_weeks(dated_reports(LAB_REPORTS.read(spark, input_dir)))
-    is_current = F.datediff(last_day(closed), "report_date") < 7
+    dated = dated_reports(LAB_REPORTS.read(spark, input_dir))
+    days = checkpoint(dated.select("report_date").distinct())
+    is_current = F.datediff(last_day(closed_weeks(days, last_day(days))), "report_date") < 7
     return (
-        closed.where(F.col("report_date") >= settings.history_start)
+        closed_weeks(dated, last_day(days))
+        .where(F.col("report_date") >= settings.history_start)
         .select("submission_id", "entity", "report_date", week_start("report_date").alias("week_start"))
         .withColumns(
             {

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from epibrief.functions.numbers import count_rows, ratio, strict_sums
 from epibrief.operators.selection import overall
-from epibrief.plans.lab.seven_day import in_window
+from epibrief.plans.lab.seven_day import in_window, near_windows
 from epibrief.plans.lab.submissions import dated_submissions
 from epibrief.settings import DEFAULTS, Settings
 from epibrief.sources.feeds import LAB_REPORTS
@@ -154,7 +154,7 @@ def _falling_root(function: Callable[[float], float], low: float, high: float) -
 def smooth_small_area_positivity(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Steady each area's positivity in the reporting window by shrinking it toward a level fitted to all areas."""
     areas = (
-        dated_submissions(LAB_REPORTS.read(spark, input_dir))
+        dated_submissions(near_windows(LAB_REPORTS.read(spark, input_dir), [settings.run_date], settings))
         .where(in_window(F.lit(settings.run_date), settings))
         .groupBy("entity")
         .agg(*strict_sums("tests", "positives"))

@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epibrief.functions import constant_array
+from epibrief.functions import computed_once, constant_array
 from epibrief.plans.lab.submissions import dated_reports
 from epibrief.sources.feeds import LAB_REPORTS
 from epibrief.sources.workspace import checkpoint
@@ -29,20 +29,14 @@ def estimate_gaps(dated: DataFrame) -> DataFrame:
 
     A cell is observed if its tests add up to more than zero. Days that nobody observed get no estimate.
     """
-    observed = checkpoint(
-        dated.groupBy("entity", "report_date")
-        .agg(F.sum("tests").alias("tests"))
-        .where("tests > 0")
+    observed = checkpoint(dated.groupBy("entity", "report_date").agg(F.sum("tests").alias("tests")).where("tests > 0"))
+    day_totals = dict(sorted(observed.groupBy("report_date").sum("tests").collect()))
+    days = constant_array(day_totals, "date")
+    entities = checkpoint(
+        observed.withColumn("place", computed_once(F.array_position(days, F.col("report_date")).cast("int") - 1))
         .groupBy("entity")
-        .agg(F.sum("tests").alias("total"), F.collect_list(F.struct("report_date", "tests")).alias("cells"))
+        .agg(F.sum("tests").alias("total"), F.collect_list("place").alias("places"))
     )
-    day_totals = dict(sorted(observed.select(F.inline("cells")).groupBy("report_date").sum("tests").collect()))
-    days = constant_array(day_totals, "date")
-
-    def place_of(day: Column) -> Column:
-        return F.array_position(days, day).cast("int") - 1
-
-    entities = checkpoint(observed.select("entity", "total", F.transform("cells.report_date", place_of).alias("places")))
     day_levels = constant_array(_fit_day_levels(entities, np.array(list(day_totals.values()), float)), "double")
 
     gaps = F.array_except(F.sequence(F.array_min("places"), F.array_max("places")), "places")

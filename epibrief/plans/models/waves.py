@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epibrief.functions.numbers import countable
-from epibrief.operators.panel import days_around
+from epibrief.operators.panel import days_around, timeline, to_date
 from epibrief.plans.cases.feed import case_days
 from epibrief.sources.feeds import DAILY_CASES
 
@@ -33,17 +33,9 @@ def find_waves(levels: DataFrame, min_rise: float = 1.5, min_peak: float = 1.0)
     `phase` is 'over' if another wave follows. The last wave is 'falling' once the level has dropped clearly from
     its peak, and 'ongoing' until then. An entity whose level never reaches `min_peak` cases a day has no waves.
     """
-    days = (
-        levels.groupBy("entity")
-        .agg(F.sort_array(F.collect_list(F.struct("report_date", "level", "new_cases"))).alias("days"))
-        .withColumn("levels", F.col("days.level"))
-        .where(F.array_max("levels") >= min_peak)
-        .withColumn("troughs", _trough_indexes(F.col("levels"), min_rise))
-        .select("entity", "troughs", F.posexplode("days").alias("index", "day"))
-    )
-    wave_no = F.array_size(F.filter("troughs", lambda trough: trough <= F.col("index"))) + 1
     waves = (
-        days.select("entity", wave_no.alias("wave_no"), "day.*")
+        _mark_troughs(levels, min_rise)
+        .withColumn("wave_no", (F.count_if("is_trough").over(to_date()) + 1).cast("int"))
         .groupBy("entity", "wave_no")
         .agg(
             F.min("report_date").alias("onset_date"),
@@ -54,12 +46,14 @@ def find_waves(levels: DataFrame, min_rise: float = 1.5, min_peak: float = 1.0)
             F.max_by("level", "report_date").alias("end_level"),
         )
     )
+    all_waves = Window.partitionBy("entity")
     phase = (
-        F.when(F.col("wave_no") < F.max("wave_no").over(Window.partitionBy("entity")), "over")
+        F.when(F.col("wave_no") < F.max("wave_no").over(all_waves), "over")
         .when(F.col("peak_level") >= _clearly_above(F.col("end_level"), min_rise), "falling")
         .otherwise("ongoing")
     )
-    return waves.withColumn("phase", phase).drop("end_level")
+    marked = waves.withColumns({"phase": phase, "highest": F.max("peak_level").over(all_waves)})
+    return marked.where(F.col("highest") >= min_peak).drop("end_level", "highest")
 
 
 def _clearly_above(level: Column, min_rise: float) -> Column:
@@ -67,18 +61,25 @@ def _clearly_above(level: Column, min_rise: float) -> Column:
     return F.greatest(level * min_rise, level + 2 * F.sqrt(level + 1))
 
 
-def _trough_indexes(levels: Column, min_rise: float) -> Column:
-    """The zero-based indexes of the troughs. Of several equally low days in one valley, the first is taken."""
-
-    def index_if_trough(level: Column, index: Column) -> Column:
-        high = _clearly_above(level, min_rise)
-        before = F.filter(F.slice(levels, 1, index), lambda other: (other <= level) | (other >= high))
-        after = F.filter(F.slice(levels, index + 2, F.array_size(levels)), lambda other: (other < level) | (other >= high))
-        is_dip = (F.get(levels, index - 1) > level) & (F.get(levels, index + 1) >= level)
-        rises_first = (F.try_element_at(before, F.lit(-1)) >= high) & (F.get(after, 0) >= high)
-        return F.when(is_dip & rises_first, index)
+def _mark_troughs(levels: DataFrame, min_rise: float) -> DataFrame:
+    """Add `is_trough`. Of several equally low days in one valley, the first is taken.
 
-    return F.array_compact(F.transform(levels, index_if_trough))
+    Only dips are tested, and only against the entity's turning points, since the curve just connects these.
+    """
+    day, level = F.col("report_date"), F.col("level")
+    previous, following = F.lag(level).over(timeline()), F.lead(level).over(timeline())
+    is_on_slope = F.coalesce((previous > level) == (level > following), F.lit(False))
+    turn = F.when(~F.col("is_on_slope"), F.struct(day.alias("day"), level))
+
+    high = _clearly_above(level, min_rise)
+    before = F.filter("turns", lambda t: (t["day"] < day) & ((t["level"] <= level) | (t["level"] >= high)))
+    after = F.filter("turns", lambda t: (t["day"] > day) & ((t["level"] < level) | (t["level"] >= high)))
+    rises_first = (F.array_max(before)["level"] >= high) & (F.array_min(after)["level"] >= high)
+    return (
+        levels.withColumns({"is_on_slope": is_on_slope, "is_dip": (previous > level) & (following >= level)})
+        .withColumn("turns", F.collect_list(turn).over(Window.partitionBy("entity")))
+        .select(*levels.columns, F.when(F.col("is_dip"), rises_first).alias("is_trough"))
+    )
 
 
 def segment_case_waves(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epibrief.functions.numbers import count_rows, known_sum, ratio
+from epibrief.operators.joins import side_by_side
 from epibrief.operators.panel import observed_days, timeline
 from epibrief.operators.selection import last_day, overall
 from epibrief.plans.cases.feed import dated_cases
@@ -11,6 +12,7 @@ from epibrief.plans.entities.dimension import listed_areas
 from epibrief.plans.lab.submissions import dated_reports
 from epibrief.settings import DEFAULTS, Settings
 from epibrief.sources.feeds import DAILY_CASES, ENTITIES, LAB_REPORTS, POPULATION
+from epibrief.sources.workspace import checkpoint
 
 
 def daily_coverage(dated: DataFrame, areas: DataFrame) -> DataFrame:
@@ -64,13 +66,16 @@ def _days_with_tests(dated: DataFrame) -> DataFrame:
     return dated.where("tests is not null").select("entity", "report_date").distinct()
 
 
-def _days_behind(dated: DataFrame, feed: str) -> DataFrame:
-    last_days = dated.groupBy("entity").agg(F.max("report_date").alias("report_date"))
-    return last_days.select(
-        "entity",
-        F.col("report_date").alias(f"last_{feed}_date"),
-        F.datediff(last_day(last_days), "report_date").alias(f"{feed}_days_behind"),
-    )
+def _last_days(cases: DataFrame, lab: DataFrame) -> DataFrame:
+    """Each entity's last day in either feed, and how far that is behind the feed's last day."""
+    by_feed = {"case": cases, "lab": lab}
+    ends = [dated.groupBy("entity").agg(F.max("report_date").alias(feed)) for feed, dated in by_feed.items()]
+    last_days = checkpoint(side_by_side(ends, ["entity"]))
+    columns = []
+    for feed in by_feed:
+        columns.append(F.col(feed).alias(f"last_{feed}_date"))
+        columns.append(F.datediff(last_day(last_days, feed), feed).alias(f"{feed}_days_behind"))
+    return last_days.select("entity", *columns)
 
 
 def reporting_completeness(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -90,11 +95,9 @@ def lagging_entities(spark: SparkSession, input_dir: str, settings: Settings = D
 
     The brief uses the last case day but the second last lab day, so lab reports may be one day behind.
     """
-    cases = _days_behind(dated_cases(DAILY_CASES.read(spark, input_dir)), "case")
-    lab = _days_behind(dated_reports(LAB_REPORTS.read(spark, input_dir)), "lab")
+    cases, lab = dated_cases(DAILY_CASES.read(spark, input_dir)), dated_reports(LAB_REPORTS.read(spark, input_dir))
     return (
         listed_areas(ENTITIES.read(spark, input_dir), settings)
-        .join(cases, "entity", "left")
-        .join(lab, "entity", "left")
+        .join(_last_days(cases, lab), "entity", "left")
         .where("(case_days_behind = 0 and lab_days_behind <= 1) is not true")
     )

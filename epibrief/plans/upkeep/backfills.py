@@ -3,49 +3,49 @@
 Many run dates are computed together, in one plan, and saved in portions. A restart skips the saved ones.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epibrief.functions import constant_array
+from epibrief.functions import computed_once, constant_array
 from epibrief.functions.dates import parse_day
-from epibrief.plans.brief.situation import FIGURE_TYPES, lab_figures
+from epibrief.plans.brief.situation import FIGURE_TYPES
 from epibrief.plans.cases.feed import dated_cases
 from epibrief.plans.cases.rates import with_case_rate
-from epibrief.plans.lab.seven_day import SUMMARY_SCHEMA, covering_run_dates, window_summaries
+from epibrief.plans.lab.figures import lab_figures, tallies_by_run_date
+from epibrief.plans.lab.seven_day import SUMMARY_SCHEMA, covering_run_dates, near_windows, window_summaries
 from epibrief.plans.lab.submissions import clean_submissions
 from epibrief.plans.lab.tallies import as_tallies
 from epibrief.settings import DEFAULTS, Settings
 from epibrief.sources.feeds import DAILY_CASES, LAB_REPORTS, POPULATION
-from epibrief.sources.store import StoredTable
-from epibrief.sources.workspace import output_folder
+from epibrief.sources.store import StoredTable, clustered
+from epibrief.sources.workspace import checkpoint, output_folder
 
 
-def backfill(
-    table: StoredTable, run_dates: Sequence[date], build: Callable[[list[date]], DataFrame], dates_per_write: int
-) -> DataFrame:
-    """Build and store the run dates that the table lacks, then return the stored rows of all `run_dates`."""
+def missing_run_dates(table: StoredTable, run_dates: Iterable[date]) -> list[date]:
+    """The run dates for which the table holds nothing yet, in order."""
     stored = table.partitions()
-    pending = [run_date for run_date in sorted(run_dates) if str(run_date) not in stored]
-    for start in range(0, len(pending), dates_per_write):
-        table.write(build(pending[start : start + dates_per_write]))
-    return table.read(only=run_dates)
+    return sorted(run_date for run_date in run_dates if str(run_date) not in stored)
 
 
-def figures_as_known(
-    cases: DataFrame, reports: DataFrame, population: DataFrame, run_dates: Sequence[date], settings: Settings = DEFAULTS
-) -> DataFrame:
-    """The main table's figures for each run date, from only the rows that had been entered by then."""
+def write_in_portions(
+    table: StoredTable, run_dates: Sequence[date], size: int, build: Callable[[Sequence[date]], DataFrame]
+) -> None:
+    """Build and store `size` run dates at a time, so that a stop loses no more than that."""
+    for start in range(0, len(run_dates), size):
+        table.write(clustered(build(run_dates[start : start + size]), "run_date"))
+
+
+def tallies_as_known(reports: DataFrame, run_dates: Sequence[date], settings: Settings = DEFAULTS) -> DataFrame:
+    """Each run date's tallies of only the submissions that were neither dated nor entered after it."""
     known_from = F.greatest("report_date", parse_day("updated_at"), F.lit(min(run_dates)))
-    submissions = clean_submissions(reports, settings).withColumn("known_from", known_from)
-    testing = lab_figures(submissions.where(F.col("known_from") <= max(run_dates)), population, run_dates, settings)
-    snapshots = with_case_rate(_case_snapshots(cases, run_dates), population)
-    return snapshots.join(testing, ["run_date", "entity"], "left").select("run_date", *FIGURE_TYPES)
+    submissions = clean_submissions(reports, settings).withColumn("known_from", computed_once(known_from))
+    return tallies_by_run_date(submissions.where(F.col("known_from") <= max(run_dates)), run_dates, settings)
 
 
-def _case_snapshots(cases: DataFrame, run_dates: Sequence[date]) -> DataFrame:
+def case_snapshots(cases: DataFrame, run_dates: Sequence[date]) -> DataFrame:
     """For each run date, the rows of the last case day up to it. One row per run date is broadcast."""
     dated = dated_cases(cases)
     last_days = (
@@ -68,19 +68,18 @@ def backfill_seven_day_summaries(
 ) -> DataFrame:
     """Store the seven-day testing summary of every run date, up to the current one, whose window has data."""
     table = StoredTable(spark, f"{output_folder(spark, output_dir)}/seven_day_summaries", SUMMARY_SCHEMA, "run_date")
-    population = POPULATION.read(spark, input_dir)
-    tallies = as_tallies(clean_submissions(LAB_REPORTS.read(spark, input_dir), settings))
+    reports, population = LAB_REPORTS.read(spark, input_dir), POPULATION.read(spark, input_dir)
     run_date = F.explode(covering_run_dates(settings)).alias("run_date")
 
-    def build(run_dates: list[date]) -> DataFrame:
-        first_day = run_dates[0] - timedelta(days=max(settings.window_ages))
-        in_reach = tallies.where(F.col("report_date").between(first_day, run_dates[-1])).select("*", run_date)
-        wanted = in_reach.where(F.col("run_date").isin(run_dates))
-        return window_summaries(wanted, population, run_dates, settings)
+    def build(portion: Sequence[date]) -> DataFrame:
+        tallies = as_tallies(clean_submissions(near_windows(reports, portion, settings), settings))
+        wanted = tallies.select("*", run_date).where(F.col("run_date").isin(*portion))
+        return window_summaries(wanted, population, portion, settings)
 
-    with_data = tallies.select("report_date").distinct().select(run_date).distinct()
+    with_data = clean_submissions(reports, settings).select("report_date").distinct().select(run_date).distinct()
     run_dates = [day for (day,) in with_data.where(F.col("run_date") <= settings.run_date).collect()]
-    return backfill(table, run_dates, build, dates_per_write)
+    write_in_portions(table, missing_run_dates(table, run_dates), dates_per_write, build)
+    return table.read(only=run_dates)
 
 
 def backfill_situation_figures(
@@ -99,5 +98,15 @@ def backfill_situation_figures(
 
     schema = ", ".join(f"{name} {data_type}" for name, data_type in {"run_date": "date", **FIGURE_TYPES}.items())
     table = StoredTable(spark, f"{output_folder(spark, output_dir)}/situation_figures", schema, "run_date")
-    feeds = [feed.read(spark, input_dir) for feed in (DAILY_CASES, LAB_REPORTS, POPULATION)]
-    return backfill(table, run_dates, lambda dates: figures_as_known(*feeds, dates, settings), dates_per_write)
+    if missing := missing_run_dates(table, run_dates):
+        cases, reports, population = (feed.read(spark, input_dir) for feed in (DAILY_CASES, LAB_REPORTS, POPULATION))
+        tallies = tallies_as_known(reports, missing, settings)
+        snapshots = checkpoint(with_case_rate(case_snapshots(cases, missing), population))
+
+        def build(portion: Sequence[date]) -> DataFrame:
+            testing = lab_figures(tallies, population, portion, settings)
+            rows = snapshots.where(F.col("run_date").isin(*portion)).join(testing, ["run_date", "entity"], "left")
+            return rows.select("run_date", *FIGURE_TYPES)
+
+        write_in_portions(table, missing, dates_per_write, build)
+    return table.read(only=run_dates)

@@ -1,31 +1,38 @@
-"""Revised, late and withdrawn lab submissions, and the weekly totals that they change.
-
-A submission's highest `revision_id` decides, whenever it was delivered.
-"""
+"""Revised, late and withdrawn lab submissions. A submission's highest `revision_id` decides, whenever it came."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epibrief.functions.dates import week_start
 from epibrief.operators.selection import latest_per_key
-from epibrief.plans.lab.submissions import dated_submissions
-from epibrief.plans.lab.tallies import as_tallies, net_sums
 from epibrief.sources.feeds import LAB_REPORTS, LAB_REVISIONS
-from epibrief.sources.store import StoredTable
-from epibrief.sources.workspace import checkpoint, output_folder
+from epibrief.sources.store import StoredTable, clustered
+from epibrief.sources.workspace import output_folder
 
 _VALUES = tuple(name for name in LAB_REPORTS.types if name != "submission_id")
 _SHARDS = 1024
-_WEEK_KEYS = ["entity", "week_start"]
-_WEEK_TOTALS = ("submissions", "tests", "positives")
+_MIN_IDS_PER_SHARD = 250_000
+
+
+def deciding_revisions(revisions: DataFrame) -> DataFrame:
+    """Each revised submission's last revision."""
+    return latest_per_key(revisions, ["submission_id"], ["revision_id"])
+
+
+def originals_of(reports: DataFrame, revisions: DataFrame) -> DataFrame:
+    """One copy of the feed's row for each revised submission.
+
+    Copies are dropped ahead of the join, where they could flood a task. While the revisions are few enough to
+    broadcast, Spark turns the two steps round, and shuffles only the rows that match.
+    """
+    return reports.distinct().join(revisions.select("submission_id"), "submission_id", "left_semi")
 
 
 class SubmissionTable:
     """The stored lab table, with one row per submission.
 
     A withdrawn submission stays as a hidden row, or an older revision delivered later would bring it back.
-    Runs of `ids_per_shard` consecutive ids share a partition: ids rise with arrival and most revisions are of
-    recent submissions, so a merge rewrites few partitions. A table keeps the run length it was created with.
+    Runs of `ids_per_shard` consecutive ids share a partition. Ids rise with arrival, so revisions of recent
+    submissions rewrite few partitions. A table keeps the run length it was created with.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -33,16 +40,16 @@ class SubmissionTable:
         self._table = StoredTable(spark, path, schema, partition_by="shard")
 
     def seed(self, reports: DataFrame, ids_per_shard: int | None = None) -> None:
-        """Fill the table from the feed, unless an earlier run has. By default the ids span half the shards."""
+        """Fill the table from the feed, unless an earlier run has. By default a large feed fills half the shards."""
         if self._table.finished_steps():
             return
         if ids_per_shard is None:
             lowest, highest = reports.agg(F.min("submission_id"), F.max("submission_id")).first()
-            ids_per_shard = max(((highest or 0) - (lowest or 0)) * 2 // _SHARDS, 50_000)
+            ids_per_shard = max(((highest or 0) - (lowest or 0)) * 2 // _SHARDS, _MIN_IDS_PER_SHARD)
         rows = reports.distinct().withColumns(
             {"revision_id": F.lit(None).cast("bigint"), "withdrawn": F.lit(False), "shard": _shard(ids_per_shard)}
         )
-        self._table.write(rows, step=f"seed-{ids_per_shard}")
+        self._table.write(clustered(rows, "shard"), step=f"seed-{ids_per_shard}")
 
     def merge(self, revisions: DataFrame) -> None:
         """Apply revisions. Applying them again, or in batches in any order, gives the same table."""
@@ -54,89 +61,19 @@ class SubmissionTable:
         return self._table.read().where(~F.col("withdrawn")).select("submission_id", "revision_id", *_VALUES)
 
     def _ids_per_shard(self) -> int:
-        (seed,) = (step for step in self._table.finished_steps() if step.startswith("seed-"))
-        return int(seed.removeprefix("seed-"))
-
-
-def deciding_revisions(revisions: DataFrame) -> DataFrame:
-    """Each revised submission's last revision."""
-    return latest_per_key(revisions, ["submission_id"], ["revision_id"])
-
-
-def revised_reports(reports: DataFrame, revisions: DataFrame) -> DataFrame:
-    """The feed with every revised submission replaced, added or removed."""
-    current = deciding_revisions(revisions).where(~F.col("withdrawn")).select(reports.columns)
-    return reports.join(revisions.select("submission_id").distinct(), "submission_id", "left_anti").unionByName(current)
-
-
-def weekly_totals(reports: DataFrame, only: DataFrame | None = None) -> DataFrame:
-    """Submissions, tests and positives per entity and week, counting each submission once.
-
-    Given `only`, exactly these entity-weeks are computed; those without submissions get zeros.
-    """
-    rows = _by_week(reports).select(*_WEEK_KEYS, "submission_id", "tests", "positives")
-    if only is None:
-        return as_tallies(rows.distinct()).groupBy(_WEEK_KEYS).agg(*net_sums())
-    tallies = as_tallies(rows.join(only, _WEEK_KEYS, "left_semi").distinct()).select(*_WEEK_KEYS, *_WEEK_TOTALS)
-    return tallies.unionByName(_with_zero_totals(only)).groupBy(_WEEK_KEYS).agg(*net_sums())
-
-
-def touched_weeks(reports: DataFrame, revisions: DataFrame) -> DataFrame:
-    """The entity-weeks that hold any version of a revised submission."""
-    originals = reports.join(revisions.select("submission_id").distinct(), "submission_id", "left_semi")
-    return _by_week(originals.unionByName(revisions.select(reports.columns))).select(_WEEK_KEYS).distinct()
-
-
-def weekly_totals_table(spark: SparkSession, output_dir: str) -> StoredTable:
-    """The stored weekly totals. An entity-week that lost all its submissions stays, with zeros."""
-    schema = "entity string, week_start date, submissions bigint, tests bigint, positives bigint"
-    return StoredTable(spark, f"{output_dir}/weekly_totals", schema, partition_by="week_start")
+        for step in self._table.finished_steps():
+            if step.startswith("seed-"):
+                return int(step.removeprefix("seed-"))
+        raise RuntimeError("Seed the table before merging revisions into it.")
 
 
 def _shard(ids_per_shard: int) -> Column:
     return F.expr(f"pmod(submission_id div {ids_per_shard}, {_SHARDS})")
 
 
-def _by_week(reports: DataFrame) -> DataFrame:
-    return dated_submissions(reports).withColumn("week_start", week_start("report_date"))
-
-
-def _with_zero_totals(weeks: DataFrame) -> DataFrame:
-    return weeks.withColumns({name: F.lit(0) for name in _WEEK_TOTALS})
-
-
-def _changed_weeks(before: DataFrame, after: DataFrame) -> DataFrame:
-    def state(totals: DataFrame, name: str) -> DataFrame:
-        return totals.select(*_WEEK_KEYS, F.struct(*_WEEK_TOTALS).alias(name))
-
-    zeros = F.struct(*(F.lit(0).cast("bigint").alias(name) for name in _WEEK_TOTALS))
-    columns = (F.col(f"{when}.{name}").alias(f"{name}_{when}") for name in _WEEK_TOTALS for when in ("before", "after"))
-    return (
-        state(after, "after")
-        .join(state(before, "before"), _WEEK_KEYS, "left")
-        .withColumn("before", F.coalesce("before", zeros))
-        .where(~F.equal_null("before", "after"))
-        .select(*_WEEK_KEYS, *columns)
-    )
-
-
 def merge_lab_revisions(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the revisions into the stored lab table, which the first run fills from the lab feed."""
     table = SubmissionTable(spark, f"{output_folder(spark, output_dir)}/lab_submissions")
     table.seed(LAB_REPORTS.read(spark, input_dir))
     table.merge(LAB_REVISIONS.read(spark, input_dir))
     return table.read()
-
-
-def refresh_weekly_totals(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Recompute the stored weekly totals of the entity-weeks that revisions touch, and list those that changed."""
-    reports, revisions = LAB_REPORTS.read(spark, input_dir), LAB_REVISIONS.read(spark, input_dir)
-    table = weekly_totals_table(spark, output_folder(spark, output_dir))
-    if not table.finished_steps():
-        table.write(weekly_totals(reports), step="seed")
-
-    before = table.read()
-    touched = checkpoint(touched_weeks(reports, revisions))
-    after = checkpoint(weekly_totals(revised_reports(reports, revisions), only=touched))
-    table.upsert(after, _WEEK_KEYS)
-    return _changed_weeks(before, after)

@@ -11,7 +11,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epibrief.functions.csv_text import after_header, cell, csv_header, csv_records, numbered_records
+from epibrief.functions import computed_once
+from epibrief.functions.csv_text import after_header, csv_fields, csv_records
 
 
 class CellRange(NamedTuple):
@@ -35,16 +36,16 @@ class CellRange(NamedTuple):
 def scan_sheet(exports: DataFrame, headers: Mapping[str, str], keep: Sequence[str]) -> DataFrame:
     """Read whole tabs. Empty lines are skipped, and `record_no` counts the records after the header."""
     located = exports.withColumn("records", csv_records("body")).withColumn(
-        "indexes", _field_indexes(csv_header(F.get("records", 0)), headers, first_column=1)
+        "indexes", _field_indexes(csv_fields(F.get("records", 0)), headers, first_column=1)
     )
-    return _pick(located, numbered_records(after_header("records")), headers, keep)
+    return _pick(located, after_header("records"), 1, headers, keep)
 
 
 def scan_cell_range(exports: DataFrame, cells: CellRange, headers: Mapping[str, str], keep: Sequence[str]) -> DataFrame:
     """Read one range of every tab that has all the headers. `record_no` is the row's number in the sheet."""
     located = _locate_range(exports, cells, headers)
     rows = F.slice("records", cells.first_row + 1, cells.last_row - cells.first_row)
-    return _pick(located, numbered_records(F.when(_has_all_headers(), rows), cells.first_row + 1), headers, keep)
+    return _pick(located, F.when(_has_all_headers(), rows), cells.first_row + 1, headers, keep)
 
 
 def exports_without_range(exports: DataFrame, cells: CellRange, headers: Mapping[str, str]) -> DataFrame:
@@ -55,7 +56,7 @@ def exports_without_range(exports: DataFrame, cells: CellRange, headers: Mapping
 
 
 def _locate_range(exports: DataFrame, cells: CellRange, headers: Mapping[str, str]) -> DataFrame:
-    header_row = csv_header(F.get("records", cells.first_row - 1))
+    header_row = csv_fields(F.get("records", cells.first_row - 1))
     found = F.slice(header_row, cells.first_column, cells.last_column - cells.first_column + 1)
     return exports.withColumn("records", csv_records("body", keep_empty_lines=True)).withColumn(
         "indexes", _field_indexes(found, headers, cells.first_column)
@@ -72,11 +73,19 @@ def _has_all_headers() -> Column:
     return F.forall("indexes", F.isnotnull)
 
 
-def _pick(located: DataFrame, records: Column, headers: Mapping[str, str], keep: Sequence[str]) -> DataFrame:
-    texts = (
-        F.nullif(cell("fields", F.get("indexes", place)), F.lit("")).alias(name) for place, name in enumerate(headers)
+def _pick(
+    located: DataFrame, records: Column, first_number: int, headers: Mapping[str, str], keep: Sequence[str]
+) -> DataFrame:
+    cells = (F.get("fields", F.get("indexes", place)) for place in range(len(headers)))
+    return (
+        located.select(*keep, "indexes", F.posexplode(records).alias("index", "record"))
+        .withColumn("fields", computed_once(csv_fields("record")))
+        .select(
+            *keep,
+            (F.col("index") + first_number).alias("record_no"),
+            *(F.nullif(cell, F.lit("")).alias(name) for name, cell in zip(headers, cells, strict=True)),
+        )
     )
-    return located.select(*keep, "indexes", F.inline(records)).select(*keep, "record_no", *texts)
 
 
 def _column_number(letters: str) -> int:

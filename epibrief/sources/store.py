@@ -6,14 +6,14 @@ stopped write is invisible, and a rerun simply writes the next version. Each fol
 """
 
 from collections.abc import Collection, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from epibrief.operators.selection import latest_per_key
+from epibrief.operators.selection import newer_than
 from epibrief.sources.workspace import cached
 
 _MARKER = "_FINISHED."
@@ -102,42 +102,33 @@ class StoredTable:
             return reader.parquet(*paths).drop("version")
         return reader.schema(self._schema).parquet(*paths).select(self._schema.names)
 
-    def write(self, df: DataFrame, step: str = "write", cluster: bool = True) -> None:
-        """Replace the table, or the partitions that `df` has rows for.
-
-        Turn `cluster` off if the rows are already grouped by partition, to save the shuffle.
-        """
+    def write(self, df: DataFrame, step: str = "write") -> None:
+        """Replace the table, or the partitions that `df` has rows for."""
         with self._folder.new_version(step) as path:
-            (self._clustered(df) if cluster else df).write.parquet(path, partitionBy=self._partition_by)
+            df.write.parquet(path, partitionBy=self._partition_by)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], newest_by: Sequence[str] = ()) -> None:
         """Insert or replace rows by key, rewriting only the partitions that change.
 
-        `changes` has one row per key, and a key's partition never changes. A change replaces the stored row
-        unless that is greater in the columns `newest_by`. Stored rows without a change pass through an
-        anti join, which needs no shuffle while the changes are small.
+        `changes` has one row per key, and a key's partition never changes. With `newest_by`, a change counts only
+        if it is greater in these columns than the stored row. Stored rows without a change pass through an anti
+        join, which needs no shuffle while the changes are small.
         """
         if not self._folder.finished():
             self.write(changes, "upsert")
             return
-        with cached(changes):
-            stored = self.read(only=self._partitions_of(changes))
-            winners = changes
+        with ExitStack() as caches:
+            stored = self.read(only=self._partitions_of(caches.enter_context(cached(changes))))
             if newest_by:
-                rivals = stored.join(changes, list(keys), "left_semi")
-                winners = latest_per_key(changes.unionByName(rivals), keys, newest_by)
+                changes = caches.enter_context(cached(newer_than(changes, stored, keys, newest_by)))
             untouched = stored.join(changes, list(keys), "left_anti")
-            self.write(untouched.unionByName(self._clustered(winners)), "upsert", cluster=False)
+            self.write(untouched.unionByName(clustered(changes, self._partition_by)), "upsert")
 
     def _partitions_of(self, df: DataFrame) -> list[object] | None:
         if self._partition_by is None:
             return None
         return [row[0] for row in df.select(self._partition_by).distinct().collect()]
 
-    def _clustered(self, df: DataFrame) -> DataFrame:
-        """Bring each partition's rows together for few, large files; Spark splits oversized partitions."""
-        return df.hint("rebalance", self._partition_by) if self._partition_by else df
-
     def _no_rows(self) -> DataFrame:
         if self._schema is None:
             raise FileNotFoundError(f"No finished version in {self._folder.path}")
@@ -154,7 +145,7 @@ class BatchLog:
 
     def append(self, df: DataFrame, batch_id: int) -> DataFrame:
         """Add the batch, and return its rows as stored."""
-        self._table.write(df.withColumn("batch_id", F.lit(batch_id)), f"batch-{batch_id}", cluster=False)
+        self._table.write(df.withColumn("batch_id", F.lit(batch_id)), f"batch-{batch_id}")
         return self._table.read(only=[batch_id]).drop("batch_id")
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -162,6 +153,17 @@ class BatchLog:
         return self._table.read(only=None if before is None else range(before)).drop("batch_id")
 
 
+def clustered(df: DataFrame, partition_by: str | None) -> DataFrame:
+    """Bring each partition's rows together, so that a write makes few, large files.
+
+    Only adaptive execution splits an oversized partition over several tasks. Where it is off, as in stateful
+    streams, the rows are left where they are.
+    """
+    if partition_by is None or df.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() != "true":
+        return df
+    return df.hint("rebalance", partition_by)
+
+
 def store(df: DataFrame, path: str) -> DataFrame:
     """Save the rows as the new content of the table at `path`, and return them as read from there."""
     with VersionedFolder(df.sparkSession, path).new_version() as version:

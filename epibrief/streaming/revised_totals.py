@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epibrief.functions.numbers import countable, known_sums
-from epibrief.operators.selection import overall
+from epibrief.operators.selection import newer_than, overall
 from epibrief.plans.lab.submissions import dated_submissions
-from epibrief.plans.upkeep.revisions import deciding_revisions
+from epibrief.plans.upkeep.revisions import deciding_revisions, originals_of
 from epibrief.settings import DEFAULTS, Settings
 from epibrief.sources.feeds import LAB_REPORTS, LAB_REVISIONS
 from epibrief.sources.store import StoredTable
@@ -29,22 +29,12 @@ def postings(versions: DataFrame, sign: int, is_revision: bool) -> DataFrame:
     )
 
 
-def newer_revisions(batch: DataFrame, applied: DataFrame) -> DataFrame:
-    """The batch's last revision of each submission, unless that or a later one is applied already."""
-    return (
-        deciding_revisions(batch)
-        .join(applied.select("submission_id", F.col("revision_id").alias("applied_id")), "submission_id", "left")
-        .where("applied_id is null or revision_id > applied_id")
-        .drop("applied_id")
-    )
-
-
 def revision_postings(revisions: DataFrame, applied: DataFrame, reports: DataFrame) -> DataFrame:
     """Add each new revision, and take off the version it replaces: an applied revision, or else the original."""
     ids = revisions.select("submission_id")
     first_time = ids.join(applied, "submission_id", "left_anti")
     in_reach = reports.where(F.col("submission_id") >= overall(ids, F.min("submission_id"))).select(*_VERSION)
-    originals = in_reach.join(first_time, "submission_id", "left_semi").distinct()
+    originals = originals_of(in_reach, first_time)
     return (
         postings(revisions, +1, is_revision=True)
         .unionByName(postings(applied.join(ids, "submission_id", "left_semi"), -1, is_revision=True))
@@ -70,10 +60,10 @@ def stream_revised_totals(
     def save_batch(batch: DataFrame, batch_id: int) -> None:
         # The totals go first: they are worked out from the applied revisions as they were before this batch.
         step, known = f"batch-{batch_id}", applied.read()
-        with cached(newer_revisions(batch, known)) as newer:
+        with cached(newer_than(deciding_revisions(batch), known, ["submission_id"], ["revision_id"])) as newer:
             if step not in totals.finished_steps():
                 totals.write(_balance(totals.read().unionByName(revision_postings(newer, known, reports))), step)
-            applied.upsert(newer, ["submission_id"])
+            applied.write(known.join(newer, "submission_id", "left_anti").unionByName(newer), step)
 
     if not totals.finished_steps():
         totals.write(_balance(postings(reports.select(*_VERSION).distinct(), +1, is_revision=False)), step="seed")

@@ -36,6 +36,10 @@ _SPARK_TYPES = {
 }
 
 
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
 def arrow_table(schema: str, rows: Iterable[Mapping | Sequence]) -> pa.Table:
     """A table from tuples, or from dicts in which absent columns are null."""
     types = {name: _ARROW_TYPES[data_type] for name, data_type in map(str.split, schema.split(","))}

@@ -23,13 +23,14 @@ def may_start_with_day(text: ColumnOrName, first: date, last: date) -> Column:
 
     It compares plain text, so a scan can apply it to file statistics, and most rows are never parsed.
     """
-    text, bounds = as_column(text), (first.isoformat(), (last + timedelta(days=1)).isoformat())
+    text = as_column(text)
 
-    def in_bounds(separator: str) -> Column:
-        low, high = (bound.replace("-", separator) for bound in bounds)
-        return (text >= low) & (text < high)
+    def reaches(day: date) -> Column:
+        # Within a year, all days with dashes sort before all days with slashes.
+        dashed, slashed = day.isoformat(), day.isoformat().replace("-", "/")
+        return ((text >= dashed) & (text < f"{day.year:04}/")) | (text >= slashed)
 
-    return in_bounds("-") | in_bounds("/")
+    return reaches(first) & ~reaches(last + timedelta(days=1))
 
 
 def parse_second_of_day(text: ColumnOrName) -> Column:

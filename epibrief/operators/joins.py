@@ -4,12 +4,20 @@ Lookups by entity carry no broadcast hint anywhere in this package: those tables
 areas, so Spark broadcasts them while their size allows it and shuffles them beyond that.
 """
 
+import math
 from collections.abc import Sequence
 from functools import reduce
+from typing import Literal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from epibrief.functions import constant_array
+from epibrief.functions.numbers import count_rows
+
+# Any other key holds under 1 percent of the rows, and is joined without salt.
+_MAX_HOT_KEYS = 100
+
 
 def asof_join(
     left: DataFrame, right: DataFrame, key: str, left_day: str, right_day: str, same_day: bool = True
@@ -34,15 +42,20 @@ def asof_join(
     )
 
 
-def salted_left_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salts: int = 16) -> DataFrame:
-    """A left join that spreads every key over `salts` tasks, at the price of that many copies of `lookup`.
+def salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: Literal["inner", "left"]) -> DataFrame:
+    """An equi-join that spreads each hot key of `rows` over as many tasks as its share of them calls for.
 
-    Use it ahead of an aggregate on the join keys. There, Spark would rather reuse the join's partitioning
-    than split a hot key; with the salt it has nothing to reuse, and can split further.
+    One extra pass finds the hot keys with a sketch of fixed size, and only their partners in `other` are
+    copied. Use it where Spark's own skew handling falls short: it goes by compressed bytes, which hides a flood
+    of identical rows, and it leaves a join alone whose partitioning the next step could reuse.
     """
+    key = F.xxhash64(*keys)
+    hot = _hot_keys(rows, key)
+    salts_by_key = F.map_from_arrays(constant_array(hot, "bigint"), constant_array(hot.values(), "int"))
+    salts = F.coalesce(F.try_element_at(salts_by_key, key), F.lit(1))
     salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
+    copies = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def side_by_side(frames: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
@@ -55,9 +68,19 @@ def side_by_side(frames: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     return stacked.groupBy(*keys).agg(*values)
 
 
-def look_up(rows: DataFrame, lookups: Sequence[DataFrame], key: str) -> DataFrame:
-    """Left-join several tables that each have at most one row per key.
+def look_up(rows: DataFrame, lookups: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """Left-join tables that each have at most one row per key, in a way that lets Spark split a hot key.
 
-    They are combined first. Spark splits a hot key in a single join, but not in a chain of joins on that key.
+    Spark does that only in a single join whose two sides both come straight from a shuffle. So the tables are
+    combined first, and then rebalanced to shed the partitioning that the join would otherwise reuse.
     """
-    return rows.join(side_by_side(lookups, [key]), key, "left")
+    combined = side_by_side(lookups, keys) if len(lookups) > 1 else lookups[0]
+    return rows.join(combined.hint("rebalance"), list(keys), "left")
+
+
+def _hot_keys(rows: DataFrame, key: Column) -> dict[int, int]:
+    """The most frequent keys that would fill more than half a shuffle partition, and how many halves each."""
+    frequent = F.call_function("approx_top_k", key, F.lit(_MAX_HOT_KEYS))
+    total, candidates = rows.agg(count_rows(), frequent).first()
+    halves = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return {item: math.ceil(count * halves / total) for item, count in candidates if count * halves > total}

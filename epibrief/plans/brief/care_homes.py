@@ -34,7 +34,7 @@ def build_care_home_table(
     figures = ("population", "total_deaths", "care_deaths")
     snapshot = last_day_cases(cases).where(F.col("entity") != settings.cohort.case_name)
     matched = (
-        look_up(snapshot, [entities.withColumnRenamed("code", "province"), population], "entity")
+        look_up(snapshot, [entities.withColumnRenamed("code", "province"), population], ["entity"])
         .join(care_deaths, F.coalesce("province", "entity") == F.col("code"), "left")
         .select("entity", "province", "sort_rank", "row_id", *figures)
     )

@@ -81,7 +81,7 @@ def build_situation_table(
 
 def _snapshot_with(cases: DataFrame, *lookups: DataFrame) -> DataFrame:
     """The last day's case rows with their rate. Lookups are by exact name, and neither add nor lose a row."""
-    return look_up(last_day_cases(cases), lookups, "entity").withColumn("new_cases_per_100k", per_100k("new_cases"))
+    return look_up(last_day_cases(cases), lookups, ["entity"]).withColumn("new_cases_per_100k", per_100k("new_cases"))
 
 
 def situation_figures(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

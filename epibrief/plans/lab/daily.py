@@ -27,7 +27,7 @@ def entity_panel(clamped: DataFrame, days: Column) -> DataFrame:
     A day without reported tests shows zeros and is flagged `carried_forward`. Running totals hold over
     such days and resume afterwards.
     """
-    cells = densify(_reported_days(clamped), days, carry=["cum_tests", "cum_positives"])
+    cells = densify(_with_running_totals(_reported_days(clamped)), days, carry=["cum_tests", "cum_positives"])
     is_reported = F.col("reports") > 0
     percent = F.when(F.col("reports") == 1, F.col("percent_positive")).when(is_reported, percent_positive())
     return cells.withColumns(
@@ -75,13 +75,16 @@ def recent_panel(clamped: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
 def _reported_days(clamped: DataFrame) -> DataFrame:
     """Sum up each entity's days. Positives sent without tests count in the running total, but not in the day."""
     has_tests = F.isnotnull("tests")
-    days = clamped.groupBy("entity", "report_date").agg(
+    return clamped.groupBy("entity", "report_date").agg(
         F.count("tests").alias("reports"),
         known_sum("tests").alias("tests"),
         strict_sum(F.when(has_tests, F.col("positives")).otherwise(0)).alias("positives"),
         F.max(F.when(has_tests, F.col("percent_positive"))).alias("percent_positive"),
         known_sum("positives").alias("all_positives"),
     )
+
+
+def _with_running_totals(days: DataFrame) -> DataFrame:
     return days.withColumns(
         {"cum_tests": F.sum("tests").over(to_date()), "cum_positives": F.sum("all_positives").over(to_date())}
     ).drop("all_positives")
@@ -95,7 +98,8 @@ def _all_areas(clamped: DataFrame, settings: Settings) -> DataFrame:
 def _cohort_and_total(all_areas: DataFrame, settings: Settings) -> DataFrame:
     cohort = _cohort_rows(all_areas, settings.cohort)
     total = (
-        all_areas.unionByName(cohort, allowMissingColumns=True)
+        _with_running_totals(all_areas)
+        .unionByName(cohort, allowMissingColumns=True)
         .groupBy("report_date")
         .agg(*strict_sums("tests", "positives", "cum_tests", "cum_positives"))
         .withColumns({"entity": F.lit(settings.total_name), "percent_positive": percent_positive()})

@@ -8,7 +8,7 @@ the alphabet. Use the daily panel for anything new.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epibrief.operators.joins import salted_left_join
+from epibrief.operators.joins import salted_join
 from epibrief.operators.ordering import fill_down
 from epibrief.operators.panel import observed_days, timeline, to_date
 from epibrief.plans.lab.submissions import clamp_corrections
@@ -51,7 +51,7 @@ def _sums_before_first_unknown(clamped: DataFrame) -> DataFrame:
     )
     counted = {name: F.when(place >= F.col(f"unknown_{name}"), None).otherwise(F.col(name)) for name in _COUNTS}
     return (
-        salted_left_join(clamped, first_unknown, ["entity"])
+        salted_join(clamped, first_unknown, ["entity"], "left")
         .groupBy("entity", "report_date")
         .agg(*(F.sum(count).alias(name) for name, count in counted.items()))
     )

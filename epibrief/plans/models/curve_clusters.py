@@ -54,7 +54,8 @@ def cluster_curves(curves: DataFrame, clusters: int) -> DataFrame:
 def _fit_k_means(points: DataFrame, clusters: int) -> KMeansModel:
     """An unlucky start can leave a cluster empty; then start again, unless there are too few different curves."""
     for seed in _SEEDS:
-        model = KMeans(k=clusters, seed=seed, maxIter=100, predictionCol="cluster_no").fit(points)
+        # The default block solver fails if it finds fewer distinct starting points than clusters.
+        model = KMeans(k=clusters, seed=seed, maxIter=100, solver="row", predictionCol="cluster_no").fit(points)
         used = sum(size > 0 for size in model.summary.clusterSizes)
         if used == clusters or used == points.select("curve").distinct().count():
             break

@@ -3,7 +3,7 @@
 With few tests, an area's own positivity is mostly chance. It is therefore pulled toward a beta prior, fitted to
 all areas by maximum beta-binomial likelihood. That likelihood depends on the data only through the histograms
 of positives, negatives and tests. Spark reduces them to logarithmic bins in one pass, and the prior's two
-numbers are solved from those bins, of which there are a few thousand at most.
+numbers are solved from those bins, which are exact for small counts and number about 300 per power of ten.
 """
 
 from collections.abc import Callable

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from epibrief.functions import computed_once, constant_array
 from epibrief.functions.dates import parse_day
+from epibrief.operators.joins import look_up
 from epibrief.plans.brief.situation import FIGURE_TYPES
 from epibrief.plans.cases.feed import dated_cases
 from epibrief.plans.cases.rates import with_case_rate
@@ -105,7 +106,7 @@ def backfill_situation_figures(
 
         def build(portion: Sequence[date]) -> DataFrame:
             testing = lab_figures(tallies, population, portion, settings)
-            rows = snapshots.where(F.col("run_date").isin(*portion)).join(testing, ["run_date", "entity"], "left")
+            rows = look_up(snapshots.where(F.col("run_date").isin(*portion)), [testing], ["run_date", "entity"])
             return rows.select("run_date", *FIGURE_TYPES)
 
         write_in_portions(table, missing, dates_per_write, build)

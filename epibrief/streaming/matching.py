@@ -1,13 +1,14 @@
 """Lab submissions paired with the case figures of the same entity and day, whichever feed delivers first.
 
 Spark's stream-stream join would hold both feeds in state for ever, and send a busy entity's day to a single
-task. Here each feed's rows are stored instead, and every batch is matched by ordinary joins, which read only
-the days in question and split hot keys.
+task. Here each feed's rows are stored instead, and every batch is matched by salted joins, which skip the
+days before the batch's first.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epibrief.operators.joins import salted_join
 from epibrief.operators.selection import overall
 from epibrief.plans.cases.feed import dated_cases
 from epibrief.plans.lab.submissions import dated_reports
@@ -26,8 +27,8 @@ _PAIR = [*_KEYS, "submission_id", "row_id", "tests", "positives", "new_cases"]
 def new_pairs(new: DataFrame, earlier: DataFrame) -> DataFrame:
     """The pairs of which at least one side is new. Both frames hold the rows of both feeds."""
     in_reach = earlier.where(F.col("report_date") >= overall(new, F.min("report_date")))
-    with_new_lab = _lab_side(new).join(_case_side(new.unionByName(in_reach)), _KEYS)
-    with_earlier_lab = _lab_side(in_reach).join(_case_side(new), _KEYS)
+    with_new_lab = salted_join(_lab_side(new), _case_side(new.unionByName(in_reach)), _KEYS, "inner")
+    with_earlier_lab = salted_join(_lab_side(in_reach), _case_side(new), _KEYS, "inner")
     return with_new_lab.unionByName(with_earlier_lab).select(_PAIR)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from epibrief.session import build_session
 from epibrief.sources.store import VersionedFolder
 from tests.made_up import rough_feeds
-from tests.support import Stopped, write_feeds
+from tests.support import Stopped, configured, write_feeds
 
 
 @pytest.fixture(scope="session")
@@ -27,6 +27,10 @@ def spark(event_log_dir) -> Iterator[SparkSession]:
             # A zone with daylight saving and a half-hour offset exposes any dependence on the session's zone.
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.streaming.checkpointFileManagerClass": (
+                "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+            ),
             "spark.eventLog.enabled": "true",
             "spark.eventLog.dir": str(event_log_dir),
             "spark.eventLog.compress": "false",
@@ -66,11 +70,8 @@ def input_dir(request) -> str:
 def as_on_a_cluster(spark) -> Iterator[None]:
     """Make small data take the paths of large data: many partitions, and no broadcasts by size."""
     options = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for key, value in options.items():
-        spark.conf.set(key, value)
-    yield
-    for key in options:
-        spark.conf.unset(key)
+    with configured(spark, options):
+        yield
 
 
 @pytest.fixture

@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, or import CSV exports as feeds."""
+"""The command line: list and run jobs, import CSV exports as feeds, and find outdated output."""
 
 import argparse
 import inspect
@@ -12,7 +12,7 @@ from epibrief.catalog import Job, all_jobs, summary
 from epibrief.plans.ingest.csv_import import import_csv_feeds
 from epibrief.session import build_session
 from epibrief.settings import DEFAULTS, Settings
-from epibrief.sources.store import store
+from epibrief.sources.store import StoredTable, store
 
 _COMMON_PARAMETERS = ("spark", "input_dir", "output_dir", "settings")
 
@@ -35,6 +35,10 @@ def _parser() -> argparse.ArgumentParser:
     importer.add_argument("--output", required=True, help="new folder for the feeds")
     importer.set_defaults(command=lambda args: import_csv_feeds(build_session(), args.input, args.output))
 
+    cleanup = commands.add_parser("superseded", help="List the paths of an output that later versions replaced.")
+    cleanup.add_argument("path", help="folder that holds the versions")
+    cleanup.set_defaults(command=_list_superseded)
+
     jobs = commands.add_parser("run", help="Run a job.").add_subparsers(required=True, metavar="JOB")
     for name, job in all_jobs().items():
         _add_job_arguments(jobs.add_parser(name, help=summary(job), description=inspect.getdoc(job)), job)
@@ -63,6 +67,11 @@ def _list_jobs(_: argparse.Namespace) -> None:
         print(f"{name:{width}}  {summary(job)}")
 
 
+def _list_superseded(args: argparse.Namespace) -> None:
+    for path in StoredTable(build_session(), args.path).superseded():
+        print(path)
+
+
 def _run_job(args: argparse.Namespace) -> None:
     settings = Settings.from_toml(args.settings.read_text(encoding="utf-8")) if args.settings else DEFAULTS
     offered = {**vars(args), "output_dir": args.output, "settings": replace(settings, run_date=args.run_date)}

@@ -1,29 +1 @@
 """Column expressions: arithmetic, dates, display text, CSV text and names."""
-
-from collections.abc import Iterable
-from datetime import date
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-ColumnOrName = Column | str
-
-
-def as_column(value: ColumnOrName) -> Column:
-    """Accept a column name wherever a column is expected, as Spark's own functions do."""
-    return F.col(value) if isinstance(value, str) else value
-
-
-def computed_once(value: Column) -> Column:
-    """Add a costly value as a column that later filters read, where Spark would copy its expression into each."""
-    return F.explode(F.array(value))
-
-
-def constant_array(values: Iterable[float | date | str | None], element_type: str) -> Column:
-    """An array literal, handed to the JVM in one call instead of one per element."""
-    return F.expr(f"cast(array({', '.join(map(_sql_text, values))}) as array<{element_type}>)")
-
-
-def _sql_text(value: object) -> str:
-    escaped = str(value).replace("\\", "\\\\").replace("'", "\\'")
-    return "null" if value is None else f"'{escaped}'"

@@ -8,7 +8,7 @@ quantifiers are possessive: the patterns need no stack and never backtrack, howe
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from epibrief.functions import ColumnOrName
+from epibrief.functions.columns import ColumnOrName
 
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _RECORD = rf'((?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n))*+)\r?\n'

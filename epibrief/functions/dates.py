@@ -1,11 +1,11 @@
 """Dates and times read from hand-typed text, and the Sunday-to-Saturday reporting week."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from epibrief.functions import ColumnOrName, as_column
+from epibrief.functions.columns import ColumnOrName, as_column
 
 _LEADING_DAY = r"^(?!0000)\d\d\d\d(?:-\d\d-|/\d\d/)\d\d"
 _DAY_LENGTH = len("yyyy-MM-dd")
@@ -18,19 +18,14 @@ def parse_day(text: ColumnOrName) -> Column:
     return F.when(F.rlike(text, F.lit(_LEADING_DAY)), iso.try_cast("date"))
 
 
-def may_start_with_day(text: ColumnOrName, first: date, last: date) -> Column:
-    """A quick test that every text passes whose `parse_day` lies from `first` to `last`.
+def reaches_day(text: ColumnOrName, day: date) -> Column:
+    """Whether `parse_day` of the text is on or after the day; anything for text without a valid day.
 
-    It compares plain text, so a scan can apply it to file statistics, and most rows are never parsed.
+    It compares plain text, so a scan can apply it to file statistics, and rows that fail are never parsed.
     """
-    text = as_column(text)
-
-    def reaches(day: date) -> Column:
-        # Within a year, all days with dashes sort before all days with slashes.
-        dashed, slashed = day.isoformat(), day.isoformat().replace("-", "/")
-        return ((text >= dashed) & (text < f"{day.year:04}/")) | (text >= slashed)
-
-    return reaches(first) & ~reaches(last + timedelta(days=1))
+    text, dashed = as_column(text), day.isoformat()
+    # Within a year, all days with dashes sort before all days with slashes.
+    return ((text >= dashed) & (text < f"{day.year:04}/")) | (text >= dashed.replace("-", "/"))
 
 
 def parse_second_of_day(text: ColumnOrName) -> Column:

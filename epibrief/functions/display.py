@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from epibrief.functions import ColumnOrName, as_column
+from epibrief.functions.columns import ColumnOrName, as_column
 from epibrief.functions.numbers import round_even
 
 

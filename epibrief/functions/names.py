@@ -15,7 +15,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from epibrief.functions import ColumnOrName
+from epibrief.functions.columns import ColumnOrName
 
 # The helpers below travel with the tasks, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -12,10 +12,10 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from epibrief.functions import constant_array
+from epibrief.functions.columns import constant_array
 from epibrief.functions.numbers import count_rows
 
-# Any other key holds under 1 percent of the rows, and is joined without salt.
+# Any other key holds about 1 percent of the rows at most. It gets no salt, but Spark can still split it.
 _MAX_HOT_KEYS = 100
 
 
@@ -80,7 +80,7 @@ def look_up(rows: DataFrame, lookups: Sequence[DataFrame], keys: Sequence[str])
 
 def _hot_keys(rows: DataFrame, key: Column) -> dict[int, int]:
     """The most frequent keys that would fill more than half a shuffle partition, and how many halves each."""
-    frequent = F.call_function("approx_top_k", key, F.lit(_MAX_HOT_KEYS))
+    frequent = F.call_function("approx_top_k", key, F.lit(_MAX_HOT_KEYS), F.lit(3 * _MAX_HOT_KEYS))
     total, candidates = rows.agg(count_rows(), frequent).first()
     halves = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return {item: math.ceil(count * halves / total) for item, count in candidates if count * halves > total}

@@ -13,7 +13,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from epibrief.functions import ColumnOrName, constant_array
+from epibrief.functions.columns import ColumnOrName, constant_array
 from epibrief.functions.numbers import count_rows
 from epibrief.sources.workspace import checkpoint
 

@@ -3,7 +3,6 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def unpivot_numbered(df: DataFrame, keep: Sequence[str], measures: Sequence[str]) -> DataFrame:

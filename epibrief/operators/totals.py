@@ -1,10 +1,13 @@
-"""Totals that stand as ordinary rows beside their parts."""
+"""Totals as ordinary rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epibrief.functions.numbers import count_rows
+
 
 def with_total_rows(
     df: DataFrame, by: Sequence[str], sums: Sequence[Column], total_name: str, entity: str = "entity"
@@ -16,3 +19,9 @@ def with_total_rows(
     """
     counts_for = F.explode(F.array(entity, F.lit(total_name)))
     return df.withColumn(entity, counts_for).groupBy(*by, entity).agg(*sums)
+
+
+def row_counts(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
+    """One row per frame, empty ones too: its name under `label`, and its `row_count`."""
+    counts = (df.agg(F.lit(name).alias(label), count_rows().alias("row_count")) for name, df in frames.items())
+    return reduce(lambda upper, lower: upper.unionByName(lower), counts)

@@ -1,6 +1,6 @@
 """Questions about the whole lab feed, answered in one scan by sketches whose size doesn't grow with it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epibrief.functions.dates import month_start, week_start
@@ -43,14 +43,16 @@ def daily_entity_sketches(dated: DataFrame) -> DataFrame:
 def trailing_entity_counts(sketches: DataFrame) -> DataFrame:
     """Distinct entities in each of the `SPANS` that end on a day, by merging daily sketches."""
     age = F.col("age")
-    estimates = (
-        F.hll_sketch_estimate(F.hll_union_agg(F.when(age < span, F.col("sketch")))).alias(f"entities_{span}d")
-        for span in SPANS
-    )
+
+    def estimate(span: int) -> Column:
+        merged = F.hll_union_agg(F.when(age < span, F.col("sketch")))
+        # A sketch that was never merged estimates from the order of its input. Merging it with itself forgets that.
+        return F.hll_sketch_estimate(F.hll_union(merged, merged)).alias(f"entities_{span}d")
+
     return (
         sketches.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max(SPANS) - 1))))
         .groupBy(F.date_add("report_date", age).alias("report_date"))
-        .agg(F.sum(F.when(age == 0, F.col("submissions"))).alias("submissions"), *estimates)
+        .agg(F.sum(F.when(age == 0, F.col("submissions"))).alias("submissions"), *map(estimate, SPANS))
         .where("submissions is not null")
     )
 

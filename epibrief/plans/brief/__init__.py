@@ -1,17 +1 @@
 """The tables and series of the daily brief, and its publication."""
-
-from typing import NamedTuple
-
-from pyspark.sql import DataFrame
-
-
-class DisplayTable(NamedTuple):
-    """A table of the brief in its two forms.
-
-    Attributes:
-        rows: For programs: a fixed schema, with the order in a `position` column.
-        display: For readers: sorted, under headers that may depend on the data.
-    """
-
-    rows: DataFrame
-    display: DataFrame

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from epibrief.functions.display import format_count
 from epibrief.operators.joins import look_up
 from epibrief.operators.reshape import with_headers
-from epibrief.plans.brief import DisplayTable
+from epibrief.plans.brief.display_table import DisplayTable
 from epibrief.plans.cases.rates import last_day_cases
 from epibrief.plans.entities.dimension import in_display_order
 from epibrief.settings import DEFAULTS, Settings

@@ -7,7 +7,7 @@ from epibrief.functions.display import adaptive_percent, format_count, format_de
 from epibrief.functions.numbers import ratio
 from epibrief.operators.ordering import number_rows
 from epibrief.operators.reshape import with_headers
-from epibrief.plans.brief import DisplayTable
+from epibrief.plans.brief.display_table import DisplayTable
 from epibrief.plans.entities.dimension import with_sort_rank
 from epibrief.plans.lab.seven_day import seven_day_testing_summary
 from epibrief.settings import DEFAULTS, Settings

@@ -8,16 +8,16 @@ written. A rerun adds an edition that supersedes the earlier ones of its own run
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
-from functools import partial, reduce
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epibrief.functions.display import date_stamp
-from epibrief.functions.numbers import count_rows
-from epibrief.plans.brief import DisplayTable
+from epibrief.operators.totals import row_counts
 from epibrief.plans.brief.care_homes import build_care_home_table
+from epibrief.plans.brief.display_table import DisplayTable
 from epibrief.plans.brief.recent_days import build_recent_days
 from epibrief.plans.brief.situation import build_situation_table
 from epibrief.plans.brief.trends import axis_ranges, trend_points
@@ -69,14 +69,9 @@ def publish_daily_brief(
         for write in writes:
             write.result()
 
-    counts = (
-        spark.read.parquet(f"{edition}/{name}").agg(F.lit(name).alias("dataset"), count_rows().alias("row_count"))
-        for name in datasets
-    )
+    counts = row_counts({name: spark.read.parquet(f"{edition}/{name}") for name in datasets}, "dataset")
     run_date = F.lit(settings.run_date)
-    return reduce(DataFrame.unionByName, counts).select(
-        run_date.alias("run_date"), date_stamp(run_date).alias("run_stamp"), "dataset", "row_count"
-    )
+    return counts.select(run_date.alias("run_date"), date_stamp(run_date).alias("run_stamp"), "*")
 
 
 def _write_part(build: Callable[[], DataFrame | DisplayTable], edition: str, name: str) -> None:

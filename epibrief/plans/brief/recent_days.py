@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epibrief.functions import constant_array
+from epibrief.functions.columns import constant_array
 from epibrief.functions.display import format_count, long_date, relabel
 from epibrief.operators.reshape import spread_map
 from epibrief.operators.selection import last_n_per_group
-from epibrief.plans.brief import DisplayTable
+from epibrief.plans.brief.display_table import DisplayTable
 from epibrief.plans.cases.feed import case_days
 from epibrief.plans.entities.dimension import in_display_order, with_sort_rank
 from epibrief.settings import DEFAULTS, Settings

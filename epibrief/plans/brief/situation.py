@@ -10,7 +10,7 @@ from epibrief.functions.display import format_count, format_decimal, format_perc
 from epibrief.functions.numbers import round_even
 from epibrief.operators.joins import look_up
 from epibrief.operators.reshape import with_headers
-from epibrief.plans.brief import DisplayTable
+from epibrief.plans.brief.display_table import DisplayTable
 from epibrief.plans.cases.rates import last_day_cases, per_100k
 from epibrief.plans.entities.dimension import in_display_order
 from epibrief.plans.lab.figures import current_lab_figures

@@ -1,5 +1,7 @@
 """The hand-kept case sheet, made into a panel. It already holds the published national total."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,10 +29,10 @@ def rejected_cases(cases: DataFrame) -> DataFrame:
     return cases.where("entity is null or dated_at is null").withColumn("reason", reason)
 
 
-def case_days(cases: DataFrame) -> DataFrame:
-    """The case panel: per entity and day, the figures that were entered last."""
+def case_days(cases: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """The case panel: per entity and day, the figures, and `also` these columns, that were entered last."""
     keys = ["entity", "report_date"]
-    rows = dated_cases(cases).select(*keys, "row_id", *MEASURES)
+    rows = dated_cases(cases).select(*keys, "row_id", *MEASURES, *also)
     return latest_per_key(rows, keys, ["row_id"]).drop("row_id")
 
 

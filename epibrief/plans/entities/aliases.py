@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from epibrief.functions.names import loose_name
 from epibrief.functions.numbers import count_rows, countable, known_sums, ratio, round_whole
 from epibrief.operators.chains import follow_chains
+from epibrief.operators.joins import look_up
 from epibrief.plans.lab.submissions import dated_submissions
 from epibrief.sources.feeds import DAILY_CASES, ENTITIES, ENTITY_ALIASES, LAB_REPORTS, POPULATION
+from epibrief.sources.workspace import checkpoint
 
 
 def current_names(aliases: DataFrame) -> DataFrame:
@@ -34,6 +36,20 @@ def suggest_listed_names(names: DataFrame, entities: DataFrame) -> DataFrame:
     return names.join(entities, "entity", "left_anti").select("*", key).join(listed, "key", "left").drop("key")
 
 
+def with_listed_names(rows: DataFrame, aliases: DataFrame, entities: DataFrame) -> DataFrame:
+    """Replace each unlisted entity by the listed name that its renames lead to or, failing that, that it looks like."""
+    rows = checkpoint(rows)
+    listed = entities.select(F.col("entity").alias("current_name"))
+    renames = current_names(aliases).join(listed, "current_name").withColumnRenamed("old_name", "entity")
+    replacements = (
+        suggest_listed_names(rows.select("entity").distinct(), entities)
+        .join(renames, "entity", "left")
+        .select("entity", F.coalesce("current_name", "suggestion").alias("listed_name"))
+    )
+    renamed = look_up(rows, [replacements], ["entity"]).withColumn("entity", F.coalesce("listed_name", "entity"))
+    return renamed.select(rows.columns)
+
+
 def resolve_entity_aliases(spark: SparkSession, input_dir: str) -> DataFrame:
     """Follow every chain of renames, and tell whether it ends in a listed name, an unlisted one or a loop."""
     listed = ENTITIES.read(spark, input_dir).select(F.col("entity").alias("current_name"), F.lit(True).alias("listed"))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epibrief.functions import computed_once
+from epibrief.functions.columns import computed_once
 from epibrief.functions.csv_text import (
     after_header,
     csv_fields,
@@ -14,9 +14,10 @@ from epibrief.functions.csv_text import (
 )
 from epibrief.functions.names import clean_name_array
 from epibrief.functions.numbers import count_rows
+from epibrief.operators.joins import look_up
 from epibrief.sources.feeds import LAB_CSV_HEADERS, LAB_FILES, LAB_REPORTS
 from epibrief.sources.store import store
-from epibrief.sources.workspace import cached, output_folder
+from epibrief.sources.workspace import cached, checkpoint, output_folder
 
 
 def screen_uploads(files: DataFrame) -> DataFrame:
@@ -47,9 +48,9 @@ def screen_uploads(files: DataFrame) -> DataFrame:
     )
 
 
-def accepted_records(screened: DataFrame) -> DataFrame:
-    """The typed submissions among screened rows."""
-    return screened.where("record_no is not null and reason is null").select("file_id", *LAB_CSV_HEADERS)
+def accepted_records(screened: DataFrame, *also: str) -> DataFrame:
+    """The typed submissions among screened rows, with their file's id and `also` these columns."""
+    return screened.where("record_no is not null and reason is null").select("file_id", *also, *LAB_CSV_HEADERS)
 
 
 def quarantined_records(screened: DataFrame) -> DataFrame:
@@ -66,6 +67,15 @@ def file_outcomes(screened: DataFrame) -> DataFrame:
     )
 
 
+def repeated_files(files: DataFrame) -> DataFrame:
+    """The files whose exact content was received before, as `first_file_id`. Only digests are shuffled."""
+    digest = F.sha2("body", 256).alias("digest")
+    digests = checkpoint(files.where("body is not null").select("file_id", "file_name", "received_at", digest))
+    first = F.min_by("file_id", F.struct("received_at", "file_id")).alias("first_file_id")
+    matched = look_up(digests, [digests.groupBy("digest").agg(first)], ["digest"])
+    return matched.where("file_id != first_file_id").drop("digest")
+
+
 def header_usage(files: DataFrame) -> DataFrame:
     """How many files have each header in each place, with the header's unique snake_case name."""
     layouts = (
@@ -113,3 +123,8 @@ def ingest_lab_files(spark: SparkSession, input_dir: str, output_dir: str | None
 def clean_header_names(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the header layouts in use among the uploaded lab files, with a snake_case name for every header."""
     return header_usage(LAB_FILES.read(spark, input_dir))
+
+
+def repeated_uploads(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List the lab files that were uploaded again under a new id, and whose tests would count twice."""
+    return repeated_files(LAB_FILES.read(spark, input_dir))

@@ -20,6 +20,9 @@ CASE_TAB = "PT Data"
 CARE_TAB = "LTC"
 CARE_CELLS = CellRange.parse("B3:M17")
 
+# What makes one exported record newer than another, most significant first.
+RECORD_ORDER = ("exported_at", "export_id", "record_no")
+
 
 def case_sheet_records(exports: DataFrame) -> DataFrame:
     """Every record of the exported case tabs, as `typed_case_records`."""

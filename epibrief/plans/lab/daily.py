@@ -6,7 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epibrief.functions import constant_array
+from epibrief.functions.columns import constant_array
 from epibrief.functions.numbers import known_sum, strict_sum, strict_sums
 from epibrief.operators.ordering import number_rows
 from epibrief.operators.panel import densify, observed_days, to_date

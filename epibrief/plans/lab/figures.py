@@ -6,7 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from epibrief.functions import constant_array
+from epibrief.functions.columns import constant_array
 from epibrief.functions.dates import week_start
 from epibrief.operators.joins import side_by_side
 from epibrief.operators.selection import closed_weeks

@@ -10,8 +10,8 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epibrief.functions import constant_array
-from epibrief.functions.dates import may_start_with_day
+from epibrief.functions.columns import constant_array
+from epibrief.functions.dates import reaches_day
 from epibrief.functions.numbers import ratio, round_even, sum_of_rounded
 from epibrief.operators.totals import with_total_rows
 from epibrief.plans.lab.submissions import clean_submissions
@@ -39,8 +39,8 @@ def in_window(run_date: Column, settings: Settings = DEFAULTS) -> Column:
 def near_windows(reports: DataFrame, run_dates: Sequence[date], settings: Settings = DEFAULTS) -> DataFrame:
     """Skip, before any parsing, raw rows that lie before or after the windows of all these run dates."""
     first = min(run_dates) - timedelta(days=max(settings.window_ages))
-    last = max(run_dates) - timedelta(days=min(settings.window_ages))
-    return reports.where(may_start_with_day("reported_at", first, last))
+    after_last = max(run_dates) - timedelta(days=min(settings.window_ages) - 1)
+    return reports.where(reaches_day("reported_at", first) & ~reaches_day("reported_at", after_last))
 
 
 def window_summaries(

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epibrief.functions import computed_once
+from epibrief.functions.columns import computed_once
 from epibrief.functions.dates import parse_day
 from epibrief.functions.numbers import clamp_negative, finite, ratio, round_even, round_whole
 from epibrief.settings import DEFAULTS, Settings

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from epibrief.functions.dates import week_start
+from epibrief.functions.dates import reaches_day, week_start
 from epibrief.functions.display import format_percent, week_label
 from epibrief.functions.numbers import count_rows, ratio, relative_change, round_even, round_whole, strict_sums
 from epibrief.operators.panel import timeline
@@ -136,7 +136,8 @@ def _rounded_positivity() -> Column:
 
 def weekly_testing_summary(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Summarise testing by closed Sunday week, for each area and the nation."""
-    tallies = as_tallies(clean_submissions(LAB_REPORTS.read(spark, input_dir), settings))
+    reports = LAB_REPORTS.read(spark, input_dir).where(reaches_day("reported_at", settings.history_start))
+    tallies = as_tallies(clean_submissions(reports, settings))
     summary = weekly_summary(closed_weeks(tallies, last_day(tallies)), settings)
     return summary.select("entity", "week_start", "week_label", "days_reported", *_FIGURES)
 
@@ -178,12 +179,11 @@ def latest_week_positivity(
 
 def bucket_weeks(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Tag each submission of the closed weeks with its week, and flag those of the last seven days left."""
-    dated = dated_reports(LAB_REPORTS.read(spark, input_dir))
+    dated = dated_reports(LAB_REPORTS.read(spark, input_dir).where(reaches_day("reported_at", settings.history_start)))
     days = checkpoint(dated.select("report_date").distinct())
     is_current = F.datediff(last_day(closed_weeks(days, last_day(days))), "report_date") < 7
     return (
         closed_weeks(dated, last_day(days))
-        .where(F.col("report_date") >= settings.history_start)
         .select("submission_id", "entity", "report_date", week_start("report_date").alias("week_start"))
         .withColumns(
             {

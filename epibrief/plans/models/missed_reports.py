@@ -62,10 +62,11 @@ def _situations(cells: DataFrame, first_day: date) -> DataFrame:
     weekday_misses = F.coalesce(F.sum(miss).over(same_weekday), F.lit(0))
     habit = _shrunk(weekday_misses, count_rows().over(same_weekday), F.avg(miss).over(earlier_weeks), _WEEKDAY_PRIOR)
     days_since_report = F.datediff("report_date", F.max("last_report").over(earlier_weeks)) - F.col("days_ahead")
+    silence_band = F.least(F.ceil(F.log2(days_since_report)), F.lit(_SILENCE_BANDS))
     return (
         cells.where(offset < 7)
         .withColumns({"week": F.floor(offset / 7), "days_ahead": F.pmod(offset, 7)})
-        .withColumns({"habit": habit, "silence_band": F.least(F.ceil(F.log2(days_since_report)), F.lit(_SILENCE_BANDS))})
+        .withColumns({"habit": habit, "silence_band": silence_band})
         .where("habit is not null")
         .withColumn("habit_band", F.floor(F.sqrt("habit") * _HABIT_BANDS))
         .select("entity", "report_date", "missed", "habit", *_SITUATION)

@@ -5,11 +5,16 @@ WITH kept AS (
     WHERE update_date <= DATE '2021-05-19'
 ),
 recent AS (
-    SELECT report_date, age_days, sum(tests)::BIGINT AS tests_so_far FROM kept WHERE age_days BETWEEN 0 AND 27 GROUP BY ALL
+    SELECT report_date, age_days, sum(tests)::BIGINT AS tests_so_far
+    FROM kept
+    WHERE age_days BETWEEN 0 AND 27
+    GROUP BY ALL
 ),
 shares AS (
     SELECT *, (
-        SELECT sum(if(t.delay <= recent.age_days, t.tests, 0)) / nullif(sum(t.tests), 0) FROM kept t WHERE t.age_days >= 28
+        SELECT sum(if(t.delay <= recent.age_days, t.tests, 0)) / nullif(sum(t.tests), 0)
+        FROM kept t
+        WHERE t.age_days >= 28
     ) AS expected_share
     FROM recent
 )

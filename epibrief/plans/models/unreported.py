@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epibrief.functions import computed_once, constant_array
+from epibrief.functions.columns import computed_once, constant_array
 from epibrief.plans.lab.submissions import dated_reports
 from epibrief.sources.feeds import LAB_REPORTS
 from epibrief.sources.workspace import checkpoint

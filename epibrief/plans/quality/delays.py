@@ -54,7 +54,7 @@ def restated_windows(submissions: DataFrame, settings: Settings = DEFAULTS) -> D
 
 
 def submission_delay_triangle(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Tabulate how many days late each date's submissions arrive, to judge how long reports must hold back."""
+    """Tabulate how many days late each date's submissions arrive, and so how long reports must hold back."""
     return delay_triangle(dated_reports(LAB_REPORTS.read(spark, input_dir)))
 
 

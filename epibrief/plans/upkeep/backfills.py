@@ -9,7 +9,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epibrief.functions import computed_once, constant_array
+from epibrief.functions.columns import computed_once, constant_array
 from epibrief.functions.dates import parse_day
 from epibrief.operators.joins import look_up
 from epibrief.plans.brief.situation import FIGURE_TYPES

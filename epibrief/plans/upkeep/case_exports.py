@@ -6,14 +6,13 @@ from pyspark.sql import functions as F
 from epibrief.functions.dates import month_start
 from epibrief.operators.selection import latest_per_key
 from epibrief.plans.cases.feed import MEASURES, case_days
-from epibrief.plans.ingest.workbooks import load_case_sheets
+from epibrief.plans.ingest.workbooks import RECORD_ORDER, load_case_sheets
 from epibrief.sources.feeds import DAILY_CASES, SHEET_EXPORTS
 from epibrief.sources.store import StoredTable
 from epibrief.sources.workspace import output_folder
 
 _KEYS = ["entity", "report_date"]
-# What makes one export's record newer than another's, most significant first.
-_ORIGIN_TYPES = {"exported_at": "timestamp_ntz", "export_id": "bigint", "record_no": "int"}
+_ORIGIN_TYPES = dict(zip(RECORD_ORDER, ("timestamp_ntz", "bigint", "int"), strict=True))
 
 
 class CaseTable:
@@ -35,9 +34,8 @@ class CaseTable:
 
     def merge(self, records: DataFrame) -> None:
         """Upsert parsed sheet records. Loading them again, or in another order, gives the same table."""
-        origin = list(_ORIGIN_TYPES)
-        changes = latest_per_key(records.select(*_KEYS, *origin, *MEASURES), _KEYS, origin)
-        self._table.upsert(_with_month(changes), _KEYS, newest_by=origin)
+        changes = latest_per_key(records.select(*_KEYS, *RECORD_ORDER, *MEASURES), _KEYS, RECORD_ORDER)
+        self._table.upsert(_with_month(changes), _KEYS, newest_by=RECORD_ORDER)
 
     def read(self) -> DataFrame:
         """The current figures; `export_id` is null where no export has replaced the feed's."""

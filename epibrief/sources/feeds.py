@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # Stored types that convert to a declared type without loss.
@@ -37,10 +38,16 @@ class Feed:
         return self.conform(spark.read.parquet(self.path(input_dir)))
 
     def stream(self, spark: SparkSession, input_dir: str, files_per_batch: int) -> DataFrame:
-        """Read the feed's files as they arrive."""
+        """Read the feed's files as they arrive. Those that are there already are checked, and set the layout."""
+        try:
+            layout = spark.read.parquet(self.path(input_dir)).schema
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            layout = self.schema
+        files = spark.readStream.schema(layout).option("maxFilesPerTrigger", files_per_batch)
         # A file stream takes a folder or a pattern. The braces make a pattern that matches a single file too.
-        pattern = f"{input_dir}/{{{self.name}.parquet}}"
-        return spark.readStream.schema(self.schema).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+        return self.conform(files.parquet(f"{input_dir}/{{{self.name}.parquet}}"))
 
     def conform(self, df: DataFrame) -> DataFrame:
         """Exactly the declared columns and types, or a SchemaMismatch that names every problem."""

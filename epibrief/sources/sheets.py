@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epibrief.functions import computed_once
+from epibrief.functions.columns import computed_once
 from epibrief.functions.csv_text import after_header, csv_fields, csv_records
 
 

@@ -88,6 +88,15 @@ class StoredTable:
         folders = [path for path in self._folder.find("version=*/*=*") if path.rpartition("/")[0] in finished]
         return {path.rpartition("=")[2]: path for path in folders}
 
+    def superseded(self) -> list[str]:
+        """The files and folders that new readers no longer need, for a retention job to remove.
+
+        Age is no guide here: an old version can still hold a current partition.
+        """
+        newest, current = self._folder.newest(), set(self.partitions().values())
+        older = (path for path in self._folder.find("version=*/[^_.]*") if path.rpartition("/")[0] < newest)
+        return [path for path in older if path not in current]
+
     def read(self, only: Collection[object] | None = None) -> DataFrame:
         """The current rows, of `only` these partition values if given. Later writes don't affect the result."""
         if partitions := self.partitions():

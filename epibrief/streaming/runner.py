@@ -4,27 +4,30 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def catch_up(stream: DataFrame, folder: str, save_batch: Callable[[DataFrame, int], None]) -> None:
     """Pass all unprocessed input to `save_batch`, keeping offsets and state in the folder's `progress`.
 
-    A batch holds the new rows or, for an aggregate, the groups that changed. State grows with the feeds, so it
-    is kept on disk in RocksDB unless the session has chosen a state store itself.
+    A batch holds the new rows or, for an aggregate, the groups that changed. State grows with the feeds. Unless
+    the session has chosen otherwise, it is kept on disk in RocksDB, in one partition per core.
     """
-    conf = stream.sparkSession.conf
+    spark = stream.sparkSession
+    defaults = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
+    }
+    borrowed = [key for key in defaults if spark.conf.get(key, None) is None]
     writer = stream.writeStream.outputMode("update").foreachBatch(save_batch).trigger(availableNow=True)
-    is_unset = conf.get(_STATE_STORE, None) is None
-    if is_unset:
-        conf.set(_STATE_STORE, _ROCKSDB)
     try:
+        for key in borrowed:
+            spark.conf.set(key, defaults[key])
         query = writer.start(checkpointLocation=f"{folder}/progress")
     finally:
         # The query has taken its own copy of the settings.
-        if is_unset:
-            conf.unset(_STATE_STORE)
+        for key in borrowed:
+            spark.conf.unset(key)
     try:
         query.awaitTermination()
     finally:

@@ -1,7 +1,10 @@
 import os
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from inspect import signature
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import SparkSession
@@ -9,16 +12,13 @@ from pyspark.sql import SparkSession
 from epibrief.session import build_session
 from epibrief.sources.store import VersionedFolder
 from tests.made_up import rough_feeds
-from tests.support import Stopped, configured, write_feeds
+from tests.support import AS_ON_A_CLUSTER, Stopped, configured, write_feeds
 
-
-@pytest.fixture(scope="session")
-def event_log_dir(tmp_path_factory) -> Path:
-    return tmp_path_factory.mktemp("events")
+OUTCOME = pytest.StashKey[Future]()
 
 
 @pytest.fixture(scope="session")
-def spark(event_log_dir) -> Iterator[SparkSession]:
+def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session = build_session(
         "local[*]",
         {
@@ -32,7 +32,7 @@ def spark(event_log_dir) -> Iterator[SparkSession]:
                 "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
             ),
             "spark.eventLog.enabled": "true",
-            "spark.eventLog.dir": str(event_log_dir),
+            "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
             "spark.eventLog.compress": "false",
             "spark.eventLog.rolling.enabled": "false",
         },
@@ -68,28 +68,61 @@ def input_dir(request) -> str:
 
 @pytest.fixture
 def as_on_a_cluster(spark) -> Iterator[None]:
-    """Make small data take the paths of large data: many partitions, and no broadcasts by size."""
-    options = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with configured(spark, options):
+    with configured(spark, AS_ON_A_CLUSTER):
         yield
 
 
-@pytest.fixture
-def stop_at_write(monkeypatch) -> Callable[..., None]:
-    """Arrange for the n-th write from now to be stopped: before it is marked finished, or just after."""
+@pytest.fixture(scope="session")
+def stop_at_write() -> Iterator[Callable[..., None]]:
+    """Arrange for the n-th write from now under a folder to be stopped: before it is marked finished, or after."""
     new_version = VersionedFolder.new_version
-    plan = {"writes_left": -1, "finished": False}
+    fates: dict[str, list[str]] = {}
+
+    def arrange(folder: Path, n: int, finished: bool = False) -> None:
+        fates[f"file:{folder}/"] = ["goes through"] * (n - 1) + ["stops after" if finished else "stops before"]
 
     @contextmanager
     def stopping(self, *args):
-        plan["writes_left"] -= 1
-        is_due = plan["writes_left"] == 0
+        upcoming = next((planned for folder, planned in list(fates.items()) if f"{self.path}/".startswith(folder)), [])
+        fate = upcoming.pop(0) if upcoming else "goes through"
         with new_version(self, *args) as path:
             yield path
-            if is_due and not plan["finished"]:
+            if fate == "stops before":
                 raise Stopped
-        if is_due:
+        if fate == "stops after":
             raise Stopped
 
-    monkeypatch.setattr(VersionedFolder, "new_version", stopping)
-    return lambda n, finished=False: plan.update(writes_left=n, finished=finished)
+    with patch.object(VersionedFolder, "new_version", stopping):
+        yield arrange
+
+
+@pytest.fixture(scope="module", autouse=True)
+def run_side_by_side(request, tmp_path_factory) -> None:
+    """Run the module's `side_by_side` tests at once, each in a session of its own; they report in their turn.
+
+    On small data a job mostly waits for its plans to be compiled, so this makes the suite several times faster.
+    Of the fixtures with function scope, such tests can use only `input_dir` and `tmp_path`.
+    """
+
+    def argument(test: pytest.Function, name: str) -> object:
+        parameters = test.callspec.params if hasattr(test, "callspec") else {}
+        if name == "tmp_path":
+            return tmp_path_factory.mktemp("test")
+        if name == "input_dir":
+            return request.getfixturevalue(parameters[name])
+        value = parameters[name] if name in parameters else request.getfixturevalue(name)
+        return value.newSession() if name == "spark" else value
+
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        for test in request.session.items:
+            if test.module is request.module and test.get_closest_marker("side_by_side"):
+                arguments = {name: argument(test, name) for name in signature(test.function).parameters}
+                test.stash[OUTCOME] = pool.submit(test.function, **arguments)
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
+    if OUTCOME not in pyfuncitem.stash:
+        return None
+    pyfuncitem.stash[OUTCOME].result()
+    return True

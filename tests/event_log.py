@@ -5,27 +5,31 @@ from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from itertools import takewhile
 from pathlib import Path
+from threading import Lock
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_LABEL = "tests.recording"
+
 
 @dataclass
 class Work:
-    """The physical plans, and the metrics of each stage's tasks."""
+    """The physical plans, and the metrics of all tasks."""
 
     plans: list[dict] = field(default_factory=list)
-    tasks: dict[int, list[dict]] = field(default_factory=lambda: defaultdict(list))
+    tasks: list[dict] = field(default_factory=list)
 
     def operators(self, name: str) -> list[dict]:
         return [node for plan in self.plans for node in _nodes(plan) if node["nodeName"].startswith(name)]
 
     def records_scanned(self) -> int:
-        return sum(task["Input Metrics"]["Records Read"] for tasks in self.tasks.values() for task in tasks)
+        return sum(task["Input Metrics"]["Records Read"] for task in self.tasks)
 
     def most_records_shuffled_to_one_task(self) -> int:
-        metrics = (task["Shuffle Read Metrics"] for tasks in self.tasks.values() for task in tasks)
-        return max(shuffle["Total Records Read"] for shuffle in metrics)
+        return max(task["Shuffle Read Metrics"]["Total Records Read"] for task in self.tasks)
 
     def single_task_windows(self) -> list[dict]:
         """The windows whose input was gathered into one partition."""
@@ -37,27 +41,43 @@ class Work:
         return list(filter(gathers, self.operators("Window")))
 
 
-@contextmanager
-def recorded(spark: SparkSession, event_log_dir: Path) -> Iterator[Work]:
-    """The work done inside the block; filled in when the block ends."""
-    (log,) = event_log_dir.glob("local-*")
-    _flush(spark)
-    start, work = log.stat().st_size, Work()
-    yield work
-    _flush(spark)
-    with log.open("rb") as file:
-        file.seek(start)
-        for line in file:
-            if line.startswith(b'{"Event"') and line.endswith(b"\n"):
-                event = json.loads(line)
-                if "sparkPlanInfo" in event:
-                    work.plans.append(event["sparkPlanInfo"])
-                elif "Task Metrics" in event:
-                    work.tasks[event["Stage ID"]].append(event["Task Metrics"])
-
-
-def _flush(spark: SparkSession) -> None:
-    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+class EventLog:
+    """Follows the session's log, and tells apart the work of blocks that run at the same time."""
+
+    def __init__(self, spark: SparkSession):
+        self._context = spark.sparkContext
+        (self._path,) = Path(spark.conf.get("spark.eventLog.dir")).glob(f"{self._context.applicationId}*")
+        self._offset = self._path.stat().st_size
+        self._lock = Lock()
+        self._jobs, self._plans, self._tasks = defaultdict(list), defaultdict(list), defaultdict(list)
+
+    @contextmanager
+    def recorded(self) -> Iterator[Work]:
+        """The work started from inside the block; filled in when the block ends."""
+        label, work = uuid4().hex, Work()
+        self._context.setLocalProperty(_LABEL, label)
+        yield work
+        self._context._jsc.sc().listenerBus().waitUntilEmpty(120_000)
+        with self._lock:
+            self._catch_up()
+            for execution in {job["Properties"].get("spark.sql.execution.id") for job in self._jobs[label]}:
+                work.plans += self._plans.pop(execution, [])
+            for stage in {stage for job in self._jobs.pop(label) for stage in job["Stage IDs"]}:
+                work.tasks += self._tasks.pop(stage, [])
+        assert work.plans and work.tasks
+
+    def _catch_up(self) -> None:
+        with self._path.open("rb") as file:
+            file.seek(self._offset)
+            lines = list(takewhile(lambda line: line.endswith(b"\n"), file))
+        self._offset += sum(map(len, lines))
+        for event in (json.loads(line) for line in lines if line.startswith(b'{"Event"')):
+            if "Stage IDs" in event:
+                self._jobs[event["Properties"].get(_LABEL)].append(event)
+            elif "sparkPlanInfo" in event:
+                self._plans[str(event["executionId"])].append(event["sparkPlanInfo"])
+            elif "Task Metrics" in event:
+                self._tasks[event["Stage ID"]].append(event["Task Metrics"])
 
 
 def _nodes(plan: dict) -> Iterator[dict]:

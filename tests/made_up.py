@@ -16,7 +16,8 @@ BUSY = "Busyvale"
 AREAS = [BUSY, "Ashby", "Île Verte", 'Port "North", East', "Zeroton", "Ａrea", "\U0001d400rea"]
 OTHER_NAMES = [" ashby ", unicodedata.normalize("NFD", "Île Verte"), "Old Ashby", "Loop A", "", None]
 RESERVED = ["Nationwide", "Repatriated", "Repatriated travellers"]
-BAD_DATES = [None, "", "pending", "2021-02-30", "2021-13-04, 16:30:00", "2021-3-4", " 2021-03-04", "2021-03/04", "44271"]
+DATE_FORMS = ["%Y-%m-%d, 14:30:00", "%Y/%m/%d 02:30:09", "%Y-%m-%dT23:59:59", "%Y-%m-%d", "%Y-%m-%d 25:00:00"]
+BAD_DATES = [None, "", "pending", "2021-02-30", "2021-13-04, 16:30", "2021-3-4", " 2021-03-04", "2021-03/04", "44271"]
 
 _ids = count(1)
 
@@ -97,7 +98,7 @@ def _submission(random: Random, entity: str | None, day: date) -> dict:
     positives = _rarely(random, random.randrange(abs(tests or 0) // 5 + 1), [-2, 9000], 0.02)
     percent = _rarely(random, random.choice([2.5, 25.0, 0.04, 7.125]), [float("nan"), float("inf"), 140.0], 0.01)
     positives, percent = random.choice([(positives, percent), (positives, None), (None, percent)])
-    form = random.choice(["%Y-%m-%d, 14:30:00", "%Y/%m/%d 02:30:09", "%Y-%m-%dT23:59:59", "%Y-%m-%d", "%Y-%m-%d 25:00:00"])
+    form = random.choice(DATE_FORMS)
     entered = day + timedelta(days=random.choice([0, 0, 0, 1, 1, 2, 5, 12, -1]))
     reported_at = _rarely(random, day.strftime(form), BAD_DATES, 0.02)
     updated_at = _rarely(random, f"{entered}, 09:00:00", BAD_DATES, 0.03) if entered <= date(2021, 5, 20) else None
@@ -138,10 +139,13 @@ def _daily_cases(random: Random, last_day: str) -> list[dict]:
         names = [name for name in [*AREAS, "Nationwide", "Repatriated travellers"] if random.random() < 0.95]
         names += [BUSY] * 2 + [name for name in [*OTHER_NAMES, "Nationwide", "Repatriated"] if random.random() < 0.15]
         for name in names if day != date(2021, 5, 12) else []:
+            size = 0 if name == "Zeroton" else 1
             figures = {
-                measure: _rarely(random, 0 if name == "Zeroton" else number * 20 + random.randrange(300), [None, -7], 0.04)
+                measure: _rarely(random, size * (number * 20 + random.randrange(300)), [None, -7], 0.04)
                 for measure in MEASURES
             }
+            if random.random() < 0.25:
+                figures.update(update_flag="FALSE", new_cases=_rarely(random, 0, [None, 3], 0.05))
             dated_at = datetime.combine(day, random.choice([time(0), time(2, 30), time(23, 59)]))
             rows.append(case_row(name, _rarely(random, dated_at, [None], 0.02), **figures))
     random.shuffle(rows)
@@ -165,7 +169,7 @@ def _lab_files(random: Random) -> list[dict]:
         fields = [*random.choices(texts, k=2), *figures, *random.choices(texts, k=2)]
         return _rarely(random, fields, [[], fields[:3], [*fields, ""], [""]], 0.15)
 
-    bodies = [None, "", "﻿", "\r\n\n", csv_text([declared]), "﻿\n" + csv_text([declared, record()]).rstrip()]
+    bodies = [None, "", "\ufeff", "\r\n\n", csv_text([declared]), "\ufeff\n" + csv_text([declared, record()]).rstrip()]
     for header in headers * 3:
         bodies.append(csv_text([header, *(record() for _ in range(12))], random.choice(["\n", "\r\n"])))
     bodies += [bodies[6], bodies[6], None]

@@ -14,7 +14,7 @@ def records(body: str | None) -> list[list[str]]:
 
 
 def upload_records(body: str | None) -> list[list[str]]:
-    return [record for record in records((body or "").removeprefix("﻿")) if record]
+    return [record for record in records((body or "").removeprefix("\ufeff")) if record]
 
 
 def leading_day(text: str | None) -> date | None:
@@ -37,15 +37,15 @@ def lab_upload(body: str | None) -> tuple[str, list[tuple], int]:
 
 
 def case_records(exports: list[dict]) -> Iterator[dict]:
-    """The usable records of the case tabs, with their export's id and time."""
-    for export in exports:
+    """The usable records of the case tabs, oldest first, with their export's id."""
+    for export in sorted(exports, key=lambda export: (export["exported_at"], export["export_id"])):
         header, *rest = [record for record in records(export["body"]) if record] or [[]]
         for number, record in enumerate(rest if export["tab_name"] == "PT Data" else [], start=1):
             cells = {name: _cell(header, record, title) for name, title in CASE_SHEET_HEADERS.items()}
             row = {name: text if name in ("entity", "update_flag") else _count(text) for name, text in cells.items()}
             row["report_date"] = leading_day(cells["report_date"])
             if row["entity"] and row["report_date"]:
-                yield {"export_id": export["export_id"], "exported_at": export["exported_at"], "record_no": number, **row}
+                yield {"export_id": export["export_id"], "record_no": number, **row}
 
 
 def care_grid(body: str | None) -> list[tuple] | None:

@@ -17,6 +17,12 @@ from epibrief.sources.feeds import Feed
 
 FEEDS = [feed for feed in vars(feeds).values() if isinstance(feed, Feed)]
 
+# Small data takes the paths of large data: many partitions, and no broadcasts by size.
+AS_ON_A_CLUSTER = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "bigint": pa.int64(),
@@ -128,6 +134,11 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
 
 
+def assert_same_records(actual: DataFrame, expected: Iterable[Mapping]) -> None:
+    """Like `assert_same_rows` for dicts; keys that aren't columns are ignored, and absent ones are null."""
+    assert_same_rows(actual, [[record.get(name) for name in actual.columns] for record in expected])
+
+
 def assert_matches_sql(result: DataFrame, sql: str, input_dir: str) -> None:
     """The same column names, types and rows as the statement gives on the feeds."""
     with connect(input_dir) as connection:

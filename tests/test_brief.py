@@ -11,7 +11,19 @@ from epibrief.plans.brief.situation import situation_figures
 from epibrief.settings import DEFAULTS
 from epibrief.sources.feeds import POPULATION, Feed, SchemaMismatch
 from tests.made_up import case_row, days, lab_row, rough_feeds
-from tests.support import FEEDS, Stopped, assert_matches_sql, deliver, read_csv_parts, rows_of, write_feeds
+from tests.support import (
+    AS_ON_A_CLUSTER,
+    FEEDS,
+    Stopped,
+    assert_matches_sql,
+    configured,
+    deliver,
+    read_csv_parts,
+    rows_of,
+    write_feeds,
+)
+
+pytestmark = pytest.mark.side_by_side
 
 AREAS = [f"Area {letter}" for letter in "MLKJIHGFEDCBA"]
 RUN_DATE = DEFAULTS.run_date
@@ -43,9 +55,9 @@ def shape(table: list[list[str]]) -> tuple[int, int]:
     return len(table) - 1, len(table[0])
 
 
-@pytest.mark.usefixtures("as_on_a_cluster")
 def test_the_three_tables_of_an_ordinary_day(spark, tmp_path):
-    situation, recent, care = tables = published_tables(spark, tmp_path, steady_feeds())
+    with configured(spark, AS_ON_A_CLUSTER):
+        situation, recent, care = tables = published_tables(spark, tmp_path, steady_feeds())
     assert list(map(shape, tables)) == [(15, 13), (15, 15), (14, 4)]
 
     locations = ["Location", *AREAS, "Repatriated travellers", "Total"]
@@ -99,10 +111,11 @@ def test_a_rerun_completes_or_replaces_only_its_own_run_date(spark, rough, tmp_p
     publish_daily_brief(spark, steady, out, replace(DEFAULTS, run_date=day_before))
     publish_daily_brief(spark, steady, out)
 
-    stop_at_write(1)
+    stop_at_write(tmp_path, 1)
     with pytest.raises(Stopped):
         publish_daily_brief(spark, rough, out)
-    assert_matches_sql(read_published(spark, out, RUN_DATE, "situation_table"), sql_definition("situation_table"), steady)
+    still_published = read_published(spark, out, RUN_DATE, "situation_table")
+    assert_matches_sql(still_published, sql_definition("situation_table"), steady)
 
     for (dataset,) in rows_of(publish_daily_brief(spark, rough, out), "dataset"):
         assert_matches_sql(read_published(spark, out, RUN_DATE, dataset), sql_definition(dataset), rough)

@@ -35,11 +35,12 @@ def exports(tmp_path) -> Path:
     period = list(days("2021-01-24", "2021-02-10"))
     lab = [["Yukon", "two\nlines", f"{day}, 08:00:00", 100, "NA", 5, ""] for day in period]
     lab += [["Alberta", "", f"{day}, 09:00:00", 2000, 200, "", ""] for day in period]
-    cases = [[1, name, day, "TRUE", "1,500", 900, 40, 20, 1, 560, ""] for name in ("Canada", "Yukon", "Alberta") for day in period]
+    names = ("Canada", "Yukon", "Alberta")
+    cases = [[1, name, day, "TRUE", "1,500", 900, 40, 20, 1, 560, ""] for name in names for day in period]
     files = {
         "lab_reports.csv": f"{LAB_HEADER}\n{csv_text(lab)}",
         "daily_cases.csv": f"{CASE_HEADER}\n{csv_text(cases)}",
-        "care_deaths.csv": '﻿,Title\n\n,P/T,Homes,# Deaths in LTC\n,AB,3,"1,204"\n,YT,1,<5\n',
+        "care_deaths.csv": '\ufeff,Title\n\n,P/T,Homes,# Deaths in LTC\n,AB,3,"1,204"\n,YT,1,<5\n',
         "population.csv": 'entity,population\nAlberta,"4,000,000"\nYukon,40000\nCanada,40000000\n,\n',
     }
     folder = tmp_path / "exports"
@@ -78,7 +79,7 @@ def test_nothing_is_imported_if_a_header_is_missing(run, exports, tmp_path, name
 
 @pytest.mark.parametrize("quoted_line_breaks", [True, False])
 def test_a_lab_export_with_a_byte_order_mark_and_bad_figures(spark, tmp_path, quoted_line_breaks):
-    lines = ["﻿" + LAB_HEADER, '"A, ""B""",,2021/02/03,-5,see note,2.5,NA', "NA,,,12.5"]
+    lines = ["\ufeff" + LAB_HEADER, '"A, ""B""",,2021/02/03,-5,see note,2.5,NA', "NA,,,12.5"]
     (tmp_path / "lab.csv").write_bytes("\r\n".join(lines).encode())
     assert rows_of(read_lab_csv(spark, f"{tmp_path}/lab.csv", quoted_line_breaks).drop("submission_id", "note")) == [
         ('A, "B"', "2021/02/03", -5, None, 2.5, None),

@@ -7,7 +7,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from epibrief.functions import constant_array, csv_text, dates, display, numbers
+from epibrief.functions import csv_text, dates, display, numbers
+from epibrief.functions.columns import constant_array
 from epibrief.functions.names import clean_names, loose_name, snake_case
 from tests import made_up
 from tests.plain_csv import leading_day
@@ -37,12 +38,12 @@ def test_parse_day_agrees_with_python(spark, texts):
     assert evaluate(spark, "string", texts, dates.parse_day("x")) == list(map(leading_day, texts))
 
 
-def test_the_quick_day_filter_keeps_exactly_the_valid_days_in_range(spark):
-    first, last = date(2020, 12, 29), date(2021, 1, 4)
+@pytest.mark.parametrize("first", [date(2020, 12, 29), date(2021, 1, 1), date(2021, 1, 5)])
+def test_comparing_text_equals_comparing_parsed_days(spark, first):
     around = list(made_up.days("2020-12-20", "2021-01-12"))
     texts = [day.strftime(form) for day in around for form in ("%Y-%m-%d", "%Y/%m/%d, 23:59:59", "%Y-%m-%d~")]
-    expected = [first <= leading_day(text) <= last for text in texts]
-    assert evaluate(spark, "string", texts, dates.may_start_with_day("x", first, last)) == expected
+    expected = [leading_day(text) >= first for text in texts]
+    assert evaluate(spark, "string", texts, dates.reaches_day("x", first)) == expected
 
 
 def test_time_of_day_is_the_first_clock_after_the_date(spark):
@@ -168,5 +169,5 @@ def test_clean_names_are_unique_identifiers(headers):
 
 
 def test_loose_names_ignore_case_padding_and_form_but_not_accents(spark):
-    keys = evaluate(spark, "string", ["Île Verte", " ÎLE VERTE ", "Ile Verte", None], loose_name("x"))
+    keys = evaluate(spark, "string", ["Île Verte", " I\u0302LE VERTE ", "Ile Verte", None], loose_name("x"))
     assert keys == ["île verte", "île verte", "ile verte", None]

@@ -17,6 +17,8 @@ from epibrief.sources.feeds import DAILY_CASES, LAB_REPORTS
 from tests.made_up import case_row, lab_row
 from tests.support import assert_same_rows, defined_rows, frame, rows_of, write_feeds
 
+pytestmark = pytest.mark.side_by_side
+
 on_sample_and_rough = pytest.mark.parametrize("input_dir", ["sample", "rough"], indirect=True)
 
 
@@ -124,7 +126,8 @@ def test_no_other_prior_is_more_likely(spark, counts):
 )
 def test_without_a_best_prior_every_area_gets_the_pooled_share(spark, counts):
     pooled = sum(k for _, k in counts) / sum(n for n, _ in counts)
-    assert_same_rows(smoothing.smooth_positivity(areas_frame(spark, counts)), [(*row, pooled, pooled) for row in counts])
+    smoothed = smoothing.smooth_positivity(areas_frame(spark, counts))
+    assert_same_rows(smoothed, [(*row, pooled, pooled) for row in counts])
 
 
 @on_sample_and_rough
@@ -139,7 +142,8 @@ def test_smoothing_equals_an_exact_fixed_point_fit(spark, input_dir):
     a, b, before = 1.0, 1.0, (0.0, 0.0)
     while not np.allclose((a, b), before, rtol=1e-13, atol=0):
         before = a, b
-        slopes = [above @ (1 / (x + np.arange(len(above)))) for above, x in zip(areas_above, (a, b, a + b), strict=True)]
+        terms = zip(areas_above, (a, b, a + b), strict=True)
+        slopes = [above @ (1 / (x + np.arange(len(above)))) for above, x in terms]
         a, b = float(a * slopes[0] / slopes[2]), float(b * slopes[1] / slopes[2])
 
     expected = [(entity, n, k, a / (a + b), (k + a) / (n + a + b)) for entity, n, k in sums.itertuples()]
@@ -174,7 +178,7 @@ def test_forecasts_cover_the_complete_test_weeks(spark, input_dir):
 
 def test_forecasts_beat_repeating_last_week_and_do_not_see_their_own_week(spark, sample):
     result = forecast.forecast_weekly_cases(spark, sample).toPandas()
-    error, naive_error = ((result[name] - result.actual_cases).abs().sum() for name in ("forecast_cases", "previous_cases"))
+    error, naive_error = result[["forecast_cases", "previous_cases"]].sub(result.actual_cases, axis=0).abs().sum()
     assert len(result) >= 400 and error < 0.8 * naive_error
 
     changed_from = date(2021, 5, 2)
@@ -212,8 +216,8 @@ def test_miss_probabilities_do_not_see_their_own_week(spark, rough):
     first_day = date(2021, 4, 29)
     dated = dated_reports(LAB_REPORTS.read(spark, rough))
     mostly_silent = dated.where((F.col("report_date") < first_day) | (F.col("entity") == "Busyvale"))
-    predictions = (missed_reports.predict_week(missed_reports.attendance(df), first_day) for df in (dated, mostly_silent))
-    assert_same_rows(*(week.drop("missed") for week in predictions), rel=0)
+    weeks = (missed_reports.predict_week(missed_reports.attendance(df), first_day) for df in (dated, mostly_silent))
+    assert_same_rows(*(week.drop("missed") for week in weeks), rel=0)
 
 
 @on_sample_and_rough
@@ -234,7 +238,8 @@ def test_curves_lie_nearest_to_the_mean_of_their_own_cluster(spark, input_dir):
 
 def test_clusters_go_by_shape_and_not_by_size(spark, tmp_path):
     curves = {f"{peak} {size}": (bump(peak, 50) * size).tolist() for peak in (30, 100) for size in (1, 1000)}
-    clusters = dict(rows_of(curve_clusters.cluster_incidence_curves(spark, case_feed(tmp_path, curves)), "entity", "cluster_no"))
+    result = curve_clusters.cluster_incidence_curves(spark, case_feed(tmp_path, curves))
+    clusters = dict(rows_of(result, "entity", "cluster_no"))
     assert clusters["30 1"] == clusters["30 1000"] != clusters["100 1"] == clusters["100 1000"]
 
 

@@ -89,7 +89,8 @@ def test_salted_and_combined_lookups_equal_plain_joins(spark):
     second = frame(spark, "key string, y string", [("b", "two"), ("c", "three")])
     for how in ("inner", "left"):
         assert_same_rows(salted_join(rows, first.union(first), ["key"], how), rows.join(first.union(first), "key", how))
-    assert_same_rows(look_up(rows, [first, second], ["key"]), rows.join(first, "key", "left").join(second, "key", "left"))
+    chained = rows.join(first, "key", "left").join(second, "key", "left")
+    assert_same_rows(look_up(rows, [first, second], ["key"]), chained)
 
 
 def test_the_latest_row_keeps_its_nulls(spark):
@@ -101,7 +102,8 @@ def test_the_latest_row_keeps_its_nulls(spark):
 
 def test_newer_than(spark):
     known = frame(spark, "key string, version bigint", [("older", 1), ("same", 2), ("newer", 3), ("unset", None)])
-    changes = frame(spark, "key string, version bigint", [(key, 2) for key in ("older", "same", "newer", "unset", "new")])
+    keys = ("older", "same", "newer", "unset", "new")
+    changes = frame(spark, "key string, version bigint", [(key, 2) for key in keys])
     assert_same_rows(newer_than(changes, known, ["key"], ["version"]), [("older", 2), ("unset", 2), ("new", 2)])
 
 

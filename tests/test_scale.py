@@ -1,6 +1,5 @@
 """How the jobs spread their work, measured on lopsided feeds with the settings of a much larger run."""
 
-from collections.abc import Iterator
 from datetime import datetime
 from random import Random
 
@@ -9,13 +8,21 @@ import pytest
 from epibrief.catalog import all_jobs
 from epibrief.definitions import definition_files, sql_definition
 from epibrief.sources.feeds import DAILY_CASES, LAB_REPORTS
-from tests.event_log import recorded
+from tests.event_log import EventLog
 from tests.made_up import BUSY, case_row, lab_row, rough_feeds
-from tests.support import FEEDS, assert_matches_sql, configured, deliver, feed_rows
+from tests.support import AS_ON_A_CLUSTER, FEEDS, assert_matches_sql, configured, deliver, feed_rows
 
 HOT_ROWS = 12_000
 FILES = 8
 
+# The sizes at which Spark splits a partition, scaled down to the feeds, in a session without our tuning.
+LARGE_RUN = {
+    **AS_ON_A_CLUSTER,
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+}
+
 # The jobs that ask for a broadcast, and what bounds its size.
 BOUNDED_BROADCASTS = {
     "running_sum_by_submission": "one row per shuffle partition",
@@ -36,6 +43,7 @@ def lopsided(tmp_path_factory) -> str:
     feeds["lab_reports"] += [copied] * HOT_ROWS
     feeds["lab_revisions"] += [{**copied, **revision, "revision_id": 1000 + n, "tests": n} for n in hot]
     feeds["daily_cases"] += [case_row("Silent", "2021-05-20", new_cases=n, total_deaths=n) for n in hot]
+    feeds["lab_files"] += [(1000 + n, "again.csv", datetime(2021, 5, 23), "Day,Site") for n in hot]
     feeds["entity_aliases"] += [(f"Spelling {n}", "Old Ashby") for n in hot]
 
     folder = tmp_path_factory.mktemp("lopsided")
@@ -46,26 +54,19 @@ def lopsided(tmp_path_factory) -> str:
     return str(folder)
 
 
-@pytest.fixture
-def small_skew_thresholds(spark, as_on_a_cluster) -> Iterator[None]:
-    """Scale the sizes at which Spark splits a partition down to the feeds, in a session without our tuning."""
-    options = {
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
-    }
-    with configured(spark, options):
-        yield
+@pytest.fixture(scope="module")
+def event_log(spark) -> EventLog:
+    return EventLog(spark)
 
 
 def run(df) -> None:
     df.write.format("noop").mode("append").save()
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("name", all_jobs())
-@pytest.mark.usefixtures("small_skew_thresholds")
-def test_no_task_gets_a_hot_group_and_no_plan_grows_out_of_bounds(spark, lopsided, event_log_dir, name):
-    with recorded(spark, event_log_dir) as work:
+def test_no_task_gets_a_hot_group_and_no_plan_grows_out_of_bounds(spark, lopsided, event_log, name):
+    with configured(spark, LARGE_RUN), event_log.recorded() as work:
         result = all_jobs()[name](spark, lopsided)
         if name in definition_files():
             assert_matches_sql(result, sql_definition(name), lopsided)
@@ -79,15 +80,15 @@ def test_no_task_gets_a_hot_group_and_no_plan_grows_out_of_bounds(spark, lopside
     assert name in BOUNDED_BROADCASTS or not work.operators("BroadcastExchange")
 
 
-def test_the_checks_notice_bad_plans(spark, lopsided, event_log_dir):
+def test_the_checks_notice_bad_plans(spark, lopsided, event_log):
     reports = LAB_REPORTS.read(spark, lopsided)
-    with recorded(spark, event_log_dir) as work:
+    with event_log.recorded() as work:
         run(reports.selectExpr("row_number() over (order by entity)"))
     assert work.single_task_windows() and work.most_records_shuffled_to_one_task() >= HOT_ROWS
 
 
-def test_the_main_table_reads_the_lab_feed_once_and_only_the_columns_it_needs(spark, sample, event_log_dir):
-    with recorded(spark, event_log_dir) as work:
+def test_the_main_table_reads_the_lab_feed_once_and_only_the_columns_it_needs(spark, sample, event_log):
+    with event_log.recorded() as work:
         all_jobs()["situation_table"](spark, sample)
 
     lab_rows, case_rows = (len(feed_rows(sample, feed)) for feed in (LAB_REPORTS, DAILY_CASES))
@@ -96,8 +97,8 @@ def test_the_main_table_reads_the_lab_feed_once_and_only_the_columns_it_needs(sp
     assert "reported_at" in columns and "note" not in columns and "total_recovered" not in columns
 
 
-def test_the_reporting_window_is_pushed_into_the_scan(spark, sample, event_log_dir):
-    with recorded(spark, event_log_dir) as work:
+def test_the_reporting_window_is_pushed_into_the_scan(spark, sample, event_log):
+    with event_log.recorded() as work:
         run(all_jobs()["seven_day_testing_summary"](spark, sample))
     filters = " ".join(scan["metadata"]["PushedFilters"] for scan in work.operators("Scan parquet"))
     assert "GreaterThanOrEqual(reported_at,2021-05-12)" in filters

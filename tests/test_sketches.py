@@ -8,9 +8,11 @@ from random import Random
 import pytest
 
 from epibrief.plans.analysis import sketches
+from epibrief.plans.lab.submissions import dated_reports
+from epibrief.sources.feeds import LAB_REPORTS
 from epibrief.sources.store import StoredTable
 from tests.made_up import days, lab_row
-from tests.support import defined_rows, rows_of, write_feeds
+from tests.support import assert_same_rows, defined_rows, rows_of, write_feeds
 
 pytestmark = pytest.mark.parametrize("input_dir", ["crowded", "rough", "empty"], indirect=True)
 
@@ -19,7 +21,9 @@ pytestmark = pytest.mark.parametrize("input_dir", ["crowded", "rough", "empty"],
 def crowded(tmp_path_factory) -> str:
     """More names than any of the sketches can hold exactly, and a few near the threshold of being heavy."""
     random, period = Random(0), list(days("2021-03-10", "2021-04-12"))
-    names = [f"small {n}" for n in range(40_000)] + [f"large {size}" for size in range(150, 900, 50) for _ in range(size)]
+    period += period[-1:] * 5
+    names = [f"small {n}" for n in range(40_000)]
+    names += [f"large {size}" for size in range(150, 900, 50) for _ in range(size)]
     random.shuffle(names)
     reports = [lab_row(name, random.choice(period), 1000, percent=random.betavariate(1, 9) * 100) for name in names]
     return write_feeds(tmp_path_factory.mktemp("crowded"), lab_reports=reports)
@@ -63,6 +67,15 @@ def test_distinct_entities(spark, input_dir, tmp_path):
             assert abs(estimate - exact) <= 0.05 * exact
 
 
+def test_repeats_and_row_order_never_change_an_estimate(spark, input_dir):
+    dated = dated_reports(LAB_REPORTS.read(spark, input_dir))
+    variants = (dated, dated.orderBy("entity").coalesce(1), dated.union(dated).repartition(5))
+    counts = (sketches.trailing_entity_counts(sketches.daily_entity_sketches(df)) for df in variants)
+    first, *others = (rows_of(df.drop("submissions")) for df in counts)
+    for other in others:
+        assert_same_rows(other, first)
+
+
 def test_heavy_submitters(spark, input_dir):
     exact = Counter((row["report_date"].replace(day=1), row["entity"]) for row in dated_rows(input_dir))
     month_rows = Counter(month for month, _ in exact.elements())

@@ -1,6 +1,6 @@
 """Stored tables end up the same whatever the order of their changes, and wherever a run is stopped."""
 
-from datetime import date, datetime, time
+from datetime import date
 
 import pytest
 
@@ -17,6 +17,8 @@ from tests.made_up import days, lab_row, rough_feeds
 from tests.plain_csv import leading_day
 from tests.support import Stopped, assert_matches_sql, assert_same_rows, deliver, feed_rows, frame, write_feeds
 
+pytestmark = pytest.mark.side_by_side
+
 
 @pytest.mark.parametrize(
     ("job", "write", "finished"),
@@ -30,7 +32,7 @@ from tests.support import Stopped, assert_matches_sql, assert_same_rows, deliver
     ],
 )
 def test_a_rerun_completes_a_stopped_run(spark, rough, tmp_path, stop_at_write, job, write, finished):
-    stop_at_write(write, finished)
+    stop_at_write(tmp_path, write, finished)
     with pytest.raises(Stopped):
         job(spark, rough, str(tmp_path))
     assert_matches_sql(job(spark, rough, str(tmp_path)), sql_definition(job.__name__), rough)
@@ -94,7 +96,7 @@ def test_loads_are_recorded_and_restate_only_from_their_first_month(spark, tmp_p
 
 def test_a_restarted_backfill_keeps_its_finished_run_dates(spark, rough, tmp_path, stop_at_write):
     table = StoredTable(spark, f"{tmp_path}/seven_day_summaries")
-    stop_at_write(2)
+    stop_at_write(tmp_path, 2)
     with pytest.raises(Stopped):
         backfill_seven_day_summaries(spark, rough, str(tmp_path), dates_per_write=10)
     finished = table.partitions()
@@ -117,7 +119,7 @@ def test_a_restarted_backfill_keeps_its_finished_run_dates(spark, rough, tmp_pat
 def test_backfilled_figures_are_those_of_the_rows_known_then(spark, input_dir, first, last, tmp_path, stop_at_write):
     run_dates = list(days(first, last))
     arguments = {"output_dir": str(tmp_path), "first_run_date": run_dates[0], "last_run_date": run_dates[-1]}
-    stop_at_write(2)
+    stop_at_write(tmp_path, 2)
     with pytest.raises(Stopped):
         backfill_situation_figures(spark, input_dir, **arguments)
     result = backfill_situation_figures(spark, input_dir, **arguments)
@@ -128,7 +130,7 @@ def test_backfilled_figures_are_those_of_the_rows_known_then(spark, input_dir, f
         known = write_feeds(
             tmp_path / str(run_date),
             lab_reports=[row for row, day in zip(reports, known_from, strict=True) if day <= run_date],
-            daily_cases=[row for row in cases if (row["dated_at"] or datetime.max) <= datetime.combine(run_date, time.max)],
+            daily_cases=[row for row in cases if row["dated_at"] and row["dated_at"].date() <= run_date],
             population=population,
         )
         sql = sql_definition("situation_figures").replace("2021-05-20", str(run_date))

@@ -13,7 +13,7 @@ from epibrief.functions.columns import ColumnOrName
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _RECORD = rf'((?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n))*+)\r?\n'
 _FIELD = rf"({_QUOTED}|[^,]*+),"
-_PLAIN_NUMBERS = {"bigint": r"^[+-]?\d++\z", "double": r"^[+-]?(?:\d++\.?\d*+|\.\d++)\z"}
+_PLAIN_NUMBERS = {"bigint": r"^[+-]?\d++\z", "double": r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"}
 
 
 def without_byte_order_mark(text: ColumnOrName) -> Column:
@@ -44,7 +44,7 @@ def missing_as_null(text: Column) -> Column:
 
 
 def plain_value(text: Column, data_type: str) -> Column:
-    """The text as a 'string', 'bigint' or 'double'. A number is null if it has any mark but a sign or a point."""
+    """The text as a 'string', 'bigint' or 'double'. A number with commas, spaces or a unit is null."""
     if data_type == "string":
         return text
     return F.when(text.rlike(_PLAIN_NUMBERS[data_type]), text.try_cast(data_type))

@@ -1,17 +1,28 @@
 """Dates and times read from hand-typed text, and the Sunday-to-Saturday reporting week."""
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from epibrief.functions.columns import ColumnOrName, as_column
+from epibrief.functions.columns import ColumnOrName, as_column, constant_array
 
 _LEADING_DAY = r"^(?!0000)\d\d\d\d(?:-\d\d-|/\d\d/)\d\d"
 _DAY_LENGTH = len("yyyy-MM-dd")
 _CLOCK = r"\d\d:\d\d:\d\d"
 
 
+def day_literal(day: date) -> Column:
+    """A date that came from the data. Unlike `lit`, this survives a mistyped year such as 0221."""
+    return F.lit(day.isoformat()).cast("date")
+
+
+def is_among(day: ColumnOrName, days: Iterable[date]) -> Column:
+    """Whether the day is one of these."""
+    return F.array_contains(constant_array(days, "date"), as_column(day))
+
+
 def parse_day(text: ColumnOrName) -> Column:
     """The date if the text starts with a valid yyyy-MM-dd or yyyy/MM/dd, else null."""
     iso = F.replace(F.substring(text, 1, _DAY_LENGTH), F.lit("/"), F.lit("-"))
@@ -31,7 +42,8 @@ def reaches_day(text: ColumnOrName, day: date) -> Column:
 def parse_second_of_day(text: ColumnOrName) -> Column:
     """Seconds since midnight of the first HH:mm:ss after the date; null if it is absent or impossible."""
     clock = F.regexp_extract(F.substr(text, F.lit(_DAY_LENGTH + 1)), _CLOCK, 0)
-    digits = F.replace(clock, F.lit(":"), F.lit("")).try_cast("int")
+    # An absent time is padded into an impossible one, because a cast that fails is far slower than one that works.
+    digits = F.rpad(F.replace(clock, F.lit(":"), F.lit("")), 6, "9").cast("int")
     hours, minutes, seconds = (digits / 10_000).cast("int"), (digits / 100).cast("int") % 100, digits % 100
     return F.when((hours < 24) & (minutes < 60) & (seconds < 60), hours * 3600 + minutes * 60 + seconds)
 

@@ -24,18 +24,18 @@ HEADERS = {
 
 
 def build_care_home_table(
-    cases: DataFrame, population: DataFrame, entities: DataFrame, care_deaths: DataFrame, settings: Settings = DEFAULTS
+    snapshot: DataFrame, population: DataFrame, entities: DataFrame, returns: DataFrame, settings: Settings = DEFAULTS
 ) -> DisplayTable:
-    """Population, deaths and care-home deaths on the last case day, for everyone but the cohort.
+    """Population, deaths and care-home deaths for the last day's case rows, without the cohort.
 
     Returns are matched by code, or by name for an entity without one. Conflicting returns for one code are
     all shown, since nothing says which of them is right.
     """
     figures = ("population", "total_deaths", "care_deaths")
-    snapshot = last_day_cases(cases).where(F.col("entity") != settings.cohort.case_name)
+    shown = snapshot.where(F.col("entity") != settings.cohort.case_name)
     matched = (
-        look_up(snapshot, [entities.withColumnRenamed("code", "province"), population], ["entity"])
-        .join(care_deaths, F.coalesce("province", "entity") == F.col("code"), "left")
+        look_up(shown, [entities.withColumnRenamed("code", "province"), population], ["entity"])
+        .join(returns, F.coalesce("province", "entity") == F.col("code"), "left")
         .select("entity", "province", "sort_rank", "row_id", *figures)
     )
     rows = in_display_order(matched, settings, then_by=["row_id", "care_deaths"]).select(
@@ -48,7 +48,7 @@ def care_home_deaths_table(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Build the table of population, total deaths and care-home deaths by code, and write it as CSV."""
-    feeds = (feed.read(spark, input_dir) for feed in (DAILY_CASES, POPULATION, ENTITIES, CARE_DEATHS))
-    table = build_care_home_table(*feeds, settings)
+    cases, *others = (feed.read(spark, input_dir) for feed in (DAILY_CASES, POPULATION, ENTITIES, CARE_DEATHS))
+    table = build_care_home_table(last_day_cases(cases), *others, settings)
     store_csv(table.display, f"{output_folder(spark, output_dir)}/care_home_deaths_table")
     return table.rows

@@ -22,11 +22,12 @@ from epibrief.plans.brief.recent_days import build_recent_days
 from epibrief.plans.brief.situation import build_situation_table
 from epibrief.plans.brief.trends import axis_ranges, trend_points
 from epibrief.plans.cases.feed import rejected_cases
+from epibrief.plans.cases.rates import last_day_cases
 from epibrief.plans.lab.submissions import rejected_submissions
 from epibrief.settings import DEFAULTS, Settings
 from epibrief.sources.feeds import CARE_DEATHS, DAILY_CASES, ENTITIES, LAB_REPORTS, POPULATION
 from epibrief.sources.store import VersionedFolder, write_csv
-from epibrief.sources.workspace import output_folder
+from epibrief.sources.workspace import checkpoint, output_folder
 
 
 def read_published(spark: SparkSession, output_dir: str, run_date: date, dataset: str) -> DataFrame:
@@ -44,13 +45,14 @@ def publish_daily_brief(
 ) -> DataFrame:
     """Build and publish every table and series of the run date's brief, and count the published rows."""
     folder = output_folder(spark, output_dir)
-    cases, reports, population, entities, care_deaths = (
+    cases, reports, population, entities, returns = (
         feed.read(spark, input_dir) for feed in (DAILY_CASES, LAB_REPORTS, POPULATION, ENTITIES, CARE_DEATHS)
     )
+    snapshot = checkpoint(last_day_cases(cases))
     datasets = {
-        "situation_table": partial(build_situation_table, cases, reports, population, entities, settings),
+        "situation_table": partial(build_situation_table, snapshot, reports, population, entities, settings),
         "recent_days_matrix": partial(build_recent_days, cases, entities, settings),
-        "care_home_deaths_table": partial(build_care_home_table, cases, population, entities, care_deaths, settings),
+        "care_home_deaths_table": partial(build_care_home_table, snapshot, population, entities, returns, settings),
         "national_trend_series": partial(trend_points, cases, settings),
         "trend_value_range": partial(axis_ranges, cases),
     }

@@ -56,11 +56,11 @@ HEADERS = {
 
 
 def build_situation_table(
-    cases: DataFrame, reports: DataFrame, population: DataFrame, entities: DataFrame, settings: Settings = DEFAULTS
+    snapshot: DataFrame, reports: DataFrame, population: DataFrame, entities: DataFrame, settings: Settings = DEFAULTS
 ) -> DisplayTable:
-    """The main table from the raw feeds: formatted, in display order, with the total last."""
+    """The main table from the last day's case rows and the raw lab feed: formatted, ordered, with the total last."""
     testing = checkpoint(current_lab_figures(reports, population, settings))
-    figures = _snapshot_with(cases, population, testing, entities).select(*FIGURE_TYPES, "sort_rank")
+    figures = _with_lookups(snapshot, population, testing, entities).select(*FIGURE_TYPES, "sort_rank")
     ordered = in_display_order(figures, settings, then_by=["row_id"])
 
     counts = ("total_cases", "new_cases", "active_cases", "total_deaths", "cum_tests")
@@ -79,23 +79,24 @@ def build_situation_table(
     return DisplayTable(rows, with_headers(rows, headers))
 
 
-def _snapshot_with(cases: DataFrame, *lookups: DataFrame) -> DataFrame:
-    """The last day's case rows with their rate. Lookups are by exact name, and neither add nor lose a row."""
-    return look_up(last_day_cases(cases), lookups, ["entity"]).withColumn("new_cases_per_100k", per_100k("new_cases"))
+def _with_lookups(snapshot: DataFrame, *lookups: DataFrame) -> DataFrame:
+    """The case rows with their rate. Lookups are by exact name, and neither add nor lose a row."""
+    return look_up(snapshot, lookups, ["entity"]).withColumn("new_cases_per_100k", per_100k("new_cases"))
 
 
 def situation_figures(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give the figures of the brief's main table as typed numbers."""
     population = POPULATION.read(spark, input_dir)
     testing = current_lab_figures(LAB_REPORTS.read(spark, input_dir), population, settings)
-    return _snapshot_with(DAILY_CASES.read(spark, input_dir), population, testing).select(*FIGURE_TYPES)
+    snapshot = last_day_cases(DAILY_CASES.read(spark, input_dir))
+    return _with_lookups(snapshot, population, testing).select(*FIGURE_TYPES)
 
 
 def situation_table(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Build the brief's main table of cases and testing per location, and write it as CSV."""
-    feeds = (feed.read(spark, input_dir) for feed in (DAILY_CASES, LAB_REPORTS, POPULATION, ENTITIES))
-    table = build_situation_table(*feeds, settings)
+    cases, *others = (feed.read(spark, input_dir) for feed in (DAILY_CASES, LAB_REPORTS, POPULATION, ENTITIES))
+    table = build_situation_table(last_day_cases(cases), *others, settings)
     store_csv(table.display, f"{output_folder(spark, output_dir)}/situation_table")
     return table.rows

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from epibrief.functions.columns import constant_array
-from epibrief.functions.dates import week_start
+from epibrief.functions.dates import is_among, week_start
 from epibrief.operators.joins import side_by_side
 from epibrief.operators.selection import closed_weeks
 from epibrief.plans.lab.cumulative import cumulative_indicators, cut_off_day
@@ -45,7 +45,7 @@ def lab_figures(
     tallies: DataFrame, population: DataFrame, run_dates: Sequence[date], settings: Settings = DEFAULTS
 ) -> DataFrame:
     """One row of testing figures per entity for each of these run dates, from `tallies_by_run_date`."""
-    tallies = tallies.where(F.col("run_date").isin(*run_dates))
+    tallies = tallies.where(is_among("run_date", run_dates))
     cumulative = cumulative_indicators(tallies, F.col("cut_off"), population, settings, by=["run_date"]).select(
         *_KEYS,
         "cum_tests",

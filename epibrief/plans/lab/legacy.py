@@ -31,11 +31,13 @@ def frozen_totals(clamped: DataFrame) -> DataFrame:
         .groupBy("entity")
         .agg(F.sort_array(F.collect_list(F.when(is_unbroken, F.col("totals")))).alias("unbroken"))
         .withColumns({name: F.try_element_at("unbroken", F.lit(-1))[name] for name in _COUNTS})
+        # The sort that follows reads its input twice; a shuffle in between saves redoing the windows.
+        .hint("rebalance")
     )
     # Past its unbroken days an entity shows its last totals or, lacking these, the last ones before it.
     shown = (F.coalesce(F.get("unbroken", "index")[name], name).alias(f"cum_{name}") for name in _COUNTS)
     return (
-        fill_down(entities.hint("rebalance"), ["entity"], _COUNTS)
+        fill_down(entities, ["entity"], _COUNTS)
         .select("*", F.posexplode(days).alias("index", "report_date"))
         .select("entity", "report_date", *shown)
     )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epibrief.functions.columns import computed_once, constant_array
-from epibrief.functions.dates import parse_day
+from epibrief.functions.dates import is_among, parse_day
 from epibrief.operators.joins import look_up
 from epibrief.plans.brief.situation import FIGURE_TYPES
 from epibrief.plans.cases.feed import dated_cases
@@ -74,7 +74,7 @@ def backfill_seven_day_summaries(
 
     def build(portion: Sequence[date]) -> DataFrame:
         tallies = as_tallies(clean_submissions(near_windows(reports, portion, settings), settings))
-        wanted = tallies.select("*", run_date).where(F.col("run_date").isin(*portion))
+        wanted = tallies.select("*", run_date).where(is_among("run_date", portion))
         return window_summaries(wanted, population, portion, settings)
 
     with_data = clean_submissions(reports, settings).select("report_date").distinct().select(run_date).distinct()
@@ -106,7 +106,7 @@ def backfill_situation_figures(
 
         def build(portion: Sequence[date]) -> DataFrame:
             testing = lab_figures(tallies, population, portion, settings)
-            rows = look_up(snapshots.where(F.col("run_date").isin(*portion)), [testing], ["run_date", "entity"])
+            rows = look_up(snapshots.where(is_among("run_date", portion)), [testing], ["run_date", "entity"])
             return rows.select("run_date", *FIGURE_TYPES)
 
         write_in_portions(table, missing, dates_per_write, build)

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epibrief.functions.dates import month_start, parse_day
+from epibrief.functions.dates import day_literal, month_start, parse_day
 from epibrief.functions.numbers import known_sums
 from epibrief.operators.panel import to_date
 from epibrief.plans.lab.submissions import dated_submissions
@@ -44,7 +44,7 @@ def restate_from(stored: DataFrame, load: DataFrame, first_month: date) -> DataF
     sorts first.
     """
     rows = stored.unionByName(load.withColumnRenamed("load", "last_load"), allowMissingColumns=True)
-    day = F.when(F.col("report_date") >= first_month, F.col("report_date"))
+    day = F.when(F.col("report_date") >= day_literal(first_month), F.col("report_date"))
     return (
         rows.groupBy("entity", day.alias("report_date"))
         .agg(*known_sums("tests", "positives"), F.max("last_load").alias("last_load"))

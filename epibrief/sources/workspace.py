@@ -32,7 +32,8 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute the rows once, save them in the shared folder and drop their lineage."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    # Renaming gives the columns new identities. With those of `df`, Spark can fail to resolve a join back to it.
+    return df.toDF(*df.columns).checkpoint()
 
 
 @contextmanager

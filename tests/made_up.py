@@ -161,7 +161,7 @@ def _lab_files(random: Random) -> list[dict]:
         declared[:-1],
         ["Day", "# Swabs", "# Swabs", "number_swabs_2", "% Réactif", "", "14-day note", "Doctor's \"noteText\""],
     ]
-    numbers = ["12", "-3", "007", "", "NA", "1,204", "12.5", "4.5%", " 7", "7\n", "NaN", "9" * 19, str(2**63 - 1)]
+    numbers = ["-3", "007", "", "NA", "1,204", "12.5", "1e-04", "4.5%", " 7", "7\n", "NaN", "9" * 19, str(2**63 - 1)]
     texts = ["2021-05-21, 08:15:00", " padded ", "", "NA", "na", '"', 'say "hi",\r\n\r\nbye', "#1\\", "検査" * 9000]
 
     def record() -> list[str]:

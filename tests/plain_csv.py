@@ -73,7 +73,7 @@ def _lab_record(record: list[str]) -> tuple | None:
     day, entity, *counts, percent, updated, note = (None if field in ("", "NA") else field for field in record)
     if any(count and not (re.fullmatch(r"[+-]?[0-9]+", count) and -(2**63) <= int(count) < 2**63) for count in counts):
         return None
-    if percent and not re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)", percent):
+    if percent and not re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", percent):
         return None
     return day, entity, *(count and int(count) for count in counts), percent and float(percent), updated, note
 

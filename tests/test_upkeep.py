@@ -38,6 +38,13 @@ def test_a_rerun_completes_a_stopped_run(spark, rough, tmp_path, stop_at_write,
     assert_matches_sql(job(spark, rough, str(tmp_path)), sql_definition(job.__name__), rough)
 
 
+@pytest.mark.parametrize("job", [extend_running_totals, backfill_seven_day_summaries])
+def test_mistyped_years_get_partitions_like_any_other(spark, tmp_path, job):
+    reports = [lab_row("A", f"{year}-05-01", 10, 1) for year in ("0221", "2021", "2201")]
+    feeds = write_feeds(tmp_path, lab_reports=reports)
+    assert_matches_sql(job(spark, feeds), sql_definition(job.__name__), feeds)
+
+
 def test_revisions_can_be_merged_newest_first_and_twice(spark, rough, tmp_path):
     table = SubmissionTable(spark, str(tmp_path))
     table.seed(LAB_REPORTS.read(spark, rough), ids_per_shard=400)

@@ -5,7 +5,7 @@ areas, so Spark broadcasts them while their size allows it and shuffles them bey
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from typing import Literal
 
@@ -20,25 +20,28 @@ _MAX_HOT_KEYS = 100
 
 
 def asof_join(
-    left: DataFrame, right: DataFrame, key: str, left_day: str, right_day: str, same_day: bool = True
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    left_day: str,
+    right_day: str,
+    attach: Mapping[str, Column],
+    same_day: bool = True,
 ) -> DataFrame:
-    """Attach to each left row the same key's latest right row up to its day, or nulls if there is none.
+    """Add to each left row the `attach` aggregates over the same key's right rows up to its day.
 
-    With `same_day=False` the right row must be strictly earlier. Both sides are panels, and share no column
-    but the key. They are merged into one timeline per key, so no pairs are formed.
+    `max_by(value, right_day)` gives the latest value, and `sum(value)` the total so far; any aggregate that skips
+    nulls will do. With `same_day=False` only earlier days count. Both sides are panels, and share no column but
+    the key. They are merged into one timeline per key, so no pairs are formed.
     """
-    attached = [name for name in right.columns if name != key]
-    probes = left.withColumns({"_day": F.col(left_day), "_is_left": F.lit(True)})
-    matches = right.select(
-        key, F.col(right_day).alias("_day"), F.lit(False).alias("_is_left"), F.struct(*attached).alias("_match")
-    )
-    side_order = F.asc("_is_left") if same_day else F.desc("_is_left")
-    so_far = Window.partitionBy(key).orderBy("_day", side_order).rowsBetween(Window.unboundedPreceding, 0)
+    merged = left.withColumn("_is_left", F.lit(True)).unionByName(right, allowMissingColumns=True)
+    side_order = F.asc_nulls_first("_is_left") if same_day else F.asc_nulls_last("_is_left")
+    in_order = Window.partitionBy(key).orderBy(F.coalesce(left_day, right_day), side_order)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     return (
-        probes.unionByName(matches, allowMissingColumns=True)
-        .withColumn("_match", F.last("_match", ignorenulls=True).over(so_far))
+        merged.withColumns({name: aggregate.over(so_far) for name, aggregate in attach.items()})
         .where("_is_left")
-        .select(*left.columns, "_match.*")
+        .select(*left.columns, *attach)
     )
 
 

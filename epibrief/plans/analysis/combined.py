@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from epibrief.functions.dates import week_start
 from epibrief.functions.numbers import ratio, strict_sum, strict_sums
 from epibrief.operators.joins import asof_join
-from epibrief.operators.panel import to_date
 from epibrief.operators.selection import latest_per_key
 from epibrief.plans.cases.feed import case_days
 from epibrief.plans.ingest.workbooks import care_returns
@@ -35,13 +34,9 @@ def cases_beside_tests(panel: DataFrame, submissions: DataFrame) -> DataFrame:
 
 def with_earlier_testing(panel: DataFrame, submissions: DataFrame) -> DataFrame:
     """Add to each day of the panel the entity's cumulative testing on its last `lab_date` before that day."""
-    testing = counted_days(submissions).select(
-        "entity",
-        F.col("report_date").alias("lab_date"),
-        F.sum("tests").over(to_date()).alias("cum_tests"),
-        F.sum("positives").over(to_date()).alias("cum_positives"),
-    )
-    attached = asof_join(panel, testing, "entity", "report_date", "lab_date", same_day=False)
+    testing = counted_days(submissions).withColumnRenamed("report_date", "lab_date")
+    so_far = {"lab_date": F.max("lab_date"), "cum_tests": F.sum("tests"), "cum_positives": F.sum("positives")}
+    attached = asof_join(panel, testing, "entity", "report_date", "lab_date", so_far, same_day=False)
     return attached.withColumn("positivity", ratio("cum_positives", "cum_tests"))
 
 
@@ -56,7 +51,8 @@ def care_shares(returns: DataFrame, entities: DataFrame, panel: DataFrame) -> Da
     deaths = panel.where("total_deaths is not null").select(
         "entity", F.col("report_date").alias("deaths_date"), "total_deaths"
     )
-    attached = asof_join(kept, deaths, "entity", "return_date", "deaths_date")
+    latest = {"deaths_date": F.max("deaths_date"), "total_deaths": F.max_by("total_deaths", "deaths_date")}
+    attached = asof_join(kept, deaths, "entity", "return_date", "deaths_date", latest)
     return attached.withColumn("care_share", ratio("care_deaths", "total_deaths"))
 
 

@@ -80,7 +80,8 @@ def test_asof_join(spark, same_day):
         return max(earlier, default=(None, None))
 
     sides = frame(spark, "key string, asked date", left), frame(spark, "key string, found date, x bigint", right)
-    assert_same_rows(asof_join(*sides, "key", "asked", "found", same_day), [row + latest(*row) for row in left])
+    joined = asof_join(*sides, "key", "asked", "found", {"on": F.max("found"), "x": F.max_by("x", "found")}, same_day)
+    assert_same_rows(joined, [row + latest(*row) for row in left])
 
 
 def test_salted_and_combined_lookups_equal_plain_joins(spark):

@@ -81,6 +81,16 @@ def look_up(rows: DataFrame, lookups: Sequence[DataFrame], keys: Sequence[str])
     return rows.join(combined.hint("rebalance"), list(keys), "left")
 
 
+def unmatched(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key is not in `other`: an anti join that is safe after an aggregate.
+
+    Spark moves a real anti join ahead of the aggregate if it expects to broadcast `other`. When that then proves
+    too large, the raw rows are shuffled by key, and a hot key's all reach one task. A lookup stays put.
+    """
+    present = other.select(*keys).distinct().withColumn("_is_present", F.lit(True))
+    return look_up(rows, [present], keys).where("_is_present is null").select(rows.columns)
+
+
 def _hot_keys(rows: DataFrame, key: Column) -> dict[int, int]:
     """The most frequent keys that would fill more than half a shuffle partition, and how many halves each."""
     frequent = F.call_function("approx_top_k", key, F.lit(_MAX_HOT_KEYS), F.lit(3 * _MAX_HOT_KEYS))

@@ -5,6 +5,9 @@ sized blocks instead, and each block learns from one summary row per earlier blo
 blocks are checkpointed, so that summaries and rows agree even if executors are lost in between.
 
 All orders are ascending with nulls last. Rows that tie come in no particular order.
+
+Spark sizes the blocks by their compressed bytes, and would pack a flood of identical rows into one. For data that
+can have such floods, give the number of `partitions`, which makes the blocks equal in rows.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -24,22 +27,28 @@ _ROW = "_row"
 _ROW_MASK = (1 << 33) - 1
 
 
-def number_rows(df: DataFrame, order_by: Sequence[ColumnOrName], name: str = "position") -> DataFrame:
+def number_rows(
+    df: DataFrame, order_by: Sequence[ColumnOrName], name: str = "position", partitions: int | None = None
+) -> DataFrame:
     """Number all rows from 1. The result is saved in that order, so writing it needs no further sort."""
-    blocks = _sorted_blocks(df, order_by)
+    blocks = _sorted_blocks(df, order_by, partitions)
     sizes = (summary.get("size", 0) for summary in _block_summaries(blocks, count_rows().alias("size")))
     return blocks.withColumn(name, _of_block(accumulate(sizes, initial=1), "bigint") + F.col(_ROW)).drop(_BLOCK, _ROW)
 
 
 def running_sums(
-    df: DataFrame, group_by: Sequence[str], order_by: Sequence[str], amounts: Mapping[str, Column]
+    df: DataFrame,
+    group_by: Sequence[str],
+    order_by: Sequence[str],
+    amounts: Mapping[str, Column],
+    partitions: int | None = None,
 ) -> DataFrame:
     """Add, under each name, the sum of that amount from the group's first row to this one.
 
     Null amounts add nothing. Group keys must not be null.
     """
     terms = df.withColumns({name: F.coalesce(amount, F.lit(0)) for name, amount in amounts.items()})
-    blocks = _sorted_blocks(terms, [*group_by, *order_by])
+    blocks = _sorted_blocks(terms, [*group_by, *order_by], partitions)
     part = [_BLOCK, *group_by]
 
     subtotals = blocks.groupBy(*part).agg(*(F.sum(name).alias(name) for name in amounts))
@@ -70,9 +79,11 @@ def fill_down(df: DataFrame, order_by: Sequence[str], columns: Sequence[str]) ->
     return blocks.withColumns({name: filled(name) for name in columns}).drop(_BLOCK, _ROW)
 
 
-def _sorted_blocks(df: DataFrame, order_by: Sequence[ColumnOrName]) -> DataFrame:
+def _sorted_blocks(df: DataFrame, order_by: Sequence[ColumnOrName], partitions: int | None = None) -> DataFrame:
     """Sort into ranges. Ties are broken by input partition, so even a flood of copies is split."""
-    ordered = df.withColumn(_ORIGIN, F.spark_partition_id()).orderBy(*map(F.asc_nulls_last, order_by), _ORIGIN)
+    keys = [*map(F.asc_nulls_last, order_by), _ORIGIN]
+    rows = df.withColumn(_ORIGIN, F.spark_partition_id())
+    ordered = rows.repartitionByRange(partitions, *keys).sortWithinPartitions(keys) if partitions else rows.sort(keys)
     places = {_BLOCK: F.spark_partition_id(), _ROW: F.monotonically_increasing_id().bitwiseAND(_ROW_MASK)}
     return checkpoint(ordered.drop(_ORIGIN).withColumns(places))
 

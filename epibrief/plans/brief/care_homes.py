@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epibrief.functions.display import format_count
-from epibrief.operators.joins import look_up
+from epibrief.operators.joins import look_up, unmatched
 from epibrief.operators.reshape import with_headers
 from epibrief.plans.brief.display_table import DisplayTable
 from epibrief.plans.cases.rates import last_day_cases
@@ -12,7 +12,7 @@ from epibrief.plans.entities.dimension import in_display_order
 from epibrief.settings import DEFAULTS, Settings
 from epibrief.sources.feeds import CARE_DEATHS, DAILY_CASES, ENTITIES, POPULATION
 from epibrief.sources.store import store_csv
-from epibrief.sources.workspace import output_folder
+from epibrief.sources.workspace import checkpoint, output_folder
 
 # The published column headers, in order.
 HEADERS = {
@@ -32,12 +32,11 @@ def build_care_home_table(
     all shown, since nothing says which of them is right.
     """
     figures = ("population", "total_deaths", "care_deaths")
-    shown = snapshot.where(F.col("entity") != settings.cohort.case_name)
-    matched = (
-        look_up(shown, [entities.withColumnRenamed("code", "province"), population], ["entity"])
-        .join(returns, F.coalesce("province", "entity") == F.col("code"), "left")
-        .select("entity", "province", "sort_rank", "row_id", *figures)
-    )
+    shown = snapshot.where(F.col("entity") != settings.cohort.case_name).select("entity", "row_id", "total_deaths")
+    described = look_up(shown, [entities.withColumnRenamed("code", "province"), population], ["entity"])
+    coded = checkpoint(described.withColumn("code", F.coalesce("province", "entity")))
+    # A left join in two halves, because only in an inner join can Spark split a code that floods the returns.
+    matched = coded.join(returns, "code").unionByName(unmatched(coded, returns, ["code"]), allowMissingColumns=True)
     rows = in_display_order(matched, settings, then_by=["row_id", "care_deaths"]).select(
         "position", "entity", "province", *(format_count(name).alias(name) for name in figures)
     )

@@ -84,5 +84,5 @@ def unmatched_entity_names(spark: SparkSession, input_dir: str) -> DataFrame:
         .groupBy("feed", "entity")
         .agg(count_rows().alias("row_count"))
     )
-    unmatched = suggest_listed_names(names, ENTITIES.read(spark, input_dir))
-    return unmatched.select("feed", "entity", "row_count", "suggestion")
+    unlisted = suggest_listed_names(names, ENTITIES.read(spark, input_dir))
+    return unlisted.select("feed", "entity", "row_count", "suggestion")

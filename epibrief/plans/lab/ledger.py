@@ -24,7 +24,7 @@ def with_times(reports: DataFrame) -> DataFrame:
     ).withColumn("reported_ts", combine_day_and_time("report_date", "second_of_day"))
 
 
-def running_ledger(submissions: DataFrame) -> DataFrame:
+def running_ledger(submissions: DataFrame, partitions: int | None = None) -> DataFrame:
     """Number each entity's submissions and total them up; a total is null from its first unknown term on."""
     counts = ("tests", "positives")
     ledger = running_sums(
@@ -36,11 +36,17 @@ def running_ledger(submissions: DataFrame) -> DataFrame:
             **{name: F.col(name) for name in counts},
             **{f"unknown_{name}": F.isnull(name).cast("int") for name in counts},
         },
+        partitions=partitions,
     )
     totals = (F.when(F.col(f"unknown_{name}") == 0, F.col(name)).alias(f"running_{name}") for name in counts)
     return ledger.select("entity", "seq_no", "submission_id", "report_date", *totals)
 
 
+def _sort_partitions(feed: DataFrame) -> int:
+    """As many as the scan of the feed has, and at least one per core."""
+    return max(feed.rdd.getNumPartitions(), feed.sparkSession.sparkContext.defaultParallelism)
+
+
 def parse_submission_times(spark: SparkSession, input_dir: str) -> DataFrame:
     """Read the dates and the time of day out of every lab row, without failing on bad text."""
     timed = with_times(LAB_REPORTS.read(spark, input_dir))
@@ -50,8 +56,10 @@ def parse_submission_times(spark: SparkSession, input_dir: str) -> DataFrame:
 def sort_submissions(spark: SparkSession, input_dir: str) -> DataFrame:
     """Number all lab rows by entity, report time and id, with unknown values last."""
     columns = ["submission_id", "entity", "reported_ts", "tests"]
-    timed = with_times(LAB_REPORTS.read(spark, input_dir)).select(columns)
-    return number_rows(timed, ["entity", "reported_ts", "submission_id"]).select("position", *columns)
+    reports = LAB_REPORTS.read(spark, input_dir)
+    order = ["entity", "reported_ts", "submission_id"]
+    numbered = number_rows(with_times(reports).select(columns), order, partitions=_sort_partitions(reports))
+    return numbered.select("position", *columns)
 
 
 def densify_submissions(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -69,4 +77,5 @@ def densify_submissions(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def running_sum_by_submission(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give each entity's running tests and positives after every single submission."""
-    return running_ledger(dated_submissions(LAB_REPORTS.read(spark, input_dir)))
+    reports = LAB_REPORTS.read(spark, input_dir)
+    return running_ledger(dated_submissions(reports), _sort_partitions(reports))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epibrief.functions.numbers import count_rows
-from epibrief.operators.joins import look_up
+from epibrief.operators.joins import look_up, unmatched
 from epibrief.operators.selection import latest_per_key
 from epibrief.plans.cases.feed import MEASURES
 from epibrief.plans.cases.rates import last_day_cases
@@ -20,7 +20,6 @@ def care_return_problems(care_deaths: DataFrame, entities: DataFrame, deaths: Da
         count_rows().alias("returns"), F.min("care_deaths").alias("lowest"), F.max("care_deaths").alias("highest")
     )
     matched = look_up(expected, [by_code], ["code"]).fillna({"returns": 0})
-    unmatched = by_code.join(expected.select("code").distinct(), "code", "left_anti")
     problem = (
         F.when(F.isnull("entity"), "unknown_code")
         .when(F.col("returns") == 0, "no_return")
@@ -30,7 +29,7 @@ def care_return_problems(care_deaths: DataFrame, entities: DataFrame, deaths: Da
         .when(F.col("returns") > 1, "repeated")
     )
     return (
-        matched.unionByName(unmatched, allowMissingColumns=True)
+        matched.unionByName(unmatched(by_code, expected, ["code"]), allowMissingColumns=True)
         .select("entity", "code", problem.alias("problem"), "returns", "lowest", "highest", "total_deaths")
         .where("problem is not null")
     )

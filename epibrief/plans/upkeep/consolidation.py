@@ -7,6 +7,7 @@ uploads and sheet exports, count nothing twice, and use the listed name of every
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epibrief.operators.joins import unmatched
 from epibrief.operators.ordering import number_rows
 from epibrief.operators.selection import latest_per_key, overall
 from epibrief.operators.totals import row_counts
@@ -32,9 +33,8 @@ from epibrief.sources.workspace import output_folder
 
 def all_submissions(reports: DataFrame, revisions: DataFrame, files: DataFrame) -> DataFrame:
     """The current version of each submission, once. Uploaded records are numbered on from the highest known id."""
-    deciding = deciding_revisions(revisions)
-    unrevised = reports.distinct().join(deciding, "submission_id", "left_anti")
-    revised = deciding.where(~F.col("withdrawn")).select(reports.columns)
+    unrevised = unmatched(reports.distinct(), revisions, ["submission_id"])
+    revised = deciding_revisions(revisions).where(~F.col("withdrawn")).select(reports.columns)
 
     first_uploads = files.join(repeated_files(files), "file_id", "left_anti")
     records = number_rows(accepted_records(screen_uploads(first_uploads), "record_no"), ["file_id", "record_no"])

@@ -3,11 +3,15 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epibrief.operators.joins import salted_join
 from epibrief.operators.selection import latest_per_key
 from epibrief.sources.feeds import LAB_REPORTS, LAB_REVISIONS
 from epibrief.sources.store import StoredTable, clustered
 from epibrief.sources.workspace import output_folder
 
+# What it takes to count a submission in a total.
+COUNTED_COLUMNS = ("submission_id", "entity", "reported_at", "tests", "positives", "percent_positive")
+
 _VALUES = tuple(name for name in LAB_REPORTS.types if name != "submission_id")
 _SHARDS = 1024
 _MIN_IDS_PER_SHARD = 250_000
@@ -18,13 +22,9 @@ def deciding_revisions(revisions: DataFrame) -> DataFrame:
     return latest_per_key(revisions, ["submission_id"], ["revision_id"])
 
 
-def originals_of(reports: DataFrame, revisions: DataFrame) -> DataFrame:
-    """One copy of the feed's row for each revised submission.
-
-    Copies are dropped ahead of the join, where they could flood a task. While the revisions are few enough to
-    broadcast, Spark turns the two steps round, and shuffles only the rows that match.
-    """
-    return reports.distinct().join(revisions.select("submission_id"), "submission_id", "left_semi")
+def originals_of(reports: DataFrame, revised: DataFrame) -> DataFrame:
+    """One copy of the feed's row for each of the revised submissions, however often it was delivered."""
+    return salted_join(reports, revised.select("submission_id"), ["submission_id"], "inner").distinct()
 
 
 class SubmissionTable:

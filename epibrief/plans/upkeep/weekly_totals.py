@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from epibrief.functions.dates import month_start, week_start
 from epibrief.functions.numbers import known_sums
 from epibrief.plans.lab.submissions import dated_submissions
-from epibrief.plans.upkeep.revisions import deciding_revisions, originals_of
+from epibrief.plans.upkeep.revisions import COUNTED_COLUMNS, deciding_revisions, originals_of
 from epibrief.sources.feeds import LAB_REPORTS, LAB_REVISIONS
 from epibrief.sources.store import StoredTable
 from epibrief.sources.workspace import checkpoint, output_folder
@@ -42,7 +42,7 @@ def revision_effects(reports: DataFrame, revisions: DataFrame) -> DataFrame:
     deciding = deciding_revisions(revisions)
     parts = (
         _parts(_counted(deciding.where(~F.col("withdrawn"))), weight=1)
-        .unionByName(_parts(originals_of(_counted(reports), deciding), weight=-1))
+        .unionByName(_parts(_counted(originals_of(reports.select(*COUNTED_COLUMNS), deciding)), weight=-1))
         .unionByName(_parts(_counted(revisions), weight=0))
     )
     return _sum_parts(parts, "effect")

@@ -120,8 +120,7 @@ class StoredTable:
         """Insert or replace rows by key, rewriting only the partitions that change.
 
         `changes` has one row per key, and a key's partition never changes. With `newest_by`, a change counts only
-        if it is greater in these columns than the stored row. Stored rows without a change pass through an anti
-        join, which needs no shuffle while the changes are small.
+        if it is greater in these columns than the stored row.
         """
         if not self._folder.finished():
             self.write(changes, "upsert")
@@ -131,7 +130,7 @@ class StoredTable:
             if newest_by:
                 changes = caches.enter_context(cached(newer_than(changes, stored, keys, newest_by)))
             untouched = stored.join(changes, list(keys), "left_anti")
-            self.write(untouched.unionByName(clustered(changes, self._partition_by)), "upsert")
+            self.write(clustered(untouched.unionByName(changes), self._partition_by), "upsert")
 
     def _partitions_of(self, df: DataFrame) -> list[object] | None:
         if self._partition_by is None:

@@ -6,14 +6,13 @@ from pyspark.sql import functions as F
 from epibrief.functions.numbers import countable, known_sums
 from epibrief.operators.selection import newer_than, overall
 from epibrief.plans.lab.submissions import dated_submissions
-from epibrief.plans.upkeep.revisions import deciding_revisions, originals_of
+from epibrief.plans.upkeep.revisions import COUNTED_COLUMNS, deciding_revisions, originals_of
 from epibrief.settings import DEFAULTS, Settings
 from epibrief.sources.feeds import LAB_REPORTS, LAB_REVISIONS
 from epibrief.sources.store import StoredTable
 from epibrief.sources.workspace import cached, output_folder
 from epibrief.streaming.runner import catch_up
 
-_VERSION = ("submission_id", "entity", "reported_at", "tests", "positives", "percent_positive")
 _FIGURES = ("submissions", "revised", "tests", "positives")
 _TOTALS_SCHEMA = "report_date date, submissions bigint, revised bigint, tests bigint, positives bigint"
 
@@ -33,7 +32,7 @@ def revision_postings(revisions: DataFrame, applied: DataFrame, reports: DataFra
     """Add each new revision, and take off the version it replaces: an applied revision, or else the original."""
     ids = revisions.select("submission_id")
     first_time = ids.join(applied, "submission_id", "left_anti")
-    in_reach = reports.where(F.col("submission_id") >= overall(ids, F.min("submission_id"))).select(*_VERSION)
+    in_reach = reports.where(F.col("submission_id") >= overall(ids, F.min("submission_id")))
     originals = originals_of(in_reach, first_time)
     return (
         postings(revisions, +1, is_revision=True)
@@ -51,9 +50,9 @@ def stream_revised_totals(
 ) -> DataFrame:
     """Keep national daily totals right as revisions arrive. The lab feed is the fixed starting point."""
     folder = f"{output_folder(spark, output_dir)}/stream_revised_totals"
-    reports = LAB_REPORTS.read(spark, input_dir)
+    reports = LAB_REPORTS.read(spark, input_dir).select(*COUNTED_COLUMNS)
     revisions = LAB_REVISIONS.stream(spark, input_dir, settings.files_per_batch)
-    revisions = revisions.select(*_VERSION, "revision_id", "withdrawn")
+    revisions = revisions.select(*COUNTED_COLUMNS, "revision_id", "withdrawn")
     totals = StoredTable(spark, f"{folder}/totals", _TOTALS_SCHEMA)
     applied = StoredTable(spark, f"{folder}/applied_revisions", revisions.schema)
 
@@ -66,6 +65,6 @@ def stream_revised_totals(
             applied.write(known.join(newer, "submission_id", "left_anti").unionByName(newer), step)
 
     if not totals.finished_steps():
-        totals.write(_balance(postings(reports.select(*_VERSION).distinct(), +1, is_revision=False)), step="seed")
+        totals.write(_balance(postings(reports.distinct(), +1, is_revision=False)), step="seed")
     catch_up(revisions, folder, save_batch)
     return totals.read()

@@ -32,6 +32,17 @@ BOUNDED_BROADCASTS = {
     "cluster_incidence_curves": "one row per cluster",
 }
 
+# The jobs that keep or drop aggregated rows by a join, which Spark may move ahead of the aggregate.
+WITH_FILTERING_JOINS = [
+    "care_return_audit",
+    "consolidated_lab_reports",
+    "merge_lab_revisions",
+    "refresh_weekly_totals",
+    "stream_distinct_submissions",
+    "stream_revised_totals",
+    "unmatched_entity_names",
+]
+
 
 @pytest.fixture(scope="module")
 def lopsided(tmp_path_factory) -> str:
@@ -39,11 +50,14 @@ def lopsided(tmp_path_factory) -> str:
     feeds, hot = rough_feeds(seed=4), range(HOT_ROWS)
     copied = lab_row("Ashby", "2021-05-12", 30, 3)
     revision = {"submission_id": copied["submission_id"], "received_at": datetime(2021, 5, 21), "withdrawn": False}
+    same_day = f"prname,date,numtotal\n{BUSY},2021-06-01,5\n"
     feeds["lab_reports"] += [lab_row(BUSY, "2021-05-14", 10, n % 3, updated_at="2021-05-19") for n in hot]
     feeds["lab_reports"] += [copied] * HOT_ROWS
     feeds["lab_revisions"] += [{**copied, **revision, "revision_id": 1000 + n, "tests": n} for n in hot]
     feeds["daily_cases"] += [case_row("Silent", "2021-05-20", new_cases=n, total_deaths=n) for n in hot]
     feeds["lab_files"] += [(1000 + n, "again.csv", datetime(2021, 5, 23), "Day,Site") for n in hot]
+    feeds["care_deaths"] += [(code, n) for code in ("XX", "AS") for n in hot]
+    feeds["sheet_exports"] += [(1000 + n, "book", "PT Data", datetime(2021, 6, 9), same_day * 100) for n in range(120)]
     feeds["entity_aliases"] += [(f"Spelling {n}", "Old Ashby") for n in hot]
 
     folder = tmp_path_factory.mktemp("lopsided")
@@ -80,6 +94,15 @@ def test_no_task_gets_a_hot_group_and_no_plan_grows_out_of_bounds(spark, lopside
     assert name in BOUNDED_BROADCASTS or not work.operators("BroadcastExchange")
 
 
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("name", WITH_FILTERING_JOINS)
+def test_no_task_gets_a_hot_group_when_a_planned_broadcast_proves_too_large(spark, lopsided, event_log, name):
+    misjudged = {"spark.sql.autoBroadcastJoinThreshold": "10m", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+    with configured(spark, {**LARGE_RUN, **misjudged}), event_log.recorded() as work:
+        run(all_jobs()[name](spark, lopsided))
+    assert work.most_records_shuffled_to_one_task() < HOT_ROWS
+
+
 def test_the_checks_notice_bad_plans(spark, lopsided, event_log):
     reports = LAB_REPORTS.read(spark, lopsided)
     with event_log.recorded() as work:

@@ -11,7 +11,7 @@ from pathlib import Path
 from epibrief.catalog import Job, all_jobs, summary
 from epibrief.plans.ingest.csv_import import import_csv_feeds
 from epibrief.session import build_session
-from epibrief.settings import DEFAULTS, Settings
+from epibrief.settings import Settings
 from epibrief.sources.store import StoredTable, store
 
 _COMMON_PARAMETERS = ("spark", "input_dir", "output_dir", "settings")
@@ -49,7 +49,7 @@ def _add_job_arguments(parser: argparse.ArgumentParser, job: Job) -> None:
     parser.set_defaults(command=_run_job, job=job)
     parser.add_argument("--input", required=True, help="folder with the feeds")
     parser.add_argument("--output", help="folder for results and progress; without it, the first rows are printed")
-    parser.add_argument("--run-date", type=date.fromisoformat, default=date.today(), help="default: today")
+    parser.add_argument("--run-date", type=date.fromisoformat, help="default: as in the settings file, or else today")
     parser.add_argument("--settings", type=Path, help="TOML file with names and period lengths")
     for name, parameter in _own_parameters(job).items():
         value_type = int if parameter.annotation is int else date.fromisoformat
@@ -72,9 +72,15 @@ def _list_superseded(args: argparse.Namespace) -> None:
         print(path)
 
 
+def _settings(args: argparse.Namespace) -> Settings:
+    settings = Settings(run_date=date.today())
+    if args.settings:
+        settings = settings.with_toml(args.settings.read_text(encoding="utf-8"))
+    return replace(settings, run_date=args.run_date or settings.run_date)
+
+
 def _run_job(args: argparse.Namespace) -> None:
-    settings = Settings.from_toml(args.settings.read_text(encoding="utf-8")) if args.settings else DEFAULTS
-    offered = {**vars(args), "output_dir": args.output, "settings": replace(settings, run_date=args.run_date)}
+    offered = {**vars(args), "output_dir": args.output, "settings": _settings(args)}
     accepted = {name: offered[name] for name in inspect.signature(args.job).parameters if name in offered}
 
     result = args.job(build_session(), args.input, **accepted)

@@ -97,11 +97,8 @@ def _records_of_upload() -> Column:
 
 def _is_declared_header(record: Column) -> Column:
     """Compare only the letters, since exporting programs differ in case, dots and padding."""
-
-    def letters(headers: Column) -> Column:
-        return F.transform(headers, lambda header: F.regexp_replace(F.lower(header), r"\P{L}", ""))
-
-    return letters(csv_fields(record)) == letters(F.lit(list(LAB_CSV_HEADERS.values())))
+    letters = F.transform(csv_fields(record), lambda header: F.regexp_replace(F.lower(header), r"\P{L}", ""))
+    return letters == F.lit([header.lower().replace(" ", "") for header in LAB_CSV_HEADERS.values()])
 
 
 def _record_fault() -> Column:

@@ -69,8 +69,8 @@ def extend_running_totals(
 ) -> DataFrame:
     """Apply, in date order, the daily loads that the stored running totals don't hold yet.
 
-    A load is applied once, and is recorded together with its rows. While submissions are still being entered
-    for today, set `last_load` to yesterday.
+    A load is recorded together with its rows and applied once, so rows that join it later are not picked up. While
+    submissions are still being entered for today, set `last_load` to yesterday.
     """
     table = running_totals_table(spark, output_folder(spark, output_dir))
     finished = [date.fromisoformat(step) for step in table.finished_steps()]

@@ -1,13 +1,16 @@
 """The reporting rules that differ from one deployment, or one day, to the next."""
 
 import tomllib
-from dataclasses import dataclass
+from dataclasses import dataclass, fields, replace
 from datetime import date
 
 
 @dataclass(frozen=True)
 class Cohort:
-    """A closed group that was tested once, belongs to no area and counts in the national total."""
+    """A closed group that was tested once, belongs to no area and counts in the national total.
+
+    The defaults are the repatriated travellers: their name in each feed, and their one set of results.
+    """
 
     lab_name: str = "Repatriated"
     case_name: str = "Repatriated travellers"
@@ -49,11 +52,18 @@ class Settings:
     trend_points: int = 14
     files_per_batch: int = 10_000
 
-    @classmethod
-    def from_toml(cls, text: str) -> "Settings":
-        """Read settings from TOML text. Keys left out keep their defaults; unknown keys are an error."""
+    def __post_init__(self) -> None:
+        for field in fields(self):
+            value, least = getattr(self, field.name), 0 if field.name == "window_lag" else 1
+            if not isinstance(value, field.type):
+                raise TypeError(f"{field.name} must be of type {field.type.__name__}, not {value!r}")
+            if field.type is int and value < least:
+                raise ValueError(f"{field.name} must be at least {least}, not {value}")
+
+    def with_toml(self, text: str) -> "Settings":
+        """These settings, changed by the keys in the TOML text. Unknown keys are an error."""
         values = tomllib.loads(text)
-        return cls(cohort=Cohort(**values.pop("cohort", {})), **values)
+        return replace(self, cohort=replace(self.cohort, **values.pop("cohort", {})), **values)
 
     @property
     def window_ages(self) -> range:

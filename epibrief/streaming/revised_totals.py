@@ -1,4 +1,8 @@
-"""National daily testing totals that follow revisions and withdrawals, in whatever order these arrive."""
+"""National daily testing totals that follow revisions and withdrawals, in whatever order these arrive.
+
+Each batch posts differences: a revision that takes effect is added to its day, and the version that it replaces is
+taken off the day it had.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,8 +13,8 @@ from epibrief.plans.lab.submissions import dated_submissions
 from epibrief.plans.upkeep.revisions import COUNTED_COLUMNS, deciding_revisions, originals_of
 from epibrief.settings import DEFAULTS, Settings
 from epibrief.sources.feeds import LAB_REPORTS, LAB_REVISIONS
-from epibrief.sources.store import StoredTable
-from epibrief.sources.workspace import cached, output_folder
+from epibrief.sources.store import BatchLog, StoredTable
+from epibrief.sources.workspace import output_folder
 from epibrief.streaming.runner import catch_up
 
 _FIGURES = ("submissions", "revised", "tests", "positives")
@@ -28,15 +32,15 @@ def postings(versions: DataFrame, sign: int, is_revision: bool) -> DataFrame:
     )
 
 
-def revision_postings(revisions: DataFrame, applied: DataFrame, reports: DataFrame) -> DataFrame:
-    """Add each new revision, and take off the version it replaces: an applied revision, or else the original."""
+def revision_postings(revisions: DataFrame, earlier: DataFrame, reports: DataFrame) -> DataFrame:
+    """Add each new revision, and take off what it replaces: the last `earlier` revision, or else the original."""
     ids = revisions.select("submission_id")
-    first_time = ids.join(applied, "submission_id", "left_anti")
+    replaced = deciding_revisions(earlier.join(ids, "submission_id", "left_semi"))
     in_reach = reports.where(F.col("submission_id") >= overall(ids, F.min("submission_id")))
-    originals = originals_of(in_reach, first_time)
+    originals = originals_of(in_reach, ids.join(earlier, "submission_id", "left_anti"))
     return (
         postings(revisions, +1, is_revision=True)
-        .unionByName(postings(applied.join(ids, "submission_id", "left_semi"), -1, is_revision=True))
+        .unionByName(postings(replaced, -1, is_revision=True))
         .unionByName(postings(originals, -1, is_revision=False))
     )
 
@@ -54,15 +58,15 @@ def stream_revised_totals(
     revisions = LAB_REVISIONS.stream(spark, input_dir, settings.files_per_batch)
     revisions = revisions.select(*COUNTED_COLUMNS, "revision_id", "withdrawn")
     totals = StoredTable(spark, f"{folder}/totals", _TOTALS_SCHEMA)
-    applied = StoredTable(spark, f"{folder}/applied_revisions", revisions.schema)
+    applied = BatchLog(spark, f"{folder}/applied_revisions", revisions.schema)
 
     def save_batch(batch: DataFrame, batch_id: int) -> None:
-        # The totals go first: they are worked out from the applied revisions as they were before this batch.
-        step, known = f"batch-{batch_id}", applied.read()
-        with cached(newer_than(deciding_revisions(batch), known, ["submission_id"], ["revision_id"])) as newer:
-            if step not in totals.finished_steps():
-                totals.write(_balance(totals.read().unionByName(revision_postings(newer, known, reports))), step)
-            applied.write(known.join(newer, "submission_id", "left_anti").unionByName(newer), step)
+        step = f"batch-{batch_id}"
+        if step not in totals.finished_steps():
+            earlier = applied.read(before=batch_id)
+            newer = newer_than(deciding_revisions(batch), earlier, ["submission_id"], ["revision_id"])
+            entries = revision_postings(applied.append(newer, batch_id), earlier, reports)
+            totals.write(_balance(totals.read().unionByName(entries)), step)
 
     if not totals.finished_steps():
         totals.write(_balance(postings(reports.distinct(), +1, is_revision=False)), step="seed")

@@ -102,6 +102,7 @@ def test_every_job_is_listed_and_documented(run, capsys):
     assert [name for name in all_jobs() if f"`{name}`" not in guide] == []
 
 
-def test_a_misspelled_setting_is_an_error():
-    with pytest.raises(TypeError, match="window_length"):
-        Settings.from_toml("window_length = 14")
+@pytest.mark.parametrize("line", ["window_length = 14", "window_days = 0", 'history_start = "2021-01-23"'])
+def test_an_unknown_or_unusable_setting_is_an_error(line):
+    with pytest.raises((TypeError, ValueError), match=line.split()[0]):
+        Settings().with_toml(line)

@@ -42,10 +42,11 @@ def densify(
     build and nothing to join.
     """
     in_order = timeline(day, entity)
-    spans = panel.withColumn("_place", F.array_position(days, F.col(day))).withColumns(
+    is_first, next_day = F.isnull(F.lag(day).over(in_order)), F.lead(day).over(in_order)
+    spans = panel.withColumns({"_is_first": is_first, "_next_day": next_day}).withColumns(
         {
-            "_from": F.when(F.row_number().over(in_order) == 1, 1).otherwise(F.col("_place")),
-            "_until": F.coalesce(F.lead("_place").over(in_order), F.array_size(days) + 1),
+            "_from": F.when(F.col("_is_first"), 1).otherwise(F.array_position(days, F.col(day))),
+            "_until": F.coalesce(F.array_position(days, F.col("_next_day")), F.array_size(days) + 1),
         }
     )
     cells = spans.withColumn("_day", F.explode(F.slice(days, "_from", F.col("_until") - F.col("_from"))))

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epibrief.functions.columns import constant_array
+from epibrief.functions.dates import day_literal
 from epibrief.functions.numbers import known_sum, strict_sum, strict_sums
 from epibrief.operators.ordering import number_rows
 from epibrief.operators.panel import densify, observed_days, to_date
@@ -42,15 +43,15 @@ def entity_panel(clamped: DataFrame, days: Column) -> DataFrame:
 
 def ordered_panel(clamped: DataFrame, entities: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The whole panel with cohort and total; `position` orders each day's rows as areas, cohort, total."""
-    all_areas = _all_areas(clamped, settings)
-    days = observed_days(all_areas)
+    all_areas, calendar = _all_areas(clamped, settings)
+    days = constant_array(calendar, "date")
     # The panel is dense, so the areas are numbered once instead of once per day.
     names = with_sort_rank(clamped.select("entity").distinct(), entities)
     positions = number_rows(names, ["sort_rank", "entity"]).select("entity", "position")
 
     areas_that_day = F.when(F.array_contains(days, F.col("report_date")), overall(positions, F.max("position")))
     place_after_areas = F.when(F.col("entity") == settings.total_name, 2).otherwise(1)
-    closing_rows = _cohort_and_total(all_areas, settings).withColumn(
+    closing_rows = _cohort_and_total(all_areas, calendar, settings).withColumn(
         "position", areas_that_day.otherwise(0) + place_after_areas
     )
     panel = entity_panel(clamped, days).join(positions, "entity").unionByName(closing_rows)
@@ -63,13 +64,14 @@ def recent_panel(clamped: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
     Running totals need all history, but not day by day: everything older is folded into one opening day
     before the shuffle.
     """
-    all_areas = _all_areas(clamped, settings)
-    last_day = all_areas.agg(F.greatest(F.max("report_date"), F.lit(settings.cohort.tested_on))).first()[0]
-    opening_day = (last_day or settings.run_date) - timedelta(days=settings.extract_days)
+    all_areas, calendar = _all_areas(clamped, settings)
+    last_day = max(_cohort_days(calendar, settings.cohort), default=settings.run_date)
+    opening_day = last_day - timedelta(days=settings.extract_days)
 
-    days = observed_days(_fold_history(all_areas, opening_day))
-    panel = entity_panel(_fold_history(clamped, opening_day), days)
-    return panel.unionByName(_cohort_and_total(all_areas, settings)).where(F.col("report_date") > opening_day)
+    folded = clamped.withColumn("report_date", F.greatest("report_date", day_literal(opening_day)))
+    days = constant_array([opening_day, *(day for day in calendar if day > opening_day)], "date")
+    panel = entity_panel(folded, days).unionByName(_cohort_and_total(all_areas, calendar, settings))
+    return panel.where(F.col("report_date") > day_literal(opening_day))
 
 
 def _reported_days(clamped: DataFrame) -> DataFrame:
@@ -90,13 +92,14 @@ def _with_running_totals(days: DataFrame) -> DataFrame:
     ).drop("all_positives")
 
 
-def _all_areas(clamped: DataFrame, settings: Settings) -> DataFrame:
-    """All areas as one entity, one row per day. It yields the calendar and the total without the dense panel."""
-    return checkpoint(_reported_days(clamped.withColumn("entity", F.lit(settings.total_name))))
+def _all_areas(clamped: DataFrame, settings: Settings) -> tuple[DataFrame, list[date]]:
+    """All areas as one entity with one row per day, and those days. The total needs no more than that."""
+    sums = checkpoint(_reported_days(clamped.withColumn("entity", F.lit(settings.total_name))))
+    return sums, sorted(day for (day,) in sums.select("report_date").collect())
 
 
-def _cohort_and_total(all_areas: DataFrame, settings: Settings) -> DataFrame:
-    cohort = _cohort_rows(all_areas, settings.cohort)
+def _cohort_and_total(all_areas: DataFrame, calendar: list[date], settings: Settings) -> DataFrame:
+    cohort = _cohort_rows(all_areas.sparkSession, calendar, settings.cohort)
     total = (
         _with_running_totals(all_areas)
         .unionByName(cohort, allowMissingColumns=True)
@@ -107,14 +110,17 @@ def _cohort_and_total(all_areas: DataFrame, settings: Settings) -> DataFrame:
     return cohort.unionByName(total, allowMissingColumns=True)
 
 
-def _cohort_rows(panel: DataFrame, cohort: Cohort) -> DataFrame:
-    """The cohort's tests on its own day, and its totals carried forward on each of the panel's days."""
-    own_days = constant_array([cohort.tested_on] if cohort.tested_on else [], "date")
-    days = F.array_union(F.collect_set("report_date"), own_days)
-    is_test_day = F.array_contains(own_days, F.col("report_date"))
+def _cohort_days(calendar: list[date], cohort: Cohort) -> list[date]:
+    return sorted({*calendar, cohort.tested_on} - {None})
+
+
+def _cohort_rows(spark: SparkSession, calendar: list[date], cohort: Cohort) -> DataFrame:
+    """The cohort's tests on its own day, and its totals carried forward on each of the calendar's days."""
+    days = constant_array(_cohort_days(calendar, cohort), "date")
+    is_test_day = F.col("report_date").eqNullSafe(cohort.tested_on)
     return (
-        panel.agg(days.alias("days"))
-        .select(F.lit(cohort.lab_name).alias("entity"), F.explode("days").alias("report_date"))
+        spark.range(1, numPartitions=1)
+        .select(F.lit(cohort.lab_name).alias("entity"), F.explode(days).alias("report_date"))
         .withColumns(
             {
                 "tests": F.when(is_test_day, cohort.tests).otherwise(0),
@@ -128,10 +134,6 @@ def _cohort_rows(panel: DataFrame, cohort: Cohort) -> DataFrame:
     )
 
 
-def _fold_history(df: DataFrame, opening_day: date) -> DataFrame:
-    return df.withColumn("report_date", F.greatest("report_date", F.lit(opening_day)))
-
-
 def daily_testing_panel(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give every area's testing on every reported day, with gaps flagged and running totals held over them."""
     clamped = clamp_corrections(spark, input_dir, settings)

@@ -1,12 +1,13 @@
 """Tests that areas probably performed on the days they didn't report.
 
 Tests are modelled as an entity's level times a day's level, fitted so that the observed cells of every entity
-and of every day add up to what was observed (iterative proportional fitting). Entity levels stay in Spark. Only
-the day levels, one number per calendar day, pass through Python between the iterations.
+and of every day add up to what was observed. Entity levels stay in Spark. Only the day levels, one number per
+calendar day, go through Python between the passes.
 """
 
-import logging
+from collections import deque
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,11 +18,10 @@ from epibrief.plans.lab.submissions import dated_reports
 from epibrief.sources.feeds import LAB_REPORTS
 from epibrief.sources.workspace import checkpoint
 
-logger = logging.getLogger(__name__)
-
 _TOLERANCE = 1e-10
-_MAX_ITERATIONS = 500
-_MEMORY = 20
+_MAX_PASSES = 2000
+_MAX_LOG_STEP = 3.0
+_MEMORY = 300
 
 
 def estimate_gaps(dated: DataFrame) -> DataFrame:
@@ -37,7 +37,8 @@ def estimate_gaps(dated: DataFrame) -> DataFrame:
         .groupBy("entity")
         .agg(F.sum("tests").alias("total"), F.collect_list("place").alias("places"))
     )
-    day_levels = constant_array(_fit_day_levels(entities, np.array(list(day_totals.values()), float)), "double")
+    totals = np.array(list(day_totals.values()), float)
+    day_levels = constant_array(fit_day_levels(partial(_fitted_day_totals, entities), totals), "double")
 
     gaps = F.array_except(F.sequence(F.array_min("places"), F.array_max("places")), "places")
     return (
@@ -51,43 +52,53 @@ def estimate_gaps(dated: DataFrame) -> DataFrame:
     )
 
 
+def fit_day_levels(fitted_totals: Callable[[np.ndarray], np.ndarray], totals: np.ndarray) -> np.ndarray:
+    """The day levels at which `fitted_totals` gives the observed `totals`.
+
+    The difference between the two is the gradient of a convex function of the log levels, which L-BFGS minimises.
+    That takes under ten passes as a rule. Rescaling entities and days in turn would need thousands wherever
+    parts of the panel have few days in common.
+    """
+    levels = totals / fitted_totals(np.ones_like(totals))
+    fitted, history, step = fitted_totals(levels), deque(maxlen=_MEMORY), None
+    for _ in range(_MAX_PASSES):
+        if np.allclose(fitted, totals, rtol=_TOLERANCE, atol=0):
+            return levels
+        if step is None:
+            step = _quasi_newton_step(fitted - totals, (fitted + totals) / 2, history)
+        trial = fitted_totals(levels * np.exp(step))
+        if (trial - totals) @ step > (totals - fitted) @ step / 2:
+            # The step overshot: the function already climbs at over half the rate at which it fell.
+            step /= 2
+            continue
+        if (trial - fitted) @ step > 0:
+            history.append((step, trial - fitted))
+        levels, fitted, step = levels * np.exp(step), trial, None
+    raise RuntimeError(f"The day levels did not settle in {_MAX_PASSES} passes.")
+
+
 def _entity_level(day_levels: Column) -> Column:
     """The level at which the entity's observed cells add up to its total."""
     return F.col("total") / F.aggregate("places", F.lit(0.0), lambda so_far, place: so_far + F.get(day_levels, place))
 
 
-def _fit_day_levels(entities: DataFrame, day_totals: np.ndarray) -> np.ndarray:
-    def refit(log_levels: np.ndarray) -> np.ndarray:
-        levelled = entities.withColumn("level", _entity_level(constant_array(np.exp(log_levels), "double")))
-        reporting = levelled.select("level", F.explode("places").alias("place")).groupBy("place").sum("level")
-        refitted = np.log(day_totals / [level for _, level in sorted(reporting.collect())])
-        return refitted - refitted.mean()
-
-    return np.exp(_fixed_point(refit, np.zeros(len(day_totals)))) if len(day_totals) else day_totals
-
+def _fitted_day_totals(entities: DataFrame, day_levels: np.ndarray) -> np.ndarray:
+    """One pass: what the observed cells of each day add up to, once every entity is levelled to its own total."""
+    levelled = entities.withColumn("level", _entity_level(constant_array(day_levels, "double")))
+    reporting = levelled.select("level", F.explode("places").alias("place")).groupBy("place").sum("level")
+    return day_levels * [level for _, level in sorted(reporting.collect())]
 
-def _fixed_point(step: Callable[[np.ndarray], np.ndarray], guess: np.ndarray) -> np.ndarray:
-    """Solve x = step(x) with Anderson acceleration, since every step is a pass over the data.
 
-    The next guess is the mix of the last results whose residuals cancel best. A mix that turns out much worse
-    than its predecessor is discarded in favour of a plain step, which always makes progress.
-    """
-    results: list[np.ndarray] = []
-    residuals: list[np.ndarray] = []
-    for _ in range(_MAX_ITERATIONS):
-        result = step(guess)
-        residual = result - guess
-        if np.abs(residual).max() < _TOLERANCE:
-            return result
-        if len(results) > 1 and not np.linalg.norm(residual) < 2 * np.linalg.norm(residuals[-1]):
-            guess, results, residuals = results[-1], [], []
-            continue
-        results, residuals = [*results[-_MEMORY:], result], [*residuals[-_MEMORY:], residual]
-        weights = np.linalg.lstsq(np.diff(residuals, axis=0).T, residual, rcond=None)[0]
-        correction = np.diff(results, axis=0).T @ weights
-        guess = result - correction / max(1.0, np.abs(correction).max())
-    logger.warning("The day levels had not settled after %d iterations.", _MAX_ITERATIONS)
-    return step(guess)
+def _quasi_newton_step(gradient: np.ndarray, curvature: np.ndarray, history: deque) -> np.ndarray:
+    """The L-BFGS direction, from earlier steps and the changes in gradient that they caused."""
+    weights = []
+    for step, change in reversed(history):
+        weights.append(step @ gradient / (step @ change))
+        gradient = gradient - weights[-1] * change
+    direction = gradient / curvature
+    for (step, change), weight in zip(history, reversed(weights), strict=True):
+        direction += step * (weight - change @ direction / (step @ change))
+    return -direction / max(1.0, np.abs(direction).max() / _MAX_LOG_STEP)
 
 
 def estimate_unreported_tests(spark: SparkSession, input_dir: str) -> DataFrame:

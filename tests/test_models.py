@@ -85,6 +85,19 @@ def test_gap_estimates_recover_the_truth_through_a_thin_chain_of_links(spark):
     assert_same_rows(estimates, expected, rel=1e-6)
 
 
+@pytest.mark.parametrize("seed", range(10))
+def test_day_levels_settle_when_areas_of_very_different_size_barely_overlap(seed):
+    random = np.random.default_rng(seed)
+    observed = np.abs(np.arange(60)[:, None] * 4 - np.arange(238)) <= 3
+    tests = np.ceil(np.exp(random.normal(3, 3, (60, 1)) + random.normal(0, 2, observed.shape))) * observed
+
+    def fitted_totals(levels: np.ndarray) -> np.ndarray:
+        return levels * (tests.sum(axis=1) / (observed @ levels) @ observed)
+
+    levels = unreported.fit_day_levels(fitted_totals, tests.sum(axis=0))
+    assert fitted_totals(levels) == pytest.approx(tests.sum(axis=0), rel=1e-9)
+
+
 def areas_frame(spark, counts):
     return frame(spark, "tests bigint, positives bigint", [(int(n), int(k)) for n, k in counts])
 

@@ -89,7 +89,7 @@ def _sorted_blocks(df: DataFrame, order_by: Sequence[ColumnOrName], partitions:
 
 
 def _block_summaries(blocks: DataFrame, *aggregates: Column) -> list[dict]:
-    """The aggregates of each block, in order. There are no more blocks than shuffle partitions."""
+    """The aggregates of each block, in order. A block is a partition, so there are few."""
     found = {row[_BLOCK]: row.asDict() for row in blocks.groupBy(_BLOCK).agg(*aggregates).collect()}
     return [found.get(block, {}) for block in range(max(found, default=-1) + 1)]
 

@@ -9,7 +9,6 @@ from epibrief.operators.chains import follow_chains
 from epibrief.operators.joins import look_up
 from epibrief.plans.lab.submissions import dated_submissions
 from epibrief.sources.feeds import DAILY_CASES, ENTITIES, ENTITY_ALIASES, LAB_REPORTS, POPULATION
-from epibrief.sources.workspace import checkpoint
 
 
 def current_names(aliases: DataFrame) -> DataFrame:
@@ -33,19 +32,22 @@ def suggest_listed_names(names: DataFrame, entities: DataFrame) -> DataFrame:
     """Keep the rows whose entity isn't listed, and add as `suggestion` a listed name that looks the same."""
     key = loose_name("entity").alias("key")
     listed = entities.select(key, "entity").groupBy("key").agg(F.min("entity").alias("suggestion"))
-    return names.join(entities, "entity", "left_anti").select("*", key).join(listed, "key", "left").drop("key")
+    return look_up(names.join(entities, "entity", "left_anti").select("*", key), [listed], ["key"]).drop("key")
 
 
-def with_listed_names(rows: DataFrame, aliases: DataFrame, entities: DataFrame) -> DataFrame:
-    """Replace each unlisted entity by the listed name that its renames lead to or, failing that, that it looks like."""
-    rows = checkpoint(rows)
+def listed_names(names: DataFrame, aliases: DataFrame, entities: DataFrame) -> DataFrame:
+    """For each unlisted entity, the `listed_name` that its renames lead to or, failing that, that it looks like."""
     listed = entities.select(F.col("entity").alias("current_name"))
     renames = current_names(aliases).join(listed, "current_name").withColumnRenamed("old_name", "entity")
-    replacements = (
-        suggest_listed_names(rows.select("entity").distinct(), entities)
+    return (
+        suggest_listed_names(names.select("entity").distinct(), entities)
         .join(renames, "entity", "left")
         .select("entity", F.coalesce("current_name", "suggestion").alias("listed_name"))
     )
+
+
+def rename_entities(rows: DataFrame, replacements: DataFrame) -> DataFrame:
+    """Replace each entity by its `listed_name`, if it has one."""
     renamed = look_up(rows, [replacements], ["entity"]).withColumn("entity", F.coalesce("listed_name", "entity"))
     return renamed.select(rows.columns)
 

@@ -12,7 +12,7 @@ from epibrief.operators.ordering import number_rows
 from epibrief.operators.selection import latest_per_key, overall
 from epibrief.operators.totals import row_counts
 from epibrief.plans.cases.feed import dated_cases
-from epibrief.plans.entities.aliases import with_listed_names
+from epibrief.plans.entities.aliases import listed_names, rename_entities
 from epibrief.plans.ingest.lab_files import accepted_records, repeated_files, screen_uploads
 from epibrief.plans.ingest.workbooks import RECORD_ORDER, case_sheet_records
 from epibrief.plans.upkeep.revisions import deciding_revisions
@@ -31,17 +31,18 @@ from epibrief.sources.store import VersionedFolder
 from epibrief.sources.workspace import output_folder
 
 
-def all_submissions(reports: DataFrame, revisions: DataFrame, files: DataFrame) -> DataFrame:
-    """The current version of each submission, once. Uploaded records are numbered on from the highest known id."""
-    unrevised = unmatched(reports.distinct(), revisions, ["submission_id"])
+def current_submissions(reports: DataFrame, revisions: DataFrame) -> DataFrame:
+    """The current version of each submission, once."""
     revised = deciding_revisions(revisions).where(~F.col("withdrawn")).select(reports.columns)
+    return unmatched(reports.distinct(), revisions, ["submission_id"]).unionByName(revised)
 
+
+def uploaded_submissions(files: DataFrame, known: DataFrame) -> DataFrame:
+    """The accepted records of each distinct upload, numbered on from the highest `known` submission id."""
     first_uploads = files.join(repeated_files(files), "file_id", "left_anti")
     records = number_rows(accepted_records(screen_uploads(first_uploads), "record_no"), ["file_id", "record_no"])
-    known_ids = reports.select("submission_id").union(revisions.select("submission_id"))
-    highest_id = overall(known_ids, F.coalesce(F.max("submission_id"), F.lit(0)))
-    uploaded = records.withColumn("submission_id", highest_id + F.col("position")).select(reports.columns)
-    return unrevised.unionByName(revised).unionByName(uploaded)
+    highest_id = overall(known, F.coalesce(F.max("submission_id"), F.lit(0)))
+    return LAB_REPORTS.conform(records.withColumn("submission_id", highest_id + F.col("position")))
 
 
 def all_case_rows(cases: DataFrame, exports: DataFrame) -> DataFrame:
@@ -67,7 +68,10 @@ def consolidated_lab_reports(spark: SparkSession, input_dir: str) -> DataFrame:
     reports, revisions, files, aliases, entities = (
         feed.read(spark, input_dir) for feed in (LAB_REPORTS, LAB_REVISIONS, LAB_FILES, ENTITY_ALIASES, ENTITIES)
     )
-    return with_listed_names(all_submissions(reports, revisions, files), aliases, entities)
+    versions = reports.unionByName(revisions.select(reports.columns))
+    uploaded = uploaded_submissions(files, versions)
+    replacements = listed_names(versions.unionByName(uploaded), aliases, entities)
+    return rename_entities(current_submissions(reports, revisions).unionByName(uploaded), replacements)
 
 
 def consolidated_daily_cases(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -75,7 +79,8 @@ def consolidated_daily_cases(spark: SparkSession, input_dir: str) -> DataFrame:
     cases, exports, aliases, entities = (
         feed.read(spark, input_dir) for feed in (DAILY_CASES, SHEET_EXPORTS, ENTITY_ALIASES, ENTITIES)
     )
-    return newest_case_rows(with_listed_names(all_case_rows(cases, exports), aliases, entities))
+    rows = all_case_rows(cases, exports)
+    return newest_case_rows(rename_entities(rows, listed_names(rows, aliases, entities)))
 
 
 def consolidate_feeds(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

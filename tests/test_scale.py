@@ -10,7 +10,16 @@ from epibrief.definitions import definition_files, sql_definition
 from epibrief.sources.feeds import DAILY_CASES, LAB_REPORTS
 from tests.event_log import EventLog
 from tests.made_up import BUSY, case_row, lab_row, rough_feeds
-from tests.support import AS_ON_A_CLUSTER, FEEDS, assert_matches_sql, configured, deliver, feed_rows
+from tests.support import (
+    AS_ON_A_CLUSTER,
+    FEEDS,
+    assert_matches_sql,
+    assert_same_rows,
+    configured,
+    deliver,
+    feed_rows,
+    rows_of,
+)
 
 HOT_ROWS = 12_000
 FILES = 8
@@ -103,6 +112,18 @@ def test_no_task_gets_a_hot_group_when_a_planned_broadcast_proves_too_large(spar
     assert work.most_records_shuffled_to_one_task() < HOT_ROWS
 
 
+@pytest.mark.parametrize("name", ["running_sum_by_submission", "frozen_cumulative_panel", "situation_figures"])
+def test_results_survive_the_loss_of_all_shuffle_output(spark, lopsided, event_log, name):
+    with configured(spark, LARGE_RUN):
+        result = all_jobs()[name](spark, lopsided)
+        before = rows_of(result)
+        environment = spark._jvm.org.apache.spark.SparkEnv.get()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        with event_log.recorded() as work:
+            assert_same_rows(result, before)
+    assert any(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in work.tasks)
+
+
 def test_the_checks_notice_bad_plans(spark, lopsided, event_log):
     reports = LAB_REPORTS.read(spark, lopsided)
     with event_log.recorded() as work:

@@ -1,4 +1,4 @@
-"""What the builders of the brief's tables return."""
+"""What the brief's tables have in common."""
 
 from typing import NamedTuple
 
@@ -15,3 +15,8 @@ class DisplayTable(NamedTuple):
 
     rows: DataFrame
     display: DataFrame
+
+
+def for_window(text: str, days: int) -> str:
+    """A published header or sentence about the seven-day window, reworded for a window of another length."""
+    return text.replace("7 days", f"{days} days")

@@ -7,7 +7,7 @@ from epibrief.functions.display import adaptive_percent, format_count, format_de
 from epibrief.functions.numbers import ratio
 from epibrief.operators.ordering import number_rows
 from epibrief.operators.reshape import with_headers
-from epibrief.plans.brief.display_table import DisplayTable
+from epibrief.plans.brief.display_table import DisplayTable, for_window
 from epibrief.plans.entities.dimension import with_sort_rank
 from epibrief.plans.lab.seven_day import seven_day_testing_summary
 from epibrief.settings import DEFAULTS, Settings
@@ -15,28 +15,28 @@ from epibrief.sources.feeds import ENTITIES
 from epibrief.sources.store import store_csv
 from epibrief.sources.workspace import output_folder
 
-# The published column headers, in order, and the two sentences. {days} is the length of the window.
+# The published column headers, in order, and the two sentences.
 HEADERS = {
     "location": "Jurisdiction",
     "population": "Population",
-    "tests": "Total tests performed in the past {days} days",
-    "positives": "Total Positive CASES reported in the past {days} days",
-    "positivity": "Percent test positives in the past {days} days",
+    "tests": "Total tests performed in the past 7 days",
+    "positives": "Total Positive CASES reported in the past 7 days",
+    "positivity": "Percent test positives in the past 7 days",
     "negatives_per_positive": "Number of NEGATIVE tests for each POSITIVE test",
     "interpretation": "Interpretation",
-    "tests_per_day": "Average number of tests performed per day (past {days} days)",
-    "tests_per_1000": "Average number of tests performed per day per 1,000 population (past {days} days)",
+    "tests_per_day": "Average number of tests performed per day (past 7 days)",
+    "tests_per_1000": "Average number of tests performed per day per 1,000 population (past 7 days)",
 }
-NO_CASES = "No new cases in past {days} days"
-ONE_POSITIVE_PER = "One positive for every %s tests conducted in the past {days} days"
+NO_CASES = "No new cases in past 7 days"
+ONE_POSITIVE_PER = "One positive for every %s tests conducted in the past 7 days"
 
 _THOUSANDS = " "
 
 
 def interpretation(positives: Column, ratio_text: Column, days: int) -> Column:
     """The sentence for a row. Unknown positives read like none, and an unknown ratio as 'NA'."""
-    one_per = F.format_string(ONE_POSITIVE_PER.format(days=days), F.coalesce(ratio_text, F.lit("NA")))
-    return F.when(positives != 0, one_per).otherwise(NO_CASES.format(days=days))
+    one_per = F.format_string(for_window(ONE_POSITIVE_PER, days), F.coalesce(ratio_text, F.lit("NA")))
+    return F.when(positives != 0, one_per).otherwise(for_window(NO_CASES, days))
 
 
 def build_lab_week_table(summary: DataFrame, entities: DataFrame, settings: Settings = DEFAULTS) -> DisplayTable:
@@ -61,7 +61,7 @@ def build_lab_week_table(summary: DataFrame, entities: DataFrame, settings: Sett
         format_decimal(per_day, 0, _THOUSANDS).alias("tests_per_day"),
         format_decimal(ratio(per_day, "population", per=1000), 2, _THOUSANDS).alias("tests_per_1000"),
     )
-    headers = {name: header.format(days=settings.window_days) for name, header in HEADERS.items()}
+    headers = {name: for_window(header, settings.window_days) for name, header in HEADERS.items()}
     return DisplayTable(rows, with_headers(rows, headers))
 
 

@@ -10,7 +10,7 @@ from epibrief.functions.display import format_count, format_decimal, format_perc
 from epibrief.functions.numbers import round_even
 from epibrief.operators.joins import look_up
 from epibrief.operators.reshape import with_headers
-from epibrief.plans.brief.display_table import DisplayTable
+from epibrief.plans.brief.display_table import DisplayTable, for_window
 from epibrief.plans.cases.rates import last_day_cases, per_100k
 from epibrief.plans.entities.dimension import in_display_order
 from epibrief.plans.lab.figures import current_lab_figures
@@ -64,7 +64,8 @@ def build_situation_table(
     ordered = in_display_order(figures, settings, then_by=["row_id"])
 
     counts = ("total_cases", "new_cases", "active_cases", "total_deaths", "cum_tests")
-    headers = {**HEADERS, "week_positivity": positivity_header(testing)}
+    headers = {name: for_window(header, settings.window_days) for name, header in HEADERS.items()}
+    headers["week_positivity"] = positivity_header(testing)
     rows = ordered.withColumns(
         {
             "location": relabel("entity", settings.total_name, settings.total_label),

@@ -44,8 +44,8 @@ def steady_feeds() -> dict[str, list]:
     }
 
 
-def published_tables(spark, folder, feeds: dict[str, list]) -> list[list[list[str]]]:
-    publish_daily_brief(spark, write_feeds(folder / "in", **feeds), str(folder))
+def published_tables(spark, folder, feeds: dict[str, list], settings=DEFAULTS) -> list[list[list[str]]]:
+    publish_daily_brief(spark, write_feeds(folder / "in", **feeds), str(folder), settings)
     edition = editions(spark, str(folder), RUN_DATE).newest()
     names = ("situation_table", "recent_days_matrix", "care_home_deaths_table")
     return [read_csv_parts(f"{edition}/csv/{name}") for name in names]
@@ -76,6 +76,17 @@ def test_the_three_tables_of_an_ordinary_day(spark, tmp_path):
     assert care[-1] == ["ALL", "2,600,000", "1,500", "1,204"]
 
 
+def test_period_lengths_change_both_figures_and_headers(spark, tmp_path):
+    feeds = steady_feeds()
+    feeds["lab_reports"].append(lab_row(AREAS[0], "2021-05-07", 16_000, 50))
+    longer = replace(DEFAULTS, window_days=14, window_lag=0, recent_days=3, total_label="All")
+
+    situation, recent, _ = published_tables(spark, tmp_path, feeds, longer)
+    assert situation[0][10] == "Average number of tests performed per day for last 14 days"
+    assert situation[1][10] == "2,000"
+    assert (situation[-1][0], shape(recent)) == ("All", (15, 7))
+
+
 def test_a_lagging_area_leaves_two_tables_and_widens_the_third(spark, tmp_path):
     feeds = steady_feeds()
     last_row = max((row for row in feeds["daily_cases"] if row["entity"] == AREAS[0]), key=lambda row: row["dated_at"])

@@ -17,6 +17,7 @@ from epibrief.functions.numbers import count_rows
 
 # Any other key holds about 1 percent of the rows at most. It gets no salt, but Spark can still split it.
 _MAX_HOT_KEYS = 100
+_MAX_BROADCAST_BYTES = 32 << 20
 
 
 def asof_join(
@@ -61,6 +62,17 @@ def salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: Lit
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def broadcast_if_small(saved: DataFrame, row_bytes: Column | int) -> DataFrame:
+    """Measure a saved table, and mark it for broadcast if it holds at most 32 MB. A larger one is shuffled.
+
+    So is every table in a session that has turned broadcasts by size off.
+    """
+    if saved.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return saved
+    (size,) = saved.agg(F.sum(F.lit(row_bytes))).first()
+    return F.broadcast(saved) if (size or 0) <= _MAX_BROADCAST_BYTES else saved
+
+
 def side_by_side(frames: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     """A full outer join of any number of frames, in one shuffle.
 

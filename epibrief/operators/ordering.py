@@ -13,6 +13,7 @@ can have such floods, give the number of `partitions`, which makes the blocks eq
 from collections.abc import Iterable, Mapping, Sequence
 from itertools import accumulate
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +28,20 @@ _ROW = "_row"
 _ROW_MASK = (1 << 33) - 1
 
 
+def stored_order(df: DataFrame) -> Column:
+    """A sort key for the order in which rows lie on disk: by file name, then by place in the file.
+
+    Spark itself hands out files largest first. Rows that don't come from one scan keep the order of their partitions.
+    """
+    in_partition = F.monotonically_increasing_id()
+    in_files = F.struct(F.input_file_name(), F.input_file_block_start(), in_partition)
+    try:
+        df.select(in_files)
+    except AnalysisException:
+        return in_partition
+    return in_files
+
+
 def number_rows(
     df: DataFrame, order_by: Sequence[ColumnOrName], name: str = "position", partitions: int | None = None
 ) -> DataFrame:

@@ -2,11 +2,14 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
+Save = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
@@ -36,6 +39,28 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.toDF(*df.columns).checkpoint()
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Save]:
+    """A function that saves rows as Parquet in the shared folder, and reads them back, until the block ends.
+
+    Unlike checkpoints, such tables are compressed, are read by column and tell Spark their true size. They lie in
+    a new folder of their own, which is removed afterwards: `checkpoint` whatever is to outlive the block.
+    """
+    folder = output_folder(spark, None)
+    numbers = count()
+
+    def save(df: DataFrame) -> DataFrame:
+        path = f"{folder}/table-{next(numbers)}"
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    try:
+        yield save
+    finally:
+        made = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        made.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(made, True)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Share the rows among the actions inside the block. Lost blocks are recomputed from their lineage."""

@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from epibrief.functions.dates import month_start
 from epibrief.operators.selection import latest_per_key
-from epibrief.plans.cases.feed import MEASURES, case_days
+from epibrief.plans.cases.feed import MEASURES, dated_cases
 from epibrief.plans.ingest.workbooks import RECORD_ORDER, load_case_sheets
 from epibrief.sources.feeds import DAILY_CASES, SHEET_EXPORTS
 from epibrief.sources.store import StoredTable
 from epibrief.sources.workspace import output_folder
 
 _KEYS = ["entity", "report_date"]
-_ORIGIN_TYPES = dict(zip(RECORD_ORDER, ("timestamp_ntz", "bigint", "int"), strict=True))
+# Where a row came from: an export's record or else a row of the feed. Nulls are lowest, so any export is newer.
+_ORIGIN_TYPES = dict(zip((*RECORD_ORDER, "row_id"), ("timestamp_ntz", "bigint", "int", "bigint"), strict=True))
 
 
 class CaseTable:
@@ -27,23 +28,25 @@ class CaseTable:
         self._table = StoredTable(spark, path, f"{schema}, month date", partition_by="month")
 
     def seed(self, cases: DataFrame) -> None:
-        """Fill the table from the case feed, unless an earlier run has."""
-        if not self._table.finished_steps():
-            no_origin = {name: F.lit(None).cast(data_type) for name, data_type in _ORIGIN_TYPES.items()}
-            self._table.write(_with_month(case_days(cases).withColumns(no_origin)), step="seed")
+        """Upsert the rows of the case feed. A feed that hasn't grown since the last time isn't read."""
+        if self._table.notes().get("feed_rows") != (feed_rows := cases.count()):
+            changes = _as_stored(latest_per_key(dated_cases(cases), _KEYS, ["row_id"]))
+            self._table.upsert(changes, _KEYS, newest_by=list(_ORIGIN_TYPES), notes={"feed_rows": feed_rows})
 
     def merge(self, records: DataFrame) -> None:
         """Upsert parsed sheet records. Loading them again, or in another order, gives the same table."""
-        changes = latest_per_key(records.select(*_KEYS, *RECORD_ORDER, *MEASURES), _KEYS, RECORD_ORDER)
-        self._table.upsert(_with_month(changes), _KEYS, newest_by=RECORD_ORDER)
+        changes = _as_stored(latest_per_key(records, _KEYS, RECORD_ORDER))
+        self._table.upsert(changes, _KEYS, newest_by=list(_ORIGIN_TYPES))
 
     def read(self) -> DataFrame:
         """The current figures; `export_id` is null where no export has replaced the feed's."""
         return self._table.read().select(*_KEYS, "export_id", *MEASURES)
 
 
-def _with_month(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("month", month_start("report_date"))
+def _as_stored(rows: DataFrame) -> DataFrame:
+    unknown = {name: F.lit(None).cast(kind) for name, kind in _ORIGIN_TYPES.items() if name not in rows.columns}
+    month = month_start("report_date").alias("month")
+    return rows.withColumns(unknown).select(*_KEYS, *_ORIGIN_TYPES, *MEASURES, month)
 
 
 def merge_case_exports(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epibrief.operators.joins import salted_join
+from epibrief.operators.joins import salted_join, unmatched
 from epibrief.operators.selection import latest_per_key
 from epibrief.sources.feeds import LAB_REPORTS, LAB_REVISIONS
 from epibrief.sources.store import StoredTable, clustered
@@ -40,34 +40,38 @@ class SubmissionTable:
         self._table = StoredTable(spark, path, schema, partition_by="shard")
 
     def seed(self, reports: DataFrame, ids_per_shard: int | None = None) -> None:
-        """Fill the table from the feed, unless an earlier run has. By default a large feed fills half the shards."""
-        if self._table.finished_steps():
+        """Add the feed's submissions that the table lacks. A feed that hasn't grown since the last time isn't read."""
+        notes, feed_rows = self._table.notes(), reports.count()
+        if notes.get("feed_rows") == feed_rows:
             return
-        if ids_per_shard is None:
-            lowest, highest = reports.agg(F.min("submission_id"), F.max("submission_id")).first()
-            ids_per_shard = max(((highest or 0) - (lowest or 0)) * 2 // _SHARDS, _MIN_IDS_PER_SHARD)
-        rows = reports.distinct().withColumns(
-            {"revision_id": F.lit(None).cast("bigint"), "withdrawn": F.lit(False), "shard": _shard(ids_per_shard)}
+        ids_per_shard = notes.get("ids_per_shard") or ids_per_shard or even_shard_length(reports)
+        added = unmatched(reports.distinct(), self._table.read(), ["submission_id"]) if notes else reports.distinct()
+        rows = added.withColumns(
+            {"revision_id": F.lit(None).cast("bigint"), "withdrawn": F.lit(False), "shard": shard(ids_per_shard)}
         )
-        self._table.write(clustered(rows, "shard"), step=f"seed-{ids_per_shard}")
+        notes = {"ids_per_shard": ids_per_shard, "feed_rows": feed_rows}
+        self._table.upsert(clustered(rows, "shard"), ["submission_id"], notes=notes)
 
     def merge(self, revisions: DataFrame) -> None:
         """Apply revisions. Applying them again, or in batches in any order, gives the same table."""
-        changes = deciding_revisions(revisions).drop("received_at").withColumn("shard", _shard(self._ids_per_shard()))
-        self._table.upsert(changes, ["submission_id"], newest_by=["revision_id"])
+        if not self._table.exists():
+            raise RuntimeError("Seed the table before merging revisions into it.")
+        changes = deciding_revisions(revisions).withColumn("shard", shard(self._table.notes()["ids_per_shard"]))
+        self._table.upsert(changes.drop("received_at"), ["submission_id"], newest_by=["revision_id"])
 
     def read(self) -> DataFrame:
         """The current submissions, raw; `revision_id` is null for those never revised."""
         return self._table.read().where(~F.col("withdrawn")).select("submission_id", "revision_id", *_VALUES)
 
-    def _ids_per_shard(self) -> int:
-        for step in self._table.finished_steps():
-            if step.startswith("seed-"):
-                return int(step.removeprefix("seed-"))
-        raise RuntimeError("Seed the table before merging revisions into it.")
 
+def even_shard_length(reports: DataFrame) -> int:
+    """The ids per shard at which a large feed fills half the shards."""
+    lowest, highest = reports.agg(F.min("submission_id"), F.max("submission_id")).first()
+    return max(((highest or 0) - (lowest or 0)) * 2 // _SHARDS, _MIN_IDS_PER_SHARD)
 
-def _shard(ids_per_shard: int) -> Column:
+
+def shard(ids_per_shard: int) -> Column:
+    """The partition of a `submission_id`."""
     return F.expr(f"pmod(submission_id div {ids_per_shard}, {_SHARDS})")
 
 

@@ -1,7 +1,8 @@
 """Stored running totals, extended one daily load at a time.
 
 A load holds the submissions entered on one day, whichever days they report on. A late one raises its entity's
-totals from its own day onward, so a load can restate history.
+totals from its own day onward, so a load can restate history. Rows can also join a load after it was applied. So each
+stored row keeps what every load has added to it, and a run applies the difference between that and the feed.
 """
 
 from datetime import date
@@ -10,44 +11,55 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epibrief.functions.dates import day_literal, month_start, parse_day
-from epibrief.functions.numbers import known_sums
+from epibrief.functions.numbers import countable, known_sums
 from epibrief.operators.panel import to_date
 from epibrief.plans.lab.submissions import dated_submissions
-from epibrief.plans.lab.tallies import counted_days
 from epibrief.sources.feeds import LAB_REPORTS
 from epibrief.sources.store import StoredTable
 from epibrief.sources.workspace import checkpoint, output_folder
 
 FIRST_LOAD = date(2021, 5, 17)
 
+_AMOUNTS = ("submissions", "tests", "positives")
 _SCHEMA = (
     "entity string, report_date date, tests bigint, positives bigint, cum_tests bigint, cum_positives bigint, "
-    "last_load date, month date"
+    "last_load date, applied array<struct<load date, submissions bigint, tests bigint, positives bigint>>, month date"
 )
 
 
 def running_totals_table(spark: SparkSession, output_dir: str) -> StoredTable:
-    """The stored totals, partitioned by month. Its finished steps are the loads that it holds."""
+    """The stored totals, partitioned by month. Its note `loads` lists the loads that it holds."""
     return StoredTable(spark, f"{output_dir}/running_totals", _SCHEMA, partition_by="month")
 
 
-def daily_loads(reports: DataFrame, first_load: date) -> DataFrame:
-    """Tests and positives per entity, day and `load`. The first load takes all earlier and undated entries."""
+def load_entries(reports: DataFrame, first_load: date) -> DataFrame:
+    """What each submission adds to its entity, day and `load`. The first load takes all earlier and undated entries."""
     load = F.greatest(parse_day("updated_at"), F.lit(first_load))
-    return counted_days(dated_submissions(reports).withColumn("load", load), "load")
+    amounts = (F.lit(1), countable("tests"), countable("positives"))
+    entries = dated_submissions(reports).select("entity", "report_date", load, *amounts)
+    return entries.toDF("entity", "report_date", "load", *_AMOUNTS)
 
 
-def restate_from(stored: DataFrame, load: DataFrame, first_month: date) -> DataFrame:
-    """The table's rows from `first_month` on, with the load added.
+def outstanding(entries: DataFrame, stored: DataFrame) -> DataFrame:
+    """By entity, day and load, the amounts by which the entries differ from what the table has applied."""
+    taken_back = _applied(stored).withColumns({name: -F.col(name) for name in _AMOUNTS})
+    return _summed(entries.unionByName(taken_back)).where(" or ".join(f"{name} != 0" for name in _AMOUNTS))
+
+
+def restate_from(stored: DataFrame, differences: DataFrame, first_month: date) -> DataFrame:
+    """The table's rows from `first_month` on, with the differences applied.
 
     An entity's earlier rows are reduced to one opening balance before the shuffle; it has a null day, so it
     sorts first.
     """
-    rows = stored.unionByName(load.withColumnRenamed("load", "last_load"), allowMissingColumns=True)
     day = F.when(F.col("report_date") >= day_literal(first_month), F.col("report_date"))
+    applied = F.sort_array(F.collect_list(F.struct("load", *_AMOUNTS))).alias("applied")
     return (
-        rows.groupBy("entity", day.alias("report_date"))
-        .agg(*known_sums("tests", "positives"), F.max("last_load").alias("last_load"))
+        _summed(_applied(stored).unionByName(differences).withColumn("report_date", day))
+        .where("submissions > 0")
+        .repartition("entity")
+        .groupBy("entity", "report_date")
+        .agg(*known_sums("tests", "positives"), F.max("load").alias("last_load"), applied)
         .withColumns(
             {
                 "cum_tests": F.sum("tests").over(to_date()),
@@ -60,6 +72,14 @@ def restate_from(stored: DataFrame, load: DataFrame, first_month: date) -> DataF
     )
 
 
+def _applied(stored: DataFrame) -> DataFrame:
+    return stored.select("entity", "report_date", F.inline("applied"))
+
+
+def _summed(entries: DataFrame) -> DataFrame:
+    return entries.groupBy("entity", "report_date", "load").agg(*known_sums(*_AMOUNTS))
+
+
 def extend_running_totals(
     spark: SparkSession,
     input_dir: str,
@@ -67,18 +87,20 @@ def extend_running_totals(
     first_load: date = FIRST_LOAD,
     last_load: date = date.max,
 ) -> DataFrame:
-    """Apply, in date order, the daily loads that the stored running totals don't hold yet.
+    """Apply, in date order, whatever the stored running totals lack of each daily load up to `last_load`.
 
-    A load is recorded together with its rows and applied once, so rows that join it later are not picked up. While
-    submissions are still being entered for today, set `last_load` to yesterday.
+    The result equals a full rebuild, however often the job is stopped or rerun and whichever loads new rows join.
     """
     table = running_totals_table(spark, output_folder(spark, output_dir))
-    finished = [date.fromisoformat(step) for step in table.finished_steps()]
-    loads = daily_loads(LAB_REPORTS.read(spark, input_dir), first_load)
-    pending = checkpoint(loads.where((F.col("load") <= last_load) & ~F.col("load").isin(finished)))
+    differences = outstanding(load_entries(LAB_REPORTS.read(spark, input_dir), first_load), table.read())
+    pending = checkpoint(differences.where(F.col("load") <= last_load))
 
     # One row per load, so at most one per calendar day.
     for load, first_day in sorted(pending.groupBy("load").agg(F.min("report_date")).collect()):
-        rows = restate_from(table.read(), pending.where(F.col("load") == load), first_day.replace(day=1))
-        table.write(rows, step=load.isoformat())
-    return table.read().drop("month")
+        first_month = first_day.replace(day=1)
+        table.write(
+            restate_from(table.read(), pending.where(F.col("load") == day_literal(load)), first_month),
+            notes={"loads": sorted({*table.notes().get("loads", ()), load.isoformat()})},
+            replacing=[month for month in table.partitions() if month >= first_month.isoformat()],
+        )
+    return table.read().drop("applied", "month")

@@ -49,13 +49,13 @@ def revision_effects(reports: DataFrame, revisions: DataFrame) -> DataFrame:
 
 
 def apply_effects(stored: DataFrame, effects: DataFrame) -> DataFrame:
-    """The touched entity-weeks, each with its stored totals as `before` and its new ones as `totals`."""
+    """The touched entity-weeks, each with its totals `before` any revision and its current `totals`."""
     zeros = F.struct(*(F.lit(0).cast("bigint").alias(name) for name in _PARTS))
     revised = F.struct(*((F.col(f"unrevised.{name}") + F.col(f"effect.{name}")).alias(name) for name in _PARTS))
     return (
-        effects.join(stored.select(*_KEYS, "unrevised", F.struct(*_TOTALS).alias("before")), _KEYS, "left")
-        .withColumns({"unrevised": F.coalesce("unrevised", zeros), "before": F.coalesce("before", _totals(zeros))})
-        .select(*_KEYS, "unrevised", "before", _totals(revised).alias("totals"))
+        effects.join(stored.select(*_KEYS, "unrevised"), _KEYS, "left")
+        .withColumn("unrevised", F.coalesce("unrevised", zeros))
+        .select(*_KEYS, "unrevised", _totals(F.col("unrevised")).alias("before"), _totals(revised).alias("totals"))
     )
 
 
@@ -84,17 +84,18 @@ def _as_stored(weeks: DataFrame) -> DataFrame:
 
 
 def refresh_weekly_totals(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Update the stored weekly totals of the entity-weeks that revisions touch, and list those that changed.
+    """Update the stored weekly totals that revisions touch, and list those that differ from the unrevised feed.
 
-    The first run fills the table from the lab feed, which is the fixed starting point from then on.
+    The list is the same on every run, also after a stop, while only totals that the table lacks are written. The
+    weeks are summed from the lab feed on the first run, and again only if the feed has grown.
     """
     reports, revisions = LAB_REPORTS.read(spark, input_dir), LAB_REVISIONS.read(spark, input_dir)
     table = weekly_totals_table(spark, output_folder(spark, output_dir))
-    if not table.finished_steps():
-        table.write(unrevised_totals(reports), step="seed")
+    if table.notes().get("feed_rows") != (feed_rows := reports.count()):
+        table.write(unrevised_totals(reports), {"feed_rows": feed_rows}, replacing=table.partitions())
 
     touched = checkpoint(apply_effects(table.read(), revision_effects(reports, revisions)))
+    table.upsert(_as_stored(touched), _KEYS)
     changed = touched.where(~F.equal_null("before", "totals"))
-    table.upsert(_as_stored(changed), _KEYS)
     states = {"before": F.col("before"), "after": F.col("totals")}
     return changed.select(*_KEYS, *(states[when][name].alias(f"{name}_{when}") for name in _TOTALS for when in states))

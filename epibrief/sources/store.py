@@ -1,13 +1,15 @@
 """Outputs that survive a stop at any moment, because nothing is ever overwritten or removed.
 
-Every write goes to a new `version=N` folder, which counts only once its `_FINISHED` marker exists. Readers
-take the newest finished version, partition by partition. So a job can read the table it is replacing, a
-stopped write is invisible, and a rerun simply writes the next version. Each folder has one writer at a time.
+Every write goes to a new `version=N` folder, which counts only once its `_FINISHED` marker exists. So a job can read
+the table it is replacing, a stopped write is invisible, and a rerun simply writes the next version. The manifest of a
+table's newest version says where each current partition lies, so a read costs the same however many came before.
+Each folder has one writer at a time.
 """
 
-from collections.abc import Collection, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
-from typing import NamedTuple
+import json
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from contextlib import ExitStack, closing, contextmanager
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,14 +18,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 from epibrief.operators.selection import newer_than
 from epibrief.sources.workspace import cached
 
-_MARKER = "_FINISHED."
-
-
-class Version(NamedTuple):
-    """A finished write: its folder, and the step of the job that made it."""
-
-    path: str
-    step: str
+_MARKER = "_FINISHED"
+_MANIFEST = "_MANIFEST.json"
 
 
 class VersionedFolder:
@@ -33,30 +29,63 @@ class VersionedFolder:
         self._as_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._as_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
         self.path = self._files.makeQualified(self._as_path(path)).toString()
+        self._last_seen: int | None = None
 
     def find(self, pattern: str) -> list[str]:
         """The paths inside the folder that match a glob pattern, sorted."""
         matches = self._files.globStatus(self._as_path(f"{self.path}/{pattern}")) or []
         return sorted(match.getPath().toString() for match in matches)
 
-    def finished(self) -> list[Version]:
-        """The finished versions, oldest first."""
-        return [Version(*marker.rsplit(f"/{_MARKER}", 1)) for marker in self.find(f"version=*/{_MARKER}*")]
+    def last_finished(self) -> str | None:
+        """The path of the newest finished version, if there is one."""
+        versions = map(self._version, range(self._last_begun(), 0, -1))
+        return next((path for path in versions if self.exists(f"{path}/{_MARKER}")), None)
 
     def newest(self) -> str:
         """The path of the newest finished version."""
-        versions = self.finished()
-        if not versions:
-            raise FileNotFoundError(f"No finished version in {self.path}")
-        return versions[-1].path
+        if path := self.last_finished():
+            return path
+        raise FileNotFoundError(f"No finished version in {self.path}")
 
     @contextmanager
-    def new_version(self, step: str = "write") -> Iterator[str]:
+    def new_version(self) -> Iterator[str]:
         """Give the block an unused path to fill, and mark it finished if the block ends without error."""
-        last = max((int(path.rpartition("=")[2]) for path in self.find("version=*")), default=0)
-        path = f"{self.path}/version={last + 1:08d}"
+        path = self._version(self._last_begun() + 1)
         yield path
-        self._files.create(self._as_path(f"{path}/{_MARKER}{step}"), False).close()
+        self.write_text(f"{path}/{_MARKER}", "")
+
+    def exists(self, path: str) -> bool:
+        """Whether there is such a file or folder."""
+        return self._files.exists(self._as_path(path))
+
+    def read_text(self, path: str) -> str:
+        """The content of a small file."""
+        with closing(self._files.open(self._as_path(path))) as file:
+            return bytes(file.readAllBytes()).decode()
+
+    def write_text(self, path: str, text: str) -> None:
+        """Make a small file, which must not exist yet."""
+        with closing(self._files.create(self._as_path(path), False)) as file:
+            file.write(text.encode())
+
+    def _last_begun(self) -> int:
+        """The highest number in use. The folder is listed once; later calls only look for the next numbers."""
+        if not (self._last_seen and self.exists(self._version(self._last_seen))):
+            self._last_seen = max((int(path.rpartition("=")[2]) for path in self.find("version=*")), default=0)
+        while self.exists(self._version(self._last_seen + 1)):
+            self._last_seen += 1
+        return self._last_seen
+
+    def _version(self, number: int) -> str:
+        return f"{self.path}/version={number:08d}"
+
+
+class _State(NamedTuple):
+    """A table's newest version, the folder of each partition relative to the table, and the writer's notes."""
+
+    version: str | None
+    partitions: dict[str, str]
+    notes: dict[str, Any]
 
 
 class StoredTable:
@@ -78,32 +107,43 @@ class StoredTable:
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._partition_by = partition_by
 
-    def finished_steps(self) -> set[str]:
-        """The steps whose writes finished. A step and its rows become visible together."""
-        return {version.step for version in self._folder.finished()}
+    def exists(self) -> bool:
+        """Whether any write has finished."""
+        return self._folder.last_finished() is not None
+
+    def notes(self) -> dict[str, Any]:
+        """What writes have noted about their progress. Notes and their rows become visible together."""
+        return self._state().notes
 
     def partitions(self) -> dict[str, str]:
         """The current folder of each partition, by the partition's value as text."""
-        finished = {version.path for version in self._folder.finished()}
-        folders = [path for path in self._folder.find("version=*/*=*") if path.rpartition("/")[0] in finished]
-        return {path.rpartition("=")[2]: path for path in folders}
+        return {value: f"{self._folder.path}/{folder}" for value, folder in self._state().partitions.items()}
+
+    def partitions_of(self, df: DataFrame) -> list[object] | None:
+        """The partition values that the rows have, or None for a table without partitions."""
+        if self._partition_by is None:
+            return None
+        return [row[0] for row in df.select(self._partition_by).distinct().collect()]
 
     def superseded(self) -> list[str]:
-        """The files and folders that new readers no longer need, for a retention job to remove.
+        """The folders that new readers no longer need, for a retention job to remove while no job uses the table.
 
         Age is no guide here: an old version can still hold a current partition.
         """
         newest, current = self._folder.newest(), set(self.partitions().values())
-        older = (path for path in self._folder.find("version=*/[^_.]*") if path.rpartition("/")[0] < newest)
-        return [path for path in older if path not in current]
+        in_use = {path.rpartition("/")[0] for path in current}
+        versions = [path for path in self._folder.find("version=*") if path < newest and path not in in_use]
+        partitions = [path for path in self._folder.find("version=*/*=*") if path.rpartition("/")[0] in in_use]
+        return sorted({*versions, *partitions} - current)
 
     def read(self, only: Collection[object] | None = None) -> DataFrame:
         """The current rows, of `only` these partition values if given. Later writes don't affect the result."""
-        if partitions := self.partitions():
+        version, partitions, _ = self._state()
+        if partitions:
             wanted = partitions.keys() if only is None else {str(value) for value in only}
-            paths = [path for value, path in partitions.items() if value in wanted]
+            paths = [f"{self._folder.path}/{folder}" for value, folder in partitions.items() if value in wanted]
         else:
-            paths = [version.path for version in self._folder.finished()[-1:]]
+            paths = [version] if version else []
         if not paths:
             return self._no_rows()
         reader = self._spark.read.option("basePath", self._folder.path)
@@ -111,31 +151,44 @@ class StoredTable:
             return reader.parquet(*paths).drop("version")
         return reader.schema(self._schema).parquet(*paths).select(self._schema.names)
 
-    def write(self, df: DataFrame, step: str = "write") -> None:
-        """Replace the table, or the partitions that `df` has rows for."""
-        with self._folder.new_version(step) as path:
-            df.write.parquet(path, partitionBy=self._partition_by)
-
-    def upsert(self, changes: DataFrame, keys: Sequence[str], newest_by: Sequence[str] = ()) -> None:
-        """Insert or replace rows by key, rewriting only the partitions that change.
+    def write(self, df: DataFrame, notes: Mapping[str, Any] | None = None, replacing: Collection[object] = ()) -> None:
+        """Replace the table, or the partitions that `df` has rows for. Those in `replacing` go even if it has none."""
+        before, gone = self._state(), {str(value) for value in replacing}
+        partitions = {value: folder for value, folder in before.partitions.items() if value not in gone}
+        with self._folder.new_version() as version:
+            df.write.parquet(version, partitionBy=self._partition_by)
+            for path in self._folder.find(f"{version.rpartition('/')[2]}/*=*"):
+                partitions[path.rpartition("=")[2]] = path.removeprefix(f"{self._folder.path}/")
+            manifest = {"partitions": partitions if self._partition_by else {}, "notes": before.notes | (notes or {})}
+            self._folder.write_text(f"{version}/{_MANIFEST}", json.dumps(manifest))
+
+    def upsert(
+        self,
+        changes: DataFrame,
+        keys: Sequence[str],
+        newest_by: Sequence[str] = (),
+        notes: Mapping[str, Any] | None = None,
+    ) -> None:
+        """Insert or replace rows by key. Only partitions that really change are rewritten, which may be none.
 
         `changes` has one row per key, and a key's partition never changes. With `newest_by`, a change counts only
-        if it is greater in these columns than the stored row.
+        if it is greater in these columns than the stored row; otherwise, if it differs from that row.
         """
-        if not self._folder.finished():
-            self.write(changes, "upsert")
+        if not self.exists():
+            self.write(changes, notes)
             return
         with ExitStack() as caches:
-            stored = self.read(only=self._partitions_of(caches.enter_context(cached(changes))))
-            if newest_by:
-                changes = caches.enter_context(cached(newer_than(changes, stored, keys, newest_by)))
-            untouched = stored.join(changes, list(keys), "left_anti")
-            self.write(clustered(untouched.unionByName(changes), self._partition_by), "upsert")
-
-    def _partitions_of(self, df: DataFrame) -> list[object] | None:
-        if self._partition_by is None:
-            return None
-        return [row[0] for row in df.select(self._partition_by).distinct().collect()]
+            rivals = self.read(only=self.partitions_of(caches.enter_context(cached(changes))))
+            effective = newer_than(changes, rivals, keys, newest_by) if newest_by else _not_among(changes, rivals)
+            if not caches.enter_context(cached(effective)).isEmpty() or notes:
+                untouched = self.read(only=self.partitions_of(effective)).join(effective, list(keys), "left_anti")
+                self.write(clustered(untouched.unionByName(effective), self._partition_by), notes)
+
+    def _state(self) -> _State:
+        version = self._folder.last_finished()
+        if version is None or not self._folder.exists(f"{version}/{_MANIFEST}"):
+            return _State(version, {}, {})
+        return _State(version, **json.loads(self._folder.read_text(f"{version}/{_MANIFEST}")))
 
     def _no_rows(self) -> DataFrame:
         if self._schema is None:
@@ -145,20 +198,46 @@ class StoredTable:
 
 
 class BatchLog:
-    """A table that grows by numbered batches. A batch that is added again replaces itself, so replays are safe."""
+    """A table that grows by numbered batches. The last batch replaces itself if added again, so replays are safe.
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    Every `fan_in` earlier batches are compacted into one, every `fan_in` of those into one, and so on. The number of
+    folders, and of times that a row is rewritten, then grows only with the logarithm of the number of batches.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, fan_in: int = 16):
         with_batch = StructType([*schema, StructField("batch_id", LongType())])
         self._table = StoredTable(spark, path, with_batch, partition_by="batch_id")
+        self._fan_in = max(fan_in, 2)
 
     def append(self, df: DataFrame, batch_id: int) -> DataFrame:
         """Add the batch, and return its rows as stored."""
-        self._table.write(df.withColumn("batch_id", F.lit(batch_id)), f"batch-{batch_id}")
+        span = 1
+        while batch_id and batch_id % (span * self._fan_in) == 0:
+            span *= self._fan_in
+        self.compact(range(batch_id - span, batch_id))
+        self._table.write(df.withColumn("batch_id", F.lit(batch_id)), replacing=[batch_id])
         return self._table.read(only=[batch_id]).drop("batch_id")
 
+    def compact(self, batch_ids: range) -> None:
+        """Merge these batches, none of which may be replayed any more, into the last of them."""
+        stored = [batch_id for batch_id in self._batch_ids() if batch_id in batch_ids]
+        if len(stored) > 1:
+            merged = self._table.read(only=stored).withColumn("batch_id", F.lit(max(stored)))
+            self._table.write(merged, replacing=stored)
+
     def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all batches, or of those numbered below `before`."""
-        return self._table.read(only=None if before is None else range(before)).drop("batch_id")
+        """The rows of all batches, or of those `before` the one that is being added."""
+        wanted = None if before is None else [batch_id for batch_id in self._batch_ids() if batch_id < before]
+        return self._table.read(only=wanted).drop("batch_id")
+
+    def _batch_ids(self) -> list[int]:
+        return list(map(int, self._table.partitions()))
+
+
+def returns_stored_rows(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Mark a job whose result is a table that it keeps in its output folder, so that nobody stores it again."""
+    job.returns_stored_rows = True
+    return job
 
 
 def clustered(df: DataFrame, partition_by: str | None) -> DataFrame:
@@ -188,3 +267,8 @@ def store_csv(df: DataFrame, path: str) -> None:
     """Save the rows as the new CSV version at `path`."""
     with VersionedFolder(df.sparkSession, path).new_version() as version:
         write_csv(df, version)
+
+
+def _not_among(rows: DataFrame, known: DataFrame) -> DataFrame:
+    same = [F.col(f"rows.{name}").eqNullSafe(F.col(f"known.{name}")) for name in rows.columns]
+    return rows.alias("rows").join(known.alias("known"), same, "left_anti")

@@ -61,14 +61,13 @@ def stream_revised_totals(
     applied = BatchLog(spark, f"{folder}/applied_revisions", revisions.schema)
 
     def save_batch(batch: DataFrame, batch_id: int) -> None:
-        step = f"batch-{batch_id}"
-        if step not in totals.finished_steps():
+        if batch_id > totals.notes().get("last_batch", -1):
             earlier = applied.read(before=batch_id)
             newer = newer_than(deciding_revisions(batch), earlier, ["submission_id"], ["revision_id"])
             entries = revision_postings(applied.append(newer, batch_id), earlier, reports)
-            totals.write(_balance(totals.read().unionByName(entries)), step)
+            totals.write(_balance(totals.read().unionByName(entries)), {"last_batch": batch_id})
 
-    if not totals.finished_steps():
-        totals.write(_balance(postings(reports.distinct(), +1, is_revision=False)), step="seed")
+    if not totals.exists():
+        totals.write(_balance(postings(reports.distinct(), +1, is_revision=False)))
     catch_up(revisions, folder, save_batch)
     return totals.read()

@@ -54,9 +54,8 @@ def stream_cumulative_totals(
     table = StoredTable(spark, f"{folder}/totals", _TOTALS_SCHEMA)
 
     def save_batch(batch: DataFrame, batch_id: int) -> None:
-        step = f"batch-{batch_id}"
-        if step not in table.finished_steps():
-            table.write(add_to_totals(table.read(), batch), step)
+        if batch_id > table.notes().get("last_batch", -1):
+            table.write(add_to_totals(table.read(), batch), {"last_batch": batch_id})
 
     submissions = dated_submissions(LAB_REPORTS.stream(spark, input_dir, settings.files_per_batch))
     catch_up(submissions.select("entity", "report_date", "tests", "positives"), folder, save_batch)

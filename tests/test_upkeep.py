@@ -1,6 +1,7 @@
 """Stored tables end up the same whatever the order of their changes, and wherever a run is stopped."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -13,13 +14,17 @@ from epibrief.plans.upkeep.running_totals import extend_running_totals, running_
 from epibrief.plans.upkeep.weekly_totals import refresh_weekly_totals, unrevised_totals, weekly_totals_table
 from epibrief.sources.feeds import DAILY_CASES, LAB_REPORTS, LAB_REVISIONS, POPULATION, SHEET_EXPORTS
 from epibrief.sources.store import StoredTable
-from tests.made_up import days, lab_row, rough_feeds
+from tests.made_up import case_row, days, lab_row, rough_feeds
 from tests.plain_csv import leading_day
 from tests.support import Stopped, assert_matches_sql, assert_same_rows, deliver, feed_rows, frame, write_feeds
 
 pytestmark = pytest.mark.side_by_side
 
 
+def data_files(folder: Path) -> set[Path]:
+    return set(folder.rglob("*.parquet"))
+
+
 @pytest.mark.parametrize(
     ("job", "write", "finished"),
     [
@@ -27,6 +32,7 @@ pytestmark = pytest.mark.side_by_side
         (merge_lab_revisions, 2, False),
         (merge_lab_revisions, 2, True),
         (refresh_weekly_totals, 2, False),
+        (refresh_weekly_totals, 2, True),
         (extend_running_totals, 2, False),
         (extend_running_totals, 3, True),
     ],
@@ -57,13 +63,36 @@ def test_revisions_can_be_merged_newest_first_and_twice(spark, rough, tmp_path):
 def test_a_merge_rewrites_only_the_shards_it_touches(spark, tmp_path):
     table = SubmissionTable(spark, str(tmp_path))
     table.seed(frame(spark, LAB_REPORTS, [lab_row("A", None, 1, submission_id=n) for n in range(40)]), ids_per_shard=10)
+    old = [{"revision_id": n, "submission_id": n, "withdrawn": False} for n in range(0, 40, 3)]
+    table.merge(frame(spark, LAB_REVISIONS, old))
     before = StoredTable(spark, str(tmp_path)).partitions()
-    table.merge(frame(spark, LAB_REVISIONS, [{"revision_id": 1, "submission_id": 35, "withdrawn": True}]))
+    table.merge(frame(spark, LAB_REVISIONS, [*old, {"revision_id": 99, "submission_id": 35, "withdrawn": True}]))
     after = StoredTable(spark, str(tmp_path)).partitions()
     assert [shard for shard in after if after[shard] != before[shard]] == ["3"]
     assert table.read().count() == 39
 
 
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (merge_lab_revisions, "lab_submissions"),
+        (merge_case_exports, "case_days"),
+        (refresh_weekly_totals, "weekly_totals"),
+        (extend_running_totals, "running_totals"),
+    ],
+)
+def test_a_rerun_writes_no_rows_until_the_feed_grows(spark, tmp_path, job, table):
+    feeds, out = write_feeds(tmp_path / "in", **rough_feeds(seed=5)), tmp_path / "out"
+    first = job(spark, feeds, str(out))
+    written = data_files(out / table)
+    assert_same_rows(job(spark, feeds, str(out)), first)
+    assert data_files(out / table) == written != set()
+
+    deliver(feeds, LAB_REPORTS, [lab_row("Ashby", "2021-03-03", 7, 1)])
+    deliver(feeds, DAILY_CASES, [case_row("Ashby", day, total_cases=7) for day in ("2021-05-01", "2021-05-20")])
+    assert_same_rows(job(spark, feeds, str(out)), job(spark, feeds))
+
+
 def test_exports_can_be_merged_newest_first_and_twice(spark, rough, tmp_path):
     table = CaseTable(spark, f"{tmp_path}/cases")
     table.seed(DAILY_CASES.read(spark, rough))
@@ -77,10 +106,10 @@ def test_refreshing_as_revisions_come_in_equals_a_full_rebuild(spark, tmp_path):
     feeds = rough_feeds(seed=3)
     revisions = feeds.pop("lab_revisions")
     folder = write_feeds(tmp_path, **feeds)
-    for batch in (revisions[:80], revisions[80:]):
+    for batch in (revisions[:80], revisions[80:], []):
         deliver(tmp_path, LAB_REVISIONS, batch)
-        assert not refresh_weekly_totals(spark, folder, folder).isEmpty()
-    assert refresh_weekly_totals(spark, folder, folder).isEmpty()
+        changes = refresh_weekly_totals(spark, folder, folder)
+        assert_matches_sql(changes, sql_definition("refresh_weekly_totals"), folder)
 
     stored = weekly_totals_table(spark, folder).read().where("submissions > 0")
     rebuilt = unrevised_totals(merge_lab_revisions(spark, folder))
@@ -97,10 +126,35 @@ def test_loads_are_recorded_and_restate_only_from_their_first_month(spark, tmp_p
     totals = extend_running_totals(spark, folder, folder).select("cum_tests", "last_load")
 
     assert_same_rows(totals, [(1, date(2021, 5, 17)), (101, date(2021, 5, 18)), (111, date(2021, 5, 18))])
-    assert table.finished_steps() == {"2021-05-17", "2021-05-18"}
+    assert table.notes()["loads"] == ["2021-05-17", "2021-05-18"]
     assert table.partitions()["2021-03-01"] == march
 
 
+@pytest.mark.parametrize("finished", [False, True])
+def test_rows_that_join_a_finished_load_count_once(spark, tmp_path, stop_at_write, finished):
+    first = [lab_row("A", "2021-05-16", 6, 1, updated_at="2021-05-17"), lab_row("A", "2021-05-17", 10, 2)]
+    first += [lab_row("A", "2021-05-18", 0, 0, updated_at="2021-05-18")]
+    folder = write_feeds(tmp_path, lab_reports=first)
+    extend_running_totals(spark, folder, folder)
+
+    undated, late = lab_row("A", "2021-04-01", 1_000), lab_row("A", "2021-05-16", 100, 5, updated_at="2021-05-18")
+    deliver(tmp_path, LAB_REPORTS, [undated, late, first[0], lab_row("B", "2021-05-01", None, updated_at="junk")])
+    stop_at_write(tmp_path, 1, finished)
+    with pytest.raises(Stopped):
+        extend_running_totals(spark, folder, folder)
+    totals = extend_running_totals(spark, folder, folder)
+
+    assert_same_rows(totals.select("cum_tests"), [(1_000,), (1_112,), (1_122,), (1_122,), (0,)])
+    assert_matches_sql(totals, sql_definition("extend_running_totals"), folder)
+
+
+def test_rows_that_leave_the_feed_leave_the_running_totals(spark, tmp_path):
+    rows = [lab_row("A", "2021-03-01", 5), lab_row("A", "2021-05-01", 7)]
+    extend_running_totals(spark, write_feeds(tmp_path / "full", lab_reports=rows), str(tmp_path))
+    totals = extend_running_totals(spark, write_feeds(tmp_path / "cut", lab_reports=rows[1:]), str(tmp_path))
+    assert_same_rows(totals.select("report_date", "cum_tests"), [(date(2021, 5, 1), 7)])
+
+
 def test_a_restarted_backfill_keeps_its_finished_run_dates(spark, rough, tmp_path, stop_at_write):
     table = StoredTable(spark, f"{tmp_path}/seven_day_summaries")
     stop_at_write(tmp_path, 2)

@@ -1,5 +1,7 @@
 """Areas grouped by the shape of their epidemic curve, so that a few charts can stand for thousands of areas."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -14,7 +16,10 @@ from epibrief.settings import DEFAULTS, Settings
 from epibrief.sources.feeds import DAILY_CASES
 from epibrief.sources.workspace import checkpoint
 
+logger = logging.getLogger(__name__)
+
 _SEEDS = range(5)
+_MAX_PASSES = 100
 
 
 def incidence_curves(cases: DataFrame, min_cases: int) -> DataFrame:
@@ -55,10 +60,14 @@ def _fit_k_means(points: DataFrame, clusters: int) -> KMeansModel:
     """An unlucky start can leave a cluster empty; then start again, unless there are too few different curves."""
     for seed in _SEEDS:
         # The default block solver fails if it finds fewer distinct starting points than clusters.
-        model = KMeans(k=clusters, seed=seed, maxIter=100, solver="row", predictionCol="cluster_no").fit(points)
+        model = KMeans(k=clusters, seed=seed, maxIter=_MAX_PASSES, solver="row", predictionCol="cluster_no").fit(points)
         used = sum(size > 0 for size in model.summary.clusterSizes)
         if used == clusters or used == points.select("curve").distinct().count():
             break
+    else:
+        logger.warning("After %d starts, only %d of the %d clusters have members.", len(_SEEDS), used, clusters)
+    if model.summary.numIter >= _MAX_PASSES:
+        logger.warning("The clusters had not settled after %d passes.", _MAX_PASSES)
     return model
 
 

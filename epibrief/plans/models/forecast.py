@@ -2,13 +2,14 @@
 
 The model predicts a week's growth from the growth of the two weeks before. Working with growth lets areas of
 any size learn from each other. Each term also enters scaled by how many cases it rests on, since the same
-growth means little in a handful of cases and much in thousands.
+growth means little in a handful of cases and much in thousands. Which of these terms are used is decided on the last
+training weeks, never on the weeks that are forecast.
 """
 
 from datetime import date, timedelta
+from itertools import combinations
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,10 +21,12 @@ from epibrief.settings import DEFAULTS, Settings
 from epibrief.sources.feeds import DAILY_CASES
 from epibrief.sources.workspace import checkpoint
 
-# The weekly cases at which a trend is half trusted.
-_HALF_TRUST_CASES = 50
-# With fewer examples than this, next week is forecast to equal this week.
-_MIN_EXAMPLES = 30
+# The candidates for the weekly cases at which a trend is half trusted.
+_HALF_TRUST_CASES = (10, 50, 250)
+# A constant, two trends, and for each candidate the trust alone and times either trend.
+_TERMS = 3 + 3 * len(_HALF_TRUST_CASES)
+_VALIDATION_WEEKS = 4
+_RIDGE = 1e-5
 
 
 def complete_weeks(panel: DataFrame) -> DataFrame:
@@ -36,23 +39,33 @@ def complete_weeks(panel: DataFrame) -> DataFrame:
     )
 
 
-def backtest(weeks: DataFrame, first_week: date, last_week: date) -> DataFrame:
-    """Train on the weeks before `first_week`, and forecast each later one from the weeks that precede it."""
-    examples = checkpoint(_examples(weeks.where(F.col("week_start") <= last_week)))
-    growth = _fit_growth(examples.where(F.col("week_start") < first_week))
-    forecast = F.greatest(F.expm1(_log_cases("previous_cases") + _bounded(growth)), F.lit(0.0))
+def backtest(weeks: DataFrame, first_week: date, last_week: date, max_growth: float = 1.0) -> DataFrame:
+    """Train on the weeks before `first_week`, and forecast each later one from the weeks that precede it.
+
+    Any number of examples is fitted; only without a single one is next week forecast to equal this week. A week's log
+    growth counts up to `max_growth` either way: a bigger jump is taken for a correction or a backlog, not a trend.
+    """
+    examples = checkpoint(_examples(weeks.where(F.col("week_start") <= last_week), max_growth))
+    coefficients = _fit(examples.where(F.col("week_start") < first_week), first_week)
+    growth = sum(F.get("terms", index) * value for index, value in enumerate(coefficients.tolist()))
+    forecast = F.greatest(F.expm1(_log_cases("previous_cases") + _bounded(growth, max_growth)), F.lit(0.0))
     return examples.where(F.col("week_start") >= first_week).select(
         "entity", "week_start", "previous_cases", F.col("cases").alias("actual_cases"), forecast.alias("forecast_cases")
     )
 
 
-def _examples(weeks: DataFrame) -> DataFrame:
-    """The weeks that follow two complete weeks, with their own `growth` and the `features` known beforehand."""
+def _examples(weeks: DataFrame, max_growth: float) -> DataFrame:
+    """The weeks that follow two complete weeks, with their own `growth` and the `terms` known beforehand."""
+
+    def growth(earlier: str, later: str) -> Column:
+        return _bounded(_log_cases(later) - _log_cases(earlier), max_growth)
+
     earlier = {
         f"cases_{back}": F.max("cases").over(days_around(-7 * back, -7 * back, day="week_start")) for back in (1, 2, 3)
     }
-    trends = [_growth("cases_2", "cases_1"), F.when(F.isnull("cases_3"), 0.0).otherwise(_growth("cases_3", "cases_2"))]
-    trust = countable("cases_1") / (countable("cases_1") + _HALF_TRUST_CASES)
+    older_trend = F.when(F.isnull("cases_3"), 0.0).otherwise(growth("cases_3", "cases_2"))
+    plain = [F.lit(1.0), growth("cases_2", "cases_1"), older_trend]
+    trusts = (countable("cases_1") / (countable("cases_1") + half) for half in _HALF_TRUST_CASES)
     return (
         weeks.withColumns(earlier)
         .where("cases_1 is not null and cases_2 is not null")
@@ -61,43 +74,60 @@ def _examples(weeks: DataFrame) -> DataFrame:
             "week_start",
             "cases",
             F.col("cases_1").alias("previous_cases"),
-            _growth("cases_1", "cases").alias("growth"),
-            F.array(*trends, trust, *(trend * trust for trend in trends)).alias("features"),
+            growth("cases_1", "cases").alias("growth"),
+            F.array(*plain, *(term * trust for trust in trusts for term in plain)).alias("terms"),
         )
     )
 
 
-def _fit_growth(examples: DataFrame) -> Column:
-    """The fitted model, as an expression over `features`. Larger areas weigh more, as their growth is less noisy."""
-    if examples.count() < _MIN_EXAMPLES:
-        return F.lit(0.0)
-    training = examples.select(
-        array_to_vector(F.col("features")).alias("features"),
-        F.col("growth").alias("label"),
-        F.sqrt(countable("previous_cases") + 1).alias("weight"),
-    )
-    model = LinearRegression(solver="normal", regParam=1e-4, weightCol="weight").fit(training)
-    terms = (F.get("features", index) * float(value) for index, value in enumerate(model.coefficients))
-    return sum(terms, F.lit(model.intercept))
+def _fit(examples: DataFrame, first_week: date) -> np.ndarray:
+    """The coefficient of each term. The terms that do best on the last weeks without them are fitted to all weeks."""
+    earlier, last = _cross_products(examples, first_week - timedelta(weeks=_VALIDATION_WEEKS))
 
+    def validation_error(terms: list[int]) -> float:
+        residual = np.append(_least_squares(earlier, terms), -1)
+        return round(residual @ last @ residual / max(last[0, 0], 1), 9)
+
+    offers = [(1, 2, *range(first, first + 3)) for first in range(3, _TERMS, 3)]
+    simplest_first = ([0, *terms] for size in range(6) for offer in offers for terms in combinations(offer, size))
+    return _least_squares(earlier + last, min(simplest_first, key=validation_error))
 
-def _log_cases(cases: str) -> Column:
-    return F.log1p(countable(cases))
 
+def _cross_products(examples: DataFrame, split: date) -> np.ndarray:
+    """The summed products of all terms and the growth, before the week `split` and from it on.
 
-def _growth(earlier: str, later: str) -> Column:
-    return _bounded(_log_cases(later) - _log_cases(earlier))
+    Larger areas weigh more, as their growth is less noisy.
+    """
+    values, weight = F.array_append("terms", F.col("growth")), F.sqrt(countable("previous_cases") + 1)
+    products = F.flatten(F.transform(values, lambda left: F.transform(values, lambda right: weight * left * right)))
+    cells = examples.select((F.col("week_start") >= split).cast("int").alias("part"), F.posexplode(products))
+    sums = np.zeros((2, _TERMS + 1, _TERMS + 1))
+    for part, place, total in cells.groupBy("part", "pos").sum("col").collect():
+        sums[part].flat[place] = total
+    return sums
+
+
+def _least_squares(products: np.ndarray, terms: list[int]) -> np.ndarray:
+    """Ridge regression on these terms. The constant, which comes first, isn't shrunk."""
+    penalty = _RIDGE * products[0, 0] * np.diag(np.sign(terms))
+    coefficients = np.zeros(_TERMS)
+    coefficients[terms] = np.linalg.pinv(products[np.ix_(terms, terms)] + penalty) @ products[terms, -1]
+    return coefficients
+
+
+def _log_cases(cases: str) -> Column:
+    return F.log1p(countable(cases))
 
 
-def _bounded(growth: Column) -> Column:
-    """Limit log growth to ±1. A bigger jump in one week is a correction or a backlog, not a trend."""
-    return F.least(F.greatest(growth, F.lit(-1.0)), F.lit(1.0))
+def _bounded(growth: Column, limit: float) -> Column:
+    return F.least(F.greatest(growth, F.lit(-limit)), F.lit(limit))
 
 
 def forecast_weekly_cases(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, test_weeks: int = 4
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, test_weeks: int = 4, max_growth: float = 1.0
 ) -> DataFrame:
     """Forecast each area's cases one week ahead, for the last closed weeks before the run date."""
     open_week = settings.run_date - timedelta(days=settings.run_date.isoweekday() % 7)
     areas = case_days(DAILY_CASES.read(spark, input_dir)).where(F.col("entity") != settings.total_name)
-    return backtest(complete_weeks(areas), open_week - timedelta(weeks=test_weeks), open_week - timedelta(weeks=1))
+    first_week, last_week = (open_week - timedelta(weeks=back) for back in (test_weeks, 1))
+    return backtest(complete_weeks(areas), first_week, last_week, max_growth)

@@ -1,19 +1,15 @@
 """Positivity of small areas, steadied by empirical Bayes.
 
 With few tests, an area's own positivity is mostly chance. It is therefore pulled toward a beta prior, fitted to
-all areas by maximum beta-binomial likelihood. That likelihood depends on the data only through the histograms
-of positives, negatives and tests. Spark reduces them to logarithmic bins in one pass, and the prior's two
-numbers are solved from those bins, which are exact for small counts and number about 300 per power of ten.
+all areas by maximum beta-binomial likelihood. Spark sums the likelihood's terms over every area's own counts, for
+many trial priors in each pass, and only those sums come back.
 """
 
-from collections.abc import Callable
-from itertools import pairwise
-from typing import NamedTuple
-
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epibrief.functions.columns import constant_array
 from epibrief.functions.numbers import count_rows, ratio, strict_sums
 from epibrief.operators.selection import overall
 from epibrief.plans.lab.seven_day import in_window, near_windows
@@ -22,41 +18,53 @@ from epibrief.settings import DEFAULTS, Settings
 from epibrief.sources.feeds import LAB_REPORTS
 from epibrief.sources.workspace import checkpoint
 
-# Counts up to this get a bin each; larger ones share bins of this fraction of their size.
-_RESOLUTION = 128
 # The asymptotic series for the gamma function are applied this far above the argument.
 _SHIFT = 8
 # The values of log(a + b) between which maxima are searched.
 _LOG_STRENGTHS = np.arange(-16.0, 29.0)
-
-
-class Histogram(NamedTuple):
-    """Counts above zero, and how many areas have each."""
-
-    counts: np.ndarray
-    areas: np.ndarray
-
-    def total(self) -> float:
-        """The sum of all areas' counts."""
-        return self.areas @ self.counts
-
-    def excess(self, x: float) -> float:
-        """The sum over areas of log Γ(x + count) - log Γ(x) - count log x, which vanishes for large x."""
-        low, high = x + _SHIFT, x + _SHIFT + self.counts
-        leading = (low - 0.5) * np.log1p(self.counts / low) + self.counts * (np.log1p((self.counts + _SHIFT) / x) - 1)
-        series = (1 / high - 1 / low) / 12 - (high**-3 - low**-3) / 360 + (high**-5 - low**-5) / 1260
-        return self.areas @ (leading + series - sum(np.log1p(self.counts / (x + i)) for i in range(_SHIFT)))
-
-    def slope(self, x: float) -> float:
-        """The sum over areas of the derivative of log Γ(x + count) - log Γ(x)."""
-
-        def series(y: float | np.ndarray) -> float | np.ndarray:
-            square = 1 / (y * y)
-            return 0.5 / y + square * (1 / 12 - square * (1 / 120 - square / 252))
-
-        low = x + _SHIFT
-        shifted = np.log1p(self.counts / low) + series(low) - series(low + self.counts)
-        return self.areas @ (shifted + sum(1 / (x + i) - 1 / (x + i + self.counts) for i in range(_SHIFT)))
+# A bracket around a maximum is cut into so many parts, so many times, before a straight line is drawn through it.
+_PARTS, _CUTS = 32, 3
+_MAX_PASSES = 100
+
+
+class _Likelihood:
+    """Sums over all areas, for arrays of priors given by log(a + b) and log(a / b)."""
+
+    def __init__(self, areas: DataFrame):
+        outcomes = F.posexplode(F.array("positives", F.col("tests") - F.col("positives"), "tests"))
+        counts = areas.select(outcomes.alias("outcome", "n")).groupBy("outcome", "n")
+        self._counts = checkpoint(counts.agg(count_rows().alias("areas")))
+        self._slope, self._excess = (term(F.col("x"), F.col("n")) for term in (_slope, _excess))
+        self.totals = self._sums(F.col("n"), np.ones(3))
+
+    def best_odds(self, log_strengths: np.ndarray, log_odds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """By Newton's method, the most likely log odds at each strength, and the gain from more strength there."""
+        nudge = 1e-4
+        for _ in range(_MAX_PASSES):
+            priors = _parameters(log_strengths, np.stack([log_odds, log_odds + nudge]))
+            slopes = self._sums(self._slope, priors)
+            pull, nudged_pull = np.log(slopes[0] / slopes[1])
+            step = np.clip(nudge * pull / (pull - nudged_pull), -3, 3)
+            if np.abs(step).max() < 1e-6:
+                gain, nudged_gain = np.tensordot([1, 1, -1], priors * slopes, axes=1)
+                return log_odds + step, gain + (nudged_gain - gain) * step / nudge
+            log_odds = log_odds + step
+        raise RuntimeError(f"The prior's mean did not settle in {_MAX_PASSES} passes.")
+
+    def gain_over_pooling(self, priors: np.ndarray) -> np.ndarray:
+        """By how much the log likelihood of each prior exceeds that of one share for all areas."""
+        pooled_shares = self.totals[:2, None] / self.totals[2]
+        shift_of_mean = self.totals[:2] @ np.log(priors[:2] / priors[2] / pooled_shares)
+        return np.array([1, 1, -1]) @ self._sums(self._excess, priors) + shift_of_mean
+
+    def _sums(self, term: Column, priors: np.ndarray) -> np.ndarray:
+        """One pass: the term summed over the positives for each a, the negatives for each b, the tests for a + b."""
+        per_outcome = priors[0].size
+        first = F.col("outcome") * per_outcome
+        own = F.slice(constant_array(priors.ravel().tolist(), "double"), first + 1, per_outcome)
+        trials = self._counts.select("*", F.posexplode(own).alias("trial", "x"))
+        sums = trials.groupBy(first + F.col("trial")).agg(F.sum(term * F.col("areas"))).collect()
+        return np.reshape([total for _, total in sorted(sums)], priors.shape)
 
 
 def smooth_positivity(areas: DataFrame) -> DataFrame:
@@ -82,73 +90,50 @@ def fit_prior(areas: DataFrame) -> tuple[float, float] | None:
     """
     if areas.where("positives > 0 and positives < tests").isEmpty():
         return None
-    positives, negatives, tests = _histograms(areas)
-
-    def best_prior(log_strength: float) -> tuple[float, float]:
-        def split(log_odds: float) -> tuple[float, float]:
-            return np.exp(log_strength) / (1 + np.exp(-log_odds)), np.exp(log_strength) / (1 + np.exp(log_odds))
-
-        def pull_upward(log_odds: float) -> float:
-            a, b = split(log_odds)
-            return np.log(positives.slope(a) / negatives.slope(b))
-
-        return split(_falling_root(pull_upward, -45.0, 45.0))
-
-    def gain_from_strength(log_strength: float) -> float:
-        a, b = best_prior(log_strength)
-        return a * positives.slope(a) + b * negatives.slope(b) - (a + b) * tests.slope(a + b)
-
-    def gain_over_pooling(prior: tuple[float, float]) -> float:
-        a, b = prior
-        gain = -tests.excess(a + b)
-        for outcome, x in ((positives, a), (negatives, b)):
-            gain += outcome.excess(x) + outcome.total() * np.log(x / (a + b) * tests.total() / outcome.total())
-        return gain
-
-    scan = [(log_strength, gain_from_strength(log_strength)) for log_strength in _LOG_STRENGTHS]
-    maxima = [
-        best_prior(_falling_root(gain_from_strength, low, high))
-        for (low, before), (high, after) in pairwise(scan)
-        if before > 0 >= after
-    ]
-    best = max(maxima, key=gain_over_pooling, default=None)
-    rounding_error = 1e-9 + 1e-14 * tests.total()
-    return (float(best[0]), float(best[1])) if best and gain_over_pooling(best) > rounding_error else None
-
-
-def _histograms(areas: DataFrame) -> list[Histogram]:
-    """The positives, negatives and tests. A bin is stood for by two counts that keep its mean and variance."""
-    outcomes = ["positives", "negatives", "tests"]
-    bins = (
-        areas.withColumn("negatives", F.col("tests") - F.col("positives"))
-        .unpivot([], outcomes, "outcome", "count")
-        .where("count > 0")
-        .groupBy("outcome", F.floor(F.log("count") * _RESOLUTION))
-        .agg(count_rows().alias("areas"), F.avg("count").alias("mean"), F.stddev_pop("count").alias("spread"))
-        .collect()
-    )
-
-    def histogram(outcome: str) -> Histogram:
-        mean, spread, size = np.array(sorted((b.mean, b.spread, b.areas) for b in bins if b.outcome == outcome)).T
-        return Histogram(np.concatenate([mean - spread, mean + spread]), np.tile(size / 2, 2))
-
-    return [histogram(outcome) for outcome in outcomes]
-
-
-def _falling_root(function: Callable[[float], float], low: float, high: float) -> float:
-    """Where a function that is positive at `low` and not at `high` crosses zero (the Illinois method)."""
-    older, older_value, newer, newer_value = low, function(low), high, function(high)
-    for _ in range(100):
-        if newer_value == 0 or abs(newer - older) < 1e-12:
-            break
-        middle = newer - newer_value * (newer - older) / (newer_value - older_value)
-        value = function(middle)
-        if (value > 0) == (newer_value > 0):
-            older_value /= 2
-        else:
-            older, older_value = newer, newer_value
-        newer, newer_value = middle, value
-    return newer
+    likelihood = _Likelihood(areas)
+    strengths = _LOG_STRENGTHS[None]
+    odds = np.full_like(strengths, np.log(likelihood.totals[0] / likelihood.totals[1]))
+    for cut in range(_CUTS + 1):
+        odds, gains = likelihood.best_odds(strengths, odds)
+        peaks = (gains[:, :-1] > 0) & (gains[:, 1:] <= 0)
+        # The scan may find several maxima. Within a bracket, any further one is rounding noise.
+        rows, places = np.nonzero(peaks & (peaks.cumsum(axis=1) == 1) if cut else peaks)
+        if not len(rows):
+            return None
+        before, after = (np.stack([strengths, odds, gains])[:, rows, place] for place in (places, places + 1))
+        strengths, odds, _ = np.linspace(before, after, _PARTS + 1, axis=-1)
+
+    maxima = _parameters(*(before + (after - before) * before[2] / (before[2] - after[2]))[:2])
+    gains = likelihood.gain_over_pooling(maxima)
+    a, b, _ = maxima[:, gains.argmax()].tolist()
+    rounding_error = 1e-9 + 1e-14 * likelihood.totals[2]
+    return (a, b) if gains.max() > rounding_error else None
+
+
+def _parameters(log_strengths: np.ndarray, log_odds: np.ndarray) -> np.ndarray:
+    """The arrays of a, b and a + b."""
+    a, b = (np.exp(log_strengths) / (1 + np.exp(sign * log_odds)) for sign in (-1, 1))
+    return np.stack([a, b, a + b])
+
+
+def _excess(x: Column, count: Column) -> Column:
+    """log Γ(x + count) - log Γ(x) - count log x, which vanishes for large x."""
+    low, high = x + _SHIFT, x + _SHIFT + count
+    leading = (low - 0.5) * F.log1p(count / low) + count * (F.log1p((count + _SHIFT) / x) - 1)
+    series = (1 / high - 1 / low) / 12 - (high**-3 - low**-3) / 360 + (high**-5 - low**-5) / 1260
+    return leading + series - sum(F.log1p(count / (x + i)) for i in range(_SHIFT))
+
+
+def _slope(x: Column, count: Column) -> Column:
+    """The derivative of log Γ(x + count) - log Γ(x)."""
+
+    def series(y: Column) -> Column:
+        square = 1 / (y * y)
+        return 0.5 / y + square * (1 / 12 - square * (1 / 120 - square / 252))
+
+    low = x + _SHIFT
+    shifted = F.log1p(count / low) + series(low) - series(low + count)
+    return shifted + sum(count / ((x + i) * (x + i + count)) for i in range(_SHIFT))
 
 
 def smooth_small_area_positivity(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

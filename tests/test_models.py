@@ -202,6 +202,16 @@ def test_forecasts_beat_repeating_last_week_and_do_not_see_their_own_week(spark,
     assert_same_rows(again.select(columns), result[result.week_start <= changed_from][columns].itertuples(index=False))
 
 
+@pytest.mark.parametrize(
+    ("examples", "max_growth", "factor"), [(0, 1, 1), (1, 1, 2), (29, 1, 2), (30, 1, 2), (29, math.log(1.5), 1.5)]
+)
+def test_steady_growth_is_learned_from_any_number_of_examples(spark, examples, max_growth, factor):
+    doubling = [("A", day(7 * week), 10**6 * 2**week) for week in range(examples + 3)]
+    weeks, last_week = frame(spark, "entity string, week_start date, cases bigint", doubling), doubling[-1][1]
+    (row,) = forecast.backtest(weeks, last_week, last_week, max_growth).collect()
+    assert row.forecast_cases == pytest.approx(factor * row.previous_cases, rel=1e-5)
+
+
 @on_sample_and_rough
 def test_missed_reports_are_predicted_better_than_by_the_overall_rate(spark, input_dir):
     first_day = date(2021, 4, 29)

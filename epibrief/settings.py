@@ -37,6 +37,7 @@ class Settings:
         recent_days: Days per entity in the table of recent cases.
         trend_points: Reports in each trend chart.
         files_per_batch: Most input files that a stream takes in one micro-batch; the rest wait their turn.
+        state_partitions: Partitions of a stream's state. Its first run fixes the number for good, so allow for growth.
     """
 
     run_date: date = date(2021, 5, 20)
@@ -51,6 +52,7 @@ class Settings:
     recent_days: int = 7
     trend_points: int = 14
     files_per_batch: int = 10_000
+    state_partitions: int = 32
 
     def __post_init__(self) -> None:
         for field in fields(self):

@@ -4,30 +4,35 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def catch_up(stream: DataFrame, folder: str, save_batch: Callable[[DataFrame, int], None]) -> None:
+def catch_up(
+    stream: DataFrame, folder: str, save_batch: Callable[[DataFrame, int], None], state_partitions: int | None = None
+) -> None:
     """Pass all unprocessed input to `save_batch`, keeping offsets and state in the folder's `progress`.
 
-    A batch holds the new rows or, for an aggregate, the groups that changed. State grows with the feeds. Unless
-    the session has chosen otherwise, it is kept on disk in RocksDB, in one partition per core.
+    A batch holds the new rows or, for an aggregate, the groups that changed. State grows with the feeds. It is
+    split for good into the `state_partitions` of the first run and, unless the session has chosen otherwise, kept on
+    disk in RocksDB.
     """
-    spark = stream.sparkSession
-    defaults = {
-        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-        "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
-    }
-    borrowed = [key for key in defaults if spark.conf.get(key, None) is None]
+    conf = stream.sparkSession.conf
+    options = {_PROVIDER: conf.get(_PROVIDER, _ROCKSDB), _PARTITIONS: state_partitions or conf.get(_PARTITIONS)}
+    before = {key: conf.get(key, None) for key in options}
     writer = stream.writeStream.outputMode("update").foreachBatch(save_batch).trigger(availableNow=True)
     try:
-        for key in borrowed:
-            spark.conf.set(key, defaults[key])
+        for key, value in options.items():
+            conf.set(key, value)
         query = writer.start(checkpointLocation=f"{folder}/progress")
     finally:
         # The query has taken its own copy of the settings.
-        for key in borrowed:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                conf.unset(key)
+            else:
+                conf.set(key, value)
     try:
         query.awaitTermination()
     finally:

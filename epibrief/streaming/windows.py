@@ -28,11 +28,11 @@ def _arriving_tallies(spark: SparkSession, input_dir: str, settings: Settings) -
     return as_tallies(dated_submissions(LAB_REPORTS.stream(spark, input_dir, settings.files_per_batch)))
 
 
-def _keep_current(aggregate: DataFrame, folder: str, period: str) -> DataFrame:
+def _keep_current(aggregate: DataFrame, folder: str, period: str, settings: Settings) -> DataFrame:
     """Mirror an aggregate by entity and period in a table, of which a batch rewrites only the months it changes."""
     rows = aggregate.withColumn("month", month_start(period))
     table = StoredTable(rows.sparkSession, f"{folder}/figures", rows.schema, partition_by="month")
-    catch_up(rows, folder, lambda changed, _: table.upsert(changed, ["entity", period]))
+    catch_up(rows, folder, lambda changed, _: table.upsert(changed, ["entity", period]), settings.state_partitions)
     return table.read().drop("month")
 
 
@@ -41,7 +41,7 @@ def stream_weekly_testing(
 ) -> DataFrame:
     """Keep each entity's testing figures per Sunday week current, the open week included."""
     folder = f"{output_folder(spark, output_dir)}/stream_weekly_testing"
-    return _keep_current(entity_weeks(_arriving_tallies(spark, input_dir, settings)), folder, "week_start")
+    return _keep_current(entity_weeks(_arriving_tallies(spark, input_dir, settings)), folder, "week_start", settings)
 
 
 def stream_seven_day_windows(
@@ -51,7 +51,7 @@ def stream_seven_day_windows(
     folder = f"{output_folder(spark, output_dir)}/stream_seven_day_windows"
     windows = sliding_windows(_arriving_tallies(spark, input_dir, settings), settings.window_days)
     return (
-        _keep_current(windows, folder, "window_start")
+        _keep_current(windows, folder, "window_start", settings)
         .join(POPULATION.read(spark, input_dir), "entity", "left")
         .select(
             "entity",

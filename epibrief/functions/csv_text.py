@@ -9,6 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from epibrief.functions.columns import ColumnOrName
+from epibrief.functions.numbers import finite
 
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _RECORD = rf'((?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n))*+)\r?\n'
@@ -44,10 +45,11 @@ def missing_as_null(text: Column) -> Column:
 
 
 def plain_value(text: Column, data_type: str) -> Column:
-    """The text as a 'string', 'bigint' or 'double'. A number with commas, spaces or a unit is null."""
+    """The text as a 'string', 'bigint' or 'double'. A number out of range, or with commas or a unit, is null."""
     if data_type == "string":
         return text
-    return F.when(text.rlike(_PLAIN_NUMBERS[data_type]), text.try_cast(data_type))
+    number = F.when(text.rlike(_PLAIN_NUMBERS[data_type]), text.try_cast(data_type))
+    return finite(number) if data_type == "double" else number
 
 
 def sheet_count(text: Column) -> Column:

@@ -25,7 +25,7 @@ def dated_cases(cases: DataFrame) -> DataFrame:
 
 def rejected_cases(cases: DataFrame) -> DataFrame:
     """The rows that `dated_cases` leaves out, each with the first `reason` that applies."""
-    reason = F.when(F.isnull("entity"), "missing_entity").otherwise("invalid_date")
+    reason = F.when(F.isnull("entity"), "no_entity").otherwise("no_date")
     return cases.where("entity is null or dated_at is null").withColumn("reason", reason)
 
 

@@ -6,14 +6,18 @@ The source folder holds five CSV files, or folders of such files:
 - `daily_cases.csv`: the case tab of the workbook.
 - `care_deaths.csv`: the current care-home tab of each workbook, as a grid from cell A1.
 - `population.csv` and `entities.csv`: the feeds' own column names as headers.
+
+The files of a folder count as one, in the order of their names. Records that can't be trusted are quarantined.
 """
 
 import logging
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epibrief.functions.csv_text import missing_as_null, plain_value, sheet_count
+from epibrief.functions.csv_text import sheet_count
+from epibrief.plans.ingest.lab_files import typed_lab_records
 from epibrief.plans.ingest.workbooks import CARE_CELLS, typed_case_records
 from epibrief.sources.feeds import (
     CARE_DEATHS,
@@ -33,22 +37,29 @@ from epibrief.sources.sheets import exports_without_range, scan_cell_range
 logger = logging.getLogger(__name__)
 
 
-def read_lab_csv(spark: SparkSession, path: str, quoted_line_breaks: bool = True) -> DataFrame:
-    """The lab feed from CSV. Every row is a submission of its own, and a figure that isn't a number is unknown."""
-    headers = {name: header for name, header in LAB_CSV_HEADERS.items() if name != "note"}
-    values = {name: plain_value(missing_as_null(F.col(name)), LAB_REPORTS.types[name]) for name in headers}
-    rows = read_csv_columns(spark, path, headers, quoted_line_breaks).withColumns(values)
-    return LAB_REPORTS.conform(
-        rows.withColumns({"submission_id": F.monotonically_increasing_id(), "note": F.lit(None)})
-    )
+class Screened(NamedTuple):
+    """A feed's `rows`, and the `rejects` with their `record_no`, `reason` and `raw_text`."""
+
+    rows: DataFrame
+    rejects: DataFrame
+
 
+def read_lab_csv(spark: SparkSession, path: str, quoted_line_breaks: bool | None = None) -> Screened:
+    """The lab feed from CSV, with notes if there are any. Every record is a submission, whose id is its number.
 
-def read_case_csv(spark: SparkSession, path: str, quoted_line_breaks: bool = True) -> DataFrame:
-    """The case feed from CSV. Within a file, later rows get higher ids, and so correct earlier ones."""
-    rows = typed_case_records(read_csv_columns(spark, path, CASE_SHEET_HEADERS, quoted_line_breaks))
-    return DAILY_CASES.conform(
-        rows.withColumns({"row_id": F.monotonically_increasing_id(), "dated_at": F.col("report_date")})
-    )
+    Records are checked like those of uploads: they need as many fields as the header, and plain numbers.
+    """
+    texts = read_csv_columns(spark, path, LAB_CSV_HEADERS, ["note"], quoted_line_breaks)
+    raw_text = F.coalesce("malformed", F.to_json(F.struct(*LAB_CSV_HEADERS)))
+    records = typed_lab_records(texts.withColumn("raw_text", raw_text), _field_count_fault())
+    return _screened(records.withColumn("submission_id", F.col("record_no")), LAB_REPORTS)
+
+
+def read_case_csv(spark: SparkSession, path: str, quoted_line_breaks: bool | None = None) -> Screened:
+    """The case feed from CSV. Later rows and later files get higher ids, and so correct earlier ones."""
+    texts = read_csv_columns(spark, path, CASE_SHEET_HEADERS, quoted_line_breaks=quoted_line_breaks)
+    records = typed_case_records(texts).withColumns({"row_id": F.col("record_no"), "dated_at": F.col("report_date")})
+    return _screened(_with_field_count_checked(records), DAILY_CASES)
 
 
 def read_care_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -60,27 +71,46 @@ def read_care_csv(spark: SparkSession, path: str) -> DataFrame:
     return CARE_DEATHS.conform(rows.withColumn("care_deaths", sheet_count(F.col("care_deaths"))))
 
 
-def read_list_csv(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
+def read_list_csv(spark: SparkSession, path: str, feed: Feed) -> Screened:
     """A hand-kept list whose headers are the feed's column names. Its numbers may have commas."""
     texts = read_csv_columns(spark, path, {name: name for name in feed.types})
     numbers = {name: sheet_count(F.col(name)) for name, data_type in feed.types.items() if data_type == "bigint"}
-    return feed.conform(texts.withColumns(numbers).dropna(how="all"))
+    records = texts.dropna(how="all", subset=[*feed.types, "malformed"]).withColumns(numbers)
+    return _screened(_with_field_count_checked(records), feed)
 
 
-def import_csv_feeds(spark: SparkSession, csv_dir: str, feed_dir: str) -> None:
-    """Write the five feeds of the brief into `feed_dir`, which must not hold them yet."""
+def import_csv_feeds(spark: SparkSession, csv_dir: str, feed_dir: str, quoted_line_breaks: bool | None = None) -> None:
+    """Write the five feeds of the brief, and their `quarantine/`, into `feed_dir`, which must not hold them yet."""
 
     def source(feed: Feed) -> str:
         return f"{csv_dir}/{feed.name}.csv"
 
     # Every source's headers are checked here, before anything is written.
+    care_deaths = read_care_csv(spark, source(CARE_DEATHS))
     feeds = {
-        LAB_REPORTS: read_lab_csv(spark, source(LAB_REPORTS)),
-        DAILY_CASES: read_case_csv(spark, source(DAILY_CASES)),
-        CARE_DEATHS: read_care_csv(spark, source(CARE_DEATHS)),
         POPULATION: read_list_csv(spark, source(POPULATION), POPULATION),
         ENTITIES: read_list_csv(spark, source(ENTITIES), ENTITIES),
+        DAILY_CASES: read_case_csv(spark, source(DAILY_CASES), quoted_line_breaks),
+        LAB_REPORTS: read_lab_csv(spark, source(LAB_REPORTS), quoted_line_breaks),
     }
-    for feed, rows in feeds.items():
+    care_deaths.write.parquet(CARE_DEATHS.path(feed_dir))
+    for feed, (rows, rejects) in feeds.items():
+        quarantine = f"{feed_dir}/quarantine/{feed.name}"
+        rejects.write.parquet(quarantine)
         rows.write.parquet(feed.path(feed_dir))
         logger.info("Wrote %s", feed.path(feed_dir))
+        if count := spark.read.parquet(quarantine).count():
+            logger.warning("%d records were rejected; they are listed in %s.", count, quarantine)
+
+
+def _field_count_fault() -> Column:
+    return F.when(F.isnotnull("malformed"), "field_count")
+
+
+def _with_field_count_checked(records: DataFrame) -> DataFrame:
+    return records.withColumns({"reason": _field_count_fault(), "raw_text": F.col("malformed")})
+
+
+def _screened(records: DataFrame, feed: Feed) -> Screened:
+    rejects = records.where("reason is not null").select("record_no", "reason", "raw_text")
+    return Screened(feed.conform(records.where("reason is null")), rejects)

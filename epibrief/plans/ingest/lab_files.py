@@ -32,22 +32,30 @@ def screen_uploads(files: DataFrame) -> DataFrame:
         .otherwise("bad_header")
     )
     is_loaded = F.col("status") == "loaded"
-    texts = {f"{name}_text": missing_as_null(F.get("fields", index)) for index, name in enumerate(LAB_CSV_HEADERS)}
     records = (
         files.withColumn("records", _records_of_upload())
         .withColumn("status", status)
         .select("file_id", "status", "records", F.when(~is_loaded, F.col("body")).alias("rejected_body"))
         .select("*", F.posexplode_outer(F.when(is_loaded, after_header("records"))).alias("index", "record"))
         .withColumns({"record_no": F.col("index") + 1, "fields": computed_once(csv_fields("record"))})
-        .withColumns(texts)
-        .withColumns({name: plain_value(F.col(f"{name}_text"), LAB_REPORTS.types[name]) for name in LAB_CSV_HEADERS})
+        .withColumns({name: F.get("fields", index) for index, name in enumerate(LAB_CSV_HEADERS)})
     )
+    fault = F.when(~is_loaded, F.col("status")).when(F.array_size("fields") != len(LAB_CSV_HEADERS), "field_count")
     raw_text = F.when(F.isnotnull("reason"), F.coalesce("record", "rejected_body"))
-    return records.withColumn("reason", F.when(~is_loaded, F.col("status")).otherwise(_record_fault())).select(
+    return typed_lab_records(records, fault).select(
         "file_id", "status", "record_no", "reason", raw_text.alias("raw_text"), *LAB_CSV_HEADERS
     )
 
 
+def typed_lab_records(texts: DataFrame, fault: Column) -> DataFrame:
+    """Type the cells of lab records. Their `reason` is the `fault` if any, or else says that a figure is unreadable."""
+    cells = {name: missing_as_null(F.col(name)) for name in LAB_CSV_HEADERS}
+    values = {name: plain_value(cell, LAB_REPORTS.types[name]) for name, cell in cells.items()}
+    for name in ("tests", "positives", "percent_positive"):
+        fault = F.coalesce(fault, F.when(F.isnotnull(cells[name]) & F.isnull(values[name]), "bad_number"))
+    return texts.withColumns({**values, "reason": fault})
+
+
 def accepted_records(screened: DataFrame, *also: str) -> DataFrame:
     """The typed submissions among screened rows, with their file's id and `also` these columns."""
     return screened.where("record_no is not null and reason is null").select("file_id", *also, *LAB_CSV_HEADERS)
@@ -101,14 +109,6 @@ def _is_declared_header(record: Column) -> Column:
     return letters == F.lit([header.lower().replace(" ", "") for header in LAB_CSV_HEADERS.values()])
 
 
-def _record_fault() -> Column:
-    fault = F.when(F.array_size("fields") != len(LAB_CSV_HEADERS), "wrong_field_count")
-    for name in LAB_CSV_HEADERS:
-        if LAB_REPORTS.types[name] != "string":
-            fault = fault.when(F.isnull(name) & F.isnotnull(f"{name}_text"), f"invalid_{name}")
-    return fault
-
-
 def ingest_lab_files(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the uploaded lab files into a typed table, and quarantine bad files and records with a reason."""
     folder = output_folder(spark, output_dir)

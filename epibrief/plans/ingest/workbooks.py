@@ -34,12 +34,11 @@ def typed_case_records(texts: DataFrame) -> DataFrame:
     """Type the cells of case records. One without an entity or a date gets a `reason`, all others null."""
     typed = texts.withColumns(
         {
-            "date_text": F.col("report_date"),
             "report_date": parse_day("report_date"),
             **{name: sheet_count(F.col(name)) for name in ("entity_id", *MEASURES)},
         }
     )
-    reason = F.when(F.isnull("entity"), "missing_entity").when(F.isnull("report_date"), "invalid_date")
+    reason = F.when(F.isnull("entity"), "no_entity").when(F.isnull("report_date"), "no_date")
     return typed.withColumn("reason", reason)
 
 
@@ -47,7 +46,7 @@ def load_case_sheets(exports: DataFrame, folder: str) -> DataFrame:
     """Store the usable records of the case tabs and quarantine the others. Returns the usable ones."""
     with cached(case_sheet_records(exports)) as records:
         store(records.where("reason is not null"), f"{folder}/quarantine/case_sheets")
-        return store(records.where("reason is null").drop("reason", "date_text"), f"{folder}/case_sheets")
+        return store(records.where("reason is null").drop("reason", "raw_text"), f"{folder}/case_sheets")
 
 
 def care_returns(exports: DataFrame) -> DataFrame:
@@ -64,6 +63,12 @@ def care_returns(exports: DataFrame) -> DataFrame:
     )
 
 
+def unfit_care_grids(exports: DataFrame) -> DataFrame:
+    """The care-home exports that give no rows, with their `missing_headers` and the `reason`."""
+    reason = F.when(F.coalesce("body", F.lit("")) == "", "empty").otherwise("bad_header")
+    return exports_without_range(_care_tabs(exports), CARE_CELLS, CARE_GRID_HEADERS).withColumn("reason", reason)
+
+
 def _care_tabs(exports: DataFrame) -> DataFrame:
     return exports.where(F.col("tab_name") == CARE_TAB)
 
@@ -77,8 +82,7 @@ def ingest_care_grids(spark: SparkSession, input_dir: str, output_dir: str | Non
     """Load the codes and deaths of every care-home grid, and report the grids that lack a header."""
     folder = output_folder(spark, output_dir)
     exports = SHEET_EXPORTS.read(spark, input_dir)
-    unfit = exports_without_range(_care_tabs(exports), CARE_CELLS, CARE_GRID_HEADERS)
     quarantine = f"{folder}/quarantine/care_grids"
-    if count := store(unfit, quarantine).count():
+    if count := store(unfit_care_grids(exports), quarantine).count():
         logger.warning("%d care-home grids lack a required header; they are listed in %s.", count, quarantine)
     return store(care_returns(exports), f"{folder}/care_returns")

@@ -50,9 +50,9 @@ def clean_submissions(reports: DataFrame, settings: Settings = DEFAULTS) -> Data
 def rejected_submissions(reports: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The raw rows that `clean_submissions` leaves out, each with the first `reason` that applies."""
     reason = (
-        F.when(F.isnull("entity"), "missing_entity")
+        F.when(F.isnull("entity"), "no_entity")
         .when(_has_reserved_name(settings), "reserved_entity")
-        .when(F.isnull(parse_day("reported_at")), "invalid_date")
+        .when(F.isnull(parse_day("reported_at")), "no_date")
     )
     return reports.withColumn("reason", reason).where("reason is not null")
 

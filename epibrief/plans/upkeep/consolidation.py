@@ -11,9 +11,9 @@ from epibrief.operators.joins import unmatched
 from epibrief.operators.ordering import number_rows
 from epibrief.operators.selection import latest_per_key, overall
 from epibrief.operators.totals import row_counts
-from epibrief.plans.cases.feed import dated_cases
+from epibrief.plans.cases.feed import dated_cases, rejected_cases
 from epibrief.plans.entities.aliases import listed_names, rename_entities
-from epibrief.plans.ingest.lab_files import accepted_records, repeated_files, screen_uploads
+from epibrief.plans.ingest.lab_files import accepted_records, quarantined_records, repeated_files, screen_uploads
 from epibrief.plans.ingest.workbooks import RECORD_ORDER, case_sheet_records
 from epibrief.plans.upkeep.revisions import deciding_revisions
 from epibrief.sources.feeds import (
@@ -47,7 +47,7 @@ def uploaded_submissions(files: DataFrame, known: DataFrame) -> DataFrame:
 
 def all_case_rows(cases: DataFrame, exports: DataFrame) -> DataFrame:
     """The usable rows of the case feed and of the exported case tabs together."""
-    records = case_sheet_records(exports).where("reason is null").drop("reason", "date_text")
+    records = case_sheet_records(exports).where("reason is null").drop("reason", "raw_text")
     return dated_cases(cases).drop("dated_at").unionByName(records, allowMissingColumns=True)
 
 
@@ -84,7 +84,15 @@ def consolidated_daily_cases(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def consolidate_feeds(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write a consolidated set of the brief's five feeds, and count the rows of each."""
+    """Write a consolidated set of the brief's five feeds, and count the rows of each.
+
+    The files, records and rows that can't be used go to `quarantine/` in the same version, each with its reason.
+    """
+    quarantines = {
+        "lab_files": quarantined_records(screen_uploads(LAB_FILES.read(spark, input_dir))),
+        "case_sheets": case_sheet_records(SHEET_EXPORTS.read(spark, input_dir)).where("reason is not null"),
+        "daily_cases": rejected_cases(DAILY_CASES.read(spark, input_dir)),
+    }
     feeds = {
         LAB_REPORTS: consolidated_lab_reports(spark, input_dir),
         DAILY_CASES: consolidated_daily_cases(spark, input_dir),
@@ -93,4 +101,6 @@ def consolidate_feeds(spark: SparkSession, input_dir: str, output_dir: str | Non
     with consolidated_feeds_folder(spark, output_folder(spark, output_dir)).new_version() as version:
         for feed, rows in feeds.items():
             rows.write.parquet(feed.path(version))
+        for name, rejects in quarantines.items():
+            rejects.write.parquet(f"{version}/quarantine/{name}")
     return row_counts({feed.name: feed.read(spark, version) for feed in feeds}, "feed")

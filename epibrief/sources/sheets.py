@@ -1,7 +1,7 @@
 """Spreadsheet tabs exported as CSV text, one per row in the column `body`, read by header.
 
-Both readers return one row per sheet row, with the `keep` columns of the export, a `record_no` and the text
-under each wanted header. Headers match exactly, the leftmost if repeated. Absent and empty cells are null.
+Both readers return one row per sheet row, with the `keep` columns of the export, a `record_no`, its `raw_text` and
+the text under each wanted header. Headers match exactly, the leftmost if repeated. Absent and empty cells are null.
 """
 
 import re
@@ -83,6 +83,7 @@ def _pick(
         .select(
             *keep,
             (F.col("index") + first_number).alias("record_no"),
+            F.col("record").alias("raw_text"),
             *(F.nullif(cell, F.lit("")).alias(name) for name, cell in zip(headers, cells, strict=True)),
         )
     )

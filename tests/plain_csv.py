@@ -2,11 +2,14 @@
 
 import csv
 import io
+import math
 import re
 from collections.abc import Iterator
 from datetime import date
 
+from epibrief.sources import feeds
 from epibrief.sources.feeds import CASE_SHEET_HEADERS, LAB_CSV_HEADERS
+from tests.support import feed_rows
 
 
 def records(body: str | None) -> list[list[str]]:
@@ -63,6 +66,33 @@ def care_rows(exports: list[dict]) -> Iterator[tuple]:
             yield export["export_id"], number, export["workbook"], export["exported_at"], code, deaths
 
 
+def rejects(input_dir: str) -> Iterator[tuple]:
+    """The (source, id, record number, reason) of everything that any load rejects."""
+
+    def first(source: str, source_id: int, record_no: int | None = None, **faults: object) -> list[tuple]:
+        return [(source, source_id, record_no, reason) for reason, applies in faults.items() if applies][:1]
+
+    for row in feed_rows(input_dir, feeds.LAB_REPORTS):
+        names = {"no_entity": row["entity"] is None, "reserved_entity": row["entity"] in ("Nationwide", "Repatriated")}
+        yield from first("lab_reports", row["submission_id"], **names, no_date=not leading_day(row["reported_at"]))
+    for row in feed_rows(input_dir, feeds.DAILY_CASES):
+        yield from first("daily_cases", row["row_id"], no_entity=row["entity"] is None, no_date=not row["dated_at"])
+    for file in feed_rows(input_dir, feeds.LAB_FILES):
+        status = lab_upload(file["body"])[0]
+        yield from first("lab_files", file["file_id"], **{status: status != "loaded"})
+        for number, record in enumerate(upload_records(file["body"])[1:] if status == "loaded" else [], start=1):
+            faults = {"field_count": len(record) != 7, "bad_number": not _lab_record(record)}
+            yield from first("lab_files", file["file_id"], number, **faults)
+    for export in feed_rows(input_dir, feeds.SHEET_EXPORTS):
+        origin, body = ("sheet_exports", export["export_id"]), export["body"]
+        if export["tab_name"] == "LTC":
+            yield from first(*origin, empty=not body, bad_header=care_grid(body) is None)
+        header, *rest = [record for record in records(body) if record] or [[]]
+        for number, record in enumerate(rest if export["tab_name"] == "PT Data" else [], start=1):
+            entity, day = (_cell(header, record, title) for title in ("prname", "date"))
+            yield from first(*origin, number, no_entity=not entity, no_date=not leading_day(day))
+
+
 def _letters(header: str) -> str:
     return "".join(filter(str.isalpha, header.lower()))
 
@@ -75,6 +105,8 @@ def _lab_record(record: list[str]) -> tuple | None:
         return None
     if percent and not re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", percent):
         return None
+    if percent and math.isinf(float(percent)):
+        return None
     return day, entity, *(count and int(count) for count in counts), percent and float(percent), updated, note
 
 

@@ -131,7 +131,7 @@ def test_a_rerun_completes_or_replaces_only_its_own_run_date(spark, rough, tmp_p
     for (dataset,) in rows_of(publish_daily_brief(spark, rough, out), "dataset"):
         assert_matches_sql(read_published(spark, out, RUN_DATE, dataset), sql_definition(dataset), rough)
     for feed in ("lab_reports", "daily_cases"):
-        assert ("missing_entity",) in rows_of(read_published(spark, out, RUN_DATE, f"quarantine/{feed}"), "reason")
+        assert ("no_entity",) in rows_of(read_published(spark, out, RUN_DATE, f"quarantine/{feed}"), "reason")
     assert read_published(spark, out, day_before, "situation_table").count() == 15
 
 

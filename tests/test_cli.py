@@ -9,12 +9,13 @@ import pytest
 from epibrief import cli
 from epibrief.catalog import all_jobs
 from epibrief.plans.brief.publish import editions
-from epibrief.plans.ingest.csv_import import read_lab_csv
+from epibrief.plans.ingest.csv_import import read_case_csv, read_lab_csv
 from epibrief.settings import Settings
 from epibrief.sources.feeds import SchemaMismatch
 from epibrief.sources.store import StoredTable
+from tests.event_log import EventLog
 from tests.made_up import csv_text, days
-from tests.support import read_csv_parts, rows_of
+from tests.support import configured, read_csv_parts, rows_of
 
 EXAMPLE = Path(__file__).parents[1] / "examples/canada"
 LAB_HEADER = (
@@ -77,14 +78,42 @@ def test_nothing_is_imported_if_a_header_is_missing(run, exports, tmp_path, name
     assert not (tmp_path / "feeds").exists()
 
 
-@pytest.mark.parametrize("quoted_line_breaks", [True, False])
-def test_a_lab_export_with_a_byte_order_mark_and_bad_figures(spark, tmp_path, quoted_line_breaks):
-    lines = ["\ufeff" + LAB_HEADER, '"A, ""B""",,2021/02/03,-5,see note,2.5,NA', "NA,,,12.5"]
-    (tmp_path / "lab.csv").write_bytes("\r\n".join(lines).encode())
-    assert rows_of(read_lab_csv(spark, f"{tmp_path}/lab.csv", quoted_line_breaks).drop("submission_id", "note")) == [
-        ('A, "B"', "2021/02/03", -5, None, 2.5, None),
-        (None,) * 6,
-    ]
+@pytest.mark.parametrize("quoted_line_breaks", [True, False, None])
+def test_a_lab_export_keeps_its_notes_and_quarantines_bad_records(spark, tmp_path, quoted_line_breaks):
+    good = ['"A, ""B""",,2021/02/03,-5,,2.5,NA,"a note, quoted"', "NA,,,,,,,"]
+    bad = ["B,,2021-05-01,1,204,12,1.0,2021-05-02,x", "NA,,,12", 'B,,2021-05-01,"1,204",,,,', "B,,,1,1,1e999,,"]
+    (tmp_path / "lab.csv").write_bytes("\r\n".join([f"\ufeff{LAB_HEADER},Note", *good, *bad]).encode())
+    rows, rejects = read_lab_csv(spark, f"{tmp_path}/lab.csv", quoted_line_breaks)
+
+    assert rows_of(rows) == [(1, 'A, "B"', "2021/02/03", -5, None, 2.5, None, "a note, quoted"), (2, *[None] * 7)]
+    numbers, reasons, texts = zip(*rows_of(rejects), strict=True)
+    assert numbers == (3, 4, 5, 6) and reasons == ("field_count", "field_count", "bad_number", "bad_number")
+    assert texts[0].strip() == bad[0] and "1,204" in texts[2]
+
+
+def test_line_breaks_in_notes_are_noticed(spark, tmp_path):
+    (tmp_path / "lab.csv").write_text(f'{LAB_HEADER},Note\nA,,,1,,,,"two\nlines"\nB,,,2,,,,\n')
+    assert rows_of(read_lab_csv(spark, f"{tmp_path}/lab.csv").rows, "tests", "note") == [(1, "two\nlines"), (2, None)]
+
+
+def test_a_later_file_corrects_an_earlier_one_and_a_large_file_is_shared_out(spark, run, exports, tmp_path):
+    (exports / "daily_cases.csv").unlink()
+    (exports / "daily_cases.csv").mkdir()
+    for name, totals in (("part-1.csv", range(1, 3)), ("part-2.csv", range(3, 5_001)), ("part-3.csv", [5_001])):
+        rows = [[1, "Yukon", "2021-02-10", "TRUE", total, *[""] * 6] for total in totals]
+        (exports / "daily_cases.csv" / name).write_text(f"{CASE_HEADER}\n{csv_text(rows)}")
+
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "16k"}), EventLog(spark).recorded() as work:
+        run("import", "--input", exports, "--output", tmp_path / "feeds")
+    cases = spark.read.parquet(f"{tmp_path}/feeds/daily_cases.parquet")
+    assert sorted(rows_of(cases, "row_id", "total_cases")) == [(n, n) for n in range(1, 5_002)]
+    assert max(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in work.tasks) < 1_000
+
+
+def test_a_case_row_whose_cells_have_slipped_is_quarantined(spark, tmp_path):
+    (tmp_path / "cases.csv").write_text(f"{CASE_HEADER}\n1,Yukon,2021-02-10,TRUE,1,500,900,40,20,1,560,\n")
+    rows, rejects = read_case_csv(spark, f"{tmp_path}/cases.csv")
+    assert rows.isEmpty() and rows_of(rejects, "record_no", "reason") == [(1, "field_count")]
 
 
 def test_a_job_without_outputs_of_its_own_is_printed_or_stored(spark, run, rough, tmp_path, capsys):

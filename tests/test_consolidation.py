@@ -11,7 +11,16 @@ from epibrief.plans.brief.situation import situation_table
 from epibrief.plans.upkeep import consolidation
 from epibrief.sources.feeds import ENTITIES, LAB_CSV_HEADERS, LAB_FILES, LAB_REPORTS, LAB_REVISIONS, SHEET_EXPORTS
 from tests import plain_csv
-from tests.support import FEEDS, assert_matches_sql, assert_same_records, defined_rows, deliver, feed_rows, rows_of
+from tests.support import (
+    FEEDS,
+    assert_matches_sql,
+    assert_same_records,
+    assert_same_rows,
+    defined_rows,
+    deliver,
+    feed_rows,
+    rows_of,
+)
 
 pytestmark = pytest.mark.side_by_side
 
@@ -58,6 +67,20 @@ def test_daily_cases(spark, input_dir):
     assert_same_records(consolidation.consolidated_daily_cases(spark, input_dir), expected)
 
 
+def test_everything_left_out_is_in_the_quarantine(spark, rough, tmp_path):
+    consolidation.consolidate_feeds(spark, rough, str(tmp_path))
+    version = consolidation.consolidated_feeds_folder(spark, str(tmp_path)).newest()
+    rejects = list(plain_csv.rejects(rough))
+    for name, source, columns in (
+        ("lab_files", "lab_files", ("file_id", "record_no")),
+        ("case_sheets", "sheet_exports", ("export_id", "record_no")),
+        ("daily_cases", "daily_cases", ("row_id", "cast(null as int)")),
+    ):
+        expected = [row[1:] for row in rejects if row[0] == source and (row[2] or name != "case_sheets")]
+        assert expected
+        assert_same_rows(spark.read.parquet(f"{version}/quarantine/{name}").selectExpr(*columns, "reason"), expected)
+
+
 def test_the_brief_runs_on_the_written_feeds(spark, rough, tmp_path):
     counts = dict(rows_of(consolidation.consolidate_feeds(spark, rough, str(tmp_path))))
     folder = consolidation.consolidated_feeds_folder(spark, str(tmp_path)).newest().removeprefix("file:")

@@ -33,13 +33,18 @@ def observed_days(df: DataFrame, day: str = "report_date") -> Column:
 
 
 def densify(
-    panel: DataFrame, days: Column, carry: Sequence[str] = (), day: str = "report_date", entity: str = "entity"
+    panel: DataFrame,
+    days: Column,
+    carry: Sequence[str] = (),
+    day: str = "report_date",
+    entity: str = "entity",
+    fixed: Sequence[str] = (),
 ) -> DataFrame:
     """Give every entity a row on each of `days`, an ascending array that includes all the panel's days.
 
     `has_row` tells the original rows from the added ones. On these, the `carry` columns repeat the entity's
-    previous row and all others are null. Each row emits the gap that follows it, so there is no grid to
-    build and nothing to join.
+    previous row, the `fixed` ones have the one value that the entity has throughout, and all others are null. Each
+    row emits the gap that follows it, so there is no grid to build and nothing to join.
     """
     in_order = timeline(day, entity)
     is_first, next_day = F.isnull(F.lag(day).over(in_order)), F.lead(day).over(in_order)
@@ -54,9 +59,9 @@ def densify(
     values = (
         F.when(is_not_before if name in carry else is_own, F.col(name)).alias(name)
         for name in panel.columns
-        if name not in (entity, day)
+        if name not in (entity, day, *fixed)
     )
-    return cells.select(entity, F.col("_day").alias(day), is_own.alias("has_row"), *values)
+    return cells.select(entity, F.col("_day").alias(day), is_own.alias("has_row"), *fixed, *values)
 
 
 def missing_cells(df: DataFrame, day: str = "report_date", entity: str = "entity") -> DataFrame:

@@ -7,10 +7,10 @@ from epibrief.functions.display import format_count
 from epibrief.operators.joins import look_up, unmatched
 from epibrief.operators.reshape import with_headers
 from epibrief.plans.brief.display_table import DisplayTable
-from epibrief.plans.cases.rates import last_day_cases
+from epibrief.plans.cases.clean import CaseSource
 from epibrief.plans.entities.dimension import in_display_order
 from epibrief.settings import DEFAULTS, Settings
-from epibrief.sources.feeds import CARE_DEATHS, DAILY_CASES, ENTITIES, POPULATION
+from epibrief.sources.feeds import CARE_DEATHS, ENTITIES, POPULATION
 from epibrief.sources.store import store_csv
 from epibrief.sources.workspace import checkpoint, output_folder
 
@@ -47,7 +47,7 @@ def care_home_deaths_table(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Build the table of population, total deaths and care-home deaths by code, and write it as CSV."""
-    cases, *others = (feed.read(spark, input_dir) for feed in (DAILY_CASES, POPULATION, ENTITIES, CARE_DEATHS))
-    table = build_care_home_table(last_day_cases(cases), *others, settings)
+    lists = (feed.read(spark, input_dir) for feed in (POPULATION, ENTITIES, CARE_DEATHS))
+    table = build_care_home_table(CaseSource(spark, input_dir, settings).snapshot(), *lists, settings)
     store_csv(table.display, f"{output_folder(spark, output_dir)}/care_home_deaths_table")
     return table.rows

@@ -2,10 +2,12 @@
 
 An edition lies in `brief/run_date=<day>/version=<n>/`: a Parquet folder per dataset, the display tables under
 `csv/`, and unusable input rows under `quarantine/`. It becomes visible all at once, when everything is
-written. A rerun adds an edition that supersedes the earlier ones of its own run date, and touches nothing else.
+written. A rerun adds an edition that supersedes the earlier ones of its own run date, and no others.
+
+All parts are built from the two clean tables, so the raw feeds are read only to bring those up to date.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from functools import partial
@@ -21,13 +23,12 @@ from epibrief.plans.brief.display_table import DisplayTable
 from epibrief.plans.brief.recent_days import build_recent_days
 from epibrief.plans.brief.situation import build_situation_table
 from epibrief.plans.brief.trends import axis_ranges, trend_points
-from epibrief.plans.cases.feed import rejected_cases
-from epibrief.plans.cases.rates import last_day_cases
-from epibrief.plans.lab.submissions import rejected_submissions
+from epibrief.plans.cases.clean import CleanCases
+from epibrief.plans.lab.submissions import CleanLabReports
 from epibrief.settings import DEFAULTS, Settings
-from epibrief.sources.feeds import CARE_DEATHS, DAILY_CASES, ENTITIES, LAB_REPORTS, POPULATION
+from epibrief.sources.feeds import CARE_DEATHS, ENTITIES, POPULATION
 from epibrief.sources.store import VersionedFolder, write_csv
-from epibrief.sources.workspace import checkpoint, output_folder
+from epibrief.sources.workspace import output_folder
 
 
 def read_published(spark: SparkSession, output_dir: str, run_date: date, dataset: str) -> DataFrame:
@@ -45,37 +46,37 @@ def publish_daily_brief(
 ) -> DataFrame:
     """Build and publish every table and series of the run date's brief, and count the published rows."""
     folder = output_folder(spark, output_dir)
-    cases, reports, population, entities, returns = (
-        feed.read(spark, input_dir) for feed in (DAILY_CASES, LAB_REPORTS, POPULATION, ENTITIES, CARE_DEATHS)
-    )
-    snapshot = checkpoint(last_day_cases(cases))
+    population, entities, returns = (feed.read(spark, input_dir) for feed in (POPULATION, ENTITIES, CARE_DEATHS))
+    cases = CleanCases(spark, input_dir, settings.clean_dir or folder)
+    lab = CleanLabReports(spark, input_dir, settings.clean_dir or folder, settings)
+    _side_by_side(spark, [table.refresh for table in (cases.table, lab.table, cases.quarantine, lab.quarantine)])
+
+    history, snapshot = cases.table.stored.read(), cases.table.stored.read(only=[cases.last_day()])
+    rejected = cases.quarantine.stored.read()
     datasets = {
-        "situation_table": partial(build_situation_table, snapshot, reports, population, entities, settings),
-        "recent_days_matrix": partial(build_recent_days, cases, entities, settings),
+        "situation_table": partial(build_situation_table, snapshot, lab.read(), population, entities, settings),
+        "recent_days_matrix": partial(build_recent_days, history, entities, settings, cases.last_day()),
         "care_home_deaths_table": partial(build_care_home_table, snapshot, population, entities, returns, settings),
-        "national_trend_series": partial(trend_points, cases, settings),
-        "trend_value_range": partial(axis_ranges, cases),
-    }
-    quarantines = {
-        "quarantine/lab_reports": partial(rejected_submissions, reports, settings),
-        "quarantine/daily_cases": partial(rejected_cases, cases),
+        "national_trend_series": partial(trend_points, history, settings),
+        "trend_value_range": partial(axis_ranges, history.unionByName(rejected, allowMissingColumns=True)),
     }
-
-    # The parts don't depend on each other, and their many small stages leave room to run them side by side.
-    parts = {**datasets, **quarantines}
-    with editions(spark, folder, settings.run_date).new_version() as edition, ThreadPoolExecutor(len(parts)) as pool:
-        writes = [
-            pool.submit(inheritable_thread_target(spark)(_write_part), build, edition, name)
-            for name, build in parts.items()
-        ]
-        for write in writes:
-            write.result()
+    quarantines = {"quarantine/lab_reports": lab.quarantine.stored.read, "quarantine/daily_cases": lambda: rejected}
+    with editions(spark, folder, settings.run_date).new_version() as edition:
+        parts = {**datasets, **quarantines}
+        _side_by_side(spark, [partial(_write_part, build, edition, name) for name, build in parts.items()])
 
     counts = row_counts({name: spark.read.parquet(f"{edition}/{name}") for name in datasets}, "dataset")
     run_date = F.lit(settings.run_date)
     return counts.select(run_date.alias("run_date"), date_stamp(run_date).alias("run_stamp"), "*")
 
 
+def _side_by_side(spark: SparkSession, steps: Sequence[Callable[[], None]]) -> None:
+    """Run steps that don't depend on each other at once. Their many small stages leave room for that."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        for running in [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]:
+            running.result()
+
+
 def _write_part(build: Callable[[], DataFrame | DisplayTable], edition: str, name: str) -> None:
     part = build()
     if isinstance(part, DisplayTable):

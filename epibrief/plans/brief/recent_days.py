@@ -1,17 +1,22 @@
 """The brief's table of each location's last reported days, with a pair of columns per date."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epibrief.functions.columns import constant_array
+from epibrief.functions.dates import day_literal
 from epibrief.functions.display import format_count, long_date, relabel
+from epibrief.operators.joins import unmatched
 from epibrief.operators.reshape import spread_map
 from epibrief.operators.selection import last_n_per_group
 from epibrief.plans.brief.display_table import DisplayTable
+from epibrief.plans.cases.clean import CaseSource
 from epibrief.plans.cases.feed import case_days
 from epibrief.plans.entities.dimension import in_display_order, with_sort_rank
 from epibrief.settings import DEFAULTS, Settings
-from epibrief.sources.feeds import DAILY_CASES, ENTITIES
+from epibrief.sources.feeds import ENTITIES
 from epibrief.sources.store import store_csv
 from epibrief.sources.workspace import output_folder
 
@@ -19,12 +24,28 @@ from epibrief.sources.workspace import output_folder
 MEASURE_HEADERS = {"total_cases": "Total cases", "new_cases": "Total new cases"}
 
 
-def build_recent_days(cases: DataFrame, entities: DataFrame, settings: Settings = DEFAULTS) -> DisplayTable:
+def last_reported_days(dated: DataFrame, days: int, last_day: date | None = None) -> DataFrame:
+    """Each entity's last so many days of the case panel, however old they are.
+
+    Given the `last_day` of a table that is stored by day, most entities are settled from its last partitions. Only
+    the others take their older rows along into the aggregate and the window.
+    """
+    if last_day:
+        is_recent = F.col("report_date") > F.date_sub(day_literal(last_day), 2 * days)
+        recent = dated.where(is_recent)
+        settled = recent.groupBy("entity").agg(F.count_distinct("report_date").alias("days")).where(f"days >= {days}")
+        dated = recent.unionByName(unmatched(dated.where(~is_recent), settled, ["entity"]))
+    return last_n_per_group(case_days(dated), ["entity"], "report_date", days)
+
+
+def build_recent_days(
+    dated: DataFrame, entities: DataFrame, settings: Settings = DEFAULTS, last_day: date | None = None
+) -> DisplayTable:
     """The wide table, and as its `rows` one row per cell.
 
     Each entity shows its own last days, so one that lags adds columns that are empty for the others.
     """
-    kept = last_n_per_group(case_days(cases), ["entity"], "report_date", settings.recent_days)
+    kept = last_reported_days(dated, settings.recent_days, last_day)
     by_entity = kept.groupBy("entity").agg(F.collect_list(F.struct("report_date", *MEASURE_HEADERS)).alias("days"))
     ordered = in_display_order(with_sort_rank(by_entity, entities), settings)
 
@@ -59,6 +80,7 @@ def recent_days_matrix(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Write each location's last days of total and new cases as a wide CSV table, and return its cells."""
-    table = build_recent_days(DAILY_CASES.read(spark, input_dir), ENTITIES.read(spark, input_dir), settings)
+    cases = CaseSource(spark, input_dir, settings)
+    table = build_recent_days(cases.history(), ENTITIES.read(spark, input_dir), settings, cases.known_last_day)
     store_csv(table.display, f"{output_folder(spark, output_dir)}/recent_days_matrix")
     return table.rows

@@ -11,12 +11,14 @@ from epibrief.functions.numbers import round_even
 from epibrief.operators.joins import look_up
 from epibrief.operators.reshape import with_headers
 from epibrief.plans.brief.display_table import DisplayTable, for_window
-from epibrief.plans.cases.rates import last_day_cases, per_100k
+from epibrief.plans.cases.clean import CaseSource
+from epibrief.plans.cases.rates import per_100k
 from epibrief.plans.entities.dimension import in_display_order
 from epibrief.plans.lab.figures import current_lab_figures
+from epibrief.plans.lab.submissions import read_submissions
 from epibrief.plans.lab.weekly import positivity_header
 from epibrief.settings import DEFAULTS, Settings
-from epibrief.sources.feeds import DAILY_CASES, ENTITIES, LAB_REPORTS, POPULATION
+from epibrief.sources.feeds import ENTITIES, POPULATION
 from epibrief.sources.store import store_csv
 from epibrief.sources.workspace import checkpoint, output_folder
 
@@ -56,10 +58,10 @@ HEADERS = {
 
 
 def build_situation_table(
-    snapshot: DataFrame, reports: DataFrame, population: DataFrame, entities: DataFrame, settings: Settings = DEFAULTS
+    snapshot: DataFrame, lab: DataFrame, population: DataFrame, entities: DataFrame, settings: Settings = DEFAULTS
 ) -> DisplayTable:
-    """The main table from the last day's case rows and the raw lab feed: formatted, ordered, with the total last."""
-    testing = checkpoint(current_lab_figures(reports, population, settings))
+    """The main table from the last day's case rows and the clean lab rows: formatted, ordered, with the total last."""
+    testing = checkpoint(current_lab_figures(lab, population, settings))
     figures = _with_lookups(snapshot, population, testing, entities).select(*FIGURE_TYPES, "sort_rank")
     ordered = in_display_order(figures, settings, then_by=["row_id"])
 
@@ -88,8 +90,8 @@ def _with_lookups(snapshot: DataFrame, *lookups: DataFrame) -> DataFrame:
 def situation_figures(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give the figures of the brief's main table as typed numbers."""
     population = POPULATION.read(spark, input_dir)
-    testing = current_lab_figures(LAB_REPORTS.read(spark, input_dir), population, settings)
-    snapshot = last_day_cases(DAILY_CASES.read(spark, input_dir))
+    testing = current_lab_figures(read_submissions(spark, input_dir, settings), population, settings)
+    snapshot = CaseSource(spark, input_dir, settings).snapshot()
     return _with_lookups(snapshot, population, testing).select(*FIGURE_TYPES)
 
 
@@ -97,7 +99,8 @@ def situation_table(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Build the brief's main table of cases and testing per location, and write it as CSV."""
-    cases, *others = (feed.read(spark, input_dir) for feed in (DAILY_CASES, LAB_REPORTS, POPULATION, ENTITIES))
-    table = build_situation_table(last_day_cases(cases), *others, settings)
+    snapshot, lab = CaseSource(spark, input_dir, settings).snapshot(), read_submissions(spark, input_dir, settings)
+    lists = (feed.read(spark, input_dir) for feed in (POPULATION, ENTITIES))
+    table = build_situation_table(snapshot, lab, *lists, settings)
     store_csv(table.display, f"{output_folder(spark, output_dir)}/situation_table")
     return table.rows

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from epibrief.functions.display import axis_label
 from epibrief.operators.selection import last_n_rows
+from epibrief.plans.cases.clean import CaseSource
 from epibrief.plans.cases.feed import dated_cases
 from epibrief.settings import DEFAULTS, Settings
 from epibrief.sources.feeds import DAILY_CASES
@@ -34,7 +35,7 @@ def axis_ranges(cases: DataFrame) -> DataFrame:
 
 def national_trend_series(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give national new cases, new deaths and active cases over the last reports."""
-    return trend_points(DAILY_CASES.read(spark, input_dir), settings)
+    return trend_points(CaseSource(spark, input_dir, settings).history(), settings)
 
 
 def trend_value_range(spark: SparkSession, input_dir: str) -> DataFrame:

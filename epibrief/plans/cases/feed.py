@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from epibrief.operators.panel import densify, forward_fill, observed_days
 from epibrief.operators.reshape import unpivot_numbered
-from epibrief.operators.selection import latest_per_key
+from epibrief.operators.selection import last_day, latest_per_key
 from epibrief.sources.feeds import DAILY_CASES
 
 MEASURES = ("total_cases", "total_recovered", "total_deaths", "new_cases", "new_deaths", "active_cases")
@@ -19,7 +19,12 @@ def with_report_date(cases: DataFrame) -> DataFrame:
 
 
 def dated_cases(cases: DataFrame) -> DataFrame:
-    """The rows that name an entity and a day. An entity-day that was entered twice stays twice."""
+    """The rows that name an entity and a day. An entity-day that was entered twice stays twice.
+
+    Rows of the clean table have their `report_date` already, and pass as they are.
+    """
+    if "report_date" in cases.columns:
+        return cases
     return with_report_date(cases.where("entity is not null and dated_at is not null"))
 
 
@@ -29,6 +34,13 @@ def rejected_cases(cases: DataFrame) -> DataFrame:
     return cases.where("entity is null or dated_at is null").withColumn("reason", reason)
 
 
+def last_day_cases(cases: DataFrame) -> DataFrame:
+    """The rows of the feed's last day. A lagging entity is absent, and one entered twice appears twice."""
+    dated = dated_cases(cases)
+    # Few rows are left. Gathering them shows Spark how few, and spares a later sort a second scan of the feed.
+    return dated.where(F.col("report_date") == last_day(dated)).hint("rebalance")
+
+
 def case_days(cases: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """The case panel: per entity and day, the figures, and `also` these columns, that were entered last."""
     keys = ["entity", "report_date"]

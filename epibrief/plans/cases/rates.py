@@ -7,6 +7,7 @@ from epibrief.functions.dates import week_start
 from epibrief.functions.numbers import ratio, round_even
 from epibrief.operators.panel import days_around
 from epibrief.operators.selection import closed_weeks, last_day
+from epibrief.plans.cases.clean import CaseSource
 from epibrief.plans.cases.feed import case_days, dated_cases
 from epibrief.settings import DEFAULTS, Settings
 from epibrief.sources.feeds import DAILY_CASES, POPULATION
@@ -19,21 +20,14 @@ def per_100k(count: str) -> Column:
     return round_even(ratio(count, "population", per=_PEOPLE), 1)
 
 
-def last_day_cases(cases: DataFrame) -> DataFrame:
-    """The rows of the feed's last day. A lagging entity is absent, and one entered twice appears twice."""
-    dated = dated_cases(cases)
-    # Few rows are left. Gathering them shows Spark how few, and spares a later sort a second scan of the feed.
-    return dated.where(F.col("report_date") == last_day(dated)).hint("rebalance")
-
-
 def with_case_rate(cases: DataFrame, population: DataFrame) -> DataFrame:
     """Add `population` and `new_cases_per_100k`."""
     return cases.join(population, "entity", "left").withColumn("new_cases_per_100k", per_100k("new_cases"))
 
 
-def case_snapshot_rates(spark: SparkSession, input_dir: str) -> DataFrame:
+def case_snapshot_rates(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give the case figures of the last reported day, with new cases per 100,000 people."""
-    snapshot = with_case_rate(last_day_cases(DAILY_CASES.read(spark, input_dir)), POPULATION.read(spark, input_dir))
+    snapshot = with_case_rate(CaseSource(spark, input_dir, settings).snapshot(), POPULATION.read(spark, input_dir))
     figures = ["total_cases", "new_cases", "active_cases", "total_deaths", "new_deaths"]
     return snapshot.select("row_id", "entity", "report_date", *figures, "population", "new_cases_per_100k")
 

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from epibrief.functions.numbers import known_sum, known_sums, ratio, round_whole
 from epibrief.operators.selection import overall
 from epibrief.operators.totals import with_total_rows
-from epibrief.plans.lab.submissions import clean_submissions
+from epibrief.plans.lab.submissions import read_submissions
 from epibrief.plans.lab.tallies import as_tallies
 from epibrief.settings import DEFAULTS, Settings
-from epibrief.sources.feeds import LAB_REPORTS, POPULATION
+from epibrief.sources.feeds import POPULATION
 
 
 def cut_off_day() -> Column:
@@ -68,6 +68,6 @@ def _with_cohort(rows: DataFrame, settings: Settings) -> DataFrame:
 
 def cumulative_testing_indicators(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give cumulative tests, positivity and tests per thousand people up to the feed's last full day."""
-    tallies = as_tallies(clean_submissions(LAB_REPORTS.read(spark, input_dir), settings))
+    tallies = as_tallies(read_submissions(spark, input_dir, settings))
     cut_off = overall(tallies.select("report_date").distinct(), cut_off_day())
     return cumulative_indicators(tallies, cut_off, POPULATION.read(spark, input_dir), settings)

@@ -1,6 +1,6 @@
 """The daily testing panel: every entity on every reported day, with running totals, cohort and total."""
 
-from dataclasses import replace
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from epibrief.functions.columns import constant_array
 from epibrief.functions.dates import day_literal
-from epibrief.functions.numbers import known_sum, strict_sum, strict_sums
+from epibrief.functions.numbers import known_sum, known_sums, strict_sum, strict_sums
 from epibrief.operators.ordering import number_rows
 from epibrief.operators.panel import densify, observed_days, to_date
 from epibrief.operators.selection import overall
@@ -28,7 +28,11 @@ def entity_panel(clamped: DataFrame, days: Column) -> DataFrame:
     A day without reported tests shows zeros and is flagged `carried_forward`. Running totals hold over
     such days and resume afterwards.
     """
-    cells = densify(_with_running_totals(_reported_days(clamped)), days, carry=["cum_tests", "cum_positives"])
+    return _dense_panel(_reported_days(clamped), days)
+
+
+def _dense_panel(reported: DataFrame, days: Column, fixed: Sequence[str] = ()) -> DataFrame:
+    cells = densify(_with_running_totals(reported), days, carry=["cum_tests", "cum_positives"], fixed=fixed)
     is_reported = F.col("reports") > 0
     percent = F.when(F.col("reports") == 1, F.col("percent_positive")).when(is_reported, percent_positive())
     return cells.withColumns(
@@ -38,15 +42,19 @@ def entity_panel(clamped: DataFrame, days: Column) -> DataFrame:
             "carried_forward": F.when(is_reported, None).otherwise(1),
             **{name: F.coalesce(name, F.lit(0)) for name in ("tests", "cum_tests", "cum_positives")},
         }
-    ).select("entity", "report_date", *FIGURES)
+    ).select("entity", "report_date", *fixed, *FIGURES)
 
 
 def ordered_panel(clamped: DataFrame, entities: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The whole panel with cohort and total; `position` orders each day's rows as areas, cohort, total."""
-    all_areas, calendar = _all_areas(clamped, settings)
+    """The whole panel with cohort and total; `position` orders each day's rows as areas, cohort, total.
+
+    The submissions are read once. The calendar, the names and the total all come from their sums by entity and day.
+    """
+    reported = checkpoint(_reported_days(clamped))
+    all_areas, calendar = _all_areas(reported, settings)
     days = constant_array(calendar, "date")
     # The panel is dense, so the areas are numbered once instead of once per day.
-    names = with_sort_rank(clamped.select("entity").distinct(), entities)
+    names = with_sort_rank(reported.select("entity").distinct(), entities)
     positions = number_rows(names, ["sort_rank", "entity"]).select("entity", "position")
 
     areas_that_day = F.when(F.array_contains(days, F.col("report_date")), overall(positions, F.max("position")))
@@ -54,8 +62,7 @@ def ordered_panel(clamped: DataFrame, entities: DataFrame, settings: Settings =
     closing_rows = _cohort_and_total(all_areas, calendar, settings).withColumn(
         "position", areas_that_day.otherwise(0) + place_after_areas
     )
-    panel = entity_panel(clamped, days).join(positions, "entity").unionByName(closing_rows)
-    return panel.select("entity", "report_date", "position", *FIGURES)
+    return _dense_panel(reported.join(positions, "entity"), days, fixed=["position"]).unionByName(closing_rows)
 
 
 def recent_panel(clamped: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -64,7 +71,8 @@ def recent_panel(clamped: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
     Running totals need all history, but not day by day: everything older is folded into one opening day
     before the shuffle.
     """
-    all_areas, calendar = _all_areas(clamped, settings)
+    as_one = _reported_days(clamped.withColumn("entity", F.lit(settings.total_name)))
+    all_areas, calendar = _all_areas(as_one, settings)
     last_day = max(_cohort_days(calendar, settings.cohort), default=settings.run_date)
     opening_day = last_day - timedelta(days=settings.extract_days)
 
@@ -92,9 +100,10 @@ def _with_running_totals(days: DataFrame) -> DataFrame:
     ).drop("all_positives")
 
 
-def _all_areas(clamped: DataFrame, settings: Settings) -> tuple[DataFrame, list[date]]:
+def _all_areas(reported: DataFrame, settings: Settings) -> tuple[DataFrame, list[date]]:
     """All areas as one entity with one row per day, and those days. The total needs no more than that."""
-    sums = checkpoint(_reported_days(clamped.withColumn("entity", F.lit(settings.total_name))))
+    by_day = reported.groupBy(F.lit(settings.total_name).alias("entity"), "report_date")
+    sums = checkpoint(by_day.agg(*known_sums("tests", "all_positives"), *strict_sums("positives")))
     return sums, sorted(day for (day,) in sums.select("report_date").collect())
 
 
@@ -160,8 +169,7 @@ def daily_incremental_extract(
 def daily_cumulative_extract(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Store the last month of running totals. The cohort is an opening balance here, with no day of its own."""
-    settings = replace(settings, cohort=replace(settings.cohort, tested_on=None))
+    """Store the last month of running totals, for the same entities and days as the incremental extract."""
     panel = recent_panel(clamp_corrections(spark, input_dir, settings), settings)
     extract = panel.select("entity", "cum_tests", "cum_positives", "report_date", "carried_forward")
     return store(extract, f"{output_folder(spark, output_dir)}/daily_cumulative_extract")

@@ -12,7 +12,6 @@ from epibrief.operators.joins import side_by_side
 from epibrief.operators.selection import closed_weeks
 from epibrief.plans.lab.cumulative import cumulative_indicators, cut_off_day
 from epibrief.plans.lab.seven_day import window_summaries
-from epibrief.plans.lab.submissions import clean_submissions
 from epibrief.plans.lab.tallies import as_tallies, tally_sums
 from epibrief.plans.lab.weekly import latest_weeks, weekly_summary
 from epibrief.settings import DEFAULTS, Settings
@@ -60,11 +59,10 @@ def lab_figures(
     return side_by_side([cumulative, window, week], _KEYS)
 
 
-def current_lab_figures(reports: DataFrame, population: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The testing figures per entity for the run date, from the whole lab feed."""
+def current_lab_figures(submissions: DataFrame, population: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The testing figures per entity for the run date, from all clean submissions."""
     run_dates = [settings.run_date]
-    submissions = clean_submissions(reports, settings).withColumn("known_from", F.lit(settings.run_date))
-    tallies = tallies_by_run_date(submissions, run_dates, settings)
+    tallies = tallies_by_run_date(submissions.withColumn("known_from", F.lit(settings.run_date)), run_dates, settings)
     return lab_figures(tallies, population, run_dates, settings).drop("run_date")
 
 

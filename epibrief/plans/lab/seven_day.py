@@ -14,10 +14,10 @@ from epibrief.functions.columns import constant_array
 from epibrief.functions.dates import reaches_day
 from epibrief.functions.numbers import ratio, round_even, sum_of_rounded
 from epibrief.operators.totals import with_total_rows
-from epibrief.plans.lab.submissions import clean_submissions
+from epibrief.plans.lab.submissions import read_submissions
 from epibrief.plans.lab.tallies import as_tallies, net_sums
 from epibrief.settings import DEFAULTS, Settings
-from epibrief.sources.feeds import LAB_REPORTS, POPULATION
+from epibrief.sources.feeds import POPULATION
 
 SUMMARY_SCHEMA = (
     "run_date date, entity string, population bigint, days_reported bigint, tests bigint, positives bigint, "
@@ -36,10 +36,15 @@ def in_window(run_date: Column, settings: Settings = DEFAULTS) -> Column:
     return F.datediff(run_date, "report_date").isin(*settings.window_ages)
 
 
+def window_span(run_dates: Sequence[date], settings: Settings = DEFAULTS) -> tuple[date, date]:
+    """The first day in any window of these run dates, and the day after the last."""
+    first = min(run_dates) - timedelta(days=max(settings.window_ages))
+    return first, max(run_dates) - timedelta(days=min(settings.window_ages) - 1)
+
+
 def near_windows(reports: DataFrame, run_dates: Sequence[date], settings: Settings = DEFAULTS) -> DataFrame:
     """Skip, before any parsing, raw rows that lie before or after the windows of all these run dates."""
-    first = min(run_dates) - timedelta(days=max(settings.window_ages))
-    after_last = max(run_dates) - timedelta(days=min(settings.window_ages) - 1)
+    first, after_last = window_span(run_dates, settings)
     return reports.where(reaches_day("reported_at", first) & ~reaches_day("reported_at", after_last))
 
 
@@ -91,6 +96,6 @@ def _with_zero_rows(areas: DataFrame, run_dates: Sequence[date], settings: Setti
 def seven_day_testing_summary(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give test volume, positivity and testing per head in the run date's window, by area and nationally."""
     run_dates = [settings.run_date]
-    reports = near_windows(LAB_REPORTS.read(spark, input_dir), run_dates, settings)
-    tallies = as_tallies(clean_submissions(reports, settings)).withColumn("run_date", F.lit(settings.run_date))
+    submissions = read_submissions(spark, input_dir, settings, *window_span(run_dates, settings))
+    tallies = as_tallies(submissions).withColumn("run_date", F.lit(settings.run_date))
     return window_summaries(tallies, POPULATION.read(spark, input_dir), run_dates, settings).drop("run_date")

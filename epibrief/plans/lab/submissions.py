@@ -1,14 +1,16 @@
 """Validating and repairing single lab submissions, the first step of every lab job."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epibrief.functions.columns import computed_once
-from epibrief.functions.dates import parse_day
+from epibrief.functions.dates import month_start, parse_day, reaches_day
 from epibrief.functions.numbers import clamp_negative, finite, ratio, round_even, round_whole
 from epibrief.settings import DEFAULTS, Settings
+from epibrief.sources.derived import DerivedTable
 from epibrief.sources.feeds import LAB_REPORTS
-from epibrief.sources.store import store
 from epibrief.sources.workspace import output_folder
 
 CLEAN_COLUMNS = ("submission_id", "entity", "report_date", "tests", "positives", "percent_positive")
@@ -73,16 +75,58 @@ def _has_reserved_name(settings: Settings) -> Column:
     return F.col("entity").isin(settings.total_name, settings.cohort.lab_name)
 
 
+class CleanLabReports:
+    """The clean submissions, stored by month and day, and the quarantine of the rejected ones."""
+
+    def __init__(self, spark: SparkSession, input_dir: str, folder: str, settings: Settings = DEFAULTS):
+        def kept(reports: DataFrame) -> DataFrame:
+            month = month_start("report_date").alias("month")
+            return clean_submissions(reports, settings).select(*CLEAN_COLUMNS, month)
+
+        def rejected(reports: DataFrame) -> DataFrame:
+            return rejected_submissions(reports, settings)
+
+        source = {"feed": LAB_REPORTS, "input_dir": input_dir, "rules": [settings.total_name, settings.cohort.lab_name]}
+        layout = {"partition_by": "month", "cluster_by": "report_date"}
+        self.table = DerivedTable(spark, f"{folder}/clean_lab_reports", derive=kept, **source, **layout)
+        self.quarantine = DerivedTable(spark, f"{folder}/quarantine/lab_reports", derive=rejected, **source)
+
+    def read(self, first: date | None = None, before: date | None = None) -> DataFrame:
+        """The stored submissions, from the `first` day on and `before` another if given."""
+        rows = self.table.stored.read()
+        if first:
+            rows = rows.where((F.col("month") >= first.replace(day=1)) & (F.col("report_date") >= first))
+        if before:
+            rows = rows.where((F.col("month") < before) & (F.col("report_date") < before))
+        return rows.drop("month")
+
+
+def read_submissions(
+    spark: SparkSession, feed_dir: str, settings: Settings, first: date | None = None, before: date | None = None
+) -> DataFrame:
+    """The clean submissions of these days: from `settings.clean_dir` if that is current, or else parsed anew."""
+    if settings.clean_dir:
+        clean = CleanLabReports(spark, feed_dir, settings.clean_dir, settings)
+        if clean.table.is_current():
+            return clean.read(first, before)
+    reports = LAB_REPORTS.read(spark, feed_dir)
+    if first:
+        reports = reports.where(reaches_day("reported_at", first))
+    if before:
+        reports = reports.where(~reaches_day("reported_at", before))
+    return clean_submissions(reports, settings).select(*CLEAN_COLUMNS)
+
+
 def clean_lab_reports(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Split the lab feed into a stored table of dated, imputed submissions and a quarantine."""
-    folder = output_folder(spark, output_dir)
-    reports = LAB_REPORTS.read(spark, input_dir)
-    store(rejected_submissions(reports, settings), f"{folder}/quarantine/lab_reports")
-    return store(clean_submissions(reports, settings).select(*CLEAN_COLUMNS), f"{folder}/clean_lab_reports")
+    clean = CleanLabReports(spark, input_dir, output_folder(spark, output_dir), settings)
+    clean.quarantine.refresh()
+    clean.table.refresh()
+    return clean.read()
 
 
 def clamp_corrections(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give the clean submissions with negative corrections zeroed, as the daily panel counts them."""
-    return clamp_negatives(clean_submissions(LAB_REPORTS.read(spark, input_dir), settings)).select(*CLEAN_COLUMNS)
+    return clamp_negatives(read_submissions(spark, input_dir, settings))

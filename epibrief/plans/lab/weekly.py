@@ -12,7 +12,7 @@ from epibrief.operators.panel import timeline
 from epibrief.operators.reshape import with_headers
 from epibrief.operators.selection import closed_weeks, last_day
 from epibrief.operators.totals import with_total_rows
-from epibrief.plans.lab.submissions import clean_submissions, dated_reports
+from epibrief.plans.lab.submissions import dated_reports, read_submissions
 from epibrief.plans.lab.tallies import as_tallies, net_sums
 from epibrief.settings import DEFAULTS, Settings
 from epibrief.sources.feeds import LAB_REPORTS
@@ -136,8 +136,7 @@ def _rounded_positivity() -> Column:
 
 def weekly_testing_summary(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Summarise testing by closed Sunday week, for each area and the nation."""
-    reports = LAB_REPORTS.read(spark, input_dir).where(reaches_day("reported_at", settings.history_start))
-    tallies = as_tallies(clean_submissions(reports, settings))
+    tallies = as_tallies(read_submissions(spark, input_dir, settings, first=settings.history_start))
     summary = weekly_summary(closed_weeks(tallies, last_day(tallies)), settings)
     return summary.select("entity", "week_start", "week_label", "days_reported", *_FIGURES)
 

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from epibrief.functions.numbers import count_rows
 from epibrief.operators.joins import look_up, unmatched
 from epibrief.operators.selection import latest_per_key
+from epibrief.plans.cases.clean import CaseSource
 from epibrief.plans.cases.feed import MEASURES
-from epibrief.plans.cases.rates import last_day_cases
 from epibrief.plans.ingest.workbooks import RECORD_ORDER, case_sheet_records
 from epibrief.settings import DEFAULTS, Settings
-from epibrief.sources.feeds import CARE_DEATHS, DAILY_CASES, ENTITIES, SHEET_EXPORTS
+from epibrief.sources.feeds import CARE_DEATHS, ENTITIES, SHEET_EXPORTS
 
 
 def care_return_problems(care_deaths: DataFrame, entities: DataFrame, deaths: DataFrame) -> DataFrame:
@@ -60,7 +60,7 @@ def restated_figures(records: DataFrame) -> DataFrame:
 
 def care_return_audit(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the care-home returns that would leave a row of the brief empty, doubled or implausible."""
-    snapshot = last_day_cases(DAILY_CASES.read(spark, input_dir))
+    snapshot = CaseSource(spark, input_dir, settings).snapshot()
     deaths = latest_per_key(snapshot, ["entity"], ["row_id"]).select("entity", "total_deaths")
     entities = ENTITIES.read(spark, input_dir).where(F.col("entity") != settings.cohort.case_name)
     return care_return_problems(CARE_DEATHS.read(spark, input_dir), entities, deaths)

@@ -38,6 +38,8 @@ class Settings:
         trend_points: Reports in each trend chart.
         files_per_batch: Most input files that a stream takes in one micro-batch; the rest wait their turn.
         state_partitions: Partitions of a stream's state. Its first run fixes the number for good, so allow for growth.
+        clean_dir: The output folder of `clean_lab_reports` and `clean_case_feed`. While its tables match the feeds,
+            the lab jobs and the tables of the brief read them, and parse nothing.
     """
 
     run_date: date = date(2021, 5, 20)
@@ -53,6 +55,7 @@ class Settings:
     trend_points: int = 14
     files_per_batch: int = 10_000
     state_partitions: int = 32
+    clean_dir: str = ""
 
     def __post_init__(self) -> None:
         for field in fields(self):

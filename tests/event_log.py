@@ -28,6 +28,13 @@ class Work:
     def records_scanned(self) -> int:
         return sum(task["Input Metrics"]["Records Read"] for task in self.tasks)
 
+    def rows_read(self, location: str) -> int:
+        """The rows that all Parquet scans together took from paths with this text in them."""
+        scans = [scan for scan in self.operators("Scan parquet") if location in scan["metadata"]["Location"]]
+        metrics = (metric for scan in scans for metric in scan["metrics"] if metric["name"] == "number of output rows")
+        counters = {metric["accumulatorId"] for metric in metrics}
+        return sum(int(value["Update"]) for task in self.tasks for value in task["Counters"] if value["ID"] in counters)
+
     def most_records_shuffled_to_one_task(self) -> int:
         return max(task["Shuffle Read Metrics"]["Total Records Read"] for task in self.tasks)
 
@@ -77,7 +84,8 @@ class EventLog:
             elif "sparkPlanInfo" in event:
                 self._plans[str(event["executionId"])].append(event["sparkPlanInfo"])
             elif "Task Metrics" in event:
-                self._tasks[event["Stage ID"]].append(event["Task Metrics"])
+                counters = event["Task Info"]["Accumulables"]
+                self._tasks[event["Stage ID"]].append({**event["Task Metrics"], "Counters": counters})
 
 
 def _nodes(plan: dict) -> Iterator[dict]:

@@ -1,6 +1,6 @@
 """Stored tables end up the same whatever the order of their changes, and wherever a run is stopped."""
 
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -9,6 +9,7 @@ from epibrief.definitions import sql_definition
 from epibrief.plans.ingest.workbooks import load_case_sheets
 from epibrief.plans.upkeep.backfills import backfill_seven_day_summaries, backfill_situation_figures
 from epibrief.plans.upkeep.case_exports import CaseTable, merge_case_exports
+from epibrief.plans.upkeep.history import SubmissionHistory, lab_submission_history
 from epibrief.plans.upkeep.revisions import SubmissionTable, merge_lab_revisions
 from epibrief.plans.upkeep.running_totals import extend_running_totals, running_totals_table
 from epibrief.plans.upkeep.weekly_totals import refresh_weekly_totals, unrevised_totals, weekly_totals_table
@@ -31,6 +32,7 @@ def data_files(folder: Path) -> set[Path]:
         (merge_lab_revisions, 1, False),
         (merge_lab_revisions, 2, False),
         (merge_lab_revisions, 2, True),
+        (lab_submission_history, 2, False),
         (refresh_weekly_totals, 2, False),
         (refresh_weekly_totals, 2, True),
         (extend_running_totals, 2, False),
@@ -60,6 +62,29 @@ def test_revisions_can_be_merged_newest_first_and_twice(spark, rough, tmp_path):
     assert_matches_sql(table.read(), sql_definition("merge_lab_revisions"), rough)
 
 
+def test_a_late_revision_restates_the_history_of_its_submission(spark, tmp_path):
+    def revision(revision_id: int, day: int) -> dict:
+        return {"revision_id": revision_id, "submission_id": 1, "received_at": may(day), "withdrawn": day == 23}
+
+    def may(day: int) -> datetime:
+        return datetime(2021, 5, day)
+
+    history = SubmissionHistory(spark, str(tmp_path))
+    history.add_originals(frame(spark, LAB_REPORTS, [lab_row("A", None, 1, submission_id=1)] * 2))
+    for batch in ([revision(9_000, 23), revision(5_000, 22)], [revision(7, 21), revision(8, 24), revision(5_000, 22)]):
+        history.add_revisions(frame(spark, LAB_REVISIONS, batch))
+    assert_same_rows(
+        history.read().select("version_no", "revision_id", "withdrawn", "known_from", "known_until", "was_current"),
+        [
+            (1, None, False, None, may(21), True),
+            (2, 7, False, may(21), may(22), True),
+            (3, 8, False, may(24), may(22), False),
+            (4, 5_000, False, may(22), may(23), True),
+            (5, 9_000, True, may(23), None, True),
+        ],
+    )
+
+
 def test_a_merge_rewrites_only_the_shards_it_touches(spark, tmp_path):
     table = SubmissionTable(spark, str(tmp_path))
     table.seed(frame(spark, LAB_REPORTS, [lab_row("A", None, 1, submission_id=n) for n in range(40)]), ids_per_shard=10)
@@ -76,6 +101,7 @@ def test_a_merge_rewrites_only_the_shards_it_touches(spark, tmp_path):
     ("job", "table"),
     [
         (merge_lab_revisions, "lab_submissions"),
+        (lab_submission_history, "lab_submission_history"),
         (merge_case_exports, "case_days"),
         (refresh_weekly_totals, "weekly_totals"),
         (extend_running_totals, "running_totals"),

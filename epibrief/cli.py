@@ -57,7 +57,7 @@ def _add_job_arguments(parser: argparse.ArgumentParser, job: Job) -> None:
     parser.add_argument("--run-date", type=date.fromisoformat, help="default: as in the settings file, or else today")
     parser.add_argument("--settings", type=Path, help="TOML file with names and period lengths")
     for name, parameter in _own_parameters(job).items():
-        value_type = int if parameter.annotation is int else date.fromisoformat
+        value_type = parameter.annotation if parameter.annotation in (int, float) else date.fromisoformat
         hint = None if parameter.default is None else f"default: {parameter.default}"
         parser.add_argument(f"--{name.replace('_', '-')}", type=value_type, default=parameter.default, help=hint)
 
@@ -97,3 +97,6 @@ def _run_job(args: argparse.Namespace) -> None:
         result.show(truncate=False)
     elif "output_dir" not in accepted:
         store(result, f"{args.output}/{args.job.__name__}")
+    elif not getattr(args.job, "returns_stored_rows", False):
+        # The job's own name may be taken by the tables or files that it writes.
+        store(result, f"{args.output}/{args.job.__name__}_result")

@@ -11,6 +11,7 @@ from epibrief.plans.cases.feed import MEASURES, dated_cases, last_day_cases, rej
 from epibrief.settings import Settings
 from epibrief.sources.derived import DerivedTable
 from epibrief.sources.feeds import DAILY_CASES
+from epibrief.sources.store import returns_stored_rows
 from epibrief.sources.workspace import output_folder
 
 _KEYS = ["entity", "report_date"]
@@ -63,6 +64,7 @@ class CaseSource:
         return self._stored.read(only=[self.known_last_day]) if self._stored else last_day_cases(self.history())
 
 
+@returns_stored_rows
 def clean_case_feed(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split the case feed into a table stored by day, with each entity-day's latest entry marked, and a quarantine."""
     clean = CleanCases(spark, input_dir, output_folder(spark, output_dir))

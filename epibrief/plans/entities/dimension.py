@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from epibrief.operators.ordering import number_rows
 from epibrief.settings import DEFAULTS, Settings
 from epibrief.sources.feeds import ENTITIES, POPULATION
-from epibrief.sources.store import store
+from epibrief.sources.store import returns_stored_rows, store
 from epibrief.sources.workspace import output_folder
 
 logger = logging.getLogger(__name__)
@@ -44,6 +44,7 @@ def entity_dimension(entities: DataFrame, population: DataFrame, settings: Setti
     return in_display_order(marked, settings)
 
 
+@returns_stored_rows
 def load_entity_dimension(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -16,7 +16,7 @@ from epibrief.functions.names import clean_name_array
 from epibrief.functions.numbers import count_rows
 from epibrief.operators.joins import look_up
 from epibrief.sources.feeds import LAB_CSV_HEADERS, LAB_FILES, LAB_REPORTS
-from epibrief.sources.store import store
+from epibrief.sources.store import returns_stored_rows, store
 from epibrief.sources.workspace import cached, checkpoint, output_folder
 
 
@@ -109,6 +109,7 @@ def _is_declared_header(record: Column) -> Column:
     return letters == F.lit([header.lower().replace(" ", "") for header in LAB_CSV_HEADERS.values()])
 
 
+@returns_stored_rows
 def ingest_lab_files(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the uploaded lab files into a typed table, and quarantine bad files and records with a reason."""
     folder = output_folder(spark, output_dir)

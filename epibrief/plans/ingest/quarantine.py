@@ -14,7 +14,7 @@ from epibrief.plans.ingest.workbooks import case_sheet_records, unfit_care_grids
 from epibrief.plans.lab.submissions import rejected_submissions
 from epibrief.settings import DEFAULTS, Settings
 from epibrief.sources.feeds import DAILY_CASES, LAB_FILES, LAB_REPORTS, SHEET_EXPORTS, Feed
-from epibrief.sources.store import store
+from epibrief.sources.store import returns_stored_rows, store
 from epibrief.sources.workspace import output_folder
 
 
@@ -26,6 +26,7 @@ def ledger_entries(feed: Feed, rejects: DataFrame) -> DataFrame:
     return entries.select(F.lit(feed.name).alias("source"), source_id, "record_no", "reason", "raw_text")
 
 
+@returns_stored_rows
 def quarantine_ledger(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from epibrief.functions.dates import parse_day
 from epibrief.plans.cases.feed import MEASURES
 from epibrief.sources.feeds import CARE_GRID_HEADERS, CASE_SHEET_HEADERS, SHEET_EXPORTS
 from epibrief.sources.sheets import CellRange, exports_without_range, scan_cell_range, scan_sheet
-from epibrief.sources.store import store
+from epibrief.sources.store import returns_stored_rows, store
 from epibrief.sources.workspace import cached, output_folder
 
 logger = logging.getLogger(__name__)
@@ -73,11 +73,13 @@ def _care_tabs(exports: DataFrame) -> DataFrame:
     return exports.where(F.col("tab_name") == CARE_TAB)
 
 
+@returns_stored_rows
 def ingest_case_sheets(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the case tab of every exported workbook into a typed table, and set unusable rows aside."""
     return load_case_sheets(SHEET_EXPORTS.read(spark, input_dir), output_folder(spark, output_dir)).drop("exported_at")
 
 
+@returns_stored_rows
 def ingest_care_grids(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the codes and deaths of every care-home grid, and report the grids that lack a header."""
     folder = output_folder(spark, output_dir)

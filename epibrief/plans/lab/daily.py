@@ -16,7 +16,7 @@ from epibrief.plans.entities.dimension import with_sort_rank
 from epibrief.plans.lab.submissions import clamp_corrections, percent_positive
 from epibrief.settings import DEFAULTS, Cohort, Settings
 from epibrief.sources.feeds import ENTITIES
-from epibrief.sources.store import store
+from epibrief.sources.store import returns_stored_rows, store
 from epibrief.sources.workspace import checkpoint, output_folder
 
 FIGURES = ("tests", "positives", "percent_positive", "cum_tests", "cum_positives", "carried_forward")
@@ -149,6 +149,7 @@ def daily_testing_panel(spark: SparkSession, input_dir: str, settings: Settings
     return entity_panel(clamped, observed_days(clamped))
 
 
+@returns_stored_rows
 def daily_testing_with_total(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -157,6 +158,7 @@ def daily_testing_with_total(
     return store(panel, f"{output_folder(spark, output_dir)}/daily_testing_with_total")
 
 
+@returns_stored_rows
 def daily_incremental_extract(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -166,6 +168,7 @@ def daily_incremental_extract(
     return store(extract, f"{output_folder(spark, output_dir)}/daily_incremental_extract")
 
 
+@returns_stored_rows
 def daily_cumulative_extract(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

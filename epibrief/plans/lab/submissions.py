@@ -11,6 +11,7 @@ from epibrief.functions.numbers import clamp_negative, finite, ratio, round_even
 from epibrief.settings import DEFAULTS, Settings
 from epibrief.sources.derived import DerivedTable
 from epibrief.sources.feeds import LAB_REPORTS
+from epibrief.sources.store import returns_stored_rows
 from epibrief.sources.workspace import output_folder
 
 CLEAN_COLUMNS = ("submission_id", "entity", "report_date", "tests", "positives", "percent_positive")
@@ -117,6 +118,7 @@ def read_submissions(
     return clean_submissions(reports, settings).select(*CLEAN_COLUMNS)
 
 
+@returns_stored_rows
 def clean_lab_reports(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

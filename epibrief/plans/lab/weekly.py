@@ -16,7 +16,7 @@ from epibrief.plans.lab.submissions import dated_reports, read_submissions
 from epibrief.plans.lab.tallies import as_tallies, net_sums
 from epibrief.settings import DEFAULTS, Settings
 from epibrief.sources.feeds import LAB_REPORTS
-from epibrief.sources.store import store, store_csv
+from epibrief.sources.store import returns_stored_rows, store, store_csv
 from epibrief.sources.workspace import checkpoint, output_folder
 
 _FIGURES = ("tests", "positives", "negatives", "positivity", "tests_per_day")
@@ -141,6 +141,7 @@ def weekly_testing_summary(spark: SparkSession, input_dir: str, settings: Settin
     return summary.select("entity", "week_start", "week_label", "days_reported", *_FIGURES)
 
 
+@returns_stored_rows
 def weekly_testing_history(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

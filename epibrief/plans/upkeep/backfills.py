@@ -21,7 +21,7 @@ from epibrief.plans.lab.submissions import clean_submissions
 from epibrief.plans.lab.tallies import as_tallies
 from epibrief.settings import DEFAULTS, Settings
 from epibrief.sources.feeds import DAILY_CASES, LAB_REPORTS, POPULATION
-from epibrief.sources.store import StoredTable, clustered
+from epibrief.sources.store import StoredTable, clustered, returns_stored_rows
 from epibrief.sources.workspace import checkpoint, output_folder
 
 
@@ -60,6 +60,7 @@ def case_snapshots(cases: DataFrame, run_dates: Sequence[date]) -> DataFrame:
     return dated.join(F.broadcast(last_days), "report_date")
 
 
+@returns_stored_rows
 def backfill_seven_day_summaries(
     spark: SparkSession,
     input_dir: str,
@@ -83,6 +84,7 @@ def backfill_seven_day_summaries(
     return table.read(only=run_dates)
 
 
+@returns_stored_rows
 def backfill_situation_figures(
     spark: SparkSession,
     input_dir: str,

@@ -8,7 +8,7 @@ from epibrief.operators.selection import latest_per_key
 from epibrief.plans.cases.feed import MEASURES, dated_cases
 from epibrief.plans.ingest.workbooks import RECORD_ORDER, load_case_sheets
 from epibrief.sources.feeds import DAILY_CASES, SHEET_EXPORTS
-from epibrief.sources.store import StoredTable
+from epibrief.sources.store import StoredTable, returns_stored_rows
 from epibrief.sources.workspace import output_folder
 
 _KEYS = ["entity", "report_date"]
@@ -49,6 +49,7 @@ def _as_stored(rows: DataFrame) -> DataFrame:
     return rows.withColumns(unknown).select(*_KEYS, *_ORIGIN_TYPES, *MEASURES, month)
 
 
+@returns_stored_rows
 def merge_case_exports(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert the exported case tabs into the stored case table, which the first run fills from the case feed."""
     folder = output_folder(spark, output_dir)

@@ -11,7 +11,7 @@ from epibrief.functions.numbers import count_rows
 from epibrief.operators.joins import salted_join, unmatched
 from epibrief.plans.upkeep.revisions import even_shard_length, shard
 from epibrief.sources.feeds import LAB_REPORTS, LAB_REVISIONS
-from epibrief.sources.store import StoredTable, clustered
+from epibrief.sources.store import StoredTable, clustered, returns_stored_rows
 from epibrief.sources.workspace import cached, output_folder
 
 _VALUE_TYPES = {name: kind for name, kind in LAB_REPORTS.types.items() if name != "submission_id"}
@@ -91,6 +91,7 @@ class SubmissionHistory:
             self._table.upsert(restated, ["submission_id", "version_no"], notes=notes)
 
 
+@returns_stored_rows
 def lab_submission_history(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep every version of every lab submission with the span in which it was current, so that figures can be traced.
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from epibrief.operators.joins import salted_join, unmatched
 from epibrief.operators.selection import latest_per_key
 from epibrief.sources.feeds import LAB_REPORTS, LAB_REVISIONS
-from epibrief.sources.store import StoredTable, clustered
+from epibrief.sources.store import StoredTable, clustered, returns_stored_rows
 from epibrief.sources.workspace import output_folder
 
 # What it takes to count a submission in a total.
@@ -75,6 +75,7 @@ def shard(ids_per_shard: int) -> Column:
     return F.expr(f"pmod(submission_id div {ids_per_shard}, {_SHARDS})")
 
 
+@returns_stored_rows
 def merge_lab_revisions(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the revisions into the stored lab table, which the first run fills from the lab feed."""
     table = SubmissionTable(spark, f"{output_folder(spark, output_dir)}/lab_submissions")

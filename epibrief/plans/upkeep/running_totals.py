@@ -15,7 +15,7 @@ from epibrief.functions.numbers import countable, known_sums
 from epibrief.operators.panel import to_date
 from epibrief.plans.lab.submissions import dated_submissions
 from epibrief.sources.feeds import LAB_REPORTS
-from epibrief.sources.store import StoredTable
+from epibrief.sources.store import StoredTable, returns_stored_rows
 from epibrief.sources.workspace import checkpoint, output_folder
 
 FIRST_LOAD = date(2021, 5, 17)
@@ -80,6 +80,7 @@ def _summed(entries: DataFrame) -> DataFrame:
     return entries.groupBy("entity", "report_date", "load").agg(*known_sums(*_AMOUNTS))
 
 
+@returns_stored_rows
 def extend_running_totals(
     spark: SparkSession,
     input_dir: str,

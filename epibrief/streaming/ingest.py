@@ -7,7 +7,7 @@ from epibrief.operators.selection import overall
 from epibrief.plans.ingest.lab_files import accepted_records, file_outcomes, quarantined_records, screen_uploads
 from epibrief.settings import DEFAULTS, Settings
 from epibrief.sources.feeds import LAB_FILES, LAB_REPORTS
-from epibrief.sources.store import BatchLog
+from epibrief.sources.store import BatchLog, returns_stored_rows
 from epibrief.sources.workspace import cached, output_folder
 from epibrief.streaming.runner import catch_up
 
@@ -21,6 +21,7 @@ def unseen_submissions(batch: DataFrame, stored: DataFrame) -> DataFrame:
     return batch.distinct().join(recent, "submission_id", "left_anti")
 
 
+@returns_stored_rows
 def stream_lab_ingest(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -39,6 +40,7 @@ def stream_lab_ingest(
     return logs["files"].read()
 
 
+@returns_stored_rows
 def stream_distinct_submissions(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

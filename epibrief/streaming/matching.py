@@ -14,7 +14,7 @@ from epibrief.plans.cases.feed import dated_cases
 from epibrief.plans.lab.submissions import dated_reports
 from epibrief.settings import DEFAULTS, Settings
 from epibrief.sources.feeds import DAILY_CASES, LAB_REPORTS
-from epibrief.sources.store import BatchLog
+from epibrief.sources.store import BatchLog, returns_stored_rows
 from epibrief.sources.workspace import output_folder
 from epibrief.streaming.runner import catch_up
 
@@ -40,6 +40,7 @@ def _case_side(rows: DataFrame) -> DataFrame:
     return rows.where("row_id is not null").select(_CASES)
 
 
+@returns_stored_rows
 def stream_case_lab_match(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -13,7 +13,7 @@ from epibrief.plans.lab.submissions import dated_submissions
 from epibrief.plans.upkeep.revisions import COUNTED_COLUMNS, deciding_revisions, originals_of
 from epibrief.settings import DEFAULTS, Settings
 from epibrief.sources.feeds import LAB_REPORTS, LAB_REVISIONS
-from epibrief.sources.store import BatchLog, StoredTable
+from epibrief.sources.store import BatchLog, StoredTable, returns_stored_rows
 from epibrief.sources.workspace import output_folder
 from epibrief.streaming.runner import catch_up
 
@@ -49,6 +49,7 @@ def _balance(entries: DataFrame) -> DataFrame:
     return entries.groupBy("report_date").agg(*known_sums(*_FIGURES)).where("submissions > 0")
 
 
+@returns_stored_rows
 def stream_revised_totals(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

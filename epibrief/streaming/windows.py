@@ -10,7 +10,7 @@ from epibrief.plans.lab.tallies import as_tallies, net_sums
 from epibrief.plans.lab.weekly import entity_weeks
 from epibrief.settings import DEFAULTS, Settings
 from epibrief.sources.feeds import LAB_REPORTS, POPULATION
-from epibrief.sources.store import StoredTable
+from epibrief.sources.store import StoredTable, returns_stored_rows
 from epibrief.sources.workspace import output_folder
 from epibrief.streaming.runner import catch_up
 
@@ -36,6 +36,7 @@ def _keep_current(aggregate: DataFrame, folder: str, period: str, settings: Sett
     return table.read().drop("month")
 
 
+@returns_stored_rows
 def stream_weekly_testing(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -1,15 +1,18 @@
 """From CSV exports to a published brief through the command line. All figures are made up for the test."""
 
 import shutil
+from collections.abc import Callable, Iterator
 from datetime import date
+from inspect import signature
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
 from epibrief import cli
 from epibrief.catalog import all_jobs
 from epibrief.plans.brief.publish import editions
-from epibrief.plans.ingest.csv_import import read_case_csv, read_lab_csv
+from epibrief.plans.ingest.csv_import import import_csv_feeds, read_case_csv, read_lab_csv
 from epibrief.settings import Settings
 from epibrief.sources.feeds import SchemaMismatch
 from epibrief.sources.store import StoredTable
@@ -23,12 +26,13 @@ LAB_HEADER = (
     "Latest.Update.Date"
 )
 CASE_HEADER = "pruid,prname,date,update,numtotal,numrecover,numdeaths,numtoday,numdeathstoday,numactive,Remarks"
+WRITING_JOBS = [name for name, job in all_jobs().items() if "output_dir" in signature(job).parameters]
 
 
-@pytest.fixture
-def run(spark, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda: spark)
-    return lambda *arguments: cli.main(list(map(str, arguments)))
+@pytest.fixture(scope="module")
+def run(spark) -> Iterator[Callable[..., None]]:
+    with patch.object(cli, "build_session", spark.newSession):
+        yield lambda *arguments: cli.main(list(map(str, arguments)))
 
 
 @pytest.fixture
@@ -96,7 +100,7 @@ def test_line_breaks_in_notes_are_noticed(spark, tmp_path):
     assert rows_of(read_lab_csv(spark, f"{tmp_path}/lab.csv").rows, "tests", "note") == [(1, "two\nlines"), (2, None)]
 
 
-def test_a_later_file_corrects_an_earlier_one_and_a_large_file_is_shared_out(spark, run, exports, tmp_path):
+def test_a_later_file_corrects_an_earlier_one_and_a_large_file_is_shared_out(spark, exports, tmp_path):
     (exports / "daily_cases.csv").unlink()
     (exports / "daily_cases.csv").mkdir()
     for name, totals in (("part-1.csv", range(1, 3)), ("part-2.csv", range(3, 5_001)), ("part-3.csv", [5_001])):
@@ -104,7 +108,7 @@ def test_a_later_file_corrects_an_earlier_one_and_a_large_file_is_shared_out(spa
         (exports / "daily_cases.csv" / name).write_text(f"{CASE_HEADER}\n{csv_text(rows)}")
 
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "16k"}), EventLog(spark).recorded() as work:
-        run("import", "--input", exports, "--output", tmp_path / "feeds")
+        import_csv_feeds(spark, str(exports), f"{tmp_path}/feeds")
     cases = spark.read.parquet(f"{tmp_path}/feeds/daily_cases.parquet")
     assert sorted(rows_of(cases, "row_id", "total_cases")) == [(n, n) for n in range(1, 5_002)]
     assert max(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in work.tasks) < 1_000
@@ -124,6 +128,20 @@ def test_a_job_without_outputs_of_its_own_is_printed_or_stored(spark, run, rough
     assert set(rows_of(StoredTable(spark, f"{tmp_path}/weekly_hotspots").read(), "place")) == {(1,), (2,)}
 
 
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("name", WRITING_JOBS)
+def test_a_job_with_outputs_of_its_own_leaves_its_result_too(spark, run, rough, tmp_path, name):
+    job = all_jobs()[name]
+    if getattr(job, "returns_stored_rows", False):
+        result = job(spark, rough, str(tmp_path))
+        plan = result._jdf.queryExecution().optimizedPlan().toString()
+        assert {line.strip(" +-").split()[0] for line in plan.splitlines()} <= {"Project", "Filter", "Relation"}
+    else:
+        run("run", name, "--input", rough, "--output", tmp_path, "--run-date", "2021-05-20")
+        result = StoredTable(spark, f"{tmp_path}/{name}_result").read()
+    assert not result.isEmpty() and all(str(tmp_path) in path for path in result.inputFiles())
+
+
 def test_every_job_is_listed_and_documented(run, capsys):
     run("list")
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_jobs())

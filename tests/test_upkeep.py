@@ -72,7 +72,8 @@ def test_a_late_revision_restates_the_history_of_its_submission(spark, tmp_path)
     history = SubmissionHistory(spark, str(tmp_path))
     history.add_originals(frame(spark, LAB_REPORTS, [lab_row("A", None, 1, submission_id=1)] * 2))
     for batch in ([revision(9_000, 23), revision(5_000, 22)], [revision(7, 21), revision(8, 24), revision(5_000, 22)]):
-        history.add_revisions(frame(spark, LAB_REVISIONS, batch))
+        feeds = write_feeds(tmp_path / f"batch of {len(batch)}", lab_revisions=batch)
+        history.add_revisions(LAB_REVISIONS.read(spark, feeds))
     assert_same_rows(
         history.read().select("version_no", "revision_id", "withdrawn", "known_from", "known_until", "was_current"),
         [

@@ -12,9 +12,10 @@ KEY_BYTES = 48
 def document_key(*more_columns: str) -> Column:
     """A narrow key that is equal for rows with the same `doc_id` and `text`, and never null.
 
-    Joins on it stay right, and evenly spread, where ids are missing or have been used twice.
+    Joins on it stay right, and evenly spread, where ids are missing or have been used twice. It has the same type
+    after a trip through Parquet, so such a join needs no cast and can reuse a partitioning by the key.
     """
-    return F.struct("doc_id", F.xxhash64("text", *more_columns).alias("content"))
+    return F.struct("doc_id", F.xxhash64("text", *more_columns)).cast("struct<doc_id: bigint, content: bigint>")
 
 
 def unit_hash(*columns: Column | str) -> Column:

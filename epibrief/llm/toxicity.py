@@ -12,11 +12,12 @@ import string
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import inheritable_thread_target
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -97,9 +98,10 @@ def fit_toxicity(
 
         described = save(examples.select(_features(lexicon, F.col("fold")).alias("features"), "label", "fold"))
         with ThreadPoolExecutor(_FOLDS) as pool:
-            by_fold = list(pool.map(lambda fold: _boost(described.where(f"fold != {fold}"), n_trees), range(_FOLDS)))
+            boost = inheritable_thread_target(docs.sparkSession)(partial(_boost, n_trees=n_trees))
+            by_fold = list(pool.map(boost, (described.where(f"fold != {n}") for n in range(_FOLDS))))
         unseen = (_with_raw_score(described.where(f"fold = {n}"), by_fold[n], base_rate) for n in range(_FOLDS))
-        curve = fit_calibration(reduce(DataFrame.union, (rows.select("raw", "label") for rows in unseen)))
+        curve = fit_calibration(reduce(lambda a, b: a.union(b), (rows.select("raw", "label") for rows in unseen)))
     return ToxicityModel(lexicon, [booster for boosters in by_fold for booster in boosters], base_rate, curve)
 
 

@@ -24,7 +24,7 @@ def fit_calibration(scored: DataFrame) -> list[float]:
     steps, positives, counts = zip((-1, 0, 1), *observed, (_STEPS + 1, 1, 1), strict=True)
     grid = np.arange(_STEPS + 1)
     curve = np.interp(grid, steps, isotonic_means(positives, counts))
-    return (curve + _RAW_SHARE * (grid / _STEPS - curve)).tolist()
+    return (curve + _RAW_SHARE * (grid / _STEPS - curve)).round(12).tolist()
 
 
 def calibrated(raw: Column, curve: Sequence[float]) -> Column:

@@ -11,7 +11,7 @@ from epibrief.plans.cases.feed import MEASURES, dated_cases, last_day_cases, rej
 from epibrief.settings import Settings
 from epibrief.sources.derived import DerivedTable
 from epibrief.sources.feeds import DAILY_CASES
-from epibrief.sources.store import returns_stored_rows
+from epibrief.sources.store import clustered, returns_stored_rows
 from epibrief.sources.workspace import output_folder
 
 _KEYS = ["entity", "report_date"]
@@ -35,7 +35,7 @@ class CleanCases:
             DAILY_CASES,
             input_dir,
             derive=lambda cases: dated_cases(cases).drop("dated_at"),
-            complete=with_latest_entries_marked,
+            complete=lambda dated: clustered(with_latest_entries_marked(dated), "report_date"),
             partition_by="report_date",
         )
         quarantine = f"{folder}/quarantine/daily_cases"

@@ -77,7 +77,10 @@ def _has_reserved_name(settings: Settings) -> Column:
 
 
 class CleanLabReports:
-    """The clean submissions, stored by month and day, and the quarantine of the rejected ones."""
+    """The clean submissions, stored by month and day, and the quarantine of the rejected ones.
+
+    The feed is nearly in order of time already, so this takes no shuffle.
+    """
 
     def __init__(self, spark: SparkSession, input_dir: str, folder: str, settings: Settings = DEFAULTS):
         def kept(reports: DataFrame) -> DataFrame:
@@ -88,7 +91,7 @@ class CleanLabReports:
             return rejected_submissions(reports, settings)
 
         source = {"feed": LAB_REPORTS, "input_dir": input_dir, "rules": [settings.total_name, settings.cohort.lab_name]}
-        layout = {"partition_by": "month", "cluster_by": "report_date"}
+        layout = {"partition_by": "month", "sort_by": "report_date"}
         self.table = DerivedTable(spark, f"{folder}/clean_lab_reports", derive=kept, **source, **layout)
         self.quarantine = DerivedTable(spark, f"{folder}/quarantine/lab_reports", derive=rejected, **source)
 

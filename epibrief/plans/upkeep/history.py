@@ -11,7 +11,7 @@ from epibrief.functions.numbers import count_rows
 from epibrief.operators.joins import salted_join, unmatched
 from epibrief.plans.upkeep.revisions import even_shard_length, shard
 from epibrief.sources.feeds import LAB_REPORTS, LAB_REVISIONS
-from epibrief.sources.store import StoredTable, clustered, returns_stored_rows
+from epibrief.sources.store import StoredTable, returns_stored_rows
 from epibrief.sources.workspace import cached, output_folder
 
 _VALUE_TYPES = {name: kind for name, kind in LAB_REPORTS.types.items() if name != "submission_id"}
@@ -87,8 +87,7 @@ class SubmissionHistory:
         new = unmatched(offered.select("*", identity), stored.select(identity), ["identity"]).drop("identity")
         with cached(new):
             others = salted_join(stored, new.select("submission_id").distinct(), ["submission_id"], "inner")
-            restated = clustered(with_spans(new.unionByName(others)), "shard")
-            self._table.upsert(restated, ["submission_id", "version_no"], notes=notes)
+            self._table.upsert(with_spans(new.unionByName(others)), ["submission_id", "version_no"], notes=notes)
 
 
 @returns_stored_rows

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from epibrief.operators.joins import salted_join, unmatched
 from epibrief.operators.selection import latest_per_key
 from epibrief.sources.feeds import LAB_REPORTS, LAB_REVISIONS
-from epibrief.sources.store import StoredTable, clustered, returns_stored_rows
+from epibrief.sources.store import StoredTable, returns_stored_rows
 from epibrief.sources.workspace import output_folder
 
 # What it takes to count a submission in a total.
@@ -50,7 +50,7 @@ class SubmissionTable:
             {"revision_id": F.lit(None).cast("bigint"), "withdrawn": F.lit(False), "shard": shard(ids_per_shard)}
         )
         notes = {"ids_per_shard": ids_per_shard, "feed_rows": feed_rows}
-        self._table.upsert(clustered(rows, "shard"), ["submission_id"], notes=notes)
+        self._table.upsert(rows, ["submission_id"], notes=notes)
 
     def merge(self, revisions: DataFrame) -> None:
         """Apply revisions. Applying them again, or in batches in any order, gives the same table."""

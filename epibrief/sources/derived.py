@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epibrief.sources.feeds import Feed
-from epibrief.sources.store import StoredTable, clustered
+from epibrief.sources.store import StoredTable
 from epibrief.sources.workspace import cached
 
 Step = Callable[[DataFrame], DataFrame]
@@ -34,7 +34,7 @@ class DerivedTable:
     """A table with the rows that `derive` makes from a feed, each from one feed row.
 
     `complete` adds what depends on the other rows of a partition, and `rules` names the settings that the rows depend
-    on. Within a partition, rows with the same `cluster_by` lie together, so that file statistics can skip the others.
+    on. Each file is in the order of `sort_by`, so that its statistics let a reader skip most of it.
     """
 
     def __init__(
@@ -46,12 +46,12 @@ class DerivedTable:
         derive: Step,
         complete: Step | None = None,
         partition_by: str | None = None,
-        cluster_by: str | None = None,
+        sort_by: str | None = None,
         rules: Sequence[str] = (),
     ):
         self._spark, self._feed, self._input_dir = spark, feed, input_dir
         self._derive, self._complete, self._rules = derive, complete, list(rules)
-        self._layout = [name for name in (partition_by, cluster_by) if name]
+        self._layout = [name for name in (partition_by, sort_by) if name]
         self._files = spark.read.parquet(feed.path(input_dir))
         self.stored = StoredTable(spark, path, self._laid_out(derive(feed.conform(self._files))).schema, partition_by)
 
@@ -82,4 +82,4 @@ class DerivedTable:
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         rows = self._complete(rows) if self._complete else rows
-        return clustered(rows, self._layout[-1]).sortWithinPartitions(self._layout) if self._layout else rows
+        return rows.sortWithinPartitions(self._layout) if self._layout else rows

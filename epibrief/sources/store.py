@@ -175,7 +175,7 @@ class StoredTable:
         if it is greater in these columns than the stored row; otherwise, if it differs from that row.
         """
         if not self.exists():
-            self.write(changes, notes)
+            self.write(clustered(changes, self._partition_by), notes)
             return
         with ExitStack() as caches:
             rivals = self.read(only=self.partitions_of(caches.enter_context(cached(changes))))

@@ -38,6 +38,13 @@ class Work:
     def most_records_shuffled_to_one_task(self) -> int:
         return max(task["Shuffle Read Metrics"]["Total Records Read"] for task in self.tasks)
 
+    def records_shuffled_by_stage(self) -> list[list[int]]:
+        """For each stage, the records that each of its tasks read from shuffles."""
+        stages = defaultdict(list)
+        for task in self.tasks:
+            stages[task["Stage"]].append(task["Shuffle Read Metrics"]["Total Records Read"])
+        return list(stages.values())
+
     def single_task_windows(self) -> list[dict]:
         """The windows whose input was gathered into one partition."""
 
@@ -84,8 +91,8 @@ class EventLog:
             elif "sparkPlanInfo" in event:
                 self._plans[str(event["executionId"])].append(event["sparkPlanInfo"])
             elif "Task Metrics" in event:
-                counters = event["Task Info"]["Accumulables"]
-                self._tasks[event["Stage ID"]].append({**event["Task Metrics"], "Counters": counters})
+                details = {"Stage": event["Stage ID"], "Counters": event["Task Info"]["Accumulables"]}
+                self._tasks[event["Stage ID"]].append(event["Task Metrics"] | details)
 
 
 def _nodes(plan: dict) -> Iterator[dict]:

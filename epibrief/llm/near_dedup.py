@@ -3,9 +3,9 @@
 Documents with equal shingle sets are folded into one first. The others are candidates if they share a bucket, the
 key of one band. Only the groups are wanted, not every link, so a bucket's members are not all compared with each other:
 
-- Each is compared with one central member, and the confirmed links are merged into components.
+- Crowded buckets are split by their members' rarest shingles, of which two similar sets must share one.
+- Each member is compared with its bucket's centre, and the confirmed links are merged into components.
 - A bucket is settled once all its members lie in one component.
-- In a crowded bucket, a member leaves once it has too few shingles in common with all other components together.
 - Pairs that are still open after that, between different components only, are all compared.
 
 None of these steps can lose a group, and a flood of near copies costs about one comparison for each.
@@ -69,8 +69,7 @@ def _groups(docs: DataFrame, threshold: float, shingle_words: int, miss_rate: fl
             .agg(first.alias("key"), F.first("n_shingles").alias("size"), F.first("buckets").alias("buckets"))
         )
         members = save(_in_shared_buckets(sets))
-        candidates = broadcast_if_small(save(members.select("key").distinct()), KEY_BYTES)
-        candidate_texts = save(texts.join(candidates, "key", "left_semi").dropDuplicates(["key"]))
+        candidate_texts = save(_texts_of(members, texts, save).dropDuplicates(["key"]))
 
         groups = sets.select("digest", "key", F.col("key").alias("component"))
         linker = _Linker(candidate_texts, Fraction(threshold).limit_denominator(10_000), shingle_words, save)
@@ -90,65 +89,77 @@ def _groups(docs: DataFrame, threshold: float, shingle_words: int, miss_rate: fl
 
 
 def _in_shared_buckets(sets: DataFrame) -> DataFrame:
-    """One row per set and bucket that it shares with another. Each set starts as its own component."""
+    """One row per set and bucket that it shares with others, with the `crowd` of that bucket."""
     members = sets.select(F.explode("buckets").alias("bucket"), "key", "size")
-    shared = members.groupBy("bucket").count().where("count > 1").select("bucket")
-    return members.join(shared.hint("rebalance"), "bucket").withColumn("component", F.col("key"))
+    shared = members.groupBy("bucket").agg(F.count("bucket").alias("crowd")).where("crowd > 1")
+    return members.join(shared.hint("rebalance"), "bucket")
+
+
+def _texts_of(members: DataFrame, texts: DataFrame, save: Save) -> DataFrame:
+    return texts.join(broadcast_if_small(save(members.select("key").distinct()), KEY_BYTES), "key", "left_semi")
 
 
 @dataclass(frozen=True)
 class _Linker:
-    """Settles buckets. Their members are rows of (bucket, key, size, component); `texts` has (key, text)."""
+    """Settles buckets by comparing the `texts` (key, text) of their members.
+
+    A member is a row of (bucket, key, size, shareable, in_crowd, component). Its bucket only has to find the links on
+    which it has `shareable` shingles in common at most, and none between two members that are also `in_crowd`.
+    """
 
     texts: DataFrame
     threshold: Fraction
     shingle_words: int
     save: Save
 
-    def merges(self, members: DataFrame) -> list[DataFrame]:
+    def merges(self, banded: DataFrame) -> list[DataFrame]:
         """Tables of (node, label) that, applied in turn, take each key to its component."""
+        members = self._with_crowds_split(banded).withColumn("component", F.col("key"))
         merges, stalled = [], False
         while True:
-            members = self.save(_unsettled(self._within_reach(members)))
-            n_members, n_pairs = members.agg(F.count("key"), F.sum("outsiders")).first()
+            left = self.save(_unsettled(members))
+            n_members, n_pairs = left.agg(F.count("key"), F.sum("outsiders")).first()
             if not n_members:
                 return merges
             is_last = stalled or bool(merges) and n_pairs <= _CROWD * n_members
-            links = self.save(self._links(members, members.where("is_outsider" if is_last else "is_centre")))
+            links = self.save(self._links(left, left.where("is_outsider" if is_last else "is_centre")))
             stalled = links.isEmpty()
-            members = members.where("not is_centre").select("bucket", "key", "size", "component")
+            members = left.where("not is_centre").select(members.columns)
             if not stalled:
                 merges.append(connected_components(links, self.save))
                 members = relabel(members, "component", merges[-1])
             if is_last:
                 return merges
 
-    def _within_reach(self, members: DataFrame) -> DataFrame:
-        """The members that may have a link to another component in their bucket.
+    def _with_crowds_split(self, banded: DataFrame) -> DataFrame:
+        """Move the members of crowded buckets to one bucket for each of their rarest shingles (Xiao and others, 2008).
 
-        `shareable` bounds how many shingles a member has in common with any one document of another component.
+        With all shingles in one order, two sets have nothing in common before the first that they share. So a set
+        needs a bucket only for those that leave enough after them. Edits that set a near copy apart come first.
         """
-        buckets = members.groupBy("bucket").agg(F.count("key").alias("crowd"), _spans_components().alias("is_open"))
-        members = self.save(members.join(buckets.where("is_open").drop("is_open").hint("rebalance"), "bucket"))
-        sparse = members.where(F.col("crowd") <= _CROWD).withColumn("shareable", F.col("size"))
-        crowded = members.where(F.col("crowd") > _CROWD)
+        sparse = banded.where(F.col("crowd") <= _CROWD).selectExpr("bucket", "key", "size", "size as shareable")
+        crowded = banded.where(F.col("crowd") > _CROWD)
         if crowded.isEmpty():
-            return sparse.drop("crowd")
-
-        shareable = self.save(self._shareable(crowded.select("key", "component").distinct()))
-        smallest = crowded.groupBy("bucket").agg(F.min("size").alias("smallest")).hint("rebalance")
-        partner_size = F.greatest("smallest", "shareable")
-        hopeful = crowded.join(shareable, "key").join(smallest, "bucket")
-        hopeful = hopeful.where(self._is_similar(F.col("shareable"), F.col("size") + partner_size - F.col("shareable")))
-        return self.save(sparse.unionByName(hopeful.drop("smallest")).drop("crowd"))
-
-    def _shareable(self, documents: DataFrame) -> DataFrame:
-        """How many of each document's shingles occur in another component of these documents, if any do."""
-        hashes = F.explode_outer(shingle_hashes(F.col("text"), self.shingle_words)).alias("shingle")
-        shingles = self.texts.join(documents, "key").select("key", "component", hashes)
-        bridging = shingles.groupBy("shingle").agg(_spans_components().alias("bridges")).where("bridges")
-        found = shingles.join(bridging.select("shingle").hint("rebalance").hint("merge"), "shingle")
-        return found.groupBy("key").agg(F.count("shingle").alias("shareable"))
+            return sparse.withColumn("in_crowd", F.lit(False))
+
+        hashes = shingle_hashes(F.col("text"), self.shingle_words).alias("hashes")
+        sets = self.save(_texts_of(crowded, self.texts, self.save).select("key", hashes))
+        shingles = sets.select("key", F.size("hashes").alias("size"), F.explode("hashes").alias("bucket"))
+        shared = shingles.groupBy("bucket").count().where("count > 1").hint("rebalance").hint("merge")
+        rarest_first = F.sort_array(F.collect_list(F.struct("count", "bucket")))["bucket"].alias("shared")
+        members = self.save(
+            shingles.join(shared, "bucket")
+            .groupBy("key", "size")
+            .agg(rarest_first, F.count("bucket").alias("n_shared"))
+            .select("key", "size", "n_shared", F.posexplode("shared").alias("place", "bucket"))
+            .selectExpr("bucket", "key", "size", "n_shared - place as shareable")
+            .where(self._is_similar(F.col("shareable"), F.col("size")))
+        )
+        smallest = members.groupBy("bucket").agg(F.min("size").alias("smallest")).hint("rebalance")
+        least_union = F.col("size") + F.greatest("smallest", "shareable") - F.col("shareable")
+        within_reach = members.join(smallest, "bucket").where(self._is_similar(F.col("shareable"), least_union))
+        marked = sparse.join(sets.select("key", F.lit(True).alias("in_crowd")), "key", "left")
+        return self.save(marked.unionByName(within_reach.drop("smallest"), allowMissingColumns=True).fillna(False))
 
     def _links(self, members: DataFrame, pivots: DataFrame) -> DataFrame:
         """Compare the pivots with the rest of their buckets. Each edge leads to the component of a linked pivot."""
@@ -156,7 +167,7 @@ class _Linker:
         pairs = (
             members.alias("member")
             .join(pivots.alias("pivot"), "bucket")
-            .where("member.component != pivot.component")
+            .where("member.component != pivot.component and not (member.in_crowd and pivot.in_crowd)")
             .where(self._is_similar(most_in_common, F.col("member.size") + F.col("pivot.size") - most_in_common))
             .selectExpr("member.key", "pivot.key as other", "member.component as source", "pivot.component as target")
             .distinct()
@@ -166,14 +177,14 @@ class _Linker:
         return with_texts.where(self._is_similar(exact["intersection"], exact["union"])).select("source", "target")
 
     def _is_similar(self, intersection: Column, union: Column) -> Column:
-        return intersection * self.threshold.denominator >= union * self.threshold.numerator
+        return intersection.cast("long") * self.threshold.denominator >= union.cast("long") * self.threshold.numerator
 
 
 def _unsettled(members: DataFrame) -> DataFrame:
     """The members of buckets with several components.
 
-    A bucket's centre is the member with the fewest shingles of its own. Its `outsiders` are the members outside its
-    largest component, and every pair that is still open has one of them in it.
+    A bucket's centre is the member with the fewest shingles it can't share. Its `outsiders` are the members outside
+    its largest component, and every pair that is still open has one of them in it.
     """
     centrality = F.struct(F.col("size") - F.col("shareable"), "key")
     parts = members.groupBy("bucket", "component").agg(F.count("key").alias("n"), F.min(centrality).alias("best"))
@@ -185,7 +196,3 @@ def _unsettled(members: DataFrame) -> DataFrame:
     return members.join(buckets.where("outsiders > 0").hint("rebalance"), "bucket").selectExpr(
         *members.columns, "outsiders", "key = centre as is_centre", "component != largest as is_outsider"
     )
-
-
-def _spans_components() -> Column:
-    return F.min(F.xxhash64("component")) != F.max(F.xxhash64("component"))

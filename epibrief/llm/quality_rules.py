@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epibrief.llm.rows import KEY_BYTES, document_key, restore, set_aside, with_fields
-from epibrief.llm.text import WORD, bind, shingles, total, whole_text, words
+from epibrief.llm.text import WORD, bind, shingle_hashes, total, whole_text, words
 from epibrief.operators.joins import broadcast_if_small, salted_join
 from epibrief.sources.workspace import checkpoint, scratch_tables
 
@@ -18,15 +18,15 @@ def remove_frequent_lines(
     host: str = "source",
     max_documents: int = 3,
     max_share: float = 0.005,
-    min_words: int = 20,
+    min_chars: int = 50,
     min_share_left: float = 0.5,
 ) -> DataFrame:
-    """Add `clean_text` without the frequent lines, `n_removed_lines`, `n_words_left` and the verdict `kept`.
+    """Add `clean_text` without the frequent lines, `n_removed_lines`, `n_chars_left` and the verdict `kept`.
 
-    Lines are compared in lower case, with all numbers alike and without punctuation or spacing. A line is frequent
-    if it is in more than `max_documents` of its host's documents, and in more than `max_share` of them. Lines
-    without a letter or digit always stay. A document is kept if it has at least `min_words` words left, and at least
-    `min_share_left` of those it had.
+    Lines are compared by their letters in lower case, so numbers, punctuation and spacing don't matter. A line is
+    frequent if it is in more than `max_documents` of its host's documents, and in more than `max_share` of them.
+    Lines without a letter always stay. A document is kept if its lines have at least `min_chars` characters left, and
+    at least `min_share_left` of those they had.
 
     Texts of any length are read whole. Null is the empty text, which isn't kept. Rows without a host are one host.
     Rows with the same `doc_id`, text and host count as one document. Every row gives one row, and the results
@@ -37,25 +37,26 @@ def remove_frequent_lines(
     with scratch_tables(docs.sparkSession) as save:
         lines = save(
             docs.select(key.alias("key"), F.xxhash64(host).alias("host"), numbered)
-            .select("key", "host", "place", _normalised("line").alias("line"), _n_words(F.col("line")).alias("n_words"))
-            .withColumn("line", F.when(F.col("line") != "", F.xxhash64("line")))
+            .withColumn("letters", _letters("line"))
+            .withColumns({"chars": F.length("line"), "line": F.when(F.col("letters") != "", F.xxhash64("letters"))})
+            .drop("letters")
         )
         frequent = save(_frequent_lines(lines, max_documents, max_share))
         removals = checkpoint(
             salted_join(lines.where("line is not null"), frequent, ["host", "line"], "inner")
             .groupBy("key")
-            .agg(F.collect_set(F.struct("place", "n_words")).alias("lines"))
-            .select("key", F.col("lines.place").alias("places"), total(F.col("lines.n_words")).alias("words_lost"))
+            .agg(F.collect_set(F.struct("place", "chars")).alias("lines"))
+            .select("key", F.col("lines.place").alias("places"), total(F.col("lines.chars")).alias("chars_lost"))
         )
 
-    rows = set_aside(docs, key=key, lines=all_lines, n_words=_n_words(whole_text()))
+    rows = set_aside(docs, key=key, lines=all_lines, chars=F.length(F.replace(whole_text(), F.lit("\n"))).cast("long"))
     rows = rows.join(broadcast_if_small(removals, KEY_BYTES + 32 + 4 * F.size("places")), "key", "left")
-    places, left = F.coalesce("places", F.array()), F.col("n_words") - F.coalesce("words_lost", F.lit(0))
+    places, left = F.coalesce("places", F.array()), F.col("chars") - F.coalesce("chars_lost", F.lit(0))
     results = {
         "clean_text": bind(F.col("lines"), lambda bound: F.array_join(_without(bound, places), "\n")),
         "n_removed_lines": F.size(places).cast("long"),
-        "n_words_left": left,
-        "kept": (left >= min_words) & (left >= min_share_left * F.col("n_words")),
+        "n_chars_left": left,
+        "kept": (left >= min_chars) & (left >= min_share_left * F.col("chars")),
     }
     return restore(rows.withColumns(results), docs, *results)
 
@@ -76,7 +77,7 @@ def measure_text(docs: DataFrame, window: int = 8) -> DataFrame:
             "word_chars": F.length(F.array_join(word_list, "")),
             "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
             "n_dup_lines": bind(worded_lines, _n_repeats),
-            "n_repeat_words": bind(shingles(word_list, window), lambda runs: _words_in_repeated_runs(runs, window)),
+            "n_repeat_words": bind(shingle_hashes(word_list, window), lambda runs: _words_in_repeats(runs, window)),
         }
         return F.struct(*(count.cast("long").alias(name) for name, count in named.items()))
 
@@ -95,12 +96,9 @@ def _frequent_lines(lines: DataFrame, max_documents: int, max_share: float) -> D
     )
 
 
-def _normalised(line: str) -> Column:
-    return F.regexp_replace(F.regexp_replace(F.lower(line), r"[^\p{L}\p{M}\p{N}]+", ""), r"\p{N}+", "0")
-
-
-def _n_words(text: Column) -> Column:
-    return F.size(words(text)).cast("long")
+def _letters(line: str) -> Column:
+    """Most gaps are spaces, and those go much faster without a pattern."""
+    return F.lower(F.regexp_replace(F.replace(line, F.lit(" ")), r"\P{L}", ""))
 
 
 def _n_repeats(values: Column) -> Column:
@@ -111,7 +109,7 @@ def _without(values: Column, places: Column) -> Column:
     return F.transform(F.array_except(F.sequence(F.lit(0), F.size(values) - 1), places), lambda place: values[place])
 
 
-def _words_in_repeated_runs(runs: Column, window: int) -> Column:
+def _words_in_repeats(runs: Column, window: int) -> Column:
     """Sorting brings equal runs together. Each then covers the words up to the next repeated run, `window` at most."""
 
     def repeated_starts(ordered: Column) -> Column:

@@ -105,7 +105,7 @@ def rule_verdicts(spark: SparkSession, corpus_dir: str) -> DataFrame:
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     verdicts = (failed.alias("base_failed"), (~failed & F.col("kept")).alias("kept"))
-    return judged.select("doc_id", *counts, *verdicts, "n_removed_lines", "n_words_left")
+    return judged.select("doc_id", *counts, *verdicts, "n_removed_lines", "n_chars_left")
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:

@@ -3,8 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epibrief.functions.columns import computed_once
-
 # What a document key takes up in a broadcast row.
 KEY_BYTES = 48
 
@@ -37,8 +35,8 @@ def restore(rows: DataFrame, docs: DataFrame, *results: str) -> DataFrame:
 
 
 def with_fields(docs: DataFrame, result: Column) -> DataFrame:
-    """Add the fields of a costly struct as columns. They replace any columns of the same names."""
-    rows = set_aside(docs, result=computed_once(result))
+    """Add the fields of a struct as columns. They replace any columns of the same names."""
+    rows = set_aside(docs, result=result)
     return restore(rows.select("*", "result.*"), docs, *rows.schema["result"].dataType.names)
 
 

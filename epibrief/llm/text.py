@@ -39,6 +39,18 @@ def shingles(word_list: Column, width: int) -> Column:
     return bind(word_list, runs)
 
 
+def shingle_hashes(word_list: Column, width: int) -> Column:
+    """A 64-bit hash for each of the `shingles`, at half their cost: each pass joins two runs into one twice as long."""
+
+    def extended(runs: Column, shift: int) -> Column:
+        count = F.greatest(F.size(runs) - shift, F.lit(0))
+        return F.zip_with(F.slice(runs, 1, count), F.slice(runs, 1 + shift, count), lambda a, b: F.xxhash64(a, b))
+
+    shift = width // 2
+    halves = shingle_hashes(word_list, width - shift) if width > 2 else word_list
+    return bind(halves, lambda runs: extended(runs, shift))
+
+
 def total(numbers: Column) -> Column:
     """The sum of an array of whole numbers."""
     return F.aggregate(numbers, F.lit(0).cast("long"), lambda so_far, number: so_far + number)

@@ -11,7 +11,6 @@ from dataclasses import dataclass, replace
 from itertools import accumulate
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -86,10 +85,8 @@ def score_baseline(docs: DataFrame, model: LanguageModel, common_words: int = 30
     common = _common_words(model.word_counts, common_words)
 
     @F.arrow_udf("struct<n_words: long, n_known: long, log_counts: double, rare: array<string>>")
-    def look_up_common(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counts = pd.Series(as_numpy(common["times"]), as_numpy(common["word"]))
-        for texts in batches:
-            yield pa.concat_arrays([_sum_common_words(tokens, counts) for tokens in _words(texts)])
+    def look_up_common(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([_sum_common_words(tokens, common) for tokens in _words(texts)])
 
     # Each row's sums ride on its first rare word. A row without any gets a stand-in, which no word can equal.
     is_first = F.coalesce("place", F.lit(0)) == 0
@@ -150,8 +147,8 @@ def _common_words(word_counts: DataFrame, limit: int) -> pa.Table:
     return short.where(level >= min(fitting, default=math.inf)).toArrow()
 
 
-def _sum_common_words(tokens: Tokens, counts: pd.Series) -> pa.Array:
-    times = counts.reindex(as_numpy(tokens.types), fill_value=0).to_numpy()[tokens.type_of]
+def _sum_common_words(tokens: Tokens, common: pa.Table) -> pa.Array:
+    times = as_numpy(common["times"].take(pc.index_in(tokens.types, common["word"])).fill_null(0))[tokens.type_of]
     n_rare = tokens.sums(times == 0).astype(np.int32)
     rare = pa.ListArray.from_arrays(np.cumsum([0, *n_rare]), tokens.types.take(tokens.type_of[times == 0]))
     return pa.StructArray.from_arrays(

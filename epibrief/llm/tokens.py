@@ -59,9 +59,10 @@ def chunks(texts: pa.Array, size: int = _CHUNK_BYTES) -> Iterator[slice]:
 
 
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all texts end to end, and the number of bytes in each text."""
-    encoded = texts.cast(pa.large_binary()).to_pylist()
-    return np.frombuffer(b"".join(encoded), np.uint8), as_numpy(pc.binary_length(texts)).astype(np.int64)
+    """The bytes of all texts end to end, without a copy, and the number of bytes in each text."""
+    _, offsets, data = (encoded := texts.cast(pa.large_binary())).buffers()
+    bounds = np.frombuffer(offsets, np.int64)[encoded.offset :][: len(texts) + 1] if len(texts) else np.zeros(1, int)
+    return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], np.diff(bounds)
 
 
 def byte_counts(texts: pa.Array) -> np.ndarray:

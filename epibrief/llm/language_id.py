@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from epibrief.functions.columns import constant_array
 from epibrief.llm.rows import unit_hash, with_fields
-from epibrief.llm.text import whole_text
+from epibrief.llm.text import text_for_python, whole_text
 from epibrief.llm.tokens import as_numpy, chunks, utf8_bytes
 
 UNDETERMINED = "und"
@@ -86,7 +86,7 @@ def identify_language(docs: DataFrame, languages: list[Language]) -> DataFrame:
     to the earlier language. A text that fits none, such as one in another script, scores 1 / len(languages).
     Every row gives one row, repeats included, and the results replace any columns of the same names.
     """
-    return with_fields(docs, _verdict(languages))
+    return with_fields(docs, _verdict(docs, languages))
 
 
 def keep_identified(docs: DataFrame, languages: list[Language], min_score: float = 0.4) -> DataFrame:
@@ -94,7 +94,7 @@ def keep_identified(docs: DataFrame, languages: list[Language], min_score: float
 
     With no languages there is nothing to judge by, and only texts without a letter go.
     """
-    return docs.where(has_letter() & (_verdict(languages)["score"] >= min_score) if languages else has_letter())
+    return docs.where(has_letter() & (_verdict(docs, languages)["score"] >= (min_score if languages else 0)))
 
 
 def has_letter() -> Column:
@@ -102,7 +102,7 @@ def has_letter() -> Column:
     return whole_text().rlike(r"\p{L}")
 
 
-def _verdict(languages: list[Language]) -> Column:
+def _verdict(docs: DataFrame, languages: list[Language]) -> Column:
     schema = "struct<lang_pred: string, score: double, bits_per_byte: double>"
     unknown = F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.lit(None)).cast(schema)
     if not languages:
@@ -121,7 +121,7 @@ def _verdict(languages: list[Language]) -> Column:
             [names, score, bits.min(axis=0) / lengths], ["lang_pred", "score", "bits_per_byte"]
         )
 
-    return F.when(has_letter(), best_language(whole_text())).otherwise(unknown)
+    return F.when(has_letter(), best_language(text_for_python(docs))).otherwise(unknown)
 
 
 @dataclass(frozen=True)

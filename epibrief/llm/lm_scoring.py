@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from epibrief.llm.lattice import Vocabulary, expected_uses, word_log_probs
 from epibrief.llm.rows import document_key, restore, set_aside, with_fields
-from epibrief.llm.text import whole_text
+from epibrief.llm.text import text_for_python
 from epibrief.llm.tokens import Tokens, as_numpy, chunks, split_words
 from epibrief.sources.workspace import checkpoint
 
@@ -45,7 +45,7 @@ def fit_language_model(docs: DataFrame, vocabulary: Vocabulary, corpus_weight: f
     """
     if not 0 <= corpus_weight < 1:
         raise ValueError("corpus_weight must be at least 0 and less than 1.")
-    counted = docs.select(whole_text()).mapInArrow(_count_words, "word string, times long")
+    counted = docs.select(text_for_python(docs)).mapInArrow(_count_words, "word string, times long")
     word_counts = checkpoint(counted.groupBy("word").agg(F.sum("times").alias("times")))
     n_texts = docs.count()
     n_words, n_distinct = word_counts.agg(F.coalesce(F.sum("times"), F.lit(0)), F.count("word")).first()
@@ -73,7 +73,7 @@ def score_likelihood(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def likelihood(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([score(tokens) for tokens in _words(texts)])
 
-    return with_fields(docs, likelihood(whole_text()))
+    return with_fields(docs, likelihood(text_for_python(docs)))
 
 
 def score_baseline(docs: DataFrame, model: LanguageModel, common_words: int = 300_000) -> DataFrame:
@@ -91,7 +91,7 @@ def score_baseline(docs: DataFrame, model: LanguageModel, common_words: int = 30
     # Each row's sums ride on its first rare word. A row without any gets a stand-in, which no word can equal.
     is_first = F.coalesce("place", F.lit(0)) == 0
     lookups = (
-        docs.select(document_key().alias("key"), look_up_common(whole_text()).alias("found"))
+        docs.select(document_key().alias("key"), look_up_common(text_for_python(docs)).alias("found"))
         .select("key", "found.*")
         .select("*", F.posexplode_outer("rare").alias("place", "word"))
         .select(

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from epibrief.llm.components import connected_components, relabel
 from epibrief.llm.minmax_hash import Banding, overlap, shingle_hashes, sketch
 from epibrief.llm.rows import KEY_BYTES, document_key, restore, set_aside
-from epibrief.llm.text import whole_text
+from epibrief.llm.text import text_for_python
 from epibrief.operators.joins import broadcast_if_small, salted_join
 from epibrief.sources.workspace import Save, checkpoint, scratch_tables
 
@@ -57,7 +57,7 @@ def _groups(docs: DataFrame, threshold: float, shingle_words: int, miss_rate: fl
     """The results by document key."""
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1.")
-    texts = docs.select(document_key().alias("key"), whole_text().alias("text"))
+    texts = docs.select(document_key().alias("key"), text_for_python(docs).alias("text"))
     sketched = sketch(F.col("text"), shingle_words, Banding.for_threshold(threshold, miss_rate))
     first = F.min(F.struct(F.isnull("key.doc_id"), "key"))["key"]
 

@@ -15,10 +15,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epibrief.functions.columns import computed_once
 from epibrief.llm.calibration import calibrated, fit_calibration
 from epibrief.llm.rows import restore, set_aside
-from epibrief.llm.text import whole_text
+from epibrief.llm.text import text_for_python
 from epibrief.llm.tokens import as_lists, as_numpy, byte_counts, chunks, split_lines, split_words
 from epibrief.sources.workspace import checkpoint
 
@@ -85,7 +84,8 @@ def fit_quality(
     several labels gets their mean, and repeated documents count each time. Without labels, every text scores 0.5.
     """
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.avg("quality").alias("label"))
-    examples = checkpoint(docs.select("doc_id", statistics().alias("statistics")).join(known, "doc_id").drop("doc_id"))
+    described = docs.select("doc_id", statistics(docs).alias("statistics"))
+    examples = checkpoint(described.join(known, "doc_id").drop("doc_id"))
     spreads = (F.stddev_pop(F.col("statistics")[index]) for index in range(len(STATISTICS)))
     base_rate, *deviations = examples.agg(F.coalesce(F.avg("label"), F.lit(0.5)), *spreads).first()
     widths = kernel_width * np.array([max(deviation or 0, 0.01) for deviation in deviations])
@@ -118,18 +118,18 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     def raw_score(statistics: pa.Array) -> pa.Array:
         return pa.array(np.round(model.base_rate + model.features(statistics) @ model.weights, 9))
 
-    rows = set_aside(docs, raw=computed_once(raw_score(statistics())))
+    rows = set_aside(docs, raw=raw_score(statistics(docs)))
     return restore(rows.withColumn("score", calibrated(F.col("raw"), model.curve)), docs, "score")
 
 
-def statistics() -> Column:
+def statistics(docs: DataFrame) -> Column:
     """The `STATISTICS` of the whole `text`, as an array. Shares enter as square roots, which spreads out small ones."""
 
     @F.arrow_udf("array<double>")
     def text_statistics(texts: pa.Array) -> pa.Array:
         return as_lists(np.concatenate([_statistics(texts[chunk]) for chunk in chunks(texts)]))
 
-    return text_statistics(whole_text())
+    return text_statistics(text_for_python(docs))
 
 
 def _statistics(texts: pa.Array) -> np.ndarray:

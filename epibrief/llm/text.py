@@ -2,17 +2,30 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def whole_text() -> Column:
     """The `text` column, with null as the empty text and broken UTF-8 as replacement characters."""
     return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit(""))
 
 
+def text_for_python(docs: DataFrame) -> Column:
+    """`whole_text`, for a function that runs in Python.
+
+    Each batch is held several times over, outside the JVM's heap. So unless the session has chosen a size for Arrow
+    batches, this sets it to 8 MB. A longer text is a batch of its own.
+    """
+    conf = docs.sparkSession.conf
+    conf.set(_BATCH_BYTES, conf.get(_BATCH_BYTES, str(8 << 20)))
+    return whole_text()
+
+
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """Evaluate `value` once for all its uses. Spark would otherwise redo it for every element inside a lambda."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]

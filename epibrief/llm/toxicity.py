@@ -23,10 +23,9 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epibrief.functions.columns import computed_once
 from epibrief.llm.calibration import calibrated, fit_calibration
 from epibrief.llm.rows import restore, set_aside, unit_hash
-from epibrief.llm.text import whole_text
+from epibrief.llm.text import text_for_python
 from epibrief.llm.tokens import Tokens, as_lists, as_numpy, byte_counts, chunks, split_words
 from epibrief.operators.joins import broadcast_if_small
 from epibrief.sources.workspace import scratch_tables
@@ -86,7 +85,7 @@ def fit_toxicity(
         draw = unit_hash("doc_id")
         chosen = save(known.where(draw * known.count() < 2 * max_examples).orderBy(draw).limit(max_examples))
         examples = save(
-            docs.select("doc_id", whole_text().alias("text"))
+            docs.select("doc_id", text_for_python(docs).alias("text"))
             .join(broadcast_if_small(chosen, row_bytes=24), "doc_id")
             .groupBy("text")
             .agg(F.max("label").alias("label"))
@@ -96,7 +95,8 @@ def fit_toxicity(
         base_rate = (n_toxic + 1) / (n_examples + 2)
         lexicon = _learn_lexicon(examples, base_rate, max_terms)
 
-        described = save(examples.select(_features(lexicon, F.col("fold")).alias("features"), "label", "fold"))
+        features = _features(examples, lexicon, F.col("fold")).alias("features")
+        described = save(examples.select(features, "label", "fold"))
         with ThreadPoolExecutor(_FOLDS) as pool:
             boost = inheritable_thread_target(docs.sparkSession)(partial(_boost, n_trees=n_trees))
             by_fold = list(pool.map(boost, (described.where(f"fold != {n}") for n in range(_FOLDS))))
@@ -111,7 +111,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     Null is scored as the empty text, whose features are all 0. Equal texts get equal scores. Every row gives one
     row, repeats included, and the result replaces any column of the same name.
     """
-    rows = set_aside(docs, features=_features(model.lexicon, F.lit(_NO_FOLD)))
+    rows = set_aside(docs, features=_features(docs, model.lexicon, F.lit(_NO_FOLD)))
     scored = _with_raw_score(rows, model.boosters, model.base_rate)
     return restore(scored.withColumn("score", calibrated(F.col("raw"), model.curve)), docs, "score")
 
@@ -128,11 +128,11 @@ def _boost(described: DataFrame, n_trees: int) -> list[GBTClassificationModel]:
 
 
 def _with_raw_score(rows: DataFrame, boosters: list[GBTClassificationModel], base_rate: float) -> DataFrame:
-    rows = rows.withColumns({"features": computed_once(array_to_vector(F.col("features"))), "raw": F.lit(0.0)})
+    rows = rows.withColumns({"features": array_to_vector(F.col("features")), "raw": F.lit(0.0)})
     for booster in boosters:
         rows = booster.transform(rows).withColumn("raw", F.col("raw") + vector_to_array(F.col("probability"))[1])
         rows = rows.drop("rawPrediction", "probability", "prediction")
-    return rows.withColumn("raw", computed_once(F.col("raw") / len(boosters)) if boosters else F.lit(base_rate))
+    return rows.withColumn("raw", F.col("raw") / len(boosters) if boosters else F.lit(base_rate))
 
 
 def _learn_lexicon(examples: DataFrame, base_rate: float, max_terms: int) -> Lexicon:
@@ -169,13 +169,13 @@ def _learn_lexicon(examples: DataFrame, base_rate: float, max_terms: int) -> Lex
     return Lexicon(heaviest["term"].combine_chunks(), weights.reshape(-1, _FOLDS + 1))
 
 
-def _features(lexicon: Lexicon, fold: Column) -> Column:
+def _features(docs: DataFrame, lexicon: Lexicon, fold: Column) -> Column:
     @F.arrow_udf("array<double>")
     def toxicity_features(texts: pa.Array, folds: pa.Array) -> pa.Array:
         parts = [_describe(texts[chunk], as_numpy(folds[chunk]), lexicon) for chunk in chunks(texts)]
         return as_lists(np.concatenate(parts))
 
-    return toxicity_features(whole_text(), fold)
+    return toxicity_features(text_for_python(docs), fold)
 
 
 def _describe(texts: pa.Array, folds: np.ndarray, lexicon: Lexicon) -> np.ndarray:

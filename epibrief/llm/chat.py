@@ -8,11 +8,12 @@ was said can pass for a marker, other text is left as it is, and every turn can
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epibrief.functions.columns import computed_once
 from epibrief.llm.text import whole_text
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 
-_TURNS_PER_PORTION = 32
+_EXAMPLES_PER_PORTION = 32
 
 
 def expand_conversations(turns: DataFrame, target_role: str = "assistant", keep_unanswered: bool = False) -> DataFrame:
@@ -30,16 +31,16 @@ def expand_conversations(turns: DataFrame, target_role: str = "assistant", keep_
     role = F.coalesce("role", F.lit(""))
     in_order = F.struct(F.isnull("turn"), "turn", role.alias("role"), whole_text().alias("text"))
     written = F.transform(F.sort_array(F.collect_list(in_order)), lambda turn: write_turn(turn["role"], turn["text"]))
-    conversations = turns.groupBy("conv_id").agg(written.alias("turns")).withColumn("total", F.size("turns"))
-
     header, n_turns = _header(F.lit(target_role)), F.col("n_turns")
 
     def is_reply(number: Column) -> Column:
         return F.element_at("turns", number).startswith(header)
 
-    numbers = F.sequence("first", F.size("turns"))
-    targets = F.filter(numbers, lambda number: is_reply(number) | (number == F.col("total")) & keep_unanswered)
-    examples = _portions(conversations).select("conv_id", "turns", F.explode(targets).alias("n_turns"))
+    numbers = F.sequence(F.lit(1), F.size("turns"))
+    targets = F.filter(numbers, lambda number: is_reply(number) | (number == F.size("turns")) & keep_unanswered)
+    conversations = turns.groupBy("conv_id").agg(written.alias("turns")).withColumn("targets", computed_once(targets))
+
+    examples = _portions(conversations).select("conv_id", "turns", F.explode("targets").alias("n_turns"))
     examples = examples.withColumn("text", F.array_join(F.slice("turns", 1, n_turns), ""))
     last_turn_start = F.length("text") - F.length(F.element_at("turns", n_turns))
     return examples.select(
@@ -73,14 +74,16 @@ def read_reply(example: Column, loss_start: Column, loss_end: Column) -> Column:
 
 
 def _portions(conversations: DataFrame) -> DataFrame:
-    """One row for each run of turns from number `first`, with the `turns` up to its end. Later runs are shuffled."""
+    """Cut each conversation's `targets` into portions, each with the `turns` it needs. The first is not shuffled."""
 
-    def from_turn(rows: DataFrame, first: Column) -> DataFrame:
-        return rows.withColumn("first", first).withColumn("turns", F.slice("turns", 1, F.col("first") + step - 1))
+    def portion(first: Column) -> DataFrame:
+        rows = conversations.where(F.size("targets") > 0).withColumn("first", first)
+        rows = rows.withColumn("targets", F.slice("targets", F.col("first"), step))
+        return rows.withColumn("turns", F.slice("turns", 1, F.array_max("targets")))
 
-    step = F.lit(_TURNS_PER_PORTION)
-    later = from_turn(conversations.where(F.col("total") > step), F.explode(F.sequence(step + 1, "total", step)))
-    return from_turn(conversations, F.lit(1)).unionByName(later.repartition("conv_id", "first"))
+    step = F.lit(_EXAMPLES_PER_PORTION)
+    later_firsts = F.when(F.size("targets") > step, F.sequence(step + 1, F.size("targets"), step))
+    return portion(F.lit(1)).unionByName(portion(F.explode(later_firsts)).repartition("conv_id", "first"))
 
 
 def _header(role: Column) -> Column:

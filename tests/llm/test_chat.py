@@ -61,6 +61,13 @@ def test_a_long_conversation_is_expanded_whole_by_several_tasks(spark):
         assert len(set(rows_of(examples.select(F.spark_partition_id())))) > 2
 
 
+@pytest.mark.side_by_side
+def test_a_flood_of_turns_costs_no_more_than_its_examples(spark):
+    role = "if(id % 40000 = 39999, 'assistant', 'user') as role"
+    turns = spark.range(120_000).selectExpr("1L as conv_id", "id as turn", role, "repeat('x', 50) as text")
+    assert rows_of(conversation_digests(turns), "n_turns", "n_targets", "loss_chars") == [(120_000, 3, 150)]
+
+
 @pytest.mark.side_by_side
 def test_odd_rows_clashing_columns_and_an_empty_table(spark):
     essay = prose(1, 100_000)

@@ -16,8 +16,8 @@ _RAW_SHARE = 0.01
 def fit_calibration(scored: DataFrame) -> list[float]:
     """The probability of `label` 1 at evenly spaced `raw` scores from 0 to 1.
 
-    The scores should come from a model that hasn't seen their labels. Spark sums the rows by step, so the driver
-    gets about a thousand at most. One right example is assumed at either end, so that no rows give a straight line.
+    The scores should come from a model that hasn't seen their labels. Spark sums the rows by step, so about a
+    thousand are collected at most. One right example is assumed at either end, so that no rows give a straight line.
     """
     step = F.round(_clipped(F.col("raw")) * _STEPS).cast("int")
     observed = sorted(scored.groupBy(step).agg(F.sum("label"), F.count("label")).collect())

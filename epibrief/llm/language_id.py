@@ -1,7 +1,7 @@
 """Language identification by cross-parsing (Ziv and Merhav, 1993).
 
-A text is cut, from left to right, into the longest phrases that occur in a language's reference text. A suffix
-automaton of the reference finds each phrase in one step per byte. Phrases times log2 of the reference's length, per
+A text is cut, from left to right, into the longest phrases that occur in a language's sample text. A suffix
+automaton of the sample finds each phrase in one step per byte. Phrases times log2 of the sample's length, per
 byte of text, estimates the cross entropy; the language with the lowest wins.
 """
 
@@ -39,15 +39,15 @@ class Language:
     """A language's suffix automaton, as rows of (state, byte, next state). State 0 is the start."""
 
     name: str
-    reference_bytes: int
+    sample_bytes: int
     transitions: np.ndarray
 
 
-def fit_languages(docs: DataFrame, reference_bytes: int = 1 << 17, max_languages: int = 200) -> list[Language]:
+def fit_languages(docs: DataFrame, sample_bytes: int = 1 << 17, max_languages: int = 200) -> list[Language]:
     """Build one automaton per value of `lang`, the most frequent language first.
 
-    A reference holds at most `reference_bytes` of passages drawn by hash from all over that language's texts; copies
-    count once. That bounds the model at 36 * reference_bytes per language, and more than `max_languages` are an
+    A sample holds at most `sample_bytes` of passages drawn by hash from all over that language's texts; copies
+    count once. That bounds the model at 36 * sample_bytes per language, and more than `max_languages` are an
     error. Rows with a null `lang` or without a letter in `text` teach nothing, and an empty table gives no languages.
     """
     labelled = docs.where(F.isnotnull("lang") & has_letter()).select("lang", whole_text().alias("text"))
@@ -55,7 +55,7 @@ def fit_languages(docs: DataFrame, reference_bytes: int = 1 << 17, max_languages
     if len(sizes) > max_languages:
         raise ValueError(f"The column lang has more than max_languages={max_languages} values.")
 
-    wanted = math.ceil(1.5 * reference_bytes / _PASSAGE_CHARS)
+    wanted = math.ceil(1.5 * sample_bytes / _PASSAGE_CHARS)
     size = F.map_from_arrays(constant_array(sizes, "string"), constant_array(sizes.values(), "bigint"))[F.col("lang")]
     passage = F.explode(F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_PASSAGE_CHARS}}}"), 0))
     passages = (
@@ -67,9 +67,9 @@ def fit_languages(docs: DataFrame, reference_bytes: int = 1 << 17, max_languages
     )
 
     def build(group: pa.Table) -> pa.Table:
-        reference = _letters(group.sort_by("rank")["passage"].combine_chunks())[0][:reference_bytes]
-        transitions = _suffix_automaton(reference.tobytes()).ravel()
-        return pa.table({"lang": group["lang"][:1], "size": [len(reference)], "transitions": [transitions]})
+        sample = _letters(group.sort_by("rank")["passage"].combine_chunks())[0][:sample_bytes]
+        transitions = _suffix_automaton(sample.tobytes()).ravel()
+        return pa.table({"lang": group["lang"][:1], "size": [len(sample)], "transitions": [transitions]})
 
     built = passages.groupBy("lang").applyInArrow(build, "lang string, size long, transitions array<int>").toArrow()
     languages = {
@@ -153,7 +153,7 @@ def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _code_lengths(language: Language, stretches: list[_Stretches]) -> np.ndarray:
-    """The bits that each text takes when every phrase is written as a place in the language's reference."""
+    """The bits that each text takes when every phrase is written as a place in the language's sample."""
     symbol_of, table = _parsing_table(language)
     phrases = []
     for part in stretches:
@@ -162,7 +162,7 @@ def _code_lengths(language: Language, stretches: list[_Stretches]) -> np.ndarray
             move = table.take((move >> 1) + symbol_of.take(step))
             count += move & 1
         phrases.append(np.bincount(part.text_of, count, len(part.lengths)))
-    return np.concatenate(phrases) * math.log2(max(language.reference_bytes, 256))
+    return np.concatenate(phrases) * math.log2(max(language.sample_bytes, 256))
 
 
 def _parsing_table(language: Language) -> tuple[np.ndarray, np.ndarray]:
@@ -185,11 +185,11 @@ def _parsing_table(language: Language) -> tuple[np.ndarray, np.ndarray]:
     return symbol_of, table
 
 
-def _suffix_automaton(reference: bytes) -> np.ndarray:
+def _suffix_automaton(sample: bytes) -> np.ndarray:
     """The transitions of the smallest automaton that reads exactly the substrings (Blumer and others, 1985)."""
     edges: list[dict[int, int]] = [{}]
     suffix_link, longest, last = [-1], [0], 0
-    for byte in reference:
+    for byte in sample:
         state, last = last, len(edges)
         edges.append({})
         suffix_link.append(0)

@@ -1,7 +1,7 @@
 """A quality classifier: kernel ridge regression on document statistics, by random Fourier features.
 
 Random cosines of the standardised statistics approximate a Gaussian kernel (Rahimi and Recht, 2007). Each partition
-sums its share of the normal equations, so all labelled rows count and the driver solves one small system. Isotonic
+sums its share of the normal equations, so all labelled rows count and one small system is left to solve. Isotonic
 calibration then turns leave-one-out scores into probabilities.
 """
 

@@ -34,21 +34,21 @@ def languages(spark) -> list[Language]:
     return fit_languages(frame(spark, DOCUMENTS, rows))
 
 
-def longest_match_phrases(text: str, reference: str) -> int:
+def longest_match_phrases(text: str, known: str) -> int:
     phrases = start = 0
     while start < len(text):
-        ends = (end for end in range(len(text), start, -1) if text[start:end] in reference)
+        ends = (end for end in range(len(text), start, -1) if text[start:end] in known)
         phrases, start = phrases + 1, next(ends, start + 1)
     return phrases
 
 
 @settings(deadline=None)
 @given(st.text("abc ", min_size=1, max_size=60), st.lists(st.text("abcD ,", max_size=600), min_size=1, max_size=4))
-def test_the_automaton_finds_the_same_phrases_as_a_plain_search(reference, texts):
-    language = Language("made up", 256, _suffix_automaton(reference.encode()))
+def test_the_automaton_finds_the_same_phrases_as_a_plain_search(known, texts):
+    language = Language("made up", 256, _suffix_automaton(known.encode()))
     spaced = (" ".join(["", *text.lower().replace(",", " ").split(), ""]) for text in texts)
     expected = [
-        sum(longest_match_phrases(text[start : start + 256], reference) for start in range(0, len(text), 256))
+        sum(longest_match_phrases(text[start : start + 256], known) for start in range(0, len(text), 256))
         for text in spaced
     ]
     assert (_code_lengths(language, [_Stretches.of(pa.array(texts))]) / 8).tolist() == expected
@@ -88,7 +88,7 @@ def test_a_tie_goes_to_the_more_frequent_language(spark):
 @pytest.mark.side_by_side
 def test_the_model_is_bounded(spark):
     docs = frame(spark, DOCUMENTS, odd_rows())
-    assert max(language.reference_bytes for language in fit_languages(docs, reference_bytes=2_000)) == 2_000
+    assert max(language.sample_bytes for language in fit_languages(docs, sample_bytes=2_000)) == 2_000
     with pytest.raises(ValueError, match="max_languages"):
         fit_languages(docs, max_languages=1)
 

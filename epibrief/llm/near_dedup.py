@@ -143,8 +143,9 @@ class _Linker:
             return sparse.withColumn("in_crowd", F.lit(False))
 
         hashes = shingle_hashes(F.col("text"), self.shingle_words).alias("hashes")
-        sets = self.save(_texts_of(crowded, self.texts, self.save).select("key", hashes))
-        shingles = sets.select("key", F.size("hashes").alias("size"), F.explode("hashes").alias("bucket"))
+        sets = _texts_of(crowded, self.texts, self.save).select("key", hashes)
+        sets = self.save(sets.withColumn("size", F.size("hashes")))
+        shingles = sets.select("key", "size", F.explode("hashes").alias("bucket"))
         shared = shingles.groupBy("bucket").count().where("count > 1").hint("rebalance").hint("merge")
         rarest_first = F.sort_array(F.collect_list(F.struct("count", "bucket")))["bucket"].alias("shared")
         members = self.save(

@@ -68,10 +68,11 @@ def document_quality(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def shard_manifest(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """The shard and slot of every document, with a checksum of its text's bytes. Equal texts share a shard.
 
-    `law` says what is balanced. Under it, adding a shard deals all documents anew, so there is no `grown_shard`.
+    Null is the empty text. `law` says what is balanced. Under it, adding a shard deals all documents anew, so there
+    is no `grown_shard`.
     """
-    docs = read_table(spark, corpus_dir, "documents")
-    docs = docs.select("doc_id", "text", F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"))
+    docs = read_table(spark, corpus_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    docs = docs.withColumn("text_crc32", F.crc32("text"))
     law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return assign_shards(docs, SHARDS).select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
 

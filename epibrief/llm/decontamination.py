@@ -10,13 +10,14 @@ item can lack, and its sketches are made longer than that. A contained item is t
 are then confirmed on the shingles themselves.
 """
 
+from collections.abc import Callable, Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epibrief.llm.rows import KEY_BYTES, document_key, restore, set_aside
-from epibrief.llm.text import bind, plain_words, shingles, total, whole_text
+from epibrief.llm.text import bind, plain_words, shingle_hashes, shingles, total, whole_text
 from epibrief.operators.joins import broadcast_if_small
 from epibrief.sources.workspace import checkpoint, scratch_tables
 
@@ -72,13 +73,14 @@ def _matches(docs: DataFrame, benchmark: DataFrame, threshold: float, shingle_wo
     with scratch_tables(docs.sparkSession) as save:
         items = save(_partitioned_items(benchmark, share, shingle_words))
         widths = sorted(width for (width,) in items.select("width").distinct().collect()) or [shingle_words]
-        own_shingles = bind(plain_words(F.col("text")), lambda words: F.concat(*(shingles(words, n) for n in widths)))
         texts = docs.select(document_key().alias("key"), whole_text().alias("text"))
 
-        index = broadcast_if_small(save(_sketch_index(items)), row_bytes=40)
+        def own(runs: Callable[[Column, int], Column]) -> Column:
+            return bind(plain_words(F.col("text")), lambda words: F.concat(*(runs(words, width) for width in widths)))
+
+        index = broadcast_if_small(save(_sketch_index(items, widths)), row_bytes=40)
         candidates = (
-            texts.select("key", F.explode(own_shingles).alias("shingle"))
-            .select("key", F.xxhash64("shingle").alias("hash"))
+            texts.select("key", F.explode(own(shingle_hashes)).alias("hash"))
             .join(index, "hash")
             .groupBy("key", "item", "min_hits")
             .agg(F.count_distinct("hash").alias("hits"))
@@ -88,7 +90,7 @@ def _matches(docs: DataFrame, benchmark: DataFrame, threshold: float, shingle_wo
         suspects = save(candidates.join(items, "item").groupBy("key").agg(wanted, F.sum("bytes").alias("bytes")))
         suspects = broadcast_if_small(suspects, KEY_BYTES + F.col("bytes"))
 
-        absent = F.array_except(F.flatten("wanted.shingles"), own_shingles)
+        absent = F.array_except(F.flatten("wanted.shingles"), own(shingles))
         checked = bind(absent, lambda lacking: F.transform("wanted", lambda item: _exact_counts(item, lacking)))
         return checkpoint(
             texts.join(suspects, "key")
@@ -111,6 +113,7 @@ def _partitioned_items(benchmark: DataFrame, share: Fraction, shingle_words: int
         .select(
             F.xxhash64("item_id", "words").alias("item"),
             "item_id",
+            "words",
             F.least(F.size("words"), F.lit(shingle_words)).alias("width"),
             F.when(F.size("words") < shingle_words, whole_phrase)
             .otherwise(F.array_distinct(shingles(F.col("words"), shingle_words)))
@@ -122,14 +125,14 @@ def _partitioned_items(benchmark: DataFrame, share: Fraction, shingle_words: int
     )
 
 
-def _sketch_index(items: DataFrame) -> DataFrame:
+def _sketch_index(items: DataFrame, widths: Sequence[int]) -> DataFrame:
     """One row of (hash, item, min_hits) per sketch value.
 
     Shingles that several items have, such as a common instruction, rank after an item's own. A document that quotes
     the instruction then doesn't meet the whole benchmark.
     """
-    hashes = items.select("item", "sketch_length", "min_hits", F.explode("shingles").alias("shingle"))
-    hashes = hashes.withColumn("hash", F.xxhash64("shingle")).drop("shingle")
+    own = F.coalesce(*(F.when(F.col("width") == width, shingle_hashes(F.col("words"), width)) for width in widths))
+    hashes = items.select("item", "sketch_length", "min_hits", F.explode(F.array_distinct(own)).alias("hash"))
     ranked = F.sort_array(F.collect_list(F.struct("count", "hash")))["hash"]
     return (
         hashes.join(hashes.groupBy("hash").count().hint("rebalance"), "hash")

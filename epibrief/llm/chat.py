@@ -83,7 +83,9 @@ def _portions(conversations: DataFrame) -> DataFrame:
 
     step = F.lit(_EXAMPLES_PER_PORTION)
     later_firsts = F.when(F.size("targets") > step, F.sequence(step + 1, F.size("targets"), step))
-    return portion(F.lit(1)).unionByName(portion(F.explode(later_firsts)).repartition("conv_id", "first"))
+    # Portions are small until they are expanded, so Spark would put them back together unless told the number of tasks.
+    tasks = int(conversations.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return portion(F.lit(1)).unionByName(portion(F.explode(later_firsts)).repartition(tasks, "conv_id", "first"))
 
 
 def _header(role: Column) -> Column:

@@ -33,10 +33,10 @@ def remove_frequent_lines(
     replace any columns of the same names.
     """
     key, all_lines = document_key(host), F.split(whole_text(), "\n")
-    numbered = F.posexplode(all_lines).alias("place", "line")
     with scratch_tables(docs.sparkSession) as save:
         lines = save(
-            docs.select(key.alias("key"), F.xxhash64(host).alias("host"), numbered)
+            docs.select(key.alias("key"), F.xxhash64(host).alias("host"), "text")
+            .select("key", "host", F.posexplode(all_lines).alias("place", "line"))
             .withColumn("letters", _letters("line"))
             .withColumns({"chars": F.length("line"), "line": F.when(F.col("letters") != "", F.xxhash64("letters"))})
             .drop("letters")

@@ -7,12 +7,10 @@ written. A rerun adds an edition that supersedes the earlier ones of its own run
 All parts are built from the two clean tables, so the raw feeds are read only to bring those up to date.
 """
 
-from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable
 from datetime import date
 from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,11 +22,12 @@ from epibrief.plans.brief.recent_days import build_recent_days
 from epibrief.plans.brief.situation import build_situation_table
 from epibrief.plans.brief.trends import axis_ranges, trend_points
 from epibrief.plans.cases.clean import CleanCases
+from epibrief.plans.lab.figures import current_lab_figures
 from epibrief.plans.lab.submissions import CleanLabReports
 from epibrief.settings import DEFAULTS, Settings
 from epibrief.sources.feeds import CARE_DEATHS, ENTITIES, POPULATION
 from epibrief.sources.store import VersionedFolder, write_csv
-from epibrief.sources.workspace import output_folder
+from epibrief.sources.workspace import checkpoint, output_folder, run_together
 
 
 def read_published(spark: SparkSession, output_dir: str, run_date: date, dataset: str) -> DataFrame:
@@ -49,12 +48,20 @@ def publish_daily_brief(
     population, entities, returns = (feed.read(spark, input_dir) for feed in (POPULATION, ENTITIES, CARE_DEATHS))
     cases = CleanCases(spark, input_dir, settings.clean_dir or folder)
     lab = CleanLabReports(spark, input_dir, settings.clean_dir or folder, settings)
-    _side_by_side(spark, [table.refresh for table in (cases.table, lab.table, cases.quarantine, lab.quarantine)])
 
-    history, snapshot = cases.table.stored.read(), cases.table.stored.read(only=[cases.last_day()])
+    def case_rows() -> tuple[DataFrame, DataFrame]:
+        cases.table.refresh()
+        return cases.table.stored.read(), cases.table.stored.read(only=[cases.last_day()])
+
+    def lab_figures() -> DataFrame:
+        lab.table.refresh()
+        return checkpoint(current_lab_figures(lab.read(), population, settings))
+
+    preparations = [case_rows, lab_figures, cases.quarantine.refresh, lab.quarantine.refresh]
+    (history, snapshot), testing, *_ = run_together(spark, preparations)
     rejected = cases.quarantine.stored.read()
     datasets = {
-        "situation_table": partial(build_situation_table, snapshot, lab.read(), population, entities, settings),
+        "situation_table": partial(build_situation_table, snapshot, testing, population, entities, settings),
         "recent_days_matrix": partial(build_recent_days, history, entities, settings, cases.last_day()),
         "care_home_deaths_table": partial(build_care_home_table, snapshot, population, entities, returns, settings),
         "national_trend_series": partial(trend_points, history, settings),
@@ -63,20 +70,13 @@ def publish_daily_brief(
     quarantines = {"quarantine/lab_reports": lab.quarantine.stored.read, "quarantine/daily_cases": lambda: rejected}
     with editions(spark, folder, settings.run_date).new_version() as edition:
         parts = {**datasets, **quarantines}
-        _side_by_side(spark, [partial(_write_part, build, edition, name) for name, build in parts.items()])
+        run_together(spark, [partial(_write_part, build, edition, name) for name, build in parts.items()])
 
     counts = row_counts({name: spark.read.parquet(f"{edition}/{name}") for name in datasets}, "dataset")
     run_date = F.lit(settings.run_date)
     return counts.select(run_date.alias("run_date"), date_stamp(run_date).alias("run_stamp"), "*")
 
 
-def _side_by_side(spark: SparkSession, steps: Sequence[Callable[[], None]]) -> None:
-    """Run steps that don't depend on each other at once. Their many small stages leave room for that."""
-    with ThreadPoolExecutor(len(steps)) as pool:
-        for running in [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]:
-            running.result()
-
-
 def _write_part(build: Callable[[], DataFrame | DisplayTable], edition: str, name: str) -> None:
     part = build()
     if isinstance(part, DisplayTable):

@@ -58,10 +58,9 @@ HEADERS = {
 
 
 def build_situation_table(
-    snapshot: DataFrame, lab: DataFrame, population: DataFrame, entities: DataFrame, settings: Settings = DEFAULTS
+    snapshot: DataFrame, testing: DataFrame, population: DataFrame, entities: DataFrame, settings: Settings = DEFAULTS
 ) -> DisplayTable:
-    """The main table from the last day's case rows and the clean lab rows: formatted, ordered, with the total last."""
-    testing = checkpoint(current_lab_figures(lab, population, settings))
+    """The main table from the last day's case rows and the saved lab figures: formatted, with the total last."""
     figures = _with_lookups(snapshot, population, testing, entities).select(*FIGURE_TYPES, "sort_rank")
     ordered = in_display_order(figures, settings, then_by=["row_id"])
 
@@ -99,8 +98,9 @@ def situation_table(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Build the brief's main table of cases and testing per location, and write it as CSV."""
-    snapshot, lab = CaseSource(spark, input_dir, settings).snapshot(), read_submissions(spark, input_dir, settings)
-    lists = (feed.read(spark, input_dir) for feed in (POPULATION, ENTITIES))
-    table = build_situation_table(snapshot, lab, *lists, settings)
+    population, entities = (feed.read(spark, input_dir) for feed in (POPULATION, ENTITIES))
+    snapshot = CaseSource(spark, input_dir, settings).snapshot()
+    testing = checkpoint(current_lab_figures(read_submissions(spark, input_dir, settings), population, settings))
+    table = build_situation_table(snapshot, testing, population, entities, settings)
     store_csv(table.display, f"{output_folder(spark, output_dir)}/situation_table")
     return table.rows

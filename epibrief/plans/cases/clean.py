@@ -12,7 +12,7 @@ from epibrief.settings import Settings
 from epibrief.sources.derived import DerivedTable
 from epibrief.sources.feeds import DAILY_CASES
 from epibrief.sources.store import clustered, returns_stored_rows
-from epibrief.sources.workspace import output_folder
+from epibrief.sources.workspace import output_folder, run_together
 
 _KEYS = ["entity", "report_date"]
 
@@ -68,6 +68,5 @@ class CaseSource:
 def clean_case_feed(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split the case feed into a table stored by day, with each entity-day's latest entry marked, and a quarantine."""
     clean = CleanCases(spark, input_dir, output_folder(spark, output_dir))
-    clean.quarantine.refresh()
-    clean.table.refresh()
+    run_together(spark, [clean.table.refresh, clean.quarantine.refresh])
     return clean.table.stored.read()

@@ -12,7 +12,7 @@ from epibrief.settings import DEFAULTS, Settings
 from epibrief.sources.derived import DerivedTable
 from epibrief.sources.feeds import LAB_REPORTS
 from epibrief.sources.store import returns_stored_rows
-from epibrief.sources.workspace import output_folder
+from epibrief.sources.workspace import output_folder, run_together
 
 CLEAN_COLUMNS = ("submission_id", "entity", "report_date", "tests", "positives", "percent_positive")
 
@@ -127,8 +127,7 @@ def clean_lab_reports(
 ) -> DataFrame:
     """Split the lab feed into a stored table of dated, imputed submissions and a quarantine."""
     clean = CleanLabReports(spark, input_dir, output_folder(spark, output_dir), settings)
-    clean.quarantine.refresh()
-    clean.table.refresh()
+    run_together(spark, [clean.table.refresh, clean.quarantine.refresh])
     return clean.read()
 
 

@@ -14,6 +14,8 @@ TUNING = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Loads, backfills and micro-batches repeat plans that have more generated classes than the default holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A table by day has hundreds of folders. A task for listing each costs more than the listing.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }

@@ -32,6 +32,8 @@ _LETTER_OR_SPACE = np.array(
 )
 # A phrase costs about 17 bits, so one phrase fewer makes a language about four times as likely.
 _BITS_PER_DOUBLING = 8
+# What spelling a text out takes. Beyond that, no language fits better than another.
+_PLAIN_BITS_PER_BYTE = 8
 
 
 @dataclass(frozen=True)
@@ -89,12 +91,19 @@ def identify_language(docs: DataFrame, languages: list[Language]) -> DataFrame:
     return with_fields(docs, _verdict(docs, languages))
 
 
-def keep_identified(docs: DataFrame, languages: list[Language], min_score: float = 0.4) -> DataFrame:
-    """The rows, unchanged, that have a language with a score of `min_score` or more.
+def keep_identified(
+    docs: DataFrame, languages: list[Language], min_score: float = 0.4, max_bits_per_byte: float = _PLAIN_BITS_PER_BYTE
+) -> DataFrame:
+    """The rows, unchanged, whose language has a score of `min_score` or more, and takes `max_bits_per_byte` at most.
 
+    The score only compares the languages with each other, so among one or two, any text has a good one. It is the
+    bits that tell whether the winner fits. The default rejects other scripts; about 5 also rejects random letters.
     With no languages there is nothing to judge by, and only texts without a letter go.
     """
-    return docs.where(has_letter() & (_verdict(docs, languages)["score"] >= (min_score if languages else 0)))
+    if not languages:
+        return docs.where(has_letter())
+    verdict = _verdict(docs, languages)
+    return docs.where((verdict["score"] >= min_score) & (verdict["bits_per_byte"] <= max_bits_per_byte))
 
 
 def has_letter() -> Column:
@@ -113,8 +122,7 @@ def _verdict(docs: DataFrame, languages: list[Language]) -> Column:
         stretches = [_Stretches.of(texts[chunk]) for chunk in chunks(texts)]
         lengths = np.concatenate([part.lengths for part in stretches])
         bits = np.array([_code_lengths(language, stretches) for language in languages])
-        # Spelling a text out takes 8 bits a byte, so beyond that no language fits better than another.
-        useful = np.minimum(bits, 8 * lengths)
+        useful = np.minimum(bits, _PLAIN_BITS_PER_BYTE * lengths)
         score = 1 / np.exp2((useful.min(axis=0) - useful) / _BITS_PER_DOUBLING).sum(axis=0)
         names = pa.array([language.name for language in languages]).take(bits.argmin(axis=0))
         return pa.StructArray.from_arrays(

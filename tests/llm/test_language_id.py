@@ -1,4 +1,6 @@
 import math
+import random
+import string
 
 import pyarrow as pa
 import pytest
@@ -78,6 +80,21 @@ def test_texts_without_a_known_language_are_rejected(spark, languages):
     assert rows_of(keep_identified(docs, languages), "doc_id") == [(0,)]
 
 
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("n_languages", [1, 2])
+def test_another_script_is_rejected_however_few_languages_are_known(spark, languages, n_languages):
+    docs = documents(spark, [prose(99, 30, languages[0].name), "字典里没有这些字" * 50])
+    assert rows_of(keep_identified(docs, languages[:n_languages]), "doc_id") == [(0,)]
+
+
+@pytest.mark.side_by_side
+def test_a_tighter_limit_rejects_random_letters_and_texts_are_still_parsed_once(spark, languages):
+    noise = "".join(random.Random(0).choices(string.ascii_lowercase, k=2_000))
+    kept = keep_identified(documents(spark, [prose(99, 300), noise]), languages, min_score=0, max_bits_per_byte=5)
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("best_language(") == 1
+    assert rows_of(kept, "doc_id") == [(0,)]
+
+
 @pytest.mark.side_by_side
 def test_a_tie_goes_to_the_more_frequent_language(spark):
     rows = [(n, "same words", lang, "web") for n, lang in enumerate(["rare", "usual", "usual"])]

@@ -7,7 +7,8 @@ sketch of every item, and the documents' hashes are streamed past it.
 
 The items are partitioned by size, in powers of two. A partition's upper bound says how many shingles a contained
 item can lack, and its sketches are made longer than that. A contained item is therefore never missed. Candidates
-are then confirmed on the shingles themselves.
+are then confirmed on the shingles themselves. Items with the same words are searched for as one, so the copies of a
+question in many benchmarks add no work.
 """
 
 from collections.abc import Callable, Sequence
@@ -32,9 +33,12 @@ def contained_items(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.
     don't hide an item. An item of fewer than `shingle_words` words is looked for as one phrase.
 
     Texts of any length are read whole. A document or item that is null or has no words matches nothing, and an empty
-    table on either side gives no pairs. Repeated rows count once. Ids may be null or be used for several texts.
+    table on either side gives no pairs. Repeated rows count once. Ids may be null, and rows that share only their id
+    are different documents or items.
     """
-    return _matches(docs, benchmark, threshold, shingle_words).select("key.doc_id", "item_id", "containment")
+    matches = _matches(docs, benchmark, threshold, shingle_words).drop("item_id")
+    owners = _distinct_items(benchmark).select(F.xxhash64("words").alias("item"), "item_id")
+    return matches.join(owners, "item").select("key.doc_id", "item_id", "containment")
 
 
 def flag_contaminated(
@@ -49,7 +53,7 @@ def flag_contaminated(
     by_document = checkpoint(
         _matches(docs, benchmark, threshold, shingle_words)
         .groupBy("key")
-        .agg(F.count("key").alias("found"), best, F.max("containment").alias("containment"))
+        .agg(F.sum("copies").alias("found"), best, F.max("containment").alias("containment"))
     )
     rows = set_aside(docs, key=document_key()).join(broadcast_if_small(by_document, KEY_BYTES + 24), "key", "left")
     flagged = rows.withColumns({"contaminated": F.isnotnull("found"), "n_items": F.coalesce("found", F.lit(0))})
@@ -65,7 +69,10 @@ def drop_contaminated(
 
 
 def _matches(docs: DataFrame, benchmark: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
-    """The confirmed pairs, by document key. No text is shuffled while index and candidates fit in a broadcast."""
+    """The confirmed pairs of a document `key` and an `item`, which stands for its `copies` under their least `item_id`.
+
+    No text is shuffled while index and candidates fit in a broadcast.
+    """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1.")
     share = Fraction(threshold).limit_denominator(10_000)
@@ -86,7 +93,7 @@ def _matches(docs: DataFrame, benchmark: DataFrame, threshold: float, shingle_wo
             .agg(F.count_distinct("hash").alias("hits"))
             .where("hits >= min_hits")
         )
-        wanted = F.collect_list(F.struct("item_id", "shingles")).alias("wanted")
+        wanted = F.collect_list(F.struct("item", "item_id", "copies", "shingles")).alias("wanted")
         suspects = save(candidates.join(items, "item").groupBy("key").agg(wanted, F.sum("bytes").alias("bytes")))
         suspects = broadcast_if_small(suspects, KEY_BYTES + F.col("bytes"))
 
@@ -96,24 +103,27 @@ def _matches(docs: DataFrame, benchmark: DataFrame, threshold: float, shingle_wo
             texts.join(suspects, "key")
             .select("key", F.inline(checked))
             .where(F.col("size") - F.col("found") <= _may_lack(F.col("size"), share))
-            .groupBy("key", "item_id")
-            .agg(F.max(F.col("found") / F.col("size")).alias("containment"))
+            .select("key", "item", "item_id", "copies", (F.col("found") / F.col("size")).alias("containment"))
+            .distinct()
         )
 
 
+def _distinct_items(benchmark: DataFrame) -> DataFrame:
+    return benchmark.select("item_id", plain_words(whole_text()).alias("words")).distinct().where(F.size("words") > 0)
+
+
 def _partitioned_items(benchmark: DataFrame, share: Fraction, shingle_words: int) -> DataFrame:
     """Each item's distinct shingles, the length of its partition's sketches, and the hits that make it a candidate."""
     size = F.size("shingles").cast("long")
     upper_bound = F.pow(2, F.length(F.bin(size - 1))).cast("long")
     whole_phrase = F.array(F.array_join("words", " "))
     return (
-        benchmark.select("item_id", plain_words(whole_text()).alias("words"))
-        .distinct()
-        .where(F.size("words") > 0)
+        _distinct_items(benchmark)
+        .groupBy("words")
+        .agg(F.min("item_id").alias("item_id"), F.count("words").alias("copies"))
         .select(
-            F.xxhash64("item_id", "words").alias("item"),
-            "item_id",
-            "words",
+            "*",
+            F.xxhash64("words").alias("item"),
             F.least(F.size("words"), F.lit(shingle_words)).alias("width"),
             F.when(F.size("words") < shingle_words, whole_phrase)
             .otherwise(F.array_distinct(shingles(F.col("words"), shingle_words)))
@@ -149,4 +159,4 @@ def _may_lack(size: Column, share: Fraction) -> Column:
 
 def _exact_counts(item: Column, lacking: Column) -> Column:
     found = F.size(F.array_except(item["shingles"], lacking))
-    return F.struct(item["item_id"].alias("item_id"), F.size(item["shingles"]).alias("size"), found.alias("found"))
+    return item.withField("size", F.size(item["shingles"])).withField("found", found).dropFields("shingles")

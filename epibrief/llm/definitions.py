@@ -47,7 +47,7 @@ WITH texts AS (
     GROUP BY doc_id, item_id, words
     HAVING containment >= 0.8
 )
-SELECT doc_id, count(containment) > 0 AS contaminated, count(DISTINCT item_id) AS n_items,
+SELECT doc_id, count(containment) > 0 AS contaminated, count(containment) AS n_items,
     first(item_id ORDER BY containment DESC, item_id) AS item_id, max(containment) AS containment
 FROM documents LEFT JOIN matches USING (doc_id)
 GROUP BY doc_id

@@ -34,11 +34,14 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str])
     return df.groupBy(*keys).agg(*values).select(df.columns)
 
 
-def newer_than(df: DataFrame, known: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    """Keep the rows whose `order_by` is greater than that of every `known` row with the same key."""
+def newer_than(
+    df: DataFrame, known: DataFrame, keys: Sequence[str], order_by: Sequence[str], or_equal: bool = False
+) -> DataFrame:
+    """Keep the rows whose `order_by` is greater than, `or_equal` to, that of every `known` row with the same key."""
     rivals = known.select(*keys, _sort_key(order_by)).toDF(*(f"_known_{name}" for name in (*keys, "order")))
     same_key = [F.col(name) == F.col(f"_known_{name}") for name in keys]
-    return df.join(rivals, [*same_key, F.col("_known_order") >= _sort_key(order_by)], "left_anti")
+    theirs, own = F.col("_known_order"), _sort_key(order_by)
+    return df.join(rivals, [*same_key, theirs > own if or_equal else theirs >= own], "left_anti")
 
 
 def last_n_per_group(df: DataFrame, group_by: Sequence[str], order_by: str, n: int) -> DataFrame:

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epibrief.functions.dates import month_start
-from epibrief.operators.selection import latest_per_key
+from epibrief.operators.selection import latest_per_key, newer_than
 from epibrief.plans.cases.feed import MEASURES, dated_cases
 from epibrief.plans.ingest.workbooks import RECORD_ORDER, load_case_sheets
+from epibrief.sources.derived import has_loaded, read_with_digest
 from epibrief.sources.feeds import DAILY_CASES, SHEET_EXPORTS
 from epibrief.sources.store import StoredTable, returns_stored_rows
 from epibrief.sources.workspace import output_folder
@@ -27,11 +28,15 @@ class CaseTable:
         schema = ", ".join(f"{name} {data_type}" for name, data_type in types.items())
         self._table = StoredTable(spark, path, f"{schema}, month date", partition_by="month")
 
-    def seed(self, cases: DataFrame) -> None:
-        """Upsert the rows of the case feed. A feed that hasn't grown since the last time isn't read."""
-        if self._table.notes().get("feed_rows") != (feed_rows := cases.count()):
-            changes = _as_stored(latest_per_key(dated_cases(cases), _KEYS, ["row_id"]))
-            self._table.upsert(changes, _KEYS, newest_by=list(_ORIGIN_TYPES), notes={"feed_rows": feed_rows})
+    def seed(self, cases: DataFrame, digest: int | None = None) -> None:
+        """Upsert the rows of the case feed. Files with the same `digest` as last time aren't read.
+
+        The sheet is kept by hand, so a row that was corrected in its place replaces its earlier self.
+        """
+        if not has_loaded(self._table, digest):
+            latest = _as_stored(latest_per_key(dated_cases(cases), _KEYS, ["row_id"]))
+            changes = newer_than(latest, self._table.read(), _KEYS, list(_ORIGIN_TYPES), or_equal=True)
+            self._table.upsert(changes, _KEYS, notes={"feed_digest": digest})
 
     def merge(self, records: DataFrame) -> None:
         """Upsert parsed sheet records. Loading them again, or in another order, gives the same table."""
@@ -54,6 +59,6 @@ def merge_case_exports(spark: SparkSession, input_dir: str, output_dir: str | No
     """Upsert the exported case tabs into the stored case table, which the first run fills from the case feed."""
     folder = output_folder(spark, output_dir)
     table = CaseTable(spark, f"{folder}/case_days")
-    table.seed(DAILY_CASES.read(spark, input_dir))
+    table.seed(*read_with_digest(spark, DAILY_CASES, input_dir))
     table.merge(load_case_sheets(SHEET_EXPORTS.read(spark, input_dir), folder))
     return table.read()

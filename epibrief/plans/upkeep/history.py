@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from epibrief.functions.numbers import count_rows
 from epibrief.operators.joins import salted_join, unmatched
 from epibrief.plans.upkeep.revisions import even_shard_length, shard
+from epibrief.sources.derived import has_loaded, read_with_digest
 from epibrief.sources.feeds import LAB_REPORTS, LAB_REVISIONS
 from epibrief.sources.store import StoredTable, returns_stored_rows
 from epibrief.sources.workspace import cached, output_folder
@@ -60,13 +61,12 @@ class SubmissionHistory:
     def __init__(self, spark: SparkSession, path: str):
         self._table = StoredTable(spark, path, _SCHEMA, partition_by="shard")
 
-    def add_originals(self, reports: DataFrame) -> None:
-        """Store the feed's rows as first versions. A feed that hasn't grown since the last time isn't read."""
-        notes, feed_rows = self._table.notes(), reports.count()
-        if notes.get("feed_rows") != feed_rows:
-            ids_per_shard = notes.get("ids_per_shard") or even_shard_length(reports)
+    def add_originals(self, reports: DataFrame, digest: int | None = None) -> None:
+        """Store the feed's rows as first versions. Files with the same `digest` as last time aren't read."""
+        if not has_loaded(self._table, digest):
+            ids_per_shard = self._table.notes().get("ids_per_shard") or even_shard_length(reports)
             origin = ("cast(null as bigint) revision_id", "false withdrawn", "cast(null as timestamp_ntz) known_from")
-            self._add(reports.selectExpr("*", *origin), ids_per_shard=ids_per_shard, feed_rows=feed_rows)
+            self._add(reports.selectExpr("*", *origin), ids_per_shard=ids_per_shard, feed_digest=digest)
 
     def add_revisions(self, revisions: DataFrame) -> None:
         """Add revisions. Adding them again, or in batches in any order, gives the same history."""
@@ -78,7 +78,7 @@ class SubmissionHistory:
         """All versions, with their raw values."""
         return self._table.read().drop("shard")
 
-    def _add(self, versions: DataFrame, **notes: int) -> None:
+    def _add(self, versions: DataFrame, **notes: int | None) -> None:
         """Store the versions that are new, and restate the other versions of their submissions."""
         own_shard = shard((notes or self._table.notes())["ids_per_shard"]).alias("shard")
         identity = F.struct("submission_id", "revision_id").alias("identity")
@@ -98,6 +98,6 @@ def lab_submission_history(spark: SparkSession, input_dir: str, output_dir: str
     `was_current` if that came first.
     """
     history = SubmissionHistory(spark, f"{output_folder(spark, output_dir)}/lab_submission_history")
-    history.add_originals(LAB_REPORTS.read(spark, input_dir))
+    history.add_originals(*read_with_digest(spark, LAB_REPORTS, input_dir))
     history.add_revisions(LAB_REVISIONS.read(spark, input_dir))
     return history.read()

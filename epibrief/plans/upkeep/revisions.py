@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from epibrief.operators.joins import salted_join, unmatched
 from epibrief.operators.selection import latest_per_key
+from epibrief.sources.derived import has_loaded, read_with_digest
 from epibrief.sources.feeds import LAB_REPORTS, LAB_REVISIONS
 from epibrief.sources.store import StoredTable, returns_stored_rows
 from epibrief.sources.workspace import output_folder
@@ -39,18 +40,17 @@ class SubmissionTable:
         schema = f"{LAB_REPORTS.schema}, revision_id bigint, withdrawn boolean, shard bigint"
         self._table = StoredTable(spark, path, schema, partition_by="shard")
 
-    def seed(self, reports: DataFrame, ids_per_shard: int | None = None) -> None:
-        """Add the feed's submissions that the table lacks. A feed that hasn't grown since the last time isn't read."""
-        notes, feed_rows = self._table.notes(), reports.count()
-        if notes.get("feed_rows") == feed_rows:
+    def seed(self, reports: DataFrame, digest: int | None = None, ids_per_shard: int | None = None) -> None:
+        """Add the feed's submissions that the table lacks. Files with the same `digest` as last time aren't read."""
+        if has_loaded(self._table, digest):
             return
+        notes = self._table.notes()
         ids_per_shard = notes.get("ids_per_shard") or ids_per_shard or even_shard_length(reports)
         added = unmatched(reports.distinct(), self._table.read(), ["submission_id"]) if notes else reports.distinct()
         rows = added.withColumns(
             {"revision_id": F.lit(None).cast("bigint"), "withdrawn": F.lit(False), "shard": shard(ids_per_shard)}
         )
-        notes = {"ids_per_shard": ids_per_shard, "feed_rows": feed_rows}
-        self._table.upsert(rows, ["submission_id"], notes=notes)
+        self._table.upsert(rows, ["submission_id"], notes={"ids_per_shard": ids_per_shard, "feed_digest": digest})
 
     def merge(self, revisions: DataFrame) -> None:
         """Apply revisions. Applying them again, or in batches in any order, gives the same table."""
@@ -79,6 +79,6 @@ def shard(ids_per_shard: int) -> Column:
 def merge_lab_revisions(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the revisions into the stored lab table, which the first run fills from the lab feed."""
     table = SubmissionTable(spark, f"{output_folder(spark, output_dir)}/lab_submissions")
-    table.seed(LAB_REPORTS.read(spark, input_dir))
+    table.seed(*read_with_digest(spark, LAB_REPORTS, input_dir))
     table.merge(LAB_REVISIONS.read(spark, input_dir))
     return table.read()

@@ -12,6 +12,7 @@ from epibrief.functions.dates import month_start, week_start
 from epibrief.functions.numbers import known_sums
 from epibrief.plans.lab.submissions import dated_submissions
 from epibrief.plans.upkeep.revisions import COUNTED_COLUMNS, deciding_revisions, originals_of
+from epibrief.sources.derived import has_loaded, read_with_digest
 from epibrief.sources.feeds import LAB_REPORTS, LAB_REVISIONS
 from epibrief.sources.store import StoredTable
 from epibrief.sources.workspace import checkpoint, output_folder
@@ -87,12 +88,13 @@ def refresh_weekly_totals(spark: SparkSession, input_dir: str, output_dir: str |
     """Update the stored weekly totals that revisions touch, and list those that differ from the unrevised feed.
 
     The list is the same on every run, also after a stop, while only totals that the table lacks are written. The
-    weeks are summed from the lab feed on the first run, and again only if the feed has grown.
+    weeks are summed from the lab feed on the first run, and again only if its files have changed.
     """
-    reports, revisions = LAB_REPORTS.read(spark, input_dir), LAB_REVISIONS.read(spark, input_dir)
+    reports, digest = read_with_digest(spark, LAB_REPORTS, input_dir)
+    revisions = LAB_REVISIONS.read(spark, input_dir)
     table = weekly_totals_table(spark, output_folder(spark, output_dir))
-    if table.notes().get("feed_rows") != (feed_rows := reports.count()):
-        table.write(unrevised_totals(reports), {"feed_rows": feed_rows}, replacing=table.partitions())
+    if not has_loaded(table, digest):
+        table.write(unrevised_totals(reports), {"feed_digest": digest}, replacing=table.partitions())
 
     touched = checkpoint(apply_effects(table.read(), revision_effects(reports, revisions)))
     table.upsert(_as_stored(touched), _KEYS)

@@ -30,6 +30,17 @@ def feed_state(spark: SparkSession, feed: Feed, input_dir: str, until: int | Non
     return FeedState(*files.agg(F.bit_xor(F.xxhash64(*files.columns)), F.max("changed")).first())
 
 
+def read_with_digest(spark: SparkSession, feed: Feed, input_dir: str) -> tuple[DataFrame, int | None]:
+    """The feed's rows, and a digest of its files. That is taken first, so it covers no file that the rows lack."""
+    digest = feed_state(spark, feed, input_dir).digest
+    return feed.read(spark, input_dir), digest
+
+
+def has_loaded(table: StoredTable, digest: int | None) -> bool:
+    """Whether the table's note `feed_digest` names these very files. Rows without a digest are always new."""
+    return digest is not None and table.notes().get("feed_digest") == digest
+
+
 class DerivedTable:
     """A table with the rows that `derive` makes from a feed, each from one feed row.
 

@@ -17,7 +17,7 @@ from epibrief.sources.feeds import DAILY_CASES, LAB_REPORTS, LAB_REVISIONS, POPU
 from epibrief.sources.store import StoredTable
 from tests.made_up import case_row, days, lab_row, rough_feeds
 from tests.plain_csv import leading_day
-from tests.support import Stopped, assert_matches_sql, assert_same_rows, deliver, feed_rows, frame, write_feeds
+from tests.support import Stopped, assert_matches_sql, assert_same_rows, deliver, feed_rows, frame, rows_of, write_feeds
 
 pytestmark = pytest.mark.side_by_side
 
@@ -120,6 +120,29 @@ def test_a_rerun_writes_no_rows_until_the_feed_grows(spark, tmp_path, job, table
     assert_same_rows(job(spark, feeds, str(out)), job(spark, feeds))
 
 
+@pytest.mark.parametrize(
+    "job", [merge_lab_revisions, lab_submission_history, merge_case_exports, refresh_weekly_totals]
+)
+def test_a_changed_feed_is_loaded_even_if_it_has_as_many_rows_as_before(spark, tmp_path, job):
+    first, second = lab_row("A", "2021-05-03", 10, 1), lab_row("A", "2021-05-04", 100, 2)
+    entry = case_row("A", "2021-05-03", total_cases=5)
+    withdrawal = {"revision_id": 1, "submission_id": first["submission_id"], "withdrawn": True}
+    revisions = [withdrawal | {"received_at": datetime(2021, 5, 21)}]
+    before = write_feeds(tmp_path / "a", lab_reports=[first, first], lab_revisions=revisions, daily_cases=[entry])
+    corrected = [entry | {"total_cases": 7}]
+    after = write_feeds(tmp_path / "b", lab_reports=[first, second], lab_revisions=revisions, daily_cases=corrected)
+
+    stale = set(rows_of(job(spark, before, str(tmp_path))))
+    assert stale != set(rows_of(job(spark, after, str(tmp_path)))) == set(rows_of(job(spark, after)))
+
+
+def test_batches_of_equal_size_are_all_seeded(spark, tmp_path):
+    table = SubmissionTable(spark, str(tmp_path))
+    for tests in (1, 2):
+        table.seed(frame(spark, LAB_REPORTS, [lab_row("A", None, tests)]))
+    assert_same_rows(table.read().select("tests"), [(1,), (2,)])
+
+
 def test_exports_can_be_merged_newest_first_and_twice(spark, rough, tmp_path):
     table = CaseTable(spark, f"{tmp_path}/cases")
     table.seed(DAILY_CASES.read(spark, rough))

@@ -45,9 +45,12 @@ def publish_daily_brief(
 ) -> DataFrame:
     """Build and publish every table and series of the run date's brief, and count the published rows."""
     folder = output_folder(spark, output_dir)
-    population, entities, returns = (feed.read(spark, input_dir) for feed in (POPULATION, ENTITIES, CARE_DEATHS))
-    cases = CleanCases(spark, input_dir, settings.clean_dir or folder)
-    lab = CleanLabReports(spark, input_dir, settings.clean_dir or folder, settings)
+    inputs = [
+        partial(CleanCases, spark, input_dir, settings.clean_dir or folder),
+        partial(CleanLabReports, spark, input_dir, settings.clean_dir or folder, settings),
+        *(partial(feed.read, spark, input_dir) for feed in (POPULATION, ENTITIES, CARE_DEATHS)),
+    ]
+    cases, lab, population, entities, returns = run_together(spark, inputs)
 
     def case_rows() -> tuple[DataFrame, DataFrame]:
         cases.table.refresh()
@@ -70,16 +73,19 @@ def publish_daily_brief(
     quarantines = {"quarantine/lab_reports": lab.quarantine.stored.read, "quarantine/daily_cases": lambda: rejected}
     with editions(spark, folder, settings.run_date).new_version() as edition:
         parts = {**datasets, **quarantines}
-        run_together(spark, [partial(_write_part, build, edition, name) for name, build in parts.items()])
+        written = run_together(spark, [partial(_write_part, build, edition, name) for name, build in parts.items()])
 
-    counts = row_counts({name: spark.read.parquet(f"{edition}/{name}") for name in datasets}, "dataset")
+    counts = row_counts({name: rows for name, rows in zip(parts, written, strict=True) if name in datasets}, "dataset")
     run_date = F.lit(settings.run_date)
     return counts.select(run_date.alias("run_date"), date_stamp(run_date).alias("run_stamp"), "*")
 
 
-def _write_part(build: Callable[[], DataFrame | DisplayTable], edition: str, name: str) -> None:
-    part = build()
+def _write_part(build: Callable[[], DataFrame | DisplayTable], edition: str, name: str) -> DataFrame:
+    """Write a part as Parquet, and a display table as CSV too. Gives the rows as they were stored."""
+    part, path = build(), f"{edition}/{name}"
+    rows = part.rows if isinstance(part, DisplayTable) else part
+    writes = [partial(rows.write.parquet, path)]
     if isinstance(part, DisplayTable):
-        write_csv(part.display, f"{edition}/csv/{name}")
-        part = part.rows
-    part.write.parquet(f"{edition}/{name}")
+        writes.append(partial(write_csv, part.display, f"{edition}/csv/{name}"))
+    run_together(rows.sparkSession, writes)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

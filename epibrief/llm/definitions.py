@@ -56,7 +56,8 @@ GROUP BY doc_id
 RULE_VERDICTS_SQL = r"""
 WITH worded AS (
     SELECT doc_id, source, coalesce(text, '') AS body, regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
-        count(*) OVER (PARTITION BY source) AS on_host
+        count(*) OVER (PARTITION BY source) AS on_host, count(*) OVER (PARTITION BY source, text) AS copies,
+        min(doc_id) OVER (PARTITION BY source, text) AS text_id
     FROM documents
 ), runs AS (
     SELECT doc_id, unnest(generate_series(1, len(words) - 7)) AS start,
@@ -68,15 +69,23 @@ WITH worded AS (
     GROUP BY doc_id
 ), lines AS (
     SELECT *, regexp_matches(line, '[^\x20\x09-\x0D]') AS has_word, lower(regexp_replace(line, '\PL', '', 'g')) AS plain
-    FROM (SELECT doc_id, source, on_host, unnest(string_split(body, chr(10))) AS line FROM worded)
+    FROM (SELECT doc_id, source, on_host, copies, text_id, unnest(string_split(body, chr(10))) AS line FROM worded)
+), counted AS (
+    SELECT *, count(DISTINCT doc_id) OVER same_line AS with_line, count(DISTINCT text_id) OVER same_line AS texts
+    FROM lines WINDOW same_line AS (PARTITION BY source, plain)
+), marked AS (
+    SELECT *, with_line > greatest(3, 0.005 * on_host) AS by_share, NOT by_share AND 2 * copies > with_line AS is_own,
+        plain != '' AND (by_share OR texts > 10) AS is_frequent
+    FROM counted
 ), judged AS (
-    SELECT *, plain != ''
-        AND count(DISTINCT doc_id) OVER (PARTITION BY source, plain) > greatest(3, 0.005 * on_host) AS is_frequent
-    FROM lines
+    SELECT *, is_frequent AND NOT (
+        is_own AND 2 * sum(length(line) * is_frequent::INT) OVER same_text > sum(length(line)) OVER same_text
+    ) AS is_removed
+    FROM marked WINDOW same_text AS (PARTITION BY doc_id)
 ), by_document AS (
     SELECT doc_id, count(*) FILTER (has_word) - count(DISTINCT line) FILTER (has_word) AS n_dup_lines,
-        count(*) FILTER (is_frequent) AS n_removed_lines,
-        coalesce(sum(length(line)) FILTER (NOT is_frequent), 0)::BIGINT AS n_chars_left,
+        count(*) FILTER (is_removed) AS n_removed_lines,
+        coalesce(sum(length(line)) FILTER (NOT is_removed), 0)::BIGINT AS n_chars_left,
         n_chars_left >= 50 AND 2 * n_chars_left >= sum(length(line)) AS has_enough_left
     FROM judged GROUP BY doc_id
 ), counts AS (

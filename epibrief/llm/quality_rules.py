@@ -20,6 +20,7 @@ def remove_frequent_lines(
     max_share: float = 0.005,
     min_chars: int = 50,
     min_share_left: float = 0.5,
+    max_texts: int = 10,
 ) -> DataFrame:
     """Add `clean_text` without the frequent lines, `n_removed_lines`, `n_chars_left` and the verdict `kept`.
 
@@ -28,28 +29,36 @@ def remove_frequent_lines(
     Lines without a letter always stay. A document is kept if its lines have at least `min_chars` characters left, and
     at least `min_share_left` of those they had.
 
+    Whatever its share, a line is also frequent if it is in more than `max_texts` different texts of its host. Edited
+    copies can take the very body of a text past that count. So a text that would fall below `min_share_left` keeps
+    those of such lines for which its own exact copies are most of the documents.
+
     Texts of any length are read whole. Null is the empty text, which isn't kept. Rows without a host are one host.
     Rows with the same `doc_id`, text and host count as one document. Every row gives one row, and the results
     replace any columns of the same names.
     """
     key, all_lines = document_key(host), F.split(whole_text(), "\n")
+    text_chars = F.length(F.replace(whole_text(), F.lit("\n"))).cast("long")
     with scratch_tables(docs.sparkSession) as save:
         lines = save(
-            docs.select(key.alias("key"), F.xxhash64(host).alias("host"), "text")
-            .select("key", "host", F.posexplode(all_lines).alias("place", "line"))
+            docs.select(key.alias("key"), F.xxhash64(host).alias("host"), text_chars.alias("text_chars"), "text")
+            .select("key", "host", "text_chars", F.posexplode(all_lines).alias("place", "line"))
             .withColumn("letters", _letters("line"))
             .withColumns({"chars": F.length("line"), "line": F.when(F.col("letters") != "", F.xxhash64("letters"))})
             .drop("letters")
         )
-        frequent = save(_frequent_lines(lines, max_documents, max_share))
+        frequent = save(_frequent_lines(lines, max_documents, max_share, max_texts))
+        has_enough = F.col("text_chars") - total(F.col("lines.chars")) >= min_share_left * F.col("text_chars")
         removals = checkpoint(
             salted_join(lines.where("line is not null"), frequent, ["host", "line"], "inner")
-            .groupBy("key")
-            .agg(F.collect_set(F.struct("place", "chars")).alias("lines"))
+            .withColumn("is_own", F.col("original").eqNullSafe(F.col("key.content")))
+            .groupBy("key", "text_chars")
+            .agg(F.collect_set(F.struct("place", "chars", "is_own")).alias("lines"))
+            .withColumn("lines", F.when(has_enough, F.col("lines")).otherwise(F.filter("lines", _is_borrowed)))
             .select("key", F.col("lines.place").alias("places"), total(F.col("lines.chars")).alias("chars_lost"))
         )
 
-    rows = set_aside(docs, key=key, lines=all_lines, chars=F.length(F.replace(whole_text(), F.lit("\n"))).cast("long"))
+    rows = set_aside(docs, key=key, lines=all_lines, chars=text_chars)
     rows = rows.join(broadcast_if_small(removals, KEY_BYTES + 32 + 4 * F.size("places")), "key", "left")
     places, left = F.coalesce("places", F.array()), F.col("chars") - F.coalesce("chars_lost", F.lit(0))
     results = {
@@ -84,18 +93,38 @@ def measure_text(docs: DataFrame, window: int = 8) -> DataFrame:
     return with_fields(docs, bind(words(text), counts))
 
 
-def _frequent_lines(lines: DataFrame, max_documents: int, max_share: float) -> DataFrame:
-    """The (host, line) pairs above both limits. Each task sums first, so a hot host or line is no burden."""
-    per_line = lines.where("line is not null").groupBy("host", "line").agg(F.count_distinct("key").alias("with_line"))
+def _frequent_lines(lines: DataFrame, max_documents: int, max_share: float, max_texts: int) -> DataFrame:
+    """The frequent (host, line) pairs. Each task sums first, so a hot host, line or text is no burden.
+
+    If a line passes only `max_texts`, and most of its documents are one text, `original` is the hash of that text.
+    """
+    per_line = (
+        lines.where("line is not null")
+        .groupBy("host", "line", F.col("key.content").alias("content"))
+        .agg(F.count_distinct("key").alias("copies"))
+        .groupBy("host", "line")
+        .agg(
+            F.sum("copies").alias("with_line"),
+            F.count("content").alias("texts"),
+            F.max("copies").alias("copies"),
+            F.max_by("content", "copies").alias("content"),
+        )
+    )
     per_host = lines.where("place = 0").groupBy("host").agg(F.count_distinct("key").alias("on_host"))
+    by_share = F.col("with_line") > F.greatest(F.lit(max_documents), max_share * F.col("on_host"))
+    original = F.when(~by_share & (2 * F.col("copies") > F.col("with_line")), F.col("content"))
     return (
-        per_line.where(F.col("with_line") > max_documents)
+        per_line.where(F.col("with_line") > min(max_documents, max_texts))
         .join(per_host.hint("rebalance"), "host")
-        .where(F.col("with_line") > max_share * F.col("on_host"))
-        .select("host", "line")
+        .where(by_share | (F.col("texts") > max_texts))
+        .select("host", "line", original.alias("original"))
     )
 
 
+def _is_borrowed(line: Column) -> Column:
+    return ~line["is_own"]
+
+
 def _letters(line: str) -> Column:
     """Most gaps are spaces, and those go much faster without a pattern."""
     return F.lower(F.regexp_replace(F.replace(line, F.lit(" ")), r"\P{L}", ""))

@@ -2,6 +2,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from epibrief.llm.definitions import RULE_VERDICTS_SQL
@@ -17,7 +18,7 @@ from tests.llm.corpus import (
     prose,
     with_clashing_columns,
 )
-from tests.support import AS_ON_A_CLUSTER, assert_same_rows, configured, frame, rows_of
+from tests.support import AS_ON_A_CLUSTER, arrow_table, assert_same_rows, configured, frame, rows_of
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 RESULTS = ("clean_text", "n_removed_lines", "n_chars_left", "kept")
@@ -83,6 +84,33 @@ def test_on_a_large_host_a_line_must_also_pass_the_share(spark):
     assert rows_of(cleaned, "n_removed_lines") == [(0,)] * 10 + [(1,)] * 90
 
 
+@pytest.mark.side_by_side
+def test_a_hot_host_loses_a_minority_footer_but_not_its_exact_copies(spark, tmp_path):
+    # Made-up pages. The footer and the copies are each in 0.4 percent of the hot host's documents.
+    footer = prose(0, 6, "east")
+    texts = [f"{prose(n, 30, 'east')}\n{footer}" for n in range(1, 13)] + [prose(0, 30)] * 12
+    texts += [prose(n, 30) for n in range(24, 3_000)]
+    rows = [(n, text, None, "hot") for n, text in enumerate(texts)] + [(3_000, texts[0], None, "other")]
+    pq.write_table(arrow_table(DOCUMENTS, rows), tmp_path / "documents.parquet")
+    verdicts = rule_verdicts(spark, str(tmp_path))
+    assert rows_of(verdicts.sort("doc_id"), "n_removed_lines", "kept") == [(1, True)] * 12 + [(0, True)] * 2_989
+    assert_matches_definition(verdicts, RULE_VERDICTS_SQL, str(tmp_path))
+
+
+@pytest.mark.side_by_side
+def test_a_much_copied_text_loses_a_footer_but_not_the_body_that_edited_copies_share(spark, tmp_path):
+    # Made-up pages. No line is in more than 0.5 percent of them.
+    first, second, footer = prose(0, 30), prose(1, 30), prose(2, 6)
+    texts = [f"{first}\n{second}"] * 12 + [f"{prose(3, 30)}\n{footer}"] * 12
+    texts += [f"{line}\n{prose(n, 30)}" for n, line in enumerate([first, second, footer] * 11, start=4)]
+    texts += [prose(n, 3) for n in range(len(texts), 5_000)]
+    rows = [(n, text, None, "hot") for n, text in enumerate(texts)]
+    pq.write_table(arrow_table(DOCUMENTS, rows), tmp_path / "documents.parquet")
+    verdicts = rule_verdicts(spark, str(tmp_path))
+    assert rows_of(verdicts.sort("doc_id"), "n_removed_lines", "kept")[:24] == [(0, True)] * 12 + [(1, True)] * 12
+    assert_matches_definition(verdicts, RULE_VERDICTS_SQL, str(tmp_path))
+
+
 @pytest.mark.side_by_side
 def test_odd_rows_clashing_columns_and_an_empty_table(spark):
     docs = with_clashing_columns(frame(spark, DOCUMENTS, odd_rows()))

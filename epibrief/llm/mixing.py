@@ -9,16 +9,19 @@ corpus finds its slot from that by arithmetic.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epibrief.functions.columns import constant_array
-from epibrief.llm.rows import document_key, restore, set_aside
+from epibrief.functions.numbers import count_rows
+from epibrief.llm.rows import document_key, restore, set_aside, unit_hash
 from epibrief.llm.text import bind
+from epibrief.operators.joins import salted_join
 from epibrief.operators.ordering import running_sums
+from epibrief.sources.workspace import checkpoint
 
 # A source's share of the mix. None stands for all sources that aren't named, and for rows without one, together.
 Shares = Mapping[str | None, int]
@@ -26,6 +29,16 @@ Shares = Mapping[str | None, int]
 MAX_PERIOD = 20_000
 _TEMPERED_PERIOD = 5_000
 _MAX_NAMED_SOURCES = 500
+# The last bits of a sum of weights depend on the partitioning, and must not decide where the mix ends.
+_WEIGHT_NOISE = 1e-13
+
+
+class TemperedShares(dict[str | None, int]):
+    """Shares whose pool, under None, is divided among its sources by the `target` of each one's number of rows."""
+
+    def __init__(self, shares: Shares, target: Callable[[Column], Column]):
+        super().__init__(shares)
+        self.target = target
 
 
 def schedule_sources(
@@ -43,6 +56,10 @@ def schedule_sources(
     source. The mix ends when sources with more than `max_shortfall` of the weight have run out; until then the slots
     of such minor sources stay empty. Documents beyond the end keep their slots, but aren't `in_mix`.
 
+    The pool under None is scheduled as one source, and its documents' results count in its blocks and by its weight.
+    With `TemperedShares`, they fill those blocks in the order of their own sources' deadlines, and each of these
+    sources runs out on its own.
+
     Sources without documents are left out before the shares become weights. Documents without a share have null
     results and aren't in the mix. A null or negative size is 0, and texts only serve to tell rows apart. Equal
     deadlines go in the order of `shares`. Rows with the same `doc_id`, `text` and `source` are one document, which
@@ -52,20 +69,30 @@ def schedule_sources(
         raise ValueError("block_size must be at least 1, and shares must be whole numbers from 0.")
     key = document_key("source")
     amount = F.lit(1) if size is None else F.greatest(size.cast("long"), F.lit(0))
+    member = F.xxhash64("source").alias("member")
     queues = (
-        docs.select(key.alias("key"), _queue_number(shares).alias("queue"), amount.alias("size"))
+        docs.select(key.alias("key"), _queue_number(shares).alias("queue"), member, amount.alias("size"))
         .where("queue is not null")
-        .groupBy("key", "queue")
-        .agg(F.max("size").alias("size"))
+        .groupBy("key", "queue", "member")
+        .agg(F.max("size").alias("size"), count_rows().alias("rows"))
         .withColumn("draw", F.xxhash64("key", F.lit(seed)))
     )
-    laid_out = running_sums(queues, ["queue"], ["draw", "key"], {"end": F.col("size")})
+    order = ["draw", "key"]
+    if divides_pool := isinstance(shares, TemperedShares) and None in shares:
+        queues, in_pool = checkpoint(queues), F.col("queue") == list(shares).index(None)
+        pool = _pool_deadlines(queues.where(in_pool), shares.target, seed)
+        queues, order = queues.where(~in_pool).unionByName(pool, allowMissingColumns=True), ["due", *order]
+    laid_out = running_sums(queues.drop("member", "rows"), ["queue"], order, {"end": F.col("size")})
     lengths = dict(laid_out.groupBy("queue").sum("size").collect())
     present = [share if queue in lengths else 0 for queue, share in enumerate(shares.values())]
     period = _Period(docs.sparkSession, present)
 
     n_blocks = [-(-lengths.get(queue, 0) // block_size) for queue in range(len(present))]
-    end_of_mix = period.first_shortfall(n_blocks, max_shortfall)
+    ends = period.ends(n_blocks)
+    if divides_pool:
+        ends = ends.where(~in_pool).unionByName(_member_ends(laid_out.where("key is null"), period, block_size))
+        laid_out = laid_out.where("key is not null")
+    end_of_mix = _first_shortfall(ends, max_shortfall)
     offset = F.col("end") - F.col("size")
     blocks = laid_out.select("key", "queue", offset.alias("offset"), _quotient(offset, block_size).alias("block"))
     rows = set_aside(docs, key=key).dropDuplicates(["key"]).join(period.place(blocks), "key", "left")
@@ -81,25 +108,63 @@ def mix_sources(docs: DataFrame, shares: Shares, seed: int = 0) -> DataFrame:
     return restore(once_each.join(slots, "key").sort("slot"), docs)
 
 
-def tempered_shares(docs: DataFrame, exponent: float = 0.5, whole_share: float = 0.1) -> dict[str | None, int]:
+def tempered_shares(docs: DataFrame, exponent: float = 0.5, whole_share: float = 0.1) -> TemperedShares:
     """Shares that damp large sources, to their number of rows to the power `exponent`, and need no repeats.
 
     The smallest sources, which together hold `whole_share` of the rows, keep their natural proportions. Favouring
-    them would only make them run out early. Sources with under 1 in 500 rows are pooled, so few rows are collected.
+    them would only make them run out early. Every source gets its own target, and rows without a source count as one.
+    Those rows and the sources with under 1 in 500 of the mix are pooled, with the sum of their targets as their share.
+    """
+    counts = checkpoint(docs.groupBy("source").count())
+    # However many sources hold n rows, they come in at most sqrt(2 n) sizes.
+    rows_by_size = dict(sorted(counts.groupBy("count").agg(F.sum("count")).collect()))
+    n_rows = sum(rows_by_size.values())
+    ascending = zip(rows_by_size, accumulate(rows_by_size.values()), strict=True)
+    largest_whole = next((size for size, rows in ascending if rows >= whole_share * n_rows), 0)
+
+    def target(size: Column) -> Column:
+        return size * F.least(largest_whole / size, F.lit(1)) ** (1 - exponent)
+
+    targets = counts.withColumn("target", target(F.col("count")))
+    whole = targets.agg(F.sum("target")).first()[0] or 1
+    name = F.when(F.col("target") * _MAX_NAMED_SOURCES >= whole, F.col("source"))
+    scale = min(_TEMPERED_PERIOD / whole, 1)
+    exact = dict(targets.groupBy(name).agg(F.sum("target") * scale).collect())
+    pool = {None: math.ceil(exact.pop(None))} if None in exact else {}
+    return TemperedShares({source: max(round(share), 1) for source, share in sorted(exact.items())} | pool, target)
+
+
+def _pool_deadlines(pool: DataFrame, target: Callable[[Column], Column], seed: int) -> DataFrame:
+    """Add when each document is `due`, on a clock by which every member of the pool has had its target at 1.
+
+    Each member's deadlines are brought forward by a phase of its own, of less than a document. Otherwise all sources
+    of one document would wait for the very end. An extra row per member, with its `target` but no key or size, is due
+    when it runs out.
     """
-    counts = docs.groupBy("source").count()
-    n_rows = docs.count()
-    named = counts.where(F.isnotnull("source") & (F.col("count") * _MAX_NAMED_SOURCES >= n_rows))
-    sizes = dict(sorted(named.collect()))
-    if pooled := n_rows - sum(sizes.values()):
-        sizes[None] = pooled
+    members = pool.groupBy("queue", "member").agg(
+        target(F.sum("rows")).alias("target"), F.sum("size").alias("length"), F.avg("size").alias("step")
+    )
+    phase = unit_hash("member", F.lit(seed))
+    rows = running_sums(pool, ["member"], ["draw", "key"], {"length": F.col("size")})
+    rows = salted_join(rows, members.select("member", "target"), ["member"], "inner")
+    rows = rows.select(*pool.columns, ((F.col("length") - phase * F.col("size")) / F.col("target")).alias("due"))
+    runs_out = (F.col("length") + (1 - phase) * F.col("step")) / F.col("target")
+    marks = members.select("queue", "target", runs_out.alias("due"))
+    return checkpoint(rows.unionByName(marks, allowMissingColumns=True))
+
+
+def _member_ends(marks: DataFrame, period: "_Period", block_size: int) -> DataFrame:
+    """Like `_Period.ends`, for each member of the pool and its part of the pool's weight."""
+    (pooled,) = marks.agg(F.sum("target")).first()
+    missing = marks.select("queue", "target", _quotient(F.col("end") + block_size - 1, block_size).alias("block"))
+    return period.place(missing).select("queue", "slot", (F.col("weight") * F.col("target") / pooled).alias("weight"))
+
 
-    ascending = sorted(sizes.values())
-    beyond = (size for size, rows in zip(ascending, accumulate(ascending), strict=True) if rows >= whole_share * n_rows)
-    largest_whole = next(beyond, 0)
-    targets = {source: size * min(largest_whole / size, 1) ** (1 - exponent) for source, size in sizes.items()}
-    scale = min(_TEMPERED_PERIOD / max(sum(targets.values()), 1), 1)
-    return {source: max(round(target * scale), 1) for source, target in targets.items()}
+def _first_shortfall(ends: DataFrame, max_shortfall: float) -> int:
+    """The first slot by which sources with more than `max_shortfall` of the weight have no block left."""
+    lost = running_sums(checkpoint(ends.withColumn("mix", F.lit(0))), ["mix"], ["slot"], {"lost": F.col("weight")})
+    short = F.when(F.col("lost") > max_shortfall + _WEIGHT_NOISE, F.col("slot"))
+    return lost.agg(F.coalesce(F.min(short), F.max("slot"), F.lit(0))).first()[0]
 
 
 class _Period:
@@ -125,15 +190,10 @@ class _Period:
             }
         )
 
-    def first_shortfall(self, n_blocks: Sequence[int], max_shortfall: float) -> int:
-        """The first slot by which queues with more than `max_shortfall` of the weight have no block left."""
+    def ends(self, n_blocks: Sequence[int]) -> DataFrame:
+        """Rows of (queue, slot, weight), with the first slot for which the queue has no block left."""
         missing = self.spark.range(1).select(F.posexplode(constant_array(n_blocks, "long")).alias("queue", "block"))
-        ends = self.place(missing.where(self._share(F.col("queue")) > 0)).select("slot", "weight").collect()
-        lost = 0
-        for slot, weight in sorted(ends):
-            if (lost := lost + weight) > max_shortfall:
-                return slot
-        return max((slot for slot, _ in ends), default=0)
+        return self.place(missing.where(self._share(F.col("queue")) > 0)).select("queue", "slot", "weight")
 
     def _slots(self) -> DataFrame:
         """Rows of (slot, queue, turn), `MAX_PERIOD` at most: earliest deadline first among the released blocks."""

@@ -87,6 +87,34 @@ def test_tempering_damps_large_sources_and_pools_tiny_ones(spark):
     assert tempered_shares(corpus(spark, sizes)) == {"a": 400, "b": 100, "hot": 800, None: 57}
 
 
+@pytest.mark.side_by_side
+def test_a_long_tail_is_kept_whole_and_spread_out_while_the_hot_source_is_damped(spark):
+    tail = {f"site {n}": 4 if n < 450 else 1 for n in range(650)}
+    docs = corpus(spark, {"hot": 1_024, **tail})
+    shares = tempered_shares(docs)
+    assert shares == {"hot": 64, None: 2_000}
+    mix = [source for (source,) in rows_of(mix_sources(docs, shares), "source")]
+    kept = Counter(mix)
+    assert kept.pop("hot") in (64, 65) and kept == tail
+    assert 70 < sum(tail.get(source) == 1 for source in mix[: len(mix) // 2]) < 130
+
+
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("hot", ["hot", None])
+def test_pooled_sources_are_each_damped_by_their_own_size(spark, hot):
+    small, medium = [f"small {n}" for n in range(1_500)], [f"medium {n}" for n in range(100)]
+    docs = corpus(spark, {hot: 1_800, **dict.fromkeys(small, 2), **dict.fromkeys(medium, 8)})
+    targets = {hot: 60, **dict.fromkeys(small, 2), **dict.fromkeys(medium, 4)}
+    scheduled = schedule_sources(docs, tempered_shares(docs))
+    assert_runs_no_python(scheduled)
+    rows = scheduled.sort("slot").collect()
+    mix = [row for row in rows if row.in_mix]
+    assert len({row.slot for row in rows}) == len(rows) == 5_600 and [row.slot for row in mix] == list(range(len(mix)))
+    kept, halfway = (Counter(row.source for row in part) for part in (mix, mix[: len(mix) // 2]))
+    assert all(target <= kept[source] <= target + 1 for source, target in targets.items())
+    assert all(abs(halfway[source] - target / 2) <= 1 for source, target in targets.items())
+
+
 @pytest.mark.side_by_side
 def test_odd_rows_clashing_columns_and_an_empty_table(spark):
     docs, shares = with_clashing_columns(frame(spark, DOCUMENTS, odd_rows())), {"web": 7, "books": 0, None: 2}

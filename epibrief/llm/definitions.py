@@ -86,7 +86,8 @@ WITH worded AS (
     SELECT doc_id, count(*) FILTER (has_word) - count(DISTINCT line) FILTER (has_word) AS n_dup_lines,
         count(*) FILTER (is_removed) AS n_removed_lines,
         coalesce(sum(length(line)) FILTER (NOT is_removed), 0)::BIGINT AS n_chars_left,
-        n_chars_left >= 50 AND 2 * n_chars_left >= sum(length(line)) AS has_enough_left
+        coalesce(sum(len(regexp_extract_all(line, '[^\x20\x09-\x0D]+'))) FILTER (NOT is_removed), 0) AS n_words_left,
+        n_words_left >= 20 AND n_chars_left >= 50 AND 2 * n_chars_left >= sum(length(line)) AS has_enough_left
     FROM judged GROUP BY doc_id
 ), counts AS (
     SELECT doc_id, len(words) AS n_words, length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,

@@ -19,10 +19,11 @@ from epibrief.llm.near_dedup import near_duplicate_groups
 from epibrief.llm.quality_classifier import fit_quality, score_quality
 from epibrief.llm.quality_rules import measure_text, remove_frequent_lines
 from epibrief.llm.sharding import assign_shards
-from epibrief.llm.text import bind
+from epibrief.llm.text import bind, words
 from epibrief.llm.toxicity import fit_toxicity, score_toxicity
 
 SHARDS = 40
+_MIN_WORDS = 20
 _VOCABULARY_FILE = "piece_bpe_32k.model"
 
 
@@ -100,12 +101,13 @@ def rule_verdicts(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Every document's counts, and whether it is kept.
 
     It fails outright with under 20 words, or over 30 percent of them in repeated runs. Otherwise it is kept if enough
-    is left without the lines that are frequent in its source.
+    is left without the lines that are frequent in its source, which also takes 20 words.
     """
     judged = remove_frequent_lines(measure_text(read_table(spark, corpus_dir, "documents")))
-    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    failed = (F.col("n_words") < _MIN_WORDS) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    depleted = (F.col("n_removed_lines") > 0) & (F.size(words(F.col("clean_text"))) < _MIN_WORDS)
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    verdicts = (failed.alias("base_failed"), (~failed & F.col("kept")).alias("kept"))
+    verdicts = (failed.alias("base_failed"), (~failed & F.col("kept") & ~depleted).alias("kept"))
     return judged.select("doc_id", *counts, *verdicts, "n_removed_lines", "n_chars_left")
 
 

@@ -111,6 +111,15 @@ def test_a_much_copied_text_loses_a_footer_but_not_the_body_that_edited_copies_s
     assert_matches_definition(verdicts, RULE_VERDICTS_SQL, str(tmp_path))
 
 
+@pytest.mark.side_by_side
+def test_a_document_needs_twenty_words_after_its_frequent_lines_are_gone(spark, tmp_path):
+    rows = [(n, f"{prose(n, n)}\nthe same footer", None, "web") for n in (18, 19, 20, 21)]
+    pq.write_table(arrow_table(DOCUMENTS, rows), tmp_path / "documents.parquet")
+    verdicts = rule_verdicts(spark, str(tmp_path))
+    assert rows_of(verdicts.sort("doc_id"), "base_failed", "kept") == [(False, False)] * 2 + [(False, True)] * 2
+    assert_matches_definition(verdicts, RULE_VERDICTS_SQL, str(tmp_path))
+
+
 @pytest.mark.side_by_side
 def test_odd_rows_clashing_columns_and_an_empty_table(spark):
     docs = with_clashing_columns(frame(spark, DOCUMENTS, odd_rows()))

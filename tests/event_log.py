@@ -35,6 +35,12 @@ class Work:
         counters = {metric["accumulatorId"] for metric in metrics}
         return sum(int(value["Update"]) for task in self.tasks for value in task["Counters"] if value["ID"] in counters)
 
+    def records_written(self) -> int:
+        return sum(task["Output Metrics"]["Records Written"] for task in self.tasks)
+
+    def bytes_shuffled(self) -> int:
+        return sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in self.tasks)
+
     def most_records_shuffled_to_one_task(self) -> int:
         return max(task["Shuffle Read Metrics"]["Total Records Read"] for task in self.tasks)
 

@@ -1,4 +1,4 @@
-"""What three of the reports return, stated in DuckDB's SQL with no thought for scale. The tests hold them to it."""
+"""What some of the reports return, stated in DuckDB's SQL with no thought for scale. The tests hold them to it."""
 
 NEAR_DUPLICATES_SQL = r"""
 WITH RECURSIVE worded AS (
@@ -100,3 +100,36 @@ SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
     n_removed_lines, n_chars_left
 FROM counts
 """
+
+ARCHIVED_PAGES_SQL = """
+WITH payloads AS (
+    SELECT page_id, coalesce(html, '') AS payload, strlen(payload) AS payload_bytes FROM pages
+), marked AS (
+    SELECT *, CASE WHEN payload_bytes >= 1000 THEN nullif(max(page_id) OVER (PARTITION BY payload), page_id) END AS kept
+    FROM payloads
+)
+SELECT page_id, payload_bytes, sha1(payload) AS payload_digest,
+    CASE WHEN kept IS NULL THEN 'response' ELSE 'revisit' END AS record_type, kept AS refers_to
+FROM marked
+"""
+
+TRAINING_TRIPLETS_SQL = """
+WITH usable AS (
+    SELECT vec_id, label, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector
+    FROM embeddings
+    WHERE label IS NOT NULL AND len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scores AS (
+    SELECT a.vec_id AS anchor_id, b.vec_id, a.label = b.label AS is_alike,
+        list_inner_product(a.vector, b.vector)::BIGINT AS score
+    FROM usable a JOIN usable b ON a.vec_id != b.vec_id
+    WHERE a.vec_id % 100 = 0
+), positives AS (
+    FROM scores WHERE is_alike QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5
+)
+SELECT anchor_id, p.vec_id AS positive_id,
+    row_number() OVER (PARTITION BY anchor_id, p.vec_id ORDER BY n.score DESC, n.vec_id)::INT AS rank,
+    n.vec_id AS negative_id, p.score AS positive_score, n.score AS negative_score
+FROM positives p JOIN scores n USING (anchor_id)
+WHERE NOT n.is_alike AND 100 * n.score BETWEEN 80 * p.score AND 100 * p.score
+QUALIFY rank <= 5
+"""

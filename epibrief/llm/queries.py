@@ -1,7 +1,8 @@
 """Reports that run one operator over a whole corpus folder, with the settings used in production.
 
-The folder holds `documents.parquet` (doc_id, text, lang, source), `labels.parquet` (doc_id, quality, toxic) and
-`benchmark.parquet` (item_id, text). Models never learn from the rows marked `held_out`, so those measure them fairly.
+The folder holds `documents.parquet` (doc_id, text, lang, source), `labels.parquet` (doc_id, quality, toxic),
+`benchmark.parquet` (item_id, text), `pages.parquet` (page_id, url, html) and `embeddings.parquet` (vec_id, embedding,
+label). Models never learn from the rows marked `held_out`, so those measure them fairly.
 """
 
 import os
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from epibrief.llm.chat import expand_conversations, read_reply, read_turns
 from epibrief.llm.decontamination import flag_contaminated
+from epibrief.llm.hard_negatives import mine_hard_negatives
 from epibrief.llm.language_id import fit_languages, identify_language
 from epibrief.llm.lattice import read_vocabulary
 from epibrief.llm.lm_scoring import fit_language_model, score_baseline, score_likelihood
@@ -21,6 +23,10 @@ from epibrief.llm.quality_rules import measure_text, remove_frequent_lines
 from epibrief.llm.sharding import assign_shards
 from epibrief.llm.text import bind, words
 from epibrief.llm.toxicity import fit_toxicity, score_toxicity
+from epibrief.llm.vector_codes import encode_vectors, fit_codebooks
+from epibrief.llm.warc import read_pages, write_archives
+from epibrief.operators.joins import salted_join
+from epibrief.sources.workspace import checkpoint, output_folder
 
 SHARDS = 40
 _MIN_WORDS = 20
@@ -111,6 +117,35 @@ def rule_verdicts(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, *verdicts, "n_removed_lines", "n_chars_left")
 
 
+def archived_pages(spark: SparkSession, corpus_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Archive all pages, read them back, and give the size and SHA-1 of each payload as it was read.
+
+    Copies of 1,000 bytes or more are stored once, and the other pages `refers_to` the one that holds them.
+    """
+    folder = output_folder(spark, output_dir)
+    pages = read_pages(write_archives(read_table(spark, corpus_dir, "pages"), folder), folder)
+    size, digest = F.octet_length("payload").cast("long"), F.sha1("payload")
+    checks = (size.alias("payload_bytes"), digest.alias("payload_digest"))
+    return pages.select("page_id", *checks, "record_type", "refers_to")
+
+
+def training_triplets(vectors: DataFrame) -> DataFrame:
+    """For every hundredth id, five positives with up to five negatives each, which score 80 percent of it or more."""
+    return mine_hard_negatives(vectors, is_anchor=F.col("vec_id") % 100 == 0)
+
+
+def embedding_codes(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Every embedding's code of eight bytes and its squared error, with the sum of the errors under its label."""
+    vectors = read_table(spark, corpus_dir, "embeddings")
+    codebooks = fit_codebooks(vectors)
+    # Inside a struct, a null label joins like any other.
+    group, code = F.struct("label").alias("group"), F.lower(F.hex("code")).alias("code")
+    coded = checkpoint(encode_vectors(vectors, codebooks).select("vec_id", code, "error", group))
+    by_label = coded.groupBy("group").agg(F.sum("error").alias("label_error"))
+    digest = F.lit(codebooks.digest()).alias("codebooks_sha256")
+    return salted_join(coded, by_label, ["group"], "inner").select("vec_id", "code", "error", "label_error", digest)
+
+
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Expand the conversations, and check each by reading its examples back.
 

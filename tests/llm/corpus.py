@@ -1,10 +1,12 @@
 """Small corpora for the tests. All their texts are made up."""
 
+import math
 import random
 from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +24,7 @@ SYLLABLES = {
 # Names that the operators use for their results and working columns, and names that need quoting.
 CLASHING_NAMES = (
     "key Score result raw features label fold size count shard slot kept weight block lines n_words n_tokens item_id "
-    "probability prediction lang_pred component_id places found word rank _column_0 _block a.b"
+    "probability prediction lang_pred component_id places found word rank vector tile _column_0 _block a.b"
 ).split()
 
 
@@ -60,6 +62,17 @@ def odd_rows() -> list[tuple]:
     ]
 
 
+def embeddings(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
+    """A table from rows of (vec_id, embedding, label)."""
+    schema = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32()), "label": pa.int32()})
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema))
+
+
+def unusable_vectors() -> list[tuple]:
+    vectors = [None, [1.0, None], [math.nan, 1.0], [1.0, math.inf], [-math.inf]]
+    return [(-100 * n, vector, 0) for n, vector in enumerate(vectors, start=1)]
+
+
 def with_clashing_columns(docs: DataFrame) -> DataFrame:
     return docs.select("*", *(F.lit("mine").alias(name) for name in CLASHING_NAMES if name not in docs.columns))
 

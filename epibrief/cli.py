@@ -33,11 +33,6 @@ def _parser() -> argparse.ArgumentParser:
     importer = commands.add_parser("import", help="Make the feeds of the brief from CSV exports.")
     importer.add_argument("--input", required=True, help="folder with the CSV exports")
     importer.add_argument("--output", required=True, help="new folder for the feeds")
-    importer.add_argument(
-        "--quoted-line-breaks",
-        action=argparse.BooleanOptionalAction,
-        help="whether cells hold line breaks; without any, a large file is read by many tasks (default: find out)",
-    )
     importer.set_defaults(command=_import_feeds)
 
     cleanup = commands.add_parser("superseded", help="List the paths of an output that later versions replaced.")
@@ -73,7 +68,7 @@ def _list_jobs(_: argparse.Namespace) -> None:
 
 
 def _import_feeds(args: argparse.Namespace) -> None:
-    import_csv_feeds(build_session(), args.input, args.output, args.quoted_line_breaks)
+    import_csv_feeds(build_session(), args.input, args.output)
 
 
 def _list_superseded(args: argparse.Namespace) -> None:

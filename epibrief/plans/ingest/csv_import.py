@@ -7,13 +7,14 @@ The source folder holds five CSV files, or folders of such files:
 - `care_deaths.csv`: the current care-home tab of each workbook, as a grid from cell A1.
 - `population.csv` and `entities.csv`: the feeds' own column names as headers.
 
-The files of a folder count as one, in the order of their names. Records that can't be trusted are quarantined.
+The files of a folder count as one, in the order of their names. Records that can't be trusted are quarantined,
+one by one: a broken quote costs no record but its own.
 """
 
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epibrief.functions.csv_text import sheet_count
@@ -44,22 +45,20 @@ class Screened(NamedTuple):
     rejects: DataFrame
 
 
-def read_lab_csv(spark: SparkSession, path: str, quoted_line_breaks: bool | None = None) -> Screened:
+def read_lab_csv(spark: SparkSession, path: str) -> Screened:
     """The lab feed from CSV, with notes if there are any. Every record is a submission, whose id is its number.
 
-    Records are checked like those of uploads: they need as many fields as the header, and plain numbers.
+    Records are checked like those of uploads: they need sound quotes, as many fields as the header, and plain numbers.
     """
-    texts = read_csv_columns(spark, path, LAB_CSV_HEADERS, ["note"], quoted_line_breaks)
-    raw_text = F.coalesce("malformed", F.to_json(F.struct(*LAB_CSV_HEADERS)))
-    records = typed_lab_records(texts.withColumn("raw_text", raw_text), _field_count_fault())
+    records = typed_lab_records(read_csv_columns(spark, path, LAB_CSV_HEADERS, optional=["note"]), F.col("fault"))
     return _screened(records.withColumn("submission_id", F.col("record_no")), LAB_REPORTS)
 
 
-def read_case_csv(spark: SparkSession, path: str, quoted_line_breaks: bool | None = None) -> Screened:
+def read_case_csv(spark: SparkSession, path: str) -> Screened:
     """The case feed from CSV. Later rows and later files get higher ids, and so correct earlier ones."""
-    texts = read_csv_columns(spark, path, CASE_SHEET_HEADERS, quoted_line_breaks=quoted_line_breaks)
+    texts = read_csv_columns(spark, path, CASE_SHEET_HEADERS)
     records = typed_case_records(texts).withColumns({"row_id": F.col("record_no"), "dated_at": F.col("report_date")})
-    return _screened(_with_field_count_checked(records), DAILY_CASES)
+    return _screened(records.withColumn("reason", F.col("fault")), DAILY_CASES)
 
 
 def read_care_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -75,11 +74,11 @@ def read_list_csv(spark: SparkSession, path: str, feed: Feed) -> Screened:
     """A hand-kept list whose headers are the feed's column names. Its numbers may have commas."""
     texts = read_csv_columns(spark, path, {name: name for name in feed.types})
     numbers = {name: sheet_count(F.col(name)) for name, data_type in feed.types.items() if data_type == "bigint"}
-    records = texts.dropna(how="all", subset=[*feed.types, "malformed"]).withColumns(numbers)
-    return _screened(_with_field_count_checked(records), feed)
+    records = texts.dropna(how="all", subset=[*feed.types, "fault"]).withColumns(numbers)
+    return _screened(records.withColumn("reason", F.col("fault")), feed)
 
 
-def import_csv_feeds(spark: SparkSession, csv_dir: str, feed_dir: str, quoted_line_breaks: bool | None = None) -> None:
+def import_csv_feeds(spark: SparkSession, csv_dir: str, feed_dir: str) -> None:
     """Write the five feeds of the brief, and their `quarantine/`, into `feed_dir`, which must not hold them yet."""
 
     def source(feed: Feed) -> str:
@@ -90,8 +89,8 @@ def import_csv_feeds(spark: SparkSession, csv_dir: str, feed_dir: str, quoted_li
     feeds = {
         POPULATION: read_list_csv(spark, source(POPULATION), POPULATION),
         ENTITIES: read_list_csv(spark, source(ENTITIES), ENTITIES),
-        DAILY_CASES: read_case_csv(spark, source(DAILY_CASES), quoted_line_breaks),
-        LAB_REPORTS: read_lab_csv(spark, source(LAB_REPORTS), quoted_line_breaks),
+        DAILY_CASES: read_case_csv(spark, source(DAILY_CASES)),
+        LAB_REPORTS: read_lab_csv(spark, source(LAB_REPORTS)),
     }
     care_deaths.write.parquet(CARE_DEATHS.path(feed_dir))
     for feed, (rows, rejects) in feeds.items():
@@ -103,14 +102,6 @@ def import_csv_feeds(spark: SparkSession, csv_dir: str, feed_dir: str, quoted_li
             logger.warning("%d records were rejected; they are listed in %s.", count, quarantine)
 
 
-def _field_count_fault() -> Column:
-    return F.when(F.isnotnull("malformed"), "field_count")
-
-
-def _with_field_count_checked(records: DataFrame) -> DataFrame:
-    return records.withColumns({"reason": _field_count_fault(), "raw_text": F.col("malformed")})
-
-
 def _screened(records: DataFrame, feed: Feed) -> Screened:
     rejects = records.where("reason is not null").select("record_no", "reason", "raw_text")
     return Screened(feed.conform(records.where("reason is null")), rejects)

@@ -4,53 +4,33 @@ from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from epibrief.functions.csv_text import without_byte_order_mark
+from epibrief.functions.columns import computed_once
+from epibrief.functions.csv_text import csv_fields, without_byte_order_mark
 from epibrief.functions.names import clean_names, snake_case
-from epibrief.operators.ordering import number_rows, stored_order
+from epibrief.sources.csv_splitting import read_records
 from epibrief.sources.feeds import SchemaMismatch
 
-# No header cleans to this name.
-_MALFORMED = "_malformed"
-
 
 def read_csv_columns(
-    spark: SparkSession,
-    path: str,
-    headers: Mapping[str, str],
-    optional: Collection[str] = (),
-    quoted_line_breaks: bool | None = None,
+    spark: SparkSession, path: str, headers: Mapping[str, str], optional: Collection[str] = ()
 ) -> DataFrame:
     """The text under each wanted header, from a file or a folder of files with one layout. Empty cells are null.
 
     Headers are compared in snake_case, so 'Report Date' also finds 'Report.Date'. Other columns are ignored, and
-    `optional` ones may be absent. `record_no` counts from 1, by file name and then by place in the file. A record with
-    too many or too few fields has its whole text in `malformed`, since its cells may have slipped.
-
-    Spark shares a large file out among tasks only if it has no `quoted_line_breaks`. Unless that is given, one quick
-    pass finds out.
+    `optional` ones may be absent. Every record gives one row, with its `raw_text` and a `record_no` that counts from 1,
+    by file name and then by place in the file. Its cells can't be trusted if it has a `fault`: a 'broken_quote', or a
+    'field_count' other than the header's.
     """
-    if quoted_line_breaks is None:
-        quotes = F.regexp_count("value", F.lit('"'))
-        quoted_line_breaks = not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
-    # With column pruning, Spark wouldn't notice surplus fields.
-    reader = spark.read.options(header=True, escape='"', multiLine=quoted_line_breaks, columnPruning=False)
-    found = reader.csv(path).columns
-    names = clean_names(found)
-    absent = [name for name, header in headers.items() if snake_case(header) not in names]
-    if missing := [headers[name] for name in absent if name not in optional]:
+    names = clean_names(spark.read.csv(path, header=True, escape='"', multiLine=True).columns)
+    places = {name: names.index(snake_case(header)) for name, header in headers.items() if snake_case(header) in names}
+    if missing := [header for name, header in headers.items() if name not in places and name not in optional]:
         raise SchemaMismatch(f"{path} lacks the headers {missing}")
 
-    layout = StructType([StructField(name, StringType()) for name in (*found, _MALFORMED)])
-    texts = reader.csv(path, layout, enforceSchema=False, columnNameOfCorruptRecord=_MALFORMED).toDF(*names, _MALFORMED)
-    cells = {name: F.lit(None) if name in absent else F.col(snake_case(header)) for name, header in headers.items()}
-    records = texts.select(
-        *(cell.cast("string").alias(name) for name, cell in cells.items()),
-        F.col(_MALFORMED).alias("malformed"),
-        stored_order(texts).alias("place"),
-    )
-    return number_rows(records, ["place"], name="record_no").drop("place")
+    cells = (F.nullif(F.get("fields", places.get(name, -1)), F.lit("")).alias(name) for name in headers)
+    fault = F.when(F.col("is_broken"), "broken_quote").when(F.size("fields") != len(names), "field_count")
+    records = read_records(spark, path, len(names)).withColumn("fields", computed_once(csv_fields("record")))
+    return records.select("record_no", F.col("record").alias("raw_text"), fault.alias("fault"), *cells)
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:

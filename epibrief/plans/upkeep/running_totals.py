@@ -1,8 +1,10 @@
 """Stored running totals, extended one daily load at a time.
 
 A load holds the submissions entered on one day, whichever days they report on. A late one raises its entity's
-totals from its own day onward, so a load can restate history. Rows can also join a load after it was applied. So each
-stored row keeps what every load has added to it, and a run applies the difference between that and the feed.
+totals from its own day onward, so a load can restate history. Only those rows are written, as a layer over the rest.
+
+Rows can also join a load after it was applied, or leave the feed. So each stored row keeps what every load has added
+to it, and a run applies the difference between that and the feed.
 """
 
 from datetime import date
@@ -12,14 +14,18 @@ from pyspark.sql import functions as F
 
 from epibrief.functions.dates import day_literal, month_start, parse_day
 from epibrief.functions.numbers import countable, known_sums
+from epibrief.operators.joins import broadcast_if_small
 from epibrief.operators.panel import to_date
 from epibrief.plans.lab.submissions import dated_submissions
+from epibrief.sources.derived import FeedState, feed_state, rows_since
 from epibrief.sources.feeds import LAB_REPORTS
-from epibrief.sources.store import StoredTable, returns_stored_rows
+from epibrief.sources.layers import LayeredTable
+from epibrief.sources.store import returns_stored_rows
 from epibrief.sources.workspace import checkpoint, output_folder
 
 FIRST_LOAD = date(2021, 5, 17)
 
+_KEYS = ("entity", "report_date")
 _AMOUNTS = ("submissions", "tests", "positives")
 _SCHEMA = (
     "entity string, report_date date, tests bigint, positives bigint, cum_tests bigint, cum_positives bigint, "
@@ -27,17 +33,16 @@ _SCHEMA = (
 )
 
 
-def running_totals_table(spark: SparkSession, output_dir: str) -> StoredTable:
+def running_totals_table(spark: SparkSession, output_dir: str) -> LayeredTable:
     """The stored totals, partitioned by month. Its note `loads` lists the loads that it holds."""
-    return StoredTable(spark, f"{output_dir}/running_totals", _SCHEMA, partition_by="month")
+    return LayeredTable(spark, f"{output_dir}/running_totals", _SCHEMA, _KEYS, partition_by="month")
 
 
 def load_entries(reports: DataFrame, first_load: date) -> DataFrame:
     """What each submission adds to its entity, day and `load`. The first load takes all earlier and undated entries."""
     load = F.greatest(parse_day("updated_at"), F.lit(first_load))
     amounts = (F.lit(1), countable("tests"), countable("positives"))
-    entries = dated_submissions(reports).select("entity", "report_date", load, *amounts)
-    return entries.toDF("entity", "report_date", "load", *_AMOUNTS)
+    return dated_submissions(reports).select(*_KEYS, load, *amounts).toDF(*_KEYS, "load", *_AMOUNTS)
 
 
 def outstanding(entries: DataFrame, stored: DataFrame) -> DataFrame:
@@ -46,38 +51,53 @@ def outstanding(entries: DataFrame, stored: DataFrame) -> DataFrame:
     return _summed(entries.unionByName(taken_back)).where(" or ".join(f"{name} != 0" for name in _AMOUNTS))
 
 
-def restate_from(stored: DataFrame, differences: DataFrame, first_month: date) -> DataFrame:
-    """The table's rows from `first_month` on, with the differences applied.
+def entries_from(stored: DataFrame, entities: DataFrame, first_day: date) -> DataFrame:
+    """What the table has applied to a saved list of entities from `first_day` on, after one opening entry for each.
 
-    An entity's earlier rows are reduced to one opening balance before the shuffle; it has a null day, so it
-    sorts first.
+    That entry sums all earlier days before the shuffle. It has a null day, so it sorts first.
     """
-    day = F.when(F.col("report_date") >= day_literal(first_month), F.col("report_date"))
-    applied = F.sort_array(F.collect_list(F.struct("load", *_AMOUNTS))).alias("applied")
+    day = F.when(F.col("report_date") >= day_literal(first_day), F.col("report_date"))
     return (
-        _summed(_applied(stored).unionByName(differences).withColumn("report_date", day))
-        .where("submissions > 0")
-        .repartition("entity")
-        .groupBy("entity", "report_date")
-        .agg(*known_sums("tests", "positives"), F.max("load").alias("last_load"), applied)
+        _applied(stored)
+        .groupBy("entity", day.alias("report_date"), F.when(F.isnotnull(day), F.col("load")))
+        .agg(F.max("load").alias("load"), *known_sums(*_AMOUNTS))
+        .join(broadcast_if_small(entities, F.octet_length("entity") + 24), "entity", "left_semi")
+        .select(*_KEYS, "load", *_AMOUNTS)
+    )
+
+
+def restated_rows(earlier: DataFrame, differences: DataFrame) -> DataFrame:
+    """The rows that the differences change: those of their entities, each from its own first changed day on."""
+    entries = earlier.unionByName(differences.withColumn("is_changed", F.lit(True)), allowMissingColumns=True)
+    is_changed, counts = F.max("is_changed").alias("is_changed"), F.col("submissions") > 0
+    applied = F.sort_array(F.collect_list(F.when(counts, F.struct("load", *_AMOUNTS)))).alias("applied")
+    return (
+        entries.repartition("entity")
+        .groupBy(*_KEYS, "load")
+        .agg(*known_sums(*_AMOUNTS), is_changed)
+        .groupBy(*_KEYS)
+        .agg(*known_sums("tests", "positives"), applied, is_changed)
         .withColumns(
             {
                 "cum_tests": F.sum("tests").over(to_date()),
                 "cum_positives": F.sum("positives").over(to_date()),
-                "last_load": F.max("last_load").over(to_date()),
+                "last_load": F.max(F.array_max("applied.load")).over(to_date()),
+                "is_changed": F.max("is_changed").over(to_date()),
+                "is_deleted": F.size("applied") == 0,
                 "month": month_start("report_date"),
             }
         )
-        .where("report_date is not null")
+        .where("is_changed")
+        .drop("is_changed")
     )
 
 
 def _applied(stored: DataFrame) -> DataFrame:
-    return stored.select("entity", "report_date", F.inline("applied"))
+    return stored.select(*_KEYS, F.inline("applied"))
 
 
 def _summed(entries: DataFrame) -> DataFrame:
-    return entries.groupBy("entity", "report_date", "load").agg(*known_sums(*_AMOUNTS))
+    return entries.groupBy(*_KEYS, "load").agg(*known_sums(*_AMOUNTS))
 
 
 @returns_stored_rows
@@ -90,18 +110,28 @@ def extend_running_totals(
 ) -> DataFrame:
     """Apply, in date order, whatever the stored running totals lack of each daily load up to `last_load`.
 
-    The result equals a full rebuild, however often the job is stopped or rerun and whichever loads new rows join.
+    The result equals a full rebuild, however often the job is stopped or rerun and whichever loads new rows join. If
+    the last run left nothing undone and the feed has only gained files since, just those files are read.
     """
     table = running_totals_table(spark, output_folder(spark, output_dir))
-    differences = outstanding(load_entries(LAB_REPORTS.read(spark, input_dir), first_load), table.read())
-    pending = checkpoint(differences.where(F.col("load") <= last_load))
+    notes, now = table.notes(), feed_state(spark, LAB_REPORTS, input_dir)
+    before = FeedState(*notes["feed"]) if notes.get("feed") and notes["first_load"] == first_load.isoformat() else None
+    reports, are_all_new = rows_since(spark, LAB_REPORTS, input_dir, before, now)
+    entries = load_entries(reports, first_load)
+    pending = checkpoint(_summed(entries) if are_all_new else outstanding(entries, table.read()))
 
     # One row per load, so at most one per calendar day.
-    for load, first_day in sorted(pending.groupBy("load").agg(F.min("report_date")).collect()):
-        first_month = first_day.replace(day=1)
-        table.write(
-            restate_from(table.read(), pending.where(F.col("load") == day_literal(load)), first_month),
-            notes={"loads": sorted({*table.notes().get("loads", ()), load.isoformat()})},
-            replacing=[month for month in table.partitions() if month >= first_month.isoformat()],
-        )
+    first_days = dict(pending.groupBy("load").agg(F.min("report_date")).collect())
+    if loads := sorted(load for load in first_days if load <= last_load):
+        entities = checkpoint(pending.select("entity").distinct())
+        history = checkpoint(entries_from(table.read(), entities, min(first_days.values())))
+        for load in loads:
+            earlier = history.unionByName(pending.where(F.col("load") < day_literal(load)))
+            notes = {
+                "loads": sorted({*notes.get("loads", ()), load.isoformat()}),
+                "first_load": first_load.isoformat(),
+                "feed": now if load == max(first_days) else None,
+            }
+            table.apply(restated_rows(earlier, pending.where(F.col("load") == day_literal(load))), notes)
+    table.compact()
     return table.read().drop("applied", "month")

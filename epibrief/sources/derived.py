@@ -6,6 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from epibrief.sources.feeds import Feed
 from epibrief.sources.store import StoredTable
@@ -36,6 +37,22 @@ def read_with_digest(spark: SparkSession, feed: Feed, input_dir: str) -> tuple[D
     return feed.read(spark, input_dir), digest
 
 
+def rows_since(
+    spark: SparkSession,
+    feed: Feed,
+    input_dir: str,
+    before: FeedState | None,
+    now: FeedState,
+    layout: StructType | None = None,
+) -> tuple[DataFrame, bool]:
+    """The rows of the files added between two states, and True. After any other change: all rows, and False."""
+    changed = F.unix_millis("_metadata.file_modification_time")
+    # A listing after the one for the state, cut to that state, can neither miss a file nor have a later one.
+    files = spark.read.load(feed.path(input_dir), "parquet", layout).where(changed <= now.newest)
+    has_only_grown = before is not None and before == feed_state(spark, feed, input_dir, before.newest)
+    return feed.conform(files.where(changed > before.newest) if has_only_grown else files), has_only_grown
+
+
 def has_loaded(table: StoredTable, digest: int | None) -> bool:
     """Whether the table's note `feed_digest` names these very files. Rows without a digest are always new."""
     return digest is not None and table.notes().get("feed_digest") == digest
@@ -76,12 +93,8 @@ class DerivedTable:
         if before == now:
             return
         notes = {"rules": self._rules, "feed": now}
-        changed = F.unix_millis("_metadata.file_modification_time")
-        # A listing after the one for the state, cut to that state, can neither miss a file nor have a later one.
-        files = self._spark.read.schema(self._files.schema).parquet(self._feed.path(self._input_dir))
-        files = files.where(changed <= now.newest)
-        has_only_grown = before and before == feed_state(self._spark, self._feed, self._input_dir, before.newest)
-        rows = self._derive(self._feed.conform(files.where(changed > before.newest) if has_only_grown else files))
+        rows, has_only_grown = rows_since(self._spark, self._feed, self._input_dir, before, now, self._files.schema)
+        rows = self._derive(rows)
         with cached(rows) if has_only_grown or self._complete else nullcontext():
             replaced = self.stored.partitions_of(rows) if has_only_grown else self.stored.partitions()
             whole = self.stored.read(only=replaced).select(rows.columns).unionByName(rows) if has_only_grown else rows

@@ -146,9 +146,9 @@ class StoredTable:
             paths = [version] if version else []
         if not paths:
             return self._no_rows()
-        reader = self._spark.read.option("basePath", self._folder.path)
+        reader = self._spark.read.option("basePath", self._folder.path if partitions else version)
         if self._schema is None:
-            return reader.parquet(*paths).drop("version")
+            return reader.parquet(*paths).drop("version") if partitions else reader.parquet(*paths)
         return reader.schema(self._schema).parquet(*paths).select(self._schema.names)
 
     def write(self, df: DataFrame, notes: Mapping[str, Any] | None = None, replacing: Collection[object] = ()) -> None:

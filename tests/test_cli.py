@@ -13,6 +13,7 @@ from epibrief import cli
 from epibrief.catalog import all_jobs
 from epibrief.plans.brief.publish import editions
 from epibrief.plans.ingest.csv_import import import_csv_feeds, read_case_csv, read_lab_csv
+from epibrief.plans.upkeep.running_totals import running_totals_table
 from epibrief.settings import Settings
 from epibrief.sources.feeds import SchemaMismatch
 from epibrief.sources.store import StoredTable
@@ -82,12 +83,12 @@ def test_nothing_is_imported_if_a_header_is_missing(run, exports, tmp_path, name
     assert not (tmp_path / "feeds").exists()
 
 
-@pytest.mark.parametrize("quoted_line_breaks", [True, False, None])
-def test_a_lab_export_keeps_its_notes_and_quarantines_bad_records(spark, tmp_path, quoted_line_breaks):
+@pytest.mark.side_by_side
+def test_a_lab_export_keeps_its_notes_and_quarantines_bad_records(spark, tmp_path):
     good = ['"A, ""B""",,2021/02/03,-5,,2.5,NA,"a note, quoted"', "NA,,,,,,,"]
     bad = ["B,,2021-05-01,1,204,12,1.0,2021-05-02,x", "NA,,,12", 'B,,2021-05-01,"1,204",,,,', "B,,,1,1,1e999,,"]
     (tmp_path / "lab.csv").write_bytes("\r\n".join([f"\ufeff{LAB_HEADER},Note", *good, *bad]).encode())
-    rows, rejects = read_lab_csv(spark, f"{tmp_path}/lab.csv", quoted_line_breaks)
+    rows, rejects = read_lab_csv(spark, f"{tmp_path}/lab.csv")
 
     assert rows_of(rows) == [(1, 'A, "B"', "2021/02/03", -5, None, 2.5, None, "a note, quoted"), (2, *[None] * 7)]
     numbers, reasons, texts = zip(*rows_of(rejects), strict=True)
@@ -95,6 +96,7 @@ def test_a_lab_export_keeps_its_notes_and_quarantines_bad_records(spark, tmp_pat
     assert texts[0].strip() == bad[0] and "1,204" in texts[2]
 
 
+@pytest.mark.side_by_side
 def test_line_breaks_in_notes_are_noticed(spark, tmp_path):
     (tmp_path / "lab.csv").write_text(f'{LAB_HEADER},Note\nA,,,1,,,,"two\nlines"\nB,,,2,,,,\n')
     assert rows_of(read_lab_csv(spark, f"{tmp_path}/lab.csv").rows, "tests", "note") == [(1, "two\nlines"), (2, None)]
@@ -114,6 +116,7 @@ def test_a_later_file_corrects_an_earlier_one_and_a_large_file_is_shared_out(spa
     assert max(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in work.tasks) < 1_000
 
 
+@pytest.mark.side_by_side
 def test_a_case_row_whose_cells_have_slipped_is_quarantined(spark, tmp_path):
     (tmp_path / "cases.csv").write_text(f"{CASE_HEADER}\n1,Yukon,2021-02-10,TRUE,1,500,900,40,20,1,560,\n")
     rows, rejects = read_case_csv(spark, f"{tmp_path}/cases.csv")
@@ -132,7 +135,11 @@ def test_a_job_without_outputs_of_its_own_is_printed_or_stored(spark, run, rough
 @pytest.mark.parametrize("name", WRITING_JOBS)
 def test_a_job_with_outputs_of_its_own_leaves_its_result_too(spark, run, rough, tmp_path, name):
     job = all_jobs()[name]
-    if getattr(job, "returns_stored_rows", False):
+    if name == "extend_running_totals":
+        # Its layers are merged on reading, which takes more than a scan.
+        result = job(spark, rough, str(tmp_path))
+        assert result.sameSemantics(running_totals_table(spark, str(tmp_path)).read().select(result.columns))
+    elif getattr(job, "returns_stored_rows", False):
         result = job(spark, rough, str(tmp_path))
         plan = result._jdf.queryExecution().optimizedPlan().toString()
         assert {line.strip(" +-").split()[0] for line in plan.splitlines()} <= {"Project", "Filter", "Relation"}

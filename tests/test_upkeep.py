@@ -15,6 +15,7 @@ from epibrief.plans.upkeep.running_totals import extend_running_totals, running_
 from epibrief.plans.upkeep.weekly_totals import refresh_weekly_totals, unrevised_totals, weekly_totals_table
 from epibrief.sources.feeds import DAILY_CASES, LAB_REPORTS, LAB_REVISIONS, POPULATION, SHEET_EXPORTS
 from epibrief.sources.store import StoredTable
+from tests.event_log import EventLog
 from tests.made_up import case_row, days, lab_row, rough_feeds
 from tests.plain_csv import leading_day
 from tests.support import Stopped, assert_matches_sql, assert_same_rows, deliver, feed_rows, frame, rows_of, write_feeds
@@ -198,6 +199,19 @@ def test_rows_that_join_a_finished_load_count_once(spark, tmp_path, stop_at_writ
     assert_matches_sql(totals, sql_definition("extend_running_totals"), folder)
 
 
+def test_one_late_row_reads_only_its_file_and_writes_only_the_later_rows_of_its_entity(spark, tmp_path):
+    reports = [lab_row(f"Area {n}", day, 10, 1) for n in range(60) for day in days("2021-02-01", "2021-05-16")]
+    folder = write_feeds(tmp_path, lab_reports=reports)
+    extend_running_totals(spark, folder, folder)
+
+    deliver(tmp_path, LAB_REPORTS, [lab_row("Area 7", "2021-04-27", 5, 2, updated_at="2021-05-19")])
+    with EventLog(spark).recorded() as work:
+        totals = extend_running_totals(spark, folder, folder)
+    assert work.records_written() == 20 and work.rows_read("lab_reports") == 1
+    assert max(map(sum, work.records_shuffled_by_stage())) < 30
+    assert_matches_sql(totals, sql_definition("extend_running_totals"), folder)
+
+
 def test_rows_that_leave_the_feed_leave_the_running_totals(spark, tmp_path):
     rows = [lab_row("A", "2021-03-01", 5), lab_row("A", "2021-05-01", 7)]
     extend_running_totals(spark, write_feeds(tmp_path / "full", lab_reports=rows), str(tmp_path))

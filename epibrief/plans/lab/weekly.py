@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from epibrief.functions.columns import ColumnOrName
 from epibrief.functions.dates import reaches_day, week_start
 from epibrief.functions.display import format_percent, week_label
 from epibrief.functions.numbers import count_rows, ratio, relative_change, round_even, round_whole, strict_sums
@@ -22,7 +23,7 @@ from epibrief.sources.workspace import checkpoint, output_folder
 _FIGURES = ("tests", "positives", "negatives", "positivity", "tests_per_day")
 
 
-def entity_weeks(tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def entity_weeks(tallies: DataFrame, by: Sequence[ColumnOrName] = ()) -> DataFrame:
     """Each entity's figures per week, for a table or a stream. `days_reported` counts submissions."""
     return (
         tallies.groupBy(*by, "entity", week_start("report_date").alias("week_start"))

@@ -37,7 +37,7 @@ class Feed:
         """Read the feed and check it. Just imposing the schema would turn a missing column into nulls."""
         return self.conform(spark.read.parquet(self.path(input_dir)))
 
-    def stream(self, spark: SparkSession, input_dir: str, files_per_batch: int) -> DataFrame:
+    def stream(self, spark: SparkSession, input_dir: str, files_per_batch: int | None = None) -> DataFrame:
         """Read the feed's files as they arrive. Those that are there already are checked, and set the layout."""
         try:
             layout = spark.read.parquet(self.path(input_dir)).schema
@@ -45,7 +45,9 @@ class Feed:
             if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
                 raise
             layout = self.schema
-        files = spark.readStream.schema(layout).option("maxFilesPerTrigger", files_per_batch)
+        files = spark.readStream.schema(layout)
+        if files_per_batch:
+            files = files.option("maxFilesPerTrigger", files_per_batch)
         # A file stream takes a folder or a pattern. The braces make a pattern that matches a single file too.
         return self.conform(files.parquet(f"{input_dir}/{{{self.name}.parquet}}"))
 

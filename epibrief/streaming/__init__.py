@@ -1,6 +1,6 @@
 """Jobs that keep stored tables current as the feeds' files arrive.
 
 Each call works off whatever is new since the last call with the same `output_dir`, and then returns the table.
-No row is ever too late to count, so there are no watermarks. Spark may replay the last micro-batch after a
-stop; every sink here gives the same table when it does.
+Only the closed weeks have a watermark; elsewhere no row is ever too late to count. Spark may replay the last
+micro-batch after a stop; every sink here gives the same table when it does.
 """

@@ -1,6 +1,7 @@
 """Running a stream until it has caught up."""
 
 from collections.abc import Callable
+from typing import Literal
 
 from pyspark.sql import DataFrame
 
@@ -10,18 +11,22 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 
 
 def catch_up(
-    stream: DataFrame, folder: str, save_batch: Callable[[DataFrame, int], None], state_partitions: int | None = None
+    stream: DataFrame,
+    folder: str,
+    save_batch: Callable[[DataFrame, int], None],
+    state_partitions: int | None = None,
+    output_mode: Literal["update", "append"] = "update",
 ) -> None:
     """Pass all unprocessed input to `save_batch`, keeping offsets and state in the folder's `progress`.
 
-    A batch holds the new rows or, for an aggregate, the groups that changed. State grows with the feeds. It is
-    split for good into the `state_partitions` of the first run and, unless the session has chosen otherwise, kept on
-    disk in RocksDB.
+    A batch holds the new rows or, for an aggregate, the groups that changed; in append mode, those that a watermark
+    has closed. State grows with the feeds. It is split for good into the `state_partitions` of the first run and,
+    unless the session has chosen otherwise, kept on disk in RocksDB.
     """
     conf = stream.sparkSession.conf
     options = {_PROVIDER: conf.get(_PROVIDER, _ROCKSDB), _PARTITIONS: state_partitions or conf.get(_PARTITIONS)}
     before = {key: conf.get(key, None) for key in options}
-    writer = stream.writeStream.outputMode("update").foreachBatch(save_batch).trigger(availableNow=True)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(save_batch).trigger(availableNow=True)
     try:
         for key, value in options.items():
             conf.set(key, value)

@@ -61,13 +61,21 @@ def build_situation_table(
     snapshot: DataFrame, testing: DataFrame, population: DataFrame, entities: DataFrame, settings: Settings = DEFAULTS
 ) -> DisplayTable:
     """The main table from the last day's case rows and the saved lab figures: formatted, with the total last."""
+    headers = {name: for_window(header, settings.window_days) for name, header in HEADERS.items()}
+    headers["week_positivity"] = positivity_header(testing)
+    rows = formatted_figures(snapshot, testing, population, entities, settings).select("position", *headers)
+    return DisplayTable(rows, with_headers(rows, headers))
+
+
+def formatted_figures(
+    snapshot: DataFrame, testing: DataFrame, population: DataFrame, entities: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The cells of the main table, with each row's `position` and `entity`."""
     figures = _with_lookups(snapshot, population, testing, entities).select(*FIGURE_TYPES, "sort_rank")
     ordered = in_display_order(figures, settings, then_by=["row_id"])
 
     counts = ("total_cases", "new_cases", "active_cases", "total_deaths", "cum_tests")
-    headers = {name: for_window(header, settings.window_days) for name, header in HEADERS.items()}
-    headers["week_positivity"] = positivity_header(testing)
-    rows = ordered.withColumns(
+    return ordered.withColumns(
         {
             "location": relabel("entity", settings.total_name, settings.total_label),
             **{name: format_count(name) for name in counts},
@@ -77,8 +85,7 @@ def build_situation_table(
             "tests_per_1000": round_even("tests_per_1000", 2),
             "week_positivity": format_percent("week_positivity"),
         }
-    ).select("position", *headers)
-    return DisplayTable(rows, with_headers(rows, headers))
+    )
 
 
 def _with_lookups(snapshot: DataFrame, *lookups: DataFrame) -> DataFrame:

@@ -2,43 +2,32 @@
 
 The mix is a row of slots with one block each. Block j of a source with weight w is released at slot floor(j / w) and
 is due before slot ceil((j + 1) / w). Each slot takes the released block with the earliest deadline. After any number
-t of slots, every source has then had w * t blocks, give or take less than one.
+t of slots, every source that hasn't run out has then had w * t blocks, give or take less than one.
 
-With whole-number shares, the schedule repeats after their sum. So one period is worked out, and every block of the
-corpus finds its slot from that by arithmetic.
+The weights stay in a table and the windows are exact quotients, so this holds for any number of sources of any size.
 """
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping
+from decimal import Decimal
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epibrief.functions.columns import constant_array
-from epibrief.functions.numbers import count_rows
-from epibrief.llm.rows import document_key, restore, set_aside, unit_hash
-from epibrief.llm.text import bind
+from epibrief.llm.rows import document_key, restore, set_aside
+from epibrief.llm.slots import fill_slots
 from epibrief.operators.joins import salted_join
 from epibrief.operators.ordering import running_sums
-from epibrief.sources.workspace import checkpoint
+from epibrief.sources.workspace import checkpoint, scratch_tables
 
-# A source's share of the mix. None stands for all sources that aren't named, and for rows without one, together.
-Shares = Mapping[str | None, int]
+# The sources' shares of the mix, in any unit: a table of (source, share), or a mapping. A table's null source stands
+# for the rows without one. A mapping's None stands for those together with all sources that aren't named.
+Shares = DataFrame | Mapping[str | None, float]
 
-MAX_PERIOD = 20_000
-_TEMPERED_PERIOD = 5_000
-_MAX_NAMED_SOURCES = 500
-# The last bits of a sum of weights depend on the partitioning, and must not decide where the mix ends.
-_WEIGHT_NOISE = 1e-13
-
-
-class TemperedShares(dict[str | None, int]):
-    """Shares whose pool, under None, is divided among its sources by the `target` of each one's number of rows."""
-
-    def __init__(self, shares: Shares, target: Callable[[Column], Column]):
-        super().__init__(shares)
-        self.target = target
+_SHARE_TYPE = "decimal(25, 9)"
+_SHARE_UNITS = 10**9
 
 
 def schedule_sources(
@@ -53,189 +42,110 @@ def schedule_sources(
 
     A source's documents are shuffled by `seed`, laid end to end and cut into blocks of `block_size`. Each has size 1,
     unless `size` says otherwise, such as in tokens. It belongs to the block in which it starts, at `offset` in its
-    source. The mix ends when sources with more than `max_shortfall` of the weight have run out; until then the slots
-    of such minor sources stay empty. Documents beyond the end keep their slots, but aren't `in_mix`.
-
-    The pool under None is scheduled as one source, and its documents' results count in its blocks and by its weight.
-    With `TemperedShares`, they fill those blocks in the order of their own sources' deadlines, and each of these
-    sources runs out on its own.
-
-    Sources without documents are left out before the shares become weights. Documents without a share have null
-    results and aren't in the mix. A null or negative size is 0, and texts only serve to tell rows apart. Equal
-    deadlines go in the order of `shares`. Rows with the same `doc_id`, `text` and `source` are one document, which
-    is placed once. The results replace any columns of the same names.
+    source. A source runs out at the deadline of its last block, and the mix ends when sources with more than
+    `max_shortfall` of the weight have done so. The others keep their pace, so some slots then stay empty. Documents
+    beyond the end have slots too, but aren't `in_mix`.
+
+    Shares count to nine decimals. Sources without documents are left out before the shares become weights. Documents
+    without a share above 0 have null results and aren't in the mix. A null or negative size is 0, and texts only serve
+    to tell rows apart. Equal deadlines go in the order of a mapping, or by name with null last. Rows with the same
+    `doc_id`, `text` and `source` are one document, which is placed once. The results replace any columns of the same
+    names.
     """
-    if block_size < 1 or any(not isinstance(share, int) or share < 0 for share in shares.values()):
-        raise ValueError("block_size must be at least 1, and shares must be whole numbers from 0.")
-    key = document_key("source")
-    amount = F.lit(1) if size is None else F.greatest(size.cast("long"), F.lit(0))
-    member = F.xxhash64("source").alias("member")
-    queues = (
-        docs.select(key.alias("key"), _queue_number(shares).alias("queue"), member, amount.alias("size"))
-        .where("queue is not null")
-        .groupBy("key", "queue", "member")
-        .agg(F.max("size").alias("size"), count_rows().alias("rows"))
-        .withColumn("draw", F.xxhash64("key", F.lit(seed)))
-    )
-    order = ["draw", "key"]
-    if divides_pool := isinstance(shares, TemperedShares) and None in shares:
-        queues, in_pool = checkpoint(queues), F.col("queue") == list(shares).index(None)
-        pool = _pool_deadlines(queues.where(in_pool), shares.target, seed)
-        queues, order = queues.where(~in_pool).unionByName(pool, allowMissingColumns=True), ["due", *order]
-    laid_out = running_sums(queues.drop("member", "rows"), ["queue"], order, {"end": F.col("size")})
-    lengths = dict(laid_out.groupBy("queue").sum("size").collect())
-    present = [share if queue in lengths else 0 for queue, share in enumerate(shares.values())]
-    period = _Period(docs.sparkSession, present)
-
-    n_blocks = [-(-lengths.get(queue, 0) // block_size) for queue in range(len(present))]
-    ends = period.ends(n_blocks)
-    if divides_pool:
-        ends = ends.where(~in_pool).unionByName(_member_ends(laid_out.where("key is null"), period, block_size))
-        laid_out = laid_out.where("key is not null")
-    end_of_mix = _first_shortfall(ends, max_shortfall)
-    offset = F.col("end") - F.col("size")
-    blocks = laid_out.select("key", "queue", offset.alias("offset"), _quotient(offset, block_size).alias("block"))
-    rows = set_aside(docs, key=key).dropDuplicates(["key"]).join(period.place(blocks), "key", "left")
-    rows = rows.withColumn("in_mix", F.coalesce(F.col("slot") < end_of_mix, F.lit(False)))
+    schedule = _schedule(docs, shares, F.lit(1) if size is None else size, block_size, max_shortfall, seed)
+    rows = _once_each(docs).join(schedule, "key", "left").withColumn("in_mix", F.col("in_mix").eqNullSafe(True))
     return restore(rows, docs, "weight", "offset", "block", "release", "deadline", "slot", "in_mix")
 
 
-def mix_sources(docs: DataFrame, shares: Shares, seed: int = 0) -> DataFrame:
+def mix_sources(docs: DataFrame, shares: Shares, max_shortfall: float = 0.01, seed: int = 0) -> DataFrame:
     """The documents that `schedule_sources` puts in the mix, one per block, in its order and with their own columns."""
-    identified = docs.select("doc_id", "text", "source", document_key("source").alias("key"))
-    slots = schedule_sources(identified, shares, seed=seed).where("in_mix").select("key", "slot")
-    once_each = set_aside(docs, key=document_key("source")).dropDuplicates(["key"])
-    return restore(once_each.join(slots, "key").sort("slot"), docs)
+    slots = _schedule(docs, shares, F.lit(1), 1, max_shortfall, seed).where("in_mix").select("key", "slot")
+    return restore(_once_each(docs).join(slots, "key").sort("slot"), docs)
 
 
-def tempered_shares(docs: DataFrame, exponent: float = 0.5, whole_share: float = 0.1) -> TemperedShares:
-    """Shares that damp large sources, to their number of rows to the power `exponent`, and need no repeats.
+def tempered_shares(docs: DataFrame, exponent: float = 0.5, whole_share: float = 0.1) -> DataFrame:
+    """Rows of (source, share) that damp large sources, to their size to the power `exponent`, and need no repeats.
 
-    The smallest sources, which together hold `whole_share` of the rows, keep their natural proportions. Favouring
-    them would only make them run out early. Every source gets its own target, and rows without a source count as one.
-    Those rows and the sources with under 1 in 500 of the mix are pooled, with the sum of their targets as their share.
+    A share is the number of the source's documents that the mix will have. The smallest sources, which together hold
+    `whole_share` of the documents, are mixed in whole. Favouring them would only make them run out early. Rows without
+    a source count as one, and repeated rows once.
     """
-    counts = checkpoint(docs.groupBy("source").count())
-    # However many sources hold n rows, they come in at most sqrt(2 n) sizes.
-    rows_by_size = dict(sorted(counts.groupBy("count").agg(F.sum("count")).collect()))
-    n_rows = sum(rows_by_size.values())
-    ascending = zip(rows_by_size, accumulate(rows_by_size.values()), strict=True)
-    largest_whole = next((size for size, rows in ascending if rows >= whole_share * n_rows), 0)
-
-    def target(size: Column) -> Column:
-        return size * F.least(largest_whole / size, F.lit(1)) ** (1 - exponent)
-
-    targets = counts.withColumn("target", target(F.col("count")))
-    whole = targets.agg(F.sum("target")).first()[0] or 1
-    name = F.when(F.col("target") * _MAX_NAMED_SOURCES >= whole, F.col("source"))
-    scale = min(_TEMPERED_PERIOD / whole, 1)
-    exact = dict(targets.groupBy(name).agg(F.sum("target") * scale).collect())
-    pool = {None: math.ceil(exact.pop(None))} if None in exact else {}
-    return TemperedShares({source: max(round(share), 1) for source, share in sorted(exact.items())} | pool, target)
-
-
-def _pool_deadlines(pool: DataFrame, target: Callable[[Column], Column], seed: int) -> DataFrame:
-    """Add when each document is `due`, on a clock by which every member of the pool has had its target at 1.
-
-    Each member's deadlines are brought forward by a phase of its own, of less than a document. Otherwise all sources
-    of one document would wait for the very end. An extra row per member, with its `target` but no key or size, is due
-    when it runs out.
-    """
-    members = pool.groupBy("queue", "member").agg(
-        target(F.sum("rows")).alias("target"), F.sum("size").alias("length"), F.avg("size").alias("step")
-    )
-    phase = unit_hash("member", F.lit(seed))
-    rows = running_sums(pool, ["member"], ["draw", "key"], {"length": F.col("size")})
-    rows = salted_join(rows, members.select("member", "target"), ["member"], "inner")
-    rows = rows.select(*pool.columns, ((F.col("length") - phase * F.col("size")) / F.col("target")).alias("due"))
-    runs_out = (F.col("length") + (1 - phase) * F.col("step")) / F.col("target")
-    marks = members.select("queue", "target", runs_out.alias("due"))
-    return checkpoint(rows.unionByName(marks, allowMissingColumns=True))
-
-
-def _member_ends(marks: DataFrame, period: "_Period", block_size: int) -> DataFrame:
-    """Like `_Period.ends`, for each member of the pool and its part of the pool's weight."""
-    (pooled,) = marks.agg(F.sum("target")).first()
-    missing = marks.select("queue", "target", _quotient(F.col("end") + block_size - 1, block_size).alias("block"))
-    return period.place(missing).select("queue", "slot", (F.col("weight") * F.col("target") / pooled).alias("weight"))
-
-
-def _first_shortfall(ends: DataFrame, max_shortfall: float) -> int:
-    """The first slot by which sources with more than `max_shortfall` of the weight have no block left."""
-    lost = running_sums(checkpoint(ends.withColumn("mix", F.lit(0))), ["mix"], ["slot"], {"lost": F.col("weight")})
-    short = F.when(F.col("lost") > max_shortfall + _WEIGHT_NOISE, F.col("slot"))
-    return lost.agg(F.coalesce(F.min(short), F.max("slot"), F.lit(0))).first()[0]
-
-
-class _Period:
-    """One period of the schedule for queues 0, 1, ... with the given shares."""
-
-    def __init__(self, spark: SparkSession, shares: Sequence[int]):
-        divisor = math.gcd(*shares) or 1
-        self.spark, self.shares = spark, [share // divisor for share in shares]
-        self.length = sum(self.shares)
-        if self.length > MAX_PERIOD:
-            raise ValueError(f"In lowest terms, shares must add up to {MAX_PERIOD} at most. Round them more coarsely.")
-
-    def place(self, blocks: DataFrame) -> DataFrame:
-        """Add `weight`, `release`, `deadline` and `slot` to rows of (queue, block)."""
-        share, block = self._share(F.col("queue")), F.col("block")
-        rows = blocks.withColumn("turn", block % share).join(F.broadcast(self._slots()), ["queue", "turn"])
-        return rows.withColumns(
-            {
-                "weight": share / self.length,
-                "release": self._release(block, share),
-                "deadline": self._deadline(block, share),
-                "slot": _quotient(block, share) * self.length + F.col("slot"),
-            }
-        )
-
-    def ends(self, n_blocks: Sequence[int]) -> DataFrame:
-        """Rows of (queue, slot, weight), with the first slot for which the queue has no block left."""
-        missing = self.spark.range(1).select(F.posexplode(constant_array(n_blocks, "long")).alias("queue", "block"))
-        return self.place(missing.where(self._share(F.col("queue")) > 0)).select("queue", "slot", "weight")
-
-    def _slots(self) -> DataFrame:
-        """Rows of (slot, queue, turn), `MAX_PERIOD` at most: earliest deadline first among the released blocks."""
+    counts = checkpoint(docs.select("source", document_key("source")).distinct().groupBy("source").count())
+    # However many sources hold n documents, they come in at most sqrt(2 n) sizes.
+    by_size = dict(sorted(counts.groupBy("count").agg(F.sum("count")).collect()))
+    ascending, enough = zip(by_size, accumulate(by_size.values()), strict=True), whole_share * sum(by_size.values())
+    largest_whole = next((size for size, documents in ascending if documents >= enough), 0)
+    damping = F.least(largest_whole / F.col("count"), F.lit(1)) ** (1 - exponent)
+    return counts.select("source", (F.col("count") * damping).alias("share"))
 
-        def fill(state: Column, slot: Column) -> Column:
-            def urgency(turn: Column, queue: Column) -> Column:
-                share = self._share(queue)
-                claim = F.struct(self._deadline(turn, share).alias("due"), queue.alias("queue"), turn.alias("turn"))
-                return F.when(share > 0, F.when(self._release(turn, share) <= slot, claim))
 
-            def serve(chosen: Column) -> Column:
-                turns = F.transform(state["turns"], lambda turn, queue: turn + (queue == chosen["queue"]).cast("long"))
-                return F.struct(turns.alias("turns"), F.array_append(state["order"], chosen).alias("order"))
-
-            return bind(F.array_min(F.transform(state["turns"], urgency)), serve)
-
-        start = F.struct(
-            constant_array([0] * len(self.shares), "long").alias("turns"),
-            F.array().cast("array<struct<due: long, queue: int, turn: long>>").alias("order"),
+def _schedule(
+    docs: DataFrame, shares: Shares, size: Column, block_size: int, max_shortfall: float, seed: int
+) -> DataFrame:
+    """The results by document key."""
+    if block_size < 1:
+        raise ValueError("block_size must be at least 1.")
+    queue, queues = _queues(docs.sparkSession, shares)
+    sizes = docs.select(document_key("source"), queue, F.greatest(size.cast("long"), F.lit(0)))
+    sizes = sizes.toDF("key", "queue", "size").groupBy("key", "queue").agg(F.max("size").alias("size"))
+
+    with scratch_tables(docs.sparkSession) as save:
+        drawn = sizes.where("queue is not null").withColumn("draw", F.xxhash64("key", F.lit(seed)))
+        laid_out = save(
+            running_sums(drawn, ["queue"], ["draw", "key"], {"reach": F.col("size")})
+            .selectExpr("key", "queue", "reach - size as offset", "reach - least(size, 1) as last")
+            .selectExpr("key", "queue", "offset", f"offset div {block_size} as block", f"last div {block_size} as last")
         )
-        slots = F.slice(F.sequence(F.lit(0), F.lit(self.length)), 1, self.length)
-        order = self.spark.range(1, numPartitions=1).select(F.posexplode(F.aggregate(slots, start, fill)["order"]))
-        return order.select(F.col("pos").alias("slot"), "col.queue", "col.turn")
-
-    def _share(self, queue: Column) -> Column:
-        return constant_array(self.shares, "long")[queue]
-
-    def _release(self, block: Column, share: Column) -> Column:
-        return _quotient(block * self.length, share)
-
-    def _deadline(self, block: Column, share: Column) -> Column:
-        return _quotient((block + 1) * self.length + share - 1, share)
+        lengths = laid_out.groupBy("queue").agg((F.max("last") + 1).alias("n_blocks"))
+        queues = save(lengths.join(queues, "queue"))
+        total = queues.agg(F.sum("share")).first()[0] or Decimal(1)
+        end_of_mix = _first_shortfall(queues, total, max_shortfall)
+
+        blocks = laid_out.select("queue", F.explode(F.sequence("block", "last")).alias("block"))
+        windows = salted_join(blocks, queues.drop("n_blocks"), ["queue"], "inner").select(
+            "queue",
+            "block",
+            (F.col("share").cast("double") / total).alias("weight"),
+            F.call_function("div", F.col("block") * total, "share").alias("release"),
+            _due(F.col("block") + 1, total).alias("deadline"),
+        )
+        slots = fill_slots(windows.distinct(), ["deadline", "queue"], save)
+        placed = laid_out.select("key", "queue", "offset", "block").join(slots, ["queue", "block"])
+        return checkpoint(placed.drop("queue").withColumn("in_mix", F.col("slot") < end_of_mix))
 
 
-def _queue_number(shares: Shares) -> Column:
-    """The place of a row's source in `shares`, or null if it has no share."""
-    numbers = {source: number if share else None for number, (source, share) in enumerate(shares.items())}
-    pool = F.lit(numbers.pop(None, None)).cast("int")
-    named = F.map_from_arrays(constant_array(numbers, "string"), constant_array(numbers.values(), "int"))
+def _queues(spark: SparkSession, shares: Shares) -> tuple[Column, DataFrame]:
+    """The queue of a document, and rows of (queue, share) with whole-number shares. Queues sort in their turn."""
     source = F.col("source").cast("string")
-    return F.when(F.map_contains_key(named, source), named[source]).otherwise(pool)
-
-
-def _quotient(dividend: Column, divisor: Column | int) -> Column:
-    return F.call_function("div", dividend.cast("long"), F.lit(divisor))
+    if isinstance(shares, DataFrame):
+        queue = F.coalesce(F.concat(F.lit("named "), source), F.lit("unnamed"))
+        listed = shares.select(queue, "share")
+    else:
+        if not all(0 <= share < math.inf for share in shares.values()):
+            raise ValueError("shares must be numbers from 0.")
+        turns = {name: turn for turn, name in enumerate(shares)}
+        unnamed = F.lit(turns.pop(None, None)).cast("int")
+        named = F.map_from_arrays(constant_array(turns, "string"), constant_array(turns.values(), "int"))
+        queue = F.coalesce(F.try_element_at(named, source), unnamed)
+        listed = spark.range(1).select(F.posexplode(constant_array(shares.values(), _SHARE_TYPE)))
+    units = (F.col("share").cast(_SHARE_TYPE) * _SHARE_UNITS).cast("decimal(25, 0)")
+    return queue, listed.toDF("queue", "share").groupBy("queue").agg(F.max(units).alias("share")).where("share > 0")
+
+
+def _due(n_blocks: Column, total: Decimal) -> Column:
+    """The number of slots after which a source with this `share` of the total must have had so many blocks."""
+    return F.call_function("div", n_blocks * total + F.col("share") - 1, "share")
+
+
+def _first_shortfall(queues: DataFrame, total: Decimal, max_shortfall: float) -> float:
+    """The first slot by which sources with more than `max_shortfall` of the weight have run out."""
+    ends = queues.groupBy(_due(F.col("n_blocks"), total).alias("end")).agg(F.sum("share").alias("lost"))
+    allowed, earliest = Decimal(int(total * Decimal(str(max_shortfall)))), ends.sort("end").first()
+    if earliest and earliest.lost <= allowed:
+        so_far = running_sums(ends.withColumn("all", F.lit(0)), ["all"], ["end"], {"lost": F.col("lost")})
+        earliest = so_far.where(F.col("lost") > allowed).sort("end").first()
+    return earliest.end if earliest else math.inf
+
+
+def _once_each(docs: DataFrame) -> DataFrame:
+    return set_aside(docs, key=document_key("source")).dropDuplicates(["key"])

@@ -1,5 +1,8 @@
+import heapq
 import math
-from collections import Counter
+import random
+from collections import Counter, defaultdict
+from decimal import Decimal
 from fractions import Fraction
 
 import pytest
@@ -7,6 +10,9 @@ from pyspark.sql import functions as F
 
 from epibrief.llm.mixing import mix_sources, schedule_sources, tempered_shares
 from epibrief.llm.queries import source_schedule
+from epibrief.llm.slots import fill_slots
+from epibrief.sources.workspace import scratch_tables
+from tests.event_log import EventLog
 from tests.llm.corpus import (
     DOCUMENTS,
     assert_only_results_replaced,
@@ -41,6 +47,64 @@ def greatest_lag(order: list[str], weights: dict[str, float]) -> float:
     return max(lags)
 
 
+def slots_one_by_one(releases: list[int]) -> list[int]:
+    """The slot of each job, given the most urgent first."""
+    coming, waiting, slots, slot = sorted(zip(releases, range(len(releases))), reverse=True), [], {}, 0
+    while coming or waiting:
+        slot = slot if waiting else max(slot, coming[-1][0])
+        while coming and coming[-1][0] <= slot:
+            heapq.heappush(waiting, coming.pop()[1])
+        slots[heapq.heappop(waiting)] = slot
+        slot += 1
+    return [slots[job] for job in range(len(releases))]
+
+
+def tempered_targets(sizes: dict[str | None, int]) -> dict[str | None, Fraction]:
+    """Each source's target to 28 digits."""
+    ordered = sorted(sizes.values())
+    whole = next(size for n, size in enumerate(ordered, start=1) if 10 * sum(ordered[:n]) >= sum(ordered))
+    return {source: Fraction(Decimal(size * min(size, whole)).sqrt()) for source, size in sizes.items()}
+
+
+@pytest.mark.side_by_side
+@pytest.mark.parametrize(
+    "sizes",
+    [
+        {f"site {n}": 300 + 2 * n for n in range(300)},
+        {"hot": 3_001, None: 40, **{f"site {n}": 1 + n % 11 for n in range(1_000)}},
+    ],
+)
+def test_any_number_of_sources_stay_within_a_block_of_their_unrounded_targets(spark, sizes):
+    docs, targets = corpus(spark, sizes), tempered_targets(sizes)
+    total = sum(targets.values())
+    weights = {source: target / total for source, target in targets.items()}
+    columns = ("deadline", "source", "block", "release", "weight", "slot", "in_mix")
+    rows = rows_of(schedule_sources(docs, tempered_shares(docs)), *columns)
+    rows.sort(key=lambda row: (row[0], row[1] is None, row[1]))
+    assert [row[5] for row in rows] == slots_one_by_one([row[3] for row in rows]) and len(rows) == sum(sizes.values())
+
+    mixed = defaultdict(list)
+    for deadline, source, block, release, weight, slot, in_mix in rows:
+        exact = weights[source]
+        assert (release, deadline) == (block // exact, math.ceil((block + 1) / exact)) and math.isclose(weight, exact)
+        assert exact * slot - block < 1 and block + 1 - exact * (slot + 1) < 1
+        mixed[source] += [slot] * in_mix
+    assert sorted(slot for slots in mixed.values() for slot in slots) == list(range(math.ceil(total)))
+    assert all(abs(len(mixed[source]) - weights[source] * math.ceil(total)) < 1 for source in sizes)
+    assert all(len(mixed[source]) == size for source, size in sizes.items() if targets[source] == size)
+
+
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("n_jobs", [1, 256, 257, 5_000])
+def test_slots_are_filled_as_if_one_by_one_through_floods_and_lulls(spark, n_jobs):
+    draw = random.Random(n_jobs)
+    releases = [draw.choice([7, draw.randrange(n_jobs), draw.randrange(n_jobs) * 10**9]) for _ in range(n_jobs)]
+    with scratch_tables(spark) as save, EventLog(spark).recorded() as work:
+        filled = fill_slots(frame(spark, "job bigint, release bigint", enumerate(releases)), ["job"], save)
+        assert_same_rows(filled.select("job", "slot"), enumerate(slots_one_by_one(releases)))
+    assert not any(work.operators(name) for name in ("ArrowEval", "BatchEval", "MapIn", "FlatMap"))
+
+
 @pytest.mark.side_by_side
 @pytest.mark.parametrize(
     "shares", [{"a": 5, "b": 3, "c": 2}, {"heavy": 20, **{f"light {n}": 2 for n in range(9)}, "it's": 1}, {"only": 4}]
@@ -71,7 +135,7 @@ def test_the_mix_ends_when_a_source_that_matters_runs_out(spark):
     docs = corpus(spark, {"big": 900, "small": 297, "tiny": 1, "unwanted": 5, "unnamed": 5})
     shares = {"big": 100, "small": 99, "tiny": 1, "unwanted": 0, "absent": 500}
     mix = [source for (source,) in rows_of(mix_sources(docs, shares), "source")]
-    assert Counter(mix) == {"big": 301, "small": 297, "tiny": 1} and mix[:4] == ["big", "small"] * 2
+    assert Counter(mix) == {"big": 300, "small": 297, "tiny": 1} and mix[:4] == ["big", "small"] * 2
 
 
 @pytest.mark.side_by_side
@@ -82,26 +146,24 @@ def test_the_order_depends_on_the_seed_but_not_on_the_partitioning(spark):
 
 
 @pytest.mark.side_by_side
-def test_tempering_damps_large_sources_and_pools_tiny_ones(spark):
+def test_tempering_damps_large_sources_only_and_counts_repeated_rows_once(spark):
     sizes = {"hot": 1_600, "a": 400, "b": 100, None: 7, **{f"tiny {n}": 1 for n in range(50)}}
-    assert tempered_shares(corpus(spark, sizes)) == {"a": 400, "b": 100, "hot": 800, None: 57}
+    docs = corpus(spark, sizes)
+    assert_same_rows(tempered_shares(docs.union(docs.where("source = 'b'"))), (sizes | {"hot": 800}).items())
 
 
 @pytest.mark.side_by_side
 def test_a_long_tail_is_kept_whole_and_spread_out_while_the_hot_source_is_damped(spark):
     tail = {f"site {n}": 4 if n < 450 else 1 for n in range(650)}
     docs = corpus(spark, {"hot": 1_024, **tail})
-    shares = tempered_shares(docs)
-    assert shares == {"hot": 64, None: 2_000}
-    mix = [source for (source,) in rows_of(mix_sources(docs, shares), "source")]
-    kept = Counter(mix)
-    assert kept.pop("hot") in (64, 65) and kept == tail
+    mix = [source for (source,) in rows_of(mix_sources(docs, tempered_shares(docs)), "source")]
+    assert Counter(mix) == {"hot": 64, **tail}
     assert 70 < sum(tail.get(source) == 1 for source in mix[: len(mix) // 2]) < 130
 
 
 @pytest.mark.side_by_side
 @pytest.mark.parametrize("hot", ["hot", None])
-def test_pooled_sources_are_each_damped_by_their_own_size(spark, hot):
+def test_small_sources_are_each_damped_by_their_own_size(spark, hot):
     small, medium = [f"small {n}" for n in range(1_500)], [f"medium {n}" for n in range(100)]
     docs = corpus(spark, {hot: 1_800, **dict.fromkeys(small, 2), **dict.fromkeys(medium, 8)})
     targets = {hot: 60, **dict.fromkeys(small, 2), **dict.fromkeys(medium, 4)}
@@ -111,12 +173,12 @@ def test_pooled_sources_are_each_damped_by_their_own_size(spark, hot):
     mix = [row for row in rows if row.in_mix]
     assert len({row.slot for row in rows}) == len(rows) == 5_600 and [row.slot for row in mix] == list(range(len(mix)))
     kept, halfway = (Counter(row.source for row in part) for part in (mix, mix[: len(mix) // 2]))
-    assert all(target <= kept[source] <= target + 1 for source, target in targets.items())
-    assert all(abs(halfway[source] - target / 2) <= 1 for source, target in targets.items())
+    assert kept == targets
+    assert all(abs(halfway[source] - target / 2) < 1 for source, target in targets.items())
 
 
 @pytest.mark.side_by_side
-def test_odd_rows_clashing_columns_and_an_empty_table(spark):
+def test_odd_rows_and_clashing_columns(spark):
     docs, shares = with_clashing_columns(frame(spark, DOCUMENTS, odd_rows())), {"web": 7, "books": 0, None: 2}
     scheduled = schedule_sources(docs, shares)
     assert_only_results_replaced(scheduled, docs, "weight", "offset", "block", "release", "deadline", "slot", "in_mix")
@@ -124,13 +186,22 @@ def test_odd_rows_clashing_columns_and_an_empty_table(spark):
     assert_same_rows(scheduled.select("source", "weight", "in_mix"), expected)
     assert_only_results_replaced(mix_sources(docs, shares), docs)
 
+
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("shares", [None, {}, {"web": 1}])
+def test_an_empty_table(spark, shares):
     nothing = documents(spark, [])
-    assert tempered_shares(nothing) == {} and mix_sources(nothing, {}).collect() == []
-    assert schedule_sources(nothing, shares).collect() == []
+    assert schedule_sources(nothing, tempered_shares(nothing) if shares is None else shares).collect() == []
+
+
+@pytest.mark.side_by_side
+def test_shares_may_be_fractions_and_far_apart(spark):
+    scheduled = schedule_sources(corpus(spark, {"a": 2, "b": 2}), {"a": 3e6, "b": 1e-6})
+    assert_same_rows(scheduled.select("source", "slot"), [("a", 0), ("a", 1), ("b", 2), ("b", 3 * 10**12 + 1)])
 
 
 @pytest.mark.side_by_side
-@pytest.mark.parametrize("shares", [{"a": 0.5}, {"a": -1}, {"a": 30_000, "b": 1}])
+@pytest.mark.parametrize("shares", [{"a": math.nan}, {"a": -1}])
 def test_unusable_shares_are_an_error(spark, shares):
     with pytest.raises(ValueError, match="shares"):
         schedule_sources(corpus(spark, {"a": 1, "b": 1}), shares)

@@ -76,22 +76,6 @@ def shingle_hashes(text: Column, width: int) -> Column:
     return hashed_shingles(text)
 
 
-def overlap(left: Column, right: Column, width: int) -> Column:
-    """The sizes of the `intersection` and the `union` of two texts' sets, from the words themselves."""
-
-    def shingle_set(text: pa.Scalar) -> set[tuple[bytes, ...]]:
-        words = text.as_py().encode().lower().split()
-        return set(zip(*(words[start:] for start in range(min(width, len(words)))), strict=False))
-
-    @F.arrow_udf("struct<intersection: long, union: long>")
-    def exact_overlap(lefts: pa.Array, rights: pa.Array) -> pa.Array:
-        pairs = zip(map(shingle_set, lefts), map(shingle_set, rights), strict=True)
-        common, both = np.array([(len(one & other), len(one) + len(other)) for one, other in pairs]).T
-        return pa.StructArray.from_arrays([common, both - common], ["intersection", "union"])
-
-    return exact_overlap(left, right)
-
-
 def signature(hashes: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
     """The least of the hashes under each permutation, followed by the greatest under each."""
     least, greatest = ~np.zeros_like(multipliers), np.zeros_like(multipliers)

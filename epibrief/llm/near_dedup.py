@@ -8,7 +8,8 @@ key of one band. Only the groups are wanted, not every link, so a bucket's membe
 - A bucket is settled once all its members lie in one component.
 - Pairs that are still open after that, between different components only, are all compared.
 
-None of these steps can lose a group, and a flood of near copies costs about one comparison for each.
+None of these steps can lose a group, and a flood of near copies costs about one comparison for each. Comparisons are
+made in tiles, and no pair is compared twice.
 """
 
 from dataclasses import dataclass
@@ -17,11 +18,14 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epibrief.functions.numbers import count_rows
+from epibrief.llm.bloom import BloomFilter, thin_out
 from epibrief.llm.components import connected_components, relabel
-from epibrief.llm.minmax_hash import Banding, overlap, shingle_hashes, sketch
-from epibrief.llm.rows import KEY_BYTES, document_key, restore, set_aside
+from epibrief.llm.minmax_hash import Banding, shingle_hashes, sketch
+from epibrief.llm.rows import document_key, restore, set_aside
+from epibrief.llm.set_tiles import TileComparison, block_of, seats_in_tiles, with_nodes
 from epibrief.llm.text import text_for_python
-from epibrief.operators.joins import broadcast_if_small, salted_join
+from epibrief.operators.joins import salted_join
 from epibrief.sources.workspace import Save, checkpoint, scratch_tables
 
 # In a bucket with more members, ruling pairs out costs less than comparing them.
@@ -49,8 +53,8 @@ def drop_near_duplicates(
     docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, miss_rate: float = 1e-6
 ) -> DataFrame:
     """The documents that `near_duplicate_groups` marks as kept, with their columns unchanged, and one row for each."""
-    kept = _groups(docs, threshold, shingle_words, miss_rate).where("kept")
-    return restore(set_aside(docs, key=document_key()).dropDuplicates(["key"]).join(kept.select("key"), "key"), docs)
+    groups = _groups(docs, threshold, shingle_words, miss_rate)
+    return restore(thin_out(set_aside(docs, key=document_key()), groups), docs)
 
 
 def _groups(docs: DataFrame, threshold: float, shingle_words: int, miss_rate: float) -> DataFrame:
@@ -68,42 +72,40 @@ def _groups(docs: DataFrame, threshold: float, shingle_words: int, miss_rate: fl
             .groupBy("digest")
             .agg(first.alias("key"), F.first("n_shingles").alias("size"), F.first("buckets").alias("buckets"))
         )
-        members = save(_in_shared_buckets(sets))
-        candidate_texts = save(_texts_of(members, texts, save).dropDuplicates(["key"]))
+        candidates = save(_candidates(sets, save))
+        likely = texts.where(BloomFilter(candidates, "key").may_hold("key")).dropDuplicates(["key"])
+        candidate_texts = save(likely.join(candidates, "key").select("node", "home.crowd", "text"))
 
-        groups = sets.select("digest", "key", F.col("key").alias("component"))
+        groups = candidates.select("key", F.col("node").alias("component"))
         linker = _Linker(candidate_texts, Fraction(threshold).limit_denominator(10_000), shingle_words, save)
-        for merge in linker.merges(members):
+        for merge in linker.merges(candidates.select("node", "size", F.inline("buckets"))):
             groups = relabel(groups, "component", merge)
         groups = save(groups)
-        leaders = save(groups.groupBy("component").agg(first.alias("leader")))
-        leader_by_set = groups.join(leaders, "component").select("digest", "leader")
-
-        documents = sketches.select("key", "n_shingles", "digest").distinct()
+        leaders = groups.join(save(groups.groupBy("component").agg(first.alias("leader"))), "component")
         leader = F.coalesce("leader", "key")
+        leader_by_set = sets.join(leaders, "key", "left").select("digest", leader.alias("leader"))
+
+        documents = save(sketches.groupBy("key", "n_shingles", "digest").agg(count_rows().alias("copies")))
+        results = (leader["doc_id"].alias("component_id"), (leader == F.col("key")).alias("kept"))
         return checkpoint(
-            salted_join(documents, leader_by_set, ["digest"], "left").select(
-                "key", "n_shingles", leader["doc_id"].alias("component_id"), (leader == F.col("key")).alias("kept")
-            )
+            salted_join(documents, leader_by_set, ["digest"], "left").select("key", "copies", "n_shingles", *results)
         )
 
 
-def _in_shared_buckets(sets: DataFrame) -> DataFrame:
-    """One row per set and bucket that it shares with others, with the `crowd` of that bucket."""
+def _candidates(sets: DataFrame, save: Save) -> DataFrame:
+    """The sets that share `buckets` with others, with the `crowd` of each. The most crowded is a set's `home`."""
     members = sets.select(F.explode("buckets").alias("bucket"), "key", "size")
-    shared = members.groupBy("bucket").agg(F.count("bucket").alias("crowd")).where("crowd > 1")
-    return members.join(shared.hint("rebalance"), "bucket")
-
-
-def _texts_of(members: DataFrame, texts: DataFrame, save: Save) -> DataFrame:
-    return texts.join(broadcast_if_small(save(members.select("key").distinct()), KEY_BYTES), "key", "left_semi")
+    shared = save(members.groupBy("bucket").agg(count_rows().alias("crowd")).where("crowd > 1"))
+    sharing = members.where(BloomFilter(shared, "bucket").may_hold("bucket")).join(shared, "bucket")
+    candidates = save(sharing.groupBy("key", "size").agg(F.collect_list(F.struct("crowd", "bucket")).alias("buckets")))
+    return with_nodes(candidates.withColumn("home", F.array_max("buckets")), ["home", "key"])
 
 
 @dataclass(frozen=True)
 class _Linker:
-    """Settles buckets by comparing the `texts` (key, text) of their members.
+    """Settles buckets by comparing the `texts` (node, crowd, text) of their members.
 
-    A member is a row of (bucket, key, size, shareable, in_crowd, component). Its bucket only has to find the links on
+    A member is a row of (bucket, node, size, shareable, in_crowd, component). Its bucket only has to find the links on
     which it has `shareable` shingles in common at most, and none between two members that are also `in_crowd`.
     """
 
@@ -113,16 +115,21 @@ class _Linker:
     save: Save
 
     def merges(self, banded: DataFrame) -> list[DataFrame]:
-        """Tables of (node, label) that, applied in turn, take each key to its component."""
-        members = self._with_crowds_split(banded).withColumn("component", F.col("key"))
-        merges, stalled = [], False
+        """Tables of (node, label) that, applied in turn, take each node to its component."""
+        members = self._with_crowds_split(banded).withColumn("component", F.col("node"))
+        comparison = TileComparison(self.threshold, self.shingle_words)
+        merges, failed, stalled = [], banded.sparkSession.range(0).selectExpr("id as node", "id as pivot"), False
         while True:
             left = self.save(_unsettled(members))
-            n_members, n_pairs = left.agg(F.count("key"), F.sum("outsiders")).first()
+            n_members, n_pairs = left.agg(count_rows(), F.sum("outsiders")).first()
             if not n_members:
                 return merges
-            is_last = stalled or bool(merges) and n_pairs <= _CROWD * n_members
-            links = self.save(self._links(left, left.where("is_outsider" if is_last else "is_centre")))
+            if is_last := stalled or bool(merges) and n_pairs <= _CROWD * n_members:
+                links = self.save(comparison.forest(self._seats(left, left.where("is_outsider"), failed)))
+            else:
+                pairs = self.save(comparison.pairs(self._seats(left, left.where("is_centre"), failed)))
+                links = pairs.where("is_link").select("source", "target")
+                failed = failed.union(pairs.where("not is_link").select("node", "pivot"))
             stalled = links.isEmpty()
             members = left.where("not is_centre").select(members.columns)
             if not stalled:
@@ -137,45 +144,50 @@ class _Linker:
         With all shingles in one order, two sets have nothing in common before the first that they share. So a set
         needs a bucket only for those that leave enough after them. Edits that set a near copy apart come first.
         """
-        sparse = banded.where(F.col("crowd") <= _CROWD).selectExpr("bucket", "key", "size", "size as shareable")
-        crowded = banded.where(F.col("crowd") > _CROWD)
+        sparse = banded.where(F.col("crowd") <= _CROWD).selectExpr("bucket", "node", "size", "size as shareable")
+        crowded = self.texts.where(F.col("crowd") > _CROWD)
         if crowded.isEmpty():
             return sparse.withColumn("in_crowd", F.lit(False))
 
         hashes = shingle_hashes(F.col("text"), self.shingle_words).alias("hashes")
-        sets = _texts_of(crowded, self.texts, self.save).select("key", hashes)
-        sets = self.save(sets.withColumn("size", F.size("hashes")))
-        shingles = sets.select("key", "size", F.explode("hashes").alias("bucket"))
+        sets = self.save(crowded.select("node", hashes).withColumn("size", F.size("hashes")))
+        shingles = sets.select("node", "size", F.explode("hashes").alias("bucket"))
         shared = shingles.groupBy("bucket").count().where("count > 1").hint("rebalance").hint("merge")
         rarest_first = F.sort_array(F.collect_list(F.struct("count", "bucket")))["bucket"].alias("shared")
         members = self.save(
             shingles.join(shared, "bucket")
-            .groupBy("key", "size")
+            .groupBy("node", "size")
             .agg(rarest_first, F.count("bucket").alias("n_shared"))
-            .select("key", "size", "n_shared", F.posexplode("shared").alias("place", "bucket"))
-            .selectExpr("bucket", "key", "size", "n_shared - place as shareable")
+            .select("node", "size", "n_shared", F.posexplode("shared").alias("place", "bucket"))
+            .selectExpr("bucket", "node", "size", "n_shared - place as shareable")
             .where(self._is_similar(F.col("shareable"), F.col("size")))
         )
         smallest = members.groupBy("bucket").agg(F.min("size").alias("smallest")).hint("rebalance")
         least_union = F.col("size") + F.greatest("smallest", "shareable") - F.col("shareable")
         within_reach = members.join(smallest, "bucket").where(self._is_similar(F.col("shareable"), least_union))
-        marked = sparse.join(sets.select("key", F.lit(True).alias("in_crowd")), "key", "left")
+        marked = sparse.join(sets.select("node", F.lit(True).alias("in_crowd")), "node", "left")
         return self.save(marked.unionByName(within_reach.drop("smallest"), allowMissingColumns=True).fillna(False))
 
-    def _links(self, members: DataFrame, pivots: DataFrame) -> DataFrame:
-        """Compare the pivots with the rest of their buckets. Each edge leads to the component of a linked pivot."""
-        most_in_common = F.least("member.shareable", "pivot.shareable")
-        pairs = (
-            members.alias("member")
-            .join(pivots.alias("pivot"), "bucket")
-            .where("member.component != pivot.component and not (member.in_crowd and pivot.in_crowd)")
-            .where(self._is_similar(most_in_common, F.col("member.size") + F.col("pivot.size") - most_in_common))
-            .selectExpr("member.key", "pivot.key as other", "member.component as source", "pivot.component as target")
-            .distinct()
+    def _seats(self, members: DataFrame, pivots: DataFrame, failed: DataFrame) -> DataFrame:
+        """Let each member meet the blocks in which its buckets have a pivot that it could be linked with."""
+        blocks = pivots.groupBy("bucket", block_of("node").alias("other")).agg(
+            F.max("shareable").alias("most_shareable"),
+            F.min("size").alias("least_size"),
+            F.min(F.col("size") - F.col("shareable")).alias("least_own"),
+            F.bool_and("in_crowd").alias("all_in_crowd"),
+            F.when(F.min("component") == F.max("component"), F.min("component")).alias("only_component"),
+        )
+        common = F.least("shareable", "most_shareable")
+        seekers = self.save(
+            members.join(blocks.hint("rebalance"), "bucket")
+            .where("not (component <=> only_component or in_crowd and all_in_crowd)")
+            .where(self._is_similar(common, F.col("size") + F.greatest(F.col("least_size") - common, "least_own")))
+            .select("bucket", "node", "size", "component", "other")
         )
-        with_texts = pairs.join(self.texts, "key").join(self.texts.toDF("other", "other_text"), "other")
-        exact = overlap(F.col("text"), F.col("other_text"), self.shingle_words)
-        return with_texts.where(self._is_similar(exact["intersection"], exact["union"])).select("source", "target")
+        visits = seekers.select("bucket", F.col("other").alias("block"), block_of("node").alias("other")).distinct()
+        hosts = pivots.withColumn("block", block_of("node")).join(visits, ["bucket", "block"])
+        tried = failed.groupBy("node").agg(F.collect_list("pivot").alias("tried"))
+        return self.save(seats_in_tiles(seekers, hosts).join(tried, "node", "left")).join(self.texts, "node")
 
     def _is_similar(self, intersection: Column, union: Column) -> Column:
         return intersection.cast("long") * self.threshold.denominator >= union.cast("long") * self.threshold.numerator
@@ -187,13 +199,13 @@ def _unsettled(members: DataFrame) -> DataFrame:
     A bucket's centre is the member with the fewest shingles it can't share. Its `outsiders` are the members outside
     its largest component, and every pair that is still open has one of them in it.
     """
-    centrality = F.struct(F.col("size") - F.col("shareable"), "key")
-    parts = members.groupBy("bucket", "component").agg(F.count("key").alias("n"), F.min(centrality).alias("best"))
+    centrality = F.struct(F.col("size") - F.col("shareable"), "node")
+    parts = members.groupBy("bucket", "component").agg(F.count("node").alias("n"), F.min(centrality).alias("best"))
     buckets = parts.groupBy("bucket").agg(
-        F.min("best")["key"].alias("centre"),
+        F.min("best")["node"].alias("centre"),
         F.max(F.struct("n", "component"))["component"].alias("largest"),
         (F.sum("n") - F.max("n")).alias("outsiders"),
     )
     return members.join(buckets.where("outsiders > 0").hint("rebalance"), "bucket").selectExpr(
-        *members.columns, "outsiders", "key = centre as is_centre", "component != largest as is_outsider"
+        *members.columns, "outsiders", "node = centre as is_centre", "component != largest as is_outsider"
     )

@@ -6,14 +6,17 @@ from unittest.mock import patch
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.accumulators import AddingAccumulatorParam
 
-from epibrief.llm import near_dedup
+from epibrief.llm import set_tiles
 from epibrief.llm.components import connected_components
 from epibrief.llm.definitions import NEAR_DUPLICATES_SQL
-from epibrief.llm.minmax_hash import Banding, hashed_sets, overlap, signature
+from epibrief.llm.minmax_hash import Banding, hashed_sets, signature
 from epibrief.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
 from epibrief.llm.queries import near_duplicates
+from epibrief.llm.set_tiles import open_pairs, overlaps
 from epibrief.sources.workspace import scratch_tables
 from tests.llm.corpus import (
     DOCUMENTS,
@@ -36,9 +39,11 @@ def shingle_set(text: str) -> set[tuple[bytes, ...]]:
 
 
 def groups_from_all_pairs(texts: list[str], threshold: str) -> list[tuple]:
-    sets, component, least = [shingle_set(text) for text in texts], list(range(len(texts))), Fraction(threshold)
+    numbers, component, least = {}, list(range(len(texts))), Fraction(threshold)
+    sets = [{numbers.setdefault(shingle, len(numbers)) for shingle in shingle_set(text)} for text in texts]
     for one, other in combinations(range(len(texts)), 2):
-        if sets[one] and len(sets[one] & sets[other]) >= least * len(sets[one] | sets[other]):
+        common = len(sets[one] & sets[other])
+        if common and common >= least * (len(sets[one]) + len(sets[other]) - common):
             merged = {component[one], component[other]}
             component = [min(merged) if label in merged else label for label in component]
     return [(n, len(sets[n]), component[n], component[n] == n) for n in range(len(texts))]
@@ -50,6 +55,29 @@ def variants(original: str, count: int, most_edits: int, marks: int = 10**6) ->
     return [edited(original, *chosen, mark=f"v{draw.randrange(marks)}_") for chosen in edits]
 
 
+def groups_and_work(spark, texts: list[str]) -> tuple[list[tuple], list[tuple[int, int]], int]:
+    """The groups at a similarity of 0.85, all pairs that were compared, and the number of texts sent to tiles."""
+    pairs, sent = spark.sparkContext.accumulator((), AddingAccumulatorParam(())), spark.sparkContext.accumulator(0)
+
+    def recorded(load: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        rows = open_pairs(load)
+        pairs.add((np.sort(load["node"].to_numpy()[np.array(rows)], axis=0).T,))
+        sent.add(len(load))
+        return rows
+
+    with patch.object(set_tiles, "open_pairs", recorded):
+        groups = rows_of(near_duplicate_groups(documents(spark, texts), 0.85), *RESULTS)
+    return groups, list(map(tuple, np.concatenate(pairs.value).tolist())), sent.value
+
+
+@settings(deadline=None)
+@given(st.lists(st.text("aAbé \n", max_size=400), min_size=1, max_size=6))
+def test_rows_of_bits_give_the_exact_overlaps(texts):
+    one, other = np.triu_indices(len(texts), 1)
+    sets = [(shingle_set(texts[a]), shingle_set(texts[b])) for a, b in zip(one, other)]
+    assert list(zip(*overlaps(pa.array(texts), one, other, 5))) == [(len(a & b), len(a | b)) for a, b in sets]
+
+
 def test_minima_and_maxima_estimate_the_similarity_without_bias():
     multipliers = Banding(bands=20, rows=5).permutations()
     assert len(multipliers) == 50
@@ -106,17 +134,17 @@ def test_the_threshold_itself_links_and_short_texts_must_be_equal(spark):
 def test_a_flood_of_near_copies_takes_a_few_comparisons_each(spark):
     original = prose(1, 150)
     texts = [original] * 300 + variants(original, 900, most_edits=6)
-    compared = spark.sparkContext.accumulator(0)
+    groups, pairs, _ = groups_and_work(spark, texts)
+    assert 0 < len(set(pairs)) == len(pairs) < 5 * 900
+    assert_same_rows(groups, groups_from_all_pairs(texts, "0.85"))
 
-    @F.arrow_udf("string")
-    def counted(texts: pa.Array) -> pa.Array:
-        compared.add(len(texts))
-        return texts
 
-    with patch.object(near_dedup, "overlap", lambda left, right, width: overlap(counted(left), right, width)):
-        groups = near_duplicate_groups(documents(spark, texts), 0.85)
-    assert 0 < compared.value < 5 * 900
-    assert_same_rows(groups.select(*RESULTS), groups_from_all_pairs(texts, "0.85"))
+def test_pages_of_one_template_are_compared_once_without_sending_a_text_for_each_pair(spark):
+    draw, template = random.Random(0), prose(1, 600)
+    texts = [edited(template, *(place for place in range(7, 600, 15) if draw.random() < 0.5)) for _ in range(500)]
+    groups, pairs, sent = groups_and_work(spark, texts)
+    assert len(set(pairs)) == len(pairs) > 10 * sent and 1 < len({row[2] for row in groups}) < 500
+    assert_same_rows(groups, groups_from_all_pairs(texts, "0.85"))
 
 
 @pytest.mark.side_by_side

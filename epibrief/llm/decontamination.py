@@ -9,21 +9,26 @@ The items are partitioned by size, in powers of two. A partition's upper bound s
 item can lack, and its sketches are made longer than that. A contained item is therefore never missed. Candidates
 are then confirmed on the shingles themselves. Items with the same words are searched for as one, so the copies of a
 question in many benchmarks add no work.
+
+A Bloom filter stands before each join with the corpus. So what is shuffled grows with the matches, and neither the
+index nor the matches have to fit in a broadcast.
 """
 
 from collections.abc import Callable, Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from epibrief.llm.rows import KEY_BYTES, document_key, restore, set_aside
-from epibrief.llm.text import bind, plain_words, shingle_hashes, shingles, total, whole_text
-from epibrief.operators.joins import broadcast_if_small
+from epibrief.llm.bloom import BloomFilter, sparse_join
+from epibrief.llm.rows import document_key, restore, set_aside
+from epibrief.llm.text import bind, plain_words, shingle_hashes, shingles, whole_text
 from epibrief.sources.workspace import checkpoint, scratch_tables
 
 # Sketch values beyond those that a contained item can lack. A chance match of fewer makes no candidate.
 _SURE_HITS = 3
+# A document that quotes a whole benchmark is checked against a portion of this many shingles at a time.
+_SHINGLES_AT_ONCE = 20_000
 
 
 def contained_items(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, shingle_words: int = 5) -> DataFrame:
@@ -55,7 +60,7 @@ def flag_contaminated(
         .groupBy("key")
         .agg(F.sum("copies").alias("found"), best, F.max("containment").alias("containment"))
     )
-    rows = set_aside(docs, key=document_key()).join(broadcast_if_small(by_document, KEY_BYTES + 24), "key", "left")
+    rows = sparse_join(set_aside(docs, key=document_key()), by_document, "left")
     flagged = rows.withColumns({"contaminated": F.isnotnull("found"), "n_items": F.coalesce("found", F.lit(0))})
     return restore(flagged, docs, "contaminated", "n_items", "item_id", "containment")
 
@@ -64,15 +69,12 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, shingle_words: int = 5
 ) -> DataFrame:
     """The rows, unchanged, that have none of the `contained_items`."""
-    matches = broadcast_if_small(_matches(docs, benchmark, threshold, shingle_words).select("key"), KEY_BYTES)
-    return restore(set_aside(docs, key=document_key()).join(matches, "key", "left_anti"), docs)
+    matches = _matches(docs, benchmark, threshold, shingle_words).select("key")
+    return restore(sparse_join(set_aside(docs, key=document_key()), matches, "left_anti"), docs)
 
 
 def _matches(docs: DataFrame, benchmark: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
-    """The confirmed pairs of a document `key` and an `item`, which stands for its `copies` under their least `item_id`.
-
-    No text is shuffled while index and candidates fit in a broadcast.
-    """
+    """Confirmed pairs of a document `key` and an `item`, which stands for its `copies` under their least `item_id`."""
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1.")
     share = Fraction(threshold).limit_denominator(10_000)
@@ -85,22 +87,28 @@ def _matches(docs: DataFrame, benchmark: DataFrame, threshold: float, shingle_wo
         def own(runs: Callable[[Column, int], Column]) -> Column:
             return bind(plain_words(F.col("text")), lambda words: F.concat(*(runs(words, width) for width in widths)))
 
-        index = broadcast_if_small(save(_sketch_index(items, widths)), row_bytes=40)
+        index = save(_sketch_index(items, widths))
         candidates = (
             texts.select("key", F.explode(own(shingle_hashes)).alias("hash"))
+            .where(BloomFilter(index, "hash").may_hold("hash"))
             .join(index, "hash")
             .groupBy("key", "item", "min_hits")
             .agg(F.count_distinct("hash").alias("hits"))
             .where("hits >= min_hits")
         )
-        wanted = F.collect_list(F.struct("item", "item_id", "copies", "shingles")).alias("wanted")
-        suspects = save(candidates.join(items, "item").groupBy("key").agg(wanted, F.sum("bytes").alias("bytes")))
-        suspects = broadcast_if_small(suspects, KEY_BYTES + F.col("bytes"))
+        so_far = F.sum(F.size("shingles")).over(Window.partitionBy("key").orderBy("item"))
+        suspects = save(
+            candidates.join(items, "item")
+            .withColumn("portion", F.floor(so_far / _SHINGLES_AT_ONCE))
+            .groupBy("key", "portion")
+            .agg(F.collect_list(F.struct("item", "item_id", "copies", "shingles")).alias("wanted"))
+        )
 
         absent = F.array_except(F.flatten("wanted.shingles"), own(shingles))
         checked = bind(absent, lambda lacking: F.transform("wanted", lambda item: _exact_counts(item, lacking)))
         return checkpoint(
-            texts.join(suspects, "key")
+            # On disk, a much quoted item takes up so little that Spark would mistake the suspects for a small table.
+            sparse_join(texts, suspects.hint("merge"), "inner")
             .select("key", F.inline(checked))
             .where(F.col("size") - F.col("found") <= _may_lack(F.col("size"), share))
             .select("key", "item", "item_id", "copies", (F.col("found") / F.col("size")).alias("containment"))
@@ -131,7 +139,6 @@ def _partitioned_items(benchmark: DataFrame, share: Fraction, shingle_words: int
         )
         .withColumn("sketch_length", F.least(size, _may_lack(upper_bound, share) + _SURE_HITS))
         .withColumn("min_hits", F.col("sketch_length") - _may_lack(size, share))
-        .withColumn("bytes", total(F.transform("shingles", lambda shingle: F.octet_length(shingle) + 16)))
     )
 
 

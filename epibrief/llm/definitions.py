@@ -56,8 +56,8 @@ GROUP BY doc_id
 RULE_VERDICTS_SQL = r"""
 WITH worded AS (
     SELECT doc_id, source, coalesce(text, '') AS body, regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
-        count(*) OVER (PARTITION BY source) AS on_host, count(*) OVER (PARTITION BY source, text) AS copies,
-        min(doc_id) OVER (PARTITION BY source, text) AS text_id
+        count(DISTINCT [text]) OVER (PARTITION BY source) AS on_host,
+        count(*) OVER (PARTITION BY source, text) AS copies, min(doc_id) OVER (PARTITION BY source, text) AS text_id
     FROM documents
 ), runs AS (
     SELECT doc_id, unnest(generate_series(1, len(words) - 7)) AS start,
@@ -68,27 +68,33 @@ WITH worded AS (
     FROM (FROM runs QUALIFY count(*) OVER (PARTITION BY doc_id, run) > 1), range(8) AS steps(step)
     GROUP BY doc_id
 ), lines AS (
-    SELECT *, regexp_matches(line, '[^\x20\x09-\x0D]') AS has_word, lower(regexp_replace(line, '\PL', '', 'g')) AS plain
+    SELECT *, length(line) AS chars, len(regexp_extract_all(line, '[^\x20\x09-\x0D]+')) AS line_words,
+        lower(regexp_replace(line, '\PL', '', 'g')) AS plain
     FROM (SELECT doc_id, source, on_host, copies, text_id, unnest(string_split(body, chr(10))) AS line FROM worded)
-), counted AS (
-    SELECT *, count(DISTINCT doc_id) OVER same_line AS with_line, count(DISTINCT text_id) OVER same_line AS texts
-    FROM lines WINDOW same_line AS (PARTITION BY source, plain)
 ), marked AS (
-    SELECT *, with_line > greatest(3, 0.005 * on_host) AS by_share, NOT by_share AND 2 * copies > with_line AS is_own,
-        plain != '' AND (by_share OR texts > 10) AS is_frequent
-    FROM counted
-), judged AS (
-    SELECT *, is_frequent AND NOT (
-        is_own AND 2 * sum(length(line) * is_frequent::INT) OVER same_text > sum(length(line)) OVER same_text
-    ) AS is_removed
+    SELECT *,
+        plain != '' AND count(DISTINCT text_id) OVER same_line > least(10, greatest(3, 0.005 * on_host)) AS is_over
+    FROM lines WINDOW same_line AS (PARTITION BY source, plain)
+), weighed AS (
+    SELECT *, 2 * sum(chars * is_over::INT) OVER same_text > sum(chars) OVER same_text AS is_copy
     FROM marked WINDOW same_text AS (PARTITION BY doc_id)
-), by_document AS (
-    SELECT doc_id, count(*) FILTER (has_word) - count(DISTINCT line) FILTER (has_word) AS n_dup_lines,
+), owners AS (
+    SELECT source, plain, first(text_id ORDER BY copies DESC, text_id) FILTER (is_copy) AS text_id, true AS is_own
+    FROM weighed WHERE is_over GROUP BY source, plain
+    HAVING 2 * count(DISTINCT doc_id) FILTER (is_copy) > count(DISTINCT doc_id)
+), judged AS (
+    SELECT *, is_over AND NOT (spares_own AND is_own IS NOT NULL) AS is_removed
+    FROM weighed LEFT JOIN owners USING (source, plain, text_id), (VALUES (true), (false)) AS ways(spares_own)
+), both_ways AS (
+    SELECT doc_id, spares_own,
+        count(line) FILTER (line_words > 0) - count(DISTINCT line) FILTER (line_words > 0) AS n_dup_lines,
         count(*) FILTER (is_removed) AS n_removed_lines,
-        coalesce(sum(length(line)) FILTER (NOT is_removed), 0)::BIGINT AS n_chars_left,
-        coalesce(sum(len(regexp_extract_all(line, '[^\x20\x09-\x0D]+'))) FILTER (NOT is_removed), 0) AS n_words_left,
-        n_words_left >= 20 AND n_chars_left >= 50 AND 2 * n_chars_left >= sum(length(line)) AS has_enough_left
-    FROM judged GROUP BY doc_id
+        coalesce(sum(chars) FILTER (NOT is_removed), 0)::BIGINT AS n_chars_left,
+        coalesce(sum(line_words) FILTER (NOT is_removed), 0) AS n_words_left,
+        n_words_left >= 20 AND n_chars_left >= 50 AND 2 * n_chars_left >= sum(chars) AS has_enough_left
+    FROM judged GROUP BY doc_id, spares_own
+), by_document AS (
+    FROM both_ways QUALIFY spares_own = bool_or(spares_own AND has_enough_left) OVER (PARTITION BY doc_id)
 ), counts AS (
     SELECT doc_id, len(words) AS n_words, length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
         len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols, n_dup_lines,

@@ -4,12 +4,13 @@ Menus, footers and licence notices show themselves by turning up in many documen
 little more than such lines is rejected.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from epibrief.llm.rows import KEY_BYTES, document_key, restore, set_aside, with_fields
+from epibrief.functions.numbers import count_rows
+from epibrief.llm.rows import document_key, restore, set_aside, with_fields
 from epibrief.llm.text import WORD, bind, shingle_hashes, total, whole_text, words
-from epibrief.operators.joins import broadcast_if_small, salted_join
+from epibrief.operators.joins import salted_join
 from epibrief.sources.workspace import checkpoint, scratch_tables
 
 
@@ -21,53 +22,61 @@ def remove_frequent_lines(
     min_chars: int = 50,
     min_share_left: float = 0.5,
     max_texts: int = 10,
+    min_words: int = 0,
 ) -> DataFrame:
     """Add `clean_text` without the frequent lines, `n_removed_lines`, `n_chars_left` and the verdict `kept`.
 
-    Lines are compared by their letters in lower case, so numbers, punctuation and spacing don't matter. A line is
-    frequent if it is in more than `max_documents` of its host's documents, and in more than `max_share` of them.
-    Lines without a letter always stay. A document is kept if its lines have at least `min_chars` characters left, and
-    at least `min_share_left` of those they had.
+    Lines are compared by their letters in lower case, so numbers, punctuation and spacing don't matter. Lines without
+    a letter always stay. Exact copies count as one document and all fare alike. A line is frequent if it is in more
+    than `max_documents` of its host's documents and more than `max_share` of them, or whatever its share, in more than
+    `max_texts`. A document is kept if it has `min_chars` characters, `min_words` words and `min_share_left` of its
+    characters left.
 
-    Whatever its share, a line is also frequent if it is in more than `max_texts` different texts of its host. Edited
-    copies can take the very body of a text past that count. So a text that would fall below `min_share_left` keeps
-    those of such lines for which its own exact copies are most of the documents.
+    Edited copies make the very body of a text frequent. So a line that is mostly found in documents below
+    `min_share_left` belongs to the most copied of those, or the one with the least id. That one keeps its own lines if
+    this saves it.
 
+    Verdicts come from the lines' hashes and lengths. Texts are shuffled only if the caller uses them afterwards.
     Texts of any length are read whole. Null is the empty text, which isn't kept. Rows without a host are one host.
-    Rows with the same `doc_id`, text and host count as one document. Every row gives one row, and the results
-    replace any columns of the same names.
+    Every row gives one row, repeats included, and the results replace any columns of the same names.
     """
     key, all_lines = document_key(host), F.split(whole_text(), "\n")
-    text_chars = F.length(F.replace(whole_text(), F.lit("\n"))).cast("long")
+
+    def chars_left(removed: Column) -> Column:
+        return F.col("text_chars") - total(removed["chars"])
+
+    def has_enough(removed: Column) -> Column:
+        has_words = F.col("text_words") - total(removed["words"]) >= min_words
+        return has_words & (chars_left(removed) >= F.greatest(F.lit(min_chars), min_share_left * F.col("text_chars")))
+
     with scratch_tables(docs.sparkSession) as save:
-        lines = save(
-            docs.select(key.alias("key"), F.xxhash64(host).alias("host"), text_chars.alias("text_chars"), "text")
-            .select("key", "host", "text_chars", F.posexplode(all_lines).alias("place", "line"))
-            .withColumn("letters", _letters("line"))
-            .withColumns({"chars": F.length("line"), "line": F.when(F.col("letters") != "", F.xxhash64("letters"))})
-            .drop("letters")
+        lines = F.transform(all_lines, lambda line, place: _line_facts(line, place, F.col(host)))
+        documents = save(docs.select(key.alias("key"), F.xxhash64(host).alias("host"), lines.alias("lines")))
+        texts = save(_distinct_texts(documents))
+        lettered = texts.select("content", "claim", "copies", "text_chars", F.inline("lines")).where("line is not null")
+        over_limit = save(_frequent_lines(texts, max_documents, max_share, max_texts))
+        hits = save(salted_join(lettered, over_limit, ["line"], "inner"))
+        by_text = (
+            hits.join(_owners(hits, min_share_left), ["content", "line"], "left")
+            .groupBy("content")
+            .agg(F.collect_list(F.struct("place", "chars", "words", "is_own")).alias("frequent"))
         )
-        frequent = save(_frequent_lines(lines, max_documents, max_share, max_texts))
-        has_enough = F.col("text_chars") - total(F.col("lines.chars")) >= min_share_left * F.col("text_chars")
-        removals = checkpoint(
-            salted_join(lines.where("line is not null"), frequent, ["host", "line"], "inner")
-            .withColumn("is_own", F.col("original").eqNullSafe(F.col("key.content")))
-            .groupBy("key", "text_chars")
-            .agg(F.collect_set(F.struct("place", "chars", "is_own")).alias("lines"))
-            .withColumn("lines", F.when(has_enough, F.col("lines")).otherwise(F.filter("lines", _is_borrowed)))
-            .select("key", F.col("lines.place").alias("places"), total(F.col("lines.chars")).alias("chars_lost"))
+        frequent = F.coalesce("frequent", F.array())
+        borrowed = F.filter(frequent, lambda line: F.isnull(line["is_own"]))
+        removed = F.col("removed")
+        verdicts = (
+            texts.join(by_text, "content", "left")
+            .withColumn("removed", F.when(has_enough(borrowed), borrowed).otherwise(frequent))
+            .select("content", removed["place"], chars_left(removed), has_enough(removed))
+            .toDF("content", "places", "n_chars_left", "kept")
         )
+        keys = documents.select("key", "key.content")
+        verdicts = checkpoint(salted_join(keys, verdicts, ["content"], "inner").drop("content").dropDuplicates(["key"]))
 
-    rows = set_aside(docs, key=key, lines=all_lines, chars=text_chars)
-    rows = rows.join(broadcast_if_small(removals, KEY_BYTES + 32 + 4 * F.size("places")), "key", "left")
-    places, left = F.coalesce("places", F.array()), F.col("chars") - F.coalesce("chars_lost", F.lit(0))
-    results = {
-        "clean_text": bind(F.col("lines"), lambda bound: F.array_join(_without(bound, places), "\n")),
-        "n_removed_lines": F.size(places).cast("long"),
-        "n_chars_left": left,
-        "kept": (left >= min_chars) & (left >= min_share_left * F.col("chars")),
-    }
-    return restore(rows.withColumns(results), docs, *results)
+    rows = set_aside(docs, key=key, whole=whole_text()).join(verdicts, "key")
+    left = bind(F.split("whole", "\n"), lambda bound: F.array_join(_without(bound, F.col("places")), "\n"))
+    rows = rows.withColumns({"clean_text": left, "n_removed_lines": F.size("places").cast("long")})
+    return restore(rows, docs, "clean_text", "n_removed_lines", "n_chars_left", "kept")
 
 
 def measure_text(docs: DataFrame, window: int = 8) -> DataFrame:
@@ -93,41 +102,54 @@ def measure_text(docs: DataFrame, window: int = 8) -> DataFrame:
     return with_fields(docs, bind(words(text), counts))
 
 
-def _frequent_lines(lines: DataFrame, max_documents: int, max_share: float, max_texts: int) -> DataFrame:
-    """The frequent (host, line) pairs. Each task sums first, so a hot host, line or text is no burden.
-
-    If a line passes only `max_texts`, and most of its documents are one text, `original` is the hash of that text.
-    """
-    per_line = (
-        lines.where("line is not null")
-        .groupBy("host", "line", F.col("key.content").alias("content"))
-        .agg(F.count_distinct("key").alias("copies"))
-        .groupBy("host", "line")
-        .agg(
-            F.sum("copies").alias("with_line"),
-            F.count("content").alias("texts"),
-            F.max("copies").alias("copies"),
-            F.max_by("content", "copies").alias("content"),
-        )
+def _line_facts(line: Column, place: Column, host: Column) -> Column:
+    """A line's hash on its host, or null without a letter, and its length. Spaces go much faster without a pattern."""
+    letters = F.lower(F.regexp_replace(F.replace(line, F.lit(" ")), r"\P{L}", ""))
+    return F.struct(
+        bind(letters, lambda bound: F.when(bound != "", F.xxhash64(F.xxhash64(host), bound))).alias("line"),
+        place.alias("place"),
+        F.length(line).alias("chars"),
+        F.regexp_count(line, F.lit(WORD)).alias("words"),
     )
-    per_host = lines.where("place = 0").groupBy("host").agg(F.count_distinct("key").alias("on_host"))
-    by_share = F.col("with_line") > F.greatest(F.lit(max_documents), max_share * F.col("on_host"))
-    original = F.when(~by_share & (2 * F.col("copies") > F.col("with_line")), F.col("content"))
-    return (
-        per_line.where(F.col("with_line") > min(max_documents, max_texts))
-        .join(per_host.hint("rebalance"), "host")
-        .where(by_share | (F.col("texts") > max_texts))
-        .select("host", "line", original.alias("original"))
+
+
+def _distinct_texts(documents: DataFrame) -> DataFrame:
+    """One row per text and host, under the hash `content` of both. The least `claim` to a line is the strongest."""
+    texts = documents.groupBy("host", "key.content").agg(
+        count_rows().alias("copies"), F.min("key.doc_id").alias("doc_id"), F.first("lines").alias("lines")
     )
+    claim = F.struct((-F.col("copies")).alias("rarity"), F.isnull("doc_id").alias("is_nameless"), "doc_id", "content")
+    lengths = {f"text_{unit}": total(F.col("lines")[unit]) for unit in ("chars", "words")}
+    return texts.withColumns({"claim": claim, **lengths})
 
 
-def _is_borrowed(line: Column) -> Column:
-    return ~line["is_own"]
+def _frequent_lines(texts: DataFrame, max_documents: int, max_share: float, max_texts: int) -> DataFrame:
+    """The hashes of the lines above their host's limit. Each task sums first, so a hot host or line is no burden."""
+    limit = F.least(F.lit(max_texts), F.greatest(F.lit(max_documents), max_share * count_rows()))
+    return (
+        texts.select("host", F.explode(F.array_distinct("lines.line")).alias("line"))
+        .groupBy("host", "line")
+        .count()
+        .where(F.isnotnull("line") & (F.col("count") > min(max_documents, max_texts)))
+        .join(texts.groupBy("host").agg(limit.alias("limit")).hint("rebalance"), "host")
+        .where(F.col("count") > F.col("limit"))
+        .select("line")
+    )
 
 
-def _letters(line: str) -> Column:
-    """Most gaps are spaces, and those go much faster without a pattern."""
-    return F.lower(F.regexp_replace(F.replace(line, F.lit(" ")), r"\P{L}", ""))
+def _owners(hits: DataFrame, min_share_left: float) -> DataFrame:
+    """The frequent lines that belong to a text, each with that text's `content`."""
+    lost = F.sum("chars").over(Window.partitionBy("content"))
+    is_copy = F.col("text_chars") - lost < min_share_left * F.col("text_chars")
+    return (
+        hits.select("content", "line", "claim", F.when(is_copy, F.col("copies")).otherwise(-F.col("copies")))
+        .toDF("content", "line", "claim", "votes")
+        .distinct()
+        .groupBy("line")
+        .agg(F.min(F.when(F.col("votes") > 0, F.col("claim")))["content"].alias("content"), F.sum("votes") > 0)
+        .toDF("line", "content", "is_own")
+        .where("is_own")
+    )
 
 
 def _n_repeats(values: Column) -> Column:

@@ -21,7 +21,7 @@ from epibrief.llm.near_dedup import near_duplicate_groups
 from epibrief.llm.quality_classifier import fit_quality, score_quality
 from epibrief.llm.quality_rules import measure_text, remove_frequent_lines
 from epibrief.llm.sharding import assign_shards
-from epibrief.llm.text import bind, words
+from epibrief.llm.text import bind
 from epibrief.llm.toxicity import fit_toxicity, score_toxicity
 from epibrief.llm.vector_codes import encode_vectors, fit_codebooks
 from epibrief.llm.warc import read_pages, write_archives
@@ -50,6 +50,8 @@ def document_likelihoods(spark: SparkSession, corpus_dir: str, vocabulary_path:
 
     The vocabulary is a SentencePiece model, by default the one in the folder that TOKENIZER_DIR names.
     """
+    if not (vocabulary_path or os.environ.get("TOKENIZER_DIR")):
+        raise ValueError(f"Give a vocabulary_path, or set TOKENIZER_DIR to the folder that holds {_VOCABULARY_FILE}.")
     docs = _documents(spark, corpus_dir, folds=7, held_out=2)
     vocabulary = read_vocabulary(vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], _VOCABULARY_FILE))
     model = fit_language_model(docs.where("not held_out"), vocabulary)
@@ -109,11 +111,10 @@ def rule_verdicts(spark: SparkSession, corpus_dir: str) -> DataFrame:
     It fails outright with under 20 words, or over 30 percent of them in repeated runs. Otherwise it is kept if enough
     is left without the lines that are frequent in its source, which also takes 20 words.
     """
-    judged = remove_frequent_lines(measure_text(read_table(spark, corpus_dir, "documents")))
+    judged = remove_frequent_lines(measure_text(read_table(spark, corpus_dir, "documents")), min_words=_MIN_WORDS)
     failed = (F.col("n_words") < _MIN_WORDS) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    depleted = (F.col("n_removed_lines") > 0) & (F.size(words(F.col("clean_text"))) < _MIN_WORDS)
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    verdicts = (failed.alias("base_failed"), (~failed & F.col("kept") & ~depleted).alias("kept"))
+    verdicts = (failed.alias("base_failed"), (~failed & F.col("kept")).alias("kept"))
     return judged.select("doc_id", *counts, *verdicts, "n_removed_lines", "n_chars_left")
 
 

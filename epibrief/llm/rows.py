@@ -3,9 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# What a document key takes up in a broadcast row.
-KEY_BYTES = 48
-
 
 def document_key(*more_columns: str) -> Column:
     """A narrow key that is equal for rows with the same `doc_id` and `text`, and never null.

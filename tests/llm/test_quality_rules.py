@@ -8,6 +8,7 @@ import pytest
 from epibrief.llm.definitions import RULE_VERDICTS_SQL
 from epibrief.llm.quality_rules import measure_text, remove_frequent_lines
 from epibrief.llm.queries import rule_verdicts
+from tests.event_log import EventLog
 from tests.llm.corpus import (
     DOCUMENTS,
     assert_matches_definition,
@@ -58,7 +59,7 @@ def test_lines_go_where_enough_documents_of_one_host_have_them(spark, options):
         (5, "a refrain\na refrain\na refrain", "shop"),
         (6, "a refrain", "shop"),
         (7, "Page 1 of 9", "blog"),
-        *((n, "no host here", None) for n in (8, 9, None)),
+        *((n, f"no host here\n{str(n)[0] * 12}", None) for n in (8, 9, None)),
     ]
     docs = frame(spark, "doc_id bigint, text string, site string", rows)
     with configured(spark, options):
@@ -72,7 +73,7 @@ def test_lines_go_where_enough_documents_of_one_host_have_them(spark, options):
                 *[(5, "a refrain\na refrain\na refrain", 0, 27, True)] * 2,
                 (6, "a refrain", 0, 9, False),
                 (7, "Page 1 of 9", 0, 11, True),
-                *((n, "", 1, 0, False) for n in (8, 9, None)),
+                *((n, str(n)[0] * 12, 1, 12, True) for n in (8, 9, None)),
             ],
         )
 
@@ -111,6 +112,38 @@ def test_a_much_copied_text_loses_a_footer_but_not_the_body_that_edited_copies_s
     assert_matches_definition(verdicts, RULE_VERDICTS_SQL, str(tmp_path))
 
 
+@pytest.mark.side_by_side
+def test_exact_copies_of_a_clean_text_fare_alike_on_hosts_of_any_size(spark):
+    texts = [prose(0, 40)] * 4 + [prose(n, 4) for n in range(1, 900)]
+    rows = [(n, texts[n], None, f"host of {size}") for size in (4, 20, 799, 800, 900) for n in range(size)]
+    copies = remove_frequent_lines(frame(spark, DOCUMENTS, rows)).where("doc_id < 4")
+    assert rows_of(copies, "clean_text", "kept") == [(texts[0], True)] * 20
+
+
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("host_size", [40, 3_000])
+def test_one_of_eleven_near_copies_survives_and_its_footer_still_goes(spark, tmp_path, host_size):
+    # Made-up pages. Each near copy has a line of its own, and 29 other pages share the footer.
+    body, footer = "\n".join(prose(n, 15) for n in range(4)), prose(5, 6)
+    texts = [f"{body}\n{prose(10 + n, 3)}\n{footer}" for n in range(11)]
+    texts += [f"{prose(100 + n, 30)}\n{footer if n < 40 else ''}" for n in range(11, host_size)]
+    rows = [(n, text, None, "web") for n, text in enumerate(texts)]
+    pq.write_table(arrow_table(DOCUMENTS, rows), tmp_path / "documents.parquet")
+    verdicts = rule_verdicts(spark, str(tmp_path))
+    expected = [(1, True)] + [(5, False)] * 10 + [(1, True)] * 29
+    assert rows_of(verdicts.sort("doc_id"), "n_removed_lines", "kept")[:40] == expected
+    assert_matches_definition(verdicts, RULE_VERDICTS_SQL, str(tmp_path))
+
+
+@pytest.mark.side_by_side
+def test_without_broadcasts_the_report_shuffles_no_text(spark, tmp_path):
+    rows = [(n, f"{prose(n, 3_000)}\nthe same footer", None, "web") for n in range(200)]
+    pq.write_table(arrow_table(DOCUMENTS, rows), tmp_path / "documents.parquet")
+    with configured(spark, AS_ON_A_CLUSTER), EventLog(spark).recorded() as work:
+        assert rows_of(rule_verdicts(spark, str(tmp_path)), "n_removed_lines", "kept") == [(1, True)] * 200
+    assert work.bytes_shuffled() < 0.1 * (tmp_path / "documents.parquet").stat().st_size
+
+
 @pytest.mark.side_by_side
 def test_a_document_needs_twenty_words_after_its_frequent_lines_are_gone(spark, tmp_path):
     rows = [(n, f"{prose(n, n)}\nthe same footer", None, "web") for n in (18, 19, 20, 21)]

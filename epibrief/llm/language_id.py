@@ -7,6 +7,7 @@ byte of text, estimates the cross entropy; the language with the lowest wins.
 
 import math
 import string
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,8 +24,9 @@ from epibrief.llm.tokens import as_numpy, chunks, utf8_bytes
 UNDETERMINED = "und"
 
 _PASSAGE_CHARS = 256
-# Texts are parsed as stretches of this many bytes, side by side. Every stretch starts a new phrase.
+# Texts are parsed as stretches of this many bytes, side by side. Phrases run on from one stretch into the next.
 _STRETCH = 256
+_RUN_UP = 64
 _PADDING, _UNSEEN = 0, 1
 _SPACE = ord(" ")
 _LETTER_OR_SPACE = np.array(
@@ -163,16 +165,36 @@ def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _code_lengths(language: Language, stretches: list[_Stretches]) -> np.ndarray:
     """The bits that each text takes when every phrase is written as a place in the language's sample."""
     symbol_of, table = _parsing_table(language)
-    phrases = []
-    for part in stretches:
-        move, count = np.zeros((2, part.grid.shape[1]), np.int32)
-        for step in part.grid:
-            move = table.take((move >> 1) + symbol_of.take(step))
-            count += move & 1
-        phrases.append(np.bincount(part.text_of, count, len(part.lengths)))
+    phrases = [_count_phrases(part, symbol_of, table) for part in stretches]
     return np.concatenate(phrases) * math.log2(max(language.sample_bytes, 256))
 
 
+def _count_phrases(part: _Stretches, symbol_of: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """The phrases of each text, exactly as from one pass over all its bytes.
+
+    Parses from different places soon fall into step, so a short run-up nearly always finds the state in which a stretch
+    begins. Where the stretch before it really ends in another state, it is parsed again from that one.
+    """
+    symbols, follows = symbol_of.take(part.grid), np.diff(part.text_of, prepend=-1) == 0
+    starts = np.roll(_parse(table, symbols[-_RUN_UP:], 0)[0], 1) * follows
+    ends, phrases = _parse(table, symbols, starts)
+    for stretch in np.flatnonzero(follows & (starts != np.roll(ends, 1))):
+        while stretch < len(starts) and follows[stretch] and starts[stretch] != ends[stretch - 1]:
+            starts[stretch] = start = int(ends[stretch - 1])
+            ends[stretch], phrases[stretch] = _parse(memoryview(table), symbols[:, stretch].tolist(), start)
+            stretch += 1
+    return np.bincount(part.text_of, phrases, len(part.lengths))
+
+
+def _parse(table: np.ndarray | memoryview, symbols: Iterable, state: np.ndarray | int) -> tuple:
+    """The last state and the number of phrases begun, for one stretch or for an array of them."""
+    phrases = 0
+    for symbol in symbols:
+        move = table[state + symbol]
+        state, phrases = move >> 1, phrases + (move & 1)
+    return state, phrases
+
+
 def _parsing_table(language: Language) -> tuple[np.ndarray, np.ndarray]:
     """The symbol of each byte, and a flat table of moves by state and symbol.
 

@@ -37,23 +37,30 @@ def languages(spark) -> list[Language]:
 
 
 def longest_match_phrases(text: str, known: str) -> int:
-    phrases = start = 0
-    while start < len(text):
-        ends = (end for end in range(len(text), start, -1) if text[start:end] in known)
-        phrases, start = phrases + 1, next(ends, start + 1)
+    spaced, phrases, start = " ".join(["", *text.lower().replace(",", " ").split(), ""]), 0, 0
+    while start < len(spaced):
+        ends = (end for end in range(start + 1, len(spaced)) if spaced[start : end + 1] not in known)
+        phrases, start = phrases + 1, next(ends, len(spaced))
     return phrases
 
 
-@settings(deadline=None)
-@given(st.text("abc ", min_size=1, max_size=60), st.lists(st.text("abcD ,", max_size=600), min_size=1, max_size=4))
-def test_the_automaton_finds_the_same_phrases_as_a_plain_search(known, texts):
+def automaton_phrases(texts: list[str], known: str) -> list[float]:
     language = Language("made up", 256, _suffix_automaton(known.encode()))
-    spaced = (" ".join(["", *text.lower().replace(",", " ").split(), ""]) for text in texts)
-    expected = [
-        sum(longest_match_phrases(text[start : start + 256], known) for start in range(0, len(text), 256))
-        for text in spaced
-    ]
-    assert (_code_lengths(language, [_Stretches.of(pa.array(texts))]) / 8).tolist() == expected
+    return (_code_lengths(language, [_Stretches.of(pa.array(texts))]) / 8).tolist()
+
+
+@settings(deadline=None)
+@given(st.text("abc ", min_size=1, max_size=60), st.lists(st.text("abcD ,"), min_size=1), st.integers(1, 200))
+def test_the_automaton_finds_the_same_phrases_as_a_plain_search(known, pieces, repeats):
+    texts = [piece * repeats for piece in pieces]
+    assert automaton_phrases(texts, known) == [longest_match_phrases(text, known) for text in texts]
+
+
+def test_a_phrase_can_be_thousands_of_bytes_long():
+    known = f" {prose(1, 600)} {'a' * 77}"
+    texts = [prose(1, 600), f"{prose(2, 300)} {prose(1, 500)} {prose(3, 300)}", prose(4, 900), "a" * 5_000]
+    phrases = automaton_phrases(texts, known)
+    assert phrases == [longest_match_phrases(text, known) for text in texts] and phrases[0] == 1
 
 
 @pytest.mark.side_by_side

@@ -8,7 +8,6 @@ from itertools import pairwise
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import sentencepiece
 
 from epibrief.llm.tokens import chunks, utf8_bytes
 
@@ -50,6 +49,9 @@ def read_vocabulary(path: str) -> Vocabulary:
     A unigram model's scores are log probabilities. A BPE model's are whole numbers that only rank its pieces, and
     become probabilities by Zipf's law. Pieces that differ only in the case of A-Z pool their weight.
     """
+    # Only this function needs the package, so the other operators run without it.
+    import sentencepiece
+
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     ids = [n for n in range(len(model)) if not (model.is_control(n) or model.is_unknown(n) or model.is_byte(n))]
     scores = pd.Series(model.get_score(ids))

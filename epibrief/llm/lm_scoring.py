@@ -20,9 +20,10 @@ from epibrief.llm.lattice import Vocabulary, expected_uses, word_log_probs
 from epibrief.llm.rows import document_key, restore, set_aside, with_fields
 from epibrief.llm.text import text_for_python
 from epibrief.llm.tokens import Tokens, as_numpy, chunks, split_words
-from epibrief.sources.workspace import checkpoint
+from epibrief.operators.joins import salted_join
+from epibrief.sources.workspace import checkpoint, scratch_tables
 
-_MAX_COMMON_WORD_BYTES = 32
+_BYTES_PER_COMMON_WORD = 32
 
 
 @dataclass(frozen=True)
@@ -79,38 +80,29 @@ def score_likelihood(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def score_baseline(docs: DataFrame, model: LanguageModel, common_words: int = 300_000) -> DataFrame:
     """Add `base_score`, the log10 probability under add-one token counts, and `n_known`, the tokens seen in training.
 
-    The counts of up to `common_words` frequent words go to every task, which takes the hot keys out of the join that
-    looks up all others; the results don't depend on that number. Odd rows fare as in `score_likelihood`.
+    The counts of up to `common_words` frequent words go to every task, with a long word counting as several. A text
+    looks up each of its other words once, in a join that spreads any word that is still hot, known or not. The results
+    don't depend on that number. Odd rows fare as in `score_likelihood`.
     """
     common = _common_words(model.word_counts, common_words)
 
-    @F.arrow_udf("struct<n_words: long, n_known: long, log_counts: double, rare: array<string>>")
+    @F.arrow_udf("struct<n_words: long, n_known: long, log_counts: double, rare: map<string, long>>")
     def look_up_common(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([_sum_common_words(tokens, common) for tokens in _words(texts)])
 
-    # Each row's sums ride on its first rare word. A row without any gets a stand-in, which no word can equal.
-    is_first = F.coalesce("place", F.lit(0)) == 0
-    lookups = (
-        docs.select(document_key().alias("key"), look_up_common(text_for_python(docs)).alias("found"))
-        .select("key", "found.*")
-        .select("*", F.posexplode_outer("rare").alias("place", "word"))
-        .select(
-            "key",
-            F.coalesce("word", F.concat(F.lit(" "), F.hash("key"))).alias("word"),
-            *(F.when(is_first, F.col(name)).alias(name) for name in ("n_words", "n_known", "log_counts")),
-        )
-    )
     copies = F.count("n_words")
-    log_counts = F.max("log_counts") + F.sum(F.log10(F.coalesce("times", F.lit(0)) + 1)) / copies
-    log_total = math.log10(model.n_tokens + model.n_types + 1)
-    scores = (
-        lookups.join(model.word_counts.hint("merge"), "word", "left")
-        .groupBy("key")
-        .agg(
-            (F.max("n_known") + (F.count("times") / copies).cast("long") + min(model.n_texts, 1)).alias("n_known"),
-            (log_counts + math.log10(model.n_texts + 1) - (F.max("n_words") + 1) * log_total).alias("base_score"),
-        )
-    )
+    n_known = (F.sum("n_known") / copies).cast("long") + min(model.n_texts, 1)
+    log_counts = F.sum("log_counts") / copies + math.log10(model.n_texts + 1)
+    base_score = log_counts - (F.max("n_words") + 1) * math.log10(model.n_tokens + model.n_types + 1)
+
+    with scratch_tables(docs.sparkSession) as save:
+        found = docs.select(document_key().alias("key"), look_up_common(text_for_python(docs)).alias("found"))
+        found = save(found.select("key", "found.*"))
+        rare = found.select("key", F.explode("rare").alias("word", "uses"))
+        known = salted_join(rare, model.word_counts.hint("merge"), ["word"], "inner")
+        known = known.selectExpr("key", "uses as n_known", "uses * log10(times + 1) as log_counts")
+        parts = found.drop("rare").unionByName(known, allowMissingColumns=True)
+        scores = checkpoint(parts.groupBy("key").agg(n_known.alias("n_known"), base_score.alias("base_score")))
     return restore(set_aside(docs, key=document_key()).join(scores, "key"), docs, "n_known", "base_score")
 
 
@@ -139,19 +131,18 @@ def _piece_uses(word_counts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
 
 
 def _common_words(word_counts: DataFrame, limit: int) -> pa.Table:
-    """The short words from some count upwards, at most `limit`. A histogram of some hundred rows finds the cut."""
-    short = word_counts.where(F.octet_length("word") <= _MAX_COMMON_WORD_BYTES)
-    level = F.floor(4 * F.log2("times"))
-    histogram = dict(sorted(short.groupBy(level).count().collect(), reverse=True))
+    """The words from some count upwards that fit the `limit`. A histogram of some hundred rows finds the cut."""
+    level, room = F.floor(4 * F.log2("times")), F.ceil(F.octet_length("word") / _BYTES_PER_COMMON_WORD)
+    histogram = dict(sorted(word_counts.groupBy(level).agg(F.sum(room)).collect(), reverse=True))
     fitting = [cut for cut, words in zip(histogram, accumulate(histogram.values()), strict=True) if words <= limit]
-    return short.where(level >= min(fitting, default=math.inf)).toArrow()
+    return word_counts.where(level >= min(fitting, default=math.inf)).toArrow()
 
 
 def _sum_common_words(tokens: Tokens, common: pa.Table) -> pa.Array:
     times = as_numpy(common["times"].take(pc.index_in(tokens.types, common["word"])).fill_null(0))[tokens.type_of]
-    n_rare = tokens.sums(times == 0).astype(np.int32)
-    rare = pa.ListArray.from_arrays(np.cumsum([0, *n_rare]), tokens.types.take(tokens.type_of[times == 0]))
+    rare, uses = replace(tokens, type_of=tokens.type_of[times == 0], text_of=tokens.text_of[times == 0]).distinct()
+    by_word = pa.MapArray.from_arrays(np.cumsum([0, *rare.counts()]), tokens.types.take(rare.type_of), uses)
     return pa.StructArray.from_arrays(
-        [tokens.counts(), tokens.counts() - n_rare, tokens.sums(np.log10(times + 1)), rare],
+        [tokens.counts(), tokens.sums(times > 0).astype(np.int64), tokens.sums(np.log10(times + 1)), by_word],
         ["n_words", "n_known", "log_counts", "rare"],
     )

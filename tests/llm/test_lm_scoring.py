@@ -82,6 +82,24 @@ def test_a_text_has_the_product_of_its_words_and_its_end(spark):
     )
 
 
+@pytest.mark.side_by_side
+def test_a_learned_model_sums_all_segmentations_under_its_blended_weights(spark):
+    training, texts, uses = ["abab ba é", "BA ba c", None], ["ab BAba", "é字 c", ""], Counter()
+    for word in (token for text in training for token in tokens(text)[:-1]):
+        for pieces in segmentations(b" " + word):
+            for piece in pieces:
+                uses[piece] += probability(pieces) / marginal(word.decode())
+    blended = {piece: 0.75 * probability([piece]) + 0.25 * uses[piece] / uses.total() for piece in ALL_WEIGHTS}
+    end = (3 + 1) / (9 + 2)
+
+    def chance(word: bytes) -> float:
+        return (1 - end) * sum(math.prod(map(blended.get, pieces)) for pieces in segmentations(b" " + word))
+
+    model = fit_language_model(documents(spark, training), VOCABULARY, corpus_weight=0.25)
+    expected = [math.log10(end * math.prod(map(chance, tokens(text)[:-1]))) for text in texts]
+    assert_same_rows(score_likelihood(documents(spark, texts), model).select("doc_id", "score"), enumerate(expected))
+
+
 @pytest.mark.side_by_side
 def test_learning_raises_the_likelihood_of_unseen_text_of_the_same_kind_only(spark):
     training = documents(spark, [prose(n, 100) for n in range(20)])

@@ -28,7 +28,7 @@ from epibrief.llm.rows import restore, set_aside, unit_hash
 from epibrief.llm.text import text_for_python
 from epibrief.llm.tokens import Tokens, as_lists, as_numpy, byte_counts, chunks, split_words
 from epibrief.operators.joins import broadcast_if_small
-from epibrief.sources.workspace import scratch_tables
+from epibrief.sources.workspace import Save, scratch_tables
 
 # Words for "you" and "your" in English, French, German and Spanish.
 _SECOND_PERSON = """
@@ -71,13 +71,13 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 30_000, max_terms: int = 20_000, n_trees: int = 20
+    docs: DataFrame, labels: DataFrame, max_examples: int = 30_000, max_terms: int = 500_000, n_trees: int = 20
 ) -> ToxicityModel:
     """Learn from the whole texts whose `doc_id` has a `toxic` of 0 or 1 in `labels`.
 
-    At most `max_examples` ids are used, chosen by hash, and the lexicon keeps its `max_terms` heaviest terms. Null
-    ids and null labels teach nothing, an id with both labels is toxic, and equal texts count once. Without labels,
-    every text scores 0.5.
+    At most `max_examples` ids are used, chosen by hash. The lexicon keeps every term that they show to be toxic. It
+    goes to all tasks, so more than `max_terms` are an error. Null ids and null labels teach nothing, an id with both
+    labels is toxic, and equal texts count once. Without labels, every text scores 0.5.
     """
     known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label"))
     with scratch_tables(docs.sparkSession) as save:
@@ -93,7 +93,7 @@ def fit_toxicity(
         )
         n_toxic, n_examples = examples.agg(F.count_if(F.col("label") == 1), F.count("label")).first()
         base_rate = (n_toxic + 1) / (n_examples + 2)
-        lexicon = _learn_lexicon(examples, base_rate, max_terms)
+        lexicon = _learn_lexicon(examples, base_rate, max_terms, save)
 
         features = _features(examples, lexicon, F.col("fold")).alias("features")
         described = save(examples.select(features, "label", "fold"))
@@ -135,7 +135,7 @@ def _with_raw_score(rows: DataFrame, boosters: list[GBTClassificationModel], bas
     return rows.withColumn("raw", F.col("raw") / len(boosters) if boosters else F.lit(base_rate))
 
 
-def _learn_lexicon(examples: DataFrame, base_rate: float, max_terms: int) -> Lexicon:
+def _learn_lexicon(examples: DataFrame, base_rate: float, max_terms: int, save: Save) -> Lexicon:
     """Weigh each term by how far the toxic share of its texts surely lies above the base rate."""
     cells = [f"{label}_{fold}" for label in ("clean", "toxic") for fold in range(_FOLDS)]
 
@@ -156,17 +156,16 @@ def _learn_lexicon(examples: DataFrame, base_rate: float, max_terms: int) -> Lex
         share = (toxic + 2 - 2 * F.sqrt(F.try_divide(toxic * clean, toxic + clean) + 1)) / (toxic + clean + 4)
         return F.greatest((share - base_rate) / (1 - base_rate), F.lit(0.0))
 
-    heaviest = (
+    telling = save(
         examples.mapInArrow(count_texts, ", ".join(["term string", *(f"{cell} long" for cell in cells)]))
         .groupBy("term")
         .agg(F.array(*map(weight, range(_FOLDS + 1))).alias("weights"))
         .where(F.array_max("weights") >= _WEIGHT_TIERS[0])
-        .orderBy(F.array_max("weights").desc(), "term")
-        .limit(max_terms)
-        .toArrow()
     )
-    weights = as_numpy(heaviest["weights"].combine_chunks().flatten())
-    return Lexicon(heaviest["term"].combine_chunks(), weights.reshape(-1, _FOLDS + 1))
+    if (n_terms := telling.count()) > max_terms:
+        raise ValueError(f"The lexicon has {n_terms} terms. Raise max_terms={max_terms}, or lower max_examples.")
+    terms, weights = (column.combine_chunks() for column in telling.toArrow().columns)
+    return Lexicon(terms, as_numpy(weights.flatten()).reshape(-1, _FOLDS + 1))
 
 
 def _features(docs: DataFrame, lexicon: Lexicon, fold: Column) -> Column:

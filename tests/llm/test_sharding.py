@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from epibrief.llm.queries import shard_manifest
 from epibrief.llm.sharding import assign_shards, largest_differencing, write_shards
@@ -63,6 +64,16 @@ def test_several_levels_even_out_a_large_group_whatever_the_partitioning(spark):
     assert_same_rows(assign_shards(docs.repartition(5), 5, block_groups=60), assigned)
 
 
+@pytest.mark.side_by_side
+def test_blocks_give_the_totals_of_differencing_each_and_then_their_parts(spark):
+    docs = documents(spark, ["x" * size for size in random.Random(0).sample(range(100_000), 72)])
+    blocks = defaultdict(list)
+    for digest, length in rows_of(docs.select(F.xxhash64("text"), F.length("text"))):
+        blocks[digest % 3].append(length + 16)
+    expected = totals_by_the_book([*blocks[0], *totals_by_the_book(blocks[1], 3), *totals_by_the_book(blocks[2], 3)], 3)
+    assert shard_sizes(assign_shards(docs, 3, block_groups=24)) == expected
+
+
 @pytest.mark.side_by_side
 def test_a_group_with_a_third_of_the_rows_gets_a_shard_of_its_own(spark):
     rows = [(n, f"{n:04}", None, "hot" if n % 3 == 0 else f"site {n}") for n in range(300)]

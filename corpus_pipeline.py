@@ -7,6 +7,7 @@ return the columns they were given, extra ones included, and an empty table goes
 """
 
 import argparse
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +19,9 @@ from epibrief.llm.queries import SHARDS, read_table
 from epibrief.llm.sharding import assign_shards, write_shards
 from epibrief.operators.ordering import stored_order
 from epibrief.session import build_session
+from epibrief.sources.derived import feed_state
+from epibrief.sources.feeds import Feed
+from epibrief.sources.store import StoredTable, VersionedFolder
 from epibrief.sources.workspace import output_folder
 
 
@@ -65,28 +69,41 @@ STAGES = [
     ("mixing", mix_to_target_weights),
     ("sharding", balance_shards),
 ]
+# The tables that a stage reads besides its documents.
+_OTHER_INPUTS = {"decontamination": ["benchmark"]}
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Take the folder's documents through all stages. Each result is written as Parquet, and read by the next.
 
-    The results go to new folders in `output_dir`, or without one, in the session's shared folder.
+    The results are versioned tables in `output_dir`, or without one, in the session's shared folder. Each notes the
+    files that it was made from. So a rerun skips the finished stages, up to the first whose input has changed.
     """
     folder = output_folder(spark, output_dir)
+    made_from = [_digest(spark, sf_dir, "documents")]
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        made_from += [_digest(spark, sf_dir, other) for other in _OTHER_INPUTS.get(name, ())]
+        result = StoredTable(spark, f"{folder}/{name}")
+        if result.notes().get("made_from") != made_from:
+            result.write(stage(spark, docs, sf_dir), notes={"made_from": made_from, "id": uuid.uuid4().hex})
+        docs, made_from = result.read(), [result.notes()["id"]]
     return docs
 
 
 def main() -> None:
-    """Run the stages, and lay the result out with one folder per shard."""
+    """Run the stages, and lay the result out with one folder per shard, as the next version of `shards`."""
     parser = argparse.ArgumentParser(description="Turn raw documents into balanced training shards.")
     parser.add_argument("corpus", help="folder with documents.parquet and benchmark.parquet")
-    parser.add_argument("output", help="new folder for the result of each stage, and for the shards")
-    folders = parser.parse_args()
-    write_shards(run(build_session(), folders.corpus, folders.output), f"{folders.output}/shards")
+    parser.add_argument("output", help="folder for the result of each stage and the shards; give it again to resume")
+    folders, spark = parser.parse_args(), build_session()
+    sharded = run(spark, folders.corpus, folders.output)
+    with VersionedFolder(spark, f"{folders.output}/shards").new_version() as version:
+        write_shards(sharded, version)
+
+
+def _digest(spark: SparkSession, sf_dir: str, table: str) -> int | None:
+    return feed_state(spark, Feed(table, schema=""), sf_dir).digest
 
 
 if __name__ == "__main__":

@@ -1,12 +1,14 @@
 from collections import Counter
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 
+import corpus_pipeline
 from corpus_pipeline import STAGES, run
 from tests.llm.corpus import DOCUMENTS, assert_only_results_replaced, edited, odd_rows, prose, with_clashing_columns
-from tests.support import arrow_table, frame
+from tests.support import Stopped, arrow_table, assert_same_rows, frame
 
 # A made-up benchmark item.
 ITEM = prose(9_999, 20)
@@ -40,19 +42,19 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pa
         after = set(pq.read_table(tmp_path / "out" / stage)["doc_id"].to_pylist())
         assert before - after == dropped
         before = after
-    # The hot source is damped to twice the others, and has one more turn before the first of them runs out.
-    assert Counter(row.source for row in sharded) == {"hot": 201, "a": 100, "b": 100}
+    # The hot source is damped to twice the others.
+    assert Counter(row.source for row in sharded) == {"hot": 200, "a": 100, "b": 100}
     assert {tuple(row)[:4] for row in sharded} <= set(clean) and {row.shard for row in sharded} == set(range(40))
 
     mix = pq.read_table(tmp_path / "out" / "mixing")["doc_id"].to_pylist()
-    assert [sources[doc_id] for doc_id in mix] == ["hot", "a", "b", "hot"] * 100 + ["hot"]
+    assert [sources[doc_id] for doc_id in mix] == ["hot", "a", "b", "hot"] * 100
     assert sharded == sorted(sharded, key=lambda row: (row.shard, mix.index(row.doc_id)))
 
 
 @pytest.mark.side_by_side
 @pytest.mark.parametrize(
     ("stage", "n_rows"),
-    [("language_id", 8), ("near_dedup", 10), ("decontamination", 12), ("mixing", 9), ("sharding", 11)],
+    [("language_id", 8), ("near_dedup", 10), ("decontamination", 12), ("mixing", 8), ("sharding", 11)],
 )
 def test_each_stage_takes_odd_rows_and_clashing_columns(spark, tmp_path, stage, n_rows):
     docs = with_clashing_columns(frame(spark, DOCUMENTS, odd_rows()))
@@ -71,6 +73,36 @@ def test_the_last_stages_also_chain_without_files_in_between(spark, tmp_path):
     assert docs.count() == 6
 
 
+def test_a_rerun_starts_at_the_first_stage_that_is_unfinished_or_has_new_input(spark, tmp_path, stop_at_write):
+    started = []
+
+    def dropping(number: int):
+        return lambda spark, docs, folder: started.append(number) or docs.where(docs.doc_id != number)
+
+    def stages_run(*left: int) -> list[int]:
+        started.clear()
+        assert_same_rows(run(spark, folder, folder).select("doc_id", "version"), [(n, "mine") for n in left])
+        return started
+
+    def write_documents(count: int) -> None:
+        rows = [(n, "mine") for n in range(count)]
+        pq.write_table(arrow_table("doc_id bigint, version string", rows), tmp_path / "documents.parquet")
+
+    folder = corpus_folder(tmp_path, [])
+    write_documents(6)
+    with patch.object(corpus_pipeline, "STAGES", [(name, dropping(n)) for n, (name, _) in enumerate(STAGES)]):
+        for finished in (True, False, True, True, True, False):
+            stop_at_write(tmp_path, 1, finished)
+            with pytest.raises(Stopped):
+                run(spark, folder, folder)
+        assert started == [0, 1, 1, 2, 3, 4] and stages_run(5) == [4] and stages_run(5) == []
+
+        pq.write_table(arrow_table("item_id bigint, text string", []), tmp_path / "benchmark.parquet")
+        assert stages_run(5) == [2, 3, 4]
+        write_documents(7)
+        assert stages_run(5, 6) == [0, 1, 2, 3, 4]
+
+
 @pytest.mark.side_by_side
 def test_an_empty_corpus(spark, tmp_path):
     result = run(spark, corpus_folder(tmp_path, []))

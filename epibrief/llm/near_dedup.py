@@ -30,6 +30,9 @@ from epibrief.sources.workspace import Save, checkpoint, scratch_tables
 
 # In a bucket with more members, ruling pairs out costs less than comparing them.
 _CROWD = 16
+# Shingles per block. While only the centres visit several tiles, small blocks spread the work best. Once every member
+# does, large ones keep its visits few.
+_SMALL_BLOCK, _LARGE_BLOCK = 1 << 14, 1 << 17
 
 
 def near_duplicate_groups(
@@ -125,9 +128,9 @@ class _Linker:
             if not n_members:
                 return merges
             if is_last := stalled or bool(merges) and n_pairs <= _CROWD * n_members:
-                links = self.save(comparison.forest(self._seats(left, left.where("is_outsider"), failed)))
+                links = self.save(comparison.forest(self._seats(left, left.where("is_outsider"), failed, _LARGE_BLOCK)))
             else:
-                pairs = self.save(comparison.pairs(self._seats(left, left.where("is_centre"), failed)))
+                pairs = self.save(comparison.pairs(self._seats(left, left.where("is_centre"), failed, _SMALL_BLOCK)))
                 links = pairs.where("is_link").select("source", "target")
                 failed = failed.union(pairs.where("not is_link").select("node", "pivot"))
             stalled = links.isEmpty()
@@ -168,9 +171,10 @@ class _Linker:
         marked = sparse.join(sets.select("node", F.lit(True).alias("in_crowd")), "node", "left")
         return self.save(marked.unionByName(within_reach.drop("smallest"), allowMissingColumns=True).fillna(False))
 
-    def _seats(self, members: DataFrame, pivots: DataFrame, failed: DataFrame) -> DataFrame:
+    def _seats(self, members: DataFrame, pivots: DataFrame, failed: DataFrame, block_shingles: int) -> DataFrame:
         """Let each member meet the blocks in which its buckets have a pivot that it could be linked with."""
-        blocks = pivots.groupBy("bucket", block_of("node").alias("other")).agg(
+        block = block_of("node", block_shingles)
+        blocks = pivots.groupBy("bucket", block.alias("other")).agg(
             F.max("shareable").alias("most_shareable"),
             F.min("size").alias("least_size"),
             F.min(F.col("size") - F.col("shareable")).alias("least_own"),
@@ -184,10 +188,11 @@ class _Linker:
             .where(self._is_similar(common, F.col("size") + F.greatest(F.col("least_size") - common, "least_own")))
             .select("bucket", "node", "size", "component", "other")
         )
-        visits = seekers.select("bucket", F.col("other").alias("block"), block_of("node").alias("other")).distinct()
-        hosts = pivots.withColumn("block", block_of("node")).join(visits, ["bucket", "block"])
+        visits = seekers.select("bucket", F.col("other").alias("block"), block.alias("other")).distinct()
+        hosts = pivots.withColumn("block", block).join(visits, ["bucket", "block"])
+        seats = seats_in_tiles(seekers, hosts, block_shingles)
         tried = failed.groupBy("node").agg(F.collect_list("pivot").alias("tried"))
-        return self.save(seats_in_tiles(seekers, hosts).join(tried, "node", "left")).join(self.texts, "node")
+        return self.save(seats.join(tried, "node", "left")).join(self.texts, "node")
 
     def _is_similar(self, intersection: Column, union: Column) -> Column:
         return intersection.cast("long") * self.threshold.denominator >= union.cast("long") * self.threshold.numerator

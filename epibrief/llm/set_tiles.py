@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from epibrief.llm.tokens import Tokens, as_numpy, split_words
 from epibrief.operators.ordering import running_sums
 
-_BLOCK_SHINGLES = 1 << 17
 # What a set counts for besides its shingles. It bounds the sets in a block, and so the pairs in a tile.
 _SET_OVERHEAD = 128
 _WORDS_AT_ONCE = 1 << 19
@@ -30,17 +29,17 @@ def with_nodes(sets: DataFrame, order_by: Sequence[str]) -> DataFrame:
     return laid_out.withColumn("node", F.col("node") - F.shiftright(_weight(), 1)).drop("all")
 
 
-def block_of(node: str) -> Column:
+def block_of(node: str, block_shingles: int) -> Column:
     """The block of a set that `with_nodes` has numbered."""
-    return F.call_function("div", node, F.lit(_BLOCK_SHINGLES))
+    return F.call_function("div", node, F.lit(block_shingles))
 
 
-def seats_in_tiles(seekers: DataFrame, pivots: DataFrame) -> DataFrame:
+def seats_in_tiles(seekers: DataFrame, pivots: DataFrame, block_shingles: int) -> DataFrame:
     """One row per set and tile, from rows of (node, size, component, bucket) and the `other` block to be met.
 
     A seeker is a candidate for the pivots of its bucket in that block. Small tiles are packed into one `load`.
     """
-    block, other = block_of("node"), F.col("other")
+    block, other = block_of("node", block_shingles), F.col("other")
     tile = F.xxhash64(F.least(block, other), F.greatest(block, other)).alias("tile")
     sought = seekers.select(tile, "node", "size", "component", F.xxhash64("bucket", block, other).alias("seeks"))
     offered = pivots.select(tile, "node", "size", "component", F.xxhash64("bucket", other, block).alias("offers"))
@@ -49,7 +48,7 @@ def seats_in_tiles(seekers: DataFrame, pivots: DataFrame) -> DataFrame:
 
     lane = F.pmod("tile", F.lit(int(pivots.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
     filled = F.sum(_weight()).over(Window.partitionBy(lane).orderBy("tile"))
-    return seats.withColumn("load", F.xxhash64(lane, F.floor(filled / _BLOCK_SHINGLES))).drop("tile", "size")
+    return seats.withColumn("load", F.xxhash64(lane, F.floor(filled / block_shingles))).drop("tile", "size")
 
 
 @dataclass(frozen=True)

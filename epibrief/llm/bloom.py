@@ -48,7 +48,8 @@ def sparse_join(rows: DataFrame, few: DataFrame, how: Literal["inner", "left", "
     Where the others are wanted too, they come from a second reading of `rows`.
     """
     may_match = BloomFilter(few, "key").may_hold("key")
-    joined = rows.where(may_match).join(few, "key", how)
+    # Rows that are much alike take up so little on disk that Spark would mistake many of them for a small table.
+    joined = rows.where(may_match).join(few.hint("merge"), "key", how)
     return joined if how == "inner" else rows.where(~may_match).unionByName(joined, allowMissingColumns=True)
 
 

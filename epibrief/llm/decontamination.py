@@ -107,8 +107,7 @@ def _matches(docs: DataFrame, benchmark: DataFrame, threshold: float, shingle_wo
         absent = F.array_except(F.flatten("wanted.shingles"), own(shingles))
         checked = bind(absent, lambda lacking: F.transform("wanted", lambda item: _exact_counts(item, lacking)))
         return checkpoint(
-            # On disk, a much quoted item takes up so little that Spark would mistake the suspects for a small table.
-            sparse_join(texts, suspects.hint("merge"), "inner")
+            sparse_join(texts, suspects, "inner")
             .select("key", F.inline(checked))
             .where(F.col("size") - F.col("found") <= _may_lack(F.col("size"), share))
             .select("key", "item", "item_id", "copies", (F.col("found") / F.col("size")).alias("containment"))

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from epibrief.functions.columns import constant_array
 from epibrief.llm.rows import document_key, restore, set_aside
 from epibrief.llm.slots import fill_slots
-from epibrief.operators.joins import salted_join
 from epibrief.operators.ordering import running_sums
 from epibrief.sources.workspace import checkpoint, scratch_tables
 
@@ -101,15 +100,14 @@ def _schedule(
         total = queues.agg(F.sum("share")).first()[0] or Decimal(1)
         end_of_mix = _first_shortfall(queues, total, max_shortfall)
 
-        blocks = laid_out.select("queue", F.explode(F.sequence("block", "last")).alias("block"))
-        windows = salted_join(blocks, queues.drop("n_blocks"), ["queue"], "inner").select(
+        windows = _blocks(queues).select(
             "queue",
             "block",
             (F.col("share").cast("double") / total).alias("weight"),
             F.call_function("div", F.col("block") * total, "share").alias("release"),
             _due(F.col("block") + 1, total).alias("deadline"),
         )
-        slots = fill_slots(windows.distinct(), ["deadline", "queue"], save)
+        slots = fill_slots(windows, ["deadline", "queue"], save)
         placed = laid_out.select("key", "queue", "offset", "block").join(slots, ["queue", "block"])
         return checkpoint(placed.drop("queue").withColumn("in_mix", F.col("slot") < end_of_mix))
 
@@ -132,6 +130,14 @@ def _queues(spark: SparkSession, shares: Shares) -> tuple[Column, DataFrame]:
     return queue, listed.toDF("queue", "share").groupBy("queue").agg(F.max(units).alias("share")).where("share > 0")
 
 
+def _blocks(queues: DataFrame) -> DataFrame:
+    """One row for each `block` of each queue. They are made in runs, so that many tasks share a large queue."""
+    tasks, run = int(queues.sparkSession.conf.get("spark.sql.shuffle.partitions")), F.ceil(F.sqrt("n_blocks"))
+    runs = queues.withColumn("first", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1, run)))
+    in_run = F.sequence("first", F.least(F.col("first") + run, "n_blocks") - 1)
+    return runs.repartition(tasks, "queue", "first").withColumn("block", F.explode(in_run))
+
+
 def _due(n_blocks: Column, total: Decimal) -> Column:
     """The number of slots after which a source with this `share` of the total must have had so many blocks."""
     return F.call_function("div", n_blocks * total + F.col("share") - 1, "share")

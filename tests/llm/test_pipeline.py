@@ -70,7 +70,8 @@ def test_the_last_stages_also_chain_without_files_in_between(spark, tmp_path):
     docs = docs.join(docs.select("doc_id").where("doc_id > 3"), "doc_id", "left_semi")
     for _, stage in STAGES[-2:]:
         docs = stage(spark, docs, folder)
-    assert docs.count() == 6
+    # Sources of 1, 2 and 3 documents are damped to the roots of their sizes, which add up to 4.15 and take 5 slots.
+    assert Counter(row.source for row in docs.select("source").collect()) == {None: 1, "books": 2, "web": 2}
 
 
 def test_a_rerun_starts_at_the_first_stage_that_is_unfinished_or_has_new_input(spark, tmp_path, stop_at_write):

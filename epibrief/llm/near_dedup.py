@@ -30,9 +30,10 @@ from epibrief.sources.workspace import Save, checkpoint, scratch_tables
 
 # In a bucket with more members, ruling pairs out costs less than comparing them.
 _CROWD = 16
-# Shingles per block. While only the centres visit several tiles, small blocks spread the work best. Once every member
-# does, large ones keep its visits few.
+# Shingles per block. Small blocks spread the work best, as long as a set has few of them to visit. Beyond that, large
+# ones keep the copies of its text few. The groups are the same either way.
 _SMALL_BLOCK, _LARGE_BLOCK = 1 << 14, 1 << 17
+_FEW_VISITS = 8
 
 
 def near_duplicate_groups(
@@ -124,17 +125,18 @@ class _Linker:
         merges, failed, stalled = [], banded.sparkSession.range(0).selectExpr("id as node", "id as pivot"), False
         while True:
             left = self.save(_unsettled(members))
-            n_members, n_pairs = left.agg(count_rows(), F.sum("outsiders")).first()
+            n_members, n_pairs, visits = left.agg(count_rows(), F.sum("outsiders"), _visits_per_set()).first()
             if not n_members:
                 return merges
             if is_last := stalled or bool(merges) and n_pairs <= _CROWD * n_members:
                 links = self.save(comparison.forest(self._seats(left, left.where("is_outsider"), failed, _LARGE_BLOCK)))
             else:
-                pairs = self.save(comparison.pairs(self._seats(left, left.where("is_centre"), failed, _SMALL_BLOCK)))
+                block = _SMALL_BLOCK if visits <= _FEW_VISITS else _LARGE_BLOCK
+                pairs = self.save(comparison.pairs(self._seats(left, left.where("node = centre"), failed, block)))
                 links = pairs.where("is_link").select("source", "target")
                 failed = failed.union(pairs.where("not is_link").select("node", "pivot"))
             stalled = links.isEmpty()
-            members = left.where("not is_centre").select(members.columns)
+            members = left.where("node != centre").select(members.columns)
             if not stalled:
                 merges.append(connected_components(links, self.save))
                 members = relabel(members, "component", merges[-1])
@@ -212,5 +214,11 @@ def _unsettled(members: DataFrame) -> DataFrame:
         (F.sum("n") - F.max("n")).alias("outsiders"),
     )
     return members.join(buckets.where("outsiders > 0").hint("rebalance"), "bucket").selectExpr(
-        *members.columns, "outsiders", "node = centre as is_centre", "component != largest as is_outsider"
+        *members.columns, "centre", "outsiders", "component != largest as is_outsider"
     )
+
+
+def _visits_per_set() -> Column:
+    """An aggregate: roughly, the number of small blocks in which the centres of a set's buckets lie."""
+    visit = F.xxhash64("node", block_of("centre", _SMALL_BLOCK))
+    return F.try_divide(F.approx_count_distinct(visit), F.approx_count_distinct("node"))

@@ -12,7 +12,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from epibrief.llm.tokens import Tokens, as_numpy, split_words
@@ -21,6 +21,8 @@ from epibrief.operators.ordering import running_sums
 # What a set counts for besides its shingles. It bounds the sets in a block, and so the pairs in a tile.
 _SET_OVERHEAD = 128
 _WORDS_AT_ONCE = 1 << 19
+# Tiles are packed lane by lane. With many lanes, large tiles seldom share one.
+_LANES_PER_TASK = 16
 
 
 def with_nodes(sets: DataFrame, order_by: Sequence[str]) -> DataFrame:
@@ -46,9 +48,10 @@ def seats_in_tiles(seekers: DataFrame, pivots: DataFrame, block_shingles: int) -
     seats = sought.unionByName(offered, allowMissingColumns=True).groupBy("tile", "node", "size", "component")
     seats = seats.agg(*(F.collect_list(name).alias(name) for name in ("seeks", "offers")))
 
-    lane = F.pmod("tile", F.lit(int(pivots.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
-    filled = F.sum(_weight()).over(Window.partitionBy(lane).orderBy("tile"))
-    return seats.withColumn("load", F.xxhash64(lane, F.floor(filled / block_shingles))).drop("tile", "size")
+    lane = F.pmod("tile", F.lit(_LANES_PER_TASK * int(pivots.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    seats = seats.withColumn("lane", lane).repartitionByRange("lane")
+    filled = F.sum(_weight()).over(Window.partitionBy("lane").orderBy("tile"))
+    return seats.withColumn("load", F.xxhash64("lane", F.floor(filled / block_shingles))).drop("tile", "size", "lane")
 
 
 @dataclass(frozen=True)
@@ -67,7 +70,7 @@ class TileComparison:
             return pa.table([*ends, is_link], ["node", "pivot", "source", "target", "is_link"])
 
         schema = "node long, pivot long, source long, target long, is_link boolean"
-        return seats.groupBy("load").applyInArrow(compare_all, schema)
+        return _by_load(seats).applyInArrow(compare_all, schema)
 
     def forest(self, seats: DataFrame) -> DataFrame:
         """Edges (source, target) that connect the same components as all links do, with one per seat at most."""
@@ -78,7 +81,7 @@ class TileComparison:
             roots = components[_roots(place[one[is_link]], place[other[is_link]], len(components))]
             return pa.table({"source": components[roots != components], "target": roots[roots != components]})
 
-        return seats.groupBy("load").applyInArrow(connect, "source long, target long")
+        return _by_load(seats).applyInArrow(connect, "source long, target long")
 
     def _compare(self, load: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         one, other = open_pairs(load)
@@ -111,6 +114,11 @@ def overlaps(texts: pa.Array, one: np.ndarray, other: np.ndarray, width: int) ->
     return common, sizes[one] + sizes[other] - common
 
 
+def _by_load(seats: DataFrame) -> GroupedData:
+    """Ranges give all tasks about as many seats. Dealt by hash, a few large loads could meet in one."""
+    return seats.repartitionByRange("load").groupBy("load")
+
+
 def _shingle_sets(texts: pa.Array, width: int) -> Tokens:
     """Each text's distinct runs of words. A run is spelled as the numbers of its words, and -1 past the text's end."""
     words = split_words(pc.ascii_lower(texts))

@@ -1,4 +1,4 @@
-"""The command line: list and run jobs, import CSV exports as feeds, and find outdated output."""
+"""The command line: list and run jobs, import CSV exports as feeds, and look after stored output."""
 
 import argparse
 import inspect
@@ -10,6 +10,7 @@ from pathlib import Path
 
 from epibrief.catalog import Job, all_jobs, summary
 from epibrief.plans.ingest.csv_import import import_csv_feeds
+from epibrief.plans.upkeep.running_totals import running_totals_table
 from epibrief.session import build_session
 from epibrief.settings import Settings
 from epibrief.sources.store import StoredTable, store
@@ -39,6 +40,10 @@ def _parser() -> argparse.ArgumentParser:
     cleanup.add_argument("path", help="folder that holds the versions")
     cleanup.set_defaults(command=_list_superseded)
 
+    compaction = commands.add_parser("compact", help="Merge all layers of the running totals, so that reads only scan.")
+    compaction.add_argument("--output", required=True, help="output folder of extend_running_totals")
+    compaction.set_defaults(command=_compact_totals)
+
     jobs = commands.add_parser("run", help="Run a job.").add_subparsers(required=True, metavar="JOB")
     for name, job in all_jobs().items():
         _add_job_arguments(jobs.add_parser(name, help=summary(job), description=inspect.getdoc(job)), job)
@@ -76,6 +81,10 @@ def _list_superseded(args: argparse.Namespace) -> None:
         print(path)
 
 
+def _compact_totals(args: argparse.Namespace) -> None:
+    running_totals_table(build_session(), args.output).compact(fully=True)
+
+
 def _settings(args: argparse.Namespace) -> Settings:
     settings = Settings(run_date=date.today())
     if args.settings:

@@ -9,7 +9,7 @@ to it, and a run applies the difference between that and the feed.
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epibrief.functions.dates import day_literal, month_start, parse_day
@@ -27,6 +27,7 @@ FIRST_LOAD = date(2021, 5, 17)
 
 _KEYS = ("entity", "report_date")
 _AMOUNTS = ("submissions", "tests", "positives")
+_MAX_NAMES_IN_SCAN = 200
 _SCHEMA = (
     "entity string, report_date date, tests bigint, positives bigint, cum_tests bigint, cum_positives bigint, "
     "last_load date, applied array<struct<load date, submissions bigint, tests bigint, positives bigint>>, month date"
@@ -54,8 +55,11 @@ def outstanding(entries: DataFrame, stored: DataFrame) -> DataFrame:
 def entries_from(stored: DataFrame, entities: DataFrame, first_day: date) -> DataFrame:
     """What the table has applied to a saved list of entities from `first_day` on, after one opening entry for each.
 
-    That entry sums all earlier days before the shuffle. It has a null day, so it sorts first.
+    That entry sums all earlier days before the shuffle. It has a null day, so it sorts first. Layers are sorted by
+    entity, so a short list is also handed to the scan, which then skips the pages of all others.
     """
+    if len(names := entities.take(_MAX_NAMES_IN_SCAN + 1)) <= _MAX_NAMES_IN_SCAN:
+        stored = stored.where(F.col("entity").isin([name for (name,) in names]))
     day = F.when(F.col("report_date") >= day_literal(first_day), F.col("report_date"))
     return (
         _applied(stored)
@@ -92,6 +96,32 @@ def restated_rows(earlier: DataFrame, differences: DataFrame) -> DataFrame:
     )
 
 
+def restatements(stored: DataFrame) -> DataFrame:
+    """For each row of the table, and each load that raised its totals after it was first stored, the totals around it.
+
+    They are worked out backwards from the current ones. Only late entries are carried down an entity's days: those
+    that were loaded when their own day, or a later one, was in the table already.
+    """
+    first_load = F.array_min("applied.load")
+    from_day_on = Window.partitionBy("entity").orderBy(F.desc("report_date"))
+    from_load_on = Window.partitionBy(*_KEYS).orderBy(F.desc("load_date"))
+    late = F.filter("applied", lambda entry: entry["load"] > F.col("first_seen"))
+
+    def old_and_new(name: str) -> list[Column]:
+        old = F.col(f"cum_{name}") - F.sum(name).over(from_load_on)
+        return [old.alias(f"old_cum_{name}"), (old + F.col(name)).alias(f"new_cum_{name}")]
+
+    return (
+        stored.withColumn("first_seen", F.min(first_load).over(from_day_on))
+        .withColumn("late", F.flatten(F.collect_list(F.when(F.size(late) > 0, late)).over(to_date())))
+        .select(*_KEYS, "cum_tests", "cum_positives", F.inline(F.filter("late", lambda entry: entry.load > first_load)))
+        .groupBy(*_KEYS, "cum_tests", "cum_positives", F.col("load").alias("load_date"))
+        .agg(*known_sums("tests", "positives"))
+        .where("tests != 0 or positives != 0")
+        .select(*_KEYS, "load_date", *old_and_new("tests"), *old_and_new("positives"))
+    )
+
+
 def _applied(stored: DataFrame) -> DataFrame:
     return stored.select(*_KEYS, F.inline("applied"))
 
@@ -135,3 +165,15 @@ def extend_running_totals(
             table.apply(restated_rows(earlier, pending.where(F.col("load") == day_literal(load))), notes)
     table.compact()
     return table.read().drop("applied", "month")
+
+
+def running_total_restatements(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, first_load: date = FIRST_LOAD
+) -> DataFrame:
+    """List every stored running total that a later load has raised, with its values before and after that load.
+
+    The table is brought up to date first. The list comes from its current rows, so compaction takes nothing from it.
+    """
+    folder = output_folder(spark, output_dir)
+    extend_running_totals(spark, input_dir, folder, first_load)
+    return restatements(running_totals_table(spark, folder).read())

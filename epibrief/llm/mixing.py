@@ -52,14 +52,15 @@ def schedule_sources(
     names.
     """
     schedule = _schedule(docs, shares, F.lit(1) if size is None else size, block_size, max_shortfall, seed)
-    rows = _once_each(docs).join(schedule, "key", "left").withColumn("in_mix", F.col("in_mix").eqNullSafe(True))
+    rows = _once_each(docs).join(schedule.hint("merge"), "key", "left")
+    rows = rows.withColumn("in_mix", F.col("in_mix").eqNullSafe(True))
     return restore(rows, docs, "weight", "offset", "block", "release", "deadline", "slot", "in_mix")
 
 
 def mix_sources(docs: DataFrame, shares: Shares, max_shortfall: float = 0.01, seed: int = 0) -> DataFrame:
     """The documents that `schedule_sources` puts in the mix, one per block, in its order and with their own columns."""
     slots = _schedule(docs, shares, F.lit(1), 1, max_shortfall, seed).where("in_mix").select("key", "slot")
-    return restore(_once_each(docs).join(slots, "key").sort("slot"), docs)
+    return restore(_once_each(docs).join(slots.hint("merge"), "key").sort("slot"), docs)
 
 
 def tempered_shares(docs: DataFrame, exponent: float = 0.5, whole_share: float = 0.1) -> DataFrame:
@@ -108,7 +109,8 @@ def _schedule(
             _due(F.col("block") + 1, total).alias("deadline"),
         )
         slots = fill_slots(windows, ["deadline", "queue"], save)
-        placed = laid_out.select("key", "queue", "offset", "block").join(slots, ["queue", "block"])
+        # Runs of numbers compress so well that Spark would take a row per document for a table to broadcast.
+        placed = laid_out.drop("last").join(slots.hint("merge"), ["queue", "block"])
         return checkpoint(placed.drop("queue").withColumn("in_mix", F.col("slot") < end_of_mix))
 
 

@@ -40,14 +40,16 @@ def fill_slots(jobs: DataFrame, urgency: Sequence[str], save: Save) -> DataFrame
         digit = digits.pop(0)
         releases = ranked.groupBy(F.col("rank").bitwiseAND(-1 << digit.bottom), "release").count()
         events = digit.with_balances(slots.union(releases).selectExpr("*", f"time div {length} as part"))
-        decided = digit.decide(events.join(digit.waiting(events), ["family", "part"]))
+        # Going by their files, Spark would take the events for the smaller side, and broadcast them.
+        decided = digit.decide(events.join(digit.waiting(events).hint("shuffle_hash"), ["family", "part"]))
         slots = save(decided.where("jobs = 0").drop("part"))
 
     events = slots.union(ranked.selectExpr("rank", "release", "1"))
     events = events.withColumn("part", F.shiftright("rank", digits[0].top)).repartition("part")
     for digit in digits:
         events = digit.decide(digit.with_balances(events).selectExpr("*", *digit.for_cuts("0 as waiting_{cut}")))
-    return ranked.join(events.where("jobs = 0").selectExpr("rank", "time as slot"), "rank").drop("rank")
+    slots = events.where("jobs = 0").selectExpr("rank", "time as slot")
+    return ranked.join(slots.hint("merge"), "rank").drop("rank")
 
 
 def _busy_slots(releases: DataFrame, length: int) -> DataFrame:
@@ -58,7 +60,7 @@ def _busy_slots(releases: DataFrame, length: int) -> DataFrame:
     parts = turns.groupBy("part").agg(F.max("delay").alias("delay"), F.max(F.lit(0)).alias("all"))
     carried = parts.select("part", F.max("delay").over(earlier_parts).alias("carried"))
     delays = turns.withColumn("delay", F.max("delay").over(Window.partitionBy("part").orderBy("turn")))
-    return delays.join(carried, "part").selectExpr("turn + greatest(delay, carried) as time")
+    return delays.join(carried.hint("shuffle_hash"), "part").selectExpr("turn + greatest(delay, carried) as time")
 
 
 @dataclass(frozen=True)

@@ -2,6 +2,7 @@
 
 Tasks write the archives side by side, and note the offset, length, URL and digest of each record. Readers choose rows
 of that index with any filter or join. The chosen byte ranges are sorted, and neighbours are fetched in one read.
+Archives that come without an index, such as those of a crawler, get one from `index_archives`.
 
 An archive gets its name only when it is complete, and the index lists only those of tasks that Spark has committed. So
 a lost or repeated task can at worst leave a file that nobody reads. Tasks open the folder through PyArrow: it may be on
@@ -25,6 +26,7 @@ from pyspark.sql.types import StructField, StructType
 from epibrief.functions.numbers import count_rows
 from epibrief.llm.bloom import thin_out
 from epibrief.llm.warc_format import decode_record, encode_record
+from epibrief.llm.warc_scan import byte_ranges, records_from, settle_records
 from epibrief.operators.joins import salted_join
 from epibrief.sources.store import StoredTable, store
 from epibrief.sources.workspace import Save, checkpoint, scratch_tables
@@ -53,6 +55,7 @@ _RECORD = pa.struct(
 )
 # An archive's index rows wait in memory until it has its name.
 _MAX_ARCHIVE_RECORDS = 100_000
+_ENTRIES_AT_ONCE = 10_000
 
 
 def write_archives(
@@ -85,6 +88,31 @@ def write_archives(
         return store(records.mapInArrow(write, from_arrow_schema(_INDEX)), f"{folder}/index")
 
 
+def index_archives(spark: SparkSession, folder: str, range_bytes: int = 32 << 20) -> DataFrame:
+    """Index all `archives/*.warc.gz` of the folder, whoever wrote them, in tasks of `range_bytes`. Replaces its index.
+
+    Each record must be a gzip member of its own, as is usual. Bytes that belong to no sound record are listed with the
+    type 'damaged', and cost no other record. Of records with one id, the first by archive and offset is listed. Size
+    and digest are those of the payload found in the record, and null for a revisit. Only index rows are shuffled.
+    """
+    uri = _archive_folder(spark, folder)
+    found_schema = _INDEX.append(pa.field("start", pa.int64()))
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, archives = FileSystem.from_uri(uri)
+        for span in chain.from_iterable(batch.to_pylist() for batch in batches):
+            with files.open_input_file(f"{archives}/{span['archive']}") as archive:
+                entries = (_measured(record) | span for record in records_from(archive, span["start"], range_bytes))
+                while some := list(islice(entries, _ENTRIES_AT_ONCE)):
+                    yield pa.RecordBatch.from_pylist(some, found_schema)
+
+    with scratch_tables(spark) as save:
+        ranges = save(byte_ranges(spark, f"{folder}/archives", range_bytes))
+        dealt = ranges.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
+        found = save(dealt.mapInArrow(scan, from_arrow_schema(found_schema)))
+        return store(settle_records(found, ranges).select(_INDEX.names), f"{folder}/index")
+
+
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
     """One row per record: page, type, the payload's size and SHA-1, and `offset` and `length` in an `archive`."""
     return StoredTable(spark, f"{folder}/index").read()
@@ -93,16 +121,20 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
 def read_pages(selected: DataFrame, folder: str, max_gap: int = 64 << 10, max_read: int = 2 << 20) -> DataFrame:
     """Read some rows of the folder's index from the archives: `page_id`, `url`, `record_type`, `refers_to`, `payload`.
 
-    A revisit gets the payload of its response, selected or not, and that page's id as `refers_to`. Records at most
-    `max_gap` bytes apart are fetched together, up to `max_read` bytes or one record. Every selected row gives one
-    row. A record that doesn't match its digest or the index raises DamagedRecord.
+    A revisit gets the payload of its response, selected or not, and that page's id as `refers_to`; both are null if it
+    names no record of this folder. Records at most `max_gap` bytes apart are fetched together, up to `max_read` bytes
+    or one record. Every selected response or revisit gives one row, and other types none. A record that doesn't match
+    its digest or the index raises DamagedRecord.
     """
     spark = selected.sparkSession
     uri, tasks = _archive_folder(spark, folder), int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _read_ranges(batch, uri, max_gap, max_read)
+            # Nulls are sorted first.
+            if lost := batch["archive"].null_count:
+                yield batch[:lost].append_column("record", pa.nulls(lost, _RECORD))
+            yield from _read_ranges(batch[lost:], uri, max_gap, max_read)
 
     def with_records(entries: DataFrame) -> DataFrame:
         # Index rows are small for the work they stand for, so Spark must not merge their partitions by size.
@@ -117,7 +149,7 @@ def read_pages(selected: DataFrame, folder: str, max_gap: int = 64 << 10, max_re
     )
     # A revisit keeps its own span, so the readers of a much copied payload are as spread out as its revisits.
     revisits = checkpoint(revisits.withColumnRenamed("refers_to", "record_id").drop("payload"))
-    followed = with_records(salted_join(revisits, read_index(spark, folder).select(*place), ["record_id"], "inner"))
+    followed = with_records(salted_join(revisits, read_index(spark, folder).select(*place), ["record_id"], "left"))
     own = ("page_id", "url", "record_type")
     followed = followed.select(*own, F.col("record.page_id").alias("refers_to"), "record.payload")
     return followed.unionByName(responses.select(*own, "payload"), allowMissingColumns=True)
@@ -192,6 +224,14 @@ def _write_archive(pages: Iterable[dict], uri: str, date: str, archive_bytes: in
     return pa.RecordBatch.from_pylist(entries, _INDEX)
 
 
+def _measured(record: dict) -> dict:
+    """The record with the size and digest of its payload, in place of the payload."""
+    payload = record.pop("payload")
+    if record["record_type"] == "revisit":
+        return record
+    return record | {"payload_bytes": len(payload), "payload_digest": hashlib.sha1(payload).hexdigest()}
+
+
 def _read_ranges(entries: pa.RecordBatch, uri: str, max_gap: int, max_read: int) -> Iterator[pa.RecordBatch]:
     """The sorted index rows with their `record`, in batches that hold about `max_read` bytes when unpacked."""
     ranges = list(zip(*(entries[name].to_pylist() for name in ("archive", "offset", "length")), strict=True))

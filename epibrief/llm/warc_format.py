@@ -1,9 +1,10 @@
-"""Single records of the WARC 1.1 format (ISO 28500), each compressed as a gzip member of its own."""
+"""Single WARC records (ISO 28500), each a gzip member of its own. Version 1.1 is written, and 1.0 is read too."""
 
 import base64
 import gzip
 import hashlib
 import json
+import re
 import string
 import zlib
 from collections.abc import Mapping
@@ -13,6 +14,11 @@ from urllib.parse import quote
 _VERSION = "WARC/1.1"
 _BLANK_LINE = b"\r\n\r\n"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_DIGESTS = ("md5", "sha1", "sha256", "sha512")
+_FOLDED_LINE = re.compile(r"\r\n[ \t]+")
+_END_OF_HTTP_HEAD = re.compile(rb"\n\r?\n")
+_IS_CHUNKED = re.compile(rb"^transfer-encoding:[ \t]*chunked\s*$", re.IGNORECASE | re.MULTILINE)
+_CHUNK_SIZE = re.compile(rb"([0-9a-fA-F]{1,15})[ \t]*(?:;[^\r\n]*)?\r\n")
 
 
 class DamagedRecord(ValueError):
@@ -51,25 +57,70 @@ def encode_record(page: Mapping[str, Any], date: str) -> bytes:
 
 
 def decode_record(member: bytes, record_id: str) -> dict[str, Any]:
-    """What the record says, after checking its id and its digest. A revisit's `payload` is empty."""
+    """What the packed record says, after checking that it is the one with this id."""
     try:
-        head, _, rest = zlib.decompress(member, wbits=zlib.MAX_WBITS | 16).partition(_BLANK_LINE)
+        record = parse_record(zlib.decompress(member, wbits=zlib.MAX_WBITS | 16))
     except zlib.error as error:
         raise DamagedRecord(f"{record_id} can't be unpacked: {error}") from None
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    block = rest[: int(fields["Content-Length"])]
-    found = fields["WARC-Record-ID"], fields["WARC-Block-Digest"]
-    if found != (f"<{record_id}>", _labelled(hashlib.sha1(block).digest())):
-        raise DamagedRecord(f"{record_id} has been changed or moved.")
+    if record["record_id"] != record_id:
+        raise DamagedRecord(f"{record_id} has been moved.")
+    return record
+
+
+def parse_record(content: bytes) -> dict[str, Any]:
+    """What one unpacked record says, whoever wrote it, after checking its length and any digest of its block.
+
+    The `payload` is the block or, if that is an HTTP message, its body without the framing of chunks. A content
+    encoding is left as it is. A revisit's payload is empty, and `page_id` is null in the records of other programs.
+    """
+    head, _, rest = content.partition(_BLANK_LINE)
+    version, *lines = _FOLDED_LINE.sub(" ", head.decode(errors="replace")).split("\r\n")
+    fields = {name.lower(): value.strip(" \t") for name, _, value in (line.partition(":") for line in lines)}
+    try:
+        record_id, record_type = fields["warc-record-id"].strip("<>"), fields["warc-type"].lower()
+        block = rest[: int(fields["content-length"])]
+        url = json.loads(fields["page-url"]) if "page-url" in fields else fields.get("warc-target-uri")
+        page_id = None if fields.get("page-id", "null") == "null" else int(fields["page-id"])
+    except (KeyError, ValueError) as error:
+        raise DamagedRecord(f"A field is missing or unreadable: {error}") from None
+    if not version.startswith("WARC/1.") or rest[len(block) :] != _BLANK_LINE:
+        raise DamagedRecord(f"{record_id} is not one whole record.")
+    if not _has_digest(block, fields.get("warc-block-digest", "")):
+        raise DamagedRecord(f"{record_id} has been changed.")
     return {
-        "page_id": json.loads(fields["Page-ID"]),
-        "url": json.loads(fields["Page-URL"]) if "Page-URL" in fields else fields["WARC-Target-URI"],
-        "record_type": fields["WARC-Type"],
-        "refers_to": fields.get("WARC-Refers-To", "").strip("<>") or None,
-        "payload": block.partition(_BLANK_LINE)[2],
+        "page_id": page_id,
+        # The grammar of version 1.0 puts the address in angle brackets, and some programs follow it.
+        "url": url.strip("<>") if url and version == "WARC/1.0" else url,
+        "record_id": record_id,
+        "record_type": record_type,
+        "refers_to": fields.get("warc-refers-to", "").strip("<>") or None,
+        "payload": _http_body(block) if fields.get("content-type", "").startswith("application/http") else block,
     }
 
 
+def _has_digest(block: bytes, labelled: str) -> bool:
+    """Whether the block fits a digest in base 32 or 16. Without one of a known kind, gzip's checksum has to do."""
+    algorithm, _, value = labelled.lower().partition(":")
+    if algorithm not in _DIGESTS:
+        return True
+    digest = hashlib.new(algorithm, block).digest()
+    return value.rstrip("=") in (base64.b32encode(digest).decode().rstrip("=").lower(), digest.hex())
+
+
+def _http_body(message: bytes) -> bytes:
+    """Some crawlers join the chunks but keep the header, so a body that isn't framed to its end is taken as it is."""
+    head, body, *_ = *_END_OF_HTTP_HEAD.split(message, maxsplit=1), b""
+    if not _IS_CHUNKED.search(head):
+        return body
+    chunks, place = [], 0
+    while frame := _CHUNK_SIZE.match(body, place):
+        if not (size := int(frame[1], 16)):
+            return b"".join(chunks)
+        chunks.append(body[frame.end() : frame.end() + size])
+        place = frame.end() + size + len(b"\r\n")
+    return body
+
+
 def _head(first_line: str, fields: Mapping[str, object]) -> bytes:
     return "\r\n".join([first_line, *(f"{name}: {value}" for name, value in fields.items())]).encode() + _BLANK_LINE
 

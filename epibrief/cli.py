@@ -34,6 +34,7 @@ def _parser() -> argparse.ArgumentParser:
     importer = commands.add_parser("import", help="Make the feeds of the brief from CSV exports.")
     importer.add_argument("--input", required=True, help="folder with the CSV exports")
     importer.add_argument("--output", required=True, help="new folder for the feeds")
+    importer.add_argument("--mixed-layouts", action="store_true", help="read each lab and case file by its own header")
     importer.set_defaults(command=_import_feeds)
 
     cleanup = commands.add_parser("superseded", help="List the paths of an output that later versions replaced.")
@@ -73,7 +74,7 @@ def _list_jobs(_: argparse.Namespace) -> None:
 
 
 def _import_feeds(args: argparse.Namespace) -> None:
-    import_csv_feeds(build_session(), args.input, args.output)
+    import_csv_feeds(build_session(), args.input, args.output, args.mixed_layouts)
 
 
 def _list_superseded(args: argparse.Namespace) -> None:

@@ -8,7 +8,8 @@ The source folder holds five CSV files, or folders of such files:
 - `population.csv` and `entities.csv`: the feeds' own column names as headers.
 
 The files of a folder count as one, in the order of their names. Records that can't be trusted are quarantined,
-one by one: a broken quote costs no record but its own.
+one by one: a broken quote costs no record but its own. A folder has one layout, since a change in a system's export
+should stop the import. Where many senders contribute files, `mixed_layouts` reads each by its own header.
 """
 
 import logging
@@ -39,24 +40,29 @@ logger = logging.getLogger(__name__)
 
 
 class Screened(NamedTuple):
-    """A feed's `rows`, and the `rejects` with their `record_no`, `reason` and `raw_text`."""
+    """A feed's `rows`, and the `rejects` with their `record_no`, `reason`, `raw_text`, `file` and `record_in_file`."""
 
     rows: DataFrame
     rejects: DataFrame
 
 
-def read_lab_csv(spark: SparkSession, path: str) -> Screened:
+def read_lab_csv(spark: SparkSession, path: str, mixed_layouts: bool = False) -> Screened:
     """The lab feed from CSV, with notes if there are any. Every record is a submission, whose id is its number.
 
     Records are checked like those of uploads: they need sound quotes, as many fields as the header, and plain numbers.
     """
-    records = typed_lab_records(read_csv_columns(spark, path, LAB_CSV_HEADERS, optional=["note"]), F.col("fault"))
+    texts = read_csv_columns(spark, path, LAB_CSV_HEADERS, ["note"], mixed_layouts)
+    records = typed_lab_records(texts, F.col("fault"))
     return _screened(records.withColumn("submission_id", F.col("record_no")), LAB_REPORTS)
 
 
-def read_case_csv(spark: SparkSession, path: str) -> Screened:
-    """The case feed from CSV. Later rows and later files get higher ids, and so correct earlier ones."""
-    texts = read_csv_columns(spark, path, CASE_SHEET_HEADERS)
+def read_case_csv(spark: SparkSession, path: str, mixed_layouts: bool = False) -> Screened:
+    """The case feed from CSV. Later rows and later files get higher ids, and so correct earlier ones.
+
+    Among mixed layouts, a sheet needs only the columns for entity and date. Those that it lacks are null.
+    """
+    optional = CASE_SHEET_HEADERS.keys() - {"entity", "report_date"} if mixed_layouts else ()
+    texts = read_csv_columns(spark, path, CASE_SHEET_HEADERS, optional, mixed_layouts)
     records = typed_case_records(texts).withColumns({"row_id": F.col("record_no"), "dated_at": F.col("report_date")})
     return _screened(records.withColumn("reason", F.col("fault")), DAILY_CASES)
 
@@ -78,7 +84,7 @@ def read_list_csv(spark: SparkSession, path: str, feed: Feed) -> Screened:
     return _screened(records.withColumn("reason", F.col("fault")), feed)
 
 
-def import_csv_feeds(spark: SparkSession, csv_dir: str, feed_dir: str) -> None:
+def import_csv_feeds(spark: SparkSession, csv_dir: str, feed_dir: str, mixed_layouts: bool = False) -> None:
     """Write the five feeds of the brief, and their `quarantine/`, into `feed_dir`, which must not hold them yet."""
 
     def source(feed: Feed) -> str:
@@ -89,8 +95,8 @@ def import_csv_feeds(spark: SparkSession, csv_dir: str, feed_dir: str) -> None:
     feeds = {
         POPULATION: read_list_csv(spark, source(POPULATION), POPULATION),
         ENTITIES: read_list_csv(spark, source(ENTITIES), ENTITIES),
-        DAILY_CASES: read_case_csv(spark, source(DAILY_CASES)),
-        LAB_REPORTS: read_lab_csv(spark, source(LAB_REPORTS)),
+        DAILY_CASES: read_case_csv(spark, source(DAILY_CASES), mixed_layouts),
+        LAB_REPORTS: read_lab_csv(spark, source(LAB_REPORTS), mixed_layouts),
     }
     care_deaths.write.parquet(CARE_DEATHS.path(feed_dir))
     for feed, (rows, rejects) in feeds.items():
@@ -103,5 +109,5 @@ def import_csv_feeds(spark: SparkSession, csv_dir: str, feed_dir: str) -> None:
 
 
 def _screened(records: DataFrame, feed: Feed) -> Screened:
-    rejects = records.where("reason is not null").select("record_no", "reason", "raw_text")
+    rejects = records.where("reason is not null").select("record_no", "reason", "raw_text", "file", "record_in_file")
     return Screened(feed.conform(records.where("reason is null")), rejects)

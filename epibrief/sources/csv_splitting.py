@@ -10,7 +10,7 @@ then starts at the first later line that looks like one: it has enough commas, o
 happen to make valid CSV can't be told from a long cell.
 """
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -30,58 +30,79 @@ _CELLS = rf"(?:{_CELL},)*+"
 _TO_LAST_QUOTE = rf'{_IN_QUOTES}(?:"(?:,[^",\n]*+(?=,))*+,"{_IN_QUOTES})*+'
 _TO_END = rf'{_TO_LAST_QUOTE}"(?:,[^",\n]*+)*+\r?+\n'
 _SOUND_RECORD = rf'{_CELLS}(?:{_CELL}\r?+\n|"{_TO_END})'
+_FIRST_RECORD = rf"\A(?: *+\r*+\n)*+({_SOUND_RECORD}|[^\n]++\n)"
+# Stands for the number of commas in a record, which can differ from file to file.
+_COMMAS = "<commas>"
+# The lines up to the next that looks like the start of a record, and those lines with the one that started none.
+_DEBRIS = rf'(?:(?!(?:[^,\n]*+,){{{_COMMAS}}}|{_CELLS}"{_IN_QUOTES_ON_LINE}\n)[^\n]*+\n)*+'
+_BROKEN_RECORD = rf"[^\n]*+\n{_DEBRIS}"
 
 _ROW_BYTES = 48
 
 
-def read_records(spark: SparkSession, path: str, width: int, stretch_lines: int = 8192) -> DataFrame:
+def read_records(
+    spark: SparkSession,
+    path: str,
+    width: int | None,
+    stretch_lines: int = 8192,
+    locate: Callable[[Column], Column] | None = None,
+) -> DataFrame:
     """Every `record` after the headers of a file or folder, its `record_no` from 1, and whether it `is_broken`.
 
-    Files count in the order of their names, and must all begin with the same header of `width` fields. Lines end in LF
-    or CRLF, and blank ones between records are skipped.
+    Files count in the order of their names. With a `width`, they must all begin with the same header of so many fields;
+    without, each has a header of its own. Lines end in LF or CRLF, and blank ones between records are skipped.
+
+    A record also has its `file`, its number `record_in_file`, and the `header_width`. If `locate` makes an array of
+    numbers from a header's fields, that is given as `places`. It is worked out once per stretch, not per record.
     """
-    grammar = _Grammar(width)
     stretches = _stretches(spark, path, stretch_lines)
-    split = _mended(stretches, checkpoint(_seams(stretches, grammar))).withColumn("records", grammar.records("text"))
-    numbered = split.join(broadcast_if_small(_numbering(split, width), _ROW_BYTES), "stretch")
+    stretches = stretches.withColumn("width", F.lit(width)) if width else _with_own_widths(stretches)
+    split = _mended(stretches, checkpoint(_seams(stretches))).withColumn("records", _records("text"))
+    places = locate(F.col("header")) if locate else F.array().cast("array<int>")
+    about = _numbering(split, width).withColumns({"header_width": F.size("header"), "places": places}).drop("header")
+    numbered = split.join(broadcast_if_small(checkpoint(about), _ROW_BYTES + 8 * F.size("places")), "stretch")
+
+    file = F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B"))).alias("file")
     is_sound = F.concat("record", F.lit("\n")).rlike(rf"\A{_SOUND_RECORD}\z")
     return (
-        numbered.select("first_no", "headers", F.posexplode("records").alias("place", "record"))
+        numbered.select(file, *about.columns, F.posexplode("records").alias("place", "record"))
         .where("place >= headers")
-        .select((F.col("first_no") + F.col("place")).alias("record_no"), "record")
-        .withColumn("is_broken", F.col("record").contains('"') & ~is_sound)
+        .select(
+            (F.col("first_no") + F.col("place")).alias("record_no"),
+            "record",
+            (F.col("record").contains('"') & ~is_sound).alias("is_broken"),
+            "file",
+            (F.col("first_in_file") + F.col("place")).alias("record_in_file"),
+            "header_width",
+            "places",
+        )
     )
 
 
-@dataclass(frozen=True)
-class _Grammar:
-    """Patterns for whole lines of a file whose records have `width` fields."""
+def _fitted(pattern: str) -> Column:
+    """The pattern for a stretch whose records have `width` fields."""
+    return F.replace(F.lit(pattern), F.lit(_COMMAS), (F.col("width") - 1).cast("string"))
+
+
+def _ends_in_quote(after: str) -> Column:
+    """Whether the records of `text` that follow the pattern `after` end with one whose quote is still open."""
+    pattern = rf'\A{after}(?:{_SOUND_RECORD}|(?!{_CELLS}"{_TO_LAST_QUOTE}\z){_BROKEN_RECORD})*+(?!\z)'
+    return F.rlike("text", _fitted(pattern))
 
-    width: int
 
-    @property
-    def debris(self) -> str:
-        """The lines up to the next that looks like the start of a record."""
-        return rf'(?:(?!(?:[^,\n]*+,){{{self.width - 1}}}|{_CELLS}"{_IN_QUOTES_ON_LINE}\n)[^\n]*+\n)*+'
+def _ends_broken(after: str) -> Column:
+    """Whether they end with a broken one, supposing that no quote is closed later."""
+    return F.rlike("text", _fitted(rf"\A{after}(?:{_SOUND_RECORD}|{_BROKEN_RECORD}(?!\z))*+(?!\z)"))
 
-    @property
-    def broken_record(self) -> str:
-        """A line that starts no sound record, and what is left of its record."""
-        return rf"[^\n]*+\n{self.debris}"
 
-    def ends_in_quote(self, after: str) -> str:
-        """Matches if the records that follow the pattern `after` end with one whose quote is still open."""
-        return rf'\A{after}(?:{_SOUND_RECORD}|(?!{_CELLS}"{_TO_LAST_QUOTE}\z){self.broken_record})*+(?!\z)'
+def _records(text: str) -> Column:
+    """The records of a text that holds whole ones only, without their line ends."""
+    found = F.regexp_extract_all(text, _fitted(f"{_SOUND_RECORD}|{_BROKEN_RECORD}"), 0)
+    return F.filter(F.transform(found, _without_line_end), lambda record: F.trim(record) != "")
 
-    def ends_broken(self, after: str) -> str:
-        """Matches if they end with a broken one, supposing that no quote is closed later."""
-        return rf"\A{after}(?:{_SOUND_RECORD}|{self.broken_record}(?!\z))*+(?!\z)"
 
-    def records(self, text: str) -> Column:
-        """The records of a text that holds whole ones only, without their line ends."""
-        found = F.regexp_extract_all(text, F.lit(f"{_SOUND_RECORD}|{self.broken_record}"), 0)
-        bare = F.transform(found, lambda record: F.rtrim(record, F.lit("\r\n")))
-        return F.filter(bare, lambda record: F.trim(record) != "")
+def _without_line_end(record: Column) -> Column:
+    return F.rtrim(record, F.lit("\r\n"))
 
 
 def _stretches(spark: SparkSession, path: str, stretch_lines: int) -> DataFrame:
@@ -101,7 +122,16 @@ def _stretches(spark: SparkSession, path: str, stretch_lines: int) -> DataFrame:
     )
 
 
-def _seams(stretches: DataFrame, grammar: _Grammar) -> DataFrame:
+def _with_own_widths(stretches: DataFrame) -> DataFrame:
+    """Add the `width` of the first record in each stretch's file, as far as that lies within one stretch."""
+    first = F.nullif(F.regexp_extract("text", _FIRST_RECORD, 1), F.lit(""))
+    widths = stretches.select("file", "stretch", F.array_size(csv_fields(_without_line_end(first))).alias("width"))
+    of_file = F.first("width", ignorenulls=True).over(Window.partitionBy("file").orderBy("stretch"))
+    widths = checkpoint(widths.select("stretch", F.coalesce(of_file, F.lit(1)).alias("width")))
+    return stretches.join(broadcast_if_small(widths, _ROW_BYTES), "stretch")
+
+
+def _seams(stretches: DataFrame) -> DataFrame:
     """The stretches whose first `head` characters belong to the last record of an earlier one, their `owner`.
 
     A stretch either ends the same way however it begins, or passes its state on, flipped if it has an odd number of
@@ -112,12 +142,12 @@ def _seams(stretches: DataFrame, grammar: _Grammar) -> DataFrame:
         {
             "length": F.length(text),
             "to_end": F.length(F.regexp_extract(text, rf"\A{_TO_END}", 0)),
-            "debris": F.length(F.regexp_extract(text, rf"\A{grammar.debris}", 0)),
+            "debris": F.zeroifnull(F.length(F.regexp_substr(text, _fitted(rf"\A{_DEBRIS}")))),
             "stays_quoted": text.rlike(rf"\A{_TO_LAST_QUOTE}\z"),
-            "opens": text.contains('"') & text.rlike(grammar.ends_in_quote(after="")),
-            "breaks": text.contains('"') & text.rlike(grammar.ends_broken(after="")),
-            "opens_again": text.rlike(grammar.ends_in_quote(after=_TO_END)),
-            "breaks_later": text.rlike(grammar.ends_broken(after=_TO_END)),
+            "opens": text.contains('"') & _ends_in_quote(after=""),
+            "breaks": text.contains('"') & _ends_broken(after=""),
+            "opens_again": _ends_in_quote(after=_TO_END),
+            "breaks_later": _ends_broken(after=_TO_END),
         }
     ).drop("text")
 
@@ -153,19 +183,37 @@ def _mended(stretches: DataFrame, seams: DataFrame) -> DataFrame:
     moves = checkpoint(side_by_side([seams.drop("owner"), tails], ["stretch"]))
     moves = broadcast_if_small(moves, _ROW_BYTES + F.zeroifnull(F.octet_length("tail")))
     text = F.concat_ws("", F.substr("text", F.zeroifnull("head") + 1), "tail")
-    return stretches.join(moves, "stretch", "left").select("file", "stretch", text.alias("text"))
+    return stretches.join(moves, "stretch", "left").select("file", "stretch", "width", text.alias("text"))
+
 
+def _numbering(split: DataFrame, width: int | None) -> DataFrame:
+    """For each stretch with records: its file's `header`, its own number of `headers` (0 or 1), and where to count on.
 
-def _numbering(split: DataFrame, width: int) -> DataFrame:
-    """Check the headers. Gives each stretch's number of `headers`, 0 or 1, and the `first_no` to count on from."""
-    earlier = Window.partitionBy("file").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
-    is_first = (F.col("size") > 0) & (F.zeroifnull(F.sum("size").over(earlier)) == 0)
-    sizes = split.selectExpr("file", "stretch", "size(records) as size", "lower(get(records, 0)) as header")
-    sizes = checkpoint(sizes.withColumns({"headers": is_first.cast("int"), "all": F.lit(0)}))
-    layouts = sizes.where("headers = 1").groupBy(csv_fields("header").alias("fields")).agg(F.min("file").alias("file"))
+    Its first record has the number `first_no` among all, and `first_in_file` within its file.
+    """
+    so_far = Window.partitionBy("file").orderBy("stretch").rowsBetween(Window.unboundedPreceding, 0)
+    sizes = checkpoint(split.selectExpr("file", "stretch", "size(records) as size", "get(records, 0) as header"))
+    sizes = (
+        sizes.where("size > 0")
+        .withColumn("first_in_file", F.sum("size").over(so_far) - F.col("size"))
+        .withColumn("header", F.first("header").over(so_far))
+        .withColumns({"headers": (F.col("first_in_file") == 0).cast("int"), "all": F.lit(0)})
+    )
+    _check_headers(sizes.where("headers = 1"), width)
+
+    counted = running_sums(sizes.drop("file"), ["all"], ["stretch"], {"last_no": F.expr("size - headers")})
+    first_no = (F.col("last_no") - F.col("size") + 1).alias("first_no")
+    return counted.select("stretch", "headers", first_no, "first_in_file", csv_fields("header").alias("header"))
+
+
+def _check_headers(headers: DataFrame, width: int | None) -> None:
+    """Of a file whose lines end in CR alone, all would pass for the header. So that is an error for any layout."""
+    if width is None:
+        outside_quotes = F.regexp_replace("header", f'"{_IN_QUOTES}"', "")
+        if unfit := headers.where(outside_quotes.contains("\r")).select("file").first():
+            raise SchemaMismatch(f"Expected lines that end in LF or CRLF in {unfit.file}")
+        return
+    layouts = headers.groupBy(csv_fields(F.lower("header")).alias("fields")).agg(F.min("file").alias("file"))
     found = layouts.select("file", F.size("fields").alias("width")).take(2)
     if len(found) > 1 or any(layout.width != width for layout in found):
         raise SchemaMismatch(f"Expected one header of {width} fields in {' and '.join(row.file for row in found)}")
-
-    counted = running_sums(sizes.drop("file", "header"), ["all"], ["stretch"], {"last_no": F.expr("size - headers")})
-    return checkpoint(counted.selectExpr("stretch", "headers", "last_no - size + 1 as first_no"))

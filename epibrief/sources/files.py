@@ -2,38 +2,61 @@
 
 from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epibrief.functions.columns import computed_once
 from epibrief.functions.csv_text import csv_fields, without_byte_order_mark
-from epibrief.functions.names import clean_names, snake_case
+from epibrief.functions.names import clean_name_array, clean_names, snake_case
 from epibrief.sources.csv_splitting import read_records
 from epibrief.sources.feeds import SchemaMismatch
 
 
 def read_csv_columns(
-    spark: SparkSession, path: str, headers: Mapping[str, str], optional: Collection[str] = ()
+    spark: SparkSession,
+    path: str,
+    headers: Mapping[str, str],
+    optional: Collection[str] = (),
+    mixed_layouts: bool = False,
 ) -> DataFrame:
-    """The text under each wanted header, from a file or a folder of files with one layout. Empty cells are null.
+    """The text under each wanted header, from a file or a folder of files. Empty cells are null.
 
     Headers are compared in snake_case, so 'Report Date' also finds 'Report.Date'. Other columns are ignored, and
-    `optional` ones may be absent. Every record gives one row, with its `raw_text` and a `record_no` that counts from 1,
-    by file name and then by place in the file. Its cells can't be trusted if it has a `fault`: a 'broken_quote', or a
-    'field_count' other than the header's.
-    """
-    names = clean_names(spark.read.csv(path, header=True, escape='"', multiLine=True).columns)
-    places = {name: names.index(snake_case(header)) for name, header in headers.items() if snake_case(header) in names}
-    if missing := [header for name, header in headers.items() if name not in places and name not in optional]:
-        raise SchemaMismatch(f"{path} lacks the headers {missing}")
+    `optional` ones may be absent. Every record gives one row, with its `raw_text`, its `file`, its number
+    `record_in_file`, and a `record_no` that counts from 1 across the files in the order of their names. Its cells can't
+    be trusted if it has a `fault`: a 'broken_quote', or a 'field_count' other than the header's.
 
-    cells = (F.nullif(F.get("fields", places.get(name, -1)), F.lit("")).alias(name) for name in headers)
-    fault = F.when(F.col("is_broken"), "broken_quote").when(F.size("fields") != len(names), "field_count")
-    records = read_records(spark, path, len(names)).withColumn("fields", computed_once(csv_fields("record")))
-    return records.select("record_no", F.col("record").alias("raw_text"), fault.alias("fault"), *cells)
+    All files must have one layout, unless `mixed_layouts` lets each be read by its own header. A file that lacks a
+    required header is then no error: its records have the fault 'bad_header'.
+    """
+    required = [header for name, header in headers.items() if name not in optional]
+    shared = None if mixed_layouts else _shared_names(spark, path, required)
+
+    def locate(header: Column) -> Column:
+        names = clean_name_array(header) if shared is None else F.lit(shared)
+        return F.array(*(F.array_position(names, snake_case(wanted)).cast("int") - 1 for wanted in headers.values()))
+
+    records = read_records(spark, path, None if shared is None else len(shared), locate=locate)
+    places = {header: F.col("places")[number] for number, header in enumerate(headers.values())}
+    cells = (F.nullif(F.get("fields", places[header]), F.lit("")).alias(name) for name, header in headers.items())
+    fault = (
+        F.when(F.array_contains(F.array(*map(places.get, required)), -1), "bad_header")
+        .when(F.col("is_broken"), "broken_quote")
+        .when(F.size("fields") != F.col("header_width"), "field_count")
+    )
+    return records.withColumn("fields", computed_once(csv_fields("record"))).select(
+        "record_no", F.col("record").alias("raw_text"), fault.alias("fault"), *cells, "file", "record_in_file"
+    )
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """One row per file, with its `file_name` and its whole text as `body`, for files that aren't plain tables."""
     files = spark.read.text(path, wholetext=True)
     return files.select("_metadata.file_name", without_byte_order_mark("value").alias("body"))
+
+
+def _shared_names(spark: SparkSession, path: str, required: Collection[str]) -> list[str]:
+    names = clean_names(spark.read.csv(path, header=True, escape='"', multiLine=True).columns)
+    if missing := [header for header in required if snake_case(header) not in names]:
+        raise SchemaMismatch(f"{path} lacks the headers {missing}")
+    return names

@@ -40,13 +40,15 @@ def scan(text: str, start: int) -> int | str:
     return "open"
 
 
-def records_in_one_pass(text: str) -> list[tuple[str, bool]]:
-    """The records of a file with three columns, and whether each is broken."""
+def records_in_one_pass(text: str, commas: int = 2) -> list[tuple[str, bool]]:
+    """The records of a file whose header has so many commas, and whether each is broken."""
     records, start = [], 0
     while start < len(text):
         if is_broken := isinstance(end := scan(text, start), str):
             end = text.index("\n", start) + 1
-            while (line := text[end : text.find("\n", end) + 1]) and line.count(",") < 2 and scan(line, 0) != "open":
+            while (line := text[end : text.find("\n", end) + 1]) and line.count(",") < commas:
+                if scan(line, 0) == "open":
+                    break
                 end += len(line)
         records.append((text[start:end].rstrip("\r\n"), is_broken))
         start = end
@@ -61,10 +63,63 @@ def test_any_cuts_through_damaged_files_give_the_records_of_one_pass(spark, tmp_
         (tmp_path / f"{number}.csv").write_bytes(f"\n\nA,B,C\n{body}".encode())
         expected += records_in_one_pass(body)
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "3k", **options}):
-        records = read_records(spark, str(tmp_path), 3, stretch_lines)
+        records = read_records(spark, str(tmp_path), 3, stretch_lines).select("record_no", "record", "is_broken")
         assert_same_rows(records, [(number, *record) for number, record in enumerate(expected, start=1)])
 
 
+@pytest.mark.parametrize(("stretch_lines", "options"), [(1, {}), (5, AS_ON_A_CLUSTER)])
+def test_damaged_files_of_different_widths_are_each_split_by_their_own(spark, tmp_path, stretch_lines, options):
+    pieces, expected = ['"', ',"', '"\n', '""', ",", "\n", "\r\n", "é", "1,2,3\n"], []
+    for number, (header, commas) in enumerate([("A", 0), ('"A,a",B', 1), ("\r\n \nA,B,C,D,E", 4), ("A,B,C", 2)]):
+        body = "".join(Random(number).choices(pieces, [0.3] * 4 + [3, 3, 1, 3, 1], k=3_000)) + "\n"
+        (path := tmp_path / f"{number} é+%.csv").write_bytes(f"{header}\r\n{body}".encode())
+        found = enumerate(records_in_one_pass(body, commas), start=1)
+        expected += [(*record, f"file:{path}", in_file, commas + 1) for in_file, record in found]
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "3k", **options}):
+        records = read_records(spark, str(tmp_path), None, stretch_lines).drop("places")
+        assert_same_rows(records, [(number, *record) for number, record in enumerate(expected, start=1)])
+
+
+def test_mixed_layouts_are_read_by_their_own_headers_and_a_foreign_file_is_set_aside(spark, tmp_path):
+    files = [
+        "A,B,C\n1,2,3\n1,2\n",
+        '﻿ c ,"other\r\nremarks",b,A,A\r\n6,"x,\ny",5,4,0\r\n',
+        "",
+        "A,B,C",
+        "B,A\n8,7\n",
+        "A,X,C\n9,9,9\n",
+    ]
+    for number, text in enumerate(files):
+        (tmp_path / f"{number}.csv").write_bytes(text.encode())
+    found = read_csv_columns(spark, str(tmp_path), COLUMNS, optional=["c"], mixed_layouts=True)
+    assert_same_rows(
+        found.selectExpr("record_no", "right(file, 5)", "record_in_file", "fault", *COLUMNS),
+        [
+            (1, "0.csv", 1, None, "1", "2", "3"),
+            (2, "0.csv", 2, "field_count", "1", "2", None),
+            (3, "1.csv", 1, None, "4", "5", "6"),
+            (4, "4.csv", 1, None, "7", "8", None),
+            (5, "5.csv", 1, "bad_header", "9", None, "9"),
+        ],
+    )
+
+
+def test_among_mixed_layouts_a_case_sheet_needs_only_its_entities_and_dates(spark, tmp_path):
+    (tmp_path / "1.csv").write_text('numtotal,date,prname\n"1,050",2021-02-10,Ashby\n')
+    (tmp_path / "2.csv").write_text("prname,numtotal\nAshby,3\n")
+    rows, rejects = read_case_csv(spark, str(tmp_path), mixed_layouts=True)
+    assert rows_of(rows, "row_id", "entity", "total_cases", "new_cases") == [(1, "Ashby", 1_050, None)]
+    assert rows_of(rejects) == [(2, "bad_header", "Ashby,3", f"file:{tmp_path}/2.csv", 1)]
+
+
+def test_a_folder_of_empty_files_has_no_records_and_lone_carriage_returns_are_still_an_error(spark, tmp_path):
+    (tmp_path / "0.csv").write_text("")
+    assert read_csv_columns(spark, str(tmp_path), COLUMNS, mixed_layouts=True).isEmpty()
+    (tmp_path / "1.csv").write_bytes(b"A,B,C,D\r1,2,3,4\r")
+    with pytest.raises(SchemaMismatch, match="1.csv"):
+        read_csv_columns(spark, str(tmp_path), COLUMNS, mixed_layouts=True)
+
+
 def test_valid_files_give_the_same_cells_as_the_standard_library(spark, tmp_path):
     draw, pieces = Random(0), ['"', ",", "\n", "\r\n", "x", "😀", "1,2,3\n"]
     rows = [["".join(draw.choices(pieces, k=draw.choice([0, 1, 2, 5]))) for _ in COLUMNS] for _ in range(1_500)]
@@ -94,7 +149,7 @@ def test_a_broken_quote_among_a_thousand_records_costs_only_its_own(spark, tmp_p
     (tmp_path / "lab.csv").write_text("\n".join([",".join(LAB_CSV_HEADERS.values()), *lines]))
     rows, rejects = read_lab_csv(spark, f"{tmp_path}/lab.csv")
     assert rows_of(rows, "submission_id", "tests") == [(n, n) for n in range(1, 1_002) if n != 400]
-    assert rows_of(rejects) == [(400, "broken_quote", lines[399])]
+    assert rows_of(rejects) == [(400, "broken_quote", lines[399], f"file:{tmp_path}/lab.csv", 400)]
 
 
 def test_a_quote_left_open_in_one_sheet_export_does_not_reach_into_the_next(spark, tmp_path):

@@ -91,7 +91,8 @@ def test_a_lab_export_keeps_its_notes_and_quarantines_bad_records(spark, tmp_pat
     rows, rejects = read_lab_csv(spark, f"{tmp_path}/lab.csv")
 
     assert rows_of(rows) == [(1, 'A, "B"', "2021/02/03", -5, None, 2.5, None, "a note, quoted"), (2, *[None] * 7)]
-    numbers, reasons, texts = zip(*rows_of(rejects), strict=True)
+    numbers, reasons, texts, files, numbers_in_file = zip(*rows_of(rejects), strict=True)
+    assert set(files) == {f"file:{tmp_path}/lab.csv"} and numbers_in_file == numbers
     assert numbers == (3, 4, 5, 6) and reasons == ("field_count", "field_count", "bad_number", "bad_number")
     assert texts[0].strip() == bad[0] and "1,204" in texts[2]
 

@@ -5,13 +5,15 @@ key of one band. Only the groups are wanted, not every link, so a bucket's membe
 
 - Crowded buckets are split by their members' rarest shingles, of which two similar sets must share one.
 - Each member is compared with its bucket's centre, and the confirmed links are merged into components.
-- A bucket is settled once all its members lie in one component.
+- A bucket is settled once all its members lie in one component. The others get new centres, for as long as that
+  settles a good share of the open pairs. So the number of rounds grows only with the logarithm of the pairs.
 - Pairs that are still open after that, between different components only, are all compared.
 
 None of these steps can lose a group, and a flood of near copies costs about one comparison for each. Comparisons are
 made in tiles, and no pair is compared twice.
 """
 
+import math
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -34,6 +36,8 @@ _CROWD = 16
 # ones keep the copies of its text few. The groups are the same either way.
 _SMALL_BLOCK, _LARGE_BLOCK = 1 << 14, 1 << 17
 _FEW_VISITS = 8
+# A round of centres that leaves more than this share of the pairs open is not worth repeating.
+_SLOW_PROGRESS = 0.75
 
 
 def near_duplicate_groups(
@@ -123,12 +127,14 @@ class _Linker:
         members = self._with_crowds_split(banded).withColumn("component", F.col("node"))
         comparison = TileComparison(self.threshold, self.shingle_words)
         merges, failed, stalled = [], banded.sparkSession.range(0).selectExpr("id as node", "id as pivot"), False
+        pairs_before = math.inf
         while True:
             left = self.save(_unsettled(members))
             n_members, n_pairs, visits = left.agg(count_rows(), F.sum("outsiders"), _visits_per_set()).first()
             if not n_members:
                 return merges
-            if is_last := stalled or bool(merges) and n_pairs <= _CROWD * n_members:
+            is_slow, pairs_before = n_pairs > _SLOW_PROGRESS * pairs_before, n_pairs
+            if is_last := stalled or is_slow or bool(merges) and n_pairs <= _CROWD * n_members:
                 links = self.save(comparison.forest(self._seats(left, left.where("is_outsider"), failed, _LARGE_BLOCK)))
             else:
                 block = _SMALL_BLOCK if visits <= _FEW_VISITS else _LARGE_BLOCK

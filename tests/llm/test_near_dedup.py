@@ -142,7 +142,10 @@ def test_a_flood_of_near_copies_takes_a_few_comparisons_each(spark):
 def test_pages_of_one_template_are_compared_once_without_sending_a_text_for_each_pair(spark):
     draw, template = random.Random(0), prose(1, 600)
     texts = [edited(template, *(place for place in range(7, 600, 15) if draw.random() < 0.5)) for _ in range(500)]
-    groups, pairs, sent = groups_and_work(spark, texts)
+    with patch("epibrief.llm.near_dedup.connected_components", wraps=connected_components) as merge:
+        groups, pairs, sent = groups_and_work(spark, texts)
+    # Every centre finds a few links here, but too few to be worth further rounds.
+    assert merge.call_count <= 3
     assert len(set(pairs)) == len(pairs) > 10 * sent and 1 < len({row[2] for row in groups}) < 500
     assert_same_rows(groups, groups_from_all_pairs(texts, "0.85"))
 

@@ -13,9 +13,11 @@ from epibrief.plans.ingest.csv_import import import_csv_feeds
 from epibrief.plans.upkeep.running_totals import running_totals_table
 from epibrief.session import build_session
 from epibrief.settings import Settings
+from epibrief.sources.dialects import AUTO, DECIMAL_MARKS, ENCODINGS, Dialect
 from epibrief.sources.store import StoredTable, store
 
 _COMMON_PARAMETERS = ("spark", "input_dir", "output_dir", "settings")
+_DELIMITERS = {"comma": ",", "semicolon": ";", "tab": "\t", "bar": "|", AUTO: AUTO}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -35,6 +37,9 @@ def _parser() -> argparse.ArgumentParser:
     importer.add_argument("--input", required=True, help="folder with the CSV exports")
     importer.add_argument("--output", required=True, help="new folder for the feeds")
     importer.add_argument("--mixed-layouts", action="store_true", help="read each lab and case file by its own header")
+    importer.add_argument("--delimiter", choices=_DELIMITERS, default="comma", help="auto needs --mixed-layouts")
+    importer.add_argument("--encoding", choices=ENCODINGS, default="utf-8", help="auto: Windows-1252 unless UTF-8")
+    importer.add_argument("--decimal-mark", choices=DECIMAL_MARKS, default=".", metavar="MARK", help="'.' or ','")
     importer.set_defaults(command=_import_feeds)
 
     cleanup = commands.add_parser("superseded", help="List the paths of an output that later versions replaced.")
@@ -74,7 +79,8 @@ def _list_jobs(_: argparse.Namespace) -> None:
 
 
 def _import_feeds(args: argparse.Namespace) -> None:
-    import_csv_feeds(build_session(), args.input, args.output, args.mixed_layouts)
+    dialect = Dialect(_DELIMITERS[args.delimiter], args.encoding, args.decimal_mark)
+    import_csv_feeds(build_session(), args.input, args.output, args.mixed_layouts, dialect)
 
 
 def _list_superseded(args: argparse.Namespace) -> None:

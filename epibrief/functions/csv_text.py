@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from epibrief.functions.columns import ColumnOrName
 from epibrief.functions.numbers import finite
 
+DELIMITERS = (",", ";", "\t", "|")
+
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _RECORD = rf'((?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n))*+)\r?\n'
 _FIELD = rf"({_QUOTED}|[^,]*+),"
@@ -29,9 +31,28 @@ def csv_records(document: ColumnOrName, keep_empty_lines: bool = False) -> Colum
 
 
 def csv_fields(record: ColumnOrName) -> Column:
-    """The text of the record's fields. Most records have no quotes, and need no pattern."""
-    in_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1)
-    return F.when(F.contains(record, F.lit('"')), F.transform(in_quotes, _unquote)).otherwise(F.split(record, ","))
+    """The text of the record's fields."""
+    return delimited_fields(record, F.lit(","))
+
+
+def delimited_fields(record: ColumnOrName, delimiter: ColumnOrName) -> Column:
+    """`csv_fields` for any of the `DELIMITERS`. Most records have no quotes, and need no pattern."""
+    in_quotes = F.regexp_extract_all(F.concat(record, delimiter), for_delimiter(_FIELD, delimiter), 1)
+    plain = F.split(record, for_delimiter(",", delimiter))
+    return F.when(F.contains(record, F.lit('"')), F.transform(in_quotes, _unquote)).otherwise(plain)
+
+
+def for_delimiter(pattern: str, delimiter: ColumnOrName) -> Column:
+    """A pattern that was written for commas, with the delimiter in their place."""
+    return F.replace(F.lit(pattern), F.lit(","), F.concat(F.lit("\\"), delimiter))
+
+
+def likeliest_delimiter(text: ColumnOrName) -> Column:
+    """The first of the `DELIMITERS` that are most common outside quotes. A comma for null."""
+    bare = F.regexp_replace(text, _QUOTED, "")
+    lengths_without = F.array(*(F.length(F.replace(bare, F.lit(delimiter))) for delimiter in DELIMITERS))
+    place = F.array_position(lengths_without, F.array_min(lengths_without)).cast("int")
+    return F.element_at(F.lit(list(DELIMITERS)), F.coalesce(place, F.lit(1)))
 
 
 def after_header(records: ColumnOrName) -> Column:

@@ -10,17 +10,19 @@ The source folder holds five CSV files, or folders of such files:
 The files of a folder count as one, in the order of their names. Records that can't be trusted are quarantined,
 one by one: a broken quote costs no record but its own. A folder has one layout, since a change in a system's export
 should stop the import. Where many senders contribute files, `mixed_layouts` reads each by its own header.
+A `dialect` says how the files are written, if not with commas, decimal points and UTF-8.
 """
 
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epibrief.functions.csv_text import sheet_count
 from epibrief.plans.ingest.lab_files import typed_lab_records
 from epibrief.plans.ingest.workbooks import CARE_CELLS, typed_case_records
+from epibrief.sources.dialects import AUTO, STANDARD, Dialect
 from epibrief.sources.feeds import (
     CARE_DEATHS,
     CARE_GRID_HEADERS,
@@ -46,57 +48,67 @@ class Screened(NamedTuple):
     rejects: DataFrame
 
 
-def read_lab_csv(spark: SparkSession, path: str, mixed_layouts: bool = False) -> Screened:
+def read_lab_csv(spark: SparkSession, path: str, mixed_layouts: bool = False, dialect: Dialect = STANDARD) -> Screened:
     """The lab feed from CSV, with notes if there are any. Every record is a submission, whose id is its number.
 
     Records are checked like those of uploads: they need sound quotes, as many fields as the header, and plain numbers.
     """
-    texts = read_csv_columns(spark, path, LAB_CSV_HEADERS, ["note"], mixed_layouts)
-    records = typed_lab_records(texts, F.col("fault"))
+    texts = read_csv_columns(spark, path, LAB_CSV_HEADERS, ["note"], mixed_layouts, dialect)
+    records = typed_lab_records(_with_standard_numbers(texts, LAB_REPORTS, dialect), F.col("fault"))
     return _screened(records.withColumn("submission_id", F.col("record_no")), LAB_REPORTS)
 
 
-def read_case_csv(spark: SparkSession, path: str, mixed_layouts: bool = False) -> Screened:
+def read_case_csv(spark: SparkSession, path: str, mixed_layouts: bool = False, dialect: Dialect = STANDARD) -> Screened:
     """The case feed from CSV. Later rows and later files get higher ids, and so correct earlier ones.
 
     Among mixed layouts, a sheet needs only the columns for entity and date. Those that it lacks are null.
     """
     optional = CASE_SHEET_HEADERS.keys() - {"entity", "report_date"} if mixed_layouts else ()
-    texts = read_csv_columns(spark, path, CASE_SHEET_HEADERS, optional, mixed_layouts)
-    records = typed_case_records(texts).withColumns({"row_id": F.col("record_no"), "dated_at": F.col("report_date")})
+    texts = read_csv_columns(spark, path, CASE_SHEET_HEADERS, optional, mixed_layouts, dialect)
+    records = typed_case_records(_with_standard_numbers(texts, DAILY_CASES, dialect))
+    records = records.withColumns({"row_id": F.col("record_no"), "dated_at": F.col("report_date")})
     return _screened(records.withColumn("reason", F.col("fault")), DAILY_CASES)
 
 
-def read_care_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_care_csv(spark: SparkSession, path: str, dialect: Dialect = STANDARD) -> DataFrame:
     """The current care-home return from exported grids, all of which must have their headers in place."""
-    grids = read_documents(spark, path)
+    grids = read_documents(spark, path, dialect).withColumn("delimiter", dialect.delimiter_of(F.col("body")))
+    grids = grids.withColumn("body", _swap_delimiter_and_comma("body"))
     if unfit := exports_without_range(grids, CARE_CELLS, CARE_GRID_HEADERS).drop("body").first():
         raise SchemaMismatch(f"{unfit.file_name} lacks the headers {unfit.missing_headers}")
-    rows = scan_cell_range(grids, CARE_CELLS, CARE_GRID_HEADERS, keep=[]).where("code is not null")
+    rows = scan_cell_range(grids, CARE_CELLS, CARE_GRID_HEADERS, keep=["delimiter"]).where("code is not null")
+    rows = rows.withColumns({name: _swap_delimiter_and_comma(name) for name in CARE_GRID_HEADERS})
+    rows = _with_standard_numbers(rows, CARE_DEATHS, dialect)
     return CARE_DEATHS.conform(rows.withColumn("care_deaths", sheet_count(F.col("care_deaths"))))
 
 
-def read_list_csv(spark: SparkSession, path: str, feed: Feed) -> Screened:
+def read_list_csv(spark: SparkSession, path: str, feed: Feed, dialect: Dialect = STANDARD) -> Screened:
     """A hand-kept list whose headers are the feed's column names. Its numbers may have commas."""
-    texts = read_csv_columns(spark, path, {name: name for name in feed.types})
+    by_own_header = dialect.delimiter == AUTO
+    texts = read_csv_columns(spark, path, {name: name for name in feed.types}, (), by_own_header, dialect)
+    if by_own_header and (unfit := texts.where("fault = 'bad_header'").select("file").first()):
+        raise SchemaMismatch(f"{unfit.file} lacks some of the headers {list(feed.types)}")
+    texts = _with_standard_numbers(texts, feed, dialect)
     numbers = {name: sheet_count(F.col(name)) for name, data_type in feed.types.items() if data_type == "bigint"}
     records = texts.dropna(how="all", subset=[*feed.types, "fault"]).withColumns(numbers)
     return _screened(records.withColumn("reason", F.col("fault")), feed)
 
 
-def import_csv_feeds(spark: SparkSession, csv_dir: str, feed_dir: str, mixed_layouts: bool = False) -> None:
+def import_csv_feeds(
+    spark: SparkSession, csv_dir: str, feed_dir: str, mixed_layouts: bool = False, dialect: Dialect = STANDARD
+) -> None:
     """Write the five feeds of the brief, and their `quarantine/`, into `feed_dir`, which must not hold them yet."""
 
     def source(feed: Feed) -> str:
         return f"{csv_dir}/{feed.name}.csv"
 
     # Every source's headers are checked here, before anything is written.
-    care_deaths = read_care_csv(spark, source(CARE_DEATHS))
+    care_deaths = read_care_csv(spark, source(CARE_DEATHS), dialect)
     feeds = {
-        POPULATION: read_list_csv(spark, source(POPULATION), POPULATION),
-        ENTITIES: read_list_csv(spark, source(ENTITIES), ENTITIES),
-        DAILY_CASES: read_case_csv(spark, source(DAILY_CASES), mixed_layouts),
-        LAB_REPORTS: read_lab_csv(spark, source(LAB_REPORTS), mixed_layouts),
+        POPULATION: read_list_csv(spark, source(POPULATION), POPULATION, dialect),
+        ENTITIES: read_list_csv(spark, source(ENTITIES), ENTITIES, dialect),
+        DAILY_CASES: read_case_csv(spark, source(DAILY_CASES), mixed_layouts, dialect),
+        LAB_REPORTS: read_lab_csv(spark, source(LAB_REPORTS), mixed_layouts, dialect),
     }
     care_deaths.write.parquet(CARE_DEATHS.path(feed_dir))
     for feed, (rows, rejects) in feeds.items():
@@ -108,6 +120,16 @@ def import_csv_feeds(spark: SparkSession, csv_dir: str, feed_dir: str, mixed_lay
             logger.warning("%d records were rejected; they are listed in %s.", count, quarantine)
 
 
+def _with_standard_numbers(texts: DataFrame, feed: Feed, dialect: Dialect) -> DataFrame:
+    numeric = [name for name in texts.columns if feed.types.get(name) in ("bigint", "double")]
+    return texts.withColumns({name: dialect.number_text(F.col(name)) for name in numeric})
+
+
+def _swap_delimiter_and_comma(text: str) -> Column:
+    """Makes a grid one of commas. Applied again to a cell of that, it gives the cell as it was written."""
+    return F.call_function("translate", text, F.concat("delimiter", F.lit(",")), F.concat(F.lit(","), "delimiter"))
+
+
 def _screened(records: DataFrame, feed: Feed) -> Screened:
     rejects = records.where("reason is not null").select("record_no", "reason", "raw_text", "file", "record_in_file")
     return Screened(feed.conform(records.where("reason is null")), rejects)

@@ -7,7 +7,7 @@ stretch can be split on its own. The result is the same wherever the cuts fall.
 
 A quote is broken if it is never closed, or if anything but a comma or a line end follows its close. The next record
 then starts at the first later line that looks like one: it has enough commas, or opens a quote. Two stray quotes that
-happen to make valid CSV can't be told from a long cell.
+happen to make valid CSV can't be told from a long cell. In a file with another delimiter, that takes the comma's part.
 """
 
 from collections.abc import Callable
@@ -15,9 +15,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from epibrief.functions.csv_text import csv_fields
+from epibrief.functions.csv_text import DELIMITERS, delimited_fields, for_delimiter
 from epibrief.operators.joins import broadcast_if_small, side_by_side
 from epibrief.operators.ordering import running_sums
+from epibrief.sources.dialects import AUTO, STANDARD, Dialect
 from epibrief.sources.feeds import SchemaMismatch
 from epibrief.sources.workspace import checkpoint
 
@@ -30,7 +31,9 @@ _CELLS = rf"(?:{_CELL},)*+"
 _TO_LAST_QUOTE = rf'{_IN_QUOTES}(?:"(?:,[^",\n]*+(?=,))*+,"{_IN_QUOTES})*+'
 _TO_END = rf'{_TO_LAST_QUOTE}"(?:,[^",\n]*+)*+\r?+\n'
 _SOUND_RECORD = rf'{_CELLS}(?:{_CELL}\r?+\n|"{_TO_END})'
-_FIRST_RECORD = rf"\A(?: *+\r*+\n)*+({_SOUND_RECORD}|[^\n]++\n)"
+_BLANK_START = r"\A(?: *+\r*+\n)*+"
+_FIRST_RECORD = rf"{_BLANK_START}({_SOUND_RECORD}|[^\n]++\n)"
+_FIRST_RECORD_OF_ANY_DIALECT = rf'{_BLANK_START}((?:[^"\n]++|(?<![^{"".join(DELIMITERS)}\n])"{_IN_QUOTES}"|")*+)'
 # Stands for the number of commas in a record, which can differ from file to file.
 _COMMAS = "<commas>"
 # The lines up to the next that looks like the start of a record, and those lines with the one that started none.
@@ -46,6 +49,7 @@ def read_records(
     width: int | None,
     stretch_lines: int = 8192,
     locate: Callable[[Column], Column] | None = None,
+    dialect: Dialect = STANDARD,
 ) -> DataFrame:
     """Every `record` after the headers of a file or folder, its `record_no` from 1, and whether it `is_broken`.
 
@@ -54,18 +58,23 @@ def read_records(
 
     A record also has its `file`, its number `record_in_file`, and the `header_width`. If `locate` makes an array of
     numbers from a header's fields, that is given as `places`. It is worked out once per stretch, not per record.
+    If the `dialect` leaves the `delimiter` to each file, that is given too; there can then be no `width`.
     """
-    stretches = _stretches(spark, path, stretch_lines)
-    stretches = stretches.withColumn("width", F.lit(width)) if width else _with_own_widths(stretches)
+    if width and dialect.delimiter == AUTO:
+        raise ValueError("Files with one layout have one delimiter, which must be named.")
+    stretches = _stretches(spark, path, stretch_lines, dialect)
+    shared_layout = {"width": F.lit(width), "delimiter": F.lit(dialect.delimiter)}
+    stretches = stretches.withColumns(shared_layout) if width else _with_own_layouts(stretches, dialect)
     split = _mended(stretches, checkpoint(_seams(stretches))).withColumn("records", _records("text"))
     places = locate(F.col("header")) if locate else F.array().cast("array<int>")
     about = _numbering(split, width).withColumns({"header_width": F.size("header"), "places": places}).drop("header")
     numbered = split.join(broadcast_if_small(checkpoint(about), _ROW_BYTES + 8 * F.size("places")), "stretch")
 
     file = F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B"))).alias("file")
-    is_sound = F.concat("record", F.lit("\n")).rlike(rf"\A{_SOUND_RECORD}\z")
+    # Unlike rlike, regexp_instr compiles a pattern from a column only when it changes.
+    is_sound = F.regexp_instr(F.concat("record", F.lit("\n")), _delimited(rf"\A{_SOUND_RECORD}\z")) > 0
     return (
-        numbered.select(file, *about.columns, F.posexplode("records").alias("place", "record"))
+        numbered.select(file, "delimiter", *about.columns, F.posexplode("records").alias("place", "record"))
         .where("place >= headers")
         .select(
             (F.col("first_no") + F.col("place")).alias("record_no"),
@@ -75,13 +84,18 @@ def read_records(
             (F.col("first_in_file") + F.col("place")).alias("record_in_file"),
             "header_width",
             "places",
+            *(["delimiter"] if dialect.delimiter == AUTO else []),
         )
     )
 
 
+def _delimited(pattern: str) -> Column:
+    return for_delimiter(pattern, "delimiter")
+
+
 def _fitted(pattern: str) -> Column:
-    """The pattern for a stretch whose records have `width` fields."""
-    return F.replace(F.lit(pattern), F.lit(_COMMAS), (F.col("width") - 1).cast("string"))
+    """The pattern for a stretch whose records have `width` fields, with a `delimiter` between them."""
+    return F.replace(_delimited(pattern), F.lit(_COMMAS), (F.col("width") - 1).cast("string"))
 
 
 def _ends_in_quote(after: str) -> Column:
@@ -105,10 +119,10 @@ def _without_line_end(record: Column) -> Column:
     return F.rtrim(record, F.lit("\r\n"))
 
 
-def _stretches(spark: SparkSession, path: str, stretch_lines: int) -> DataFrame:
-    """Saved rows of (file, stretch, text), numbered and stored in the order of the files."""
+def _stretches(spark: SparkSession, path: str, stretch_lines: int, dialect: Dialect) -> DataFrame:
+    """Saved rows of (file, stretch, text), numbered and stored in the order of the files. Lines are decoded singly."""
     place = ("file", "start", "run")
-    in_order = F.sort_array(F.collect_list(F.struct("row", "line")))["line"]
+    in_order = F.sort_array(F.collect_list(F.struct("row", dialect.decoded(F.col("line")).alias("line"))))["line"]
     return checkpoint(
         spark.read.text(path, lineSep="\n")
         .select("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id(), "value")
@@ -118,17 +132,21 @@ def _stretches(spark: SparkSession, path: str, stretch_lines: int) -> DataFrame:
         .groupBy(*place)
         .agg(F.concat(F.array_join(in_order, "\n"), F.lit("\n")).alias("text"))
         .sortWithinPartitions(*place)
-        .select("file", F.monotonically_increasing_id().alias("stretch"), F.make_valid_utf8("text").alias("text"))
+        .select("file", F.monotonically_increasing_id().alias("stretch"), "text")
     )
 
 
-def _with_own_widths(stretches: DataFrame) -> DataFrame:
-    """Add the `width` of the first record in each stretch's file, as far as that lies within one stretch."""
-    first = F.nullif(F.regexp_extract("text", _FIRST_RECORD, 1), F.lit(""))
-    widths = stretches.select("file", "stretch", F.array_size(csv_fields(_without_line_end(first))).alias("width"))
-    of_file = F.first("width", ignorenulls=True).over(Window.partitionBy("file").orderBy("stretch"))
-    widths = checkpoint(widths.select("stretch", F.coalesce(of_file, F.lit(1)).alias("width")))
-    return stretches.join(broadcast_if_small(widths, _ROW_BYTES), "stretch")
+def _with_own_layouts(stretches: DataFrame, dialect: Dialect) -> DataFrame:
+    """Add the `width` and `delimiter` of the first record in each stretch's file, as far as it lies in one stretch."""
+    delimiter = dialect.delimiter_of(F.regexp_extract("text", _FIRST_RECORD_OF_ANY_DIALECT, 1))
+    first = F.nullif(F.call_function("regexp_extract", "text", _delimited(_FIRST_RECORD), F.lit(1)), F.lit(""))
+    width = F.array_size(delimited_fields(_without_line_end(first), "delimiter"))
+    own = stretches.withColumn("delimiter", delimiter).select("file", "stretch", "delimiter", width.alias("width"))
+
+    layout = F.struct(F.coalesce("width", F.lit(1)).alias("width"), "delimiter")
+    of_file = F.first(F.when(F.isnotnull("width"), layout), True).over(Window.partitionBy("file").orderBy("stretch"))
+    layouts = checkpoint(own.withColumn("layout", F.coalesce(of_file, layout)).select("stretch", "layout.*"))
+    return stretches.join(broadcast_if_small(layouts, _ROW_BYTES), "stretch")
 
 
 def _seams(stretches: DataFrame) -> DataFrame:
@@ -141,9 +159,9 @@ def _seams(stretches: DataFrame) -> DataFrame:
     reports = stretches.withColumns(
         {
             "length": F.length(text),
-            "to_end": F.length(F.regexp_extract(text, rf"\A{_TO_END}", 0)),
+            "to_end": F.zeroifnull(F.length(F.regexp_substr(text, _delimited(rf"\A{_TO_END}")))),
             "debris": F.zeroifnull(F.length(F.regexp_substr(text, _fitted(rf"\A{_DEBRIS}")))),
-            "stays_quoted": text.rlike(rf"\A{_TO_LAST_QUOTE}\z"),
+            "stays_quoted": F.rlike(text, _delimited(rf"\A{_TO_LAST_QUOTE}\z")),
             "opens": text.contains('"') & _ends_in_quote(after=""),
             "breaks": text.contains('"') & _ends_broken(after=""),
             "opens_again": _ends_in_quote(after=_TO_END),
@@ -183,7 +201,7 @@ def _mended(stretches: DataFrame, seams: DataFrame) -> DataFrame:
     moves = checkpoint(side_by_side([seams.drop("owner"), tails], ["stretch"]))
     moves = broadcast_if_small(moves, _ROW_BYTES + F.zeroifnull(F.octet_length("tail")))
     text = F.concat_ws("", F.substr("text", F.zeroifnull("head") + 1), "tail")
-    return stretches.join(moves, "stretch", "left").select("file", "stretch", "width", text.alias("text"))
+    return stretches.join(moves, "stretch", "left").withColumn("text", text).select(stretches.columns)
 
 
 def _numbering(split: DataFrame, width: int | None) -> DataFrame:
@@ -192,9 +210,10 @@ def _numbering(split: DataFrame, width: int | None) -> DataFrame:
     Its first record has the number `first_no` among all, and `first_in_file` within its file.
     """
     so_far = Window.partitionBy("file").orderBy("stretch").rowsBetween(Window.unboundedPreceding, 0)
-    sizes = checkpoint(split.selectExpr("file", "stretch", "size(records) as size", "get(records, 0) as header"))
+    sizes = split.selectExpr("file", "stretch", "delimiter", "size(records) as size", "get(records, 0) as header")
     sizes = (
-        sizes.where("size > 0")
+        checkpoint(sizes)
+        .where("size > 0")
         .withColumn("first_in_file", F.sum("size").over(so_far) - F.col("size"))
         .withColumn("header", F.first("header").over(so_far))
         .withColumns({"headers": (F.col("first_in_file") == 0).cast("int"), "all": F.lit(0)})
@@ -203,7 +222,8 @@ def _numbering(split: DataFrame, width: int | None) -> DataFrame:
 
     counted = running_sums(sizes.drop("file"), ["all"], ["stretch"], {"last_no": F.expr("size - headers")})
     first_no = (F.col("last_no") - F.col("size") + 1).alias("first_no")
-    return counted.select("stretch", "headers", first_no, "first_in_file", csv_fields("header").alias("header"))
+    header = delimited_fields("header", "delimiter").alias("header")
+    return counted.select("stretch", "headers", first_no, "first_in_file", header)
 
 
 def _check_headers(headers: DataFrame, width: int | None) -> None:
@@ -213,7 +233,8 @@ def _check_headers(headers: DataFrame, width: int | None) -> None:
         if unfit := headers.where(outside_quotes.contains("\r")).select("file").first():
             raise SchemaMismatch(f"Expected lines that end in LF or CRLF in {unfit.file}")
         return
-    layouts = headers.groupBy(csv_fields(F.lower("header")).alias("fields")).agg(F.min("file").alias("file"))
+    fields = delimited_fields(F.lower("header"), "delimiter").alias("fields")
+    layouts = headers.groupBy(fields).agg(F.min("file").alias("file"))
     found = layouts.select("file", F.size("fields").alias("width")).take(2)
     if len(found) > 1 or any(layout.width != width for layout in found):
         raise SchemaMismatch(f"Expected one header of {width} fields in {' and '.join(row.file for row in found)}")

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epibrief.functions.columns import computed_once
-from epibrief.functions.csv_text import csv_fields, without_byte_order_mark
+from epibrief.functions.csv_text import delimited_fields, without_byte_order_mark
 from epibrief.functions.names import clean_name_array, clean_names, snake_case
 from epibrief.sources.csv_splitting import read_records
+from epibrief.sources.dialects import AUTO, STANDARD, Dialect
 from epibrief.sources.feeds import SchemaMismatch
 
 
@@ -18,6 +19,7 @@ def read_csv_columns(
     headers: Mapping[str, str],
     optional: Collection[str] = (),
     mixed_layouts: bool = False,
+    dialect: Dialect = STANDARD,
 ) -> DataFrame:
     """The text under each wanted header, from a file or a folder of files. Empty cells are null.
 
@@ -27,16 +29,18 @@ def read_csv_columns(
     be trusted if it has a `fault`: a 'broken_quote', or a 'field_count' other than the header's.
 
     All files must have one layout, unless `mixed_layouts` lets each be read by its own header. A file that lacks a
-    required header is then no error: its records have the fault 'bad_header'.
+    required header is then no error: its records have the fault 'bad_header'. Only then can the `dialect` leave the
+    delimiter to each file.
     """
     required = [header for name, header in headers.items() if name not in optional]
-    shared = None if mixed_layouts else _shared_names(spark, path, required)
+    shared = None if mixed_layouts else _shared_names(spark, path, required, dialect)
 
     def locate(header: Column) -> Column:
         names = clean_name_array(header) if shared is None else F.lit(shared)
         return F.array(*(F.array_position(names, snake_case(wanted)).cast("int") - 1 for wanted in headers.values()))
 
-    records = read_records(spark, path, None if shared is None else len(shared), locate=locate)
+    records = read_records(spark, path, None if shared is None else len(shared), locate=locate, dialect=dialect)
+    delimiter = F.col("delimiter") if dialect.delimiter == AUTO else F.lit(dialect.delimiter)
     places = {header: F.col("places")[number] for number, header in enumerate(headers.values())}
     cells = (F.nullif(F.get("fields", places[header]), F.lit("")).alias(name) for name, header in headers.items())
     fault = (
@@ -44,19 +48,27 @@ def read_csv_columns(
         .when(F.col("is_broken"), "broken_quote")
         .when(F.size("fields") != F.col("header_width"), "field_count")
     )
-    return records.withColumn("fields", computed_once(csv_fields("record"))).select(
+    return records.withColumn("fields", computed_once(delimited_fields("record", delimiter))).select(
         "record_no", F.col("record").alias("raw_text"), fault.alias("fault"), *cells, "file", "record_in_file"
     )
 
 
-def read_documents(spark: SparkSession, path: str) -> DataFrame:
+def read_documents(spark: SparkSession, path: str, dialect: Dialect = STANDARD) -> DataFrame:
     """One row per file, with its `file_name` and its whole text as `body`, for files that aren't plain tables."""
     files = spark.read.text(path, wholetext=True)
-    return files.select("_metadata.file_name", without_byte_order_mark("value").alias("body"))
+    return files.select("_metadata.file_name", without_byte_order_mark(dialect.decoded(F.col("value"))).alias("body"))
 
 
-def _shared_names(spark: SparkSession, path: str, required: Collection[str]) -> list[str]:
-    names = clean_names(spark.read.csv(path, header=True, escape='"', multiLine=True).columns)
+def _shared_names(spark: SparkSession, path: str, required: Collection[str], dialect: Dialect) -> list[str]:
+    if dialect.delimiter == AUTO:
+        raise ValueError("Name the delimiter, or read the files as mixed layouts.")
+    reader = spark.read.options(header=True, escape='"', multiLine=True, sep=dialect.delimiter)
+    if dialect.encoding == "utf-8":
+        names = clean_names(reader.csv(path).columns)
+    else:
+        # Latin-1 has a character for every byte, so it hands the bytes through.
+        raw = (F.lit(name.encode("latin-1")) for name in reader.csv(path, encoding="ISO-8859-1").columns)
+        names = clean_names(spark.range(1).select(*map(dialect.decoded, raw)).first())
     if missing := [header for header in required if snake_case(header) not in names]:
         raise SchemaMismatch(f"{path} lacks the headers {missing}")
     return names

@@ -50,9 +50,11 @@ _RECORD = pa.struct(
         "url": pa.string(),
         "record_type": pa.string(),
         "refers_to": pa.string(),
+        "payload_digest": pa.string(),
         "payload": pa.binary(),
     }
 )
+_PLACE = ("record_id", "archive", "offset", "length")
 # An archive's index rows wait in memory until it has its name.
 _MAX_ARCHIVE_RECORDS = 100_000
 _ENTRIES_AT_ONCE = 10_000
@@ -93,7 +95,8 @@ def index_archives(spark: SparkSession, folder: str, range_bytes: int = 32 << 20
 
     Each record must be a gzip member of its own, as is usual. Bytes that belong to no sound record are listed with the
     type 'damaged', and cost no other record. Of records with one id, the first by archive and offset is listed. Size
-    and digest are those of the payload found in the record, and null for a revisit. Only index rows are shuffled.
+    and digest are those of the payload found in the record; a revisit has no size, and the SHA-1 that it states, if
+    any. Only index rows are shuffled.
     """
     uri = _archive_folder(spark, folder)
     found_schema = _INDEX.append(pa.field("start", pa.int64()))
@@ -121,10 +124,10 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
 def read_pages(selected: DataFrame, folder: str, max_gap: int = 64 << 10, max_read: int = 2 << 20) -> DataFrame:
     """Read some rows of the folder's index from the archives: `page_id`, `url`, `record_type`, `refers_to`, `payload`.
 
-    A revisit gets the payload of its response, selected or not, and that page's id as `refers_to`; both are null if it
-    names no record of this folder. Records at most `max_gap` bytes apart are fetched together, up to `max_read` bytes
-    or one record. Every selected response or revisit gives one row, and other types none. A record that doesn't match
-    its digest or the index raises DamagedRecord.
+    A revisit gets the payload of its response, selected or not, and that page's id as `refers_to`. If it names none of
+    this folder, the first with the SHA-1 that it states stands in; failing that, both are null. Records at most
+    `max_gap` bytes apart are fetched together, up to `max_read` bytes or one record. Every selected response or revisit
+    gives one row, and other types none. A record that doesn't match its digest or the index raises DamagedRecord.
     """
     spark = selected.sparkSession
     uri, tasks = _archive_folder(spark, folder), int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -141,17 +144,18 @@ def read_pages(selected: DataFrame, folder: str, max_gap: int = 64 << 10, max_re
         ordered = entries.repartition(tasks, "span").sortWithinPartitions("archive", "offset")
         return ordered.mapInArrow(fetch, StructType([*entries.schema, StructField("record", from_arrow_type(_RECORD))]))
 
-    place = ("record_id", "archive", "offset", "length")
     span = F.xxhash64("archive", F.floor(F.col("offset") / max_read)).alias("span")
     responses, revisits = (
-        with_records(selected.where(F.col("record_type") == kind).select(*place, span)).select("span", "record.*")
+        with_records(selected.where(F.col("record_type") == kind).select(*_PLACE, span)).select("span", "record.*")
         for kind in ("response", "revisit")
     )
-    # A revisit keeps its own span, so the readers of a much copied payload are as spread out as its revisits.
-    revisits = checkpoint(revisits.withColumnRenamed("refers_to", "record_id").drop("payload"))
-    followed = with_records(salted_join(revisits, read_index(spark, folder).select(*place), ["record_id"], "left"))
+    # A span's revisits of one payload share its lookup and its reading. They keep their own span, so the readers of a
+    # much copied payload are as spread out as its revisits.
     own = ("page_id", "url", "record_type")
-    followed = followed.select(*own, F.col("record.page_id").alias("refers_to"), "record.payload")
+    alike = revisits.groupBy("span", F.col("refers_to").alias("record_id"), "payload_digest")
+    wanted = checkpoint(alike.agg(F.collect_list(F.struct(*own)).alias("pages")))
+    followed = with_records(_with_payload_places(wanted, read_index(spark, folder)).drop("payload_digest"))
+    followed = followed.select(F.inline("pages"), F.col("record.page_id").alias("refers_to"), "record.payload")
     return followed.unionByName(responses.select(*own, "payload"), allowMissingColumns=True)
 
 
@@ -200,6 +204,18 @@ def _records(pages: DataFrame, min_revisit_bytes: int, save: Save) -> DataFrame:
     )
 
 
+def _with_payload_places(revisits: DataFrame, index: DataFrame) -> DataFrame:
+    """Give revisits the place of the payload with their `record_id`, or else of the first with their digest."""
+    holders = index.where("record_type in ('response', 'resource')")
+    named = checkpoint(salted_join(revisits, holders.select(*_PLACE), ["record_id"], "left"))
+    unplaced = named.where("archive is null").drop(*_PLACE)
+    if unplaced.isEmpty():
+        return named
+    earliest = F.min_by(F.struct(*_PLACE), F.struct("archive", "offset")).alias("place")
+    by_digest = holders.groupBy("payload_digest").agg(earliest).select("payload_digest", "place.*")
+    return named.where("archive is not null").unionByName(salted_join(unplaced, by_digest, ["payload_digest"], "left"))
+
+
 def _record_id(md5: Column) -> Column:
     """A name-based UUID (RFC 9562, version 3), so that a repeated task writes the same bytes."""
     return F.regexp_replace(md5, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "urn:uuid:$1-$2-3$3-8$4-$5")

@@ -15,6 +15,7 @@ _VERSION = "WARC/1.1"
 _BLANK_LINE = b"\r\n\r\n"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _DIGESTS = ("md5", "sha1", "sha256", "sha512")
+_SHA1 = re.compile(r"sha-?1:(?:([0-9a-f]{40})|([a-z2-7]{32}))")
 _FOLDED_LINE = re.compile(r"\r\n[ \t]+")
 _END_OF_HTTP_HEAD = re.compile(rb"\n\r?\n")
 _IS_CHUNKED = re.compile(rb"^transfer-encoding:[ \t]*chunked\s*$", re.IGNORECASE | re.MULTILINE)
@@ -71,7 +72,8 @@ def parse_record(content: bytes) -> dict[str, Any]:
     """What one unpacked record says, whoever wrote it, after checking its length and any digest of its block.
 
     The `payload` is the block or, if that is an HTTP message, its body without the framing of chunks. A content
-    encoding is left as it is. A revisit's payload is empty, and `page_id` is null in the records of other programs.
+    encoding is left as it is. A revisit's payload is empty; its `payload_digest` is the SHA-1 of the one that it stands
+    for, if it states that. `page_id` is null in the records of other programs.
     """
     head, _, rest = content.partition(_BLANK_LINE)
     version, *lines = _FOLDED_LINE.sub(" ", head.decode(errors="replace")).split("\r\n")
@@ -94,10 +96,19 @@ def parse_record(content: bytes) -> dict[str, Any]:
         "record_id": record_id,
         "record_type": record_type,
         "refers_to": fields.get("warc-refers-to", "").strip("<>") or None,
+        "payload_digest": _stated_sha1(fields) if record_type == "revisit" else None,
         "payload": _http_body(block) if fields.get("content-type", "").startswith("application/http") else block,
     }
 
 
+def _stated_sha1(fields: Mapping[str, str]) -> str | None:
+    """Where a server only answered 'not modified', the digest can be that of its empty answer, and doesn't count."""
+    stated = _SHA1.fullmatch(fields.get("warc-payload-digest", "").lower())
+    if not stated or "server-not-modified" in fields.get("warc-profile", ""):
+        return None
+    return stated[1] or base64.b32decode(stated[2], casefold=True).hex()
+
+
 def _has_digest(block: bytes, labelled: str) -> bool:
     """Whether the block fits a digest in base 32 or 16. Without one of a known kind, gzip's checksum has to do."""
     algorithm, _, value = labelled.lower().partition(":")

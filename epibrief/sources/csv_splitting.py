@@ -41,6 +41,7 @@ _DEBRIS = rf'(?:(?!(?:[^,\n]*+,){{{_COMMAS}}}|{_CELLS}"{_IN_QUOTES_ON_LINE}\n)[^
 _BROKEN_RECORD = rf"[^\n]*+\n{_DEBRIS}"
 
 _ROW_BYTES = 48
+_SCAN_TASKS_PER_CORE = 16
 
 
 def read_records(
@@ -71,10 +72,10 @@ def read_records(
     numbered = split.join(broadcast_if_small(checkpoint(about), _ROW_BYTES + 8 * F.size("places")), "stretch")
 
     file = F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B"))).alias("file")
-    # Unlike rlike, regexp_instr compiles a pattern from a column only when it changes.
-    is_sound = F.regexp_instr(F.concat("record", F.lit("\n")), _delimited(rf"\A{_SOUND_RECORD}\z")) > 0
+    is_sound = _matches(F.concat("record", F.lit("\n")), _delimited(rf"\A{_SOUND_RECORD}\z"))
+    # Before a plain posexplode, Spark would split each text twice more just to see that it has records.
     return (
-        numbered.select(file, "delimiter", *about.columns, F.posexplode("records").alias("place", "record"))
+        numbered.select(file, "delimiter", *about.columns, F.posexplode_outer("records").alias("place", "record"))
         .where("place >= headers")
         .select(
             (F.col("first_no") + F.col("place")).alias("record_no"),
@@ -89,6 +90,11 @@ def read_records(
     )
 
 
+def _matches(text: Column, pattern: Column) -> Column:
+    """Like rlike, which compiles a pattern from a column anew for each row. This does so only when it changes."""
+    return F.regexp_instr(text, pattern) > 0
+
+
 def _delimited(pattern: str) -> Column:
     return for_delimiter(pattern, "delimiter")
 
@@ -101,12 +107,12 @@ def _fitted(pattern: str) -> Column:
 def _ends_in_quote(after: str) -> Column:
     """Whether the records of `text` that follow the pattern `after` end with one whose quote is still open."""
     pattern = rf'\A{after}(?:{_SOUND_RECORD}|(?!{_CELLS}"{_TO_LAST_QUOTE}\z){_BROKEN_RECORD})*+(?!\z)'
-    return F.rlike("text", _fitted(pattern))
+    return _matches(F.col("text"), _fitted(pattern))
 
 
 def _ends_broken(after: str) -> Column:
     """Whether they end with a broken one, supposing that no quote is closed later."""
-    return F.rlike("text", _fitted(rf"\A{after}(?:{_SOUND_RECORD}|{_BROKEN_RECORD}(?!\z))*+(?!\z)"))
+    return _matches(F.col("text"), _fitted(rf"\A{after}(?:{_SOUND_RECORD}|{_BROKEN_RECORD}(?!\z))*+(?!\z)"))
 
 
 def _records(text: str) -> Column:
@@ -123,14 +129,19 @@ def _stretches(spark: SparkSession, path: str, stretch_lines: int, dialect: Dial
     """Saved rows of (file, stretch, text), numbered and stored in the order of the files. Lines are decoded singly."""
     place = ("file", "start", "run")
     in_order = F.sort_array(F.collect_list(F.struct("row", dialect.decoded(F.col("line")).alias("line"))))["line"]
+    # Spark counts every file as megabytes, and would start a task for each handful of small ones.
+    tasks = _SCAN_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    # Lines are gathered where they are read. Sorting takes two passes, which then don't go back to the files.
     return checkpoint(
         spark.read.text(path, lineSep="\n")
-        .select("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id(), "value")
-        .toDF("file", "start", "row", "line")
+        .select("_metadata.file_path", "_metadata.file_block_start", "value")
+        .toDF("file", "start", "line")
+        .coalesce(max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+        .withColumn("row", F.monotonically_increasing_id())
         .withColumn("run", F.expr(f"row div {stretch_lines}"))
-        .repartitionByRange(*place)
         .groupBy(*place)
         .agg(F.concat(F.array_join(in_order, "\n"), F.lit("\n")).alias("text"))
+        .repartitionByRange(*place)
         .sortWithinPartitions(*place)
         .select("file", F.monotonically_increasing_id().alias("stretch"), "text")
     )
@@ -161,7 +172,7 @@ def _seams(stretches: DataFrame) -> DataFrame:
             "length": F.length(text),
             "to_end": F.zeroifnull(F.length(F.regexp_substr(text, _delimited(rf"\A{_TO_END}")))),
             "debris": F.zeroifnull(F.length(F.regexp_substr(text, _fitted(rf"\A{_DEBRIS}")))),
-            "stays_quoted": F.rlike(text, _delimited(rf"\A{_TO_LAST_QUOTE}\z")),
+            "stays_quoted": _matches(text, _delimited(rf"\A{_TO_LAST_QUOTE}\z")),
             "opens": text.contains('"') & _ends_in_quote(after=""),
             "breaks": text.contains('"') & _ends_broken(after=""),
             "opens_again": _ends_in_quote(after=_TO_END),

@@ -18,6 +18,8 @@ from epibrief.functions.numbers import count_rows
 # Any other key holds about 1 percent of the rows at most. It gets no salt, but Spark can still split it.
 _MAX_HOT_KEYS = 100
 _MAX_BROADCAST_BYTES = 32 << 20
+# A filter of keys has at most so many words of 64 bits, and each key sets three bits in one of them.
+_FILTER_WORDS = 1 << 20
 
 
 def asof_join(
@@ -67,7 +69,7 @@ def broadcast_if_small(saved: DataFrame, row_bytes: Column | int) -> DataFrame:
 
     So is every table in a session that has turned broadcasts by size off.
     """
-    if saved.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+    if not _may_broadcast(saved):
         return saved
     (size,) = saved.agg(F.sum(F.lit(row_bytes))).first()
     return F.broadcast(saved) if (size or 0) <= _MAX_BROADCAST_BYTES else saved
@@ -103,6 +105,34 @@ def unmatched(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFra
     return look_up(rows, [present], keys).where("_is_present is null").select(rows.columns)
 
 
+def split_by_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Part the rows, without shuffling them, into those whose key may be in `other` and those whose key is not.
+
+    Only the first part needs an exact join. Null equals null. The keys travel as a Bloom filter of bounded size, which
+    lets more strangers into the first part the fuller it gets. Without broadcasts by size, all rows go there.
+    """
+    if not _may_broadcast(rows):
+        return rows, rows.limit(0)
+    key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in keys))
+    word = key.bitwiseAND(_FILTER_WORDS - 1)
+    places = (F.shiftright(key, shift).bitwiseAND(63).cast("int") for shift in (40, 46, 52))
+    first, second, third = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    words = other.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    tested = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    may_match = F.zeroifnull("_bits").bitwiseAND(bits) == bits
+    return tested.where(may_match).select(rows.columns), tested.where(~may_match).select(rows.columns)
+
+
+def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that several rows have. No other column is shuffled."""
+    return rows.groupBy(*keys).agg(count_rows().alias("_rows")).where("_rows > 1").select(*keys)
+
+
+def _may_broadcast(df: DataFrame) -> bool:
+    return not df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+
+
 def _hot_keys(rows: DataFrame, key: Column) -> dict[int, int]:
     """The most frequent keys that would fill more than half a shuffle partition, and how many halves each."""
     frequent = F.call_function("approx_top_k", key, F.lit(_MAX_HOT_KEYS), F.lit(3 * _MAX_HOT_KEYS))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epibrief.functions.numbers import count_rows
-from epibrief.operators.joins import salted_join, unmatched
+from epibrief.operators.joins import repeated_keys, salted_join, split_by_keys, unmatched
 from epibrief.plans.upkeep.revisions import even_shard_length, shard
 from epibrief.sources.derived import has_loaded, read_with_digest
 from epibrief.sources.feeds import LAB_REPORTS, LAB_REVISIONS
@@ -20,6 +20,7 @@ _SCHEMA = (
     "submission_id bigint, version_no int, revision_id bigint, withdrawn boolean, known_from timestamp_ntz, "
     f"known_until timestamp_ntz, was_current boolean, {', '.join(map(' '.join, _VALUE_TYPES.items()))}, shard bigint"
 )
+_KEYS = ["submission_id", "version_no"]
 _VERSION = ["submission_id", "revision_id", "withdrawn", "known_from", *_VALUE_TYPES]
 # A window sees the versions from a run of 2 ** 10 revision ids at most.
 _RUN_BITS = 10
@@ -55,6 +56,13 @@ def with_spans(versions: DataFrame) -> DataFrame:
     )
 
 
+def _first_history(versions: DataFrame) -> DataFrame:
+    """`with_spans` for versions that may repeat. A submission's only row needs no shuffle to find its span."""
+    several, single = split_by_keys(versions, repeated_keys(versions, ["submission_id"]), ["submission_id"])
+    open_span = {"version_no": F.lit(1), "known_until": F.lit(None).cast("timestamp_ntz"), "was_current": F.lit(True)}
+    return with_spans(several.distinct()).unionByName(single.withColumns(open_span))
+
+
 class SubmissionHistory:
     """The stored versions, in the same shards of consecutive ids as the table of current submissions."""
 
@@ -82,12 +90,16 @@ class SubmissionHistory:
         """Store the versions that are new, and restate the other versions of their submissions."""
         own_shard = shard((notes or self._table.notes())["ids_per_shard"]).alias("shard")
         identity = F.struct("submission_id", "revision_id").alias("identity")
-        offered = versions.select(*_VERSION, own_shard).distinct()
-        stored = self._table.read(only=self._table.partitions_of(versions.select(own_shard))).select(offered.columns)
-        new = unmatched(offered.select("*", identity), stored.select(identity), ["identity"]).drop("identity")
+        rows = versions.select(*_VERSION, own_shard)
+        if not self._table.exists():
+            self._table.upsert(_first_history(rows), _KEYS, notes=notes)
+            return
+        shards = self._table.read(only=self._table.partitions_of(rows)).select(rows.columns)
+        stored, _ = split_by_keys(shards, rows, ["submission_id"])
+        new = unmatched(rows.distinct().select("*", identity), stored.select(identity), ["identity"]).drop("identity")
         with cached(new):
             others = salted_join(stored, new.select("submission_id").distinct(), ["submission_id"], "inner")
-            self._table.upsert(with_spans(new.unionByName(others)), ["submission_id", "version_no"], notes=notes)
+            self._table.upsert(with_spans(new.unionByName(others)), _KEYS, notes=notes)
 
 
 @returns_stored_rows

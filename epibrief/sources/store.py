@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from epibrief.operators.joins import split_by_keys
 from epibrief.operators.selection import newer_than
 from epibrief.sources.workspace import cached
 
@@ -178,10 +179,12 @@ class StoredTable:
             self.write(clustered(changes, self._partition_by), notes)
             return
         with ExitStack() as caches:
-            rivals = self.read(only=self.partitions_of(caches.enter_context(cached(changes))))
+            stored = self.read(only=self.partitions_of(caches.enter_context(cached(changes))))
+            rivals, _ = split_by_keys(stored, changes, keys)
             effective = newer_than(changes, rivals, keys, newest_by) if newest_by else _not_among(changes, rivals)
             if not caches.enter_context(cached(effective)).isEmpty() or notes:
-                untouched = self.read(only=self.partitions_of(effective)).join(effective, list(keys), "left_anti")
+                rivals, others = split_by_keys(self.read(only=self.partitions_of(effective)), effective, keys)
+                untouched = rivals.join(effective, list(keys), "left_anti").unionByName(others)
                 self.write(clustered(untouched.unionByName(effective), self._partition_by), notes)
 
     def _state(self) -> _State:

@@ -19,6 +19,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epibrief.functions.columns import computed_once
 from epibrief.functions.csv_text import sheet_count
 from epibrief.plans.ingest.lab_files import typed_lab_records
 from epibrief.plans.ingest.workbooks import CARE_CELLS, typed_case_records
@@ -131,5 +132,6 @@ def _swap_delimiter_and_comma(text: str) -> Column:
 
 
 def _screened(records: DataFrame, feed: Feed) -> Screened:
+    records = records.withColumn("reason", computed_once(F.col("reason")))
     rejects = records.where("reason is not null").select("record_no", "reason", "raw_text", "file", "record_in_file")
     return Screened(feed.conform(records.where("reason is null")), rejects)

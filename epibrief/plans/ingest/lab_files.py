@@ -50,10 +50,15 @@ def screen_uploads(files: DataFrame) -> DataFrame:
 def typed_lab_records(texts: DataFrame, fault: Column) -> DataFrame:
     """Type the cells of lab records. Their `reason` is the `fault` if any, or else says that a figure is unreadable."""
     cells = {name: missing_as_null(F.col(name)) for name in LAB_CSV_HEADERS}
-    values = {name: plain_value(cell, LAB_REPORTS.types[name]) for name, cell in cells.items()}
-    for name in ("tests", "positives", "percent_positive"):
-        fault = F.coalesce(fault, F.when(F.isnotnull(cells[name]) & F.isnull(values[name]), "bad_number"))
-    return texts.withColumns({**values, "reason": fault})
+    figures = {name: f"_typed_{name}" for name in ("tests", "positives", "percent_positive")}
+    for name, typed in figures.items():
+        fault = F.coalesce(fault, F.when(F.isnotnull(name) & F.isnull(typed), "bad_number"))
+    return (
+        texts.withColumns(cells)
+        .withColumns({typed: plain_value(F.col(name), LAB_REPORTS.types[name]) for name, typed in figures.items()})
+        .withColumns({**{name: F.col(typed) for name, typed in figures.items()}, "reason": fault})
+        .drop(*figures.values())
+    )
 
 
 def accepted_records(screened: DataFrame, *also: str) -> DataFrame:

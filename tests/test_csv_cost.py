@@ -25,3 +25,12 @@ def test_many_small_files_are_read_once_and_share_tasks(spark, tmp_path):
     assert found == [(n,) for n in range(files * size)]
     assert work.records_scanned() < 1.5 * files * size
     assert max(map(len, work.records_shuffled_by_stage())) < files
+
+
+def test_telling_rows_from_rejects_does_not_read_their_numbers_again(spark, tmp_path):
+    (tmp_path / "1.csv").write_text(lab_file(range(1), "2,5"))
+    (tmp_path / "2.csv").write_text(lab_file(range(1), "2,5 %"))
+    rows = read_lab_csv(spark, str(tmp_path), dialect=Dialect(decimal_mark=",")).rows
+    with EventLog(spark).recorded() as work:
+        assert rows_of(rows, "percent_positive") == [(2.5,)]
+    assert not [node for node in work.operators("Filter") if "translate" in node["simpleString"]]

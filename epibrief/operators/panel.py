@@ -11,6 +11,17 @@ from pyspark.sql import functions as F
 
 from epibrief.operators.selection import overall
 
+_CELLS_PER_TASK = 200_000
+
+
+def spread_entities(panel: DataFrame, cells: int, entity: str = "entity") -> DataFrame:
+    """Bring each entity's rows together, in enough partitions for the number of `cells` that they will grow into.
+
+    Spark would size the partitions by their compressed bytes, which say little about the memory that a task then needs.
+    """
+    usual = int(panel.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return panel.repartition(max(usual, cells // _CELLS_PER_TASK + 1), entity)
+
 
 def timeline(day: str = "report_date", entity: str = "entity") -> WindowSpec:
     """Each entity's rows in order of time."""

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epibrief.functions.dates import parse_day
-from epibrief.functions.numbers import count_rows, countable, ratio, strict_sum
+from epibrief.functions.numbers import count_rows, countable, ratio, strict_sum, strict_sums
+from epibrief.operators.panel import spread_entities
 from epibrief.plans.lab.seven_day import covering_run_dates
 from epibrief.plans.lab.submissions import dated_reports, dated_submissions
 from epibrief.settings import DEFAULTS, Settings
@@ -44,15 +45,26 @@ def restated_windows(submissions: DataFrame, settings: Settings = DEFAULTS) -> D
         sums.append(strict_sum(F.when(is_late, 0).otherwise(F.col(name))).alias(f"{name}_known"))
         sums.append(strict_sum(name).alias(f"{name}_final"))
     return (
-        submissions.withColumn("entered_on", parse_day("updated_at"))
+        spread_entities(_daily_entries(submissions, settings), submissions.count())
         .withColumn("run_date", F.explode(covering_run_dates(settings)))
         .where(F.col("run_date") <= settings.run_date)
         .groupBy("run_date", "entity")
-        .agg(F.count_if(is_late).alias("late_submissions"), *sums)
+        .agg(F.sum(F.when(is_late, F.col("submissions"))).alias("late_submissions"), *sums)
         .where("late_submissions > 0")
     )
 
 
+def _daily_entries(submissions: DataFrame, settings: Settings) -> DataFrame:
+    """The sums per entity, day and `entered_on`. Entry dates that are late for the same run dates count as one."""
+    first_run, last_run = (F.date_add("report_date", end(settings.window_ages)) for end in (min, max))
+    entered_on = F.least(F.greatest(parse_day("updated_at"), first_run), F.date_add(last_run, 1))
+    return (
+        submissions.where(first_run <= settings.run_date)
+        .groupBy("entity", "report_date", entered_on.alias("entered_on"))
+        .agg(count_rows().alias("submissions"), *strict_sums("tests", "positives"))
+    )
+
+
 def submission_delay_triangle(spark: SparkSession, input_dir: str) -> DataFrame:
     """Tabulate how many days late each date's submissions arrive, and so how long reports must hold back."""
     return delay_triangle(dated_reports(LAB_REPORTS.read(spark, input_dir)))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epibrief.operators.joins import salted_join, unmatched
+from epibrief.operators.joins import repeated_keys, salted_join, split_by_keys, unmatched
 from epibrief.operators.selection import latest_per_key
 from epibrief.sources.derived import has_loaded, read_with_digest
 from epibrief.sources.feeds import LAB_REPORTS, LAB_REVISIONS
@@ -46,7 +46,9 @@ class SubmissionTable:
             return
         notes = self._table.notes()
         ids_per_shard = notes.get("ids_per_shard") or ids_per_shard or even_shard_length(reports)
-        added = unmatched(reports.distinct(), self._table.read(), ["submission_id"]) if notes else reports.distinct()
+        repeated, single = split_by_keys(reports, repeated_keys(reports, ["submission_id"]), ["submission_id"])
+        offered = repeated.distinct().unionByName(single)
+        added = unmatched(offered, self._table.read(), ["submission_id"]) if notes else offered
         rows = added.withColumns(
             {"revision_id": F.lit(None).cast("bigint"), "withdrawn": F.lit(False), "shard": shard(ids_per_shard)}
         )

@@ -8,6 +8,7 @@ import pytest
 from epibrief.definitions import sql_definition
 from epibrief.operators.joins import split_by_keys
 from epibrief.plans.upkeep.history import lab_submission_history
+from epibrief.plans.upkeep.revisions import merge_lab_revisions
 from tests.event_log import EventLog
 from tests.made_up import lab_row
 from tests.support import assert_matches_sql, assert_same_rows, configured, frame, rows_of, write_feeds
@@ -44,3 +45,9 @@ def test_the_history_is_shuffled_only_to_lay_out_its_two_writes(spark, wordy):
     with configured(spark, NO_TABLE_IS_SMALL), EventLog(spark).recorded() as work:
         assert_matches_sql(lab_submission_history(spark, wordy), sql_definition("lab_submission_history"), wordy)
     assert work.bytes_shuffled() < 2.6 * ROWS * NOTE_BYTES
+
+
+def test_the_merged_table_is_shuffled_only_to_lay_out_its_two_writes(spark, wordy):
+    with configured(spark, NO_TABLE_IS_SMALL), EventLog(spark).recorded() as work:
+        assert_matches_sql(merge_lab_revisions(spark, wordy), sql_definition("merge_lab_revisions"), wordy)
+    assert work.bytes_shuffled() < 2.6 * ROWS * NOTE_BYTES

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epibrief.functions.numbers import count_rows
-from epibrief.operators.panel import densify, observed_days
+from epibrief.operators.panel import densify, observed_days, spread_entities
 from epibrief.plans.lab.submissions import dated_reports
 from epibrief.settings import DEFAULTS, Settings
 from epibrief.sources.feeds import LAB_REPORTS
@@ -31,6 +31,8 @@ _SETTLING_TIME = timedelta(days=21)
 def attendance(dated: DataFrame) -> DataFrame:
     """Whether each entity `missed` each observed day from its own first on, and its `last_report` up to then."""
     reported = dated.select("entity", "report_date").distinct().withColumn("last_report", F.col("report_date"))
+    entities, days = dated.agg(F.approx_count_distinct("entity"), F.approx_count_distinct("report_date")).first()
+    reported = spread_entities(reported, entities * days)
     cells = densify(reported, observed_days(dated), carry=["last_report"]).where("last_report is not null")
     return cells.withColumn("missed", ~F.col("has_row")).drop("has_row")
 

@@ -1,12 +1,14 @@
 """Jobs that multiply their rows take more tasks for a larger feed. All rows are made up for the tests."""
 
 from collections.abc import Iterator
+from datetime import date
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epibrief.operators import panel
+from epibrief.plans.models.missed_reports import attendance, predict_week
 from epibrief.plans.quality.delays import restated_windows
 from tests.support import configured, rows_of
 
@@ -34,3 +36,8 @@ def rows_by_task(df: DataFrame) -> list[int]:
 def test_restated_windows_are_summed_in_tasks_of_bounded_size(submissions):
     sizes = rows_by_task(restated_windows(submissions))
     assert sum(sizes) == ENTITIES * (DAYS + 6) and max(sizes) < sum(sizes) / 4
+
+
+def test_missed_reports_are_predicted_in_tasks_of_bounded_size(submissions):
+    sizes = rows_by_task(predict_week(attendance(submissions), date(2021, 3, 14)))
+    assert sum(sizes) == ENTITIES * 7 and max(sizes) < sum(sizes) / 4

@@ -7,7 +7,7 @@ uploads and sheet exports, count nothing twice, and use the listed name of every
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epibrief.operators.joins import unmatched
+from epibrief.operators.joins import repeated_keys, split_by_keys, unmatched
 from epibrief.operators.ordering import number_rows
 from epibrief.operators.selection import latest_per_key, overall
 from epibrief.operators.totals import row_counts
@@ -32,9 +32,11 @@ from epibrief.sources.workspace import output_folder
 
 
 def current_submissions(reports: DataFrame, revisions: DataFrame) -> DataFrame:
-    """The current version of each submission, once."""
+    """The current version of each submission, once. Rows that are neither revised nor repeated stay where they are."""
+    key = ["submission_id"]
     revised = deciding_revisions(revisions).where(~F.col("withdrawn")).select(reports.columns)
-    return unmatched(reports.distinct(), revisions, ["submission_id"]).unionByName(revised)
+    in_doubt, settled = split_by_keys(reports, repeated_keys(reports, key).unionByName(revisions.select(key)), key)
+    return settled.unionByName(unmatched(in_doubt.distinct(), revisions, key)).unionByName(revised)
 
 
 def uploaded_submissions(files: DataFrame, known: DataFrame) -> DataFrame:

@@ -7,8 +7,10 @@ import pytest
 
 from epibrief.definitions import sql_definition
 from epibrief.operators.joins import split_by_keys
+from epibrief.plans.upkeep.consolidation import current_submissions
 from epibrief.plans.upkeep.history import lab_submission_history
 from epibrief.plans.upkeep.revisions import merge_lab_revisions
+from epibrief.sources.feeds import LAB_REPORTS, LAB_REVISIONS
 from tests.event_log import EventLog
 from tests.made_up import lab_row
 from tests.support import assert_matches_sql, assert_same_rows, configured, frame, rows_of, write_feeds
@@ -51,3 +53,11 @@ def test_the_merged_table_is_shuffled_only_to_lay_out_its_two_writes(spark, word
     with configured(spark, NO_TABLE_IS_SMALL), EventLog(spark).recorded() as work:
         assert_matches_sql(merge_lab_revisions(spark, wordy), sql_definition("merge_lab_revisions"), wordy)
     assert work.bytes_shuffled() < 2.6 * ROWS * NOTE_BYTES
+
+
+def test_only_revised_and_repeated_submissions_are_shuffled_to_find_the_current_ones(spark, wordy):
+    reports, revisions = (feed.read(spark, wordy) for feed in (LAB_REPORTS, LAB_REVISIONS))
+    expected = rows_of(merge_lab_revisions(spark, wordy), *reports.columns)
+    with configured(spark, NO_TABLE_IS_SMALL), EventLog(spark).recorded() as work:
+        assert_same_rows(current_submissions(reports, revisions), expected)
+    assert work.bytes_shuffled() < 0.2 * ROWS * NOTE_BYTES

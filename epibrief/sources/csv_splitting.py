@@ -66,21 +66,22 @@ def read_records(
     stretches = _stretches(spark, path, stretch_lines, dialect)
     shared_layout = {"width": F.lit(width), "delimiter": F.lit(dialect.delimiter)}
     stretches = stretches.withColumns(shared_layout) if width else _with_own_layouts(stretches, dialect)
-    split = _mended(stretches, checkpoint(_seams(stretches))).withColumn("records", _records("text"))
+    mended = _mended(stretches, checkpoint(_seams(stretches)))
     places = locate(F.col("header")) if locate else F.array().cast("array<int>")
-    about = _numbering(split, width).withColumns({"header_width": F.size("header"), "places": places}).drop("header")
-    numbered = split.join(broadcast_if_small(checkpoint(about), _ROW_BYTES + 8 * F.size("places")), "stretch")
+    about = _numbering(mended, width).withColumns({"header_width": F.size("header"), "places": places}).drop("header")
+    numbered = mended.join(broadcast_if_small(checkpoint(about), _ROW_BYTES + 8 * F.size("places")), "stretch")
 
     file = F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B"))).alias("file")
     is_sound = _matches(F.concat("record", F.lit("\n")), _delimited(rf"\A{_SOUND_RECORD}\z"))
-    # Before a plain posexplode, Spark would split each text twice more just to see that it has records.
+    # Given a column of records in place of this expression, Spark would split each text again to see that it has any.
+    records = F.posexplode(_records("text")).alias("place", "record")
     return (
-        numbered.select(file, "delimiter", *about.columns, F.posexplode_outer("records").alias("place", "record"))
+        numbered.select(file, "delimiter", *about.columns, records)
         .where("place >= headers")
         .select(
             (F.col("first_no") + F.col("place")).alias("record_no"),
             "record",
-            (F.col("record").contains('"') & ~is_sound).alias("is_broken"),
+            (F.col("has_broken") & F.col("record").contains('"') & ~is_sound).alias("is_broken"),
             "file",
             (F.col("first_in_file") + F.col("place")).alias("record_in_file"),
             "header_width",
@@ -104,21 +105,24 @@ def _fitted(pattern: str) -> Column:
     return F.replace(_delimited(pattern), F.lit(_COMMAS), (F.col("width") - 1).cast("string"))
 
 
-def _ends_in_quote(after: str) -> Column:
+def _ends_in_quote(text: Column, after: str = "") -> Column:
     """Whether the records of `text` that follow the pattern `after` end with one whose quote is still open."""
     pattern = rf'\A{after}(?:{_SOUND_RECORD}|(?!{_CELLS}"{_TO_LAST_QUOTE}\z){_BROKEN_RECORD})*+(?!\z)'
-    return _matches(F.col("text"), _fitted(pattern))
+    return _matches(text, _fitted(pattern))
 
 
-def _ends_broken(after: str) -> Column:
+def _ends_broken(text: Column, after: str = "") -> Column:
     """Whether they end with a broken one, supposing that no quote is closed later."""
-    return _matches(F.col("text"), _fitted(rf"\A{after}(?:{_SOUND_RECORD}|{_BROKEN_RECORD}(?!\z))*+(?!\z)"))
+    return _matches(text, _fitted(rf"\A{after}(?:{_SOUND_RECORD}|{_BROKEN_RECORD}(?!\z))*+(?!\z)"))
 
 
 def _records(text: str) -> Column:
     """The records of a text that holds whole ones only, without their line ends."""
-    found = F.regexp_extract_all(text, _fitted(f"{_SOUND_RECORD}|{_BROKEN_RECORD}"), 0)
-    return F.filter(F.transform(found, _without_line_end), lambda record: F.trim(record) != "")
+    return _tidied(F.regexp_extract_all(text, _fitted(f"{_SOUND_RECORD}|{_BROKEN_RECORD}"), 0))
+
+
+def _tidied(records: Column) -> Column:
+    return F.filter(F.transform(records, _without_line_end), lambda record: F.trim(record) != "")
 
 
 def _without_line_end(record: Column) -> Column:
@@ -166,19 +170,21 @@ def _seams(stretches: DataFrame) -> DataFrame:
     A stretch either ends the same way however it begins, or passes its state on, flipped if it has an odd number of
     quotes. So the state is the parity of the flips since the last stretch of the first kind.
     """
-    text = F.col("text")
-    reports = stretches.withColumns(
+    text, rest = F.col("text"), F.col("rest")
+    after_sound_records = F.regexp_replace(text, _delimited(rf"\A(?:{_SOUND_RECORD})*+"), "")
+    reports = stretches.withColumn("rest", F.when(text.contains('"'), after_sound_records).otherwise(""))
+    reports = reports.withColumns(
         {
             "length": F.length(text),
             "to_end": F.zeroifnull(F.length(F.regexp_substr(text, _delimited(rf"\A{_TO_END}")))),
             "debris": F.zeroifnull(F.length(F.regexp_substr(text, _fitted(rf"\A{_DEBRIS}")))),
             "stays_quoted": _matches(text, _delimited(rf"\A{_TO_LAST_QUOTE}\z")),
-            "opens": text.contains('"') & _ends_in_quote(after=""),
-            "breaks": text.contains('"') & _ends_broken(after=""),
-            "opens_again": _ends_in_quote(after=_TO_END),
-            "breaks_later": _ends_broken(after=_TO_END),
+            "opens": _ends_in_quote(rest),
+            "breaks": _ends_broken(rest),
+            "opens_again": _ends_in_quote(text, after=_TO_END),
+            "breaks_later": _ends_broken(text, after=_TO_END),
         }
-    ).drop("text")
+    ).drop("text", "rest")
 
     earlier, later = (
         Window.partitionBy("file").orderBy(direction("stretch")).rowsBetween(Window.unboundedPreceding, -1)
@@ -215,13 +221,20 @@ def _mended(stretches: DataFrame, seams: DataFrame) -> DataFrame:
     return stretches.join(moves, "stretch", "left").withColumn("text", text).select(stretches.columns)
 
 
-def _numbering(split: DataFrame, width: int | None) -> DataFrame:
+def _numbering(mended: DataFrame, width: int | None) -> DataFrame:
     """For each stretch with records: its file's `header`, its own number of `headers` (0 or 1), and where to count on.
 
-    Its first record has the number `first_no` among all, and `first_in_file` within its file.
+    Its first record has the number `first_no` among all, and `first_in_file` within its file. Only a stretch that
+    `has_broken` records needs each of them checked again.
     """
     so_far = Window.partitionBy("file").orderBy("stretch").rowsBetween(Window.unboundedPreceding, 0)
-    sizes = split.selectExpr("file", "stretch", "delimiter", "size(records) as size", "get(records, 0) as header")
+    sound_or_empty = F.regexp_extract_all("text", _fitted(f"({_SOUND_RECORD})|{_BROKEN_RECORD}"), 1)
+    sizes = (
+        mended.withColumn("sound", sound_or_empty)
+        .withColumn("has_broken", F.array_contains("sound", ""))
+        .withColumn("records", F.when(F.col("has_broken"), _records("text")).otherwise(_tidied(F.col("sound"))))
+        .selectExpr("file", "stretch", "delimiter", "has_broken", "size(records) as size", "get(records, 0) as header")
+    )
     sizes = (
         checkpoint(sizes)
         .where("size > 0")
@@ -234,7 +247,7 @@ def _numbering(split: DataFrame, width: int | None) -> DataFrame:
     counted = running_sums(sizes.drop("file"), ["all"], ["stretch"], {"last_no": F.expr("size - headers")})
     first_no = (F.col("last_no") - F.col("size") + 1).alias("first_no")
     header = delimited_fields("header", "delimiter").alias("header")
-    return counted.select("stretch", "headers", first_no, "first_in_file", header)
+    return counted.select("stretch", "has_broken", "headers", first_no, "first_in_file", header)
 
 
 def _check_headers(headers: DataFrame, width: int | None) -> None:

@@ -34,3 +34,11 @@ def test_telling_rows_from_rejects_does_not_read_their_numbers_again(spark, tmp_
     with EventLog(spark).recorded() as work:
         assert rows_of(rows, "percent_positive") == [(2.5,)]
     assert not [node for node in work.operators("Filter") if "translate" in node["simpleString"]]
+
+
+def test_no_text_is_split_just_to_see_that_it_has_records(spark, tmp_path):
+    (tmp_path / "lab.csv").write_text(lab_file(range(3)) + '2021-05-01,"never closed\n')
+    rows = read_lab_csv(spark, str(tmp_path)).rows
+    with EventLog(spark).recorded() as work:
+        assert rows_of(rows, "tests") == [(0,), (1,), (2,)]
+    assert not [node for node in work.operators("Filter") if "regexp_extract_all" in node["simpleString"]]

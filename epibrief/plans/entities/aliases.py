@@ -6,9 +6,12 @@ from pyspark.sql import functions as F
 from epibrief.functions.names import loose_name
 from epibrief.functions.numbers import count_rows, countable, known_sums, ratio, round_whole
 from epibrief.operators.chains import follow_chains
-from epibrief.operators.joins import look_up
+from epibrief.operators.joins import broadcast_if_small, look_up
 from epibrief.plans.lab.submissions import dated_submissions
 from epibrief.sources.feeds import DAILY_CASES, ENTITIES, ENTITY_ALIASES, LAB_REPORTS, POPULATION
+from epibrief.sources.workspace import checkpoint
+
+_ROW_BYTES = 48
 
 
 def current_names(aliases: DataFrame) -> DataFrame:
@@ -47,8 +50,10 @@ def listed_names(names: DataFrame, aliases: DataFrame, entities: DataFrame) -> D
 
 
 def rename_entities(rows: DataFrame, replacements: DataFrame) -> DataFrame:
-    """Replace each entity by its `listed_name`, if it has one."""
-    renamed = look_up(rows, [replacements], ["entity"]).withColumn("entity", F.coalesce("listed_name", "entity"))
+    """Replace each entity by its `listed_name`, if it has one. While such names are few, no row is shuffled."""
+    known = checkpoint(replacements.where("listed_name is not null"))
+    known = broadcast_if_small(known, _ROW_BYTES + F.octet_length("entity") + F.octet_length("listed_name"))
+    renamed = look_up(rows, [known], ["entity"]).withColumn("entity", F.coalesce("listed_name", "entity"))
     return renamed.select(rows.columns)
 
 

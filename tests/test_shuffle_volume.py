@@ -7,6 +7,7 @@ import pytest
 
 from epibrief.definitions import sql_definition
 from epibrief.operators.joins import split_by_keys
+from epibrief.plans.entities.aliases import rename_entities
 from epibrief.plans.upkeep.consolidation import current_submissions
 from epibrief.plans.upkeep.history import lab_submission_history
 from epibrief.plans.upkeep.revisions import merge_lab_revisions
@@ -61,3 +62,11 @@ def test_only_revised_and_repeated_submissions_are_shuffled_to_find_the_current_
     with configured(spark, NO_TABLE_IS_SMALL), EventLog(spark).recorded() as work:
         assert_same_rows(current_submissions(reports, revisions), expected)
     assert work.bytes_shuffled() < 0.2 * ROWS * NOTE_BYTES
+
+
+def test_a_few_renames_shuffle_no_rows(spark, wordy):
+    reports = LAB_REPORTS.read(spark, wordy).select("entity", "note")
+    names = frame(spark, "entity string, listed_name string", [("A", "Ashby"), ("B", None)])
+    with configured(spark, NO_TABLE_IS_SMALL), EventLog(spark).recorded() as work:
+        assert_same_rows(rename_entities(reports, names), [("Ashby", note) for _, note in rows_of(reports)])
+    assert work.bytes_shuffled() < 0.2 * ROWS * NOTE_BYTES

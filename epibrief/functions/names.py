@@ -9,6 +9,7 @@ import sys
 import unicodedata
 from collections import Counter
 from collections.abc import Iterable
+from functools import cache
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -45,10 +46,10 @@ def clean_names(headers: Iterable[str]) -> list[str]:
 
 
 def clean_name_array(headers: ColumnOrName) -> Column:
-    """`clean_names` for a column that holds arrays of headers."""
+    """`clean_names` for a column that holds arrays of headers. Equal ones are cleaned once per batch."""
 
     def clean(layouts: pd.Series) -> pd.Series:
-        return layouts.map(clean_names)
+        return layouts.map(tuple).map(cache(clean_names))
 
     return F.pandas_udf(clean, "array<string>")(headers)
 

@@ -3,13 +3,14 @@
 Spark hands out byte ranges of whole lines, and these are gathered into stretches. A stretch can't tell whether it
 begins inside a quote, so it reports how it would end either way. A pass over those reports settles where each one
 really begins. The lines that finish an earlier record then move to the stretch of that record, and after that every
-stretch can be split on its own. The result is the same wherever the cuts fall.
+stretch can be split on its own. The result is the same wherever the cuts fall. A small file is not cut at all.
 
 A quote is broken if it is never closed, or if anything but a comma or a line end follows its close. The next record
 then starts at the first later line that looks like one: it has enough commas, or opens a quote. Two stray quotes that
 happen to make valid CSV can't be told from a long cell. In a file with another delimiter, that takes the comma's part.
 """
 
+from codecs import BOM_UTF8
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -22,7 +23,7 @@ from epibrief.sources.dialects import AUTO, STANDARD, Dialect
 from epibrief.sources.feeds import SchemaMismatch
 from epibrief.sources.workspace import checkpoint
 
-# All quantifiers are possessive, so the patterns need no stack and never backtrack.
+# All quantifiers are possessive or atomic, so the patterns need no stack and never backtrack.
 _IN_QUOTES = r'(?:[^"]++|"")*+'
 _IN_QUOTES_ON_LINE = r'(?:[^"\n]++|"")*+'
 _CELL = rf'(?>"{_IN_QUOTES_ON_LINE}"|(?!")[^,\n]*+)'
@@ -30,7 +31,8 @@ _CELLS = rf"(?:{_CELL},)*+"
 # From inside a quote to the end of the record's last quoted cell, and to the end of the record.
 _TO_LAST_QUOTE = rf'{_IN_QUOTES}(?:"(?:,[^",\n]*+(?=,))*+,"{_IN_QUOTES})*+'
 _TO_END = rf'{_TO_LAST_QUOTE}"(?:,[^",\n]*+)*+\r?+\n'
-_SOUND_RECORD = rf'{_CELLS}(?:{_CELL}\r?+\n|"{_TO_END})'
+# Most lines have no quote, and need not be walked cell by cell.
+_SOUND_RECORD = rf'(?:(?>[^"\n]*)\n|{_CELLS}(?:{_CELL}\r?+\n|"{_TO_END}))'
 _BLANK_START = r"\A(?: *+\r*+\n)*+"
 _FIRST_RECORD = rf"{_BLANK_START}({_SOUND_RECORD}|[^\n]++\n)"
 _FIRST_RECORD_OF_ANY_DIALECT = rf'{_BLANK_START}((?:[^"\n]++|(?<![^{"".join(DELIMITERS)}\n])"{_IN_QUOTES}"|")*+)'
@@ -42,6 +44,9 @@ _BROKEN_RECORD = rf"[^\n]*+\n{_DEBRIS}"
 
 _ROW_BYTES = 48
 _SCAN_TASKS_PER_CORE = 16
+# A file is small if it fits in one byte range, and in a stretch of such lines.
+_SHORT_LINE_BYTES = 16
+_PLAIN_TEXT_NAME = r"(?i)\.(?:csv|tsv|txt)\z"
 
 
 def read_records(
@@ -66,17 +71,18 @@ def read_records(
     stretches = _stretches(spark, path, stretch_lines, dialect)
     shared_layout = {"width": F.lit(width), "delimiter": F.lit(dialect.delimiter)}
     stretches = stretches.withColumns(shared_layout) if width else _with_own_layouts(stretches, dialect)
-    mended = _mended(stretches, checkpoint(_seams(stretches)))
+    mended = _mended(stretches, checkpoint(_seams(stretches.where("not is_whole_file"))))
     places = locate(F.col("header")) if locate else F.array().cast("array<int>")
     about = _numbering(mended, width).withColumns({"header_width": F.size("header"), "places": places}).drop("header")
     numbered = mended.join(broadcast_if_small(checkpoint(about), _ROW_BYTES + 8 * F.size("places")), "stretch")
 
-    file = F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B"))).alias("file")
+    file = F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B")))
     is_sound = _matches(F.concat("record", F.lit("\n")), _delimited(rf"\A{_SOUND_RECORD}\z"))
     # Given a column of records in place of this expression, Spark would split each text again to see that it has any.
     records = F.posexplode(_records("text")).alias("place", "record")
     return (
-        numbered.select(file, "delimiter", *about.columns, records)
+        numbered.withColumn("file", file)
+        .select("file", "delimiter", *about.columns, records)
         .where("place >= headers")
         .select(
             (F.col("first_no") + F.col("place")).alias("record_no"),
@@ -130,27 +136,47 @@ def _without_line_end(record: Column) -> Column:
 
 
 def _stretches(spark: SparkSession, path: str, stretch_lines: int, dialect: Dialect) -> DataFrame:
-    """Saved rows of (file, stretch, text), numbered and stored in the order of the files. Lines are decoded singly."""
+    """Saved rows of (file, stretch, text, is_whole_file), numbered and stored in the order of the files."""
     place = ("file", "start", "run")
-    in_order = F.sort_array(F.collect_list(F.struct("row", dialect.decoded(F.col("line")).alias("line"))))["line"]
-    # Spark counts every file as megabytes, and would start a task for each handful of small ones.
-    tasks = _SCAN_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
-    # Lines are gathered where they are read. Sorting takes two passes, which then don't go back to the files.
+    in_order = F.sort_array(F.collect_list(F.struct("row", "piece")))["piece"]
+    range_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    # Pieces are gathered where they are read. Sorting takes two passes, which then don't go back to the files.
     return checkpoint(
-        spark.read.text(path, lineSep="\n")
-        .select("_metadata.file_path", "_metadata.file_block_start", "value")
-        .toDF("file", "start", "line")
-        .coalesce(max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+        _pieces(spark, path, min(stretch_lines * _SHORT_LINE_BYTES, range_bytes), dialect)
         .withColumn("row", F.monotonically_increasing_id())
         .withColumn("run", F.expr(f"row div {stretch_lines}"))
-        .groupBy(*place)
+        .groupBy(*place, "is_whole_file")
         .agg(F.concat(F.array_join(in_order, "\n"), F.lit("\n")).alias("text"))
         .repartitionByRange(*place)
         .sortWithinPartitions(*place)
-        .select("file", F.monotonically_increasing_id().alias("stretch"), "text")
+        .select("file", F.monotonically_increasing_id().alias("stretch"), "text", "is_whole_file")
     )
 
 
+def _pieces(spark: SparkSession, path: str, small_bytes: int, dialect: Dialect) -> DataFrame:
+    """Rows of (file, start, piece, is_whole_file). A piece is the text of a small file, or one line of any other.
+
+    Setting up a reader of lines costs more than reading a small file. But only that reader unpacks compressed files,
+    so it also gets the small ones whose names don't say that they are plain text.
+    """
+    # Spark counts every file as megabytes, and would start a task for each handful of small ones.
+    tasks = _SCAN_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    tasks = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+    def placed(scan: DataFrame, piece: Column, is_whole_file: bool) -> DataFrame:
+        rows = scan.select("_metadata.file_path", "_metadata.file_block_start", piece, F.lit(is_whole_file))
+        return rows.toDF("file", "start", "piece", "is_whole_file").coalesce(tasks)
+
+    is_small = (F.col("_metadata.file_size") <= small_bytes) & F.col("_metadata.file_name").rlike(_PLAIN_TEXT_NAME)
+    files, content = spark.read.format("binaryFile").load(path), F.col("content")
+    after_mark = F.when(F.substring(content, 1, len(BOM_UTF8)) == F.lit(BOM_UTF8), len(BOM_UTF8) + 1).otherwise(1)
+    texts = placed(files.where(is_small), dialect.decoded_lines(F.substr(content, after_mark)), is_whole_file=True)
+    if files.where(~is_small).isEmpty():
+        return texts
+    lines = spark.read.text(path, lineSep="\n").where(~is_small)
+    return texts.union(placed(lines, dialect.decoded(F.col("value")), is_whole_file=False))
+
+
 def _with_own_layouts(stretches: DataFrame, dialect: Dialect) -> DataFrame:
     """Add the `width` and `delimiter` of the first record in each stretch's file, as far as it lies in one stretch."""
     delimiter = dialect.delimiter_of(F.regexp_extract("text", _FIRST_RECORD_OF_ANY_DIALECT, 1))

@@ -48,6 +48,14 @@ class Dialect:
         windows = F.translate(latin, _WINDOWS_BYTES.decode("latin-1"), _WINDOWS_BYTES.decode("cp1252", "replace"))
         return F.coalesce(F.try_validate_utf8(raw.cast("string")), windows) if self.encoding == AUTO else windows
 
+    def decoded_lines(self, raw: Column) -> Column:
+        """`decoded` for several lines. With the encoding 'auto', each is judged by itself."""
+        if self.encoding != AUTO:
+            return self.decoded(raw)
+        lines = F.split(F.decode(raw, "ISO-8859-1"), "\n")
+        singly = F.array_join(F.transform(lines, lambda line: self.decoded(F.encode(line, "ISO-8859-1"))), "\n")
+        return F.coalesce(F.try_validate_utf8(raw.cast("string")), singly)
+
     def number_text(self, cell: Column) -> Column:
         """A number's text with a point as its decimal mark, and commas for any marks between its thousands."""
         if self.decimal_mark == ".":

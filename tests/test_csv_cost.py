@@ -27,6 +27,17 @@ def test_many_small_files_are_read_once_and_share_tasks(spark, tmp_path):
     assert max(map(len, work.records_shuffled_by_stage())) < files
 
 
+def test_small_files_are_not_taken_apart_into_lines(spark, tmp_path):
+    files, size = 10, 1_000
+    for number in range(files):
+        (tmp_path / f"{number}.csv").write_text(lab_file(range(number * size, (number + 1) * size)))
+    with EventLog(spark).recorded() as work:
+        found = rows_of(read_lab_csv(spark, str(tmp_path), mixed_layouts=True).rows, "tests")
+    assert found == [(n,) for n in range(files * size)]
+    assert work.records_scanned() < files * size / 10
+    assert not work.operators("Scan text")
+
+
 def test_telling_rows_from_rejects_does_not_read_their_numbers_again(spark, tmp_path):
     (tmp_path / "1.csv").write_text(lab_file(range(1), "2,5"))
     (tmp_path / "2.csv").write_text(lab_file(range(1), "2,5 %"))

@@ -3,12 +3,14 @@
 import csv
 import gzip
 import io
+from codecs import BOM_UTF8
 from random import Random
 
 import pytest
 
 from epibrief.plans.ingest.csv_import import read_case_csv, read_lab_csv
 from epibrief.sources.csv_splitting import read_records
+from epibrief.sources.dialects import ENCODINGS, Dialect
 from epibrief.sources.feeds import CASE_SHEET_HEADERS, LAB_CSV_HEADERS, SchemaMismatch
 from epibrief.sources.files import read_csv_columns
 from tests.event_log import EventLog
@@ -80,6 +82,26 @@ def test_damaged_files_of_different_widths_are_each_split_by_their_own(spark, tm
         assert_same_rows(records, [(number, *record) for number, record in enumerate(expected, start=1)])
 
 
+@pytest.mark.parametrize("encoding", ENCODINGS)
+def test_small_large_and_packed_files_of_one_folder_give_the_records_of_one_pass(spark, tmp_path, encoding):
+    def decoded(line: bytes) -> str:
+        as_utf8 = line.decode(errors="replace")
+        is_utf8 = encoding == "utf-8" or encoding == "auto" and "\ufffd" not in as_utf8
+        return as_utf8 if is_utf8 else line.decode("cp1252")
+
+    pieces, expected = [b'"', b',"', b'"\n', b",", b"\n", b"\r\n", "é".encode(), b"\xe9", b"1,2,3\n"], []
+    sizes = {"0 é+%.csv": 400, "1.csv": 4_000, "2.TXT": 400, "3.csv.gz": 400, "4": 400, "5.csv": 0, "6.csv": 400}
+    for number, (name, size) in enumerate(sizes.items()):
+        body = b"".join(Random(number).choices(pieces, [0.3] * 3 + [3, 3, 1, 3, 1, 1], k=size))
+        body += [b"\n", b'\n"open\n', b"x", b"\xe9"][number // 2]
+        content = BOM_UTF8 + b'"A,a",B,C\r\n' + body
+        (tmp_path / name).write_bytes(gzip.compress(content) if name.endswith(".gz") else content)
+        found = enumerate(records_in_one_pass("\n".join(map(decoded, body.split(b"\n"))) + "\n"), start=1)
+        expected += [(*record, f"file:{tmp_path / name}", in_file, 3) for in_file, record in found]
+    records = read_records(spark, str(tmp_path), None, 100, dialect=Dialect(encoding=encoding)).drop("places")
+    assert_same_rows(records, [(number, *record) for number, record in enumerate(expected, start=1)])
+
+
 def test_mixed_layouts_are_read_by_their_own_headers_and_a_foreign_file_is_set_aside(spark, tmp_path):
     files = [
         "A,B,C\n1,2,3\n1,2\n",

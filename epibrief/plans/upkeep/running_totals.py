extend_running_totals: run the backlog through the window once

Symptom: Every daily load shuffled, sorted and summed all earlier loads again, although it restates only the last days of its entities.
Evidence: On 3.4 million submissions, four window stages took in about 3 million rows each; the three for the small loads used 62 task seconds.
Fix: After the earliest load, each entity's days before its first remaining change are summed into opening entries, and later loads work from those. Loads and entities are listed from one small summary.
Effect: at 1 GB of input CPU 1299 -> 1373 s, shuffle 5.16 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 5.31 -> 5.31 GB, longest task 12 -> 21 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 7689 -> 3960 s, shuffle 34.56 -> 24.94 GB, spill 4.55 -> 4.87 GB, read 31.72 -> 31.84 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1786 -> 782 s, shuffle 4.27 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 4.49 -> 4.49 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -70,9 +70,29 @@ def entries_from(stored: DataFrame, entities: DataFrame, first_day: date) -> Dat
     )
 
 
-def restated_rows(earlier: DataFrame, differences: DataFrame) -> DataFrame:
-    """The rows that the differences change: those of their entities, each from its own first changed day on."""
-    entries = earlier.unionByName(differences.withColumn("is_changed", F.lit(True)), allowMissingColumns=True)
+def entries_after(entries: DataFrame, starts: DataFrame, load: date) -> DataFrame:
+    """What the loads after this one need of the entries: their own entities, each from its first changed day on.
+
+    Earlier days are summed into opening entries with a null day. Loads stay apart in them, so that one whose
+    submissions were all taken back doesn't count as the entity's last.
+    """
+    later = starts.where(F.col("load") > day_literal(load))
+    first_days = checkpoint(later.groupBy("entity").agg(F.min("first_day").alias("first_day")))
+    day = F.when(F.col("report_date") >= F.col("first_day"), F.col("report_date"))
+    return (
+        entries.join(broadcast_if_small(first_days, F.octet_length("entity") + 32), "entity")
+        .groupBy("entity", day.alias("report_date"), "load", "due")
+        .agg(*known_sums(*_AMOUNTS))
+    )
+
+
+def restated_rows(entries: DataFrame, load: date) -> DataFrame:
+    """The rows that a load changes: those of its entities, each from its own first changed day on.
+
+    An entry counts from the load at which it is `due`. That is null if an earlier run has applied it.
+    """
+    due, load_day = F.col("due"), day_literal(load)
+    entries = entries.where(F.isnull(due) | (due <= load_day)).withColumn("is_changed", due == load_day)
     is_changed, counts = F.max("is_changed").alias("is_changed"), F.col("submissions") > 0
     applied = F.sort_array(F.collect_list(F.when(counts, F.struct("load", *_AMOUNTS)))).alias("applied")
     return (
@@ -149,20 +169,24 @@ def extend_running_totals(
     reports, are_all_new = rows_since(spark, LAB_REPORTS, input_dir, before, now)
     entries = load_entries(reports, first_load)
     pending = checkpoint(_summed(entries) if are_all_new else outstanding(entries, table.read()))
+    starts = checkpoint(pending.groupBy("entity", "load").agg(F.min("report_date").alias("first_day")))
 
     # One row per load, so at most one per calendar day.
-    first_days = dict(pending.groupBy("load").agg(F.min("report_date")).collect())
+    first_days = dict(starts.groupBy("load").agg(F.min("first_day")).collect())
     if loads := sorted(load for load in first_days if load <= last_load):
-        entities = checkpoint(pending.select("entity").distinct())
+        entities = checkpoint(starts.select("entity").distinct())
         history = checkpoint(entries_from(table.read(), entities, min(first_days.values())))
+        entries = history.unionByName(pending.withColumn("due", F.col("load")), allowMissingColumns=True)
         for load in loads:
-            earlier = history.unionByName(pending.where(F.col("load") < day_literal(load)))
             notes = {
                 "loads": sorted({*notes.get("loads", ()), load.isoformat()}),
                 "first_load": first_load.isoformat(),
                 "feed": now if load == max(first_days) else None,
             }
-            table.apply(restated_rows(earlier, pending.where(F.col("load") == day_literal(load))), notes)
+            table.apply(restated_rows(entries, load), notes)
+            # The earliest load brings the backlog, of which the others restate little.
+            if load == loads[0] and len(loads) > 1:
+                entries = checkpoint(entries_after(entries, starts, load))
     table.compact()
     return table.read().drop("applied", "month")
 

@@ -55,3 +55,33 @@ def test_a_load_of_few_entities_skips_the_pages_of_the_others(spark, tmp_path, n
     assert work.records_written() == 2 * n_late
     assert 0 < work.rows_read("running_totals") <= len(reports) / (10 if n_late < 200 else 1)
     assert_matches_sql(totals, sql_definition("extend_running_totals"), folder)
+
+
+@pytest.mark.side_by_side
+def test_later_loads_do_not_shuffle_the_backlog_again(spark, tmp_path):
+    areas = [f"Area {n}" for n in range(10)]
+    backlog = [lab_row(area, day, 10, 1) for area in areas for day in days("2021-02-01", "2021-05-16")]
+    loads = days("2021-05-18", "2021-05-20")
+    daily = [lab_row(area, day, 5, 1, updated_at=str(day)) for area in areas for day in loads]
+    very_late = lab_row("Area 3", "2021-02-02", 7, 7, updated_at="2021-05-20")
+    folder = write_feeds(tmp_path, lab_reports=[*backlog, *daily, very_late])
+    with EventLog(spark).recorded() as work:
+        totals = extend_running_totals(spark, folder, folder)
+    # Once each to sum it, to run the totals and to lay out the files.
+    assert sum(sum(stage) > len(backlog) / 2 for stage in work.records_shuffled_by_stage()) <= 3
+    assert_matches_sql(totals, sql_definition("extend_running_totals"), folder)
+
+
+def test_several_loads_take_back_rows_beside_repeated_and_unusable_ones(spark, tmp_path):
+    kept = [lab_row("A", "2021-05-01", 5, 1), lab_row("A", "2021-05-10", None), lab_row("B", "2021-05-03", 2, 0)]
+    kept += [kept[0], lab_row(None, "2021-05-02", 9, updated_at="2021-05-19"), lab_row("A", None, 9)]
+    gone = [
+        lab_row("A", "2021-05-02", 30, 3, updated_at="2021-05-18"),
+        lab_row("A", "2021-05-09", 400, 4, updated_at="2021-05-19"),
+    ]
+    added = [lab_row("C", "2021-05-04", 1, 1, updated_at="2021-05-20")]
+    extend_running_totals(spark, write_feeds(tmp_path / "before", lab_reports=kept + gone), str(tmp_path))
+
+    folder = write_feeds(tmp_path / "after", lab_reports=kept + added)
+    totals = extend_running_totals(spark, folder, str(tmp_path))
+    assert_matches_sql(totals, sql_definition("extend_running_totals"), folder)

@@ -13,7 +13,7 @@ from epibrief.plans.upkeep.revisions import even_shard_length, shard
 from epibrief.sources.derived import has_loaded, read_with_digest
 from epibrief.sources.feeds import LAB_REPORTS, LAB_REVISIONS
 from epibrief.sources.store import StoredTable, returns_stored_rows
-from epibrief.sources.workspace import cached, output_folder
+from epibrief.sources.workspace import cached, checkpoint, output_folder
 
 _VALUE_TYPES = {name: kind for name, kind in LAB_REPORTS.types.items() if name != "submission_id"}
 _SCHEMA = (
@@ -58,9 +58,10 @@ def with_spans(versions: DataFrame) -> DataFrame:
 
 def _first_history(versions: DataFrame) -> DataFrame:
     """`with_spans` for versions that may repeat. A submission's only row needs no shuffle to find its span."""
-    several, single = split_by_keys(versions, repeated_keys(versions, ["submission_id"]), ["submission_id"])
+    repeated = checkpoint(repeated_keys(versions, ["submission_id"]))
+    several, single = split_by_keys(versions, repeated, ["submission_id"])
     open_span = {"version_no": F.lit(1), "known_until": F.lit(None).cast("timestamp_ntz"), "was_current": F.lit(True)}
-    return with_spans(several.distinct()).unionByName(single.withColumns(open_span))
+    return with_spans(checkpoint(several.distinct())).unionByName(single.withColumns(open_span))
 
 
 class SubmissionHistory:
@@ -73,6 +74,9 @@ class SubmissionHistory:
         """Store the feed's rows as first versions. Files with the same `digest` as last time aren't read."""
         if not has_loaded(self._table, digest):
             ids_per_shard = self._table.notes().get("ids_per_shard") or even_shard_length(reports)
+            if self._table.exists():
+                originals = self._table.read().where("revision_id is null")
+                reports = checkpoint(unmatched(reports, originals, ["submission_id"]))
             origin = ("cast(null as bigint) revision_id", "false withdrawn", "cast(null as timestamp_ntz) known_from")
             self._add(reports.selectExpr("*", *origin), ids_per_shard=ids_per_shard, feed_digest=digest)
 
@@ -95,11 +99,13 @@ class SubmissionHistory:
             self._table.upsert(_first_history(rows), _KEYS, notes=notes)
             return
         shards = self._table.read(only=self._table.partitions_of(rows)).select(rows.columns)
-        stored, _ = split_by_keys(shards, rows, ["submission_id"])
+        # One scan finds the versions of the batch's submissions, for all the joins below.
+        stored = checkpoint(split_by_keys(shards, rows, ["submission_id"])[0])
         new = unmatched(rows.distinct().select("*", identity), stored.select(identity), ["identity"]).drop("identity")
         with cached(new):
             others = salted_join(stored, new.select("submission_id").distinct(), ["submission_id"], "inner")
-            self._table.upsert(with_spans(new.unionByName(others)), _KEYS, notes=notes)
+            affected = checkpoint(new.unionByName(others))
+        self._table.upsert(with_spans(affected), _KEYS, notes=notes)
 
 
 @returns_stored_rows
